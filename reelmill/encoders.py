@@ -1,0 +1,81 @@
+"""The built-in encoders, which need no model weights.
+
+They capture shared words and similar colours, not meaning. Pass an encoder that wraps a neural
+model to the jobs for semantic search.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+
+from reelmill.sources.schemas import CHUNKS, FRAMES
+
+# Kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = "぀-ヿ一-鿿"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
+
+
+@dataclass(frozen=True)
+class HashingTextEncoder:
+    """Signed feature hashing of a text's words (Weinberger et al., 2009), with damped counts.
+
+    A faint signature of the whole text is added. It tells apart texts with the same words and
+    gives a direction to texts without any.
+    """
+
+    size: int = CHUNKS.size
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        words = [_WORD.findall(text.lower()) for text in texts]
+        owners = np.repeat(np.arange(len(texts)), [len(found) for found in words])
+        codes, vocabulary = pd.factorize(np.array(list(chain.from_iterable(words)), object))
+        pairs, counts = np.unique(codes * len(texts) + owners, return_counts=True)
+        word, owner = np.divmod(pairs, len(texts))
+        vectors = np.zeros((len(texts), self.size))
+        self._scatter(vectors, owner, _hashes(vocabulary)[word], 1 + np.log(counts))
+        self._scatter(vectors, np.arange(len(texts)), _hashes(texts), 0.03)
+        return vectors
+
+    def _scatter(
+        self, vectors: np.ndarray, rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray | float
+    ) -> None:
+        """Add each weight at three places with three signs, so that collisions rarely agree."""
+        for shift in (0, 21, 42):
+            bits = (hashes >> shift & 0x1FFFFF).astype(np.int64)
+            np.add.at(vectors, (rows, (bits >> 1) % self.size), np.where(bits & 1, weights, -weights))
+
+
+@dataclass(frozen=True)
+class ThumbnailImageEncoder:
+    """Random Fourier features (Rahimi and Recht, 2007) of a small thumbnail.
+
+    The cosine of two vectors falls smoothly as the thumbnails' colours grow apart.
+    """
+
+    size: int = FRAMES.size
+    side: int = 12
+
+    @cached_property
+    def _waves(self) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(0)
+        signs = random.choice(np.float32([-1, 1]), (3 * self.side**2, self.size))
+        return signs, random.uniform(0, 2 * np.pi, self.size).astype(np.float32)
+
+    def __call__(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
+        signs, phases = self._waves
+        middles = (np.arange(self.side) + 0.5) / self.side
+        thumbnails = np.empty((len(pictures), len(signs)), np.float32)
+        for thumbnail, picture in zip(thumbnails, pictures):
+            rows, columns = ((middles * extent).astype(int) for extent in picture.shape[:2])
+            thumbnail[:] = picture.take(rows, axis=0).take(columns, axis=1).ravel()
+        # Sums of bytes are exact, so equal pictures give equal vectors in any batch.
+        return np.cos(thumbnails @ signs / np.float32(48 * np.sqrt(len(signs))) + phases)
+
+
+def _hashes(texts: Sequence[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(texts, object), categorize=False)
