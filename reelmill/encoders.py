@@ -16,7 +16,7 @@ import pandas as pd
 from reelmill.sources.schemas import CHUNKS, FRAMES
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = "぀-ヿ一-鿿"
+_UNSPACED = "\u3040-\u30ff\u4e00-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 
@@ -47,7 +47,8 @@ class HashingTextEncoder:
         """Add each weight at three places with three signs, so that collisions rarely agree."""
         for shift in (0, 21, 42):
             bits = (hashes >> shift & 0x1FFFFF).astype(np.int64)
-            np.add.at(vectors, (rows, (bits >> 1) % self.size), np.where(bits & 1, weights, -weights))
+            signed = np.where(bits & 1, weights, -weights)
+            np.add.at(vectors, (rows, (bits >> 1) % self.size), signed)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class ThumbnailImageEncoder:
     """
 
     size: int = FRAMES.size
-    side: int = 12
+    side: int = 8
 
     @cached_property
     def _waves(self) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +67,11 @@ class ThumbnailImageEncoder:
         signs = random.choice(np.float32([-1, 1]), (3 * self.side**2, self.size))
         return signs, random.uniform(0, 2 * np.pi, self.size).astype(np.float32)
 
-    def __call__(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
+    def __call__(self, pictures: np.ndarray) -> np.ndarray:
         signs, phases = self._waves
         middles = (np.arange(self.side) + 0.5) / self.side
-        thumbnails = np.empty((len(pictures), len(signs)), np.float32)
-        for thumbnail, picture in zip(thumbnails, pictures):
-            rows, columns = ((middles * extent).astype(int) for extent in picture.shape[:2])
-            thumbnail[:] = picture.take(rows, axis=0).take(columns, axis=1).ravel()
+        rows, columns = ((middles * extent).astype(int) for extent in pictures.shape[1:3])
+        thumbnails = pictures.take(rows, axis=1).take(columns, axis=2).reshape(len(pictures), -1)
         # Sums of bytes are exact, so equal pictures give equal vectors in any batch.
         return np.cos(thumbnails @ signs / np.float32(48 * np.sqrt(len(signs))) + phases)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.encoders import ThumbnailImageEncoder
-from reelmill.operators.embedding import ImageEncoder, embed_pictures
-from reelmill.operators.rows import settle
+from reelmill.operators.embedding import ImageEncoder
+from reelmill.operators.rows import only_keys, settle
 from reelmill.plans import keyframes, queues, storage
 from reelmill.session import checkpoint
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
-from reelmill.sources.schemas import FRAMES, VIDEOS
+from reelmill.sources.schemas import VIDEOS
 from reelmill.sources.table import Written
 
 DEFAULT_ENCODER = ThumbnailImageEncoder()
@@ -27,7 +27,8 @@ def extract_frames(
     """
     with corpus.run("extract_frames", settings.run_time) as counts:
         queue = settle(queues.without_frames(corpus.videos.read()).select("video_id", "channel_id"))
-        points = store_points(corpus, queue, keyframes.sample_files(media, settings), encoder)
+        sampled = only_keys(keyframes.sample_files(media, settings), queue.select("video_id"))
+        points = store_points(corpus, queue, checkpoint(sampled), encoder)
         stamped = stamp_videos(corpus, points.rows, settings)
         counts.update(queued=queue.count(), processed=stamped.count, points=points.count)
         counts["skipped"] = counts["queued"] - counts["processed"]
@@ -38,21 +39,17 @@ def extract_frames(
 def store_points(
     corpus: Corpus, queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder
 ) -> Written:
-    """Upsert the points of the queued videos, for each video all or none.
+    """Upsert the points of the queued videos.
 
     A video with a faulty file or with a frame that the encoder fails on is recorded in the
     quarantine and stays queued. That never stops the run, not even a strict one.
     """
-    frames = keyframes.cut_frames(queue, sampled).drop("number", "frame_idx")
-    # Rebalancing spreads a very long video over many encoder tasks.
-    encoded = checkpoint(embed_pictures(frames.hint("rebalance"), encoder, FRAMES.size))
-    failed = encoded.dropna(subset="error").groupBy("video_id").agg(F.min("error").alias("error"))
-    corpus.quarantine(
-        rejects(keyframes.skipped_videos(queue, sampled), VIDEOS, F.col("reason"), body=F.lit(None)),
-        rejects(failed, VIDEOS, F.lit("encoder_failed"), body=F.col("error")),
-    )
-    sound = encoded.join(settle(failed.select("video_id")), "video_id", "left_anti")
-    return corpus.frames.upsert(sound.drop("error"))
+    points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder))
+    left_over = queue.join(points.rows.select("video_id").distinct(), "video_id", "left_anti")
+    explained = left_over.join(keyframes.skipped_videos(queue, sampled), "video_id", "left")
+    reason = F.coalesce("reason", F.lit("encoder_failed"))
+    corpus.quarantine(rejects(explained, VIDEOS, reason, body=F.lit(None)))
+    return points
 
 
 def stamp_videos(corpus: Corpus, points: DataFrame, settings: Settings) -> Written:

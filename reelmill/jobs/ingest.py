@@ -105,7 +105,8 @@ def _store_videos(
 ) -> Written:
     action, now = F.col("action"), F.lit(settings.run_time)
     accepted = routed.where(action.isin(*ingestion.STORED_ACTIONS))
-    counts["duplicate_videos"] = corpus.report_duplicates(VIDEOS, repeated_keys(accepted, ["video_id"]))
+    repeated = repeated_keys(accepted, ["video_id"])
+    counts["duplicate_videos"] = corpus.report_duplicates(VIDEOS, repeated)
     winners = first_per_key(accepted, ["video_id"], ["listed_by", "position"])
     uri = settings.media.uri(F.col("video_id"))
 

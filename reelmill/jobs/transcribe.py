@@ -27,8 +27,9 @@ def transcribe(
     with corpus.run("transcribe", settings.run_time) as counts:
         waiting = queues.awaiting_transcript(corpus.videos.read(), corpus.transcripts.read())
         queue = settle(waiting.select("video_id"))
+        parsed = parse_results(only_keys(results, queue))
         parsed, counts["results_quarantined"] = screen(
-            corpus, parse_results(only_keys(results, queue)), SPEECH_RESULTS, result_fault(), settings.strict
+            corpus, parsed, SPEECH_RESULTS, result_fault(), settings.strict
         )
         accepted = checkpoint(first_per_key(parsed.where("valid"), ["video_id"], ["result_id"]))
         points, transcripts = store_transcripts(corpus, accepted, settings, encoder)
@@ -55,7 +56,8 @@ def append_transcripts(corpus: Corpus, results: DataFrame, settings: Settings) -
         parsed = checkpoint(parse_results(results.distinct()))
         judged = checkpoint(judge_results(parsed, corpus.videos.read(), corpus.transcripts.read()))
         refusal = F.nullif("outcome", F.lit("inserted"))
-        counts["skipped"] = corpus.quarantine(rejects(judged, SPEECH_RESULTS, refusal), strict=settings.strict)
+        refused = rejects(judged, SPEECH_RESULTS, refusal)
+        counts["skipped"] = corpus.quarantine(refused, strict=settings.strict)
         rows = transcript_rows(judged.where(refusal.isNull()), F.lit(settings.run_time))
         written = corpus.transcripts.insert(rows)
         counts["processed"] = written.count
@@ -96,7 +98,11 @@ def rebuild_chunks(
 
 def _readable(corpus: Corpus, transcripts: DataFrame, settings: Settings) -> Screened:
     parsed = with_speech(transcripts).select(
-        "video_id", "result_id", "speech", is_readable().alias("valid"), F.col("segments").alias("body")
+        "video_id",
+        "result_id",
+        "speech",
+        is_readable().alias("valid"),
+        F.col("segments").alias("body"),
     )
     fault = F.when(~F.col("valid"), "unreadable segments")
     rows, count = screen(corpus, parsed, TRANSCRIPTS, fault, settings.strict)

@@ -27,7 +27,8 @@ def upsert_videos(
     """Upsert video rows. A null `storage_uri` becomes '', or with `keep_uri` stays as stored."""
     is_new = stored("video_id").isNull()
     fallback = F.when(is_new, "").otherwise(stored("storage_uri")) if keep_uri else F.lit("")
-    return corpus.videos.upsert(rows, replace_if, {"storage_uri": F.coalesce("storage_uri", fallback)})
+    uri = F.coalesce("storage_uri", fallback)
+    return corpus.videos.upsert(rows, replace_if, combine={"storage_uri": uri})
 
 
 def validate(corpus: Corpus, infos: DataFrame, strict: bool = False) -> DataFrame:
@@ -38,7 +39,9 @@ def validate(corpus: Corpus, infos: DataFrame, strict: bool = False) -> DataFram
     return parsed.select("fetch_id", F.inline("problems"), "url").distinct()
 
 
-def save_metadata(corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Settings) -> Written:
+def save_metadata(
+    corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Settings
+) -> Written:
     """Upsert a batch of payloads. Of several for one video the first to arrive is kept."""
     with corpus.run("save_video_metadata", settings.run_time) as counts:
         parsed, counts["payloads_quarantined"] = screen(
@@ -51,7 +54,8 @@ def save_metadata(corpus: Corpus, infos: DataFrame, media: DataFrame, settings:
         winners = first_per_key(records, ["video_id"], ["fetch_id"])
         winners = flag_matches(winners, video_files(media, settings.media), "video_id", "has_file")
         uri = F.when(F.col("has_file"), settings.media.uri(F.col("video_id")))
-        written = upsert_videos(corpus, ingestion.video_rows(winners, F.lit(settings.run_time), uri))
+        rows = ingestion.video_rows(winners, F.lit(settings.run_time), uri)
+        written = upsert_videos(corpus, rows)
         counts.update(videos_inserted=written.inserted, videos_updated=written.replaced)
     return written
 
@@ -76,10 +80,10 @@ def backfill(corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Setti
     """
     with corpus.run("backfill", settings.run_time) as counts:
         fault = F.coalesce(record_fault(), F.nullif("status", F.lit("saved")))
-        entries, counts["skipped"] = screen(
-            corpus, ingestion.backfill_entries(infos, media, settings), _DUMP_ENTRIES, fault, settings.strict
-        )
-        saved = first_per_key(entries.where(F.col("status") == "saved"), ["video_id"], ["url", "position"])
+        entries = ingestion.backfill_entries(infos, media, settings)
+        entries, counts["skipped"] = screen(corpus, entries, _DUMP_ENTRIES, fault, settings.strict)
+        arrived = entries.where(F.col("status") == "saved")
+        saved = first_per_key(arrived, ["video_id"], ["url", "position"])
         rows = ingestion.video_rows(saved, F.lit(settings.run_time), F.col("storage_uri"))
         written = corpus.publish(BACKFILLED_VIDEOS, ["video_id"], rows)
         moves = written.rows.select(

@@ -5,31 +5,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.models.storage import load_matrix, save_matrix
 from reelmill.operators.batches import Columns, columns_of, map_batches
-from reelmill.operators.cells import (
-    cell_count,
-    cells_to_search,
-    closest_cells,
-    draw_examples,
-    home_cells,
-    learn_cells,
-)
+from reelmill.operators.cells import cells_to_search, closeness, home_cells, map_out
 from reelmill.operators.search import (
+    hit_schema,
     in_request_blocks,
     marked_pairs,
     rank_hits,
     top_rows,
 )
 from reelmill.operators.vectors import unit_vectors, usable_points
-from reelmill.models.storage import load_matrix, save_matrix
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
 
-_LEARNING_PASSES = 3
 _UNSEARCHABLE = -1
 
 # Searching fewer points than this would save no time worth a missed hit.
-LEAST_SEARCHED = 512
+_LEAST_SEARCHED = 256
+# A cell is nearly as good as the best one within this share of the way down to the median cell.
+_NEARLY_BEST = 0.3
 
 
 class CellIndex:
@@ -54,10 +49,7 @@ class CellIndex:
         if self.exists():
             raise FileExistsError(f"the index {self._postings.spec.name} is already built")
         points = points.select("id", "video_id", "vector")
-        total = points.count()
-        count = cell_count(total, per_root=2)
-        examples = draw_examples(points, self._size, total, count)
-        cells = learn_cells(points, examples.units, count, _LEARNING_PASSES)
+        cells, examples = map_out(points, self._size)
         depth = cells_to_search(points, examples, cells.centres, hits, recall, owner="video_id")
         depths = np.full(len(cells.sizes), depth)
         save_matrix(self._corpus, self._cells, cells.centres, points=cells.sizes, depth=depths)
@@ -87,7 +79,7 @@ class CellIndex:
         def answer(block: pa.Table) -> DataFrame:
             asked, wanted = usable_points(block, size)
             request_ids = asked["request_id"].to_numpy()
-            searches = _cells_to_read(closest_cells(wanted, centres, len(centres)), sizes, depth)
+            searches = _cells_to_read(closeness(wanted, centres), sizes, depth)
 
             def work(batch: pa.RecordBatch) -> Columns:
                 payload, units = usable_points(batch, size)
@@ -100,15 +92,21 @@ class CellIndex:
 
             needed = np.flatnonzero(searches.any(axis=0)).tolist()
             nearby = self._postings.read().where(F.col("cell").isin(needed))
-            return map_batches(nearby, work, "id string, video_id string, request_id bigint, score double")
+            return map_batches(nearby, work, hit_schema(nearby.drop("cell")))
 
         return rank_hits(in_request_blocks(requests, answer), count)
 
 
-def _cells_to_read(ranked: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
-    """From each request's cells, closest first, a requests-by-cells mask of those to search."""
+def _cells_to_read(scores: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+    """From the closeness of requests to cells, a mask of the cells that each request searches.
+
+    The measured `depth` suits a request that resembles a stored point. A broad one is about equally
+    close to all cells of its theme, so cells that are nearly as good as the best are added.
+    """
+    ranked = np.argsort(-scores, axis=1)
     points_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-    taken = (np.arange(len(sizes)) < depth) | (points_before < LEAST_SEARCHED)
-    searches = np.zeros(ranked.shape, bool)
-    np.put_along_axis(searches, ranked, taken, axis=1)
-    return searches
+    leading = np.zeros(ranked.shape, bool)
+    taken = (np.arange(len(sizes)) < depth) | (points_before < _LEAST_SEARCHED)
+    np.put_along_axis(leading, ranked, taken, axis=1)
+    best, median = np.take_along_axis(scores, ranked[:, [0, len(sizes) // 2]], axis=1).T
+    return leading | (scores >= (best - _NEARLY_BEST * (best - median))[:, None])

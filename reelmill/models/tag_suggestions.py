@@ -45,7 +45,8 @@ def train(corpus: Corpus, training: DataFrame) -> None:
     tagged = training.where(F.size("tags") > 0)
     per_tag = tagged.withColumn("tag", F.explode("tags"))
     uses = corpus.publish(TAG_USES, ["tag"], per_tag.groupBy("tag").agg(F.count("*").alias("uses")))
-    seen = tagged.select(F.explode("cues").alias("cue")).groupBy("cue").agg(F.count("*").alias("seen"))
+    per_cue = tagged.select(F.explode("cues").alias("cue"))
+    seen = per_cue.groupBy("cue").agg(F.count("*").alias("seen"))
     together = per_tag.select("tag", F.explode("cues").alias("cue")).groupBy("cue", "tag").count()
 
     likelihood = F.col("count") / (F.col("seen") + _SMOOTHING)
@@ -82,10 +83,12 @@ def backtest(corpus: Corpus, videos: DataFrame, transcripts: DataFrame, cutoff:
     older = F.col("upload_date") < F.lit(cutoff)
     train(corpus, rows.where(older))
     newer = rows.where(~older)
-    suggested = checkpoint(suggest(corpus, newer).join(newer.select("video_id", "tags"), "video_id"))
+    own_tags = newer.select("video_id", "tags")
+    suggested = checkpoint(suggest(corpus, newer).join(own_tags, "video_id"))
 
     usual = F.lit(commonest_tags(corpus)).cast("array<string>")
-    hits = [F.array_contains("tags", tag) for tag in (F.col("tag"), F.get(usual, F.col("rank") - 1))]
-    measured = suggested.agg(F.count("*"), *(F.avg(hit.cast("int")) for hit in hits)).first()
-    report_score(corpus, TAG_VOTES, "hit_rate", *measured)
-    return suggested.select("video_id", "rank", "tag", hits[0].alias("is_own_tag"))
+    hit = F.array_contains("tags", F.col("tag"))
+    usual_hit = F.array_contains("tags", F.get(usual, F.col("rank") - 1))
+    rates = (F.avg(found.cast("int")) for found in (hit, usual_hit))
+    report_score(corpus, TAG_VOTES, "hit_rate", *suggested.agg(F.count("*"), *rates).first())
+    return suggested.select("video_id", "rank", "tag", hit.alias("is_own_tag"))

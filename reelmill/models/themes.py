@@ -26,7 +26,7 @@ _SETTLED = 0.0008
 
 
 def train_themes(corpus: Corpus, frames: DataFrame, count: int = 16) -> None:
-    """Cluster all key frames and write each theme's `centre`, and the `vector` that assigns to it."""
+    """Cluster all key frames; write each theme's `centre` and the `vector` that assigns to it."""
     vectors = frames.select("vector")
     examples = draw_examples(vectors, FRAMES.size, vectors.count(), count)
     themes = learn_cells(vectors, examples.units, count, _MAX_PASSES, _SETTLED)
@@ -43,7 +43,8 @@ def assign_themes(corpus: Corpus, frames: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Columns:
         payload, units = usable_points(batch, FRAMES.size)
         themes = home_cells(units, assigners)
-        return columns_of(payload) | {"theme": themes, "similarity": np.vecdot(units, centres[themes])}
+        similarity = np.vecdot(units, centres[themes])
+        return columns_of(payload) | {"theme": themes, "similarity": similarity}
 
     schema = schema_of(frames, *payload_columns(frames)) + ", theme int, similarity double"
     return map_batches(frames, work, schema)

@@ -1,19 +1,23 @@
 """Dividing a vector space into cells by spherical k-means, and tuning how many to search."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmill.operators.batches import Columns, fold_rows, map_batches, sum_matrices
+from reelmill.operators.batches import Columns, columns_of, fold_rows, map_batches, sum_matrices
 from reelmill.operators.search import equal_texts, marked_pairs, rank_hits, top_rows
 from reelmill.operators.vectors import Usable, unit_vectors, usable_points
+from reelmill.session import checkpoint
 
 # Centres are sent to every task; this many of 512 numbers take 64 MB.
 MAX_CELLS = 32768
 
 _SEED = 20240108
+_TRAINING_PER_CELL = 32
+_LEAST_TRAINING = 4096
+_TRAINING_PASSES = 3
 _TRIAL_QUERIES = 256
 _SPREAD_SEEDS = 256
 _SCORES_AT_ONCE = 1 << 23
@@ -34,11 +38,6 @@ class Cells:
     sizes: np.ndarray
 
 
-def cell_count(rows: int, per_root: float = 1.0) -> int:
-    """About the square root of the rows, which balances finding cells against searching them."""
-    return int(np.clip(per_root * np.sqrt(rows), 1, MAX_CELLS))
-
-
 def closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Cosines between vectors and centres, good to about 0.0005.
 
@@ -79,21 +78,20 @@ def draw_examples(points: DataFrame, size: int, total: int, cells: int) -> Usabl
     share = min(1.0, wanted / max(total, 1))
 
     def only_usable(batch: pa.RecordBatch) -> Columns:
-        usable = unit_vectors(batch["vector"], size)[0]
-        return {name: batch[name].filter(usable) for name in batch.schema.names}
+        return columns_of(batch.filter(unit_vectors(batch["vector"], size)[0]))
 
     while True:
         drawn = map_batches(points.sample(share, _SEED), only_usable, points.schema.toDDL())
         table = drawn.limit(2 * wanted).toArrow()
         if 2 * table.num_rows >= wanted or share == 1.0:
             shuffled = table.take(np.random.default_rng(_SEED).permutation(table.num_rows))
-            return Usable(shuffled.drop_columns("vector"), unit_vectors(shuffled["vector"], size)[1])
+            return usable_points(shuffled, size)
         share = min(1.0, 4 * share)
 
 
 def _spread_seeds(examples: np.ndarray, count: int) -> np.ndarray:
     """Pick seeds far from each other (k-means++), then fill up at random where points are dense."""
-    distinct = examples[np.sort(np.unique(examples @ examples[0] + examples[:, 0], return_index=True)[1])]
+    distinct = np.array(list({example.tobytes(): example for example in examples}.values()))
     if len(distinct) <= count:
         return distinct
     random = np.random.default_rng(_SEED)
@@ -148,6 +146,21 @@ def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return sum_matrices(vectors, summarise, (count, size + 1))
 
 
+def map_out(points: DataFrame, size: int) -> tuple[Cells, Usable]:
+    """Divide a collection's space for searching, and return some examples of its points.
+
+    The square root of the number of points balances finding cells against searching them. Centres
+    only steer a search, so a few dozen points each suffice to place them; `sizes` are estimates.
+    """
+    total = points.count()
+    count = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
+    share = min(1.0, max(_TRAINING_PER_CELL * count, _LEAST_TRAINING) / max(total, 1))
+    training = points if share == 1.0 else checkpoint(points.sample(share, _SEED + 1))
+    examples = draw_examples(training, size, int(share * total), count)
+    cells = learn_cells(training, examples.units, count, _TRAINING_PASSES)
+    return replace(cells, sizes=(cells.sizes / share).astype(int)), examples
+
+
 def cells_to_search(
     points: DataFrame, examples: Usable, centres: np.ndarray, count: int, recall: float, owner: str
 ) -> int:

@@ -1,24 +1,35 @@
 """Running text and image encoders over rows.
 
-An encoder is any picklable callable that turns a list of inputs into a matrix with one row per
+An encoder is any picklable callable that turns a batch of inputs into a matrix with one row per
 input. It is unpickled once per task, so one that wraps a model should load it on its first call.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of, to_lists
+from reelmill.operators.batches import (
+    Columns,
+    columns_of,
+    cut_batches,
+    map_batches,
+    map_partitions,
+    schema_of,
+    to_lists,
+)
 
 TextEncoder = Callable[[Sequence[str]], np.ndarray]
-# Pictures are height x width x 3 arrays of red, green and blue bytes.
-ImageEncoder = Callable[[Sequence[np.ndarray]], np.ndarray]
+# Pictures of one video come as a count x height x width x 3 array of red, green and blue bytes.
+ImageEncoder = Callable[[np.ndarray], np.ndarray]
 
 TEXT_BATCH = 1024
 IMAGE_BATCH = 32
 
+_VIDEOS_PER_OUTPUT = 128
+
 
 def embed_texts(rows: DataFrame, encoder: TextEncoder, size: int) -> DataFrame:
     """Add the unit `vector` of each row's `text`. A faulty encoding fails the job."""
@@ -34,35 +45,39 @@ def embed_texts(rows: DataFrame, encoder: TextEncoder, size: int) -> DataFrame:
     return map_batches(rows, work, schema_of(rows, *rows.columns) + ", vector array<float>")
 
 
-def embed_pictures(frames: DataFrame, encoder: ImageEncoder, size: int) -> DataFrame:
-    """Replace each row's `bgr` bytes, `width` and `height` by a unit `vector` and an `error`.
+def embed_videos(videos: DataFrame, encoder: ImageEncoder, size: int) -> DataFrame:
+    """Turn each row's `indices` and `pictures` into one row per `frame_idx` with its unit `vector`.
 
-    A picture that the encoder cannot handle gets the error's text and does not stop the others.
-    Vectors of the wrong size mean a wrong encoder, and do fail the job.
+    Pictures are blue-green-red bytes of the row's `width` and `height`. A video with a picture that
+    the encoder cannot handle is logged, gives no rows at all and does not stop the others. Vectors
+    of the wrong size mean a wrong encoder, and do fail the job.
     """
+    described = ["indices", "pictures", "width", "height"]
 
-    def encode(pictures: list[np.ndarray]) -> list[tuple[np.ndarray, str | None]]:
+    def encode(pictures: list[bytes], width: int, height: int) -> np.ndarray | None:
+        stream = np.frombuffer(b"".join(pictures), np.uint8).reshape(-1, height, width, 3)
+        steps = np.split(stream[..., ::-1].copy(), range(IMAGE_BATCH, len(stream), IMAGE_BATCH))
         try:
-            vectors = encoder(pictures)
-        except Exception as error:
-            if len(pictures) > 1:
-                return [encode([picture])[0] for picture in pictures]
-            return [(np.full(size, np.nan, np.float32), repr(error))]
-        units = _normalised(vectors, len(pictures), size)
-        return [(unit, "zero or non-finite vector" if np.isnan(unit[0]) else None) for unit in units]
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        layout = zip(*(batch[name].to_pylist() for name in ("bgr", "height", "width")))
-        pictures = [np.frombuffer(bgr, np.uint8).reshape(h, w, 3)[..., ::-1] for bgr, h, w in layout]
-        encoded = []
-        for start in range(0, len(pictures), IMAGE_BATCH):
-            encoded += encode([picture.copy() for picture in pictures[start : start + IMAGE_BATCH]])
-        units, errors = zip(*encoded)
-        return columns_of(batch) | {"vector": to_lists(np.stack(units)), "error": list(errors)}
-
-    kept = [name for name in frames.columns if name not in ("bgr", "width", "height")]
-    schema = schema_of(frames, *kept) + ", vector array<float>, error string"
-    return map_batches(frames, work, schema)
+            outputs = [encoder(step) for step in steps]
+        except Exception:
+            logging.getLogger(__name__).exception("the image encoder failed on a video")
+            return None
+        units = _normalised(np.concatenate(outputs), len(stream), size)
+        return None if np.isnan(units).any() else units
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in cut_batches(batches, _VIDEOS_PER_OUTPUT):
+            encoded = list(map(encode, *(part[name].to_pylist() for name in described[1:])))
+            done = part.filter([units is not None for units in encoded])
+            if done.num_rows:
+                indices = done["indices"]
+                frames = done.drop_columns(described).take(indices.value_parent_indices())
+                vectors = np.concatenate([units for units in encoded if units is not None])
+                added = {"frame_idx": indices.flatten(), "vector": to_lists(vectors)}
+                yield columns_of(frames) | added
+
+    kept = schema_of(videos, *(name for name in videos.columns if name not in described))
+    return map_partitions(videos, work, kept + ", frame_idx bigint, vector array<float>")
 
 
 def _normalised(vectors: np.ndarray, count: int, size: int) -> np.ndarray:

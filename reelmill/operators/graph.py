@@ -40,16 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so the passes grow only with the logarithm of the longest chain.
-    Each task also contracts the edges that it happens to hold.
+    Each task also turns the edges that it happens to hold into stars.
     """
     while True:
-        edges = checkpoint(map_batches(edges.distinct(), _contract, edges.schema.toDDL()))
+        edges = checkpoint(map_batches(edges.distinct(), _local_stars, edges.schema.toDDL()))
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
-def _contract(batch: pa.RecordBatch) -> Columns:
+def _local_stars(batch: pa.RecordBatch) -> Columns:
     places = np.arange(batch.num_rows)
     names = pa.concat_arrays([batch["node"], batch["parent"]])
     return star_edges(names, places, places + batch.num_rows)
@@ -61,7 +61,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    around = _both_ways(edges).groupBy("node").agg(F.min("parent").alias("low"), F.count("*").alias("n"))
+    per_node = _both_ways(edges).groupBy("node")
+    around = per_node.agg(F.min("parent").alias("low"), F.count("*").alias("n"))
     return around.where((F.col("low") < F.col("node")) & (F.col("n") > 1)).isEmpty()
 
 

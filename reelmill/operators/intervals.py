@@ -57,7 +57,9 @@ def _by_blocks(moments: DataFrame, spans: DataFrame, key: str) -> DataFrame:
 
     ranges = place_of(place_of(spans, "span.start", "low"), "span.end", "high")
     first, stop = F.expr("shiftright(low - 1, level) + 1"), F.expr("shiftright(high, level)")
-    unpaired = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(stop.bitwiseAND(1) == 1, stop - 1))
+    unpaired = F.array(
+        F.when(first.bitwiseAND(1) == 1, first), F.when(stop.bitwiseAND(1) == 1, stop - 1)
+    )
     blocks = (
         ranges.withColumn("level", _levels(F.col("high") - F.col("low")))
         .where(first < stop)

@@ -1,88 +1,82 @@
 """Similarity self-joins over (id, vector) rows.
 
 Rows are placed into cells, and each row visits only the few cells that can hold its neighbours.
-A cell's members and visitors meet in tiles of bounded size, so a crowded cell becomes many tasks.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, arrow_schema, map_batches, pack, to_lists, unpack
-from reelmill.operators.cells import (
-    cell_count,
-    cells_to_search,
-    closeness,
-    closest_cells,
-    draw_examples,
-    in_steps,
-    learn_cells,
-)
+from reelmill.operators.batches import Columns, map_batches, pack, to_lists, unpack
+from reelmill.operators.cells import cells_to_search, closeness, closest_cells, in_steps, map_out
 from reelmill.operators.graph import connected_components, star_edges
 from reelmill.operators.rows import look_up, top_per_key, union
-from reelmill.operators.vectors import Usable, usable_points
+from reelmill.operators.tiles import NO_CROWD, meet
+from reelmill.operators.vectors import usable_points
 from reelmill.session import checkpoint
 
-TILE_MEMBERS = 2048
-TILE_VISITORS = 4096
-
-_LEARNING_PASSES = 3
-# A group of look-alikes with this many members among the examples is a crowd.
-_CROWD_EXAMPLES = 8
-# A row crosses a border that is nearer than this share of the greatest distance within a pair.
-_BORDER_SHARE = 0.15
+# A crowd is a group of look-alikes with at least this many members among so many examples.
+_CROWD_MEMBERS = 8
+_CROWD_EXAMPLES = 2048
+# How near a border must be for a row to cross it, as a share of the greatest distance in a pair:
+# for the row's few closest cells, and for all others.
+_CLOSEST_CELLS = 4
+_FULL_REACH = 0.5
+_SHORT_REACH = 0.15
 
 
 def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float = 0.97) -> DataFrame:
-    """For each item, `count` others as (id, rank, neighbour, score), scored by true cosine.
+    """For each item, `count` others as (id, neighbour, score, rank), scored by true cosine.
 
     About the share `recall` of them are among the item's exact `count` best.
     """
-    items, examples, centres = _map_out(items, size)
+    items = checkpoint(items.select("id", "vector"))
+    cells, examples = map_out(items, size)
+    centres = cells.centres
     depth = cells_to_search(items, examples, centres, count, recall, owner="id")
 
     def route(units: np.ndarray) -> Columns:
-        cells = closest_cells(units, centres, depth)
-        return {"home": cells[:, 0], "visits": to_lists(cells), "crowd": np.full(len(units), -1)}
+        closest = closest_cells(units, centres, depth)
+        return {"home": closest[:, 0], "visits": to_lists(closest)}
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
         members = members.sort_by("id")
-        held, asking = _vectors(members, size), _vectors(visitors, size)
-        rough, asker = asking @ held.T, np.arange(len(asking))
+        held, asking = _units(members, size), _units(visitors, size)
+        rough, askers = asking @ held.T, np.arange(len(asking))
         picks = []
+        # One pick more than wanted, because a visitor at home finds itself.
         for _ in range(min(count + 1, len(held))):
             picks.append(rough.argmax(axis=1))
-            rough[asker, picks[-1]] = -np.inf
+            rough[askers, picks[-1]] = -np.inf
+        scores = [np.einsum("ij,ij->i", asking, held[pick], dtype=np.float64) for pick in picks]
         return {
-            "id": visitors["id"].take(np.tile(asker, len(picks))),
+            "id": visitors["id"].take(np.tile(askers, len(picks))),
             "neighbour": members["id"].take(np.concatenate(picks)),
-            "score": np.concatenate([_exact_scores(asking, held[pick]) for pick in picks]),
+            "score": np.concatenate(scores),
         }
 
     placed = _place(items, size, route)
     # Ties go to the lowest id, so further copies of a vector can be nobody's neighbour.
-    members = top_per_key(placed.withColumn("print", _fingerprint()), ["print"], ["id"], count + 1)
-    found = _meet(members, placed, compare, "id string, neighbour string, score double")
+    members = top_per_key(placed, ["fingerprint"], ["id"], count + 1)
+    found = meet(members, placed, compare, "id string, neighbour string, score double")
     others = found.where(F.col("id") != F.col("neighbour"))
     return top_per_key(others, ["id"], [F.desc("score"), "neighbour"], count)
 
 
 def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
     """The pairs (first, second, score) with first < second and a cosine of at least `least`."""
-    items, _, centres = _map_out(items, size)
-
-    def route(units: np.ndarray) -> Columns:
-        return _across_near_borders(units, centres, least) | {"crowd": np.full(len(units), -1)}
+    items = checkpoint(items.select("id", "vector"))
+    centres = map_out(items, size)[0].centres
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
-        held, asking, scores = _pairs_in_tile(members, visitors, size, least)
+        held, asking, scores = _close_in_tile(members, visitors, size, least)
         return {"a": members["id"].take(held), "b": visitors["id"].take(asking), "score": scores}
 
-    placed = _place(items, size, route)
-    found = _meet(placed, placed, compare, "a string, b string, score double")
+    placed = _place(items, size, lambda units: _across_near_borders(units, centres, least))
+    found = meet(placed, placed, compare, "a string, b string, score double")
     return (
         found.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
@@ -96,45 +90,43 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     Pairs are never listed. Exact copies are tied to their first, a tile reports one edge per item
     at most, and items close to the same anchor of a crowd are not compared with each other.
     """
-    items, examples, centres = _map_out(items, size)
-    anchors = _crowd_anchors(examples.units, least)
+    items = checkpoint(items.select("id", "vector"))
+    cells, examples = map_out(items, size)
+    centres, anchors = cells.centres, _crowd_anchors(examples.units, least)
 
     def route(units: np.ndarray) -> Columns:
-        near = np.column_stack([np.zeros(len(units), bool), units @ anchors.T >= least])
-        return _across_near_borders(units, centres, least) | {"crowd": near.argmax(axis=1) - 1}
+        crowds = np.full(len(units), NO_CROWD)
+        rows, near = np.nonzero(units @ anchors.T >= least)
+        np.maximum.at(crowds, rows, near)
+        return _across_near_borders(units, centres, least) | {"crowd": crowds}
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
-        held, asking, _ = _pairs_in_tile(members, visitors, size, least)
+        held, asking, _ = _close_in_tile(members, visitors, size, least)
         names = pa.concat_arrays([*members["id"].chunks, *visitors["id"].chunks])
         return star_edges(names, held, asking + members.num_rows)
 
-    placed = _place(items, size, route).withColumn("print", _fingerprint())
-    # An anchor is an item itself, so its crowd is connected through it or through an earlier crowd.
-    kin = placed.select("id", F.when(F.col("crowd") < 0, F.col("print")).alias("print"), "crowd")
-    kin = kin.select("id", F.concat_ws("/", "crowd", "print").alias("kin"))
-    firsts = kin.groupBy("kin").agg(F.min("id").alias("parent"))
-    known = look_up(kin, firsts, ["kin"]).select(F.col("id").alias("node"), "parent")
-    distinct = checkpoint(top_per_key(placed, ["print"], ["id"], 1))
-    found = _meet(distinct, distinct, compare, "node string, parent string")
-    edges = union([found, known.where(F.col("node") != F.col("parent"))])
-    groups = connected_components(edges).withColumnRenamed("node", "id")
-    return placed.join(groups, "id", "left").select("id", F.coalesce("parent", "id").alias("group"))
+    placed = _place(items, size, route)
+    distinct = checkpoint(top_per_key(placed, ["fingerprint"], ["id"], 1))
+    found = meet(distinct, distinct, compare, "node string, parent string")
+    groups = connected_components(union([found, _known_edges(placed)]))
+    grouped = placed.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return grouped.select("id", F.coalesce("parent", "id").alias("group"))
 
 
-def _map_out(items: DataFrame, size: int) -> tuple[DataFrame, Usable, np.ndarray]:
-    items = checkpoint(items.select("id", "vector"))
-    total = items.count()
-    cells = cell_count(total)
-    examples = draw_examples(items, size, total, cells)
-    return items, examples, learn_cells(items, examples.units, cells, _LEARNING_PASSES).centres
+def _known_edges(placed: DataFrame) -> DataFrame:
+    """Tie together exact copies, and each crowd, which is connected through its anchor."""
+    crowd = F.nullif("crowd", F.lit(NO_CROWD)).cast("string")
+    kin = placed.select(F.col("id").alias("node"), F.coalesce(crowd, "fingerprint").alias("kin"))
+    firsts = kin.groupBy("kin").agg(F.min("node").alias("parent"))
+    return look_up(kin, firsts, ["kin"]).where(F.col("node") != F.col("parent")).drop("kin")
 
 
 def _crowd_anchors(examples: np.ndarray, least: float) -> np.ndarray:
     """Examples that many others are close to. No anchor is close to another."""
-    tried = examples[:TILE_MEMBERS]
+    tried = examples[:_CROWD_EXAMPLES]
     close = tried @ tried.T >= least - 1e-6
     anchors = []
-    while len(tried) and (company := close.sum(axis=1)).max() >= _CROWD_EXAMPLES:
+    while len(tried) and (company := close.sum(axis=1)).max() >= _CROWD_MEMBERS:
         anchors.append(company.argmax())
         taken = close[anchors[-1]].copy()
         close[taken], close[:, taken] = False, False
@@ -144,15 +136,18 @@ def _crowd_anchors(examples: np.ndarray, least: float) -> np.ndarray:
 def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -> Columns:
     """Each vector's home cell, and the cells whose border with it is within reach.
 
-    A pair split by a border is found if either side is near that border. It is missed only if a
-    large part of its whole distance runs along that one direction out of hundreds.
+    Of a pair split by a border, one side is within half their distance of it. That full reach is
+    used for the closest cells. Towards the many others, a pair is missed only if a large part of
+    its whole distance runs along that one direction out of hundreds.
     """
-    reach = _BORDER_SHARE * np.sqrt(2 - 2 * least)
+    distance, closest = np.sqrt(2 - 2 * least), min(_CLOSEST_CELLS, len(centres))
     homes, visits = [], []
     for step in in_steps(units, centres):
         scores = closeness(step, centres)
         home = scores.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        leading = scores >= np.partition(scores, -closest, axis=1)[:, [-closest]]
+        reach = distance * np.where(leading, _FULL_REACH, _SHORT_REACH)
         near = scores.max(axis=1, keepdims=True) - scores <= reach * apart
         offsets = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
         homes.append(home)
@@ -161,72 +156,25 @@ def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -
 
 
 def _place(items: DataFrame, size: int, route: Callable[[np.ndarray], Columns]) -> DataFrame:
+    """Usable items as `meet` takes them, with a `fingerprint` that exact copies share."""
+
     def work(batch: pa.RecordBatch) -> Columns:
         payload, units = usable_points(batch, size)
-        return {"id": payload["id"], "unit": pack(units.astype(np.float32))} | route(units)
+        alone = np.full(len(units), NO_CROWD)
+        packed = {"id": payload["id"], "unit": pack(units.astype(np.float32)), "crowd": alone}
+        return packed | route(units)
 
     schema = "id string, unit binary, home int, visits array<int>, crowd int"
-    return checkpoint(map_batches(items, work, schema))
-
-
-def _meet(
-    members: DataFrame,
-    visitors: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], Columns],
-    schema: str,
-) -> DataFrame:
-    """Call `compare` on tiles, so that every visitor of a cell meets each of its members once.
-
-    Members of the visitor's own crowd are left out; crowd -1 is none.
-    """
-    held = members.select("id", "unit", F.col("home").alias("cell"), "crowd")
-    shards = held.groupBy("cell", "crowd").agg(_parts(TILE_MEMBERS).alias("shards"))
-    asking = visitors.select("id", "unit", F.explode("visits").alias("cell"), F.col("crowd").alias("own"))
-    strangers = (F.col("crowd") < 0) | (F.col("crowd") != F.col("own"))
-    demand = asking.groupBy("cell", "own").count().join(shards, "cell").where(strangers)
-    lanes = F.ceil(F.sum("count") / TILE_VISITORS).alias("lanes")
-    # One row per cell and crowd, of which there are at most MAX_CELLS and a few hundred.
-    layout = F.broadcast(checkpoint(demand.groupBy("cell", "crowd", "shards").agg(lanes)))
-
-    def tiled(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        chosen = F.pmod(F.xxhash64("id"), F.col(one_of))
-        spread = rows.withColumn(one_of, chosen).withColumn(
-            all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))
-        )
-        tile = F.concat_ws("/", "cell", "crowd", "shards", "lanes")
-        return spread.select(tile, "id", "unit").toDF("tile", "id", "unit")
-
-    declared = arrow_schema(schema)
-
-    def run(tile_members: pa.Table, tile_visitors: pa.Table) -> pa.Table:
-        if not (tile_members.num_rows and tile_visitors.num_rows):
-            return declared.empty_table()
-        return pa.Table.from_pydict(compare(tile_members, tile_visitors), schema=declared)
-
-    left = tiled(held.join(layout, ["cell", "crowd"]), "shards", "lanes")
-    right = tiled(asking.join(layout, "cell").where(strangers), "lanes", "shards")
-    return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(run, schema)
+    return checkpoint(map_batches(items, work, schema).withColumn("fingerprint", F.sha1("unit")))
 
 
-def _parts(rows_per_part: int) -> Column:
-    return F.ceil(F.count("*") / rows_per_part)
-
-
-def _fingerprint() -> Column:
-    return F.sha1("unit")
-
-
-def _vectors(tile: pa.Table, size: int) -> np.ndarray:
+def _units(tile: pa.Table, size: int) -> np.ndarray:
     return unpack(tile["unit"], np.float32, size)
 
 
-def _exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
-
-
-def _pairs_in_tile(
+def _close_in_tile(
     members: pa.Table, visitors: pa.Table, size: int, least: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    scores = _vectors(members, size).astype(np.float64) @ _vectors(visitors, size).T
+    scores = _units(members, size).astype(np.float64) @ _units(visitors, size).T
     held, asking = np.nonzero(scores >= least)
     return held, asking, scores[held, asking]

@@ -19,7 +19,12 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_slice`. Call this first only to let several of the functions below share the cuts."""
-    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    return as_slices(rows.repartitionByRange(*keys, *order))
+
+
+def as_slices(rows: DataFrame) -> DataFrame:
+    """Like `in_slices`, for rows that are range-partitioned by group and order already."""
+    return rows.withColumn("_slice", F.spark_partition_id())
 
 
 def _slices(
@@ -46,7 +51,11 @@ def with_preceding(
     closes = F.lead("_slice", count).over(inside).isNull()
     values = F.collect_list(value)
     local = sliced.withColumns(
-        {name: values.over(inside.rowsBetween(-count, -1)), "_opens": opens, "_seam": opens | closes}
+        {
+            name: values.over(inside.rowsBetween(-count, -1)),
+            "_opens": opens,
+            "_seam": opens | closes,
+        }
     )
     carried = values.over(across.rowsBetween(-count, -1))
     mended = local.withColumn(name, F.when(F.col("_opens"), carried).otherwise(F.col(name)))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelmill.operators.batches import (
     Columns,
     columns_of,
-    from_lists,
     map_batches,
+    pack,
     schema_of,
     to_lists,
+    unpack,
 )
 from reelmill.operators.ordered import with_running_total
 from reelmill.operators.rows import look_up, top_per_key
@@ -49,7 +50,10 @@ def component_bounds(points: DataFrame, size: int, coverage: float) -> tuple[flo
 
 
 def quantize(points: DataFrame, size: int, low: float, high: float) -> DataFrame:
-    """Replace usable vectors by `codes`, the bounds `lo` and `hi`, and the norm of the `error`."""
+    """Replace usable vectors by `codes`, the bounds `lo` and `hi`, and the norm of the `error`.
+
+    The codes are signed bytes; code c stands for lo + (c + 128) * (hi - lo) / 255.
+    """
     step = (high - low) / LEVELS
 
     def work(batch: pa.RecordBatch) -> Columns:
@@ -57,14 +61,24 @@ def quantize(points: DataFrame, size: int, low: float, high: float) -> DataFrame
         levels = np.rint((np.clip(units, low, high) - low) / (step or 1.0))
         errors = levels * step + low - units
         return columns_of(payload) | {
-            "codes": to_lists((levels + LOWEST_CODE).astype(np.int8)),
+            "codes": pack((levels + LOWEST_CODE).astype(np.int8)),
             "error": np.sqrt(np.vecdot(errors, errors)),
         }
 
-    schema = schema_of(points, *payload_columns(points)) + ", codes array<tinyint>, error double"
+    schema = schema_of(points, *payload_columns(points)) + ", codes binary, error double"
     return map_batches(points, work, schema).withColumns({"lo": F.lit(low), "hi": F.lit(high)})
 
 
+def spell_out_codes(quantized: DataFrame, size: int) -> DataFrame:
+    """Turn the bytes of `codes` into an array of numbers, as the last column."""
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        return columns_of(batch) | {"codes": to_lists(unpack(batch["codes"], np.int8, size))}
+
+    others = schema_of(quantized, *quantized.drop("codes").columns)
+    return map_batches(quantized, work, others + ", codes array<tinyint>")
+
+
 def shortlist(quantized: DataFrame, requests: DataFrame, size: int, count: int) -> DataFrame:
     """The ids of the points that, judged by their codes, may be among a request's `count` best.
 
@@ -78,16 +92,18 @@ def shortlist(quantized: DataFrame, requests: DataFrame, size: int, count: int)
 
         def work(batch: pa.RecordBatch) -> Columns:
             low, high, error = (batch[name].to_numpy()[:, None] for name in ("lo", "hi", "error"))
-            levels = from_lists(batch["codes"], size).astype(np.float32) - LOWEST_CODE
+            levels = unpack(batch["codes"], np.int8, size).astype(np.float32) - LOWEST_CODE
             rough = levels @ wanted.T * (high - low) / LEVELS + low * wanted.sum(axis=1)
             margin = _DEVIATIONS * error / np.sqrt(size) + 1e-5
             floor, ceiling = rough - margin, rough + margin
             place = min(count, len(rough))
             marked = ceiling >= np.partition(floor, -place, axis=0)[-place]
-            return marked_pairs(batch.select(["id"]), request_ids, marked, floor=floor, ceiling=ceiling)
+            ids = batch.select(["id"])
+            return marked_pairs(ids, request_ids, marked, floor=floor, ceiling=ceiling)
 
         codes = quantized.select("id", "codes", "lo", "hi", "error")
-        return map_batches(codes, work, "id string, request_id bigint, floor double, ceiling double")
+        schema = "id string, request_id bigint, floor double, ceiling double"
+        return map_batches(codes, work, schema)
 
     hopefuls = checkpoint(in_request_blocks(requests, answer))
     leaders = top_per_key(hopefuls, ["request_id"], [F.desc("floor")], count)

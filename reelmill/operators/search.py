@@ -1,4 +1,4 @@
-"""Exact cosine search. Requests travel to the points, so a collection is read but never shuffled."""
+"""Exact cosine search. Requests travel to the points, so a collection is never shuffled."""
 
 from collections.abc import Callable
 

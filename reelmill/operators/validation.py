@@ -28,9 +28,7 @@ class Field:
     nullable: bool = False
 
 
-def read_records(
-    rows: DataFrame, fields: Sequence[Field], body_problem: Column
-) -> DataFrame:
+def read_records(rows: DataFrame, fields: Sequence[Field], body_problem: Column) -> DataFrame:
     """Add the fields, `valid` and `problems`, an array of (field, problem).
 
     A problem is 'missing', 'null' or 'malformed'. Where `body_problem` is not null, it is the

@@ -58,7 +58,7 @@ def usable_points(batch: pa.RecordBatch, size: int) -> Usable:
 def dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of every row of `left` with every row of `right`.
 
-    A matrix product may round equal rows differently, depending on where they lie in the matrix.
+    In a matrix product, the last bits of a result depend on where its row lies in the matrix.
     Taking the products one by one makes equal vectors tie exactly.
     """
     return np.vecdot(left[:, None, :], right[None, :, :])

@@ -1,21 +1,31 @@
-"""Checks of the stores: keys, links between them, and the state of the vectors."""
+"""Checks of the stores' keys, links and vectors, and of the payloads that feed them."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.scalars import utc_date
+from reelmill.operators.ordered import with_neighbours
 from reelmill.operators.rows import flag_matches, look_up, repeated_keys, require_none, union
 from reelmill.operators.vectors import normalise
+from reelmill.sources.channel_payloads import parse_channels
+from reelmill.sources.playlist_payloads import page_fault, parse_pages
 from reelmill.sources.schemas import (
+    CHANNEL_RESPONSES,
     CHANNELS,
     CHUNKS,
     FRAMES,
+    PLAYLIST_PAGES,
+    SPEECH_RESULTS,
     TRANSCRIPTS,
+    VIDEO_INFOS,
     VIDEOS,
     CollectionSpec,
     TableSpec,
 )
+from reelmill.sources.speech_payloads import parse_results
+from reelmill.sources.video_payloads import parse_videos
 
 NORM_TOLERANCE = 0.01
 
@@ -73,7 +83,8 @@ def violations(stores: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def faulty_vectors(points: DataFrame, collection: CollectionSpec) -> DataFrame:
     """The points whose vector is unusable or not of unit length, each with its `problem`."""
-    measured = normalise(points.select("id", "video_id", "vector"), collection.size, keep_vectors=False)
+    vectors = points.select("id", "video_id", "vector")
+    measured = normalise(vectors, collection.size, keep_vectors=False)
     off_scale = F.when(F.abs(F.col("norm") - 1) > NORM_TOLERANCE, "not_unit")
     return measured.select(
         F.lit(collection.name).alias("collection"),
@@ -83,3 +94,55 @@ def faulty_vectors(points: DataFrame, collection: CollectionSpec) -> DataFrame:
         "vector_size",
         "norm",
     ).where(F.col("problem").isNotNull())
+
+
+def payload_faults(
+    responses: DataFrame, pages: DataFrame, infos: DataFrame, results: DataFrame
+) -> DataFrame:
+    """Per log and day, its distinct records and how many of them the jobs would quarantine."""
+
+    def judged(parsed: DataFrame, spec: TableSpec, time: str, faulty: Column) -> DataFrame:
+        return parsed.select(
+            F.lit(spec.name).alias("source"),
+            utc_date(time).alias("landing_day"),
+            F.col(spec.key[0]).alias("id"),
+            faulty.alias("faulty"),
+        )
+
+    invalid = ~F.col("valid")
+    records = union(
+        [
+            judged(parse_channels(responses), CHANNEL_RESPONSES, "fetched_at", invalid),
+            judged(parse_pages(pages), PLAYLIST_PAGES, "listed_at", page_fault().isNotNull()),
+            judged(parse_videos(infos), VIDEO_INFOS, "fetched_at", invalid),
+            judged(parse_results(results), SPEECH_RESULTS, "finished_at", invalid),
+        ]
+    )
+    per_day = records.distinct().groupBy("source", "landing_day")
+    counts = per_day.agg(F.count("*").alias("records"), F.count_if("faulty").alias("faulty"))
+    return counts.withColumn("faulty_share", F.col("faulty") / F.col("records"))
+
+
+def frame_gaps(frames: DataFrame, videos: DataFrame, interval: float) -> DataFrame:
+    """Per stored video with key frames, its longest stretch without one.
+
+    A video is `sparse` if that exceeds the interval by over a second, which is as exact as
+    durations are. It was then sampled under an older setting, or its file ended early.
+    """
+    at = F.col("timestamp_sec")
+    moments = frames.select("video_id", "timestamp_sec", "id")
+    spaced = with_neighbours(moments, ["video_id"], ["timestamp_sec", "id"], at)
+    per_video = spaced.groupBy("video_id").agg(
+        F.count("*").alias("frames"),
+        F.max(at).alias("last_sec"),
+        F.max(at - F.zeroifnull("previous")).alias("gap"),
+    )
+    longest = F.greatest("gap", F.col("duration_seconds") - F.col("last_sec"))
+    return per_video.join(videos, "video_id").select(
+        "video_id",
+        "duration_seconds",
+        "frames",
+        "last_sec",
+        longest.alias("longest_gap_sec"),
+        (longest > interval + 1).alias("sparse"),
+    )

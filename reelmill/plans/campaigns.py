@@ -12,7 +12,7 @@ from reelmill.operators.rows import look_up, top_per_key, union
 from reelmill.operators.search import points_within
 from reelmill.plans.engagement import reactions, shown_subscribers
 from reelmill.plans.search import asking, multimodal_videos, with_video_columns
-from reelmill.sources.schemas import CHUNKS, FRAMES
+from reelmill.sources.schemas import CHUNKS, FRAMES, CollectionSpec
 
 # Answers prompts, typically by asking a language model. It runs on the executors.
 Advisor = Callable[[Sequence[str]], Sequence[str]]
@@ -30,14 +30,17 @@ def creator_shortlist(
     count: int = 5,
 ) -> DataFrame:
     """Per brief, the channels whose videos that match it in speech or picture have most views."""
-    matches = union(
-        [
-            points_within(points.select("video_id", "vector"), asking(requests, spec), spec.size, MATCH_COSINE)
-            for spec, points in ((CHUNKS, chunks), (FRAMES, frames))
-        ]
-    )
+
+    def matching(points: DataFrame, spec: CollectionSpec) -> DataFrame:
+        vectors = points.select("video_id", "vector")
+        return points_within(vectors, asking(requests, spec), spec.size, MATCH_COSINE)
+
+    matches = union([matching(chunks, CHUNKS), matching(frames, FRAMES)])
     audiences = videos.select(
-        "video_id", "channel_id", F.zeroifnull("view_count").alias("views"), reactions().alias("reactions")
+        "video_id",
+        "channel_id",
+        F.zeroifnull("view_count").alias("views"),
+        reactions().alias("reactions"),
     )
     per_channel = (
         matches.select("request_id", "video_id")
@@ -52,8 +55,10 @@ def creator_shortlist(
             ratio(F.sum("reactions"), F.sum("views")).alias("engagement_rate"),
         )
     )
-    known = per_channel.join(channels.select(F.col("id").alias("channel_id"), "handle"), "channel_id")
-    return top_per_key(known, ["request_id"], [F.desc("matching_views"), "channel_id"], count).select(
+    handles = channels.select(F.col("id").alias("channel_id"), "handle")
+    known = per_channel.join(handles, "channel_id")
+    ranked = top_per_key(known, ["request_id"], [F.desc("matching_views"), "channel_id"], count)
+    return ranked.select(
         "request_id",
         "rank",
         "channel_id",
@@ -75,7 +80,9 @@ def evidence(
 ) -> DataFrame:
     """Each brief's best-matching videos with their creator, audience and whole transcript."""
     hits = multimodal_videos(chunks, frames, requests, count)
-    hits = with_video_columns(hits, videos, "title", "channel_id", "view_count", "like_count", "comment_count")
+    hits = with_video_columns(
+        hits, videos, "title", "channel_id", "view_count", "like_count", "comment_count"
+    )
     hits = with_video_columns(hits, transcripts, "full_text")
     creators = channels.select(
         F.col("id").alias("channel_id"), "handle", shown_subscribers().alias("subscribers")

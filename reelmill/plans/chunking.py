@@ -21,7 +21,7 @@ def cut_chunks(transcripts: DataFrame, word_budget: int) -> DataFrame:
     cut = evaluate_once(counted, "firsts", _first_segments(F.col("words"), word_budget))
 
     def describe(first: Column, chunk_no: Column) -> Column:
-        speech = F.col("speech")
+        speech, counts = F.col("speech"), F.col("words")
         last = F.coalesce(F.get("firsts", chunk_no + 1), F.size(speech)) - 1
         places = F.sequence(first, last)
         return F.struct(
@@ -30,7 +30,7 @@ def cut_chunks(transcripts: DataFrame, word_budget: int) -> DataFrame:
             speech[last]["end"].alias("end_time"),
             F.transform(places, lambda n: speech[n]["id"]).alias("segment_ids"),
             join_stripped(F.transform(places, lambda n: speech[n]["text"])).alias("text"),
-            F.aggregate(places, F.lit(0), lambda total, n: total + F.col("words")[n]).alias("words"),
+            F.aggregate(places, F.lit(0), lambda total, n: total + counts[n]).alias("words"),
         )
 
     chunks = cut.select("result_id", "video_id", F.inline(F.transform("firsts", describe)))

@@ -49,7 +49,8 @@ def profiles(channels: DataFrame, videos: DataFrame, transcripts: DataFrame) ->
 def mention_links(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """The distinct (source, target) pairs of channels where a video of one names the other."""
     named = videos.select(
-        F.col("channel_id").alias("source"), F.explode(mentioned_handles("description")).alias("name")
+        F.col("channel_id").alias("source"),
+        F.explode(mentioned_handles("description")).alias("name"),
     ).distinct()
     names = channels.select(F.col("id").alias("target"), F.lower("custom_url").alias("name"))
     return (

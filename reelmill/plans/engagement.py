@@ -37,7 +37,9 @@ def age_days() -> Column:
 
 def with_subscribers(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the channel's `subscribers`; null unless it is known, shown and positive."""
-    audiences = channels.select(F.col("id").alias("channel_id"), shown_subscribers().alias("subscribers"))
+    audiences = channels.select(
+        F.col("id").alias("channel_id"), shown_subscribers().alias("subscribers")
+    )
     return videos.join(audiences.where(F.col("subscribers") > 0), "channel_id", "left")
 
 
@@ -93,11 +95,17 @@ def breakouts(
         (F.col("channel_id") != "") & F.col("upload_date").isNotNull() & has_views()
     ).select("video_id", "channel_id", "upload_date", "view_count")
     history = with_preceding(
-        uploads, ["channel_id"], ["upload_date", "video_id"], F.col("view_count"), baseline, "before"
+        uploads,
+        ["channel_id"],
+        ["upload_date", "video_id"],
+        F.col("view_count"),
+        baseline,
+        "before",
     )
     count, before = F.size("before"), F.col("before")
     judged = evaluate_once(history.where(count >= least_baseline), "before", F.sort_array(before))
-    median = (before[F.shiftright(count - 1, 1)].cast("double") + before[F.shiftright(count, 1)]) / 2
+    lower, upper = before[F.shiftright(count - 1, 1)], before[F.shiftright(count, 1)]
+    median = (lower.cast("double") + upper) / 2
     return judged.where(F.col("view_count") >= lift * median).select(
         *uploads.columns,
         count.alias("baseline_videos"),

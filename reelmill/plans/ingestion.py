@@ -107,7 +107,8 @@ def backfill_entries(infos: DataFrame, media: DataFrame, settings: Settings) ->
 
 def repeated_records(records: DataFrame) -> DataFrame:
     """Per video with several valid payloads: the one a first-wins load keeps, and the newest."""
-    distinct = records.select("video_id", "fetch_id", "fetched_at", "view_count", "title").distinct()
+    narrow = records.select("video_id", "fetch_id", "fetched_at", "view_count", "title")
+    distinct = narrow.distinct()
     per_title = distinct.groupBy("video_id", "title").agg(
         F.count("*").alias("records"),
         F.min(F.struct("fetch_id", "view_count")).alias("kept"),

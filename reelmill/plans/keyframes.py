@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.ids import point_id
 from reelmill.functions.scalars import is_finite
-from reelmill.operators.embedding import IMAGE_BATCH
+from reelmill.operators.embedding import IMAGE_BATCH, ImageEncoder, embed_videos
 from reelmill.plans.storage import frame_bytes, frames_present, video_files
 from reelmill.settings import Settings
+from reelmill.sources.schemas import FRAMES
 
 
 def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
@@ -18,7 +19,8 @@ def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
     This runs where the file is read, so only key frames ever reach a join, never whole videos.
     """
     fps, claimed = F.col("fps"), F.col("frame_count")
-    unreadable = fps.isNull() | claimed.isNull() | frame_bytes().isNull() | F.col("pixels").isNull()
+    sized = ((F.col("width") > 0) & (F.col("height") > 0)).eqNullSafe(True)
+    unreadable = fps.isNull() | claimed.isNull() | ~sized | F.col("pixels").isNull()
     step = F.floor(fps * settings.frame_interval)
     # A header may claim more frames than the file holds, or fewer.
     frames = F.least(claimed, frames_present())
@@ -46,6 +48,11 @@ def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _queued(queue: DataFrame, sampled: DataFrame) -> DataFrame:
+    sound = sampled.where(F.col("fault").isNull()).drop("fault", "size_bytes")
+    return sound.join(queue.select("video_id", "channel_id"), "video_id")
+
+
 def _timed(frames: DataFrame) -> DataFrame:
     timed = frames.withColumn("timestamp_sec", F.col("frame_idx") / F.col("fps"))
     return timed.withColumn("id", point_id(F.col("video_id"), F.col("timestamp_sec")))
@@ -53,35 +60,34 @@ def _timed(frames: DataFrame) -> DataFrame:
 
 def plan_frames(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     """The index, time and point id of every key frame of the queued videos."""
-    files = sampled.join(queue, "video_id", "left_semi")
-    frames = files.withColumn("frame_idx", F.explode_outer("indices")).dropna(subset="frame_idx")
+    frames = _queued(queue, sampled).withColumn("frame_idx", F.explode("indices"))
     return _timed(frames).select("video_id", "frame_idx", "timestamp_sec", "id")
 
 
-def cut_frames(queue: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Like `plan_frames`, with the channel, the frame's `number` in its video and its `bgr` bytes."""
-    files = sampled.join(queue.select("video_id", "channel_id"), "video_id")
-    spread = F.posexplode(F.arrays_zip("indices", "pictures")).alias("number", "frame")
-    frames = files.select("video_id", "channel_id", "fps", "width", "height", spread).withColumns(
-        {"frame_idx": F.col("frame.indices"), "bgr": F.col("frame.pictures")}
-    )
-    return _timed(frames).drop("frame", "fps")
+def frame_points(queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder) -> DataFrame:
+    """The key frames of the queued videos as embedded points, for each video all or none."""
+    # Queued videos tend to lie together in a few files; rebalancing spreads the encoder's work.
+    encoded = embed_videos(_queued(queue, sampled).hint("rebalance"), encoder, FRAMES.size)
+    return _timed(encoded).select(*FRAMES.columns)
 
 
-def encoder_batches(frames: DataFrame) -> DataFrame:
-    """Cut frames as red-green-blue bytes, in batches that never mix videos."""
+def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The key frames as red-green-blue bytes, numbered into batches that never mix videos."""
 
     def to_rgb(pictures: pd.Series) -> pd.Series:
-        return pictures.map(lambda bgr: np.frombuffer(bgr, np.uint8).reshape(-1, 3)[:, ::-1].tobytes())
+        pixels = pictures.map(lambda bgr: np.frombuffer(bgr, np.uint8).reshape(-1, 3))
+        return pixels.map(lambda colours: colours[:, ::-1].tobytes())
 
+    spread = F.posexplode(F.arrays_zip("indices", "pictures")).alias("number", "frame")
+    frames = _queued(queue, sampled).select("video_id", "width", "height", spread)
     return frames.select(
         "video_id",
-        "frame_idx",
+        F.col("frame.indices").alias("frame_idx"),
         F.floor(F.col("number") / IMAGE_BATCH).cast("int").alias("batch_no"),
         (F.col("number") % IMAGE_BATCH).alias("batch_slot"),
         "width",
         "height",
-        F.pandas_udf(to_rgb, "binary")("bgr").alias("rgb"),
+        F.pandas_udf(to_rgb, "binary")("frame.pictures").alias("rgb"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of, to_lists
 from reelmill.operators.intervals import with_covering
-from reelmill.operators.ordered import with_neighbours, with_running_total
+from reelmill.operators.ordered import as_slices, with_neighbours, with_running_total
 from reelmill.operators.rows import top_per_key
 from reelmill.operators.search import in_request_blocks
 from reelmill.operators.vectors import dot_products, usable_points
@@ -43,7 +43,7 @@ def split_scenes(frames: DataFrame, least: float = 0.8) -> DataFrame:
     in_order = points.repartitionByRange(*video, *order).sortWithinPartitions(*video, *order)
     schema = "end_sec double, frames bigint, head array<double>, tail array<double>"
     runs = map_batches(in_order, find_runs, f"{schema_of(points, *video, *order)}, {schema}")
-    runs = with_neighbours(runs.withColumn("_slice", F.spark_partition_id()), video, order, F.col("tail"))
+    runs = with_neighbours(as_slices(runs), video, order, F.col("tail"))
 
     products = F.zip_with("head", "previous", lambda a, b: a * b)
     continues = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) >= least
@@ -60,7 +60,9 @@ def split_scenes(frames: DataFrame, least: float = 0.8) -> DataFrame:
 
 def align_speech(frames: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each key frame with the chunk being spoken at its moment; of several, the latest to start."""
-    moments = frames.select(F.col("id").alias("frame_id"), "video_id", F.col("timestamp_sec").alias("at"))
+    moments = frames.select(
+        F.col("id").alias("frame_id"), "video_id", F.col("timestamp_sec").alias("at")
+    )
     spans = chunks.withColumnsRenamed({"start_time": "start", "end_time": "end"})
     return with_covering(moments, spans, "video_id").select(
         "frame_id",

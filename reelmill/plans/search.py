@@ -90,15 +90,17 @@ def filtered_videos(
         return map_batches(counted, choose, moment + ", request_id bigint, score double")
 
     moments = in_request_blocks(asking(requests, FRAMES, "channel_id", "min_views"), answer)
-    best = first_per_key(moments, ["request_id", "video_id"], [-F.col("score"), "timestamp_sec", "id"])
+    order = [-F.col("score"), "timestamp_sec", "id"]
+    best = first_per_key(moments, ["request_id", "video_id"], order)
     return rank_hits(best, count, tie="video_id")
 
 
 def _best_moments(video_ids: pa.Array, scores: np.ndarray, count: int) -> np.ndarray:
-    """Mark, for each request's `count` best videos, the first row that reaches the video's score."""
+    """Mark, for each request's `count` best videos, the first row with the video's score."""
     videos, best = fold_rows(video_ids, scores, np.fmax)
     video_of = pc.index_in(video_ids, videos).to_numpy().astype(np.int64)
-    rows, requests = np.nonzero(top_rows(best, videos, count)[video_of] & (scores == best[video_of]))
+    leading = top_rows(best, videos, count)
+    rows, requests = np.nonzero(leading[video_of] & (scores == best[video_of]))
     firsts = np.unique(video_of[rows] * scores.shape[1] + requests, return_index=True)[1]
     marked = np.zeros(scores.shape, bool)
     marked[rows[firsts], requests[firsts]] = True
@@ -128,7 +130,8 @@ def multimodal_videos(
                 both[:, side * width : (side + 1) * width] = best
                 return {"key": videos, "partial": pack(both)}
 
-            return map_batches(points.select("video_id", "vector"), work, "key string, partial binary")
+            vectors = points.select("video_id", "vector")
+            return map_batches(vectors, work, "key string, partial binary")
 
         def choose(videos: pa.Array, both: np.ndarray) -> Columns:
             speech, visual = both[:, :width], both[:, width:]

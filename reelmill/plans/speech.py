@@ -37,7 +37,7 @@ def transcript_rows(parsed: DataFrame, transcribed_at: Column) -> DataFrame:
 
 
 def pace(transcripts: DataFrame) -> DataFrame:
-    """Words per minute and timing faults per transcript; all null if its segments are unreadable."""
+    """Words per minute and timing faults per transcript; null where segments are unreadable."""
     readable = F.when(is_readable(("start", "end", "text")), F.col("speech"))
     rows = evaluate_once(with_speech(transcripts), "speech", readable)
 

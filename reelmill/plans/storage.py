@@ -100,7 +100,26 @@ def deletable(
     videos: DataFrame, transcripts: DataFrame, media: DataFrame, settings: Settings
 ) -> DataFrame:
     """The files that neither queue needs any more; none unless deletion is switched on."""
-    spare = fully_processed(videos, transcripts).join(video_files(media, settings.media), "video_id")
+    files = video_files(media, settings.media)
+    spare = fully_processed(videos, transcripts).join(files, "video_id")
     return spare.where(F.lit(settings.delete_after_processing)).select(
         "video_id", "channel_id", "uri", "size_bytes", "done_at"
     )
+
+
+def strays(videos: DataFrame, media: DataFrame, settings: Settings) -> DataFrame:
+    """The local files that are not stored videos, each with what is to be done about it.
+
+    A finished download of a known video that has no stored file should be moved into the store.
+    The others are 'redundant' if their video has a stored file, else 'unclaimed'.
+    """
+    stored = video_files(media, settings.media)
+    files = manifest(media, settings.media)
+    files = files.where((F.col("backend") == "local") & ~F.col("is_stored_video"))
+    files = flag_matches(files, stored, "video_id", "stored")
+    files = flag_matches(files, videos, "video_id", "known")
+    downloaded = F.col("uri") == settings.downloads.uri(F.col("video_id"))
+    status = F.when(F.col("stored"), "redundant").when(downloaded & F.col("known"), "move_to_store")
+    return files.select(
+        "uri", "video_id", "size_bytes", status.otherwise("unclaimed").alias("status")
+    )

@@ -25,7 +25,13 @@ def performance(videos: DataFrame) -> DataFrame:
         most_viewed["video_id"].alias("top_video_id"),
     )
     return totals.join(median_views(tagged, "tag"), "tag", "left").select(
-        "tag", "videos", "creators", "total_views", "median_views", "engagement_rate", "top_video_id"
+        "tag",
+        "videos",
+        "creators",
+        "total_views",
+        "median_views",
+        "engagement_rate",
+        "top_video_id",
     )
 
 

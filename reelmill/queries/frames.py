@@ -29,8 +29,7 @@ def keyframe_plan(spark: SparkSession, folder: str, settings: Settings = SETTING
 
 def keyframe_pixels(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Those key frames as red-green-blue pictures, in batches for an image encoder."""
-    cut = keyframes.cut_frames(*_queue_and_files(Snapshot(spark, folder), settings))
-    return keyframes.encoder_batches(cut)
+    return keyframes.encoder_batches(*_queue_and_files(Snapshot(spark, folder), settings))
 
 
 def frame_failures(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:

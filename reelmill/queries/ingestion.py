@@ -11,9 +11,9 @@ from reelmill.session import scratch_folder
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.handles import read_handles, write_handles
-from reelmill.sources.schemas import CHANNELS, STORES, TRANSCRIPTS, VIDEOS
+from reelmill.sources.schemas import CHANNELS, RUN_COUNTS, STORES, TRANSCRIPTS, VIDEOS
 from reelmill.sources.snapshot import Snapshot
-from reelmill.sources.video_payloads import VIDEO_FIELDS
+from reelmill.sources.video_payloads import VIDEO_FIELDS, video_fetches
 
 
 def handle_file(data: Snapshot) -> DataFrame:
@@ -40,6 +40,14 @@ def stale_channels(spark: SparkSession, folder: str, settings: Settings = SETTIN
     return queues.due_channels(Snapshot(spark, folder).channels, settings)
 
 
+def previously_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fetched video URL, whether its frames and transcript are both stored already."""
+    data = Snapshot(spark, folder)
+    urls = video_fetches(data.video_infos).select("url").distinct()
+    done = queues.processed_urls(data.videos, data.transcripts)
+    return flag_matches(urls, done, "url", "previously_processed")
+
+
 def ingest_routing(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """What ingestion would do with each recent video of a due channel."""
     data = Snapshot(spark, folder)
@@ -105,16 +113,26 @@ def channel_backfill_job(
     return entries.select("url", "position", "status", *VIDEO_FIELDS, "storage_uri")
 
 
+def _refreshed(data: Snapshot, settings: Settings) -> Corpus:
+    corpus = Corpus.branch(data, *STORES)
+    refresh.refresh(corpus, data, settings, handles=handle_file(data))
+    return corpus
+
+
 def corpus_refresh_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
     """Run ingestion, transcription and frame extraction; return where every video stands."""
     data = Snapshot(spark, folder)
-    corpus = Corpus.branch(data, *STORES)
-    refresh.refresh(corpus, data, settings, handles=handle_file(data))
+    corpus = _refreshed(data, settings)
     standing = queues.progress(
         corpus.videos.read(), corpus.transcripts.read(), corpus.chunks.read(), corpus.frames.read()
     )
     return flag_matches(standing, data.videos, "video_id", "was_stored").select(
         "video_id", (~F.col("was_stored")).alias("is_new"), *standing.columns[1:]
     )
+
+
+def run_metrics(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Run the three jobs; return what each queued, processed, skipped and quarantined."""
+    return _refreshed(Snapshot(spark, folder), settings).table(RUN_COUNTS).read()

@@ -40,7 +40,7 @@ def playlist_items(spark: SparkSession, folder: str, settings: Settings = SETTIN
 def playlist_page_limit(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Each playlist's most recent videos: whole pages of its latest listing until there are five."""
+    """Each playlist's most recent videos: whole pages of its latest listing, five at least."""
     pages = ingestion.latest_pages(Snapshot(spark, folder).playlist_pages)
     items = playlist_payloads.leading_items(pages, settings.videos_per_channel, settings.watch_url)
     return items.drop("listed_at")

@@ -63,7 +63,7 @@ def transcribe_restart(
 
 
 def frames_restart(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Restart a frame run that stored its points but stamped no video; count each video's points."""
+    """Restart a frame run that stored its points but stamped no video; count the points."""
     data = Snapshot(spark, folder)
     corpus, media = Corpus.branch(data, VIDEOS, TRANSCRIPTS, FRAMES), data.media_files
     stop_and_restart(corpus, FRAMES, lambda run: frames.extract_frames(run, media, settings))

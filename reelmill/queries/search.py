@@ -1,5 +1,7 @@
 """Answers to the saved searches and campaign briefs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from reelmill.operators.search import nearest_points
 from reelmill.plans import campaigns, search
 from reelmill.plans.search import HITS, asking
 from reelmill.queries.defaults import SETTINGS
+from reelmill.session import together
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CHUNKS, COLLECTIONS, FRAMES, CollectionSpec
 from reelmill.sources.snapshot import Snapshot
@@ -47,7 +50,8 @@ def frame_search_int8(spark: SparkSession, folder: str, count: int = HITS) -> Da
     data = Snapshot(spark, folder)
     corpus, points = Corpus.branch(data), data.frames.select("id", "video_id", "vector")
     compression.store_quantized(corpus, FRAMES, points)
-    hits = compression.search_quantized(corpus, FRAMES, points, asking(data.requests, FRAMES), count)
+    requests = asking(data.requests, FRAMES)
+    hits = compression.search_quantized(corpus, FRAMES, points, requests, count)
     return hits.select(*_HIT, "score")
 
 
@@ -62,7 +66,7 @@ def indexed_search(spark: SparkSession, folder: str, count: int = HITS) -> DataF
         hits = index.search(asking(data.requests, spec), count)
         return hits.select(F.lit(spec.name).alias("collection"), *_HIT, "score")
 
-    return union([answer(spec) for spec in COLLECTIONS])
+    return union(together(spark, *(partial(answer, spec) for spec in COLLECTIONS)))
 
 
 def video_search_multimodal(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:

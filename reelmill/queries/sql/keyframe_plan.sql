@@ -1,19 +1,3 @@
--- uses: frame_failures
-WITH files AS MATERIALIZED (
-    SELECT video_id, fps, frame_count, width, height, octet_length(pixels) AS bytes
-    FROM video_metadata JOIN media_files ON uri = 'data/videos/' || video_id || '.mp4'
-    WHERE frames_processed_at IS NULL AND video_id NOT IN (SELECT video_id FROM frame_failures)
-), picked AS (
-    SELECT video_id, fps,
-        unnest(range(0, least(frame_count, bytes // (3 * width * height)), floor(fps * 3)::BIGINT))
-            AS frame_idx
-    FROM files
-), hashed AS (
-    SELECT video_id, frame_idx, frame_idx / fps AS timestamp_sec,
-        sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode(video_id || ':' || timestamp_sec)) AS h
-    FROM picked
-)
-SELECT * EXCLUDE (h),
-    (h[1:12] || '5' || h[14:16] || printf('%x', 8 | (('0x' || h[17])::INT & 3)) || h[18:32])
-        ::UUID::VARCHAR AS id
-FROM hashed
+-- uses: file_keyframes
+SELECT * FROM file_keyframes
+WHERE video_id IN (SELECT video_id FROM video_metadata WHERE frames_processed_at IS NULL)

@@ -21,7 +21,8 @@ def store_setup(spark: SparkSession, folder: str) -> DataFrame:
     setup.set_up(corpus, data, [CHUNKS])
     created = [spec.name for spec in setup.set_up(corpus, data)]
     stores = setup.describe_stores(corpus)
-    return stores.select("store", F.col("store").isin(created).alias("created"), *stores.columns[1:])
+    is_new = F.col("store").isin(created)
+    return stores.select("store", is_new.alias("created"), *stores.columns[1:])
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,23 @@ def deletable_media(spark: SparkSession, folder: str, settings: Settings = SETTI
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS)
     return frames.list_deletions(corpus, data.media_files, settings).rows
+
+
+def stray_files(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Leftover downloads and side files: which belong in the store and which only take up room."""
+    data = Snapshot(spark, folder)
+    return storage.strays(data.videos, data.media_files, settings)
+
+
+def payload_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of faulty records per log and day, to notice when a source starts failing."""
+    data = Snapshot(spark, folder)
+    return audits.payload_faults(
+        data.channel_responses, data.playlist_pages, data.video_infos, data.speech_results
+    )
+
+
+def frame_coverage(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """How evenly key frames cover each video, to find those worth extracting again."""
+    data = Snapshot(spark, folder)
+    return audits.frame_gaps(data.frames, data.videos, settings.frame_interval)

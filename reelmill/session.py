@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +19,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Applied only where the session leaves them unset. Payloads and vectors cost much work per stored
+# byte, so even modest files are worth splitting over all cores.
+DEFAULT_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 << 10)}
+
 # Used when the library starts the session itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to any session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
@@ -64,3 +74,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that a small one does not leave the cluster idle.
+
+    All have ended by the time their results are returned or the first error is raised.
+    """
+
+    def run(step: Callable[[], Any]) -> Any:
+        return step()
+
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+    return [future.result() for future in running]

@@ -48,7 +48,8 @@ class Archive:
     def read(self, spec: TableSpec) -> DataFrame:
         """The archived rows of one log, with their `landing_day`."""
         reader = self.spark.read.schema(ddl(spec.columns | {"landing_day": "date"}))
-        return reader.options(**_JSON).json(self._folder.make(f"source={spec.name}"), mode="FAILFAST")
+        path = self._folder.make(f"source={spec.name}")
+        return reader.options(**_JSON).json(path, mode="FAILFAST")
 
     def summary(self) -> DataFrame:
         """What the files hold per source and day."""

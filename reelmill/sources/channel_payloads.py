@@ -60,7 +60,10 @@ def uploads_playlists(responses: DataFrame) -> DataFrame:
         as_text(_raw("uploads_playlist_id")).alias("uploads_playlist_id"),
     )
     entries = known.where(F.col("uploads_playlist_id").isNotNull()).unpivot(
-        ["uploads_playlist_id", "response_id"], ["handle", "channel_id"], "lookup_by", "lookup_value"
+        ["uploads_playlist_id", "response_id"],
+        ["handle", "channel_id"],
+        "lookup_by",
+        "lookup_value",
     )
     entries = entries.where(F.col("lookup_value").isNotNull())
     return last_per_key(entries, ["lookup_by", "lookup_value"], ["response_id"])

@@ -68,7 +68,7 @@ class Corpus:
         """
         corpus = cls(snapshot.spark, scratch_folder(snapshot.spark, "corpus"))
         for spec in stores:
-            corpus.table(spec).create(from_parquet=snapshot.path(spec))
+            corpus.table(spec).create(snapshot.layers(spec))
         return corpus
 
     def table(self, spec: TableSpec) -> Table:

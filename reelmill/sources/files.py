@@ -20,6 +20,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def qualified_path(self) -> str:
+        """The path as Spark reports it, absolute and with its scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._root).getLength()
 

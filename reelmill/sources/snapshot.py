@@ -1,10 +1,14 @@
-"""A snapshot is a folder that holds each input and store as '<name>.parquet'."""
+"""A snapshot is a folder that holds each input and store as '<name>.parquet'.
+
+The folder of a live corpus can be read in the same way: its stores are taken at their last commit.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.session import prepare
 from reelmill.sources import schemas
 from reelmill.sources.schemas import TableSpec, ddl
+from reelmill.sources.table import Layer, Table
 
 
 def _table(spec: TableSpec) -> property:
@@ -18,11 +22,22 @@ class Snapshot:
         self.spark = prepare(spark)
         self.folder = folder.rstrip("/")
 
-    def path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/{spec.name}.parquet"
-
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(ddl(spec.columns)).parquet(self.path(spec))
+        live = self._live(spec)
+        if live.exists():
+            return live.read().select(*spec.columns)
+        return self.spark.read.schema(ddl(spec.columns)).parquet(self._plain(spec))
+
+    def layers(self, spec: TableSpec) -> list[Layer]:
+        """The Parquet folders that make up a table now, for another table to start from."""
+        live = self._live(spec)
+        return live.layers() if live.exists() else [Layer.at(self.spark, self._plain(spec))]
+
+    def _live(self, spec: TableSpec) -> Table:
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+
+    def _plain(self, spec: TableSpec) -> str:
+        return f"{self.folder}/{spec.name}.parquet"
 
     handle_list = _table(schemas.HANDLE_LIST)
     channel_responses = _table(schemas.CHANNEL_RESPONSES)

@@ -7,7 +7,7 @@ batch costs, readers never see half of it, and no file is ever changed or remove
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 
@@ -34,7 +34,12 @@ class Layer:
 
     path: str
     size_bytes: int
-    shadow_bytes: int = 0
+    shadow_bytes: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, shadow_bytes: int = 0) -> "Layer":
+        folder = Folder(spark, path)
+        return cls(folder.qualified_path(), folder.size_bytes(), shadow_bytes)
 
 
 @dataclass(frozen=True)
@@ -93,21 +98,23 @@ class Table:
         """The number of commits so far."""
         return self._folder.last_number(_VERSION_FILE)
 
-    def create(self, from_parquet: str | None = None) -> bool:
-        """Create the table unless it exists: empty, or on top of Parquet files, uncopied."""
+    def layers(self) -> list[Layer]:
+        return self._head()[1]
+
+    def create(self, layers: Sequence[Layer] = ()) -> bool:
+        """Create the table unless it exists: empty, or on top of existing files, uncopied."""
         if self.exists():
             return False
-        paths = [from_parquet] if from_parquet else []
-        self._publish(1, [Layer(path, Folder(self.spark, path).size_bytes()) for path in paths])
+        self._publish(1, layers)
         return True
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._current(self._head()[1]).select(*self.spec.stored_columns)
+        return self._current(self.layers()).select(*self.spec.stored_columns)
 
     def read_labelled(self, written: Written, replaced: str = "updated") -> DataFrame:
         """The table with `change`, which tells what a write did to each row."""
-        layers = self._head()[1]
+        layers = self.layers()
         place = layers.index(written.layer) if written.layer in layers else -1
         change = F.when(F.col("_layer") != place, "kept").when(F.col("_replaces"), replaced)
         rows = self._current(layers)
@@ -221,7 +228,7 @@ class Table:
             F.sum(F.when(F.col("_replaces"), self._key_bytes())).alias("shadow_bytes"),
         ).write.parquet(path)
         counts = seen.get
-        layer = Layer(path, Folder(self.spark, path).size_bytes(), counts["shadow_bytes"] or 0)
+        layer = Layer.at(self.spark, path, counts["shadow_bytes"] or 0)
         rows = self._scan(layer).drop("_replaces")
         return Written(layer, rows, counts["inserted"], counts["replaced"])
 
@@ -239,7 +246,7 @@ class Table:
         listed = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
         return version, [Layer(**layer) for layer in listed["layers"]]
 
-    def _publish(self, version: int, layers: list[Layer]) -> None:
+    def _publish(self, version: int, layers: Sequence[Layer]) -> None:
         listing = {"table": asdict(self.spec), "layers": [asdict(layer) for layer in layers]}
         if not self._folder.publish(_VERSION_FILE.format(version), json.dumps(listing, indent=1)):
             raise ConcurrentRunError(f"another run wrote to {self.spec.name} first")

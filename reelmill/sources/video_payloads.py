@@ -104,7 +104,7 @@ def latest_videos(infos: DataFrame, urls: DataFrame) -> DataFrame:
     fetches = video_fetches(infos)
     latest = fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
     wanted = latest.join(urls.select("url").distinct(), "url", "left_semi").select("fetch_id")
-    return _read_payloads(fetches.join(wanted, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
+    return _read_payloads(fetches.join(wanted, "fetch_id", "left_semi").distinct())
 
 
 def dump_entries(infos: DataFrame, newest: int) -> DataFrame:

@@ -161,7 +161,9 @@ def follow_transcription(
         )
         matches.upsert(files.join(earliest, "video_id", "left").select(*files.columns, "match.*"))
 
-    saved = direct_video_files(media, folder).select("video_id", F.col("modified_at").alias("saved_at"))
+    saved = direct_video_files(media, folder).select(
+        "video_id", F.col("modified_at").alias("saved_at")
+    )
     events = union([saved, results.select(*SEEN_RESULTS.columns)])
     return each_batch(corpus, FILE_MATCHES.name, events, merge)
 
@@ -174,4 +176,6 @@ def transcription_status(corpus: Corpus, now: datetime) -> DataFrame:
         .otherwise("unmatched")
     )
     matches = corpus.table(FILE_MATCHES).read()
-    return matches.select("video_id", "saved_at", status.alias("status"), "result_id", "lag_seconds")
+    return matches.select(
+        "video_id", "saved_at", status.alias("status"), "result_id", "lag_seconds"
+    )

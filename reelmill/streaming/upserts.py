@@ -26,12 +26,12 @@ def follow_videos(corpus: Corpus, infos: DataFrame) -> DataStreamWriter:
     order = ["ingested_at", "fetch_id"]
 
     def merge(batch: DataFrame, _: int) -> None:
-        parsed = screen(corpus, parse_videos(batch), VIDEO_INFOS, record_fault()).rows
+        parsed = screen(corpus, batch, VIDEO_INFOS, record_fault()).rows
         rows = video_rows(parsed.where("valid"), F.col("fetched_at"), F.lit(None).cast("string"))
         newest = last_per_key(rows, ["video_id"], order)
         upsert_videos(corpus, newest, keep_uri=True, replace_if=_newer(order))
 
-    return each_batch(corpus, "videos", infos, merge)
+    return each_batch(corpus, "videos", parse_videos(infos), merge)
 
 
 def follow_channels(corpus: Corpus, responses: DataFrame) -> DataStreamWriter:
@@ -39,8 +39,8 @@ def follow_channels(corpus: Corpus, responses: DataFrame) -> DataStreamWriter:
     order = ["ingested_at", "response_id"]
 
     def merge(batch: DataFrame, _: int) -> None:
-        parsed = screen(corpus, parse_channels(batch), CHANNEL_RESPONSES, record_fault()).rows
+        parsed = screen(corpus, batch, CHANNEL_RESPONSES, record_fault()).rows
         rows = channel_rows(parsed.where("valid"), F.col("fetched_at"))
         corpus.channels.upsert(last_per_key(rows, ["id"], order), replace_if=_newer(order))
 
-    return each_batch(corpus, "channels", responses, merge)
+    return each_batch(corpus, "channels", parse_channels(responses), merge)
