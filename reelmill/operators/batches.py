@@ -86,9 +86,12 @@ def fold_rows(keys: pa.Array, matrix: np.ndarray, fold: np.ufunc) -> tuple[pa.Ar
     if len(encoded.dictionary) == len(keys):
         return keys, matrix
     codes = encoded.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    starts = np.searchsorted(codes[order], np.arange(len(encoded.dictionary)))
-    return encoded.dictionary, fold.reduceat(matrix[order], starts)
+    order, sizes = np.argsort(codes, kind="stable"), np.bincount(codes)
+    starts = np.cumsum(sizes) - sizes
+    folded = matrix[order[starts]]
+    for key in np.flatnonzero(sizes > 1):
+        fold.reduce(matrix[order[starts[key] : starts[key] + sizes[key]]], out=folded[key])
+    return encoded.dictionary, folded
 
 
 def fold_partials(

@@ -55,16 +55,17 @@ def request_units(block: pa.Table, size: int, column: str = "vector") -> np.ndar
 
 def top_rows(scores: np.ndarray, names: pa.Array, count: int) -> np.ndarray:
     """Mark the `count` best scores of each column, ties to the lowest name. NaN never counts."""
-    present = ~np.isnan(scores)
     if len(scores) <= count:
-        return present
-    order = pc.sort_indices(names).to_numpy()
-    ordered = np.where(present, scores, -np.inf)[order]
-    cut = np.partition(ordered, -count, axis=0)[-count]
-    above, tied = ordered > cut, ordered == cut
-    marked = np.empty_like(present)
-    marked[order] = above | (tied & (np.cumsum(tied, axis=0) <= count - above.sum(axis=0)))
-    return marked & present
+        return ~np.isnan(scores)
+    columns = np.ascontiguousarray(np.fmax(scores, -np.inf).T)
+    cuts = np.partition(columns, -count, axis=1)[:, -count]
+    marked = scores >= cuts
+    surpluses = marked.sum(axis=0) - count
+    for column in np.flatnonzero(surpluses > 0):
+        tied = np.flatnonzero(columns[column] == cuts[column])
+        by_name = tied[pc.sort_indices(names.take(tied)).to_numpy()]
+        marked[by_name[-surpluses[column] :], column] = False
+    return marked
 
 
 def equal_texts(left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -38,12 +38,11 @@ def read_records(rows: DataFrame, fields: Sequence[Field], body_problem: Column)
     typed = F.struct(*(f.read(F.col(f"_raw.{f.name}")).alias(f.name) for f in fields))
     read = evaluate_once(evaluate_once(rows, "_raw", raws), "_typed", typed)
 
-    found = F.when(body_problem.isNotNull(), F.array(_entry("body", body_problem))).otherwise(
-        F.array(*(_entry(field.name, _problem(field)) for field in fields))
-    )
+    problems = {field.name: _problem(field) for field in fields}
+    found = F.when(body_problem.isNull(), _named(problems)).otherwise(_named({"body": body_problem}))
     judged = read.withColumns(
         {
-            "valid": F.coalesce(body_problem, *(_problem(field) for field in fields)).isNull(),
+            "valid": F.coalesce(body_problem, *problems.values()).isNull(),
             "problems": F.filter(found, lambda entry: entry["problem"].isNotNull()),
         }
     )
@@ -57,17 +56,21 @@ def describe_problems() -> Column:
     return F.array_join(lines, ", ")
 
 
-def _entry(name: str, problem: Column) -> Column:
-    return F.struct(F.lit(name).alias("field"), problem.alias("problem"))
+def _named(problems: dict[str, Column]) -> Column:
+    pairs = F.arrays_zip(F.lit(list(problems)), F.array(*problems.values()))
+    return pairs.cast("array<struct<field: string, problem: string>>")
 
 
 def _problem(field: Field) -> Column:
-    raw = F.col(f"_raw.{field.name}")
-    return F.when(
-        F.col(f"_typed.{field.name}").isNull(),
-        F.when(raw.isNull(), "missing" if field.default is None else None)
-        .when(F.is_variant_null(raw), None if field.nullable else "null")
-        .otherwise("malformed"),
+    if_missing = "'missing'" if field.default is None else "NULL"
+    if_null = "NULL" if field.nullable else "'null'"
+    return F.expr(
+        f"""CASE
+            WHEN _typed.{field.name} IS NOT NULL THEN NULL
+            WHEN _raw.{field.name} IS NULL THEN {if_missing}
+            WHEN is_variant_null(_raw.{field.name}) THEN {if_null}
+            ELSE 'malformed'
+        END"""
     )
 
 

@@ -20,8 +20,12 @@ REQUIRED_SETTINGS = {
 }
 
 # Applied only where the session leaves them unset. Payloads and vectors cost much work per stored
-# byte, so even modest files are worth splitting over all cores.
-DEFAULT_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 << 10)}
+# byte, so even modest files are worth splitting over all cores. Small Arrow batches let Python work
+# on one while the JVM prepares the next.
+DEFAULT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Used when the library starts the session itself.
 STARTUP_SETTINGS = {

@@ -4,15 +4,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.errors import ConcurrentRunError
+from reelmill.operators.batches import arrow_schema
 from reelmill.operators.rows import require_none, union
 from reelmill.session import prepare, scratch_folder
 from reelmill.sources import schemas
 from reelmill.sources.files import Folder
-from reelmill.sources.schemas import TableSpec
+from reelmill.sources.schemas import TableSpec, ddl
 from reelmill.sources.snapshot import Snapshot
 from reelmill.sources.table import Table, Written
 
@@ -31,12 +33,9 @@ def rejects(
 
 def literal_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Sequence]) -> DataFrame:
     """A few rows of plain values as a frame with the columns of `spec`."""
-
-    def as_struct(row: Sequence) -> Column:
-        cells = zip(row, spec.columns.items(), strict=True)
-        return F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in cells))
-
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_struct, rows))))
+    named = [dict(zip(spec.columns, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, schema=arrow_schema(ddl(spec.columns)))
+    return spark.createDataFrame(table).coalesce(1)
 
 
 class Corpus:
