@@ -1,27 +1,22 @@
-"""The command line: set up a corpus, run jobs and streams on it, and run reports on a snapshot."""
+"""Set up a corpus, run jobs and streams on it, search it, and run reports on a snapshot."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 from functools import partial
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from reelmill.encoders.neural import OnnxImageEncoder, OnnxTextEncoder
 from reelmill.jobs import refresh, setup, transcribe, videos
-from reelmill.queries import (
-    analytics,
-    frames,
-    ingestion,
-    payloads,
-    recovery,
-    search,
-    speech,
-    streams,
-    upkeep,
-    vectors,
-)
+from reelmill.jobs.refresh import Models
+from reelmill.plans.search import HITS, stored_passages
+from reelmill.queries.catalog import query_functions
 from reelmill.session import build_session
 from reelmill.settings import Settings, switch_is_on
 from reelmill.sources import schemas
@@ -31,137 +26,180 @@ from reelmill.sources.snapshot import Snapshot
 from reelmill.streaming import monitors, points, upserts
 from reelmill.streaming.landing import Landing, catch_up
 
-_QUERY_MODULES = (
-    analytics,
-    frames,
-    ingestion,
-    payloads,
-    recovery,
-    search,
-    speech,
-    streams,
-    upkeep,
-    vectors,
-)
 _SETTING_READERS = {datetime: datetime.fromisoformat, bool: switch_is_on}
 _OTHER_JOBS = ("backfill", "refresh_statistics", "finish_chunks", "rebuild_chunks")
-_STREAMS = ("videos", "channels", "speech", "media", "daily_views", "transcription_lag")
-
-
-def query_functions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The entry points of `reelmill.queries` by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    }
+_STREAMS = ("videos", "channels", "speech", "media", "daily_views", "alerts", "transcription_lag")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, function in sorted(query_functions().items()):
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-    else:
-        options.action(build_session(options.master), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelmill").setLevel(logging.INFO)
+    options.action(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmill", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries.")
+    query_names = sorted(query_functions())
 
-    def command(name: str, action: Callable, *places: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        for place in places:
-            added.add_argument(f"--{place}", required=True, metavar="FOLDER")
+        for folder in folders:
+            added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return added
 
-    command("setup", _set_up, "corpus", "snapshot")
-    command("show", _show, "corpus").add_argument("table")
+    command("list", _list)
+    command("describe", _describe).add_argument("name", choices=query_names, metavar="NAME")
+
     query = command("query", _query, "snapshot")
-    query.add_argument("name", choices=sorted(query_functions()), metavar="NAME")
+    query.add_argument("name", choices=query_names, metavar="NAME")
     query.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing rows")
+
+    command("setup", _set_up, "corpus", "snapshot")
+
     run = command("run", _run, "corpus", "inputs")
     run.add_argument("job", choices=["all", *refresh.JOBS, *_OTHER_JOBS])
     run.add_argument("--handles", metavar="CSV", help="a file with a channel_handle column")
+    run.add_argument("--decoder", type=resolve_name, metavar="MODULE:NAME")
+    run.add_argument("--speech-model", type=resolve_name, metavar="MODULE:NAME")
+
     follow = command("follow", _follow, "corpus", "landing")
     follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("--every", help="keep running, such as '5 minutes'; else stop when done")
-    for takes_settings in (run, follow):
+
+    search = command("search", _search, "corpus")
+    search.add_argument("texts", nargs="+", metavar="TEXT")
+    search.add_argument("--hits", type=int, default=HITS)
+
+    show = command("show", _show, "corpus")
+    show.add_argument("table")
+    show.add_argument("--version", type=int, help="show the table as of an earlier commit")
+
+    for embeds_text in (run, follow, search):
+        embeds_text.add_argument("--text-encoder", type=OnnxTextEncoder, metavar="ONNX_FOLDER")
+    for writes in (run, follow):
+        writes.add_argument("--image-encoder", type=OnnxImageEncoder, metavar="ONNX_FOLDER")
         for setting in fields(Settings):
             read = _SETTING_READERS.get(setting.type, setting.type)
-            takes_settings.add_argument(f"--{setting.name.replace('_', '-')}", type=read)
+            writes.add_argument(f"--{setting.name.replace('_', '-')}", type=read)
     return parser
 
 
+def _given(options: argparse.Namespace, declared: type) -> dict:
+    """The options that were given for the fields of a dataclass."""
+    values = {field.name: getattr(options, field.name, None) for field in fields(declared)}
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def _settings(options: argparse.Namespace) -> Settings:
-    given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
-    return Settings(**{name: value for name, value in given.items() if value is not None})
+    return Settings(**_given(options, Settings))
 
 
-def _set_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create a corpus's missing stores and load them from a snapshot."""
-    corpus = Corpus(spark, options.corpus)
-    setup.set_up(corpus, Snapshot(spark, options.snapshot))
-    setup.describe_stores(corpus).show()
+def _models(options: argparse.Namespace) -> Models:
+    return Models(**_given(options, Models))
 
 
-def _show(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show rows of a corpus's table, such as run_counts, quarantine or downloads."""
-    Corpus(spark, options.corpus).read(options.table).show(50, truncate=60)
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master)
+
+
+def _corpus(options: argparse.Namespace) -> Corpus:
+    return Corpus(_session(options), options.corpus)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the queries."""
+    for name, function in sorted(query_functions().items()):
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _describe(options: argparse.Namespace) -> None:
+    """Tell what a query is for and what it returns."""
+    print(inspect.getdoc(query_functions()[options.name]))
+
+
+def _query(options: argparse.Namespace) -> None:
     """Run one of the queries on a snapshot."""
-    result = query_functions()[options.name](spark, options.snapshot)
+    result = query_functions()[options.name](_session(options), options.snapshot)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _set_up(options: argparse.Namespace) -> None:
+    """Create a corpus's missing stores and load them from a snapshot."""
+    corpus = _corpus(options)
+    setup.set_up(corpus, Snapshot(corpus.spark, options.snapshot))
+    setup.describe_stores(corpus).show()
+
+
+def _run(options: argparse.Namespace) -> None:
     """Run a job on a corpus; 'all' is ingest, transcribe and extract_frames in this order."""
-    corpus, landed = Corpus(spark, options.corpus), Snapshot(spark, options.inputs)
-    settings = _settings(options)
+    settings, models, corpus = _settings(options), _models(options), _corpus(options)
+    landed = Snapshot(corpus.spark, options.inputs)
     match options.job:
         case "backfill":
             videos.backfill(corpus, landed.video_infos, landed.media_files, settings)
         case "refresh_statistics":
             videos.refresh_statistics(corpus, landed.video_infos, settings)
         case "finish_chunks":
-            transcribe.finish_chunks(corpus, settings)
+            transcribe.finish_chunks(corpus, settings, models.text_encoder)
         case "rebuild_chunks":
-            transcribe.rebuild_chunks(corpus, settings)
+            transcribe.rebuild_chunks(corpus, settings, models.text_encoder)
         case job:
-            handles = read_unnumbered_handles(spark, options.handles) if options.handles else None
+            file = options.handles
+            handles = read_unnumbered_handles(corpus.spark, file) if file else None
             jobs = refresh.JOBS if job == "all" else [job]
-            refresh.refresh(corpus, landed, settings, jobs, handles)
+            refresh.refresh(corpus, landed, settings, jobs, handles, models)
 
 
-def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+def _follow(options: argparse.Namespace) -> None:
     """Merge the files of a landing area into a corpus, resuming where the stream last stopped."""
-    corpus, stream = Corpus(spark, options.corpus), Landing(spark, options.landing).stream
-    settings = partial(_settings, options)
+    writer = _stream_writer(options)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _stream_writer(options: argparse.Namespace) -> DataStreamWriter:
+    settings, models, corpus = partial(_settings, options), _models(options), _corpus(options)
+    stream = Landing(corpus.spark, options.landing).stream
     match options.stream:
         case "videos":
-            writer = upserts.follow_videos(corpus, stream(schemas.VIDEO_INFOS))
+            return upserts.follow_videos(corpus, stream(schemas.VIDEO_INFOS))
         case "channels":
-            writer = upserts.follow_channels(corpus, stream(schemas.CHANNEL_RESPONSES))
+            return upserts.follow_channels(corpus, stream(schemas.CHANNEL_RESPONSES))
         case "speech":
-            writer = points.follow_speech(corpus, stream(schemas.SPEECH_RESULTS), settings)
+            results = stream(schemas.SPEECH_RESULTS)
+            return points.follow_speech(corpus, results, settings, models.text_encoder)
         case "media":
-            writer = points.follow_media(corpus, stream(schemas.MEDIA_FILES), settings)
+            media = stream(schemas.MEDIA_FILES)
+            return points.follow_media(corpus, media, settings, models.image_encoder)
         case "daily_views":
-            writer = monitors.follow_daily_views(corpus, stream(schemas.VIDEO_INFOS))
+            return monitors.follow_daily_views(corpus, stream(schemas.VIDEO_INFOS))
+        case "alerts":
+            requests = Snapshot(corpus.spark, options.landing).requests
+            return monitors.follow_alerts(corpus, stream(schemas.FRAMES), requests)
         case _:
             media, results = stream(schemas.MEDIA_FILES), stream(schemas.SPEECH_RESULTS)
-            writer = monitors.follow_transcription(corpus, media, results, settings().media)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+            return monitors.follow_transcription(corpus, media, results, settings().media)
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Find the stored passages closest to typed texts. Use the encoder that stored them."""
+    corpus, encoder = _corpus(options), _models(options).text_encoder
+    typed = list(enumerate(options.texts, start=1))
+    requests = corpus.spark.createDataFrame(typed, "request_id bigint, query_text string")
+    stores = (corpus.chunks.read(), corpus.transcripts.read(), corpus.videos.read())
+    hits = stored_passages(*stores, requests, encoder, options.hits)
+    hits.orderBy("request_id", "rank").show(len(typed) * options.hits, truncate=80)
+
+
+def _show(options: argparse.Namespace) -> None:
+    """Show rows of a corpus's table, such as run_counts, quarantine or downloads."""
+    _corpus(options).read(options.table, options.version).show(50, truncate=60)

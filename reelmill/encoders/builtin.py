@@ -1,7 +1,7 @@
 """The built-in encoders, which need no model weights.
 
-They capture shared words and similar colours, not meaning. Pass an encoder that wraps a neural
-model to the jobs for semantic search.
+They capture shared words and similar colours, not meaning. For semantic search, pass one of
+`encoders.neural` to the jobs.
 """
 
 import re

@@ -38,7 +38,7 @@ def parse_json(text: Column, declared_type: str = "variant") -> Column:
     return let(F.from_json(envelope, schema, _STRICT_JSON), unwrap)
 
 
-def at(value: Column, path: str) -> Column:
+def at_path(value: Column, path: str) -> Column:
     """The variant at a path such as '.snippet.title', or null."""
     return F.try_variant_get(value, f"${path}", "variant")
 
@@ -52,8 +52,8 @@ def json_type(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", _cast(value, "string"))
+    """A JSON string. Any value can be cast to text, but only a string can be cast to bytes."""
+    return _cast(value, "binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:
@@ -76,7 +76,8 @@ def as_whole(value: Column) -> Column:
 
 def as_count(value: Column) -> Column:
     """A whole number or a string of digits that fits 64 bits."""
-    return F.coalesce(as_whole(value), _matching(value, r"\A[0-9]+\z").try_cast("bigint"))
+    digits = F.regexp_substr(_cast(value, "string"), F.lit(r"\A[0-9]+\z"))
+    return F.coalesce(digits.try_cast("bigint"), as_whole(value))
 
 
 def as_compact_date(value: Column) -> Column:

@@ -28,8 +28,8 @@ def join_stripped(texts: Column) -> Column:
 
 def search_words(text: Column) -> Column:
     """A text's runs of Unicode letters and digits, in lower case and in order."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0)
-    return F.transform(runs, lambda word: F.lower(word))
+    spaced = F.lower(F.regexp_replace(text, r"[^\p{L}\p{N} ]", " "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def non_empty(text: Column | str) -> Column:

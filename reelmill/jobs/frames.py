@@ -3,53 +3,79 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.encoders import ThumbnailImageEncoder
+from reelmill.encoders.builtin import ThumbnailImageEncoder
 from reelmill.operators.embedding import ImageEncoder
-from reelmill.operators.rows import only_keys, settle
+from reelmill.operators.rows import counted, semi_join
 from reelmill.plans import keyframes, queues, storage
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
+from reelmill.sources.media import Decoder, decode_keyframes
 from reelmill.sources.schemas import VIDEOS
 from reelmill.sources.table import Written
 
 DEFAULT_ENCODER = ThumbnailImageEncoder()
 DELETIONS = "deletions"
 
+_QUEUE_COLUMNS = ("video_id", "channel_id")
+
 
 def extract_frames(
-    corpus: Corpus, media: DataFrame, settings: Settings, encoder: ImageEncoder = DEFAULT_ENCODER
+    corpus: Corpus,
+    media: DataFrame,
+    settings: Settings,
+    encoder: ImageEncoder = DEFAULT_ENCODER,
+    decoder: Decoder | None = None,
 ) -> Written:
     """Process all videos without stored frames and return the points' write.
 
     Points come first, then stamps, then the deletion list. So a stop at any point leaves no
     stamped video without its points and no listed file that is still needed.
+
+    Args:
+        media: The file store's listing. Its `pixels` are used unless there is a `decoder`.
+        decoder: Reads frames from the listed files. Only those of queued videos are opened.
     """
     with corpus.run("extract_frames", settings.run_time) as counts:
-        queue = settle(queues.without_frames(corpus.videos.read()).select("video_id", "channel_id"))
-        sampled = only_keys(keyframes.sample_files(media, settings), queue.select("video_id"))
-        points = store_points(corpus, queue, checkpoint(sampled), encoder)
-        stamped = stamp_videos(corpus, points.rows, settings)
-        counts.update(queued=queue.count(), processed=stamped.count, points=points.count)
-        counts["skipped"] = counts["queued"] - counts["processed"]
-        counts["deletable_files"] = list_deletions(corpus, media, settings).count
+        waiting = counted(queues.without_frames(corpus.videos.read()).select(*_QUEUE_COLUMNS))
+        queue = waiting.narrow(*_QUEUE_COLUMNS)
+        sampled = checkpoint(_sample(media, waiting.narrow("video_id"), settings, decoder))
+        points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder))
+        stamped, skipped = in_parallel(
+            corpus.spark,
+            lambda: stamp_videos(corpus, points.rows, settings),
+            lambda: record_skipped(corpus, queue, sampled, points.rows),
+        )
+        counts.update(
+            queued=waiting.count,
+            processed=stamped.count,
+            skipped=skipped,
+            points=points.count,
+            deletable_files=list_deletions(corpus, media, settings).count,
+        )
     return points
 
 
-def store_points(
-    corpus: Corpus, queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder
-) -> Written:
-    """Upsert the points of the queued videos.
+def _sample(
+    media: DataFrame, video_ids: DataFrame, settings: Settings, decoder: Decoder | None
+) -> DataFrame:
+    """The key frames of some videos. Pixels are cut down before the join, files opened after it."""
+    if decoder is None:
+        return semi_join(keyframes.sample_files(media, settings), video_ids)
+    files = semi_join(storage.video_files(media, settings.media), video_ids)
+    return decode_keyframes(files, decoder, settings.frame_interval)
 
-    A video with a faulty file or with a frame that the encoder fails on is recorded in the
-    quarantine and stays queued. That never stops the run, not even a strict one.
+
+def record_skipped(corpus: Corpus, queue: DataFrame, sampled: DataFrame, points: DataFrame) -> int:
+    """Quarantine and count the queued videos that got no points, each with its reason.
+
+    They have a faulty file or a frame that the encoder fails on, and stay queued. That never stops
+    a run, not even a strict one.
     """
-    points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder))
-    left_over = queue.join(points.rows.select("video_id").distinct(), "video_id", "left_anti")
-    explained = left_over.join(keyframes.skipped_videos(queue, sampled), "video_id", "left")
+    left_over = queue.join(points.select("video_id").distinct(), "video_id", "left_anti")
+    explained = keyframes.with_skip_reason(left_over, sampled)
     reason = F.coalesce("reason", F.lit("encoder_failed"))
-    corpus.quarantine(rejects(explained, VIDEOS, reason, body=F.lit(None)))
-    return points
+    return corpus.quarantine(rejects(explained, VIDEOS, reason, body=F.lit(None)))
 
 
 def stamp_videos(corpus: Corpus, points: DataFrame, settings: Settings) -> Written:

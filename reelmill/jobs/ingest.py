@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.jobs.screening import record_fault, screen
+from reelmill.jobs.screening import Screened, fail_if_strict, record_fault, screen
 from reelmill.jobs.videos import upsert_videos
-from reelmill.operators.rows import first_per_key, repeated_keys
+from reelmill.operators.rows import first_per_key
 from reelmill.plans import ingestion, queues
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
 from reelmill.sources.playlist_payloads import page_fault
@@ -28,24 +28,49 @@ DOWNLOADS = TableSpec(
     {"video_id": "string", "url": "string", "target_uri": "string", "requested_at": "timestamp"},
 )
 
+# Of several listings of one video, the first in this order counts.
+_LISTING_ORDER = ["listed_by", "position"]
+
 
 def ingest(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settings) -> Written:
     """Run the whole ingestion and return the write to the video table.
 
     Channels are marked as processed last. A run that stops earlier leaves them due, and the next
     one repeats their upserts, which changes nothing.
+
+    Args:
+        handles: The (line_no, channel_handle) lines of the file of creators to follow.
+        landed: The logs of responses, pages and payloads, and the listing of the file store.
     """
     with corpus.run("ingest", settings.run_time) as counts:
-        _store_channels(corpus, handles, landed.channel_responses, settings, counts)
+        lines = _screen_handles(handles, landed.channel_responses, settings)
+        channels = _upsert_channels(corpus, lines.rows, settings)
         due = checkpoint(queues.due_channels(corpus.channels.read(), settings))
-        routed = _route(corpus, due, landed, settings, counts)
-        written = _store_videos(corpus, routed, settings, counts)
-        marks = due.select(
-            F.col("channel_id").alias("id"), F.lit(settings.run_time).alias("videos_last_processed")
+        pages, routed = _screen_uploads(corpus, due, landed, settings)
+
+        accepted = routed.rows.where(F.col("action").isin(*ingestion.STORED_ACTIONS))
+        batches = {CHANNELS: lines.rows.where("valid"), VIDEOS: accepted}
+        videos, downloads, quarantined, duplicates, routes = in_parallel(
+            corpus.spark,
+            lambda: _upsert_uploads(corpus, accepted, settings),
+            lambda: _list_downloads(corpus, accepted, settings),
+            lambda: corpus.quarantine(lines.rejected, pages.rejected, routed.rejected),
+            lambda: corpus.report_duplicates(batches),
+            lambda: _count_routes(routed.rows),
+        )
+        marked = _mark_processed(corpus, due, settings)
+        counts.update(
+            routes,
+            channels_inserted=channels.inserted,
+            channels_updated=channels.replaced,
+            channels_marked=marked.count,
+            videos_inserted=videos.inserted,
+            videos_updated=videos.replaced,
+            downloads=downloads.count,
+            quarantined=quarantined,
+            duplicate_keys=duplicates,
         )
-        counts["queued"] = counts["processed"] + counts["skipped"]
-        counts["channels_marked"] = corpus.channels.update(marks).count
-    return written
+    return videos
 
 
 def save_channels(
@@ -53,70 +78,77 @@ def save_channels(
 ) -> Written:
     """Refresh only the channel table from the latest response for each followed handle."""
     with corpus.run("save_channels", settings.run_time) as counts:
-        return _store_channels(corpus, handles, responses, settings, counts)
+        lines = _screen_handles(handles, responses, settings)
+        channels, counts["quarantined"], counts["duplicate_keys"] = in_parallel(
+            corpus.spark,
+            lambda: _upsert_channels(corpus, lines.rows, settings),
+            lambda: corpus.quarantine(lines.rejected),
+            lambda: corpus.report_duplicates({CHANNELS: lines.rows.where("valid")}),
+        )
+        counts.update(channels_inserted=channels.inserted, channels_updated=channels.replaced)
+    return channels
 
 
-def _store_channels(
-    corpus: Corpus,
-    handles: DataFrame,
-    responses: DataFrame,
-    settings: Settings,
-    counts: dict[str, int],
-) -> Written:
+def _screen_handles(handles: DataFrame, responses: DataFrame, settings: Settings) -> Screened:
+    """Each line with its channel; lines that name no valid channel are rejected."""
     lines = ingestion.resolve_handles(handles, responses)
-    resolved = F.col("valid").eqNullSafe(True)
-    fault = F.when(~resolved, F.concat_ws(": ", "status", record_fault()))
+    fault = F.when(~F.col("valid").eqNullSafe(True), F.concat_ws(": ", "status", record_fault()))
     unresolved = rejects(lines, HANDLE_LIST, fault, body=F.coalesce("body", "handle"))
-    counts["handles_quarantined"] = corpus.quarantine(unresolved, strict=settings.strict)
-    repeated = repeated_keys(lines.where(resolved), ["id"])
-    counts["duplicate_channels"] = corpus.report_duplicates(CHANNELS, repeated)
-    winners = lines.where(F.col("status") == "ok")
-    written = corpus.channels.upsert(ingestion.channel_rows(winners, F.lit(settings.run_time)))
-    counts.update(channels_inserted=written.inserted, channels_updated=written.replaced)
-    return written
-
-
-def _route(
-    corpus: Corpus, due: DataFrame, landed: Snapshot, settings: Settings, counts: dict[str, int]
-) -> DataFrame:
-    pages = ingestion.latest_pages(landed.playlist_pages, due)
-    pages, counts["pages_quarantined"] = screen(
-        corpus, pages, PLAYLIST_PAGES, page_fault(), settings.strict
-    )
+    return Screened(lines, fail_if_strict(unresolved, settings.strict))
+
+
+def _screen_uploads(
+    corpus: Corpus, due: DataFrame, landed: Snapshot, settings: Settings
+) -> tuple[Screened, Screened]:
+    """The due channels' latest playlist pages, and the uploads on them with their `action`."""
+    parsed = ingestion.latest_pages(landed.playlist_pages, due)
+    pages = screen(parsed, PLAYLIST_PAGES, page_fault(), settings.strict)
     routed = ingestion.route(
-        ingestion.list_candidates(due, pages, settings),
+        ingestion.list_candidates(due, pages.rows, settings),
         landed.video_infos,
         queues.processed_urls(corpus.videos.read(), corpus.transcripts.read()),
         landed.media_files,
         settings,
     )
-    routed, counts["payloads_quarantined"] = screen(
-        corpus, routed, VIDEO_INFOS, record_fault(), settings.strict
-    )
-    actions = dict(routed.groupBy("action").count().collect())
-    counts.update({f"routed_{action}": count for action, count in actions.items()})
-    counts["processed"] = sum(actions.get(action, 0) for action in ingestion.STORED_ACTIONS)
-    counts["skipped"] = sum(actions.values()) - counts["processed"]
-    return routed
+    return pages, screen(routed, VIDEO_INFOS, record_fault(), settings.strict)
 
 
-def _store_videos(
-    corpus: Corpus, routed: DataFrame, settings: Settings, counts: dict[str, int]
-) -> Written:
-    action, now = F.col("action"), F.lit(settings.run_time)
-    accepted = routed.where(action.isin(*ingestion.STORED_ACTIONS))
-    repeated = repeated_keys(accepted, ["video_id"])
-    counts["duplicate_videos"] = corpus.report_duplicates(VIDEOS, repeated)
-    winners = first_per_key(accepted, ["video_id"], ["listed_by", "position"])
-    uri = settings.media.uri(F.col("video_id"))
-
-    missing = accepted.where(action == "fetch").select("video_id", "url", "listed_by", "position")
-    downloads = first_per_key(missing, ["video_id"], ["listed_by", "position"]).select(
-        "video_id", "url", uri.alias("target_uri"), now.alias("requested_at")
+def _upsert_channels(corpus: Corpus, lines: DataFrame, settings: Settings) -> Written:
+    firsts = first_per_key(lines.where("valid"), ["id"], ["line_no"])
+    return corpus.channels.upsert(ingestion.channel_rows(firsts, F.lit(settings.run_time)))
+
+
+def _upsert_uploads(corpus: Corpus, accepted: DataFrame, settings: Settings) -> Written:
+    firsts = first_per_key(accepted, ["video_id"], _LISTING_ORDER)
+    uri = F.when(F.col("action") != "metadata_only", settings.media.uri(F.col("video_id")))
+    rows = ingestion.video_rows(firsts, F.lit(settings.run_time), uri)
+    return upsert_videos(corpus, rows, settings.keep_storage_uri)
+
+
+def _list_downloads(corpus: Corpus, accepted: DataFrame, settings: Settings) -> Written:
+    missing = accepted.where(F.col("action") == "fetch").select("video_id", "url", *_LISTING_ORDER)
+    downloads = first_per_key(missing, ["video_id"], _LISTING_ORDER).select(
+        "video_id",
+        "url",
+        settings.media.uri(F.col("video_id")).alias("target_uri"),
+        F.lit(settings.run_time).alias("requested_at"),
     )
-    counts["downloads"] = corpus.table(DOWNLOADS).upsert(downloads).count
+    return corpus.table(DOWNLOADS).upsert(downloads)
 
-    rows = ingestion.video_rows(winners, now, F.when(action != "metadata_only", uri))
-    written = upsert_videos(corpus, rows, settings.keep_storage_uri)
-    counts.update(videos_inserted=written.inserted, videos_updated=written.replaced)
-    return written
+
+def _mark_processed(corpus: Corpus, due: DataFrame, settings: Settings) -> Written:
+    mark = F.lit(settings.run_time).alias("videos_last_processed")
+    return corpus.channels.update(due.select(F.col("channel_id").alias("id"), mark))
+
+
+def _count_routes(routed: DataFrame) -> dict[str, int]:
+    """How many uploads were queued, stored and skipped, and how many took each route."""
+    action = F.col("action")
+    is_stored = action.isin(*ingestion.STORED_ACTIONS)
+    totals = routed.agg(
+        F.count("*").alias("queued"),
+        F.count_if(is_stored).alias("processed"),
+        F.count_if(~is_stored).alias("skipped"),
+        *(F.count_if(action == name).alias(f"routed_{name}") for name in ingestion.ACTIONS),
+    )
+    return totals.first().asDict()

@@ -1,6 +1,7 @@
 """Running the three main jobs in order on one corpus."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,19 +9,37 @@ from reelmill.jobs import frames, ingest, transcribe
 from reelmill.operators.embedding import ImageEncoder, TextEncoder
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
+from reelmill.sources.media import Decoder, SpeechModel
 from reelmill.sources.snapshot import Snapshot
 
 JOBS = ("ingest", "transcribe", "extract_frames")
 
 
+@dataclass(frozen=True)
+class Models:
+    """The replaceable parts of a run. All of them run on the executors.
+
+    Attributes:
+        decoder: Reads frames from the media files. Without one, their landed pixels are used.
+        speech_model: Transcribes the media files. Without one, the landed results are used.
+    """
+
+    text_encoder: TextEncoder = transcribe.DEFAULT_ENCODER
+    image_encoder: ImageEncoder = frames.DEFAULT_ENCODER
+    decoder: Decoder | None = None
+    speech_model: SpeechModel | None = None
+
+
+BUILT_IN = Models()
+
+
 def refresh(
     corpus: Corpus,
     landed: Snapshot,
     settings: Settings,
     jobs: Collection[str] = JOBS,
     handles: DataFrame | None = None,
-    text_encoder: TextEncoder = transcribe.DEFAULT_ENCODER,
-    image_encoder: ImageEncoder = frames.DEFAULT_ENCODER,
+    models: Models = BUILT_IN,
 ) -> None:
     """Run all or some of `JOBS`. Each reads what the one before it committed.
 
@@ -30,9 +49,14 @@ def refresh(
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOBS}")
+    media = landed.media_files
     if "ingest" in jobs:
         ingest.ingest(corpus, landed.handle_list if handles is None else handles, landed, settings)
     if "transcribe" in jobs:
-        transcribe.transcribe(corpus, landed.speech_results, settings, text_encoder)
+        if models.speech_model:
+            results = transcribe.recognise_queue(corpus, media, models.speech_model, settings)
+        else:
+            results = landed.speech_results
+        transcribe.transcribe(corpus, results, settings, models.text_encoder)
     if "extract_frames" in jobs:
-        frames.extract_frames(corpus, landed.media_files, settings, image_encoder)
+        frames.extract_frames(corpus, media, settings, models.image_encoder, models.decoder)

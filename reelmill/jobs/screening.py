@@ -1,39 +1,48 @@
-"""Parsing a log once and setting its bad records aside."""
+"""Parsing a log once and telling its bad records from the rest."""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.rows import require_none
 from reelmill.operators.validation import describe_problems
 from reelmill.session import checkpoint
-from reelmill.sources.corpus import Corpus, rejects
+from reelmill.sources.corpus import rejects
 from reelmill.sources.schemas import TableSpec
 
 
 class Screened(NamedTuple):
+    """All parsed `rows` without their raw bodies, and quarantine entries for the `rejected`."""
+
     rows: DataFrame
-    quarantined: int
+    rejected: DataFrame
 
 
-def screen(
-    corpus: Corpus, parsed: DataFrame, source: TableSpec, fault: Column, strict: bool = False
-) -> Screened:
-    """Quarantine the parsed rows that have a `fault`, or fail on them if `strict`.
+def screen(parsed: DataFrame, source: TableSpec, fault: Column, strict: bool = False) -> Screened:
+    """Checkpoint parsed rows, so that nothing is parsed twice, and pick out those with a `fault`.
 
-    All rows come back, checkpointed so that they are not parsed again, and without raw bodies.
+    Raises:
+        DataError: If `strict` and any row has a fault.
     """
-    judged = parsed.withColumn("_fault", fault)
-    kept = checkpoint(judged.withColumn("body", F.when(F.col("_fault").isNotNull(), F.col("body"))))
-    count = corpus.quarantine(rejects(kept, source, F.col("_fault")), strict=strict)
-    return Screened(kept.drop("_fault", "body"), count)
+    kept_body = F.when(F.col("_fault").isNotNull(), F.col("body"))
+    judged = checkpoint(parsed.withColumn("_fault", fault).withColumn("body", kept_body))
+    rejected = rejects(judged, source, F.col("_fault"))
+    return Screened(judged.drop("_fault", "body"), fail_if_strict(rejected, strict))
+
+
+def fail_if_strict(rejected: DataFrame, strict: bool) -> DataFrame:
+    """Pass quarantine entries through, or in strict mode raise `DataError` if there are any."""
+    if strict:
+        require_none(rejected.drop("body"), "strict mode refuses bad records")
+    return rejected
 
 
 def record_fault() -> Column:
-    """The fault of a parsed channel or video payload."""
+    """The fault of a parsed channel or video payload, or null."""
     return F.when(~F.col("valid"), describe_problems())
 
 
 def result_fault() -> Column:
-    """The fault of a parsed speech result."""
+    """The fault of a parsed speech result, or null."""
     return F.when(~F.col("valid"), "invalid")

@@ -1,17 +1,20 @@
 """Creating the missing stores of a corpus and loading them in bulk."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.rows import flag_matches, union
+from reelmill.session import in_parallel
 from reelmill.sources.corpus import Corpus, literal_rows, rejects
 from reelmill.sources.schemas import (
     COLLECTION_REGISTRY,
     QUARANTINE,
     STORES,
     TRANSCRIPTS,
+    VIDEOS,
     CollectionSpec,
     TableSpec,
 )
@@ -27,29 +30,47 @@ def set_up(
     So a set-up that was stopped can be run again.
     """
     missing = [spec for spec in stores if not corpus.table(spec).exists()]
+    if not missing:
+        return missing
+    videos = source.videos if VIDEOS in missing else corpus.videos.read()
+    judged = {spec: _with_fault(spec, source.read(spec), videos) for spec in missing}
+    fault = F.col("fault")
+    rejected = [
+        rejects(rows, spec, fault, body=F.to_json(F.struct(*spec.columns)))
+        for spec, rows in judged.items()
+    ]
+    in_parallel(
+        corpus.spark, lambda: _register(corpus, missing), lambda: corpus.quarantine(*rejected)
+    )
+    loads = [
+        partial(corpus.table(spec).replace, rows.where(fault.isNull()))
+        for spec, rows in judged.items()
+    ]
+    in_parallel(corpus.spark, *loads)
+    return missing
+
+
+def _register(corpus: Corpus, stores: Sequence[TableSpec]) -> None:
+    """Record the vector size, distance and quantization of those stores that are collections."""
     settings = [
         (spec.name, spec.size, spec.distance, spec.quantization, spec.quantile)
-        for spec in missing
+        for spec in stores
         if isinstance(spec, CollectionSpec)
     ]
     if settings:
-        registry = literal_rows(corpus.spark, COLLECTION_REGISTRY, settings)
-        corpus.table(COLLECTION_REGISTRY).insert(registry)
-    for spec in missing:
-        corpus.table(spec).replace(_admitted(corpus, spec, source.read(spec)))
-    return missing
+        rows = literal_rows(corpus.spark, COLLECTION_REGISTRY, settings)
+        corpus.table(COLLECTION_REGISTRY).insert(rows)
 
 
-def _admitted(corpus: Corpus, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _with_fault(spec: TableSpec, rows: DataFrame, videos: DataFrame) -> DataFrame:
+    """Add `fault`: why the store refuses a row, or null."""
     if isinstance(spec, CollectionSpec):
-        fault = F.when(~F.array_size("vector").eqNullSafe(spec.size), "wrong vector size")
-    elif spec is TRANSCRIPTS:
-        rows = flag_matches(rows, corpus.videos.read(), "video_id", "known")
-        fault = F.when(~F.col("known"), "unknown_video")
-    else:
-        return rows
-    corpus.quarantine(rejects(rows, spec, fault, body=F.to_json(F.struct(*spec.columns))))
-    return rows.where(fault.isNull()).select(*spec.columns)
+        sized = F.array_size("vector").eqNullSafe(spec.size)
+        return rows.withColumn("fault", F.when(~sized, "wrong vector size"))
+    if spec is TRANSCRIPTS:
+        linked = flag_matches(rows, videos, "video_id", "known")
+        return linked.withColumn("fault", F.when(~F.col("known"), "unknown_video"))
+    return rows.withColumn("fault", F.lit(None).cast("string"))
 
 
 def describe_stores(corpus: Corpus) -> DataFrame:

@@ -1,18 +1,23 @@
 """Storing transcripts and keeping the chunk collection in step with them."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.encoders import HashingTextEncoder
-from reelmill.jobs.screening import Screened, result_fault, screen
+from reelmill.encoders.builtin import HashingTextEncoder
+from reelmill.jobs.screening import fail_if_strict, result_fault, screen
 from reelmill.operators.embedding import TextEncoder
-from reelmill.operators.rows import first_per_key, only_keys, settle
+from reelmill.operators.rows import counted, first_per_key, semi_join
 from reelmill.plans import queues
 from reelmill.plans.chunking import chunk_points
 from reelmill.plans.speech import judge_results, transcript_rows
-from reelmill.session import checkpoint
+from reelmill.plans.storage import video_files
+from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
+from reelmill.sources.media import SpeechModel, recognise_speech
 from reelmill.sources.schemas import SPEECH_RESULTS, TRANSCRIPTS
 from reelmill.sources.speech_payloads import is_readable, parse_results, with_speech
 from reelmill.sources.table import Written
@@ -20,46 +25,84 @@ from reelmill.sources.table import Written
 DEFAULT_ENCODER = HashingTextEncoder()
 
 
+class Stored(NamedTuple):
+    """What one batch of speech results added to a corpus."""
+
+    points: Written
+    transcripts: Written
+    quarantined: int
+
+
 def transcribe(
     corpus: Corpus, results: DataFrame, settings: Settings, encoder: TextEncoder = DEFAULT_ENCODER
 ) -> Written:
-    """Give each video without a transcript its first valid result; return the points' write."""
+    """Give each video without a transcript its first valid result; return the points' write.
+
+    Only the results of queued videos are parsed. A video without a valid one stays queued.
+    """
     with corpus.run("transcribe", settings.run_time) as counts:
         waiting = queues.awaiting_transcript(corpus.videos.read(), corpus.transcripts.read())
-        queue = settle(waiting.select("video_id"))
-        parsed = parse_results(only_keys(results, queue))
-        parsed, counts["results_quarantined"] = screen(
-            corpus, parsed, SPEECH_RESULTS, result_fault(), settings.strict
-        )
+        queue = counted(waiting.select("video_id"))
+        parsed = parse_results(semi_join(results, queue.narrow("video_id")))
+        parsed, rejected = screen(parsed, SPEECH_RESULTS, result_fault(), settings.strict)
         accepted = checkpoint(first_per_key(parsed.where("valid"), ["video_id"], ["result_id"]))
-        points, transcripts = store_transcripts(corpus, accepted, settings, encoder)
-        counts.update(queued=queue.count(), processed=transcripts.count, points=points.count)
-        counts["skipped"] = counts["queued"] - counts["processed"]
-    return points
+        stored = store_transcripts(corpus, accepted, rejected, settings, encoder)
+        counts.update(
+            queued=queue.count,
+            processed=stored.transcripts.count,
+            skipped=queue.count - stored.transcripts.count,
+            points=stored.points.count,
+            quarantined=stored.quarantined,
+        )
+    return stored.points
+
+
+def recognise_queue(
+    corpus: Corpus, media: DataFrame, model: SpeechModel, settings: Settings
+) -> DataFrame:
+    """Run a speech model over the files of the videos without a transcript, and over no others.
+
+    The results are checkpointed, so the model never runs twice, and are ready for `transcribe`.
+    """
+    waiting = queues.awaiting_transcript(corpus.videos.read(), corpus.transcripts.read())
+    files = semi_join(video_files(media, settings.media), waiting.select("video_id"))
+    return checkpoint(recognise_speech(files, model, settings.run_time))
 
 
 def store_transcripts(
-    corpus: Corpus, accepted: DataFrame, settings: Settings, encoder: TextEncoder
-) -> tuple[Written, Written]:
-    """Write the points of accepted results, then their transcripts.
+    corpus: Corpus,
+    accepted: DataFrame,
+    rejected: DataFrame,
+    settings: Settings,
+    encoder: TextEncoder,
+) -> Stored:
+    """Write the points of accepted results and the quarantine entries, then the transcripts.
 
     A transcript takes its video off the queue, so it comes last: after a stop in between, the
     video is done again and its points are replaced by equal ones.
     """
-    points = corpus.chunks.upsert(chunk_points(accepted, settings.word_budget, encoder))
-    return points, corpus.transcripts.insert(transcript_rows(accepted, F.lit(settings.run_time)))
+    points, quarantined = in_parallel(
+        corpus.spark,
+        lambda: corpus.chunks.upsert(chunk_points(accepted, settings.word_budget, encoder)),
+        lambda: corpus.quarantine(rejected),
+    )
+    transcripts = corpus.transcripts.insert(transcript_rows(accepted, F.lit(settings.run_time)))
+    return Stored(points, transcripts, quarantined)
 
 
 def append_transcripts(corpus: Corpus, results: DataFrame, settings: Settings) -> DataFrame:
     """Insert transcripts only, and return each result's `outcome` with what was written for it."""
     with corpus.run("append_transcripts", settings.run_time) as counts:
-        parsed = checkpoint(parse_results(results.distinct()))
+        parsed = checkpoint(parse_results(results.distinct()).drop("speech"))
         judged = checkpoint(judge_results(parsed, corpus.videos.read(), corpus.transcripts.read()))
         refusal = F.nullif("outcome", F.lit("inserted"))
-        refused = rejects(judged, SPEECH_RESULTS, refusal)
-        counts["skipped"] = corpus.quarantine(refused, strict=settings.strict)
+        rejected = fail_if_strict(rejects(judged, SPEECH_RESULTS, refusal), settings.strict)
         rows = transcript_rows(judged.where(refusal.isNull()), F.lit(settings.run_time))
-        written = corpus.transcripts.insert(rows)
+        written, counts["skipped"] = in_parallel(
+            corpus.spark,
+            lambda: corpus.transcripts.insert(rows),
+            lambda: corpus.quarantine(rejected),
+        )
         counts["processed"] = written.count
     outcomes = judged.select("result_id", "video_id", "outcome")
     return outcomes.join(written.rows.drop("video_id"), "result_id", "left")
@@ -79,9 +122,8 @@ def finish_chunks(
     """Make the points of stored transcripts that have none."""
     with corpus.run("finish_chunks", settings.run_time) as counts:
         unfinished = queues.awaiting_chunks(corpus.transcripts.read(), corpus.chunks.read())
-        readable, counts["skipped"] = _readable(corpus, unfinished, settings)
-        written = corpus.chunks.upsert(chunk_points(readable, settings.word_budget, encoder))
-        counts["points"] = written.count
+        written, skipped = _rechunk(corpus, unfinished, corpus.chunks.upsert, settings, encoder)
+        counts.update(points=written.count, skipped=skipped)
     return written
 
 
@@ -90,13 +132,20 @@ def rebuild_chunks(
 ) -> Written:
     """Replace the whole collection at once, after a change of word budget or encoder."""
     with corpus.run("rebuild_chunks", settings.run_time) as counts:
-        readable, counts["skipped"] = _readable(corpus, corpus.transcripts.read(), settings)
-        written = corpus.chunks.replace(chunk_points(readable, settings.word_budget, encoder))
-        counts["points"] = written.count
+        transcripts = corpus.transcripts.read()
+        written, skipped = _rechunk(corpus, transcripts, corpus.chunks.replace, settings, encoder)
+        counts.update(points=written.count, skipped=skipped)
     return written
 
 
-def _readable(corpus: Corpus, transcripts: DataFrame, settings: Settings) -> Screened:
+def _rechunk(
+    corpus: Corpus,
+    transcripts: DataFrame,
+    write: Callable[[DataFrame], Written],
+    settings: Settings,
+    encoder: TextEncoder,
+) -> tuple[Written, int]:
+    """Pass the points of stored transcripts to `write`; quarantine and count the unreadable."""
     parsed = with_speech(transcripts).select(
         "video_id",
         "result_id",
@@ -105,5 +154,9 @@ def _readable(corpus: Corpus, transcripts: DataFrame, settings: Settings) -> Scr
         F.col("segments").alias("body"),
     )
     fault = F.when(~F.col("valid"), "unreadable segments")
-    rows, count = screen(corpus, parsed, TRANSCRIPTS, fault, settings.strict)
-    return Screened(rows.where("valid"), count)
+    rows, rejected = screen(parsed, TRANSCRIPTS, fault, settings.strict)
+    return in_parallel(
+        corpus.spark,
+        lambda: write(chunk_points(rows.where("valid"), settings.word_budget, encoder)),
+        lambda: corpus.quarantine(rejected),
+    )

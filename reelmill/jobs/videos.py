@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.jobs.screening import record_fault, screen
-from reelmill.operators.rows import first_per_key, flag_matches, repeated_keys
+from reelmill.operators.rows import first_per_key, flag_matches
 from reelmill.plans import ingestion, queues
 from reelmill.plans.storage import video_files
+from reelmill.session import in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import VIDEO_INFOS, VIDEOS, TableSpec
@@ -33,9 +34,13 @@ def upsert_videos(
 
 def validate(corpus: Corpus, infos: DataFrame, strict: bool = False) -> DataFrame:
     """Write accepted payloads as a table and quarantine the others; return what fails in those."""
-    parsed = screen(corpus, parse_videos(infos), VIDEO_INFOS, record_fault(), strict).rows
+    parsed, rejected = screen(parse_videos(infos), VIDEO_INFOS, record_fault(), strict)
     accepted = parsed.where("valid").select("fetch_id", "url", "fetched_at", *VIDEO_FIELDS)
-    corpus.publish(ACCEPTED_VIDEOS, ["fetch_id"], accepted.distinct())
+    in_parallel(
+        corpus.spark,
+        lambda: corpus.publish(ACCEPTED_VIDEOS, ["fetch_id"], accepted.distinct()),
+        lambda: corpus.quarantine(rejected),
+    )
     return parsed.select("fetch_id", F.inline("problems"), "url").distinct()
 
 
@@ -44,18 +49,20 @@ def save_metadata(
 ) -> Written:
     """Upsert a batch of payloads. Of several for one video the first to arrive is kept."""
     with corpus.run("save_video_metadata", settings.run_time) as counts:
-        parsed, counts["payloads_quarantined"] = screen(
-            corpus, parse_videos(infos), VIDEO_INFOS, record_fault(), settings.strict
-        )
+        parsed, rejected = screen(parse_videos(infos), VIDEO_INFOS, record_fault(), settings.strict)
         records = parsed.where("valid").select("fetch_id", *VIDEO_FIELDS)
-        repeated = repeated_keys(records.select("video_id", "fetch_id").distinct(), ["video_id"])
-        counts["duplicate_videos"] = corpus.report_duplicates(VIDEOS, repeated)
+        fetches = records.select("video_id", "fetch_id").distinct()
 
-        winners = first_per_key(records, ["video_id"], ["fetch_id"])
-        winners = flag_matches(winners, video_files(media, settings.media), "video_id", "has_file")
+        firsts = first_per_key(records, ["video_id"], ["fetch_id"])
+        firsts = flag_matches(firsts, video_files(media, settings.media), "video_id", "has_file")
         uri = F.when(F.col("has_file"), settings.media.uri(F.col("video_id")))
-        rows = ingestion.video_rows(winners, F.lit(settings.run_time), uri)
-        written = upsert_videos(corpus, rows)
+        rows = ingestion.video_rows(firsts, F.lit(settings.run_time), uri)
+        written, counts["quarantined"], counts["duplicate_keys"] = in_parallel(
+            corpus.spark,
+            lambda: upsert_videos(corpus, rows),
+            lambda: corpus.quarantine(rejected),
+            lambda: corpus.report_duplicates({VIDEOS: fetches}),
+        )
         counts.update(videos_inserted=written.inserted, videos_updated=written.replaced)
     return written
 
@@ -80,16 +87,20 @@ def backfill(corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Setti
     """
     with corpus.run("backfill", settings.run_time) as counts:
         fault = F.coalesce(record_fault(), F.nullif("status", F.lit("saved")))
-        entries = ingestion.backfill_entries(infos, media, settings)
-        entries, counts["skipped"] = screen(corpus, entries, _DUMP_ENTRIES, fault, settings.strict)
+        parsed = ingestion.backfill_entries(infos, media, settings)
+        entries, rejected = screen(parsed, _DUMP_ENTRIES, fault, settings.strict)
         arrived = entries.where(F.col("status") == "saved")
-        saved = first_per_key(arrived, ["video_id"], ["url", "position"])
-        rows = ingestion.video_rows(saved, F.lit(settings.run_time), F.col("storage_uri"))
-        written = corpus.publish(BACKFILLED_VIDEOS, ["video_id"], rows)
-        moves = written.rows.select(
+        firsts = first_per_key(arrived, ["video_id"], ["url", "position"])
+        rows = ingestion.video_rows(firsts, F.lit(settings.run_time), F.col("storage_uri"))
+        moves = arrived.select(
             "video_id",
             settings.downloads.uri(F.col("video_id")).alias("source_uri"),
             F.col("storage_uri").alias("target_uri"),
         )
-        counts["processed"] = corpus.publish(FILE_MOVES, ["video_id"], moves).count
+        counts["processed"], counts["file_moves"], counts["skipped"] = in_parallel(
+            corpus.spark,
+            lambda: corpus.publish(BACKFILLED_VIDEOS, ["video_id"], rows).count,
+            lambda: corpus.publish(FILE_MOVES, ["video_id"], moves.distinct()).count,
+            lambda: corpus.quarantine(rejected),
+        )
     return entries

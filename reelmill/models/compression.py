@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from reelmill.models.storage import load_matrix, save_matrix
 from reelmill.operators.quantization import component_bounds, quantize, shortlist
 from reelmill.operators.reduction import Reduction, learn_reduction, reduce_points
-from reelmill.operators.rows import only_keys, settle
+from reelmill.operators.rows import broadcast_if_small, semi_join
 from reelmill.operators.search import nearest_points
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CollectionSpec
@@ -26,7 +26,8 @@ def search_quantized(
 ) -> DataFrame:
     """Draw candidates from the stored one-byte form and rank them by their true cosine."""
     candidates = shortlist(corpus.read(f"{collection.name}_int8"), requests, collection.size, count)
-    return nearest_points(only_keys(points, settle(candidates)), requests, collection.size, count)
+    shortlisted = semi_join(points, broadcast_if_small(candidates))
+    return nearest_points(shortlisted, requests, collection.size, count)
 
 
 def train_reduction(

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from reelmill.models.storage import load_matrix, save_matrix
 from reelmill.operators.batches import Columns, columns_of, map_batches
-from reelmill.operators.cells import cells_to_search, closeness, home_cells, map_out
+from reelmill.operators.cells import (
+    centre_cosines,
+    home_cells,
+    measure_probe_depth,
+    train_search_cells,
+)
 from reelmill.operators.search import (
     hit_schema,
     in_request_blocks,
@@ -49,8 +54,8 @@ class CellIndex:
         if self.exists():
             raise FileExistsError(f"the index {self._postings.spec.name} is already built")
         points = points.select("id", "video_id", "vector")
-        cells, examples = map_out(points, self._size)
-        depth = cells_to_search(points, examples, cells.centres, hits, recall, owner="video_id")
+        cells, examples = train_search_cells(points, self._size)
+        depth = measure_probe_depth(points, examples, cells.centres, hits, recall, owner="video_id")
         depths = np.full(len(cells.sizes), depth)
         save_matrix(self._corpus, self._cells, cells.centres, points=cells.sizes, depth=depths)
         self.upsert(points)
@@ -79,7 +84,7 @@ class CellIndex:
         def answer(block: pa.Table) -> DataFrame:
             asked, wanted = usable_points(block, size)
             request_ids = asked["request_id"].to_numpy()
-            searches = _cells_to_read(closeness(wanted, centres), sizes, depth)
+            searches = _cells_to_read(centre_cosines(wanted, centres), sizes, depth)
 
             def work(batch: pa.RecordBatch) -> Columns:
                 payload, units = usable_points(batch, size)

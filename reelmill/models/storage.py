@@ -33,8 +33,13 @@ def load_matrix(corpus: Corpus, name: str, width: int) -> tuple[np.ndarray, pa.T
 
 
 def report_score(
-    corpus: Corpus, model: str, measure: str, rows: int, score: float | None, baseline: float | None
+    corpus: Corpus,
+    model: str,
+    measure: str,
+    held_out: int,
+    score: float | None,
+    baseline: float | None,
 ) -> None:
     """Record how a model did on held-out rows, beside the simplest alternative."""
-    row = (model, measure, rows, score, baseline)
+    row = (model, measure, held_out, score, baseline)
     corpus.table(MODEL_SCORES).upsert(literal_rows(corpus.spark, MODEL_SCORES, [row]))

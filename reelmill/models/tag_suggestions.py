@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import clean_tags, search_words
 from reelmill.models.storage import report_score
 from reelmill.operators.rows import look_up, top_per_key
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint, checkpoint_and_measure, in_parallel
 from reelmill.sources.corpus import Corpus
 
 TAG_VOTES = "tag_model"
@@ -44,13 +44,16 @@ def train(corpus: Corpus, training: DataFrame) -> None:
     """Count cues and tags in rows of `examples` and write the votes and the tags' uses."""
     tagged = training.where(F.size("tags") > 0)
     per_tag = tagged.withColumn("tag", F.explode("tags"))
-    uses = corpus.publish(TAG_USES, ["tag"], per_tag.groupBy("tag").agg(F.count("*").alias("uses")))
+    tag_counts = per_tag.groupBy("tag").agg(F.count("*").alias("uses"))
+    uses, videos = in_parallel(
+        corpus.spark, lambda: corpus.publish(TAG_USES, ["tag"], tag_counts), tagged.count
+    )
     per_cue = tagged.select(F.explode("cues").alias("cue"))
     seen = per_cue.groupBy("cue").agg(F.count("*").alias("seen"))
     together = per_tag.select("tag", F.explode("cues").alias("cue")).groupBy("cue", "tag").count()
 
     likelihood = F.col("count") / (F.col("seen") + _SMOOTHING)
-    gain = likelihood - F.col("uses") / max(tagged.count(), 1)
+    gain = likelihood - F.col("uses") / max(videos, 1)
     votes = (
         look_up(together, seen, ["cue"], "inner")
         .where(likelihood >= _LEAST_GAIN)
@@ -83,12 +86,15 @@ def backtest(corpus: Corpus, videos: DataFrame, transcripts: DataFrame, cutoff:
     older = F.col("upload_date") < F.lit(cutoff)
     train(corpus, rows.where(older))
     newer = rows.where(~older)
-    own_tags = newer.select("video_id", "tags")
-    suggested = checkpoint(suggest(corpus, newer).join(own_tags, "video_id"))
 
     usual = F.lit(commonest_tags(corpus)).cast("array<string>")
     hit = F.array_contains("tags", F.col("tag"))
     usual_hit = F.array_contains("tags", F.get(usual, F.col("rank") - 1))
-    rates = (F.avg(found.cast("int")) for found in (hit, usual_hit))
-    report_score(corpus, TAG_VOTES, "hit_rate", *suggested.agg(F.count("*"), *rates).first())
+    suggested, measured = checkpoint_and_measure(
+        suggest(corpus, newer).join(newer.select("video_id", "tags"), "video_id"),
+        held_out=F.count("*"),
+        score=F.avg(hit.cast("int")),
+        baseline=F.avg(usual_hit.cast("int")),
+    )
+    report_score(corpus, TAG_VOTES, "hit_rate", **measured)
     return suggested.select("video_id", "rank", "tag", hit.alias("is_own_tag"))

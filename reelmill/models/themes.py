@@ -13,7 +13,7 @@ from reelmill.operators.batches import (
     schema_of,
     to_lists,
 )
-from reelmill.operators.cells import draw_examples, home_cells, learn_cells
+from reelmill.operators.cells import home_cells, learn_cells, sample_points
 from reelmill.operators.vectors import payload_columns, usable_points
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES
@@ -28,7 +28,7 @@ _SETTLED = 0.0008
 def train_themes(corpus: Corpus, frames: DataFrame, count: int = 16) -> None:
     """Cluster all key frames; write each theme's `centre` and the `vector` that assigns to it."""
     vectors = frames.select("vector")
-    examples = draw_examples(vectors, FRAMES.size, vectors.count(), count)
+    examples = sample_points(vectors, FRAMES.size, vectors.count(), count)
     themes = learn_cells(vectors, examples.units, count, _MAX_PASSES, _SETTLED)
     save_matrix(
         corpus, THEME_CENTRES, themes.centres, centre=to_lists(themes.means), frames=themes.sizes

@@ -38,7 +38,7 @@ class Cells:
     sizes: np.ndarray
 
 
-def closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def centre_cosines(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Cosines between vectors and centres, good to about 0.0005.
 
     Both sides are scaled to whole numbers whose products add up exactly in single precision, so
@@ -49,27 +49,25 @@ def closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return left @ right.T / np.float32(2**23)
 
 
-def in_steps(units: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+def row_blocks(units: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
     """Split vectors so that their closeness to all centres stays small in memory."""
     return np.array_split(units, 1 + len(units) * len(centres) // _SCORES_AT_ONCE)
 
 
 def home_cells(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The cell of each vector."""
-    homes = [closeness(step, centres).argmax(axis=1) for step in in_steps(units, centres)]
+    homes = [centre_cosines(step, centres).argmax(axis=1) for step in row_blocks(units, centres)]
     return np.concatenate(homes).astype(np.int32)
 
 
 def closest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """The `count` closest cells of each vector, its own first."""
-    ranked = [
-        np.argsort(-closeness(step, centres), axis=1, kind="stable")[:, :count].astype(np.int32)
-        for step in in_steps(units, centres)
-    ]
-    return np.concatenate(ranked)
+    cosines = (centre_cosines(block, centres) for block in row_blocks(units, centres))
+    ranked = (np.argsort(-scores, axis=1, kind="stable") for scores in cosines)
+    return np.concatenate([cells[:, :count].astype(np.int32) for cells in ranked])
 
 
-def draw_examples(points: DataFrame, size: int, total: int, cells: int) -> Usable:
+def sample_points(points: DataFrame, size: int, total: int, cells: int) -> Usable:
     """A bounded random draw from `total` points, to seed `cells` centres and to try searches on.
 
     If too few of the drawn vectors are usable, a larger share is drawn.
@@ -78,7 +76,7 @@ def draw_examples(points: DataFrame, size: int, total: int, cells: int) -> Usabl
     share = min(1.0, wanted / max(total, 1))
 
     def only_usable(batch: pa.RecordBatch) -> Columns:
-        return columns_of(batch.filter(unit_vectors(batch["vector"], size)[0]))
+        return columns_of(batch.filter(unit_vectors(batch["vector"], size).usable))
 
     while True:
         drawn = map_batches(points.sample(share, _SEED), only_usable, points.schema.toDDL())
@@ -135,7 +133,7 @@ def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     count, size = centres.shape
 
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        units = unit_vectors(batch["vector"], size)[1]
+        units = unit_vectors(batch["vector"], size).units
         homes = home_cells(units, centres)
         cells, sums = fold_rows(pa.array(homes), units, np.add)
         totals = np.zeros((count, size + 1))
@@ -146,7 +144,7 @@ def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return sum_matrices(vectors, summarise, (count, size + 1))
 
 
-def map_out(points: DataFrame, size: int) -> tuple[Cells, Usable]:
+def train_search_cells(points: DataFrame, size: int) -> tuple[Cells, Usable]:
     """Divide a collection's space for searching, and return some examples of its points.
 
     The square root of the number of points balances finding cells against searching them. Centres
@@ -156,12 +154,12 @@ def map_out(points: DataFrame, size: int) -> tuple[Cells, Usable]:
     count = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
     share = min(1.0, max(_TRAINING_PER_CELL * count, _LEAST_TRAINING) / max(total, 1))
     training = points if share == 1.0 else checkpoint(points.sample(share, _SEED + 1))
-    examples = draw_examples(training, size, int(share * total), count)
+    examples = sample_points(training, size, int(share * total), count)
     cells = learn_cells(training, examples.units, count, _TRAINING_PASSES)
     return replace(cells, sizes=(cells.sizes / share).astype(int)), examples
 
 
-def cells_to_search(
+def measure_probe_depth(
     points: DataFrame, examples: Usable, centres: np.ndarray, count: int, recall: float, owner: str
 ) -> int:
     """How many of its closest cells a query must search to find `recall` of its `count` best.

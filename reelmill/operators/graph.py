@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, map_batches
-from reelmill.operators.rows import look_up
+from reelmill.operators.rows import Counted, counted, look_up
 from reelmill.session import checkpoint
 
-BROADCAST_LINKS = 500_000
+# A graph of up to this many links is a few megabytes: less than one shuffle partition.
+BROADCAST_LINKS = 100_000
 
 # PageRank steps per Spark job. Twelve is a multiple of the lengths of all short cycles but five.
 _STEPS_PER_PASS = 12
@@ -99,9 +100,7 @@ def page_rank(
     )
     # A link of share 0 to itself keeps a node in the result of each step.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0))
-    flows = checkpoint(shares.union(loops).withColumnRenamed("source", "node"))
-    if flows.count() <= BROADCAST_LINKS:
-        flows = F.broadcast(flows)
+    flows = counted(shares.union(loops).withColumnRenamed("source", "node"))
 
     weight, before = F.col("weight"), F.col("before")
     remaining = damping**_STEPS_PER_PASS
@@ -120,10 +119,13 @@ def page_rank(
         extrapolate = not extrapolate
 
 
-def _spread_weights(flows: DataFrame, state: DataFrame) -> DataFrame:
-    own = F.col("node") == F.col("target")
-    received = look_up(flows, state, ["node"], "inner").groupBy(F.col("target").alias("node"))
-    return received.agg(
-        (1 + F.sum(F.col("weight") * F.col("share"))).alias("weight"),
-        F.max(F.when(own, F.col("before"))).alias("before"),
+def _spread_weights(flows: Counted, state: DataFrame) -> DataFrame:
+    """One step: every node sends its `weight` along its links and keeps its weight `before`."""
+    if flows.count <= BROADCAST_LINKS:
+        sent = state.coalesce(1).join(F.broadcast(flows.rows), "node")
+    else:
+        sent = look_up(flows.rows, state, ["node"], "inner")
+    return sent.groupBy(F.expr("target as node")).agg(
+        F.expr("1 + sum(weight * share) as weight"),
+        F.expr("max(before) filter (where node = target) as before"),
     )

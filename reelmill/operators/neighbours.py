@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, map_batches, pack, to_lists, unpack
-from reelmill.operators.cells import cells_to_search, closeness, closest_cells, in_steps, map_out
+from reelmill.operators.cells import (
+    centre_cosines,
+    closest_cells,
+    measure_probe_depth,
+    row_blocks,
+    train_search_cells,
+)
 from reelmill.operators.graph import connected_components, star_edges
 from reelmill.operators.rows import look_up, top_per_key, union
-from reelmill.operators.tiles import NO_CROWD, meet
+from reelmill.operators.tiles import NO_CROWD, compare_in_tiles
 from reelmill.operators.vectors import usable_points
 from reelmill.session import checkpoint
 
@@ -34,9 +40,9 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float =
     About the share `recall` of them are among the item's exact `count` best.
     """
     items = checkpoint(items.select("id", "vector"))
-    cells, examples = map_out(items, size)
+    cells, examples = train_search_cells(items, size)
     centres = cells.centres
-    depth = cells_to_search(items, examples, centres, count, recall, owner="id")
+    depth = measure_probe_depth(items, examples, centres, count, recall, owner="id")
 
     def route(units: np.ndarray) -> Columns:
         closest = closest_cells(units, centres, depth)
@@ -61,7 +67,7 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float =
     placed = _place(items, size, route)
     # Ties go to the lowest id, so further copies of a vector can be nobody's neighbour.
     members = top_per_key(placed, ["fingerprint"], ["id"], count + 1)
-    found = meet(members, placed, compare, "id string, neighbour string, score double")
+    found = compare_in_tiles(members, placed, compare, "id string, neighbour string, score double")
     others = found.where(F.col("id") != F.col("neighbour"))
     return top_per_key(others, ["id"], [F.desc("score"), "neighbour"], count)
 
@@ -69,14 +75,14 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float =
 def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
     """The pairs (first, second, score) with first < second and a cosine of at least `least`."""
     items = checkpoint(items.select("id", "vector"))
-    centres = map_out(items, size)[0].centres
+    centres = train_search_cells(items, size)[0].centres
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
         held, asking, scores = _close_in_tile(members, visitors, size, least)
         return {"a": members["id"].take(held), "b": visitors["id"].take(asking), "score": scores}
 
     placed = _place(items, size, lambda units: _across_near_borders(units, centres, least))
-    found = meet(placed, placed, compare, "a string, b string, score double")
+    found = compare_in_tiles(placed, placed, compare, "a string, b string, score double")
     return (
         found.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
@@ -91,7 +97,7 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     at most, and items close to the same anchor of a crowd are not compared with each other.
     """
     items = checkpoint(items.select("id", "vector"))
-    cells, examples = map_out(items, size)
+    cells, examples = train_search_cells(items, size)
     centres, anchors = cells.centres, _crowd_anchors(examples.units, least)
 
     def route(units: np.ndarray) -> Columns:
@@ -107,7 +113,7 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
 
     placed = _place(items, size, route)
     distinct = checkpoint(top_per_key(placed, ["fingerprint"], ["id"], 1))
-    found = meet(distinct, distinct, compare, "node string, parent string")
+    found = compare_in_tiles(distinct, distinct, compare, "node string, parent string")
     groups = connected_components(union([found, _known_edges(placed)]))
     grouped = placed.join(groups.withColumnRenamed("node", "id"), "id", "left")
     return grouped.select("id", F.coalesce("parent", "id").alias("group"))
@@ -142,8 +148,8 @@ def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -
     """
     distance, closest = np.sqrt(2 - 2 * least), min(_CLOSEST_CELLS, len(centres))
     homes, visits = [], []
-    for step in in_steps(units, centres):
-        scores = closeness(step, centres)
+    for step in row_blocks(units, centres):
+        scores = centre_cosines(step, centres)
         home = scores.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
         leading = scores >= np.partition(scores, -closest, axis=1)[:, [-closest]]
@@ -156,7 +162,7 @@ def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -
 
 
 def _place(items: DataFrame, size: int, route: Callable[[np.ndarray], Columns]) -> DataFrame:
-    """Usable items as `meet` takes them, with a `fingerprint` that exact copies share."""
+    """Usable items ready for `compare_in_tiles`, with a `fingerprint` that exact copies share."""
 
     def work(batch: pa.RecordBatch) -> Columns:
         payload, units = usable_points(batch, size)

@@ -36,7 +36,7 @@ def component_bounds(points: DataFrame, size: int, coverage: float) -> tuple[flo
     """
 
     def summarise(batch: pa.RecordBatch) -> Columns:
-        components = np.sort(unit_vectors(batch["vector"], size)[1], axis=None)
+        components = np.sort(unit_vectors(batch["vector"], size).units, axis=None)
         cuts = np.unique(np.linspace(0, len(components), _SUMMARY_VALUES + 1).astype(np.int64))
         return {"value": components[(cuts[:-1] + cuts[1:]) // 2], "weight": np.diff(cuts)}
 
@@ -69,7 +69,7 @@ def quantize(points: DataFrame, size: int, low: float, high: float) -> DataFrame
     return map_batches(points, work, schema).withColumns({"lo": F.lit(low), "hi": F.lit(high)})
 
 
-def spell_out_codes(quantized: DataFrame, size: int) -> DataFrame:
+def codes_as_arrays(quantized: DataFrame, size: int) -> DataFrame:
     """Turn the bytes of `codes` into an array of numbers, as the last column."""
 
     def work(batch: pa.RecordBatch) -> Columns:

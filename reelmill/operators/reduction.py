@@ -32,7 +32,7 @@ def learn_reduction(points: DataFrame, size: int, dimensions: int) -> Reduction:
     """
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        units = unit_vectors(batch["vector"], size)[1]
+        units = unit_vectors(batch["vector"], size).units
         # The added column of ones yields the sum and the number of the vectors.
         extended = np.column_stack([units, np.ones(len(units))])
         return extended.T @ extended

@@ -1,19 +1,22 @@
 """Choosing, joining and checking rows by key."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.errors import DataError
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint_and_measure
 
 Order = Sequence[Column | str]
 
 # The most rows of ids and numbers that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
+_TASKS_PER_CORE = 4
+
 
 def union(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -81,14 +84,48 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Dat
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def settle(narrow: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Counted:
+    """Checkpointed `rows` and their exact `count`, which decides what may be broadcast."""
+
+    rows: DataFrame
+    count: int
+
+    def narrow(self, *names: str) -> DataFrame:
+        """Some columns of ids and numbers, marked for broadcast if the rows are few."""
+        columns = self.rows.select(*names)
+        return F.broadcast(columns) if self.count <= BROADCAST_ROWS else columns
+
+    def keys(self, *names: str) -> DataFrame:
+        """Keys for `semi_join`. Too many to broadcast, they are made distinct, so none is hot."""
+        keys = self.narrow(*names)
+        return keys if self.count <= BROADCAST_ROWS else keys.distinct()
+
+
+def counted(rows: DataFrame) -> Counted:
+    """Checkpoint and count rows in one pass."""
+    kept, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    return Counted(kept, measured["count"])
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Checkpoint rows of ids and numbers, and mark them for broadcast if they turn out few."""
-    settled = checkpoint(narrow)
-    return F.broadcast(settled) if settled.count() <= BROADCAST_ROWS else settled
+    return counted(narrow).narrow("*")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows over all cores by a unique `key`, before work that costs much per byte.
+
+    Adaptive execution sizes tasks by bytes, and would leave an encoder's input in a few of them.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(shuffle_partitions, _TASKS_PER_CORE * cores)), key)
 
 
-def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match `keys` in all its columns. Settled, few keys spare `rows` a shuffle."""
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match `keys` in all its columns. Broadcast keys spare `rows` a shuffle."""
     return rows.join(keys, keys.columns, "left_semi")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, arrow_schema
-from reelmill.operators.rows import settle
+from reelmill.operators.rows import broadcast_if_small
 
 SHARD_ROWS = 2048
 LANE_ROWS = 4096
@@ -19,7 +19,7 @@ LANE_ROWS = 4096
 NO_CROWD = -1
 
 
-def meet(
+def compare_in_tiles(
     members: DataFrame,
     visitors: DataFrame,
     compare: Callable[[pa.Table, pa.Table], Columns],
@@ -41,7 +41,7 @@ def meet(
     shards = held.groupBy("cell", "crowd").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     demand = asking.groupBy("cell", "own_crowd").count().join(shards, "cell").where(strangers)
     lanes = F.ceil(F.sum("count") / LANE_ROWS).alias("lanes")
-    layout = settle(demand.groupBy("cell", "crowd", "shards").agg(lanes))
+    layout = broadcast_if_small(demand.groupBy("cell", "crowd", "shards").agg(lanes))
     declared = arrow_schema(schema)
 
     def run(shard: pa.Table, lane: pa.Table) -> pa.Table:

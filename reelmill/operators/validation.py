@@ -39,7 +39,8 @@ def read_records(rows: DataFrame, fields: Sequence[Field], body_problem: Column)
     read = evaluate_once(evaluate_once(rows, "_raw", raws), "_typed", typed)
 
     problems = {field.name: _problem(field) for field in fields}
-    found = F.when(body_problem.isNull(), _named(problems)).otherwise(_named({"body": body_problem}))
+    of_body = _named({"body": body_problem})
+    found = F.when(body_problem.isNull(), _named(problems)).otherwise(of_body)
     judged = read.withColumns(
         {
             "valid": F.coalesce(body_problem, *problems.values()).isNull(),

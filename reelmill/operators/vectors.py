@@ -35,22 +35,35 @@ class Usable(NamedTuple):
     units: np.ndarray
 
 
+class Units(NamedTuple):
+    """Which vectors are `usable`, those scaled to norm 1, and all `norms` (NaN if mis-sized)."""
+
+    usable: np.ndarray
+    units: np.ndarray
+    norms: np.ndarray
+
+
 def payload_columns(points: DataFrame) -> list[str]:
+    """All columns but the vector."""
     return [name for name in points.columns if name != "vector"]
 
 
-def unit_vectors(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which vectors are usable, those scaled to norm 1, and every norm (NaN if mis-sized)."""
+def unit_vectors(vectors: pa.Array, size: int) -> Units:
+    """Check a column of vectors and scale the usable ones, in double precision."""
     sized = pc.equal(pc.list_value_length(vectors), size).fill_null(False)
     sized = sized.to_numpy(zero_copy_only=False)
     matrix = from_lists(vectors if sized.all() else vectors.filter(sized), size)
     norms = np.full(len(vectors), np.nan)
     norms[sized] = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     usable = np.isfinite(norms) & (norms > 0)
-    return usable, matrix[usable[sized]] / norms[usable, None], norms
+    sound = usable[sized]
+    units = (matrix if sound.all() else matrix[sound]).astype(np.float64)
+    units /= norms[usable, None]
+    return Units(usable, units, norms)
 
 
 def usable_points(batch: pa.RecordBatch, size: int) -> Usable:
+    """Drop a batch's rows without a usable `vector`, and split the rest into payload and units."""
     usable, units, _ = unit_vectors(batch["vector"], size)
     return Usable(batch.drop_columns("vector").filter(usable), units)
 

@@ -11,7 +11,7 @@ from reelmill.operators.batches import Columns, columns_of, map_batches, schema_
 from reelmill.operators.rows import look_up, top_per_key, union
 from reelmill.operators.search import points_within
 from reelmill.plans.engagement import reactions, shown_subscribers
-from reelmill.plans.search import asking, multimodal_videos, with_video_columns
+from reelmill.plans.search import multimodal_videos, request_vectors, with_video_columns
 from reelmill.sources.schemas import CHUNKS, FRAMES, CollectionSpec
 
 # Answers prompts, typically by asking a language model. It runs on the executors.
@@ -33,7 +33,7 @@ def creator_shortlist(
 
     def matching(points: DataFrame, spec: CollectionSpec) -> DataFrame:
         vectors = points.select("video_id", "vector")
-        return points_within(vectors, asking(requests, spec), spec.size, MATCH_COSINE)
+        return points_within(vectors, request_vectors(requests, spec), spec.size, MATCH_COSINE)
 
     matches = union([matching(chunks, CHUNKS), matching(frames, FRAMES)])
     audiences = videos.select(
@@ -79,18 +79,18 @@ def evidence(
     count: int = 5,
 ) -> DataFrame:
     """Each brief's best-matching videos with their creator, audience and whole transcript."""
-    hits = multimodal_videos(chunks, frames, requests, count)
+    rate = ratio(reactions(), F.col("view_count")).alias("engagement_rate")
     hits = with_video_columns(
-        hits, videos, "title", "channel_id", "view_count", "like_count", "comment_count"
+        multimodal_videos(chunks, frames, requests, count),
+        videos.select("video_id", "title", "channel_id", "view_count", rate),
+        transcripts.select("video_id", "full_text"),
     )
-    hits = with_video_columns(hits, transcripts, "full_text")
     creators = channels.select(
         F.col("id").alias("channel_id"), "handle", shown_subscribers().alias("subscribers")
     )
     return (
         look_up(hits, creators, ["channel_id"])
         .join(requests.select("request_id", "query_text"), "request_id")
-        .withColumn("engagement_rate", ratio(reactions(), F.col("view_count")))
         .withColumn("views_per_subscriber", ratio(F.col("view_count"), F.col("subscribers")))
     )
 

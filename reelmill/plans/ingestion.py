@@ -14,27 +14,32 @@ from reelmill.sources.video_payloads import VIDEO_FIELDS, dump_entries, latest_v
 
 # The actions under which a candidate's metadata is stored.
 STORED_ACTIONS = ("metadata_only", "reuse", "fetch")
+ACTIONS = (*STORED_ACTIONS, "too_long", "failed")
 
 
 def resolve_handles(handles: DataFrame, responses: DataFrame) -> DataFrame:
     """Each line of the handle file with its latest response, parsed, and a `status`.
 
-    The status is 'blank', 'no_response', 'invalid', 'duplicate' (an earlier line gives the same
-    channel) or 'ok'.
+    The status is 'blank', 'no_response', 'invalid' or 'ok'. Only each handle's latest response is
+    parsed, and only an invalid one keeps its `body`. The result is checkpointed.
     """
     lines = handles.select("line_no", F.coalesce("channel_handle", F.lit("")).alias("handle"))
     latest = last_per_key(responses.where(F.col("handle") != ""), ["handle"], ["response_id"])
     parsed = parse_channels(latest).withColumn("body", F.when(~F.col("valid"), F.col("body")))
-    answered = checkpoint(look_up(lines, parsed, ["handle"]))
-    firsts = answered.where("valid").groupBy("id").agg(F.min("line_no").alias("first_line"))
     status = (
         F.when(F.col("handle") == "", "blank")
         .when(F.col("response_id").isNull(), "no_response")
-        .when(~F.col("valid"), "invalid")
-        .when(F.col("line_no") > F.col("first_line"), "duplicate")
-        .otherwise("ok")
+        .when(F.col("valid"), "ok")
+        .otherwise("invalid")
     )
-    return look_up(answered, firsts, ["id"]).withColumn("status", status).drop("first_line")
+    return checkpoint(look_up(lines, parsed, ["handle"]).withColumn("status", status))
+
+
+def flag_duplicate_lines(resolved: DataFrame) -> DataFrame:
+    """Set the status 'duplicate' on resolved lines whose channel an earlier line has given."""
+    firsts = resolved.where("valid").groupBy("id").agg(F.min("line_no").alias("first_line"))
+    status = F.when(F.col("line_no") > F.col("first_line"), "duplicate").otherwise(F.col("status"))
+    return look_up(resolved, firsts, ["id"]).withColumn("status", status).drop("first_line")
 
 
 def channel_rows(parsed: DataFrame, ingested_at: Column) -> DataFrame:

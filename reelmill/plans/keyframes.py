@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import point_id
-from reelmill.functions.scalars import is_finite
+from reelmill.functions.scalars import is_finite, let
 from reelmill.operators.embedding import IMAGE_BATCH, ImageEncoder, embed_videos
+from reelmill.operators.rows import spread
 from reelmill.plans.storage import frame_bytes, frames_present, video_files
 from reelmill.settings import Settings
 from reelmill.sources.schemas import FRAMES
@@ -30,26 +31,27 @@ def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
         .when(frames < 1, "no_frames")
     )
 
-    def picture(index: Column) -> Column:
-        size = frame_bytes()
-        return F.substring("pixels", (index * size + 1).cast("int"), size.cast("int"))
+    def pictures(pixels: Column) -> Column:
+        size = frame_bytes().cast("int")
+        return F.transform("indices", lambda n: pixels.substr((n * size + 1).cast("int"), size))
 
     indices = F.sequence(F.lit(0).cast("bigint"), frames - 1, F.least(step, frames))
     files = video_files(media, settings.media).withColumn("fault", fault)
     return files.withColumn("indices", F.when(F.col("fault").isNull(), indices)).select(
         "video_id",
         "size_bytes",
+        "modified_at",
         "fps",
         "width",
         "height",
         "fault",
         "indices",
-        F.transform("indices", picture).alias("pictures"),
+        let(F.col("pixels"), pictures).alias("pictures"),
     )
 
 
 def _queued(queue: DataFrame, sampled: DataFrame) -> DataFrame:
-    sound = sampled.where(F.col("fault").isNull()).drop("fault", "size_bytes")
+    sound = sampled.where(F.col("fault").isNull()).drop("fault", "size_bytes", "modified_at")
     return sound.join(queue.select("video_id", "channel_id"), "video_id")
 
 
@@ -66,8 +68,7 @@ def plan_frames(queue: DataFrame, sampled: DataFrame) -> DataFrame:
 
 def frame_points(queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder) -> DataFrame:
     """The key frames of the queued videos as embedded points, for each video all or none."""
-    # Queued videos tend to lie together in a few files; rebalancing spreads the encoder's work.
-    encoded = embed_videos(_queued(queue, sampled).hint("rebalance"), encoder, FRAMES.size)
+    encoded = embed_videos(spread(_queued(queue, sampled), "video_id"), encoder, FRAMES.size)
     return _timed(encoded).select(*FRAMES.columns)
 
 
@@ -78,8 +79,8 @@ def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:
         pixels = pictures.map(lambda bgr: np.frombuffer(bgr, np.uint8).reshape(-1, 3))
         return pixels.map(lambda colours: colours[:, ::-1].tobytes())
 
-    spread = F.posexplode(F.arrays_zip("indices", "pictures")).alias("number", "frame")
-    frames = _queued(queue, sampled).select("video_id", "width", "height", spread)
+    each_frame = F.posexplode(F.arrays_zip("indices", "pictures")).alias("number", "frame")
+    frames = _queued(queue, sampled).select("video_id", "width", "height", each_frame)
     return frames.select(
         "video_id",
         F.col("frame.indices").alias("frame_idx"),
@@ -91,12 +92,14 @@ def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     )
 
 
-def skipped_videos(queue: DataFrame, sampled: DataFrame) -> DataFrame:
-    """The queued videos that yield no key frame, each with its `reason`."""
+def with_skip_reason(queue: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Each queued video with the `reason` why it yields no key frame, null if it yields some."""
     files = sampled.select("video_id", "size_bytes", "fault", F.lit(True).alias("found"))
     reason = F.when(F.col("found").isNull(), "no_file").otherwise(F.col("fault"))
-    return (
-        queue.join(files, "video_id", "left")
-        .select("video_id", "channel_id", reason.alias("reason"), "size_bytes")
-        .where(F.col("reason").isNotNull())
-    )
+    joined = queue.join(files, "video_id", "left")
+    return joined.select("video_id", "channel_id", reason.alias("reason"), "size_bytes")
+
+
+def skipped_videos(queue: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The queued videos that yield no key frame, each with its `reason`."""
+    return with_skip_reason(queue, sampled).where(F.col("reason").isNotNull())

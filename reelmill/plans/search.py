@@ -18,7 +18,7 @@ from reelmill.operators.batches import (
     unpack,
 )
 from reelmill.operators.embedding import TextEncoder, embed_texts
-from reelmill.operators.rows import first_per_key, only_keys, settle, union
+from reelmill.operators.rows import counted, first_per_key, semi_join, union
 from reelmill.operators.search import (
     equal_texts,
     in_request_blocks,
@@ -30,6 +30,7 @@ from reelmill.operators.search import (
 )
 from reelmill.operators.vectors import dot_products, usable_points
 from reelmill.plans.chunking import cut_chunks
+from reelmill.plans.speech import with_chunk_text
 from reelmill.session import checkpoint
 from reelmill.sources.schemas import CHUNKS, COLLECTIONS, FRAMES, CollectionSpec
 from reelmill.sources.speech_payloads import is_readable, with_speech
@@ -37,7 +38,7 @@ from reelmill.sources.speech_payloads import is_readable, with_speech
 HITS = 10
 
 
-def asking(requests: DataFrame, collection: CollectionSpec, *filters: str) -> DataFrame:
+def request_vectors(requests: DataFrame, collection: CollectionSpec, *filters: str) -> DataFrame:
     """Requests as (request_id, vector) in the space of a collection."""
     return requests.select("request_id", F.col(collection.request_column).alias("vector"), *filters)
 
@@ -48,11 +49,13 @@ def in_channel(channel_ids: pa.Array, block: pa.Table) -> np.ndarray:
     return equal_texts(channel_ids, wanted) | wanted.is_null().to_numpy(zero_copy_only=False)
 
 
-def with_video_columns(hits: DataFrame, videos: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each hit's video. The few hits pick their rows out of the large table."""
-    hits = checkpoint(hits)
-    found = only_keys(videos.select("video_id", *columns), settle(hits.select("video_id")))
-    return hits.join(found, "video_id", "left")
+def with_video_columns(hits: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Add the columns of tables keyed by `video_id`. Few hits spare those tables a shuffle."""
+    kept = counted(hits)
+    described = kept.rows
+    for table in tables:
+        described = described.join(semi_join(table, kept.keys("video_id")), "video_id", "left")
+    return described
 
 
 def filtered_videos(
@@ -89,7 +92,8 @@ def filtered_videos(
         counted = scored.join(videos.select("video_id", "view_count"), "video_id", "left")
         return map_batches(counted, choose, moment + ", request_id bigint, score double")
 
-    moments = in_request_blocks(asking(requests, FRAMES, "channel_id", "min_views"), answer)
+    filtered = request_vectors(requests, FRAMES, "channel_id", "min_views")
+    moments = in_request_blocks(filtered, answer)
     order = [-F.col("score"), "timestamp_sec", "id"]
     best = first_per_key(moments, ["request_id", "video_id"], order)
     return rank_hits(best, count, tie="video_id")
@@ -156,6 +160,35 @@ def multimodal_videos(
     return ranked.select("request_id", "rank", "video_id", *sides, "score")
 
 
+def embed_requests(requests: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """The requests whose `query_text` has a word, as (request_id, vector)."""
+    typed = requests.select("request_id", F.col("query_text").alias("text"))
+    asked = embed_texts(typed.where(word_count(F.col("text")) > 0), encoder, CHUNKS.size)
+    return checkpoint(asked.drop("text"))
+
+
+def stored_passages(
+    chunks: DataFrame,
+    transcripts: DataFrame,
+    videos: DataFrame,
+    requests: DataFrame,
+    encoder: TextEncoder,
+    count: int = HITS,
+) -> DataFrame:
+    """The stored chunks closest to each request's typed text, with their words and video's title.
+
+    `encoder` must be the one that made the stored vectors.
+    """
+    points = chunks.select(*CHUNKS.columns)
+    hits = counted(nearest_points(points, embed_requests(requests, encoder), CHUNKS.size, count))
+    found = hits.keys("video_id")
+    titles = semi_join(videos.select("video_id", "title"), found)
+    worded = with_chunk_text(hits.rows, semi_join(transcripts, found))
+    return worded.join(titles, "video_id", "left").select(
+        "request_id", "rank", "score", "video_id", "title", "start_time", "end_time", "text"
+    )
+
+
 def passages_by_text(
     transcripts: DataFrame,
     requests: DataFrame,
@@ -163,7 +196,10 @@ def passages_by_text(
     word_budget: int,
     count: int = HITS,
 ) -> DataFrame:
-    """The passages closest to each request's typed text, with one encoder for both sides."""
+    """The passages closest to each request's typed text, cut and embedded from the transcripts.
+
+    Both sides go through `encoder`, so this works whatever made the stored vectors.
+    """
     readable = with_speech(transcripts).where(is_readable())
     chunks = cut_chunks(readable.withColumn("result_id", F.lit(None)), word_budget)
     passages = chunks.where(F.col("words") > 0).select(
@@ -174,9 +210,7 @@ def passages_by_text(
         "end_time",
         "text",
     )
-    typed = requests.select("request_id", F.col("query_text").alias("text"))
-    asked = embed_texts(typed.where(word_count(F.col("text")) > 0), encoder, CHUNKS.size)
     points = embed_texts(passages, encoder, CHUNKS.size)
-    return nearest_points(points, checkpoint(asked.drop("text")), CHUNKS.size, count).select(
+    return nearest_points(points, embed_requests(requests, encoder), CHUNKS.size, count).select(
         "request_id", "rank", "video_id", "chunk_no", "start_time", "end_time", "text", "score"
     )

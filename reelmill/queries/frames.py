@@ -1,9 +1,10 @@
 """Key frames and what they show."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.jobs import frames
-from reelmill.operators.rows import flag_matches
+from reelmill.operators.rows import broadcast_if_small, flag_matches
 from reelmill.plans import keyframes, queues, scenes
 from reelmill.queries.defaults import SETTINGS
 from reelmill.settings import Settings
@@ -44,9 +45,10 @@ def extract_frames_job(
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, FRAMES)
     points = frames.extract_frames(corpus, data.media_files, settings).rows
-    stamps = corpus.videos.read().select("video_id", "frames_processed_at")
+    stamped = corpus.videos.read().where(F.col("frames_processed_at") == settings.run_time)
+    stamps = stamped.select("video_id", "frames_processed_at")
     fates = flag_matches(stamps, corpus.read(frames.DELETIONS), "video_id", "delete_file")
-    return points.join(fates, "video_id", "left").select(
+    return points.join(broadcast_if_small(fates), "video_id", "left").select(
         "id", "video_id", "channel_id", "timestamp_sec", "vector", *fates.columns[1:]
     )
 

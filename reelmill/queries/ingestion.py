@@ -11,7 +11,7 @@ from reelmill.session import scratch_folder
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.handles import read_handles, write_handles
-from reelmill.sources.schemas import CHANNELS, RUN_COUNTS, STORES, TRANSCRIPTS, VIDEOS
+from reelmill.sources.schemas import CHANNELS, STORES, TRANSCRIPTS, VIDEOS
 from reelmill.sources.snapshot import Snapshot
 from reelmill.sources.video_payloads import VIDEO_FIELDS, video_fetches
 
@@ -26,7 +26,8 @@ def handle_file(data: Snapshot) -> DataFrame:
 def handle_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """For each line of the handle file, the channel that it names, or why it names none."""
     data = Snapshot(spark, folder)
-    return ingestion.resolve_handles(handle_file(data), data.channel_responses).select(
+    lines = ingestion.resolve_handles(handle_file(data), data.channel_responses)
+    return ingestion.flag_duplicate_lines(lines).select(
         "line_no",
         F.col("handle").alias("channel_handle"),
         "status",
@@ -135,4 +136,4 @@ def corpus_refresh_job(
 
 def run_metrics(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Run the three jobs; return what each queued, processed, skipped and quarantined."""
-    return _refreshed(Snapshot(spark, folder), settings).table(RUN_COUNTS).read()
+    return _refreshed(Snapshot(spark, folder), settings).run_counts()

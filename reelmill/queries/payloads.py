@@ -1,6 +1,6 @@
 """Landed payloads as typed records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelmill.jobs import videos
 from reelmill.jobs.screening import record_fault, result_fault, screen
@@ -11,15 +11,22 @@ from reelmill.settings import Settings
 from reelmill.sources import channel_payloads, playlist_payloads, speech_payloads, video_payloads
 from reelmill.sources.archive import ARCHIVED_LOGS, Archive
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import CHANNEL_RESPONSES, PLAYLIST_PAGES, SPEECH_RESULTS
+from reelmill.sources.schemas import CHANNEL_RESPONSES, PLAYLIST_PAGES, SPEECH_RESULTS, TableSpec
 from reelmill.sources.snapshot import Snapshot
 
 
+def _quarantining(data: Snapshot, parsed: DataFrame, source: TableSpec, fault: Column) -> DataFrame:
+    """All parsed rows, after those with a `fault` have been copied into a quarantine."""
+    rows, rejected = screen(parsed, source, fault)
+    Corpus.branch(data).quarantine(rejected)
+    return rows
+
+
 def channel_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every channel response as a typed record; invalid ones are flagged and quarantined."""
     data = Snapshot(spark, folder)
     parsed = channel_payloads.parse_channels(data.channel_responses)
-    rows = screen(Corpus.branch(data), parsed, CHANNEL_RESPONSES, record_fault()).rows
+    rows = _quarantining(data, parsed, CHANNEL_RESPONSES, record_fault())
     key, *details = channel_payloads.CHANNEL_FIELDS
     return rows.select("response_id", "fetched_at", "valid", key, "handle", *details).distinct()
 
@@ -33,7 +40,7 @@ def playlist_items(spark: SparkSession, folder: str, settings: Settings = SETTIN
     """The titles and watch URLs of all listings in order; faulty pages are quarantined."""
     data = Snapshot(spark, folder)
     parsed = playlist_payloads.parse_pages(data.playlist_pages)
-    pages = screen(Corpus.branch(data), parsed, PLAYLIST_PAGES, playlist_payloads.page_fault()).rows
+    pages = _quarantining(data, parsed, PLAYLIST_PAGES, playlist_payloads.page_fault())
     return playlist_payloads.listed_items(pages, settings.watch_url)
 
 
@@ -69,7 +76,7 @@ def speech_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The timed segments of all valid speech results; invalid results are quarantined."""
     data = Snapshot(spark, folder)
     parsed = speech_payloads.parse_results(data.speech_results).drop("full_text", "segments")
-    results = screen(Corpus.branch(data), parsed, SPEECH_RESULTS, result_fault()).rows
+    results = _quarantining(data, parsed, SPEECH_RESULTS, result_fault())
     return speech_payloads.result_segments(results.dropDuplicates(["result_id"]))
 
 

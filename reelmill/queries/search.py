@@ -12,9 +12,9 @@ from reelmill.operators.embedding import TextEncoder
 from reelmill.operators.rows import union
 from reelmill.operators.search import nearest_points
 from reelmill.plans import campaigns, search
-from reelmill.plans.search import HITS, asking
+from reelmill.plans.search import HITS, request_vectors
 from reelmill.queries.defaults import SETTINGS
-from reelmill.session import together
+from reelmill.session import in_parallel
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CHUNKS, COLLECTIONS, FRAMES, CollectionSpec
 from reelmill.sources.snapshot import Snapshot
@@ -26,15 +26,15 @@ def chunk_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFra
     """The transcript chunks closest to each request, with their video's title."""
     data = Snapshot(spark, folder)
     points = data.chunks.drop("segment_ids")
-    hits = nearest_points(points, asking(data.requests, CHUNKS), CHUNKS.size, count)
-    titled = search.with_video_columns(hits, data.videos, "title")
+    hits = nearest_points(points, request_vectors(data.requests, CHUNKS), CHUNKS.size, count)
+    titled = search.with_video_columns(hits, data.videos.select("video_id", "title"))
     return titled.select(*_HIT, "start_time", "end_time", "title", "score")
 
 
 def frame_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
     """The key frames closest to each request."""
     data = Snapshot(spark, folder)
-    hits = nearest_points(data.frames, asking(data.requests, FRAMES), FRAMES.size, count)
+    hits = nearest_points(data.frames, request_vectors(data.requests, FRAMES), FRAMES.size, count)
     return hits.select(*_HIT, "channel_id", "timestamp_sec", "score")
 
 
@@ -50,7 +50,7 @@ def frame_search_int8(spark: SparkSession, folder: str, count: int = HITS) -> Da
     data = Snapshot(spark, folder)
     corpus, points = Corpus.branch(data), data.frames.select("id", "video_id", "vector")
     compression.store_quantized(corpus, FRAMES, points)
-    requests = asking(data.requests, FRAMES)
+    requests = request_vectors(data.requests, FRAMES)
     hits = compression.search_quantized(corpus, FRAMES, points, requests, count)
     return hits.select(*_HIT, "score")
 
@@ -63,10 +63,10 @@ def indexed_search(spark: SparkSession, folder: str, count: int = HITS) -> DataF
     def answer(spec: CollectionSpec) -> DataFrame:
         index = CellIndex(corpus, spec)
         index.build(data.read(spec), count)
-        hits = index.search(asking(data.requests, spec), count)
+        hits = index.search(request_vectors(data.requests, spec), count)
         return hits.select(F.lit(spec.name).alias("collection"), *_HIT, "score")
 
-    return union(together(spark, *(partial(answer, spec) for spec in COLLECTIONS)))
+    return union(in_parallel(spark, *(partial(answer, spec) for spec in COLLECTIONS)))
 
 
 def video_search_multimodal(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -80,7 +80,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows`, and compute some aggregates over them in the same pass."""
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return checkpoint(rows.observe(seen, *named)), seen.get
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent steps at once, so that a small one does not leave the cluster idle.
 
     All have ended by the time their results are returned or the first error is raised.
@@ -91,4 +98,4 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
-    return [future.result() for future in running]
+    return tuple(future.result() for future in running)

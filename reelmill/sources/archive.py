@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.scalars import utc_date
 from reelmill.operators.rows import union
 from reelmill.sources.files import Folder
-from reelmill.sources.schemas import (
-    CHANNEL_RESPONSES,
-    PLAYLIST_PAGES,
-    VIDEO_INFOS,
-    TableSpec,
-    ddl,
-)
+from reelmill.sources.schemas import CHANNEL_RESPONSES, PLAYLIST_PAGES, VIDEO_INFOS, TableSpec, ddl
 
 ARCHIVED_LOGS = (CHANNEL_RESPONSES, PLAYLIST_PAGES, VIDEO_INFOS)
 

@@ -8,7 +8,7 @@ from reelmill.functions.json_values import (
     as_count,
     as_instant,
     as_text,
-    at,
+    at_path,
     object_type,
     parse_json,
 )
@@ -34,11 +34,11 @@ CHANNEL_FIELDS = tuple(_LAYOUT)
 
 def _with_first_item(responses: DataFrame) -> DataFrame:
     items = parse_json(F.col("body"), object_type(["items"]))["items"]
-    return evaluate_once(responses, "_item", at(items, "[0]"))
+    return evaluate_once(responses, "_item", at_path(items, "[0]"))
 
 
 def _raw(name: str) -> Column:
-    return at(F.col("_item"), _LAYOUT[name][0])
+    return at_path(F.col("_item"), _LAYOUT[name][0])
 
 
 def parse_channels(responses: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """A corpus: the three tables, the two vector collections and the records that runs leave."""
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmill.errors import ConcurrentRunError
 from reelmill.operators.batches import arrow_schema
-from reelmill.operators.rows import require_none, union
+from reelmill.operators.rows import repeated_keys, union
 from reelmill.session import prepare, scratch_folder
 from reelmill.sources import schemas
 from reelmill.sources.files import Folder
@@ -18,11 +20,17 @@ from reelmill.sources.schemas import TableSpec, ddl
 from reelmill.sources.snapshot import Snapshot
 from reelmill.sources.table import Table, Written
 
+_log = logging.getLogger(__name__)
+
 
 def rejects(
     rows: DataFrame, source: TableSpec, reason: Column, body: Column | None = None
 ) -> DataFrame:
-    """Quarantine entries for those rows of `source` that have a `reason`."""
+    """Quarantine entries for those rows of `source` that have a `reason`.
+
+    Args:
+        body: What to keep of each row for inspection; by default its column `body`.
+    """
     return rows.where(reason.isNotNull()).select(
         F.lit(source.name).alias("source"),
         F.concat_ws("/", *source.key).alias("record_id"),
@@ -38,26 +46,31 @@ def literal_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Sequence])
     return spark.createDataFrame(table).coalesce(1)
 
 
+def _store(spec: TableSpec) -> property:
+    return property(lambda corpus: corpus.table(spec), doc=f"The table {spec.name}.")
+
+
 class Corpus:
-    """The stores under one folder.
+    """The stores under one folder, and the tables that jobs write beside them.
 
     Args:
         after_commit: Called with a table's name after each write to it.
     """
 
+    channels = _store(schemas.CHANNELS)
+    videos = _store(schemas.VIDEOS)
+    transcripts = _store(schemas.TRANSCRIPTS)
+    chunks = _store(schemas.CHUNKS)
+    frames = _store(schemas.FRAMES)
+
     def __init__(
         self, spark: SparkSession, path: str, after_commit: Callable[[str], None] | None = None
     ) -> None:
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
         self._after_commit = after_commit
-        self._runs = Folder(spark, f"{self.path}/runs")
-        self._successor: str | None = None
-        self.channels = self.table(schemas.CHANNELS)
-        self.videos = self.table(schemas.VIDEOS)
-        self.transcripts = self.table(schemas.TRANSCRIPTS)
-        self.chunks = self.table(schemas.CHUNKS)
-        self.frames = self.table(schemas.FRAMES)
+        self._folder = Folder(spark, self.path)
+        self._next_ticket: str | None = None
 
     @classmethod
     def branch(cls, snapshot: Snapshot, *stores: TableSpec) -> "Corpus":
@@ -71,60 +84,75 @@ class Corpus:
         return corpus
 
     def table(self, spec: TableSpec) -> Table:
+        """The table that `spec` declares. It comes into being with its first write."""
         return Table(self.spark, f"{self.path}/{spec.name}", spec, self._committing)
 
     def publish(self, name: str, key: Sequence[str], rows: DataFrame) -> Written:
         """Write derived rows as the table `name`, in place of its earlier content."""
         return self.table(TableSpec(name, tuple(key), dict(rows.dtypes))).replace(rows)
 
-    def read(self, name: str) -> DataFrame:
-        """Any table of the corpus, with the columns that it was written with."""
-        return Table.open(self.spark, f"{self.path}/{name}").read()
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """Any table of the corpus by name, as it is now or was at a `version`."""
+        if name == schemas.RUN_COUNTS.name:
+            return self.run_counts()
+        return Table.open(self.spark, f"{self.path}/{name}").read(version)
 
     def ensure_stores(self) -> list[TableSpec]:
         """Create whichever stores are missing, empty, and return those."""
         return [spec for spec in schemas.STORES if self.table(spec).create()]
 
-    def quarantine(self, *entries: DataFrame, strict: bool = False) -> int:
-        """Keep the output of `rejects` for inspection and count it. If `strict`, fail instead."""
+    def quarantine(self, *entries: DataFrame) -> int:
+        """Keep the output of `rejects` for inspection, each record once, and count it."""
         distinct = union(entries).dropDuplicates(list(schemas.QUARANTINE.key))
-        if strict:
-            require_none(distinct.drop("body"), "strict mode refuses bad records")
-            return 0
         return self.table(schemas.QUARANTINE).upsert(distinct).count
 
-    def report_duplicates(self, store: TableSpec, repeated: DataFrame) -> int:
-        """Record the (key, records) rows of keys that a batch for `store` held several times."""
-        entries = repeated.toDF("key", "records").withColumn("store", F.lit(store.name))
-        return self.table(schemas.DUPLICATE_KEYS).upsert(entries).count
+    def report_duplicates(self, batches: Mapping[TableSpec, DataFrame]) -> int:
+        """Record and count the keys that the batch for each store holds several times."""
+        keys = [
+            batch.select(F.lit(store.name).alias("store"), F.col(*store.key).alias("key"))
+            for store, batch in batches.items()
+        ]
+        repeated = repeated_keys(union(keys), schemas.DUPLICATE_KEYS.key)
+        return self.table(schemas.DUPLICATE_KEYS).upsert(repeated).count
 
     @contextmanager
     def run(self, job: str, run_time: datetime) -> Iterator[dict[str, int]]:
-        """Take a job's turn and yield a dict whose counts are stored when the run succeeds.
+        """Take a job's turn and yield a dict whose counts are recorded when the run succeeds.
 
-        One run of a job works at a time: the newest. An older one fails at its next commit, so
-        a run that died leaves no lock behind.
+        One run of a job works at a time: the one that drew the newest ticket. An older one fails
+        at its next commit, so a run that died leaves no lock behind. Different jobs may overlap.
         """
-        ticket = job + "-{:08d}"
-        number = self._runs.last_number(ticket) + 1
-        if not self._runs.publish(ticket.format(number), run_time.isoformat()):
+        ticket = f"runs/{job}-{{:08d}}"
+        number = self._folder.last_number(ticket) + 1
+        if not self._folder.publish(ticket.format(number), run_time.isoformat()):
             raise ConcurrentRunError(f"another run of {job} started at the same moment")
-        self._successor = ticket.format(number + 1)
+        _log.info("Run %d of %s has started", number, job)
+        self._next_ticket = ticket.format(number + 1)
         counts: dict[str, int] = {}
         try:
             self.ensure_stores()
             yield counts
-            rows = [(job, number, run_time, measure, value) for measure, value in counts.items()]
-            if rows:
-                spec = schemas.RUN_COUNTS
-                self.table(spec).insert(literal_rows(self.spark, spec, rows))
         finally:
-            self._successor = None
+            self._next_ticket = None
+        self._record(job, number, run_time, counts)
+        _log.info("Run %d of %s has finished: %s", number, job, counts)
+
+    def run_counts(self) -> DataFrame:
+        """One row per finished run and measure, such as 'queued', 'processed' and 'skipped'."""
+        spec = schemas.RUN_COUNTS
+        return self.spark.read.schema(ddl(spec.columns)).json(self._folder.make(spec.name))
+
+    def _record(self, job: str, number: int, run_time: datetime, counts: dict[str, int]) -> None:
+        """Each run writes a file of its own, so runs never compete for the log."""
+        spec = schemas.RUN_COUNTS
+        rows = [(job, number, run_time.isoformat(), *count) for count in counts.items()]
+        lines = "".join(json.dumps(dict(zip(spec.columns, row))) + "\n" for row in rows)
+        self._folder.publish(f"{spec.name}/{job}-{number:08d}.json", lines)
 
     @contextmanager
     def _committing(self, table: str) -> Iterator[None]:
-        if self._successor and self._runs.has(self._successor):
-            raise ConcurrentRunError(f"the run {self._successor} has taken over")
+        if self._next_ticket and self._folder.has(self._next_ticket):
+            raise ConcurrentRunError(f"{self._next_ticket} has taken over from this run")
         yield
         if self._after_commit:
             self._after_commit(table)

@@ -1,12 +1,15 @@
-"""Real media files as input: listing them, and running a decoder or speech model over them.
+"""Encoded media files as input: listing them, and running a decoder or speech model over them.
 
-Codecs and models are not part of this library. They are passed in as picklable callables that
-take a file's bytes, and Spark spreads the files over the executors.
+Codecs and speech models are not part of this library. They are passed in as picklable callables
+that take a file's bytes, and Spark spreads the files over the executors.
 """
 
 import json
-from collections.abc import Callable, Iterator
+import logging
+import math
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,22 +19,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, columns_of, cut_batches, map_partitions, schema_of
-from reelmill.sources.schemas import MEDIA_FILES, ddl
+from reelmill.operators.rows import spread
+from reelmill.sources.schemas import ddl
 
-_TASKS_PER_CORE = 2
+_KEYFRAME_COLUMNS = {
+    "fps": "double",
+    "width": "int",
+    "height": "int",
+    "fault": "string",
+    "indices": "array<bigint>",
+    "pictures": "array<binary>",
+}
 
 
 class Decoded(NamedTuple):
-    """What a file's header claims, and its frames: count x height x width x (blue, green, red)."""
+    """What a file's header claims, and its frames in order, each height x width x 3 bytes.
+
+    The colours are blue, green and red. `frames` may be a generator; only key frames are kept.
+    """
 
     fps: float
     frame_count: int
-    frames: np.ndarray
+    frames: Iterable[np.ndarray]
 
 
 Decoder = Callable[[bytes], Decoded]
-# Returns {"text": ..., "language": ..., "segments": [{"id", "start", "end", "text"}, ...]}.
-Recogniser = Callable[[bytes], dict]
+
+
+class SpeechModel(NamedTuple):
+    """A speech recogniser and the `name` under which its transcripts are stored.
+
+    `recognise` returns a dict with 'text', 'language' and 'segments', a list of dicts with 'id',
+    'start', 'end' and 'text'.
+    """
+
+    name: str
+    recognise: Callable[[bytes], dict]
 
 
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
@@ -56,61 +79,79 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     return map_partitions(numbers, work, "uri string, size_bytes bigint, modified_at timestamp")
 
 
-def decode_files(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """Listed files as rows of `media_files`. One that the decoder fails on is left unreadable."""
-    decoded_columns = {
-        name: kind for name, kind in MEDIA_FILES.columns.items() if name not in files.columns
-    }
+def decode_keyframes(files: DataFrame, decoder: Decoder, interval: float) -> DataFrame:
+    """Open each file and give it the columns of `plans.keyframes.sample_files`.
 
-    def decode(content: bytes) -> dict:
+    A file that is gone, or that the decoder fails on, has the fault 'unreadable'.
+    """
+
+    def sample(uri: str) -> dict:
         try:
-            fps, frame_count, frames = decoder(content)
+            return _keyframes(decoder(_read(uri)), interval)
         except Exception:
-            return dict.fromkeys(decoded_columns)
-        _, height, width, _ = frames.shape
-        header = {"fps": fps, "frame_count": frame_count, "width": width, "height": height}
-        return header | {"pixels": frames.astype(np.uint8).tobytes()}
+            logging.getLogger(__name__).exception("could not decode %s", uri)
+            return {"fault": "unreadable"}
 
-    return _per_file(files, decode, ddl(decoded_columns))
+    listed = files.select("video_id", "uri", "size_bytes", "modified_at")
+    return _per_file(listed, sample, _KEYFRAME_COLUMNS).drop("uri")
 
 
-def recognise_speech(
-    files: DataFrame, recogniser: Recogniser, model_name: str, finished_at: datetime
-) -> DataFrame:
+def recognise_speech(files: DataFrame, model: SpeechModel, finished_at: datetime) -> DataFrame:
     """Files with a `video_id` as rows of `speech_results`, ready for the transcription job.
 
     A failure becomes an error body, which that job then quarantines.
     """
 
-    def recognise(content: bytes) -> dict:
+    def recognise(uri: str) -> dict:
         try:
-            result = recogniser(content)
+            return {"body": json.dumps(model.recognise(_read(uri)))}
         except Exception as error:
-            result = {"error": repr(error)}
-        return {"body": json.dumps(result)}
+            return {"body": json.dumps({"error": repr(error)})}
 
-    return _per_file(files.select("video_id", "uri"), recognise, "body string").select(
-        F.xxhash64("video_id", F.lit(model_name), F.lit(finished_at)).alias("result_id"),
+    return _per_file(files.select("video_id", "uri"), recognise, {"body": "string"}).select(
+        F.xxhash64("video_id", F.lit(model.name), F.lit(finished_at)).alias("result_id"),
         "video_id",
-        F.lit(model_name).alias("model_name"),
+        F.lit(model.name).alias("model_name"),
         F.lit(finished_at).alias("finished_at"),
         "body",
     )
 
 
-def _per_file(files: DataFrame, process: Callable[[bytes], dict], schema: str) -> DataFrame:
-    """Add the columns that `process` gives. A task opens and hands on one file at a time."""
+def _keyframes(video: Decoded, interval: float) -> dict:
+    step = math.floor(video.fps * interval) if math.isfinite(video.fps) else 0
+    if step < 1:
+        return {"fault": "bad_rate"}
+    chosen = islice(video.frames, 0, max(video.frame_count, 0), step)
+    # Each frame is copied at once, because a decoder may reuse its buffer for the next.
+    frames = np.array([np.array(frame, np.uint8) for frame in chosen])
+    if not frames.size:
+        return {"fault": "no_frames"}
+    count, height, width, _ = frames.shape
+    return {
+        "fps": video.fps,
+        "width": width,
+        "height": height,
+        "indices": np.arange(count) * step,
+        "pictures": [frame.tobytes() for frame in frames.reshape(count, height * width * 3)],
+    }
+
+
+def _per_file(files: DataFrame, process: Callable[[str], dict], added: dict[str, str]) -> DataFrame:
+    """Add the columns that `process` gives for each `uri`. A task holds one file at a time."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for file in cut_batches(batches, 1):
-            system, path = _locate(file["uri"][0].as_py())
-            with system.open_input_file(path) as opened:
-                found = process(opened.readall())
-            yield columns_of(file) | {name: [value] for name, value in found.items()}
-
-    # The rows are tiny and the work on each is large, so their size must not decide the tasks.
-    spread = files.repartition(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
-    return map_partitions(spread, work, f"{schema_of(files, *files.columns)}, {schema}")
+            found = process(file["uri"][0].as_py())
+            yield columns_of(file) | {name: [found.get(name)] for name in added}
+
+    extended = f"{schema_of(files, *files.columns)}, {ddl(added)}"
+    return map_partitions(spread(files, "uri"), work, extended)
+
+
+def _read(uri: str) -> bytes:
+    system, path = _locate(uri)
+    with system.open_input_file(path) as opened:
+        return opened.readall()
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_values import as_array, as_text, at, object_type, parse_json
+from reelmill.functions.json_values import as_array, as_text, at_path, object_type, parse_json
 from reelmill.operators.ordered import with_running_total
 from reelmill.operators.rows import evaluate_once, last_per_key, top_per_key
 
@@ -19,8 +19,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     def read_item(item: Column, place: Column) -> Column:
         return F.struct(
             place.alias("place"),
-            as_text(at(item, ".contentDetails.videoId")).alias("video_id"),
-            as_text(at(item, ".snippet.title")).alias("title"),
+            as_text(at_path(item, ".contentDetails.videoId")).alias("video_id"),
+            as_text(at_path(item, ".snippet.title")).alias("title"),
         )
 
     def complete(item: Column) -> Column:

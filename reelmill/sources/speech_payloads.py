@@ -62,7 +62,7 @@ def parse_results(results: DataFrame) -> DataFrame:
         (full_text.isNotNull() & lang.isNotNull() & is_readable()).alias("valid"),
         full_text.alias("full_text"),
         lang.alias("lang"),
-        F.to_json("_body.segments").alias("segments"),
+        F.from_json("body", "segments string")["segments"].alias("segments"),
         "speech",
     )
 

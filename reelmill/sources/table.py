@@ -1,8 +1,10 @@
-"""Keyed tables on Parquet, with writes that happen whole or not at all.
+"""Upserts into Parquet tables that happen whole or not at all.
 
-Plain Parquet has no MERGE. So every write is a join whose result goes into a new folder, a layer,
-and then a small numbered file lists the layers that make up the table. A write costs what its
-batch costs, readers never see half of it, and no file is ever changed or removed.
+Spark has no MERGE for plain Parquet, and overwriting a folder that is being read loses it. So an
+upsert here is a join of the batch with the table, written into a new folder: a layer. A small
+numbered file then lists the layers that make up the table, and reading it is a union of the layers
+less the keys that newer ones replace. A write stores only its batch, readers never see half of it,
+and no file is ever changed or removed.
 """
 
 import json
@@ -10,19 +12,25 @@ import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.errors import ConcurrentRunError
-from reelmill.operators.rows import union
-from reelmill.session import checkpoint
+from reelmill.operators.rows import semi_join, union
+from reelmill.session import checkpoint_and_measure
 from reelmill.sources.files import Folder
 from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
 
+# With this many layers, the next write first merges the newest ones.
 MAX_LAYERS = 16
+# Keys are broadcast only when their measured size is at most this.
 BROADCAST_KEY_BYTES = 64 << 20
-LARGE_TABLE_BYTES = 4 << 30
+# Above this size it pays to measure a batch first, in order to spare the table a shuffle.
+LARGE_TABLE_BYTES = 1 << 30
+# How often a write is merged anew because another writer committed in the meantime.
+COMMIT_ATTEMPTS = 4
 
 _VERSION_FILE = "version-{:08d}.json"
 _KEY_OVERHEAD_BYTES = 32
@@ -30,7 +38,7 @@ _KEY_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class Layer:
-    """One Parquet folder of a table. `shadow_bytes` is the size of the keys that it supersedes."""
+    """One Parquet folder of a table. `shadow_bytes` is the size of the keys that it replaces."""
 
     path: str
     size_bytes: int
@@ -38,16 +46,17 @@ class Layer:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, shadow_bytes: int = 0) -> "Layer":
+        """Describe an existing Parquet file or folder."""
         folder = Folder(spark, path)
         return cls(folder.qualified_path(), folder.size_bytes(), shadow_bytes)
 
 
 @dataclass(frozen=True)
 class Written:
-    """What a write stored: its `rows`, and how many were new and how many replaced others."""
+    """What a write stored: how many rows were new and how many replaced stored ones."""
 
+    table: "Table"
     layer: Layer
-    rows: DataFrame
     inserted: int
     replaced: int
 
@@ -55,6 +64,11 @@ class Written:
     def count(self) -> int:
         return self.inserted + self.replaced
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of this write alone, read back from their files."""
+        return self.table.scan(self.layer).drop("_replaces")
+
 
 def stored(name: str) -> Column:
     """In an upsert's expressions, the stored row's value of a column; null for a new key."""
@@ -98,28 +112,35 @@ class Table:
         """The number of commits so far."""
         return self._folder.last_number(_VERSION_FILE)
 
-    def layers(self) -> list[Layer]:
-        return self._head()[1]
+    def layers(self, version: int | None = None) -> list[Layer]:
+        """The layers of a version, by default the last, oldest first."""
+        version = self.version() if version is None else version
+        if not version:
+            return []
+        listing = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
+        return [Layer(**layer) for layer in listing["layers"]]
 
     def create(self, layers: Sequence[Layer] = ()) -> bool:
         """Create the table unless it exists: empty, or on top of existing files, uncopied."""
-        if self.exists():
-            return False
-        self._publish(1, layers)
-        return True
+        return not self.exists() and self._publish(1, layers)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
-        return self._current(self.layers()).select(*self.spec.stored_columns)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at a `version`. Later writes do not change the result."""
+        return self._live_rows(self.layers(version)).drop("_replaces", "_layer")
 
     def read_labelled(self, written: Written, replaced: str = "updated") -> DataFrame:
-        """The table with `change`, which tells what a write did to each row."""
+        """The table with `change`: whether a write 'inserted', `replaced` or 'kept' each row."""
         layers = self.layers()
         place = layers.index(written.layer) if written.layer in layers else -1
         change = F.when(F.col("_layer") != place, "kept").when(F.col("_replaces"), replaced)
-        rows = self._current(layers)
+        rows = self._live_rows(layers)
         return rows.select(*self.spec.columns, change.otherwise("inserted").alias("change"))
 
+    def scan(self, layer: Layer) -> DataFrame:
+        """All rows of one layer. `_replaces` tells whether an older layer has the row's key."""
+        schema = ddl(self.spec.stored_columns | {"_replaces": "boolean"})
+        return self.spark.read.schema(schema).parquet(layer.path)
+
     def upsert(
         self,
         batch: DataFrame,
@@ -145,112 +166,114 @@ class Table:
     def replace(self, rows: DataFrame) -> Written:
         """Make `rows` the whole table. Columns that they lack are null."""
         version = self.version()
-        written = self._write(self._matched(rows, self._current([])))
+        written = self._write(self._matched(rows, self._live_rows([])))
         with self._committing(self.spec.name):
-            self._publish(version + 1, [written.layer])
+            if not self._publish(version + 1, [written.layer]):
+                raise ConcurrentRunError(f"{self.spec.name} changed while it was being replaced")
         return written
 
     def _merge(
         self, batch: DataFrame, wanted: Column, combine: dict[str, Column] | None = None
     ) -> Written:
-        version, layers = self._head()
-        layers = self._folded(layers)
-        current = self._current(layers)
-        if sum(layer.size_bytes for layer in layers) > LARGE_TABLE_BYTES:
-            # A small batch picks its rows out of a large table without shuffling the table.
-            batch = checkpoint(batch)
-            if (batch.agg(F.sum(self._key_bytes())).first()[0] or 0) <= BROADCAST_KEY_BYTES:
-                current = current.join(F.broadcast(batch.select(self._key)), self._key, "left_semi")
-        merged = self._matched(batch, current).where(wanted).withColumns(combine or {})
-        written = self._write(merged)
-        with self._committing(self.spec.name):
-            if written.count:
-                self._publish(version + 1, [*layers, written.layer])
-        return written
+        """Join the batch with the last version and commit the `wanted` rows as the next one."""
+        for _ in range(COMMIT_ATTEMPTS):
+            version = self.version()
+            layers = self._compacted(self.layers(version))
+            current = self._live_rows(layers)
+            if sum(layer.size_bytes for layer in layers) > LARGE_TABLE_BYTES:
+                batch, current = self._narrowed(batch, current)
+            merged = self._matched(batch, current).where(wanted)
+            written = self._write(merged.withColumns(combine) if combine else merged)
+            with self._committing(self.spec.name):
+                if not written.count or self._publish(version + 1, [*layers, written.layer]):
+                    return written
+        raise ConcurrentRunError(f"other runs keep writing to {self.spec.name} first")
+
+    def _narrowed(self, batch: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cut a large table down to the rows that a batch can meet, before any shuffle.
+
+        The range of the batch's keys lets scans skip files where keys rise over time, as days and
+        log ids do. Few keys are also broadcast, and then filter the rest exactly.
+        """
+        leading = F.col(self._key[0])
+        batch, keys = checkpoint_and_measure(
+            batch, low=F.min(leading), high=F.max(leading), size=F.sum(self._key_bytes())
+        )
+        current = current.where(leading.between(F.lit(keys["low"]), F.lit(keys["high"])))
+        if (keys["size"] or 0) <= BROADCAST_KEY_BYTES:
+            current = semi_join(current, F.broadcast(batch.select(self._key)))
+        return batch, current
 
     def _matched(self, batch: DataFrame, current: DataFrame) -> DataFrame:
         """The batch, completed from the stored rows that it meets and flagged `_replaces`."""
-        values = [name for name in self.spec.stored_columns if name not in self._key]
-        old = current.select(
-            *self._key,
-            *(F.col(name).alias(f"_stored_{name}") for name in self.spec.stored_columns),
-            F.lit(True).alias("_replaces"),
-        )
-        columns = {name: stored(name) for name in values if name not in batch.columns}
-        columns["_replaces"] = F.col("_replaces").isNotNull()
-        for name in self._key:
-            columns[name] = _required(name, F.col(name).isNotNull(), f"the key {name} is null")
-        if isinstance(self.spec, CollectionSpec) and "vector" in batch.columns:
-            rule = f"vectors of {self.spec.name} have {self.spec.size} numbers"
-            columns["vector"] = _required("vector", F.size("vector") == self.spec.size, rule)
-        return batch.join(old, self._key, "left").withColumns(columns)
-
-    def _current(self, layers: list[Layer]) -> DataFrame:
-        """The rows that no later layer supersedes, each with the place of its `_layer`."""
+        names, given = self.spec.stored_columns, batch.columns
+        old = current.selectExpr(*self._key, *(f"`{name}` as `_stored_{name}`" for name in names))
+        kept = (f"`_stored_{name}` as `{name}`" for name in names if name not in given)
+        replaces = f"`_stored_{self._key[0]}` is not null as _replaces"
+        return batch.join(old, self._key, "left").selectExpr("*", *kept, replaces)
+
+    def _live_rows(self, layers: list[Layer]) -> DataFrame:
+        """The rows that no later layer replaces, each with the place of its `_layer`."""
         if not layers:
             types = self.spec.stored_columns | {"_replaces": "boolean", "_layer": "int"}
-            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in types.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        scans = [self._scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+            nulls = ", ".join(f"cast(null as {kind}) as `{name}`" for name, kind in types.items())
+            return self.spark.sql(f"select {nulls} limit 0")
+        scans = [self.scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         shadowing = [n for n, layer in enumerate(layers) if n and layer.shadow_bytes]
         if not shadowing:
             return union(scans)
         newer = union([scans[n] for n in shadowing]).where("_replaces")
-        newer = newer.select(*(F.col(name).alias(f"_new{name}") for name in [*self._key, "_layer"]))
+        newer = newer.selectExpr(*(f"`{name}` as `_new{name}`" for name in [*self._key, "_layer"]))
         if sum(layers[n].shadow_bytes for n in shadowing) <= BROADCAST_KEY_BYTES:
             newer = F.broadcast(newer)
-        superseded = [F.col(name) == F.col(f"_new{name}") for name in self._key]
-        superseded.append(F.col("_layer") < F.col("_new_layer"))
-        older = union(scans[: shadowing[-1]]).join(newer, superseded, "left_anti")
+        same_key = " and ".join(f"`{name}` = `_new{name}`" for name in self._key)
+        replaced = F.expr(f"{same_key} and _layer < _new_layer")
+        older = union(scans[: shadowing[-1]]).join(newer, replaced, "left_anti")
         return union([older, *scans[shadowing[-1] :]])
 
-    def _folded(self, layers: list[Layer]) -> list[Layer]:
+    def _compacted(self, layers: list[Layer]) -> list[Layer]:
         """Merge the newest layers once there are too many. Large old layers are left alone."""
         if len(layers) < MAX_LAYERS:
             return layers
         sizes = [layer.size_bytes for layer in layers]
         outgrown = (n for n in range(len(layers) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
         start = next(outgrown, len(layers) - 2)
-        return [*layers[:start], self._write(self._current(layers[start:])).layer]
+        return [*layers[:start], self._write(self._live_rows(layers[start:])).layer]
 
     def _write(self, rows: DataFrame) -> Written:
+        """Write a new layer, counting its rows on the way. It is not yet part of the table."""
         path = f"{self._folder.path}/rows-{uuid.uuid4().hex}"
-        typed = (f"cast(`{name}` as {kind})" for name, kind in self.spec.stored_columns.items())
-        rows = rows.selectExpr(*typed, "_replaces")
-        if self.spec.clustered_by:
-            clustering = self.spec.clustered_by
+        rows = rows.selectExpr(*map(self._checked, self.spec.stored_columns), "_replaces")
+        if clustering := self.spec.clustered_by:
             rows = rows.hint("rebalance", *clustering).sortWithinPartitions(*clustering)
-        seen = Observation()
+        seen, replaces = Observation(), F.col("_replaces")
         rows.observe(
             seen,
-            F.count_if(~F.col("_replaces")).alias("inserted"),
-            F.count_if("_replaces").alias("replaced"),
-            F.sum(F.when(F.col("_replaces"), self._key_bytes())).alias("shadow_bytes"),
+            F.count_if(~replaces).alias("inserted"),
+            F.count_if(replaces).alias("replaced"),
+            F.sum(F.when(replaces, self._key_bytes())).alias("shadow_bytes"),
         ).write.parquet(path)
         counts = seen.get
         layer = Layer.at(self.spark, path, counts["shadow_bytes"] or 0)
-        rows = self._scan(layer).drop("_replaces")
-        return Written(layer, rows, counts["inserted"], counts["replaced"])
+        return Written(self, layer, counts["inserted"], counts["replaced"])
+
+    def _checked(self, name: str) -> str:
+        """SQL for a column in its declared type. A null key or mis-sized vector fails the write."""
+        value = f"cast(`{name}` as {self.spec.stored_columns[name]})"
+        if name in self._key:
+            holds, rule = f"`{name}` is not null", f"the key {name} is null"
+        elif name == "vector" and isinstance(self.spec, CollectionSpec):
+            holds = f"size(vector) = {self.spec.size}"
+            rule = f"vectors of {self.spec.name} have {self.spec.size} numbers"
+        else:
+            return f"{value} as `{name}`"
+        return f"if({holds}, {value}, raise_error('refused a row: {rule}')) as `{name}`"
 
     def _key_bytes(self) -> Column:
-        return F.octet_length(F.concat_ws("", *self._key)) + _KEY_OVERHEAD_BYTES
-
-    def _scan(self, layer: Layer) -> DataFrame:
-        schema = ddl(self.spec.stored_columns | {"_replaces": "boolean"})
-        return self.spark.read.schema(schema).parquet(layer.path)
+        joined = ", ".join(f"string(`{name}`)" for name in self._key)
+        return F.expr(f"octet_length(concat({joined})) + {_KEY_OVERHEAD_BYTES}")
 
-    def _head(self) -> tuple[int, list[Layer]]:
-        version = self.version()
-        if not version:
-            return 0, []
-        listed = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
-        return version, [Layer(**layer) for layer in listed["layers"]]
-
-    def _publish(self, version: int, layers: Sequence[Layer]) -> None:
+    def _publish(self, version: int, layers: Sequence[Layer]) -> bool:
+        """Commit a version. False if another writer has taken its number."""
         listing = {"table": asdict(self.spec), "layers": [asdict(layer) for layer in layers]}
-        if not self._folder.publish(_VERSION_FILE.format(version), json.dumps(listing, indent=1)):
-            raise ConcurrentRunError(f"another run wrote to {self.spec.name} first")
-
-
-def _required(name: str, holds: Column, rule: str) -> Column:
-    return F.when(holds, F.col(name)).otherwise(F.raise_error(f"refused a row: {rule}"))
+        return self._folder.publish(_VERSION_FILE.format(version), json.dumps(listing, indent=1))

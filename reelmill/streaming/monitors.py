@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.functions.locations import MediaFolder
 from reelmill.functions.scalars import seconds_between, utc_date
-from reelmill.operators.rows import look_up, only_keys, settle, union
+from reelmill.operators.rows import Counted, counted, look_up, semi_join, union
 from reelmill.operators.search import in_request_blocks, score_pairs
-from reelmill.plans.search import asking, in_channel
+from reelmill.plans.search import in_channel, request_vectors
 from reelmill.plans.storage import direct_video_files
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint_and_measure, in_parallel
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES, TableSpec
 from reelmill.sources.table import stored
@@ -74,33 +74,37 @@ FILE_MATCHES = TableSpec(
 
 def follow_daily_views(corpus: Corpus, infos: DataFrame) -> DataStreamWriter:
     """Keep one row per day and channel. A batch recomputes just the rows that it touches."""
-    group = list(DAILY_VIEWS.key)
 
     def merge(batch: DataFrame, _: int) -> None:
-        fetches = checkpoint(batch.distinct())
+        fetches, found = checkpoint_and_measure(
+            batch.distinct(), count=F.count("*"), first_day=F.min("fetch_day")
+        )
         seen = corpus.table(SEEN_FETCHES)
         seen.insert(fetches)
-        touched = settle(fetches.select(group).distinct())
-        first_day = touched.agg(F.min("fetch_day")).first()[0]
         # The filter lets the scan skip the files of earlier days.
-        recent = only_keys(seen.read().where(F.col("fetch_day") >= F.lit(first_day)), touched)
-        per_video = recent.groupBy(*group, "video_id").agg(
-            F.count("*").alias("snapshots"),
-            F.max("view_count").alias("views"),
-            F.max("fetched_at").alias("fetched_at"),
-        )
-        summary = per_video.groupBy(group).agg(
-            F.sum("snapshots").alias("snapshots"),
-            F.count("*").alias("videos"),
-            F.sum("views").alias("peak_views"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
-        corpus.table(DAILY_VIEWS).upsert(summary)
+        recent = seen.read().where(F.col("fetch_day") >= F.lit(found["first_day"]))
+        touched = Counted(fetches, found["count"]).keys(*DAILY_VIEWS.key)
+        corpus.table(DAILY_VIEWS).upsert(_daily_views(semi_join(recent, touched)))
 
     dated = valid_videos(infos).withColumn("fetch_day", utc_date("fetched_at"))
     return each_batch(corpus, DAILY_VIEWS.name, dated.select(*SEEN_FETCHES.columns), merge)
 
 
+def _daily_views(fetches: DataFrame) -> DataFrame:
+    """Distinct fetches summed up per day and channel, each video at its peak of that day."""
+    per_video = fetches.groupBy(*DAILY_VIEWS.key, "video_id").agg(
+        F.count("*").alias("snapshots"),
+        F.max("view_count").alias("views"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    return per_video.groupBy(*DAILY_VIEWS.key).agg(
+        F.sum("snapshots").alias("snapshots"),
+        F.count("*").alias("videos"),
+        F.sum("views").alias("peak_views"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+
+
 def follow_alerts(
     corpus: Corpus, frames: DataFrame, requests: DataFrame, least: float = ALERT_COSINE
 ) -> DataStreamWriter:
@@ -120,7 +124,7 @@ def follow_alerts(
 
             return score_pairs(points, block, FRAMES.size, matching)
 
-        matches = in_request_blocks(asking(requests, FRAMES, "channel_id"), answer)
+        matches = in_request_blocks(request_vectors(requests, FRAMES, "channel_id"), answer)
         alerts = matches.groupBy(*ALERTS.key).agg(
             F.count("*").alias("frames"),
             F.max("score").alias("score"),
@@ -143,23 +147,23 @@ def follow_alerts(
 def follow_transcription(
     corpus: Corpus, media: DataFrame, results: DataFrame, folder: MediaFolder
 ) -> DataStreamWriter:
-    """Match each stored file with its first speech result in time. Either may arrive first."""
+    """Match each stored file with its first speech result in time. Either may arrive first.
+
+    A batch matches the videos that it mentions anew, from its own rows and the remembered ones.
+    """
 
     def merge(batch: DataFrame, _: int) -> None:
-        events = checkpoint(batch.distinct())
+        events = counted(batch.distinct())
         seen, matches = corpus.table(SEEN_RESULTS), corpus.table(FILE_MATCHES)
-        seen.insert(events.dropna(subset="result_id").select(*SEEN_RESULTS.columns))
-        touched = settle(events.select("video_id").distinct())
-        saves = union([events, only_keys(matches.read(), touched)]).dropna(subset="saved_at")
-        files = saves.groupBy("video_id").agg(F.max("saved_at").alias("saved_at"))
-        lag = seconds_between("saved_at", "finished_at")
-        earliest = (
-            look_up(only_keys(seen.read(), touched), files, ["video_id"], "inner")
-            .where(lag.between(0, TRANSCRIPTION_DEADLINE.total_seconds()))
-            .groupBy("video_id")
-            .agg(F.min(F.struct(lag.alias("lag_seconds"), "result_id")).alias("match"))
+        touched = events.keys("video_id")
+        arrived = events.rows.dropna(subset="result_id").select(*SEEN_RESULTS.columns)
+        saves = union([events.rows, semi_join(matches.read(), touched)]).dropna(subset="saved_at")
+        known = union([arrived, semi_join(seen.read(), touched)])
+        in_parallel(
+            corpus.spark,
+            lambda: matches.upsert(_first_in_time(saves, known)),
+            lambda: seen.insert(arrived),
         )
-        matches.upsert(files.join(earliest, "video_id", "left").select(*files.columns, "match.*"))
 
     saved = direct_video_files(media, folder).select(
         "video_id", F.col("modified_at").alias("saved_at")
@@ -168,6 +172,19 @@ def follow_transcription(
     return each_batch(corpus, FILE_MATCHES.name, events, merge)
 
 
+def _first_in_time(saves: DataFrame, results: DataFrame) -> DataFrame:
+    """Each video's last save with the earliest result within the deadline after it, if any."""
+    files = saves.groupBy("video_id").agg(F.max("saved_at").alias("saved_at"))
+    lag = seconds_between("saved_at", "finished_at")
+    earliest = (
+        look_up(results, files, ["video_id"], "inner")
+        .where(lag.between(0, TRANSCRIPTION_DEADLINE.total_seconds()))
+        .groupBy("video_id")
+        .agg(F.min(F.struct(lag.alias("lag_seconds"), "result_id")).alias("match"))
+    )
+    return files.join(earliest, "video_id", "left").select(*files.columns, "match.*")
+
+
 def transcription_status(corpus: Corpus, now: datetime) -> DataFrame:
     """The matched files, each 'matched', still 'waiting' at `now`, or overdue: 'unmatched'."""
     status = (

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.jobs import frames, transcribe
 from reelmill.operators.embedding import ImageEncoder, TextEncoder
-from reelmill.operators.rows import only_keys, settle
+from reelmill.operators.rows import counted, last_per_key, semi_join
 from reelmill.plans import keyframes, queues
 from reelmill.plans.speech import judge_results
 from reelmill.plans.storage import direct_video_files
-from reelmill.session import checkpoint
+from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
 from reelmill.sources.schemas import SPEECH_RESULTS, TableSpec
@@ -43,15 +43,16 @@ def follow_speech(
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        parsed = checkpoint(parse_results(batch.distinct()))
-        touched = settle(parsed.select("video_id"))
-        transcripts = only_keys(corpus.transcripts.read(), touched)
-        judged = judge_results(parsed, only_keys(corpus.videos.read(), touched), transcripts)
+        parsed = counted(parse_results(batch.distinct()))
+        touched = parsed.keys("video_id")
+        transcripts = semi_join(corpus.transcripts.read(), touched)
+        judged = judge_results(parsed.rows, semi_join(corpus.videos.read(), touched), transcripts)
         # A result that is itself the stored transcript was delivered again, not refused.
         judged = checkpoint(judged.join(transcripts, ["video_id", "result_id"], "left_anti"))
         refusal = F.nullif("outcome", F.lit("inserted"))
-        corpus.quarantine(rejects(judged, SPEECH_RESULTS, refusal))
-        transcribe.store_transcripts(corpus, judged.where(refusal.isNull()), settings(), encoder)
+        accepted = judged.where(refusal.isNull())
+        rejected = rejects(judged, SPEECH_RESULTS, refusal)
+        transcribe.store_transcripts(corpus, accepted, rejected, settings(), encoder)
 
     return each_batch(corpus, "speech", results, merge)
 
@@ -69,12 +70,19 @@ def follow_media(
 
     def merge(batch: DataFrame, _: int) -> None:
         now = settings()
-        sampled = checkpoint(keyframes.sample_files(direct_video_files(batch, now.media), now))
-        videos = only_keys(corpus.videos.read(), settle(sampled.select("video_id")))
+        landed = keyframes.sample_files(direct_video_files(batch, now.media), now)
+        # A file that lands twice within one batch counts once, in its newest state.
+        files = counted(last_per_key(landed, ["video_id"], ["modified_at"]))
+        sampled = files.rows
+        videos = semi_join(corpus.videos.read(), files.narrow("video_id"))
         videos = checkpoint(videos.select("video_id", "channel_id", "frames_processed_at"))
-        points = frames.store_points(corpus, queues.without_frames(videos), sampled, encoder).rows
-        corpus.table(FILE_OUTCOMES).upsert(
-            _outcomes(sampled, videos, points), replace_if=F.col("outcome") != "already_done"
+        queue = queues.without_frames(videos)
+        points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder)).rows
+        outcomes, is_news = _outcomes(sampled, videos, points), F.col("outcome") != "already_done"
+        in_parallel(
+            corpus.spark,
+            lambda: corpus.table(FILE_OUTCOMES).upsert(outcomes, replace_if=is_news),
+            lambda: frames.record_skipped(corpus, queue, sampled, points),
         )
         frames.stamp_videos(corpus, points, now)
 

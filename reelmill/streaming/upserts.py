@@ -8,6 +8,7 @@ from reelmill.jobs.screening import record_fault, screen
 from reelmill.jobs.videos import upsert_videos
 from reelmill.operators.rows import last_per_key
 from reelmill.plans.ingestion import channel_rows, video_rows
+from reelmill.session import in_parallel
 from reelmill.sources.channel_payloads import parse_channels
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CHANNEL_RESPONSES, VIDEO_INFOS
@@ -26,10 +27,14 @@ def follow_videos(corpus: Corpus, infos: DataFrame) -> DataStreamWriter:
     order = ["ingested_at", "fetch_id"]
 
     def merge(batch: DataFrame, _: int) -> None:
-        parsed = screen(corpus, batch, VIDEO_INFOS, record_fault()).rows
+        parsed, rejected = screen(batch, VIDEO_INFOS, record_fault())
         rows = video_rows(parsed.where("valid"), F.col("fetched_at"), F.lit(None).cast("string"))
         newest = last_per_key(rows, ["video_id"], order)
-        upsert_videos(corpus, newest, keep_uri=True, replace_if=_newer(order))
+        in_parallel(
+            corpus.spark,
+            lambda: upsert_videos(corpus, newest, keep_uri=True, replace_if=_newer(order)),
+            lambda: corpus.quarantine(rejected),
+        )
 
     return each_batch(corpus, "videos", parse_videos(infos), merge)
 
@@ -39,8 +44,13 @@ def follow_channels(corpus: Corpus, responses: DataFrame) -> DataStreamWriter:
     order = ["ingested_at", "response_id"]
 
     def merge(batch: DataFrame, _: int) -> None:
-        parsed = screen(corpus, batch, CHANNEL_RESPONSES, record_fault()).rows
+        parsed, rejected = screen(batch, CHANNEL_RESPONSES, record_fault())
         rows = channel_rows(parsed.where("valid"), F.col("fetched_at"))
-        corpus.channels.upsert(last_per_key(rows, ["id"], order), replace_if=_newer(order))
+        newest = last_per_key(rows, ["id"], order)
+        in_parallel(
+            corpus.spark,
+            lambda: corpus.channels.upsert(newest, replace_if=_newer(order)),
+            lambda: corpus.quarantine(rejected),
+        )
 
     return each_batch(corpus, "channels", parse_channels(responses), merge)

@@ -1,6 +1,7 @@
 import shutil
 
-from reelmill.cli import main, query_functions
+from reelmill.cli import main
+from reelmill.queries.catalog import query_functions
 from reelmill.sources.corpus import Corpus
 from tests.building import NOW, fetch, media_file, page, response, result, values, write_snapshot
 
@@ -29,6 +30,9 @@ def test_a_corpus_is_built_followed_and_queried_from_the_command_line(spark, tmp
     assert values(corpus.videos.read(), "video_id", "frames_processed_at") == [("v1", NOW)]
     main(["show", "deletions", "--corpus", folder])
     assert "data/videos/v1.mp4" in capsys.readouterr().out
+    main(["search", "w1", "--hits", "1", "--corpus", folder])
+    hits = capsys.readouterr().out
+    assert "title of v1" in hits and "w1 w1" in hits and "w0" not in hits
 
     (tmp_path / "landing" / "video_infos").mkdir(parents=True)
     shutil.copy(f"{inputs}/video_infos.parquet", tmp_path / "landing" / "video_infos")

@@ -1,6 +1,7 @@
 """What the jobs write besides their results, and how they behave when stopped or run again."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from reelmill.errors import ConcurrentRunError, DataError
 from reelmill.jobs import frames, ingest, refresh, setup, transcribe, videos
 from reelmill.plans.audits import require_sound_keys
 from reelmill.queries.defaults import SETTINGS
+from reelmill.session import in_parallel
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import MEDIA_FILES, STORES, VIDEOS
 from reelmill.sources.snapshot import Snapshot
@@ -157,6 +159,20 @@ def test_a_newer_run_takes_the_turn_of_an_older_one(spark, corpus):
     assert values(corpus.videos.read(), "video_id") == ["v1"]
 
 
+def test_different_jobs_may_overlap_on_one_corpus(spark, data, branch):
+    def run(job: str) -> None:
+        refresh.refresh(Corpus(spark, branch.path), data, SETTINGS, [job])
+
+    branch.videos.insert(table(spark, VIDEOS, [{"video_id": "kept"}, {"video_id": "lost"}]))
+    in_parallel(spark, *(partial(run, job) for job in refresh.JOBS))
+    shown = values(branch.videos.read(), "video_id", "title", "frames_processed_at")
+    assert ("kept", "title of kept", NOW) in shown
+    assert {"handle_list", "speech_results", "video_metadata"} < set(
+        values(branch.read("quarantine"), "source")
+    )
+    assert set(values(branch.run_counts(), "job")) == set(refresh.JOBS)
+
+
 def test_the_cap_can_be_lifted_and_stored_uris_kept(data, branch, refreshed):
     assert ("done", "") in values(refreshed.videos.read(), "video_id", "storage_uri")
     settings = replace(SETTINGS, max_duration=0, keep_storage_uri=True)
@@ -246,7 +262,7 @@ def test_an_encoder_of_the_wrong_size_fails_the_job(spark, data, corpus, job):
 
     corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "kept"}]))
     with pytest.raises(PySparkException, match="got the shape"):
-        refresh.refresh(corpus, data, SETTINGS, [job], None, encode, encode)
+        refresh.refresh(corpus, data, SETTINGS, [job], models=refresh.Models(encode, encode))
     assert set(versions(corpus).values()) == {1}
 
 

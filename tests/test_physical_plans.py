@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.cli import query_functions
 from reelmill.operators.rows import look_up
+from reelmill.queries.catalog import query_functions
 
 
 @pytest.fixture

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.cli import query_functions
 from reelmill.models.index import CellIndex
 from reelmill.operators import neighbours, tiles
 from reelmill.operators import search as exact_search
 from reelmill.queries import search, vectors
+from reelmill.queries.catalog import query_functions
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
 from reelmill.sources.snapshot import Snapshot
 from tests import awkward, exact

@@ -1,3 +1,4 @@
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -5,14 +6,15 @@ import pytest
 
 from reelmill.functions.locations import MediaFolder
 from reelmill.jobs import frames, transcribe
+from reelmill.plans.keyframes import sample_files
 from reelmill.plans.storage import video_files
 from reelmill.settings import Settings
 from reelmill.sources import handles, media
 from reelmill.sources.archive import Archive
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import HANDLE_LIST, VIDEO_INFOS, VIDEOS
+from reelmill.sources.schemas import HANDLE_LIST, MEDIA_FILES, TRANSCRIPTS, VIDEO_INFOS, VIDEOS
 from reelmill.sources.snapshot import Snapshot
-from tests.building import NOW, ago, fetch, segments, table, values
+from tests.building import NOW, ago, fetch, media_file, segments, table, values
 from tests.comparing import assert_same_rows
 
 
@@ -85,21 +87,57 @@ def test_real_files_are_listed_decoded_and_embedded(spark, corpus, store):
 
     files = media.list_files(spark, store.path)
     assert values(files, "uri", "size_bytes") == [
-        (f"{store.path}/_good.mp4", 48), (f"{store.path}/bad.mp4", 1)
+        (f"{store.path}/_good.mp4", 48),
+        (f"{store.path}/bad.mp4", 1),
     ]
-    points = frames.extract_frames(corpus, media.decode_files(files, decode), Settings(media=store))
+    points = frames.extract_frames(corpus, files, Settings(media=store), decoder=decode)
     assert values(points.rows, "video_id", "timestamp_sec") == [("_good", 0.0), ("_good", 3.0)]
     assert values(corpus.read("quarantine"), "record_id", "reason") == [("bad", "unreadable")]
 
 
+def test_decoding_files_gives_the_same_key_frames_as_cutting_landed_pixels(spark, tmp_path):
+    def decode(content: bytes) -> media.Decoded:
+        pictures = np.frombuffer(content[16:], np.uint8).reshape(-1, 2, 2, 3)
+        return media.Decoded(*struct.unpack("dq", content[:16]), iter(pictures))
+
+    headers = [(1.0, 10), (1.0, 4), (1.0, 99), (0.7, 10), (0.2, 10), (np.nan, 10), (1.0, -1)]
+    rows = [
+        media_file(frames=10, uri=f"{tmp_path}/{n}.mp4", fps=fps, frame_count=claimed)
+        for n, (fps, claimed) in enumerate(headers)
+    ]
+    for row, header in zip(rows, headers):
+        Path(row["uri"]).write_bytes(struct.pack("dq", *header) + row["pixels"])
+    files, settings = table(spark, MEDIA_FILES, rows), Settings(media=MediaFolder(str(tmp_path)))
+    decoded = media.decode_keyframes(video_files(files, settings.media), decode, 3.0)
+    shown = ["video_id", "fault", "indices", "pictures"]
+    assert values(decoded, *shown) == values(sample_files(files, settings), *shown)
+
+
+def test_models_open_each_queued_file_once_and_no_other(spark, corpus, store, tmp_path):
+    def note(content: bytes) -> None:
+        with (tmp_path / "opened").open("a") as log:
+            log.write(f"{len(content)} ")
+
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "bad", "frames_processed_at": NOW}]))
+    corpus.transcripts.upsert(table(spark, TRANSCRIPTS, [{"video_id": "bad"}]))
+    files = media.list_files(spark, store.path)
+    settings = Settings(media=store, delete_after_processing=True)
+    results = transcribe.recognise_queue(corpus, files, media.SpeechModel("deaf", note), settings)
+    transcribe.transcribe(corpus, results, settings)
+    frames.extract_frames(corpus, files, settings, decoder=note)
+    assert (tmp_path / "opened").read_text() == "48 48 "
+
+
 def test_a_speech_model_feeds_the_transcription_job(spark, corpus, store):
     spoken = segments(3)
 
     def recognise(content: bytes) -> dict:
         return {"text": f"byte {content[5]}", "language": "en", "segments": spoken}
 
-    files = video_files(media.list_files(spark, store.path), store)
-    transcribe.transcribe(corpus, media.recognise_speech(files, recognise, "tiny", NOW), Settings())
+    files, settings = media.list_files(spark, store.path), Settings(media=store)
+    model = media.SpeechModel("tiny", recognise)
+    results = transcribe.recognise_queue(corpus, files, model, settings)
+    transcribe.transcribe(corpus, results, settings)
     found = values(corpus.transcripts.read(), "video_id", "full_text", "model_name")
     assert found == [("_good", "byte 5", "tiny")]
     assert "IndexError" in values(corpus.read("quarantine"), "body")[0]

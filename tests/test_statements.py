@@ -1,9 +1,12 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelmill.cli import query_functions
+from reelmill.queries.catalog import query_functions
 from reelmill.queries.statements import statement_names
 from tests import awkward
 from tests.building import write_snapshot
@@ -24,43 +27,61 @@ STATED_WITHOUT_VECTORS = {
 
 
 @pytest.fixture(scope="module")
-def awkward_rows(spark, tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def folders(spark, small, tmp_path_factory) -> dict[str, str]:
+    return {
+        "small": small,
+        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def no_rows(spark, tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("empty"))
+def result_of(request, spark, folders):
+    """The rows of a query on a snapshot.
+
+    One query on so few rows keeps a single core busy, so the selected ones run ahead in a pool.
+    The awkward rows are read in a session whose time zone is not UTC.
+    """
+    western = spark.newSession()
+    western.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
 
+    def run(name: str, snapshot: str) -> pa.Table:
+        session = western if snapshot == "awkward" else spark
+        return QUERIES[name](session, folders[snapshot]).toArrow()
 
-@pytest.fixture(params=["small", "awkward_rows"])
-def folder(request, configure):
-    if request.param == "awkward_rows":
-        configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    return request.getfixturevalue(request.param)
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["snapshot"]) for test in selected]
+    pool = ThreadPoolExecutor(5)
+    running = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: running.pop(case).result()
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("snapshot", ["small", "awkward"])
 @pytest.mark.parametrize("name", FULLY_STATED)
-def test_query_returns_what_its_statement_says(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), stated(name, folder))
+def test_query_returns_what_its_statement_says(result_of, folders, name, snapshot):
+    assert_same_rows(result_of(name, snapshot), stated(name, folders[snapshot]))
 
 
+@pytest.mark.parametrize("snapshot", ["small", "awkward"])
 @pytest.mark.parametrize("name", STATED_WITHOUT_VECTORS)
-def test_points_are_as_stated_and_have_unit_vectors(spark, folder, name):
+def test_points_are_as_stated_and_have_unit_vectors(result_of, folders, name, snapshot):
     statement, size = STATED_WITHOUT_VECTORS[name]
-    points = QUERIES[name](spark, folder).toArrow()
+    points = result_of(name, snapshot)
     payload = points.drop_columns("vector")
-    assert_same_rows(payload, stated(statement, folder).select(payload.column_names))
+    assert_same_rows(payload, stated(statement, folders[snapshot]).select(payload.column_names))
     fresh = [p["vector"] for p in points.to_pylist() if p.get("change") not in ("kept", "removed")]
     assert np.shape(fresh)[1] == size
     assert np.allclose(np.linalg.norm(fresh, axis=1), 1, atol=1e-6)
 
 
+@pytest.mark.parametrize("snapshot", ["awkward"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {*FULLY_STATED, *STATED_WITHOUT_VECTORS}))
-def test_unstated_query_copes_with_awkward_rows(spark, awkward_rows, name):
-    assert QUERIES[name](spark, awkward_rows).toArrow().num_rows > 0
+def test_unstated_query_copes_with_awkward_rows(result_of, name, snapshot):
+    assert result_of(name, snapshot).num_rows > 0
 
 
+@pytest.mark.parametrize("snapshot", ["empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"store_setup", "run_metrics"}))
-def test_empty_tables_give_no_rows(spark, no_rows, name):
-    assert QUERIES[name](spark, no_rows).toArrow().num_rows == 0
+def test_empty_tables_give_no_rows(result_of, name, snapshot):
+    assert result_of(name, snapshot).num_rows == 0

@@ -124,6 +124,18 @@ def test_media_files_are_stored_once_and_keep_their_outcome(spark, corpus, feed,
     assert values(corpus.videos.read(), "frames_processed_at") == [NOW, NOW]
 
 
+def test_a_file_that_lands_twice_in_one_batch_is_stored_in_its_newest_state(spark, corpus, feed):
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "v1"}]))
+    cut_short = media_file(frames=1, modified_at=ago(days=4))
+    feed(
+        lambda run, files: points.follow_media(run, files, lambda: SETTINGS),
+        "video_frames",
+        {MEDIA_FILES: [media_file(), cut_short, media_file()]},
+    )
+    assert values(corpus.frames.read(), "timestamp_sec") == [0.0, 3.0, 6.0]
+    assert values(corpus.read("file_outcomes"), "points_written") == [3]
+
+
 def test_daily_views_count_late_rows_on_their_day_and_repeats_once(corpus, feed):
     first = [fetch(1, view_count=10), fetch(2, at=ago(days=9), view_count=1)]
     second = [first[0], fetch(3, view_count=7), fetch(4, "v2", at=ago(days=9), view_count=2)]

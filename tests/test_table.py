@@ -67,6 +67,12 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(things, batch):
     assert (values(before, "key"), values(things.read(), "key")) == (["a", "b"], ["z"])
 
 
+def test_earlier_versions_stay_readable(things, batch):
+    things.upsert(batch(("a", 2)))
+    things.replace(batch(("a", 3)))
+    assert [values(things.read(n), "amount") for n in (0, 1, 2, 3)] == [[], [1, 1], [1, 2], [3]]
+
+
 def test_a_failing_write_changes_nothing(things, batch):
     with pytest.raises(PySparkException, match="the key key is null"):
         things.upsert(batch(("a", 5), (None, 5)).repartition(4))
@@ -81,7 +87,20 @@ def test_a_collection_refuses_vectors_of_another_size(spark, corpus, vector):
     assert corpus.frames.read().isEmpty()
 
 
-def test_of_two_writers_the_later_fails_and_loses_no_rows_of_the_other(
+def test_an_overtaken_writer_merges_again_and_keeps_what_the_other_wrote(
+    spark, tmp_path, things, batch
+):
+    @contextmanager
+    def overtaken_once(_):
+        if things.version() == 1:
+            things.update(frame(spark, "key string, mark string", [("a", "other")]))
+        yield
+
+    Table(spark, str(tmp_path / "things"), SPEC, overtaken_once).upsert(batch(("a", 2)))
+    assert content(things.read()) == [("a", 2, "other"), ("b", 1, "m")]
+
+
+def test_a_writer_that_is_always_overtaken_fails_and_loses_no_rows_of_the_other(
     spark, tmp_path, things, batch
 ):
     @contextmanager

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.encoders import HashingTextEncoder, ThumbnailImageEncoder
+from reelmill.encoders.builtin import HashingTextEncoder, ThumbnailImageEncoder
 from reelmill.operators.quantization import component_bounds
 from reelmill.queries import vectors
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
