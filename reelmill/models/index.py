@@ -13,6 +13,7 @@ from reelmill.operators.cells import (
     measure_probe_depth,
     train_search_cells,
 )
+from reelmill.operators.rows import counted, semi_join, union
 from reelmill.operators.search import (
     hit_schema,
     in_request_blocks,
@@ -46,7 +47,7 @@ class CellIndex:
     def exists(self) -> bool:
         return self._postings.exists()
 
-    def build(self, points: DataFrame, hits: int = 10, recall: float = 0.98) -> None:
+    def build(self, points: DataFrame, hits: int = 10, recall: float = 0.98) -> int:
         """Learn cells from the points, measure how many a search needs, and index all points.
 
         An index keeps its cells for life. To learn new ones, build an index under another name.
@@ -58,10 +59,23 @@ class CellIndex:
         depth = measure_probe_depth(points, examples, cells.centres, hits, recall, owner="video_id")
         depths = np.full(len(cells.sizes), depth)
         save_matrix(self._corpus, self._cells, cells.centres, points=cells.sizes, depth=depths)
-        self.upsert(points)
+        return self.upsert(points)
 
-    def upsert(self, points: DataFrame) -> None:
-        """Make new or changed points searchable. Only their own postings are written."""
+    def synchronise(self, points: DataFrame) -> int:
+        """Bring the index in line with the whole collection; return how many postings changed.
+
+        Only ids and checksums are compared. A point that has gone becomes unsearchable.
+        """
+        checksum = F.when(F.col("vector").isNotNull(), F.xxhash64("video_id", "vector"))
+        wanted = points.select("id", checksum.alias("wanted"))
+        indexed = self._postings.read().select("id", checksum.alias("indexed"))
+        differing = wanted.join(indexed, "id", "full").where("wanted is distinct from indexed")
+        stale = counted(differing.select("id", F.col("wanted").isNull().alias("gone")))
+        changed = semi_join(points.dropna(subset="vector"), stale.narrow("id"))
+        return self.upsert(union([changed, stale.rows.where("gone")]))
+
+    def upsert(self, points: DataFrame) -> int:
+        """Make new or changed points searchable and count them. Only their postings are written."""
         size = self._size
         centres, _ = load_matrix(self._corpus, self._cells, size)
 
@@ -73,7 +87,8 @@ class CellIndex:
             return columns_of(batch) | {"cell": cells}
 
         rows = points.select("id", "video_id", "vector")
-        self._postings.upsert(map_batches(rows, place, ddl(self._postings.spec.columns)))
+        placed = map_batches(rows, place, ddl(self._postings.spec.columns))
+        return self._postings.upsert(placed).count
 
     def search(self, requests: DataFrame, count: int = 10) -> DataFrame:
         """For each (request_id, vector), `count` close points with their true cosine."""

@@ -146,3 +146,26 @@ def frame_gaps(frames: DataFrame, videos: DataFrame, interval: float) -> DataFra
         longest.alias("longest_gap_sec"),
         (longest > interval + 1).alias("sparse"),
     )
+
+
+def column_changes(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """Compare two states of a table column by column, over the keys that both have.
+
+    Of the `changed` values, the `erased` became null or '', and the `filled` stopped being so.
+    """
+    names = [name for name in spec.columns if name not in spec.key]
+
+    def compare(name: str) -> Column:
+        had, has = (f"coalesce(string({side}.`{name}`), '') != ''" for side in ("old", "new"))
+        changed = f"old.`{name}` is distinct from new.`{name}`"
+        return F.expr(f"struct('{name}' as name, {changed} as changed, {had} as had, {has} as has)")
+
+    pairs = before.alias("old").join(after.alias("new"), list(spec.key))
+    cells = pairs.select(F.inline(F.array(*map(compare, names))))
+    had, has = F.col("had"), F.col("has")
+    return cells.groupBy(F.col("name").alias("column_name")).agg(
+        F.count("*").alias("compared"),
+        F.count_if("changed").alias("changed"),
+        F.count_if(has & ~had).alias("filled"),
+        F.count_if(had & ~has).alias("erased"),
+    )

@@ -58,13 +58,18 @@ def video_rows(parsed: DataFrame, ingested_at: Column, storage_uri: Column) -> D
     )
 
 
-def latest_pages(pages: DataFrame, due: DataFrame | None = None) -> DataFrame:
-    """The parsed pages of each playlist's latest listing, or only for the `due` channels."""
+def latest_listings(pages: DataFrame, due: DataFrame | None = None) -> DataFrame:
+    """The pages of each playlist's latest listing, or only those of the `due` channels."""
     latest = pages.groupBy("playlist_id").agg(F.max("listed_at").alias("listed_at"))
     if due is not None:
         wanted = due.select(F.col("uploads_playlist_id").alias("playlist_id")).distinct()
         latest = latest.join(wanted, "playlist_id", "left_semi")
-    return parse_pages(look_up(pages, latest, LISTING, "left_semi"))
+    return look_up(pages, latest, LISTING, "left_semi")
+
+
+def latest_pages(pages: DataFrame, due: DataFrame | None = None) -> DataFrame:
+    """The `latest_listings`, parsed. Older listings are never parsed."""
+    return parse_pages(latest_listings(pages, due))
 
 
 def list_candidates(due: DataFrame, parsed_pages: DataFrame, settings: Settings) -> DataFrame:
@@ -74,6 +79,11 @@ def list_candidates(due: DataFrame, parsed_pages: DataFrame, settings: Settings)
     return listed.select(F.col("channel_id").alias("listed_by"), "position", "url")
 
 
+def is_too_long(settings: Settings) -> Column:
+    """Whether a parsed payload exceeds the duration cap, if there is one."""
+    return F.lit(settings.max_duration > 0) & (F.col("duration_seconds") > settings.max_duration)
+
+
 def route(
     candidates: DataFrame,
     infos: DataFrame,
@@ -90,11 +100,10 @@ def route(
     known = look_up(candidates, latest_videos(infos, candidates), ["url"])
     known = flag_matches(known, processed_urls, "url", "processed")
     known = flag_matches(known, video_files(media, settings.media), "video_id", "has_file")
-    capped = F.lit(settings.max_duration > 0)
     action = (
         F.when(~F.col("valid").eqNullSafe(True), "failed")
         .when(F.col("processed"), "metadata_only")
-        .when(capped & (F.col("duration_seconds") > settings.max_duration), "too_long")
+        .when(is_too_long(settings), "too_long")
         .when(F.col("has_file"), "reuse")
         .otherwise("fetch")
     )

@@ -37,6 +37,8 @@ from reelmill.sources.speech_payloads import is_readable, with_speech
 
 HITS = 10
 
+_CHUNK_PAYLOAD = ("start_time", "end_time", "segment_ids")
+
 
 def request_vectors(requests: DataFrame, collection: CollectionSpec, *filters: str) -> DataFrame:
     """Requests as (request_id, vector) in the space of a collection."""
@@ -167,23 +169,15 @@ def embed_requests(requests: DataFrame, encoder: TextEncoder) -> DataFrame:
     return checkpoint(asked.drop("text"))
 
 
-def stored_passages(
-    chunks: DataFrame,
-    transcripts: DataFrame,
-    videos: DataFrame,
-    requests: DataFrame,
-    encoder: TextEncoder,
-    count: int = HITS,
+def describe_passages(
+    hits: DataFrame, chunks: DataFrame, transcripts: DataFrame, videos: DataFrame
 ) -> DataFrame:
-    """The stored chunks closest to each request's typed text, with their words and video's title.
-
-    `encoder` must be the one that made the stored vectors.
-    """
-    points = chunks.select(*CHUNKS.columns)
-    hits = counted(nearest_points(points, embed_requests(requests, encoder), CHUNKS.size, count))
-    found = hits.keys("video_id")
-    titles = semi_join(videos.select("video_id", "title"), found)
-    worded = with_chunk_text(hits.rows, semi_join(transcripts, found))
+    """Ranked hits among the stored chunks with their times, their words and their video's title."""
+    found = counted(hits.select("request_id", "rank", "score", "id", "video_id"))
+    owners = found.keys("video_id")
+    payloads = semi_join(chunks.select("id", *_CHUNK_PAYLOAD), found.keys("id"))
+    worded = with_chunk_text(found.rows.join(payloads, "id"), semi_join(transcripts, owners))
+    titles = semi_join(videos.select("video_id", "title"), owners)
     return worded.join(titles, "video_id", "left").select(
         "request_id", "rank", "score", "video_id", "title", "start_time", "end_time", "text"
     )

@@ -15,95 +15,178 @@ from reelmill.sources.video_payloads import valid_videos, video_fetches
 
 
 def engagement_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each video's engagement rate, its reach per subscriber and its standing in its channel."""
+    """Each video's engagement rate, its reach per subscriber and its standing in its channel.
+
+    One row per stored video, as input for ranking and modelling. `engagement_rate` is likes and
+    comments per view, null if both are hidden. `views_per_subscriber` needs a channel that shows a
+    positive audience. `channel_percentile` is the share of the channel's other videos with fewer
+    views.
+    """
     data = Snapshot(spark, folder)
     return engagement.features(data.videos, data.channels)
 
 
 def virality_score(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly each video is spreading; `plans.engagement.virality` states the formula."""
+    """How strongly each video is spreading; `plans.engagement.virality` states the formula.
+
+    One row per stored video, with the four inputs beside a `score` from 0 to 1. More views or
+    reactions raise it; a larger audience or a greater age lowers it. It is null where the views,
+    the audience or the age is unknown.
+    """
     data = Snapshot(spark, folder)
     return engagement.virality(data.videos, data.channels)
 
 
 def breakout_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Videos with at least five times the views of their creator's preceding uploads."""
+    """Videos with at least five times the views of their creator's preceding uploads.
+
+    A video is measured against the median of the ten uploads before it, and needs at least three of
+    them; `lift` is the ratio. Later uploads never change the verdict. Videos without a channel, a
+    date or known views play no part.
+    """
     return engagement.breakouts(Snapshot(spark, folder).videos)
 
 
 def format_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Performance by upload month, length and spoken language, with all subtotals."""
+    """Performance by upload month, length and spoken language, with all subtotals.
+
+    Shows which formats work. Each row counts videos, distinct creators, views and reactions for one
+    combination of labels. The label 'all' marks a subtotal, and 'unknown' a missing date, duration
+    or language.
+    """
     data = Snapshot(spark, folder)
     return engagement.by_format(data.videos, data.transcripts)
 
 
 def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """What counts as a typical, strong and exceptional view count, per month and overall."""
+    """What counts as a typical, strong and exceptional view count, per month and overall.
+
+    `p50`, `p90` and `p99` are view counts that occur, within 0.01% of their quantile in rank.
+    Videos with unknown views are left out. The month is 'unknown' for undated videos and 'all' in
+    the row over everything.
+    """
     return engagement.view_quantiles(Snapshot(spark, folder).videos)
 
 
 def creator_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One profile per creator: output, audience, engagement, language and favourite tags."""
+    """One profile per creator: output, audience, engagement, language and favourite tags.
+
+    Every stored channel has a row, also one without videos. Total and exact median views and the
+    engagement rate cover the videos with known views. `main_lang` is the commonest language of its
+    transcripts, and `top_tags` holds its three commonest tags.
+    """
     data = Snapshot(spark, folder)
     return creators.profiles(data.channels, data.videos, data.transcripts)
 
 
 def creator_influence(spark: SparkSession, folder: str) -> DataFrame:
-    """Creators ranked by PageRank in the network of who mentions whom."""
+    """Creators ranked by PageRank in the network of who mentions whom.
+
+    A channel links to another if any of its descriptions names the other's @handle, in whatever
+    case. One row per channel, with its numbers of incoming and outgoing links. `influence` adds up
+    to 1 over all channels.
+    """
     data = Snapshot(spark, folder)
     return creators.influence(data.channels, data.videos)
 
 
 def tag_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """How widely each tag is used and how well its videos perform."""
+    """How widely each tag is used and how well its videos perform.
+
+    One row per tag, in lower case and without padding, with its videos and distinct creators.
+    Views, the exact median, the engagement rate and `top_video_id` cover the videos with known
+    views, and are null if there are none.
+    """
     return tags.performance(Snapshot(spark, folder).videos)
 
 
 def approx_common_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """The tags that dominate each quarter's uploads."""
+    """The tags that dominate each quarter's uploads.
+
+    One row per quarter and tag that makes up at least 1% of the quarter's `tag_uses`. An estimate
+    would do for this purpose, but exact counts cost no more, so `videos` is exact.
+    """
     return tags.common_per_quarter(Snapshot(spark, folder).videos)
 
 
 def view_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated fetches of each video as a series of views gained per hour."""
+    """Repeated fetches of each video as a series of views gained per hour.
+
+    One row per video and fetch time, compared with the fetch before it in time, however late either
+    arrived. Falling counts give negative gains, and a video's first fetch has nulls. Fetches that
+    report 0 views are left out, because 0 stands for unknown.
+    """
     return trends.velocity(valid_videos(Snapshot(spark, folder).video_infos))
 
 
 def trending_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty fastest-growing videos of each day."""
+    """The twenty fastest-growing videos of each day.
+
+    A video's last fetch of a UTC day is compared with its last fetch of the nearest earlier day.
+    Videos that gained views are ranked by `views_per_hour`, ties by id.
+    """
     return trends.daily_chart(valid_videos(Snapshot(spark, folder).video_infos))
 
 
 def video_title_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each video's titles over time, with the views at which each began and ended."""
+    """Each video's titles over time, with the views at which each began and ended.
+
+    Upserts keep only the latest title, so the history is rebuilt from the log. One row per period
+    in which the title stayed the same, numbered by `version_no`; a title that comes back opens a
+    new period. `valid_to` is null for the current one.
+    """
     return trends.title_history(valid_videos(Snapshot(spark, folder).video_infos))
 
 
 def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Each creator's subscribers and views week by week."""
+    """Each creator's subscribers and views week by week.
+
+    One row per channel and UTC week with a valid response, holding the week's last counts and their
+    change since the channel's previous row. Hidden subscriber counts are null, and so are the gains
+    that depend on them.
+    """
     responses = Snapshot(spark, folder).channel_responses
     return trends.weekly_growth(parse_channels(responses).where("valid"))
 
 
 def reach_at_fetch_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fetch of a video against the audience that its creator had at that moment."""
+    """Each fetch of a video against the audience that its creator had at that moment.
+
+    Dividing by today's subscribers would understate the early hits of a grown channel. So each
+    valid fetch takes the channel's latest valid response at or before its own time. Without one, or
+    with a hidden count, the audience is null.
+    """
     data = Snapshot(spark, folder)
     channels = parse_channels(data.channel_responses).where("valid")
     return trends.reach(valid_videos(data.video_infos), channels)
 
 
 def approx_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many distinct videos the crawler reaches per day, per week and in all."""
+    """How many distinct videos the crawler reaches per day, per week and in all.
+
+    One row per UTC day with the exact number of `deliveries`, and estimates of the distinct URLs of
+    that day, of the seven days up to it and of all days up to it. They are good to about 1%.
+    """
     return trends.crawl_coverage(video_fetches(Snapshot(spark, folder).video_infos))
 
 
 def view_count_model(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from older uploads how many views to expect, and which newer ones beat that."""
+    """Learn from older uploads how many views to expect, and which newer ones beat that.
+
+    One row per video with known views that was uploaded on or after `cutoff`. `actual` and
+    `predicted` are log(1 + views), and `surprise` is their difference. The weights go into the
+    table `view_count_model`, and the error into `model_scores` beside that of guessing the mean.
+    """
     data = Snapshot(spark, folder)
     return view_counts.backtest(Corpus.branch(data), data.videos, data.channels, cutoff)
 
 
 def tag_suggestions(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from older uploads which tags fit which content, and suggest three per newer video."""
+    """Learn from older uploads which tags fit which content, and suggest three per newer video.
+
+    Videos uploaded on or after `cutoff` get ranked tags from their words and channel alone;
+    `is_own_tag` tells whether the creator chose the same. The hit rate goes into `model_scores`
+    beside that of always suggesting the commonest tags.
+    """
     data = Snapshot(spark, folder)
     return tag_model.backtest(Corpus.branch(data), data.videos, data.transcripts, cutoff)

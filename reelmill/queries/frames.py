@@ -18,30 +18,52 @@ def _queue_and_files(data: Snapshot, settings: Settings) -> tuple[DataFrame, Dat
 
 
 def frames_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored videos whose frames are unprocessed, with whether each has a transcript."""
+    """The stored videos whose frames are unprocessed, with whether each has a transcript.
+
+    This is the work of the next frame run: every video without a stamp, whether or not it has a
+    file or points from a stopped run. `transcript_exists` tells whether its file can go afterwards.
+    """
     data = Snapshot(spark, folder)
     return queues.awaiting_frames(data.videos, data.transcripts)
 
 
 def keyframe_plan(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """The key frames to take from each queued video, with their times and point ids."""
+    """The key frames to take from each queued video, with their times and point ids.
+
+    Frames are taken from index 0 in steps of the frame rate times the interval, rounded down, as
+    far as both the file's header and its pixels reach. An id follows from the video and the time,
+    so extracting a video again replaces its points.
+    """
     return keyframes.plan_frames(*_queue_and_files(Snapshot(spark, folder), settings))
 
 
 def keyframe_pixels(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Those key frames as red-green-blue pictures, in batches for an image encoder."""
+    """Those key frames as red-green-blue pictures, in batches for an image encoder.
+
+    One row per row of `keyframe_plan`. Files hold blue, green, red, so each pixel is reversed.
+    `batch_no` and `batch_slot` place a frame in its video's batches of 32.
+    """
     return keyframes.encoder_batches(*_queue_and_files(Snapshot(spark, folder), settings))
 
 
 def frame_failures(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """The queued videos that frame extraction must skip, each with its reason."""
+    """The queued videos that frame extraction must skip, each with its reason.
+
+    The reason is 'no_file', 'unreadable' (no header or no pixels), 'bad_rate' (less than one frame
+    per interval) or 'no_frames'. Each queued video is either here or in `keyframe_plan`.
+    """
     return keyframes.skipped_videos(*_queue_and_files(Snapshot(spark, folder), settings))
 
 
 def extract_frames_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Run frame extraction; return the new points, their video's stamp and its file's fate."""
+    """Run frame extraction; return the new points, their video's stamp and its file's fate.
+
+    Key frames of all unstamped videos are embedded and upserted, and then those videos are stamped.
+    A video that yields no frame is quarantined and stays queued. `delete_file` is true where
+    deletion is switched on and the video has a transcript too.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, FRAMES)
     points = frames.extract_frames(corpus, data.media_files, settings).rows
@@ -54,17 +76,31 @@ def extract_frames_job(
 
 
 def scene_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each video split into scenes where consecutive key frames stop looking alike."""
+    """Each video split into scenes where consecutive key frames stop looking alike.
+
+    Many short scenes mean fast editing. A cosine below 0.8 with the frame before opens a new scene.
+    Each row has the times of the scene's first and last key frame and their number. Points without
+    a usable vector are passed over.
+    """
     return scenes.split_scenes(Snapshot(spark, folder).frames)
 
 
 def frame_speech_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored key frame with the transcript chunk being spoken at that moment."""
+    """Each stored key frame with the transcript chunk being spoken at that moment.
+
+    A chunk of the same video covers a frame from its start up to, but not including, its end.
+    `covering_chunks` counts all that do, and the one that started last is shown. A frame that none
+    covers has nulls.
+    """
     data = Snapshot(spark, folder)
     return scenes.align_speech(data.frames, data.chunks)
 
 
 def frame_category_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored key frame's three best-matching picture categories."""
+    """Each stored key frame's three best-matching picture categories.
+
+    Saved requests with a `category` serve as its examples, and a frame scores the cosine of the
+    closest one. There is no minimum score, so judge a label by it.
+    """
     data = Snapshot(spark, folder)
     return scenes.best_categories(data.frames, data.requests)

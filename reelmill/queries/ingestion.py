@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.jobs import ingest, refresh, videos
 from reelmill.operators.rows import flag_matches
-from reelmill.plans import ingestion, queues
+from reelmill.plans import audits, crawling, ingestion, queues
 from reelmill.queries.defaults import SETTINGS
 from reelmill.session import scratch_folder
 from reelmill.settings import Settings
@@ -24,7 +24,12 @@ def handle_file(data: Snapshot) -> DataFrame:
 
 
 def handle_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """For each line of the handle file, the channel that it names, or why it names none."""
+    """For each line of the handle file, the channel that it names, or why it names none.
+
+    Use it to tidy the file. A line takes the last response to exactly its text, padding and case
+    included. Its `status` is 'blank', 'no_response', 'invalid', 'duplicate' (an earlier line gives
+    the same channel) or 'ok'.
+    """
     data = Snapshot(spark, folder)
     lines = ingestion.resolve_handles(handle_file(data), data.channel_responses)
     return ingestion.flag_duplicate_lines(lines).select(
@@ -37,12 +42,19 @@ def handle_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_channels(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """The channels whose uploads are due for ingestion."""
+    """The channels whose uploads are due for ingestion.
+
+    A channel is due if it was never processed, or more than the refresh period before the run time.
+    One that was processed exactly a period ago is not yet due.
+    """
     return queues.due_channels(Snapshot(spark, folder).channels, settings)
 
 
 def previously_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fetched video URL, whether its frames and transcript are both stored already."""
+    """For every fetched video URL, whether its frames and transcript are both stored already.
+
+    Ingestion never downloads such a video again and only refreshes its metadata.
+    """
     data = Snapshot(spark, folder)
     urls = video_fetches(data.video_infos).select("url").distinct()
     done = queues.processed_urls(data.videos, data.transcripts)
@@ -50,7 +62,12 @@ def previously_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_routing(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """What ingestion would do with each recent video of a due channel."""
+    """What ingestion would do with each recent video of a due channel.
+
+    One row per due channel and playlist position, judged by the URL's last payload. The `action` is
+    'failed' without a valid payload, 'metadata_only' for a fully processed video, 'too_long' above
+    the duration cap, 'reuse' if the file is stored, and else 'fetch'.
+    """
     data = Snapshot(spark, folder)
     due = queues.due_channels(data.channels, settings)
     pages = ingestion.latest_pages(data.playlist_pages, due)
@@ -65,8 +82,32 @@ def ingest_routing(spark: SparkSession, folder: str, settings: Settings = SETTIN
     return routed.select(F.col("listed_by").alias("channel_id"), *shown)
 
 
+def missed_uploads(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Videos that a playlist has listed but that the video table lacks, and why.
+
+    The `reason` is 'too_long', 'invalid_payload', 'pending' (a run will still meet the video) or
+    'needs_backfill' (it is no longer among the newest, so no regular run will).
+    """
+    data = Snapshot(spark, folder)
+    return crawling.missed_uploads(data.playlist_pages, data.video_infos, data.videos, settings)
+
+
+def upload_cadence(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """How often each creator uploads, and who uploads faster than ingestion takes videos in.
+
+    Use it to choose the refresh period and the number of videos per run, and to spot channels that
+    have gone quiet. Pauses are measured between days with an upload.
+    """
+    return crawling.upload_cadence(Snapshot(spark, folder).videos, settings)
+
+
 def save_channels_job(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Refresh the channel table from the handle file; return it with each row's `change`."""
+    """Refresh the channel table from the handle file; return it with each row's `change`.
+
+    Each line takes its handle's last response, and of lines that give one channel the first wins. A
+    winner overwrites everything but the channel's processing mark. Unresolved lines are
+    quarantined. `change` is 'inserted', 'updated' or 'kept'.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, CHANNELS)
     written = ingest.save_channels(corpus, handle_file(data), data.channel_responses, settings)
@@ -74,7 +115,12 @@ def save_channels_job(spark: SparkSession, folder: str, settings: Settings = SET
 
 
 def ingest_videos_job(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Run the whole ingestion; return the video table with each row's `change`."""
+    """Run the whole ingestion; return the video table with each row's `change`.
+
+    Channels are refreshed as in `save_channels_job`, and the uploads of those that are due are
+    routed as in `ingest_routing`. Accepted videos are upserted, missing files are listed in
+    `downloads`, and last the channels are marked. `change` is 'inserted', 'updated' or 'kept'.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, CHANNELS, VIDEOS, TRANSCRIPTS)
     return corpus.videos.read_labelled(ingest.ingest(corpus, handle_file(data), data, settings))
@@ -83,17 +129,42 @@ def ingest_videos_job(spark: SparkSession, folder: str, settings: Settings = SET
 def save_video_metadata_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Load all landed video payloads, first one wins; return the table with each row's `change`."""
+    """Load all landed video payloads, first one wins; return the table with each row's `change`.
+
+    A video's first valid payload overwrites its stored row, nulls too; only the frame stamp
+    survives. `storage_uri` is '' unless the file is in the store. Invalid payloads are quarantined
+    and repeated videos are reported.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS)
     written = videos.save_metadata(corpus, data.video_infos, data.media_files, settings)
     return corpus.videos.read_labelled(written)
 
 
+def metadata_load_impact(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS
+) -> DataFrame:
+    """What loading the landed payloads would do to each column of the stored videos.
+
+    An upsert overwrites with nulls and empty texts too, so a faulty batch can wipe a column without
+    any error. This dry run of `save_video_metadata_job` counts, per column, the stored values that
+    would be changed, filled and erased.
+    """
+    data = Snapshot(spark, folder)
+    corpus = Corpus.branch(data, VIDEOS)
+    videos.save_metadata(corpus, data.video_infos, data.media_files, settings)
+    return audits.column_changes(data.videos, corpus.videos.read(), VIDEOS)
+
+
 def metadata_only_refresh(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Refresh fully processed videos from their latest payloads; return them before and after."""
+    """Refresh fully processed videos from their latest payloads; return them before and after.
+
+    Only the upserted rows come back, each with its previous views and URI. A URL whose last payload
+    is invalid is left alone, and no duration cap applies. The stored URI is blanked unless the
+    setting `keep_storage_uri` is on.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS)
     written = videos.refresh_statistics(corpus, data.video_infos, settings)
@@ -108,7 +179,12 @@ def metadata_only_refresh(
 def channel_backfill_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Take in the newest entries of each channel dump; return every entry with its status."""
+    """Take in the newest entries of each channel dump; return every entry with its status.
+
+    Of each channel's last dump the first twenty entries count, null ones included. An entry is
+    'invalid', has 'no_file' among the downloads, or is 'saved'. Saved ones go into
+    `backfilled_videos`, and the moves that their files need into `file_moves`.
+    """
     data = Snapshot(spark, folder)
     entries = videos.backfill(Corpus.branch(data), data.video_infos, data.media_files, settings)
     return entries.select("url", "position", "status", *VIDEO_FIELDS, "storage_uri")
@@ -123,7 +199,12 @@ def _refreshed(data: Snapshot, settings: Settings) -> Corpus:
 def corpus_refresh_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Run ingestion, transcription and frame extraction; return where every video stands."""
+    """Run ingestion, transcription and frame extraction; return where every video stands.
+
+    Each job sees what the one before it wrote, so a new video can be finished within one refresh.
+    One row per video of the final table: whether it is new, its stamp, whether it has a transcript,
+    and its numbers of points in both collections.
+    """
     data = Snapshot(spark, folder)
     corpus = _refreshed(data, settings)
     standing = queues.progress(
@@ -135,5 +216,8 @@ def corpus_refresh_job(
 
 
 def run_metrics(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Run the three jobs; return what each queued, processed, skipped and quarantined."""
+    """Run the three jobs; return what each queued, processed, skipped and quarantined.
+
+    One row per job, run and measure, as every run records them in the corpus's `run_counts`.
+    """
     return _refreshed(Snapshot(spark, folder), settings).run_counts()

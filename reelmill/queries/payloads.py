@@ -23,7 +23,12 @@ def _quarantining(data: Snapshot, parsed: DataFrame, source: TableSpec, fault: C
 
 
 def channel_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every channel response as a typed record; invalid ones are flagged and quarantined."""
+    """Every channel response as a typed record; invalid ones are flagged and quarantined.
+
+    One row per response, read from the first of its items. All eleven channel fields are required,
+    and counts may come as digit strings. An invalid response keeps its id, handle and time, and has
+    nulls for the rest.
+    """
     data = Snapshot(spark, folder)
     parsed = channel_payloads.parse_channels(data.channel_responses)
     rows = _quarantining(data, parsed, CHANNEL_RESPONSES, record_fault())
@@ -32,12 +37,20 @@ def channel_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uploads_playlist_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads playlist to ask for, by handle and by channel id."""
+    """The uploads playlist to ask for, by handle and by channel id.
+
+    One row per `lookup_by` ('handle' or 'channel_id') and value, from the last response that named
+    a playlist. So a later failure does not hide an earlier answer.
+    """
     return channel_payloads.uploads_playlists(Snapshot(spark, folder).channel_responses)
 
 
 def playlist_items(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """The titles and watch URLs of all listings in order; faulty pages are quarantined."""
+    """The titles and watch URLs of all listings in order; faulty pages are quarantined.
+
+    A listing is one pass over a playlist, and a retried page counts in its last attempt. Items
+    without an id or title are dropped; `position` numbers the others from 0 across pages.
+    """
     data = Snapshot(spark, folder)
     parsed = playlist_payloads.parse_pages(data.playlist_pages)
     pages = _quarantining(data, parsed, PLAYLIST_PAGES, playlist_payloads.page_fault())
@@ -47,33 +60,56 @@ def playlist_items(spark: SparkSession, folder: str, settings: Settings = SETTIN
 def playlist_page_limit(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Each playlist's most recent videos: whole pages of its latest listing, five at least."""
+    """Each playlist's most recent videos: whole pages of its latest listing, five at least.
+
+    Pages are taken until enough videos are found, and the last one is not cut. So pages of three,
+    five and five videos give eight.
+    """
     pages = ingestion.latest_pages(Snapshot(spark, folder).playlist_pages)
     items = playlist_payloads.leading_items(pages, settings.videos_per_channel, settings.watch_url)
     return items.drop("listed_at")
 
 
 def video_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every video payload as a typed record with defaults and fallbacks; invalid ones flagged."""
+    """Every video payload as a typed record with defaults and fallbacks; invalid ones flagged.
+
+    One row per fetch. Missing texts are '', a missing duration or view count is 0, and hidden likes
+    and comments stay null. The uploader stands in for a blank channel. An invalid payload has nulls
+    in all parsed fields; `validate_videos` tells why.
+    """
     parsed = video_payloads.parse_videos(Snapshot(spark, folder).video_infos)
     fetch = ["fetch_id", "url", "fetched_at", "valid"]
     return parsed.select(*fetch, *video_payloads.VIDEO_FIELDS).distinct()
 
 
 def validate_videos(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Split video payloads into a table and a quarantine, and name every field that fails."""
+    """Split video payloads into a table and a quarantine, and name every field that fails.
+
+    One row per invalid fetch and field, whose `problem` is 'missing', 'null' or 'malformed'. A
+    payload that is no JSON object fails in the one field 'body'. With `strict`, any invalid payload
+    raises `DataError` before anything is written.
+    """
     data = Snapshot(spark, folder)
     return videos.validate(Corpus.branch(data), data.video_infos, strict)
 
 
 def duplicate_video_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Videos with several payloads, and what keeping only the first would discard."""
+    """Videos with several payloads, and what keeping only the first would discard.
+
+    Each row sets the first valid payload to arrive, which a batch load keeps, beside the most
+    recently fetched one. A payload that was delivered twice counts once.
+    """
     records = video_payloads.valid_videos(Snapshot(spark, folder).video_infos)
     return ingestion.repeated_records(records)
 
 
 def speech_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The timed segments of all valid speech results; invalid results are quarantined."""
+    """The timed segments of all valid speech results; invalid results are quarantined.
+
+    A result is valid if it has a text, a language and segments that all have an id, two times and a
+    text. `position` is the order of speech, whatever the ids and times say. Words are separated by
+    any Unicode white space.
+    """
     data = Snapshot(spark, folder)
     parsed = speech_payloads.parse_results(data.speech_results).drop("full_text", "segments")
     results = _quarantining(data, parsed, SPEECH_RESULTS, result_fault())
@@ -81,7 +117,12 @@ def speech_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_response_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the raw responses as JSON by source and day, and sum up what reads back."""
+    """Archive the raw responses as JSON by source and day, and sum up what reads back.
+
+    Raw answers are kept so that they can be parsed again under later rules. Every distinct row is
+    written once, broken ones too, under the UTC day of its own time. The counts, bytes and id
+    ranges that come back are computed from the written files.
+    """
     data = Snapshot(spark, folder)
     archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.add([(spec, data.read(spec)) for spec in ARCHIVED_LOGS])
@@ -89,5 +130,9 @@ def raw_response_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Which keys video payloads carry each day and with which types, to notice schema drift."""
+    """Which keys video payloads carry each day and with which types, to notice schema drift.
+
+    One row per UTC day, top-level key and JSON type. `share` is the part of that day's payloads
+    that have it, among those that are JSON objects. A missing key has no row, unlike a null.
+    """
     return video_payloads.key_profile(Snapshot(spark, folder).video_infos)

@@ -33,7 +33,12 @@ def stop_and_restart(corpus: Corpus, after: TableSpec, job: Callable[[Corpus], o
 
 
 def ingest_restart(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Restart an ingestion that stored its videos but marked no channel; sum up each channel."""
+    """Restart an ingestion that stored its videos but marked no channel; sum up each channel.
+
+    The channels are still due after the stop, so the second run repeats their upserts and ends as
+    an unbroken run would. One row per channel, with its mark, its videos, how many of them this run
+    refreshed, and their views.
+    """
     data = Snapshot(spark, folder)
     corpus, handles = Corpus.branch(data, CHANNELS, VIDEOS, TRANSCRIPTS), handle_file(data)
     stop_and_restart(corpus, VIDEOS, lambda run: ingest.ingest(run, handles, data, settings))
@@ -55,7 +60,12 @@ def ingest_restart(spark: SparkSession, folder: str, settings: Settings = SETTIN
 def transcribe_restart(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Finish transcripts that were stored without their points; return the points written."""
+    """Finish transcripts that were stored without their points; return the points written.
+
+    A transcript takes its video off the queue, so no regular run would ever make these points. They
+    are found from the stores alone: transcripts whose video has no point at all. Those with
+    unreadable segments are quarantined.
+    """
     corpus = Corpus.branch(Snapshot(spark, folder), TRANSCRIPTS, CHUNKS)
     return transcribe.finish_chunks(corpus, settings).rows.select(
         "id", "video_id", "start_time", "end_time", "segment_ids", "text", "vector"
@@ -63,7 +73,11 @@ def transcribe_restart(
 
 
 def frames_restart(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Restart a frame run that stored its points but stamped no video; count the points."""
+    """Restart a frame run that stored its points but stamped no video; count the points.
+
+    The second run does the same videos again, and their points replace the first run's, because ids
+    are repeatable. One row per video, with its stamp and its points before and after.
+    """
     data = Snapshot(spark, folder)
     corpus, media = Corpus.branch(data, VIDEOS, TRANSCRIPTS, FRAMES), data.media_files
     stop_and_restart(corpus, FRAMES, lambda run: frames.extract_frames(run, media, settings))

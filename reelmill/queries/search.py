@@ -23,7 +23,11 @@ _HIT = ["request_id", "rank", "id", "video_id"]
 
 
 def chunk_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """The transcript chunks closest to each request, with their video's title."""
+    """The transcript chunks closest to each request, with their video's title.
+
+    An exact search by cosine with the request's `text_vector`, ties to the lowest id. Filters do
+    not apply, and a request without a usable vector has no hits.
+    """
     data = Snapshot(spark, folder)
     points = data.chunks.drop("segment_ids")
     hits = nearest_points(points, request_vectors(data.requests, CHUNKS), CHUNKS.size, count)
@@ -32,21 +36,34 @@ def chunk_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFra
 
 
 def frame_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """The key frames closest to each request."""
+    """The key frames closest to each request.
+
+    An exact search by cosine with the request's `image_vector`, ties to the lowest id. One video
+    may take all ranks; `frame_search_filtered` ranks videos instead.
+    """
     data = Snapshot(spark, folder)
     hits = nearest_points(data.frames, request_vectors(data.requests, FRAMES), FRAMES.size, count)
     return hits.select(*_HIT, "channel_id", "timestamp_sec", "score")
 
 
 def frame_search_filtered(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """Each request's best videos within its channel and view filters, with their best moment."""
+    """Each request's best videos within its channel and view filters, with their best moment.
+
+    Filters apply before ranking, so a narrow one still gets its full share of hits. A video with
+    unknown views fails any `min_views`. Each video appears once, by its closest key frame.
+    """
     data = Snapshot(spark, folder)
     hits = search.filtered_videos(data.frames, data.requests, data.videos, count)
     return hits.select("request_id", "rank", "video_id", "id", "timestamp_sec", "score")
 
 
 def frame_search_int8(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """Key frames close to each request, found through the one-byte form and scored exactly."""
+    """Key frames close to each request, found through the one-byte form and scored exactly.
+
+    The collection is quantized and written first. The codes, a quarter of the size, rule out all
+    points that cannot reach the top despite their coding error, and only the rest are compared at
+    full precision.
+    """
     data = Snapshot(spark, folder)
     corpus, points = Corpus.branch(data), data.frames.select("id", "video_id", "vector")
     compression.store_quantized(corpus, FRAMES, points)
@@ -56,7 +73,12 @@ def frame_search_int8(spark: SparkSession, folder: str, count: int = HITS) -> Da
 
 
 def indexed_search(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """Index both collections and answer the requests from the written indexes."""
+    """Index both collections and answer the requests from the written indexes.
+
+    A search reads only the cells near its request, so it may miss a few of the exact hits; the
+    scores are true cosines. The indexes do not depend on the requests, and `jobs.indexing` keeps
+    them current without a rebuild.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data)
 
@@ -70,7 +92,12 @@ def indexed_search(spark: SparkSession, folder: str, count: int = HITS) -> DataF
 
 
 def video_search_multimodal(spark: SparkSession, folder: str, count: int = HITS) -> DataFrame:
-    """Whole videos ranked for each request by what is said and what is shown together."""
+    """Whole videos ranked for each request by what is said and what is shown together.
+
+    `speech_score` is the cosine of the video's closest chunk and `visual_score` that of its closest
+    key frame. `score` is their mean with a missing one as 0, so a video that matches both ways
+    comes first.
+    """
     data = Snapshot(spark, folder)
     return search.multimodal_videos(data.chunks, data.frames, data.requests, count)
 
@@ -78,13 +105,23 @@ def video_search_multimodal(spark: SparkSession, folder: str, count: int = HITS)
 def text_query_search(
     spark: SparkSession, folder: str, encoder: TextEncoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """The spoken passages closest to each request's typed words."""
+    """The spoken passages closest to each request's typed words.
+
+    Requests and transcript chunks go through the same `encoder`, and each request with words gets
+    ten passages with their times and text. The default encoder matches wording; pass a neural one
+    to match meaning.
+    """
     data = Snapshot(spark, folder)
     return search.passages_by_text(data.transcripts, data.requests, encoder, SETTINGS.word_budget)
 
 
 def campaign_creator_shortlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Five creators per brief, by the audience of their videos that match it."""
+    """Five creators per brief, by the audience of their videos that match it.
+
+    A video matches if a chunk or a key frame has a cosine of at least 0.55 with the brief, and its
+    views reach the brief's `min_views`. Known channels are ranked by the summed views of their
+    matching videos.
+    """
     data = Snapshot(spark, folder)
     return campaigns.creator_shortlist(
         data.chunks, data.frames, data.requests, data.videos, data.channels
@@ -96,7 +133,10 @@ def campaign_recommendations(
 ) -> DataFrame:
     """What each campaign should do with its five best-matching videos.
 
-    Actions follow fixed rules. Pass an `advisor` to have a language model write the advice.
+    The `action` follows fixed rules: 'commission_new_content' if the video hardly matches,
+    'partner_with_creator' if it engages strongly, 'license_video' if it reached beyond its
+    creator's audience, else 'use_as_inspiration'. No language model is included: `advice` just
+    states the facts unless an `advisor` is passed to write it.
     """
     data = Snapshot(spark, folder)
     found = campaigns.evidence(

@@ -19,13 +19,22 @@ _POINT = ["id", "video_id", "start_time", "end_time", "segment_ids"]
 
 
 def transcript_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored videos that still need a transcript."""
+    """The stored videos that still need a transcript.
+
+    This is the work of the next transcription run. Any transcript row takes a video off the queue,
+    even an empty one, so silent videos are not tried again and again.
+    """
     data = Snapshot(spark, folder)
     return queues.awaiting_transcript(data.videos, data.transcripts)
 
 
 def chunk_transcripts(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """All valid speech results cut into chunks of whole segments within the word budget."""
+    """All valid speech results cut into chunks of whole segments within the word budget.
+
+    A chunk is what gets embedded and found. Segments are never split, so it keeps exact times; one
+    that exceeds the budget alone is a chunk of its own. `id` is a UUID of the video and the start
+    time, and so the same in every run. Chunks that share an id all appear.
+    """
     parsed = parse_results(Snapshot(spark, folder).speech_results.distinct())
     return chunking.cut_chunks(parsed.where("valid"), settings.word_budget)
 
@@ -33,7 +42,12 @@ def chunk_transcripts(spark: SparkSession, folder: str, settings: Settings = SET
 def transcribe_videos_job(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Store a transcript and its points for each video that lacks one; return the new points."""
+    """Store a transcript and its points for each video that lacks one; return the new points.
+
+    A queued video takes its first valid speech result, and stays queued if it has none. Each point
+    comes with the language and model of its transcript. Of a video's chunks that start at the same
+    time, and so share an id, the last is kept.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, CHUNKS)
     points = transcribe.transcribe(corpus, data.speech_results, settings).rows
@@ -44,7 +58,12 @@ def transcribe_videos_job(
 def insert_transcripts(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Append speech results to the transcript table, and account for every one that is refused."""
+    """Append speech results to the transcript table, and account for every one that is refused.
+
+    One row per result, whose `outcome` is 'invalid', 'unknown_video', 'already_stored', 'duplicate'
+    (the batch has an earlier valid one) or 'inserted'. Inserted rows show the transcript as
+    written. Stored transcripts never change.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS)
     return transcribe.append_transcripts(corpus, data.speech_results, settings).select(
@@ -62,7 +81,11 @@ def insert_transcripts(
 def chunk_points_upsert(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Merge the chunks of all speech results into the collection; return it with each `change`."""
+    """Merge the chunks of all speech results into the collection; return it with each `change`.
+
+    Unlike the transcription job this takes every valid result, and the last one wins an id.
+    `change` is 'inserted', 'replaced' or 'kept'.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, CHUNKS)
     written = transcribe.upsert_result_chunks(corpus, data.speech_results, settings)
@@ -70,7 +93,12 @@ def chunk_points_upsert(
 
 
 def chunk_collection_rebuild(spark: SparkSession, folder: str, word_budget: int = 100) -> DataFrame:
-    """Rebuild the chunk collection with a new word budget; return what happened to each id."""
+    """Rebuild the chunk collection with a new word budget; return what happened to each id.
+
+    All stored transcripts are cut and embedded anew, and the collection is swapped in one commit,
+    so no point of the old cut lingers. `change` is 'added', 'replaced' or 'removed'; removed points
+    show their old times and no vector.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, TRANSCRIPTS, CHUNKS)
     new = transcribe.rebuild_chunks(corpus, replace(SETTINGS, word_budget=word_budget)).rows
@@ -83,18 +111,32 @@ def chunk_collection_rebuild(spark: SparkSession, folder: str, word_budget: int
 
 
 def chunk_text_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each stored chunk point, put together from its video's transcript."""
+    """The text of each stored chunk point, put together from its video's transcript.
+
+    Points from elsewhere keep only the ids of their segments, but a search hit needs words to be
+    shown. `text` is null if the transcript lacks any of those segments, and `missing_segments`
+    counts them.
+    """
     data = Snapshot(spark, folder)
     points = data.chunks.select("id", "video_id", "start_time", "segment_ids")
     return speech.with_chunk_text(points, data.transcripts).drop("segment_ids")
 
 
 def speech_pace(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each video speaks, with the timing faults and repeats of a poor transcript."""
+    """How fast each video speaks, with the timing faults and repeats of a poor transcript.
+
+    One row per transcript. `words_per_minute` counts only the time within segments. The faults are
+    segments that run backwards, start before the previous one ends, or repeat its text. All
+    measures are null where the segments are unreadable.
+    """
     return speech.pace(Snapshot(spark, folder).transcripts)
 
 
 def phrase_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """The videos in which each request's phrase is spoken, how often and when first."""
+    """The videos in which each request's phrase is spoken, how often and when first.
+
+    A segment mentions a phrase if it has the phrase's words next to each other and in order. Case
+    and punctuation do not matter, and a match never spans segments or splits a word.
+    """
     data = Snapshot(spark, folder)
     return speech.mentions(data.transcripts, data.requests)

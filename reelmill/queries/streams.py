@@ -26,7 +26,12 @@ from reelmill.streaming.landing import replay
 
 
 def stream_video_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The video table after all payloads have streamed into it, newest fetch winning."""
+    """The video table after all payloads have streamed into it, newest fetch winning.
+
+    A payload applies unless the stored row is newer, so late and repeated ones do no harm. It
+    leaves the storage URI and the frame stamp alone. `fetch_id` names the payload behind a row, and
+    is null for rows that the stream did not touch.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS)
     replay(data, {VIDEO_INFOS: F.col("fetch_id")}, partial(upserts.follow_videos, corpus))
@@ -34,7 +39,12 @@ def stream_video_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_channel_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The channel table after all responses have streamed into it, newest response winning."""
+    """The channel table after all responses have streamed into it, newest response winning.
+
+    A response applies unless the stored row is newer, and leaves the processing mark alone.
+    `response_id` names the response behind a row, and is null for rows that the stream did not
+    touch.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, CHANNELS)
     arrivals = {CHANNEL_RESPONSES: F.col("response_id")}
@@ -45,7 +55,11 @@ def stream_channel_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_chunk_points(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """The points written as speech results stream in, from the first good result per video."""
+    """The points written as speech results stream in, from the first good result per video.
+
+    Results arrive in the order of their ids. One is accepted if it is valid and its video is known
+    and has no transcript yet; the others are quarantined.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, CHUNKS)
     start = partial(points.follow_speech, corpus, settings=lambda: settings)
@@ -59,7 +73,11 @@ def stream_chunk_points(
 def stream_frame_points(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """What became of each stored file as the files streamed through frame extraction."""
+    """What became of each stored file as the files streamed through frame extraction.
+
+    The `outcome` is 'unknown_video', 'already_done', 'skipped' (no key frame) or 'stored'. A bad
+    file never stops the stream. `points_total` includes the video's older points.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, FRAMES)
     start = partial(points.follow_media, corpus, settings=lambda: settings)
@@ -71,7 +89,11 @@ def stream_frame_points(
 
 
 def stream_daily_views(spark: SparkSession, folder: str) -> DataFrame:
-    """The live summary of videos and views per day and creator, after all payloads."""
+    """The live summary of videos and views per day and creator, after all payloads.
+
+    Each valid fetch counts once, on its own UTC day, however late or often it arrives. `peak_views`
+    adds up each video's highest count of that day.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data)
     replay(data, {VIDEO_INFOS: F.col("fetch_id")}, partial(monitors.follow_daily_views, corpus))
@@ -79,7 +101,11 @@ def stream_daily_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts raised as key frames stream past the standing searches."""
+    """The alerts raised as key frames stream past the standing searches.
+
+    A frame matches from a cosine of 0.6, within the request's channel if it names one. There is one
+    alert per request and video, which grows as more of the video's frames arrive.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data)
     start = partial(monitors.follow_alerts, corpus, requests=data.requests)
@@ -90,7 +116,12 @@ def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_transcription_lag(
     spark: SparkSession, folder: str, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """How long each file waited for its speech result, and which files are overdue."""
+    """How long each file waited for its speech result, and which files are overdue.
+
+    A file is 'matched' by its video's first result within 48 hours of being saved, whichever of the
+    two arrives first. Otherwise it is 'waiting' until those hours are over at the run time, and
+    then 'unmatched'.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data)
     arrivals = {MEDIA_FILES: F.unix_micros("modified_at"), SPEECH_RESULTS: F.col("result_id")}

@@ -15,7 +15,12 @@ from reelmill.sources.snapshot import Snapshot
 
 
 def store_setup(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete a corpus that holds only the chunk collection, and describe all its stores."""
+    """Complete a corpus that holds only the chunk collection, and describe all its stores.
+
+    Missing stores are created and loaded, and existing ones are left alone. Points of the wrong
+    size and transcripts of unknown videos are quarantined. One row per store, with its key, its
+    vector settings and its numbers of stored and rejected rows.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data)
     setup.set_up(corpus, data, [CHUNKS])
@@ -26,7 +31,12 @@ def store_setup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every broken link between the five stores. Fails if a key is null or repeated."""
+    """Every broken link between the five stores. Fails if a key is null or repeated.
+
+    Parquet enforces no references, so they are checked here. One row per `violation` and video,
+    such as 'transcript_without_video', 'stamp_without_frames' or 'shared_url', with the number of
+    rows at fault. Consistent stores give no rows.
+    """
     data = Snapshot(spark, folder)
     stores = {spec: data.read(spec) for spec in STORES}
     audits.require_sound_keys(stores)
@@ -34,27 +44,44 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored points whose vectors have the wrong size or cannot be trusted in a search."""
+    """The stored points whose vectors have the wrong size or cannot be trusted in a search.
+
+    The `problem` is 'missing', 'wrong_size', 'not_finite' or 'zero', all of which searches pass
+    over, or 'not_unit' for a norm more than 0.01 away from 1.
+    """
     data = Snapshot(spark, folder)
     return union([audits.faulty_vectors(data.read(spec), spec) for spec in COLLECTIONS])
 
 
 def channel_backlog(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Per channel, the videos done or waiting at each stage, and the work and bytes that remain."""
+    """Per channel, the videos done or waiting at each stage, and the work and bytes that remain.
+
+    `blocked` counts the unfinished videos without a file, which no run can finish. Videos without a
+    channel are summed up under ''.
+    """
     data = Snapshot(spark, folder)
     files = storage.video_files(data.media_files, settings.media)
     return queues.backlog(data.videos, data.transcripts, files)
 
 
 def storage_manifest(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Write and return a catalogue of the file store."""
+    """Write and return a catalogue of the file store.
+
+    One row per file, with its backend, folder, video and extension as its URI gives them.
+    `claimed_seconds` comes from the header and `frames_present` from the pixels, so a file that was
+    cut short shows.
+    """
     data = Snapshot(spark, folder)
     manifest = storage.manifest(data.media_files, settings.media)
     return Corpus.branch(data).publish("storage_manifest", ["uri"], manifest).rows
 
 
 def storage_reconcile(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """The video table against the file store: lost files, orphan files and wrong URIs."""
+    """The video table against the file store: lost files, orphan files and wrong URIs.
+
+    One row per video in either. With a file, the `status` is 'ok', 'wrong_uri' or 'orphan_file'.
+    Without one it is 'released' if the video is fully processed, and else 'missing_file'.
+    """
     data = Snapshot(spark, folder)
     return storage.reconcile(data.videos, data.transcripts, data.media_files, settings.media)
 
@@ -62,7 +89,11 @@ def storage_reconcile(spark: SparkSession, folder: str, settings: Settings = SET
 def storage_migration_plan(
     spark: SparkSession, folder: str, bucket: str | None = "media.example", prefix: str = "videos//"
 ) -> DataFrame:
-    """Write and return the uploads that would move the stored videos into an object store."""
+    """Write and return the uploads that would move the stored videos into an object store.
+
+    The `action` is 'upload', 'present' if the target has a copy of equal size, or 'size_differs'.
+    Nothing is transferred. Without a bucket this raises `ValueError`.
+    """
     target = MediaFolder.in_bucket(bucket, prefix)
     data = Snapshot(spark, folder)
     plan = storage.migration(data.media_files, SETTINGS.media, target)
@@ -70,20 +101,31 @@ def storage_migration_plan(
 
 
 def deletable_media(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Write and return the list of files whose frames and transcript are both stored."""
+    """Write and return the list of files whose frames and transcript are both stored.
+
+    The list is derived anew each time, so it does not matter which stage finished first. It is
+    empty unless `delete_after_processing` is on. Nothing is deleted.
+    """
     data = Snapshot(spark, folder)
     corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS)
     return frames.list_deletions(corpus, data.media_files, settings).rows
 
 
 def stray_files(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Leftover downloads and side files: which belong in the store and which only take up room."""
+    """Leftover downloads and side files: which belong in the store and which only take up room.
+
+    One row per local file that is no stored video. It is 'redundant' if its video has a stored
+    file, 'move_to_store' if it is the finished download of a known video, and else 'unclaimed'.
+    """
     data = Snapshot(spark, folder)
     return storage.strays(data.videos, data.media_files, settings)
 
 
 def payload_health(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of faulty records per log and day, to notice when a source starts failing."""
+    """The share of faulty records per log and day, to notice when a source starts failing.
+
+    A record is faulty if the jobs would quarantine it. One that was delivered twice counts once.
+    """
     data = Snapshot(spark, folder)
     return audits.payload_faults(
         data.channel_responses, data.playlist_pages, data.video_infos, data.speech_results
@@ -91,6 +133,10 @@ def payload_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frame_coverage(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
-    """How evenly key frames cover each video, to find those worth extracting again."""
+    """How evenly key frames cover each video, to find those worth extracting again.
+
+    One row per stored video with points. It is `sparse` if some stretch without a key frame, at
+    either end too, is over a second longer than the interval.
+    """
     data = Snapshot(spark, folder)
     return audits.frame_gaps(data.frames, data.videos, settings.frame_interval)

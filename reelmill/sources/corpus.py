@@ -87,6 +87,10 @@ class Corpus:
         """The table that `spec` declares. It comes into being with its first write."""
         return Table(self.spark, f"{self.path}/{spec.name}", spec, self._committing)
 
+    def open(self, name: str) -> Table:
+        """An existing table for reading, with the columns that it was written with."""
+        return Table.open(self.spark, f"{self.path}/{name}")
+
     def publish(self, name: str, key: Sequence[str], rows: DataFrame) -> Written:
         """Write derived rows as the table `name`, in place of its earlier content."""
         return self.table(TableSpec(name, tuple(key), dict(rows.dtypes))).replace(rows)
@@ -95,7 +99,7 @@ class Corpus:
         """Any table of the corpus by name, as it is now or was at a `version`."""
         if name == schemas.RUN_COUNTS.name:
             return self.run_counts()
-        return Table.open(self.spark, f"{self.path}/{name}").read(version)
+        return self.open(name).read(version)
 
     def ensure_stores(self) -> list[TableSpec]:
         """Create whichever stores are missing, empty, and return those."""

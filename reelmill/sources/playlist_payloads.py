@@ -42,20 +42,20 @@ def page_fault() -> Column:
 
 def listed_items(parsed: DataFrame, watch_url: str) -> DataFrame:
     """Every listing's items, numbered from 0 across its pages."""
-    pages = with_running_total(_filled_pages(parsed), LISTING, ["page_no"], F.size("items"))
+    pages = with_running_total(filled_pages(parsed), LISTING, ["page_no"], F.size("items"))
     return _spread_items(pages, watch_url)
 
 
 def leading_items(parsed: DataFrame, wanted: int, watch_url: str) -> DataFrame:
     """Every listing's first items, in whole pages until at least `wanted` are found."""
     # Each page holds an item, so no page after the first `wanted` can be needed.
-    leading = top_per_key(_filled_pages(parsed), LISTING, ["page_no"], wanted)
+    leading = top_per_key(filled_pages(parsed), LISTING, ["page_no"], wanted)
     earlier = Window.partitionBy(*LISTING).orderBy("page_no").rowsBetween(-wanted, -1)
     counted = leading.withColumn("total_before", F.zeroifnull(F.sum(F.size("items")).over(earlier)))
     return _spread_items(counted.where(F.col("total_before") < wanted), watch_url)
 
 
-def _filled_pages(parsed: DataFrame) -> DataFrame:
+def filled_pages(parsed: DataFrame) -> DataFrame:
     """The last attempt at each page, if it has items."""
     attempts = parsed.select(*LISTING, "page_no", "page_id", "items")
     return last_per_key(attempts, [*LISTING, "page_no"], ["page_id"]).where(F.size("items") > 0)

@@ -7,7 +7,8 @@ import pytest
 
 from reelmill.encoders.neural import OnnxImageEncoder, OnnxTextEncoder
 from reelmill.jobs import frames, transcribe
-from reelmill.plans.search import stored_passages
+from reelmill.operators.search import nearest_points
+from reelmill.plans.search import describe_passages, embed_requests
 from reelmill.queries.defaults import SETTINGS
 from reelmill.sources.schemas import MEDIA_FILES, SEARCH_REQUESTS, SPEECH_RESULTS, VIDEOS
 from tests import tiny_models
@@ -66,5 +67,6 @@ def test_the_jobs_embed_with_onnx_models_and_search_finds_their_points(spark, co
 
     requests = table(spark, SEARCH_REQUESTS, [{"request_id": 1, "query_text": "w1 w1 w1"}])
     stores = (corpus.chunks.read(), corpus.transcripts.read(), corpus.videos.read())
-    best = stored_passages(*stores, requests, texts, count=1)
+    hits = nearest_points(corpus.chunks.read(), embed_requests(requests, texts), 384, count=1)
+    best = describe_passages(hits, *stores)
     assert values(best, "title", "start_time", "text") == [("first", 2.0, " ".join(["w1"] * 100))]

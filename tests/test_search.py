@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.jobs.indexing import update_indexes
 from reelmill.models.index import CellIndex
 from reelmill.operators import neighbours, tiles
 from reelmill.operators import search as exact_search
 from reelmill.queries import search, vectors
 from reelmill.queries.catalog import query_functions
+from reelmill.queries.defaults import SETTINGS
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
 from reelmill.sources.snapshot import Snapshot
 from tests import awkward, exact
@@ -70,6 +72,22 @@ def test_upserts_reach_an_index_without_a_rebuild(spark, corpus, small):
     assert best(180) != ["new"]
 
 
+def test_the_index_job_follows_added_changed_and_removed_points(spark, corpus):
+    def store(**degrees: float) -> None:
+        points = [{"id": name, "vector": direction(angle)} for name, angle in degrees.items()]
+        corpus.frames.replace(table(spark, FRAMES, points))
+        update_indexes(corpus, SETTINGS)
+
+    store(kept=20, turned=0, removed=10)
+    store(kept=20, turned=90, added=30)
+    update_indexes(corpus, SETTINGS)
+    asked = frame(spark, "request_id bigint, vector array<float>", [(1, direction(0))])
+    hits = CellIndex(corpus, FRAMES).search(asked)
+    assert values(hits, "rank", "id") == [(1, "kept"), (2, "added"), (3, "turned")]
+    written = corpus.run_counts().where(F.col("measure") == FRAMES.name)
+    assert values(written, "run_no", "value") == [(1, 3), (2, 3), (3, 0)]
+
+
 def test_typed_text_finds_the_passages_that_speak_it(spark, large):
     hits = search.text_query_search(spark, large).where(F.col("rank") == 1)
     typed = dict(values(Snapshot(spark, large).requests, "request_id", "query_text"))
