@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.models.storage import load_matrix, save_matrix
-from reelmill.operators.batches import Columns, columns_of, map_batches
+from reelmill.operators.batches import Columns, map_batches
 from reelmill.operators.cells import (
     centre_cosines,
     home_cells,
@@ -23,7 +23,7 @@ from reelmill.operators.search import (
 )
 from reelmill.operators.vectors import unit_vectors, usable_points
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
+from reelmill.sources.schemas import CollectionSpec, TableSpec
 
 _UNSEARCHABLE = -1
 
@@ -79,15 +79,15 @@ class CellIndex:
         size = self._size
         centres, _ = load_matrix(self._corpus, self._cells, size)
 
-        def place(batch: pa.RecordBatch) -> Columns:
-            usable, units, _ = unit_vectors(batch["vector"], size)
+        @F.arrow_udf("int")
+        def cell_of(vectors: pa.Array) -> pa.Array:
+            usable, units, _ = unit_vectors(vectors, size)
             # An unusable vector gets a posting too, since it may have to supersede a good one.
-            cells = np.full(batch.num_rows, _UNSEARCHABLE, np.int32)
+            cells = np.full(len(vectors), _UNSEARCHABLE, np.int32)
             cells[usable] = home_cells(units, centres)
-            return columns_of(batch) | {"cell": cells}
+            return pa.array(cells)
 
-        rows = points.select("id", "video_id", "vector")
-        placed = map_batches(rows, place, ddl(self._postings.spec.columns))
+        placed = points.select("id", "video_id", "vector", cell_of("vector").alias("cell"))
         return self._postings.upsert(placed).count
 
     def search(self, requests: DataFrame, count: int = 10) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.vectors import divide, norm
 from reelmill.operators.batches import (
     Columns,
-    columns_of,
     fold_partials,
     fold_rows,
     from_lists,
@@ -23,6 +23,7 @@ from reelmill.operators.batches import (
     schema_of,
     to_lists,
 )
+from reelmill.operators.rows import evaluate_once
 
 # Multiples of this add up without rounding, so a mean does not depend on the order of its points.
 _SUM_GRID = 2.0**-36
@@ -77,24 +78,16 @@ def dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vecdot(left[:, None, :], right[None, :, :])
 
 
-def normalise(points: DataFrame, size: int, keep_vectors: bool = True) -> DataFrame:
+def normalise(points: DataFrame, size: int) -> DataFrame:
     """Add each vector's `vector_size`, `norm` and `problem`, and scale it to norm 1.
 
     `problem` is 'missing', 'wrong_size', 'not_finite' or 'zero'; the vector is then null.
     """
-    measured = points.withColumn("vector_size", F.array_size("vector"))
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        usable, units, norms = unit_vectors(batch["vector"], size)
-        columns = columns_of(batch) | {"norm": pa.array(norms, mask=~np.isfinite(norms))}
-        if keep_vectors:
-            places = pa.array(np.cumsum(usable) - 1, mask=~usable)
-            columns["vector"] = to_lists(units.astype(np.float32)).take(places)
-        return columns
-
-    kept = measured.columns if keep_vectors else payload_columns(measured)
-    normalised = map_batches(measured, work, schema_of(measured, *kept) + ", norm double")
-    return normalised.withColumn("problem", _problem(size))
+    sized = points.withColumn("vector_size", F.array_size("vector"))
+    length = F.col("norm")
+    return evaluate_once(sized, "norm", norm("vector", size)).withColumns(
+        {"problem": _problem(size), "vector": F.when(length > 0, divide("vector", length))}
+    )
 
 
 def _problem(size: int) -> Column:

@@ -83,8 +83,7 @@ def violations(stores: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def faulty_vectors(points: DataFrame, collection: CollectionSpec) -> DataFrame:
     """The points whose vector is unusable or not of unit length, each with its `problem`."""
-    vectors = points.select("id", "video_id", "vector")
-    measured = normalise(vectors, collection.size, keep_vectors=False)
+    measured = normalise(points, collection.size)
     off_scale = F.when(F.abs(F.col("norm") - 1) > NORM_TOLERANCE, "not_unit")
     return measured.select(
         F.lit(collection.name).alias("collection"),
