@@ -55,7 +55,7 @@ class CellIndex:
         if self.exists():
             raise FileExistsError(f"the index {self._postings.spec.name} is already built")
         points = points.select("id", "video_id", "vector")
-        cells, examples = train_search_cells(points, self._size)
+        cells, examples = train_search_cells(points, self._size, points.count())
         depth = measure_probe_depth(points, examples, cells.centres, hits, recall, owner="video_id")
         depths = np.full(len(cells.sizes), depth)
         save_matrix(self._corpus, self._cells, cells.centres, points=cells.sizes, depth=depths)

@@ -13,12 +13,13 @@ from reelmill.operators.batches import (
     schema_of,
     to_lists,
 )
-from reelmill.operators.cells import home_cells, learn_cells, sample_points
+from reelmill.operators.cells import home_cells, learn_cells, sample_points, training_sample
 from reelmill.operators.vectors import payload_columns, usable_points
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES
 
 THEME_CENTRES = "theme_centres"
+WARM_UP_FRAMES_PER_THEME = 2000
 
 _MAX_PASSES = 50
 # If frames could gain only this much cosine on average, at most 4% of them can gain 0.02.
@@ -26,10 +27,17 @@ _SETTLED = 0.0008
 
 
 def train_themes(corpus: Corpus, frames: DataFrame, count: int = 16) -> None:
-    """Cluster all key frames; write each theme's `centre` and the `vector` that assigns to it."""
+    """Cluster all key frames; write each theme's `centre` and the `vector` that assigns to it.
+
+    In a large collection the centres first settle on a sample, so that few full passes remain.
+    """
     vectors = frames.select("vector")
-    examples = sample_points(vectors, FRAMES.size, vectors.count(), count)
-    themes = learn_cells(vectors, examples.units, count, _MAX_PASSES, _SETTLED)
+    total = vectors.count()
+    sample, drawn = training_sample(vectors, total, WARM_UP_FRAMES_PER_THEME * count)
+    seeds = sample_points(sample, FRAMES.size, drawn, count).units
+    if drawn < total:
+        seeds = learn_cells(sample, seeds, count, _MAX_PASSES, _SETTLED).means
+    themes = learn_cells(vectors, seeds, count, _MAX_PASSES, _SETTLED)
     save_matrix(
         corpus, THEME_CENTRES, themes.centres, centre=to_lists(themes.means), frames=themes.sizes
     )

@@ -1,4 +1,8 @@
-"""Dividing a vector space into cells by spherical k-means, and tuning how many to search."""
+"""Dividing a vector space into cells by spherical k-means, and tuning how many to search.
+
+Each pass is one scan in which tasks add up their vectors per cell. Nothing is cached, and what is
+collected or sent to the tasks grows with the number of cells, which is bounded, not with the data.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -144,19 +148,25 @@ def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return sum_matrices(vectors, summarise, (count, size + 1))
 
 
-def train_search_cells(points: DataFrame, size: int) -> tuple[Cells, Usable]:
-    """Divide a collection's space for searching, and return some examples of its points.
+def training_sample(points: DataFrame, total: int, wanted: int) -> tuple[DataFrame, int]:
+    """About `wanted` of `total` points to place centres with, and about how many they are."""
+    if total <= wanted:
+        return points, total
+    return checkpoint(points.sample(wanted / total, _SEED + 1).hint("rebalance")), wanted
+
+
+def train_search_cells(points: DataFrame, size: int, total: int) -> tuple[Cells, Usable]:
+    """Divide the space of `total` points for searching, and return some examples of them.
 
     The square root of the number of points balances finding cells against searching them. Centres
     only steer a search, so a few dozen points each suffice to place them; `sizes` are estimates.
     """
-    total = points.count()
     count = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
-    share = min(1.0, max(_TRAINING_PER_CELL * count, _LEAST_TRAINING) / max(total, 1))
-    training = points if share == 1.0 else checkpoint(points.sample(share, _SEED + 1))
-    examples = sample_points(training, size, int(share * total), count)
+    wanted = max(_TRAINING_PER_CELL * count, _LEAST_TRAINING)
+    training, drawn = training_sample(points, total, wanted)
+    examples = sample_points(training, size, drawn, count)
     cells = learn_cells(training, examples.units, count, _TRAINING_PASSES)
-    return replace(cells, sizes=(cells.sizes / share).astype(int)), examples
+    return replace(cells, sizes=cells.sizes * total // max(drawn, 1)), examples
 
 
 def measure_probe_depth(

@@ -1,12 +1,16 @@
 """Similarity self-joins over (id, vector) rows.
 
-Rows are placed into cells, and each row visits only the few cells that can hold its neighbours.
+The space is divided into about the square root of n cells (`operators.cells`). Each row is then
+compared only with the members of the few cells that can hold its neighbours (`operators.tiles`).
+Which cells those are is the only approximation; every reported score is a true cosine.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +23,9 @@ from reelmill.operators.cells import (
     train_search_cells,
 )
 from reelmill.operators.graph import connected_components, star_edges
-from reelmill.operators.rows import look_up, top_per_key, union
+from reelmill.operators.rows import counted, look_up, top_per_key, union
 from reelmill.operators.tiles import NO_CROWD, compare_in_tiles
-from reelmill.operators.vectors import usable_points
+from reelmill.operators.vectors import Usable, usable_points
 from reelmill.session import checkpoint
 
 # A crowd is a group of look-alikes with at least this many members among so many examples.
@@ -39,31 +43,15 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float =
 
     About the share `recall` of them are among the item's exact `count` best.
     """
-    items = checkpoint(items.select("id", "vector"))
-    cells, examples = train_search_cells(items, size)
-    centres = cells.centres
+    items, centres, examples = _divide_space(items, size)
     depth = measure_probe_depth(items, examples, centres, count, recall, owner="id")
 
     def route(units: np.ndarray) -> Columns:
         closest = closest_cells(units, centres, depth)
         return {"home": closest[:, 0], "visits": to_lists(closest)}
 
-    def compare(members: pa.Table, visitors: pa.Table) -> Columns:
-        members = members.sort_by("id")
-        held, asking = _units(members, size), _units(visitors, size)
-        rough, askers = asking @ held.T, np.arange(len(asking))
-        picks = []
-        # One pick more than wanted, because a visitor at home finds itself.
-        for _ in range(min(count + 1, len(held))):
-            picks.append(rough.argmax(axis=1))
-            rough[askers, picks[-1]] = -np.inf
-        scores = [np.einsum("ij,ij->i", asking, held[pick], dtype=np.float64) for pick in picks]
-        return {
-            "id": visitors["id"].take(np.tile(askers, len(picks))),
-            "neighbour": members["id"].take(np.concatenate(picks)),
-            "score": np.concatenate(scores),
-        }
-
+    # One more than wanted, because a visitor at home finds itself.
+    compare = partial(_best_in_tile, size=size, count=count + 1)
     placed = _place(items, size, route)
     # Ties go to the lowest id, so further copies of a vector can be nobody's neighbour.
     members = top_per_key(placed, ["fingerprint"], ["id"], count + 1)
@@ -73,20 +61,25 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float =
 
 
 def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
-    """The pairs (first, second, score) with first < second and a cosine of at least `least`."""
-    items = checkpoint(items.select("id", "vector"))
-    centres = train_search_cells(items, size)[0].centres
+    """The pairs (first, second, score) with first < second and a cosine of at least `least`.
+
+    Each pair is reported by exactly one tile, so however many there are, none is shuffled.
+    """
+    items, centres, _ = _divide_space(items, size)
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
-        held, asking, scores = _close_in_tile(members, visitors, size, least)
-        return {"a": members["id"].take(held), "b": visitors["id"].take(asking), "score": scores}
+        member, visitor, scores = _close_in_tile(members, visitors, size, least)
+        ids = _ids(members, visitors)
+        order = pc.rank(ids, tiebreaker="dense").to_numpy()
+        in_order = order[member] < order[members.num_rows + visitor]
+        kept = in_order | ~_visits_back(members, visitors)[member, visitor]
+        a, b = ids.take(member[kept]), ids.take(members.num_rows + visitor[kept])
+        return {"a": a, "b": b, "score": scores[kept]}
 
     placed = _place(items, size, lambda units: _across_near_borders(units, centres, least))
-    found = compare_in_tiles(placed, placed, compare, "a string, b string, score double")
-    return (
-        found.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
-        .agg(F.max("score").alias("score"))
+    schema, needed = "a string, b string, score double", ["id", "unit", "home", "visits"]
+    return compare_in_tiles(placed, placed, compare, schema, needed).select(
+        F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "score"
     )
 
 
@@ -96,9 +89,8 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     Pairs are never listed. Exact copies are tied to their first, a tile reports one edge per item
     at most, and items close to the same anchor of a crowd are not compared with each other.
     """
-    items = checkpoint(items.select("id", "vector"))
-    cells, examples = train_search_cells(items, size)
-    centres, anchors = cells.centres, _crowd_anchors(examples.units, least)
+    items, centres, examples = _divide_space(items, size)
+    anchors = _crowd_anchors(examples.units, least)
 
     def route(units: np.ndarray) -> Columns:
         crowds = np.full(len(units), NO_CROWD)
@@ -107,9 +99,8 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
         return _across_near_borders(units, centres, least) | {"crowd": crowds}
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
-        held, asking, _ = _close_in_tile(members, visitors, size, least)
-        names = pa.concat_arrays([*members["id"].chunks, *visitors["id"].chunks])
-        return star_edges(names, held, asking + members.num_rows)
+        member, visitor, _ = _close_in_tile(members, visitors, size, least)
+        return star_edges(_ids(members, visitors), member, members.num_rows + visitor)
 
     placed = _place(items, size, route)
     distinct = checkpoint(top_per_key(placed, ["fingerprint"], ["id"], 1))
@@ -119,6 +110,13 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     return grouped.select("id", F.coalesce("parent", "id").alias("group"))
 
 
+def _divide_space(items: DataFrame, size: int) -> tuple[DataFrame, np.ndarray, Usable]:
+    """The items, checkpointed, the centres of their cells, and a bounded sample of them."""
+    kept = counted(items.select("id", "vector"))
+    cells, examples = train_search_cells(kept.rows, size, kept.count)
+    return kept.rows, cells.centres, examples
+
+
 def _known_edges(placed: DataFrame) -> DataFrame:
     """Tie together exact copies, and each crowd, which is connected through its anchor."""
     crowd = F.nullif("crowd", F.lit(NO_CROWD)).cast("string")
@@ -178,9 +176,42 @@ def _units(tile: pa.Table, size: int) -> np.ndarray:
     return unpack(tile["unit"], np.float32, size)
 
 
+def _ids(members: pa.Table, visitors: pa.Table) -> pa.Array:
+    return pa.concat_arrays([*members["id"].chunks, *visitors["id"].chunks])
+
+
 def _close_in_tile(
     members: pa.Table, visitors: pa.Table, size: int, least: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of the member, the row of the visitor and the cosine of each close pair."""
     scores = _units(members, size).astype(np.float64) @ _units(visitors, size).T
-    held, asking = np.nonzero(scores >= least)
-    return held, asking, scores[held, asking]
+    member, visitor = np.nonzero(scores >= least)
+    return member, visitor, scores[member, visitor]
+
+
+def _best_in_tile(members: pa.Table, visitors: pa.Table, size: int, count: int) -> Columns:
+    """Each visitor's `count` closest members, picked in single precision and scored in double."""
+    members = members.sort_by("id")
+    stock, queries = _units(members, size), _units(visitors, size)
+    rough, rows = queries @ stock.T, np.arange(len(queries))
+    picks = []
+    for _ in range(min(count, len(stock))):
+        picks.append(rough.argmax(axis=1))
+        rough[rows, picks[-1]] = -np.inf
+    scores = [np.einsum("ij,ij->i", queries, stock[pick], dtype=np.float64) for pick in picks]
+    return {
+        "id": visitors["id"].take(np.tile(rows, len(picks))),
+        "neighbour": members["id"].take(np.concatenate(picks)),
+        "score": np.concatenate(scores),
+    }
+
+
+def _visits_back(members: pa.Table, visitors: pa.Table) -> np.ndarray:
+    """Whether each member visits the home of each visitor, so that the two meet there as well."""
+    homes = visitors["home"].combine_chunks().dictionary_encode()
+    visits = members["visits"].combine_chunks()
+    elsewhere = len(homes.dictionary)
+    columns = pc.index_in(visits.flatten(), homes.dictionary).fill_null(elsewhere)
+    visited = np.zeros((members.num_rows, elsewhere + 1), bool)
+    visited[visits.value_parent_indices(), columns] = True
+    return visited[:, homes.indices]

@@ -1,10 +1,12 @@
-"""Letting a cell's members and its visitors meet in tiles of bounded size.
+"""Comparing the vectors of a cell in tiles of bounded size.
 
-Members are split into shards and visitors into lanes. A tile is one shard with one lane, so a
-crowded cell becomes many tasks.
+A vector is a member of one cell, its home, and a visitor of the few cells that can hold its
+neighbours. A cell's members are split into shards and its visitors into lanes, both by a hash of
+the id. A tile is one shard with one lane, so a crowded cell becomes many small groups, and no task
+ever holds more than a few thousand vectors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from reelmill.operators.rows import broadcast_if_small
 SHARD_ROWS = 2048
 LANE_ROWS = 4096
 
+# Vectors that are already known to belong together form a crowd, and are not compared again.
 NO_CROWD = -1
 
 
@@ -24,24 +27,31 @@ def compare_in_tiles(
     visitors: DataFrame,
     compare: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
+    columns: Sequence[str] = ("id", "unit"),
 ) -> DataFrame:
-    """Call `compare` with (id, unit) tables, so that each visitor meets each member of a cell once.
+    """Call `compare` per tile, so that each visitor of a cell meets each of its members once.
 
     Args:
-        members: Rows with `id`, `unit`, their `home` cell and their `crowd`.
-        visitors: Rows with `id`, `unit`, the array of cells that each `visits` and their `crowd`.
-            They do not meet members of their own crowd.
+        members: Rows with `id`, their `home` cell and their `crowd`.
+        visitors: Rows with `id`, the array of cells that each `visits` and their `crowd`.
+        compare: Takes the members and the visitors of a tile.
         schema: Of the columns that `compare` returns.
+        columns: Those that `compare` needs of both sides.
     """
-    held = members.select("id", "unit", F.col("home").alias("cell"), "crowd")
-    asking = visitors.select(
-        "id", "unit", F.explode("visits").alias("cell"), F.col("crowd").alias("own_crowd")
-    )
+    housed = members.withColumn("cell", F.col("home"))
+    visiting = visitors.withColumn("cell", F.explode("visits"))
+    visiting = visiting.withColumnRenamed("crowd", "own_crowd")
     strangers = (F.col("crowd") == NO_CROWD) | (F.col("crowd") != F.col("own_crowd"))
-    shards = held.groupBy("cell", "crowd").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
-    demand = asking.groupBy("cell", "own_crowd").count().join(shards, "cell").where(strangers)
+
+    shards = housed.groupBy("cell", "crowd").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    demand = visiting.groupBy("cell", "own_crowd").count().join(shards, "cell").where(strangers)
     lanes = F.ceil(F.sum("count") / LANE_ROWS).alias("lanes")
     layout = broadcast_if_small(demand.groupBy("cell", "crowd", "shards").agg(lanes))
+
+    left = _tiled(housed.join(layout, ["cell", "crowd"]), one_of="shards", all_of="lanes")
+    right = _tiled(visiting.join(layout, "cell").where(strangers), one_of="lanes", all_of="shards")
+    # Both sides may stem from one frame; naming the columns anew lets Spark tell them apart.
+    left, right = (side.select("tile", *columns).toDF("tile", *columns) for side in (left, right))
     declared = arrow_schema(schema)
 
     def run(shard: pa.Table, lane: pa.Table) -> pa.Table:
@@ -49,13 +59,11 @@ def compare_in_tiles(
             return declared.empty_table()
         return pa.Table.from_pydict(compare(shard, lane), schema=declared)
 
-    left = _tiled(held.join(layout, ["cell", "crowd"]), one_of="shards", all_of="lanes")
-    right = _tiled(asking.join(layout, "cell").where(strangers), one_of="lanes", all_of="shards")
     return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(run, schema)
 
 
 def _tiled(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-    spread = rows.withColumn(one_of, F.pmod(F.xxhash64("id"), F.col(one_of)))
-    spread = spread.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
-    tile = F.concat_ws("/", "cell", "crowd", "shards", "lanes")
-    return spread.select(tile, "id", "unit").toDF("tile", "id", "unit")
+    """Put each row into one of its own side's parts, and copy it for all parts of the other."""
+    salted = rows.withColumn(one_of, F.pmod(F.xxhash64("id"), F.col(one_of)))
+    copied = salted.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+    return copied.withColumn("tile", F.concat_ws("/", "cell", "crowd", "shards", "lanes"))

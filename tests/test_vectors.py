@@ -100,7 +100,11 @@ def test_the_reduction_keeps_as_much_variation_as_is_possible(spark, large, fram
     assert np.allclose(directions.T @ directions, np.eye(64), atol=1e-5)
 
 
-def test_frames_lie_closest_to_the_centre_of_their_own_theme(spark, large, frames):
+@pytest.mark.parametrize("warm_up", [200, 2000])
+def test_frames_lie_closest_to_the_centre_of_their_own_theme(
+    spark, large, frames, monkeypatch, warm_up
+):
+    monkeypatch.setattr("reelmill.models.themes.WARM_UP_FRAMES_PER_THEME", warm_up)
     found = vectors.visual_theme_clusters(spark, large)
     (names, themes, similarity), units = columns(found, "id", "theme", "similarity"), frames[1]
     assert names.tolist() == frames[0] and set(themes) == set(range(16))
