@@ -25,6 +25,7 @@ from reelmill.settings import Settings, switch_is_on
 from reelmill.sources import schemas
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.handles import read_unnumbered_handles
+from reelmill.sources.media import list_files
 from reelmill.sources.snapshot import Snapshot
 from reelmill.streaming import monitors, points, upserts
 from reelmill.streaming.landing import Landing, catch_up
@@ -63,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _set_up, "corpus", "snapshot")
 
+    inventory = command("inventory", _inventory, "output")
+    inventory.add_argument("folders", nargs="+", metavar="MEDIA_FOLDER")
+
     run = command("run", _run, "corpus", "inputs")
     run.add_argument("job", choices=["all", *refresh.JOBS, *_OTHER_JOBS])
     run.add_argument("--handles", metavar="CSV", help="a file with a channel_handle column")
@@ -145,6 +149,11 @@ def _set_up(options: argparse.Namespace) -> None:
     setup.describe_stores(corpus).show()
 
 
+def _inventory(options: argparse.Namespace) -> None:
+    """List media folders into a new Parquet folder, to serve as the input media_files."""
+    list_files(_session(options), *options.folders).write.parquet(options.output)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a corpus; 'all' is ingest, transcribe and extract_frames in this order."""
     settings, models, corpus = _settings(options), _models(options), _corpus(options)

@@ -40,7 +40,7 @@ def extract_frames(
         waiting = counted(queues.without_frames(corpus.videos.read()).select(*_QUEUE_COLUMNS))
         queue = waiting.narrow(*_QUEUE_COLUMNS)
         sampled = checkpoint(_sample(media, waiting.narrow("video_id"), settings, decoder))
-        points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder))
+        points = store_points(corpus, queue, sampled, encoder)
         stamped, skipped = in_parallel(
             corpus.spark,
             lambda: stamp_videos(corpus, points.rows, settings),
@@ -66,6 +66,14 @@ def _sample(
     return decode_keyframes(files, decoder, settings.frame_interval)
 
 
+def store_points(
+    corpus: Corpus, queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder
+) -> Written:
+    """Embed and upsert the queued videos' key frames. Their ids are known before any vector is."""
+    planned = keyframes.plan_frames(queue, sampled).select("id")
+    return corpus.frames.put(keyframes.frame_points(queue, sampled, encoder), planned)
+
+
 def record_skipped(corpus: Corpus, queue: DataFrame, sampled: DataFrame, points: DataFrame) -> int:
     """Quarantine and count the queued videos that got no points, each with its reason.
 

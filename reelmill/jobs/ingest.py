@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.jobs.screening import Screened, fail_if_strict, record_fault, screen
 from reelmill.jobs.videos import upsert_videos
-from reelmill.operators.rows import first_per_key
-from reelmill.plans import ingestion, queues
+from reelmill.operators.rows import first_per_key, union
+from reelmill.plans import ingestion, queues, storage
 from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
@@ -53,7 +53,7 @@ def ingest(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Setti
         videos, downloads, quarantined, duplicates, routes = in_parallel(
             corpus.spark,
             lambda: _upsert_uploads(corpus, accepted, settings),
-            lambda: _list_downloads(corpus, accepted, settings),
+            lambda: _list_downloads(corpus, accepted, landed.media_files, settings),
             lambda: corpus.quarantine(lines.rejected, pages.rejected, routed.rejected),
             lambda: corpus.report_duplicates(batches),
             lambda: _count_routes(routed.rows),
@@ -125,15 +125,22 @@ def _upsert_uploads(corpus: Corpus, accepted: DataFrame, settings: Settings) ->
     return upsert_videos(corpus, rows, settings.keep_storage_uri)
 
 
-def _list_downloads(corpus: Corpus, accepted: DataFrame, settings: Settings) -> Written:
-    missing = accepted.where(F.col("action") == "fetch").select("video_id", "url", *_LISTING_ORDER)
-    downloads = first_per_key(missing, ["video_id"], _LISTING_ORDER).select(
+def _list_downloads(
+    corpus: Corpus, accepted: DataFrame, media: DataFrame, settings: Settings
+) -> Written:
+    """List the missing files: this run's, and those of earlier runs that are still needed."""
+    missing = accepted.where(F.col("action") == "fetch").select(
         "video_id",
         "url",
         settings.media.uri(F.col("video_id")).alias("target_uri"),
         F.lit(settings.run_time).alias("requested_at"),
     )
-    return corpus.table(DOWNLOADS).upsert(downloads)
+    downloads = corpus.table(DOWNLOADS)
+    arrived = storage.video_files(media, settings.media)
+    done = queues.fully_processed(corpus.videos.read(), corpus.transcripts.read())
+    closed = union([arrived.select("video_id"), done.select("video_id")])
+    wanted = union([downloads.read().join(closed, "video_id", "left_anti"), missing])
+    return downloads.replace(first_per_key(wanted, ["video_id"], ["requested_at", "url"]))
 
 
 def _mark_processed(corpus: Corpus, due: DataFrame, settings: Settings) -> Written:

@@ -83,7 +83,8 @@ def backfill(corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Setti
     """Take in whole channels from their dumps and return every entry with its `status`.
 
     Writes the metadata of the entries whose download arrived, and the file moves that would put
-    those downloads into the store. The other entries go into the quarantine.
+    those downloads into the store. Videos that the video table lacks are added to it, and so join
+    the queues; a dump may be old, so it never overwrites one. The other entries are quarantined.
     """
     with corpus.run("backfill", settings.run_time) as counts:
         fault = F.coalesce(record_fault(), F.nullif("status", F.lit("saved")))
@@ -97,10 +98,12 @@ def backfill(corpus: Corpus, infos: DataFrame, media: DataFrame, settings: Setti
             settings.downloads.uri(F.col("video_id")).alias("source_uri"),
             F.col("storage_uri").alias("target_uri"),
         )
-        counts["processed"], counts["file_moves"], counts["skipped"] = in_parallel(
+        saved, added, _, skipped = in_parallel(
             corpus.spark,
-            lambda: corpus.publish(BACKFILLED_VIDEOS, ["video_id"], rows).count,
-            lambda: corpus.publish(FILE_MOVES, ["video_id"], moves.distinct()).count,
+            lambda: corpus.publish(BACKFILLED_VIDEOS, ["video_id"], rows),
+            lambda: corpus.videos.insert(rows),
+            lambda: corpus.publish(FILE_MOVES, ["video_id"], moves.distinct()),
             lambda: corpus.quarantine(rejected),
         )
+        counts.update(processed=saved.count, videos_inserted=added.count, skipped=skipped)
     return entries

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.errors import ConcurrentRunError
-from reelmill.operators.rows import semi_join, union
+from reelmill.operators.rows import broadcast_if_small, semi_join, union
 from reelmill.session import checkpoint_and_measure
 from reelmill.sources.files import Folder
 from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
@@ -27,6 +27,8 @@ from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
 MAX_LAYERS = 16
 # Keys are broadcast only when their measured size is at most this.
 BROADCAST_KEY_BYTES = 64 << 20
+# Up to this size a table is joined without ado, and Spark broadcasts what it needs of it.
+SMALL_TABLE_BYTES = 16 << 20
 # Above this size it pays to measure a batch first, in order to spare the table a shuffle.
 LARGE_TABLE_BYTES = 1 << 30
 # How often a write is merged anew because another writer committed in the meantime.
@@ -155,6 +157,14 @@ class Table:
         wanted = F.lit(True) if replace_if is None else ~F.col("_replaces") | replace_if
         return self._merge(batch, wanted, combine)
 
+    def put(self, batch: DataFrame, keys: DataFrame) -> Written:
+        """Upsert whole rows that are costly to compute or to move, given their `keys` in advance.
+
+        Only the keys meet the table. Unless very many are stored already, the rows go straight
+        from where they are computed into the files. `keys` may hold more than the batch does.
+        """
+        return self._merge(batch, F.lit(True), keys=keys)
+
     def insert(self, batch: DataFrame) -> Written:
         """Insert new keys and leave stored rows alone."""
         return self._merge(batch, ~F.col("_replaces"))
@@ -173,14 +183,20 @@ class Table:
         return written
 
     def _merge(
-        self, batch: DataFrame, wanted: Column, combine: dict[str, Column] | None = None
+        self,
+        batch: DataFrame,
+        wanted: Column,
+        combine: dict[str, Column] | None = None,
+        keys: DataFrame | None = None,
     ) -> Written:
         """Join the batch with the last version and commit the `wanted` rows as the next one."""
         for _ in range(COMMIT_ATTEMPTS):
             version = self.version()
             layers = self._compacted(self.layers(version))
-            current = self._live_rows(layers)
-            if sum(layer.size_bytes for layer in layers) > LARGE_TABLE_BYTES:
+            current, size = self._live_rows(layers), sum(layer.size_bytes for layer in layers)
+            if keys is not None and size > SMALL_TABLE_BYTES:
+                current = broadcast_if_small(semi_join(current.select(self._key), keys))
+            elif size > LARGE_TABLE_BYTES:
                 batch, current = self._narrowed(batch, current)
             merged = self._matched(batch, current).where(wanted)
             written = self._write(merged.withColumns(combine) if combine else merged)
@@ -207,7 +223,8 @@ class Table:
     def _matched(self, batch: DataFrame, current: DataFrame) -> DataFrame:
         """The batch, completed from the stored rows that it meets and flagged `_replaces`."""
         names, given = self.spec.stored_columns, batch.columns
-        old = current.selectExpr(*self._key, *(f"`{name}` as `_stored_{name}`" for name in names))
+        renamed = (f"`{name}` as `_stored_{name}`" for name in current.columns)
+        old = current.selectExpr(*self._key, *renamed)
         kept = (f"`_stored_{name}` as `{name}`" for name in names if name not in given)
         replaces = f"`_stored_{self._key[0]}` is not null as _replaces"
         return batch.join(old, self._key, "left").selectExpr("*", *kept, replaces)

@@ -77,7 +77,7 @@ def follow_media(
         videos = semi_join(corpus.videos.read(), files.narrow("video_id"))
         videos = checkpoint(videos.select("video_id", "channel_id", "frames_processed_at"))
         queue = queues.without_frames(videos)
-        points = corpus.frames.upsert(keyframes.frame_points(queue, sampled, encoder)).rows
+        points = frames.store_points(corpus, queue, sampled, encoder).rows
         outcomes, is_news = _outcomes(sampled, videos, points), F.col("outcome") != "already_done"
         in_parallel(
             corpus.spark,

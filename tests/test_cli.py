@@ -3,7 +3,19 @@ import shutil
 from reelmill.cli import main
 from reelmill.queries.catalog import query_functions
 from reelmill.sources.corpus import Corpus
-from tests.building import NOW, fetch, media_file, page, response, result, values, write_snapshot
+from reelmill.sources.schemas import VIDEOS
+from tests import tiny_models
+from tests.building import (
+    NOW,
+    fetch,
+    media_file,
+    page,
+    response,
+    result,
+    table,
+    values,
+    write_snapshot,
+)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -43,3 +55,20 @@ def test_a_corpus_is_built_followed_and_queried_from_the_command_line(spark, tmp
     main(["follow", "videos", "--corpus", folder, "--landing", str(tmp_path / "landing")])
     main(["query", "transcript_queue", "--snapshot", folder, "--output", str(tmp_path / "queue")])
     assert values(spark.read.parquet(str(tmp_path / "queue")), "video_id") == ["v2"]
+
+
+def test_media_files_are_listed_and_processed_with_the_named_models(spark, corpus, tmp_path):
+    # A made-up media file: four frames of one pixel each.
+    (store := tmp_path / "videos").mkdir()
+    (store / "v1.mp4").write_bytes(bytes(range(12)))
+    tiny_models.text_model(tmp_path / "text")
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "v1"}]))
+
+    main(["inventory", str(store), "--output", str(tmp_path / "media_files.parquet")])
+    places = ["--corpus", corpus.path, "--inputs", str(tmp_path), "--media", str(store)]
+    models = ["--speech-model", "tests.tiny_models:SPEECH", "--text-encoder", f"{tmp_path}/text"]
+    main(["run", "transcribe", *places, *models])
+    main(["run", "extract_frames", *places, "--decoder", "tests.tiny_models:decode_pixels"])
+    assert values(corpus.transcripts.read(), "full_text", "model_name") == [("red fox", "parrot")]
+    assert values(corpus.chunks.read(), "text") == ["red fox"]
+    assert values(corpus.frames.read(), "timestamp_sec") == [0.0, 3.0]

@@ -173,6 +173,19 @@ def test_different_jobs_may_overlap_on_one_corpus(spark, data, branch):
     assert set(values(branch.run_counts(), "job")) == set(refresh.JOBS)
 
 
+def test_a_download_stays_listed_until_its_file_arrives_or_is_not_needed(spark, data, branch):
+    earlier = [
+        {"video_id": name, "requested_at": ago(days=8)} for name in ("kept", "ghost", "new", "open")
+    ]
+    branch.table(ingest.DOWNLOADS).replace(table(spark, ingest.DOWNLOADS, earlier))
+    branch.videos.insert(table(spark, VIDEOS, [{"video_id": "ghost", "frames_processed_at": NOW}]))
+    ingest.ingest(branch, data.handle_list, data, SETTINGS)
+    assert values(branch.read("downloads"), "video_id", "requested_at") == [
+        ("new", ago(days=8)),
+        ("open", ago(days=8)),
+    ]
+
+
 def test_the_cap_can_be_lifted_and_stored_uris_kept(data, branch, refreshed):
     assert ("done", "") in values(refreshed.videos.read(), "video_id", "storage_uri")
     settings = replace(SETTINGS, max_duration=0, keep_storage_uri=True)
@@ -214,6 +227,7 @@ def test_validation_puts_every_fetch_into_one_of_two_tables(data, branch):
 def test_a_backfill_plans_moves_and_reports_what_is_missing(data, branch):
     videos.backfill(branch, data.video_infos, data.media_files, SETTINGS)
     assert values(branch.read(videos.BACKFILLED_VIDEOS), "video_id") == ["fresh"]
+    assert values(branch.videos.read(), "video_id") == ["done", "fresh"]
     assert values(branch.read(videos.FILE_MOVES), "source_uri", "target_uri") == [
         ("data/tmp/fresh.mp4", "data/videos/fresh.mp4")
     ]

@@ -1,13 +1,27 @@
-"""Tiny ONNX models with made-up weights, written straight in the protocol buffer format."""
+"""Made-up stand-ins for real models. The ONNX ones are written straight as protocol buffers."""
 
+import sys
 from pathlib import Path
 
 import numpy as np
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from reelmill.sources.media import Decoded, SpeechModel
+
 WORDS = ["[UNK]", "[CLS]", "[SEP]", "red", "fox", "blue", "whale", "w0", "w1"]
 
 _FLOAT, _INT64 = 1, 7
+_SAID = {"id": 0, "start": 0.0, "end": 1.0, "text": "red fox"}
+
+SPEECH = SpeechModel("parrot", lambda _: {"text": "red fox", "language": "en", "segments": [_SAID]})
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def decode_pixels(content: bytes) -> Decoded:
+    """Read a file as one frame per second, of one pixel each."""
+    return Decoded(1.0, len(content) // 3, np.frombuffer(content, np.uint8).reshape(-1, 1, 1, 3))
 
 
 def text_model(folder: Path, size: int = 384) -> np.ndarray:
