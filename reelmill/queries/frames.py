@@ -100,7 +100,7 @@ def frame_category_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored key frame's three best-matching picture categories.
 
     Saved requests with a `category` serve as its examples, and a frame scores the cosine of the
-    closest one. There is no minimum score, so judge a label by it.
+    closest one. There is no minimum score, so check `score` before trusting a label.
     """
     data = Snapshot(spark, folder)
     return scenes.best_categories(data.frames, data.requests)

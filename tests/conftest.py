@@ -4,6 +4,8 @@ import pytest
 
 from reelmill.session import build_session
 from reelmill.sources.corpus import Corpus
+from tests import awkward
+from tests.building import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,17 @@ def large() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_rows(spark, tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="module", params=["awkward_rows", "large"])
+def folder(request) -> str:
+    """First the hand-built snapshot of awkward rows, then the large one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def corpus(spark, tmp_path) -> Corpus:
     return Corpus(spark, str(tmp_path / "corpus"))

@@ -20,8 +20,8 @@ def altering_newer(videos, **changes):
     return videos.withColumns({n: F.when(newer, v).otherwise(F.col(n)) for n, v in changes.items()})
 
 
-def test_virality_rises_with_views_and_reactions_and_falls_with_audience_and_age(spark, large):
-    rows = analytics.virality_score(spark, large).dropna(subset="score")
+def test_virality_rises_with_views_and_reactions_and_falls_with_audience_and_age(spark, folder):
+    rows = analytics.virality_score(spark, folder).dropna(subset="score")
     table = np.array(values(rows, "views", "reactions", "subscribers", "age_days", "score"))
     merits, scores = table[:, :4] * [1, 1, -1, -1], table[:, 4]
     assert ((0 < scores) & (scores < 1)).all()
@@ -30,13 +30,13 @@ def test_virality_rises_with_views_and_reactions_and_falls_with_audience_and_age
         assert (scores[better] > score).all()
 
 
-def test_view_quantiles_are_close_in_rank(spark, large):
+def test_view_quantiles_are_close_in_rank(spark, folder):
     views = defaultdict(list)
-    for video in exact.load(large, "video_metadata"):
+    for video in exact.load(folder, "video_metadata"):
         if (video["view_count"] or 0) > 0:
             for label in ("all", str(video["upload_date"] or "unknown")[:7]):
                 views[label].append(video["view_count"])
-    rows = analytics.approx_view_quantiles(spark, large).collect()
+    rows = analytics.approx_view_quantiles(spark, folder).collect()
     assert {row.upload_month: row.videos for row in rows} == {k: len(v) for k, v in views.items()}
     for row in rows:
         known = np.array(views[row.upload_month])
@@ -45,12 +45,12 @@ def test_view_quantiles_are_close_in_rank(spark, large):
             assert (known < estimate).mean() - 0.001 <= share <= (known <= estimate).mean() + 0.001
 
 
-def test_coverage_estimates_are_close(spark, large):
+def test_coverage_estimates_are_close(spark, folder):
     urls = defaultdict(list)
-    for row in exact.load(large, "video_infos"):
+    for row in exact.load(folder, "video_infos"):
         if row["kind"] == "video":
             urls[row["fetched_at"].date()].append(row["url"])
-    rows = analytics.approx_daily_coverage(spark, large).collect()
+    rows = analytics.approx_daily_coverage(spark, folder).collect()
     assert {row.fetch_day: row.deliveries for row in rows} == {k: len(v) for k, v in urls.items()}
     for row in rows:
         for days, estimate in ((1, row.urls_day), (7, row.urls_week), (9999, row.urls_total)):
@@ -58,10 +58,10 @@ def test_coverage_estimates_are_close(spark, large):
             assert estimate == pytest.approx(len({u for day in span for u in urls[day]}), rel=0.02)
 
 
-def test_influence_is_the_page_rank_of_the_mentions(spark, large):
-    links = exact.mention_links(large)
-    ranks = exact.page_rank([channel["id"] for channel in exact.load(large, "channels")], links)
-    rows = analytics.creator_influence(spark, large).collect()
+def test_influence_is_the_page_rank_of_the_mentions(spark, folder):
+    links = exact.mention_links(folder)
+    ranks = exact.page_rank([channel["id"] for channel in exact.load(folder, "channels")], links)
+    rows = analytics.creator_influence(spark, folder).collect()
     assert {row.channel_id: row.influence for row in rows} == pytest.approx(ranks, rel=1e-7)
     outgoing, incoming = map(Counter, zip(*links))
     assert all(row.mentions == outgoing[row.channel_id] for row in rows)
@@ -91,6 +91,40 @@ def test_the_view_model_with_next_to_nothing_to_learn_from(spark, tmp_path, olde
     assert values(found, "predicted") == pytest.approx([expected])
 
 
+def test_the_view_model_recovers_a_planted_rule_and_predicts_for_bare_rows(spark, tmp_path):
+    channels = [{"id": f"c{n}", "subscriber_count": 10**n} for n in range(2, 8)]
+    videos = [
+        {"video_id": f"{n} {day}", "channel_id": f"c{n}", "upload_date": day, "view_count": 10**n}
+        for n in range(2, 8)
+        for day in (date(2023, 1, 1), TRAINING_CUTOFF, None)
+    ]
+    videos.append({"video_id": "bare", "upload_date": TRAINING_CUTOFF, "view_count": 5})
+    videos.append({"video_id": "unseen", "upload_date": TRAINING_CUTOFF, "view_count": 0})
+    given = write_snapshot(tmp_path, video_metadata=videos, channels=channels)
+    surprises = dict(values(analytics.view_count_model(spark, given), "video_id", "surprise"))
+    assert np.isfinite(surprises.pop("bare"))
+    assert list(surprises.values()) == pytest.approx([0] * 6, abs=0.05)
+
+
+def test_tags_follow_the_words_that_they_went_with_in_training(spark, tmp_path):
+    topics = {"Soup": [" Food", None], "Goal": ["sport", "SPORT"], "Chat": ["vlog", ""]}
+    older = [{"title": word, "tags": tags} for word, tags in topics.items()] * 5
+    older += [{"title": None, "tags": ["vlog"]}, {"title": "Soup", "tags": None}]
+    early = date(2023, 1, 1)
+    videos = [video | {"video_id": str(n), "upload_date": early} for n, video in enumerate(older)]
+    videos += [
+        {"video_id": "titled", "upload_date": TRAINING_CUTOFF, "title": "SOUP!", "tags": ["food"]},
+        {"video_id": "spoken", "upload_date": TRAINING_CUTOFF},
+    ]
+    spoken = [{"video_id": "spoken", "full_text": "what a goal"}]
+    given = write_snapshot(tmp_path, video_metadata=videos, transcripts=spoken)
+    best = analytics.tag_suggestions(spark, given).where(F.col("rank") == 1)
+    assert values(best, "video_id", "tag", "is_own_tag") == [
+        ("spoken", "sport", False),
+        ("titled", "food", True),
+    ]
+
+
 def test_tag_suggestions_beat_the_commonest_tags_without_seeing_the_answers(spark, corpus, large):
     data, shown = Snapshot(spark, large), ["video_id", "rank", "tag"]
     found = tag_suggestions.backtest(corpus, data.videos, data.transcripts, TRAINING_CUTOFF)

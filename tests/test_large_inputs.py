@@ -6,8 +6,6 @@ import pytest
 
 from reelmill.queries.catalog import query_functions
 from reelmill.session import in_parallel
-from tests import awkward
-from tests.building import write_snapshot
 from tests.comparing import assert_same_rows, stated
 
 # The queries whose plan depends on a measured size.
@@ -30,17 +28,12 @@ LIMITS = [
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables())
-
-
-@pytest.fixture(scope="module")
-def results(spark, folder) -> dict:
+def results(spark, awkward_rows) -> dict:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str):
-        return query_functions()[name](session, folder).toArrow()
+        return query_functions()[name](session, awkward_rows).toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
         for limit in LIMITS:
@@ -50,5 +43,5 @@ def results(spark, folder) -> dict:
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_results_are_the_same_when_nothing_may_be_broadcast(results, folder, name):
-    assert_same_rows(results[name], stated(name, folder))
+def test_results_are_the_same_when_nothing_may_be_broadcast(results, awkward_rows, name):
+    assert_same_rows(results[name], stated(name, awkward_rows))

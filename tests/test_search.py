@@ -1,9 +1,12 @@
 """Search and similarity against brute force."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.encoders.builtin import HashingTextEncoder
 from reelmill.jobs.indexing import update_indexes
 from reelmill.models.index import CellIndex
 from reelmill.operators import neighbours, tiles
@@ -13,7 +16,7 @@ from reelmill.queries.catalog import query_functions
 from reelmill.queries.defaults import SETTINGS
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
 from reelmill.sources.snapshot import Snapshot
-from tests import awkward, exact
+from tests import exact
 from tests.building import direction, frame, table, values, write_snapshot
 from tests.comparing import assert_same_rows, stated
 
@@ -32,20 +35,20 @@ HIT = ["request_id", "rank", "id", "score"]
     ],
 )
 def test_results_do_not_depend_on_batches_or_request_blocks(
-    spark, fragmented, monkeypatch, tmp_path, name
+    spark, fragmented, monkeypatch, awkward_rows, name
 ):
     monkeypatch.setattr(exact_search, "REQUEST_BLOCK", 5)
-    folder = write_snapshot(tmp_path, **awkward.tables())
-    assert_same_rows(query_functions()[name](spark, folder).toArrow(), stated(name, folder))
+    found = query_functions()[name](spark, awkward_rows)
+    assert_same_rows(found.toArrow(), stated(name, awkward_rows))
 
 
-def test_search_through_codes_finds_the_exact_hits(spark, large):
-    hits = values(search.frame_search_int8(spark, large), *HIT)
-    requests, points = exact.requests(large, FRAMES), exact.points(large, FRAMES)
+def test_search_through_codes_finds_the_exact_hits(spark, folder):
+    hits = values(search.frame_search_int8(spark, folder), *HIT)
+    requests, points = exact.requests(folder, FRAMES), exact.points(folder, FRAMES)
     assert exact.recall(hits, requests, points, 10) >= 0.99
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
+@pytest.mark.parametrize("size", ["awkward_rows", "small", "large"])
 def test_indexed_search_finds_nearly_all_exact_hits(spark, request, size):
     folder = request.getfixturevalue(size)
     found = search.indexed_search(spark, folder)
@@ -97,6 +100,43 @@ def test_typed_text_finds_the_passages_that_speak_it(spark, large):
     assert np.mean(spoken) >= 0.9
 
 
+def test_typed_search_equals_comparing_every_request_with_every_passage(spark, tmp_path):
+    said = ["red fox", "Red fox runs", "赤い狐", *(f"blue whale {n}" for n in range(12))]
+    spoken = [[{"id": 0, "start": 0.0, "end": 1.0, "text": text}] for text in [*said, " "]]
+    stored = [*map(json.dumps, spoken), "[]", '[{"id": 0', None]
+    typed = ["FOX", "狐", "whale", "", None]
+    given = write_snapshot(
+        tmp_path,
+        transcripts=[{"video_id": f"{n:02d}", "segments": text} for n, text in enumerate(stored)],
+        search_requests=[{"request_id": n, "query_text": text} for n, text in enumerate(typed)],
+    )
+    hits = values(search.text_query_search(spark, given), "request_id", "rank", "video_id", "score")
+    requests = dict(enumerate(map(exact.unit, HashingTextEncoder()(typed[:3]))))
+    passages = {f"{n:02d}": exact.unit(row) for n, row in enumerate(HashingTextEncoder()(said))}
+    assert exact.recall(hits, requests, passages, 10) == 1
+
+
+def test_each_action_is_recommended_for_its_kind_of_video(spark, tmp_path):
+    kinds = {
+        "partner_with_creator": {"channel_id": "c", "view_count": 50, "like_count": 5},
+        "license_video": {"channel_id": "c", "view_count": 500},
+        "use_as_inspiration": {"channel_id": "unknown", "view_count": 50, "like_count": 5},
+        "commission_new_content": {"channel_id": "c", "view_count": 50, "like_count": 5},
+    }
+    given = write_snapshot(
+        tmp_path,
+        channels=[{"id": "c", "handle": "@c", "subscriber_count": 100}],
+        video_metadata=[counts | {"video_id": action} for action, counts in kinds.items()],
+        video_frames=[
+            {"id": action, "video_id": action, "vector": direction(degrees)}
+            for action, degrees in zip(kinds, [0, 10, 20, 80])
+        ],
+        search_requests=[{"request_id": 1, "image_vector": direction(0)}, {"request_id": 2}],
+    )
+    found = values(search.campaign_recommendations(spark, given), "rank", "video_id", "action")
+    assert found == [(rank, action, action) for rank, action in enumerate(kinds, start=1)]
+
+
 def test_recommendations_follow_the_best_videos_and_ask_the_advisor(spark, small):
     shown = ["request_id", "rank", "video_id", "score"]
     advised = search.campaign_recommendations(
@@ -110,7 +150,7 @@ def test_recommendations_follow_the_best_videos_and_ask_the_advisor(spark, small
     assert len({action for action, _ in answers}) > 2
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
+@pytest.mark.parametrize("size", ["awkward_rows", "small", "large"])
 @pytest.mark.parametrize(
     "query, summarise",
     [(vectors.similar_videos, exact.video_looks), (vectors.similar_channels, exact.channel_talk)],
@@ -121,17 +161,17 @@ def test_look_alikes_are_nearly_all_exact(spark, request, size, query, summarise
     assert exact.recall(values(found, *found.columns), stock, stock, 5) >= 0.95
 
 
-def test_reupload_pairs_and_groups(spark, large):
-    looks = exact.video_looks(large)
+def test_reupload_pairs_and_groups(spark, folder):
+    looks = exact.video_looks(folder)
     pairs = exact.close_pairs(looks, 0.95)
-    found = values(vectors.reupload_pairs(spark, large), "video_a", "video_b", "score")
+    found = values(vectors.reupload_pairs(spark, folder), "video_a", "video_b", "score")
     assert {(a, b): score for a, b, score in found} == pytest.approx(pairs, abs=1e-6)
 
     groups = exact.components(list(looks), list(pairs))
-    stored = {video["video_id"]: video for video in exact.load(large, "video_metadata")}
+    stored = {video["video_id"]: video for video in exact.load(folder, "video_metadata")}
     views = {name: stored.get(name, {}).get("view_count") or 0 for name in looks}
     dates = {name: str(stored.get(name, {}).get("upload_date") or "unknown") for name in looks}
-    rows = vectors.reupload_groups(spark, large).collect()
+    rows = vectors.reupload_groups(spark, folder).collect()
     assert {row.video_id: row.group_id for row in rows} == groups
     for row in rows:
         members = [name for name, group in groups.items() if group == row.group_id]

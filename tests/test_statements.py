@@ -8,7 +8,6 @@ import pytest
 
 from reelmill.queries.catalog import query_functions
 from reelmill.queries.statements import statement_names
-from tests import awkward
 from tests.building import write_snapshot
 from tests.comparing import assert_same_rows, stated
 
@@ -27,10 +26,10 @@ STATED_WITHOUT_VECTORS = {
 
 
 @pytest.fixture(scope="module")
-def folders(spark, small, tmp_path_factory) -> dict[str, str]:
+def folders(small, awkward_rows, tmp_path_factory) -> dict[str, str]:
     return {
         "small": small,
-        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "awkward": awkward_rows,
         "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
     }
 

@@ -12,10 +12,14 @@ from tests import exact
 from tests.building import direction, frame, unusable_vectors, values, write_snapshot
 
 
+def usable_frames(folder: str) -> tuple[list[str], np.ndarray]:
+    points = exact.points(folder, FRAMES)
+    return sorted(points), np.array([points[name] for name in sorted(points)])
+
+
 @pytest.fixture(scope="module")
 def frames(large) -> tuple[list[str], np.ndarray]:
-    points = exact.points(large, FRAMES)
-    return sorted(points), np.array([points[name] for name in sorted(points)])
+    return usable_frames(large)
 
 
 def columns(rows, *names: str) -> list[np.ndarray]:
@@ -40,10 +44,12 @@ def test_picture_vectors_depend_on_the_picture_alone():
     assert np.isfinite(units).all() and 1 > units[0] @ units[1] > 0.95 > 0.5 > units[0] @ units[2]
 
 
-def test_video_vectors_are_the_means_of_unit_vectors(spark, fragmented, small):
-    found = vectors.video_vectors(spark, small)
+@pytest.mark.parametrize("size", ["awkward_rows", "small"])
+def test_video_vectors_are_the_means_of_unit_vectors(spark, fragmented, request, size):
+    folder = request.getfixturevalue(size)
+    found = vectors.video_vectors(spark, folder)
     for spec in COLLECTIONS:
-        groups = exact.by_video(small, spec)
+        groups = exact.by_video(folder, spec)
         own = found.where(F.col("collection") == spec.name)
         names, points, coherence, vector = columns(own, "video_id", "points", "coherence", "vector")
         assert dict(zip(names, points)) == {name: len(units) for name, units in groups.items()}
@@ -62,9 +68,10 @@ def test_opposite_frames_leave_a_video_without_direction(spark, tmp_path):
     assert vectors.reupload_groups(spark, folder).isEmpty()
 
 
-def test_codes_are_within_half_a_step_of_the_clipped_components(spark, large, frames):
+def test_codes_are_within_half_a_step_of_the_clipped_components(spark, folder):
+    frames = usable_frames(folder)
     names, lows, highs, codes = columns(
-        vectors.frame_quantize_int8(spark, large), "id", "lo", "hi", "codes"
+        vectors.frame_quantize_int8(spark, folder), "id", "lo", "hi", "codes"
     )
     (low,), (high,), units = set(lows), set(highs), frames[1]
     assert names.tolist() == frames[0]
@@ -113,3 +120,18 @@ def test_frames_lie_closest_to_the_centre_of_their_own_theme(
     assert (scores.max(axis=1) - similarity <= 0.02).mean() >= 0.96
     assert similarity.mean() >= np.linalg.norm(units.mean(axis=0)) + 0.2
     assert len({(u.tobytes(), t) for u, t in zip(units, themes)}) == len(np.unique(units, axis=0))
+
+
+def test_fewer_frames_than_dimensions_are_reduced_without_loss(spark, awkward_rows):
+    expected_names, units = usable_frames(awkward_rows)
+    names, reduced = columns(vectors.frame_vector_reduction(spark, awkward_rows), "id", "reduced")
+    centred = units - units.mean(axis=0)
+    assert names.tolist() == expected_names
+    assert np.allclose(reduced @ reduced.T, centred @ centred.T, atol=1e-6)
+
+
+def test_the_three_planted_themes_are_found_among_unusable_vectors(spark, awkward_rows):
+    expected_names, units = usable_frames(awkward_rows)
+    names, themes = columns(vectors.visual_theme_clusters(spark, awkward_rows, 3), "id", "theme")
+    assert names.tolist() == expected_names
+    assert np.array_equal(themes[:, None] == themes, units @ units.T > 0.5)
