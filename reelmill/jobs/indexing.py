@@ -6,18 +6,14 @@ from reelmill.models.index import CellIndex
 from reelmill.session import in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import COLLECTIONS, CollectionSpec
+from reelmill.sources.schemas import COLLECTIONS
 
 
 def update_indexes(corpus: Corpus, settings: Settings) -> None:
     """Build each collection's index, or write just the postings that have changed since."""
     with corpus.run("update_indexes", settings.run_time) as counts:
-        steps = {spec.name: partial(_update, corpus, spec) for spec in COLLECTIONS}
+        steps = {
+            spec.name: partial(CellIndex(corpus, spec).synchronise, corpus.table(spec).read())
+            for spec in COLLECTIONS
+        }
         counts.update(zip(steps, in_parallel(corpus.spark, *steps.values())))
-
-
-def _update(corpus: Corpus, collection: CollectionSpec) -> int:
-    index, points = CellIndex(corpus, collection), corpus.table(collection).read()
-    if index.exists():
-        return index.synchronise(points)
-    return 0 if points.isEmpty() else index.build(points)

@@ -24,7 +24,12 @@ from reelmill.operators.search import (
 from reelmill.operators.vectors import unit_vectors, usable_points
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CollectionSpec, TableSpec
+from reelmill.sources.table import Table
 
+# Once a collection is this many times as large as when its cells were learnt, they are learnt anew.
+REBUILD_GROWTH = 4
+
+_POSTING = {"id": "string", "video_id": "string", "vector": "array<float>", "cell": "int"}
 _UNSEARCHABLE = -1
 
 # Searching fewer points than this would save no time worth a missed hit.
@@ -34,66 +39,65 @@ _NEARLY_BEST = 0.3
 
 
 class CellIndex:
-    """The index of one collection, kept as two tables of a corpus: cells and postings."""
+    """The index of one collection, kept as two tables of a corpus: cells and postings.
+
+    Each build writes a new generation of both, postings last. So searches go on using the previous
+    generation until the new one is complete.
+    """
 
-    def __init__(self, corpus: Corpus, collection: CollectionSpec, name: str | None = None) -> None:
-        name = name or f"{collection.name}_index"
-        columns = {"id": "string", "video_id": "string", "vector": "array<float>", "cell": "int"}
+    def __init__(self, corpus: Corpus, collection: CollectionSpec) -> None:
         self._corpus = corpus
-        self._size = collection.size
-        self._cells = f"{name}_cells"
-        self._postings = corpus.table(TableSpec(name, ("id",), columns, clustered_by=("cell",)))
+        self._collection = collection
 
-    def exists(self) -> bool:
-        return self._postings.exists()
+    def generation(self) -> int:
+        """The number of completed builds; 0 if there is no index yet."""
+        number = 0
+        while self._postings(number + 1).exists():
+            number += 1
+        return number
 
     def build(self, points: DataFrame, hits: int = 10, recall: float = 0.98) -> int:
-        """Learn cells from the points, measure how many a search needs, and index all points.
+        """Learn cells, measure how many a search needs, index all points and count them.
 
-        An index keeps its cells for life. To learn new ones, build an index under another name.
+        Args:
+            recall: The share of its exact `hits` best points that a search should find.
         """
-        if self.exists():
-            raise FileExistsError(f"the index {self._postings.spec.name} is already built")
-        points = points.select("id", "video_id", "vector")
-        cells, examples = train_search_cells(points, self._size, points.count())
+        points, size = points.select("id", "video_id", "vector"), self._collection.size
+        cells, examples = train_search_cells(points, size, points.count())
         depth = measure_probe_depth(points, examples, cells.centres, hits, recall, owner="video_id")
-        depths = np.full(len(cells.sizes), depth)
-        save_matrix(self._corpus, self._cells, cells.centres, points=cells.sizes, depth=depths)
-        return self.upsert(points)
+        generation = self.generation() + 1
+        described = {"points": cells.sizes, "depth": np.full(len(cells.sizes), depth)}
+        save_matrix(self._corpus, self._cells_name(generation), cells.centres, **described)
+        return self._postings(generation).upsert(_placed(points, cells.centres)).count
+
+    def upsert(self, points: DataFrame) -> int:
+        """Make new or changed points searchable and count them. Only their postings are written."""
+        postings, centres, _ = self._load()
+        return postings.upsert(_placed(points, centres)).count
 
     def synchronise(self, points: DataFrame) -> int:
         """Bring the index in line with the whole collection; return how many postings changed.
 
-        Only ids and checksums are compared. A point that has gone becomes unsearchable.
+        A missing or outgrown index is built. Otherwise ids and checksums are compared, and only
+        differences are written. A point that has gone becomes unsearchable.
         """
+        if not self.generation():
+            return self.build(points)
+        postings, _, cells = self._load()
+        if points.count() > REBUILD_GROWTH * cells["points"].to_numpy().sum():
+            return self.build(points)
         checksum = F.when(F.col("vector").isNotNull(), F.xxhash64("video_id", "vector"))
         wanted = points.select("id", checksum.alias("wanted"))
-        indexed = self._postings.read().select("id", checksum.alias("indexed"))
+        indexed = postings.read().select("id", checksum.alias("indexed"))
         differing = wanted.join(indexed, "id", "full").where("wanted is distinct from indexed")
         stale = counted(differing.select("id", F.col("wanted").isNull().alias("gone")))
         changed = semi_join(points.dropna(subset="vector"), stale.narrow("id"))
         return self.upsert(union([changed, stale.rows.where("gone")]))
 
-    def upsert(self, points: DataFrame) -> int:
-        """Make new or changed points searchable and count them. Only their postings are written."""
-        size = self._size
-        centres, _ = load_matrix(self._corpus, self._cells, size)
-
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            usable, units, _ = unit_vectors(vectors, size)
-            # An unusable vector gets a posting too, since it may have to supersede a good one.
-            cells = np.full(len(vectors), _UNSEARCHABLE, np.int32)
-            cells[usable] = home_cells(units, centres)
-            return pa.array(cells)
-
-        placed = points.select("id", "video_id", "vector", cell_of("vector").alias("cell"))
-        return self._postings.upsert(placed).count
-
     def search(self, requests: DataFrame, count: int = 10) -> DataFrame:
         """For each (request_id, vector), `count` close points with their true cosine."""
-        size = self._size
-        centres, cells = load_matrix(self._corpus, self._cells, size)
+        size = self._collection.size
+        postings, centres, cells = self._load()
         sizes, depth = cells["points"].to_numpy(), max(cells["depth"][0].as_py(), count)
 
         def answer(block: pa.Table) -> DataFrame:
@@ -111,14 +115,41 @@ class CellIndex:
                 return marked_pairs(payload, request_ids, marked, score=scores)
 
             needed = np.flatnonzero(searches.any(axis=0)).tolist()
-            nearby = self._postings.read().where(F.col("cell").isin(needed))
+            nearby = postings.read().where(F.col("cell").isin(needed))
             return map_batches(nearby, work, hit_schema(nearby.drop("cell")))
 
         return rank_hits(in_request_blocks(requests, answer), count)
 
+    def _load(self) -> tuple[Table, np.ndarray, pa.Table]:
+        """The current postings, centres and table of cells."""
+        # A first build over no points leaves cells but no postings, and is searched all the same.
+        generation = max(self.generation(), 1)
+        cells = load_matrix(self._corpus, self._cells_name(generation), self._collection.size)
+        return self._postings(generation), *cells
+
+    def _postings(self, generation: int) -> Table:
+        name = f"{self._collection.name}_postings_{generation}"
+        return self._corpus.table(TableSpec(name, ("id",), _POSTING, clustered_by=("cell",)))
+
+    def _cells_name(self, generation: int) -> str:
+        return f"{self._collection.name}_cells_{generation}"
+
+
+def _placed(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Points as postings. An unusable vector gets one too, since it may replace a good one."""
+
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        usable, units, _ = unit_vectors(vectors, centres.shape[1])
+        cells = np.full(len(vectors), _UNSEARCHABLE, np.int32)
+        cells[usable] = home_cells(units, centres)
+        return pa.array(cells)
+
+    return points.select("id", "video_id", "vector", cell_of("vector").alias("cell"))
+
 
 def _cells_to_read(scores: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
-    """From the closeness of requests to cells, a mask of the cells that each request searches.
+    """From the cosines of requests with centres, a mask of the cells that each request searches.
 
     The measured `depth` suits a request that resembles a stored point. A broad one is about equally
     close to all cells of its theme, so cells that are nearly as good as the best are added.

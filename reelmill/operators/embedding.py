@@ -6,6 +6,7 @@ input. It is unpickled once per task, so one that wraps a model should load it o
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 from reelmill.operators.batches import (
     Columns,
     columns_of,
-    cut_batches,
     map_batches,
     map_partitions,
     schema_of,
@@ -28,7 +28,7 @@ ImageEncoder = Callable[[np.ndarray], np.ndarray]
 TEXT_BATCH = 1024
 IMAGE_BATCH = 32
 
-_VIDEOS_PER_OUTPUT = 128
+_FRAMES_PER_OUTPUT = 2048
 
 
 def embed_texts(rows: DataFrame, encoder: TextEncoder, size: int) -> DataFrame:
@@ -66,7 +66,7 @@ def embed_videos(videos: DataFrame, encoder: ImageEncoder, size: int) -> DataFra
         return None if np.isnan(units).any() else units
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in cut_batches(batches, _VIDEOS_PER_OUTPUT):
+        for part in _cut_by_frames(batches):
             encoded = list(map(encode, *(part[name].to_pylist() for name in described[1:])))
             done = part.filter([units is not None for units in encoded])
             if done.num_rows:
@@ -80,6 +80,15 @@ def embed_videos(videos: DataFrame, encoder: ImageEncoder, size: int) -> DataFra
     return map_partitions(videos, work, kept + ", frame_idx bigint, vector array<float>")
 
 
+def _cut_by_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of videos so that the vectors of a part stay small, however long videos are."""
+    for batch in batches:
+        frames = np.cumsum(batch["indices"].value_lengths())
+        starts = np.unique(frames // _FRAMES_PER_OUTPUT, return_index=True)[1]
+        for start, stop in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def _normalised(vectors: np.ndarray, count: int, size: int) -> np.ndarray:
     """An encoder's output scaled to norm 1; rows that cannot be scaled are all NaN."""
     matrix = np.asarray(vectors, np.float64)

@@ -39,8 +39,7 @@ def in_request_blocks(
         return answer(block)
     answers = []
     while block.num_rows:
-        found = answer(block)
-        answers.append(found if found.isStreaming else checkpoint(found))
+        answers.append(checkpoint(answer(block)))
         block = first_block(requests.where(F.col("request_id") > block["request_id"][-1].as_py()))
     return merge(union(answers))
 
@@ -97,6 +96,7 @@ def score_pairs(points: DataFrame, block: pa.Table, size: int, choose: Choice) -
 
 
 def hit_schema(points: DataFrame) -> str:
+    """The schema of hits: the points' columns but the vector, `request_id` and `score`."""
     return schema_of(points, *payload_columns(points)) + ", request_id bigint, score double"
 
 

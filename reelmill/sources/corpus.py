@@ -124,7 +124,8 @@ class Corpus:
         """Take a job's turn and yield a dict whose counts are recorded when the run succeeds.
 
         One run of a job works at a time: the one that drew the newest ticket. An older one fails
-        at its next commit, so a run that died leaves no lock behind. Different jobs may overlap.
+        at its next commit, so a run that died leaves no lock behind. Different jobs may overlap,
+        each through a `Corpus` object of its own.
         """
         ticket = f"runs/{job}-{{:08d}}"
         number = self._folder.last_number(ticket) + 1

@@ -1,12 +1,14 @@
 """Small files and folders on any file system that Spark can reach."""
 
+import os
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration."""
+    """A folder reached through the session's Hadoop configuration. Names may have subfolders."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -14,9 +16,6 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -25,6 +24,7 @@ class Folder:
         return self._files.makeQualified(self._root).toString()
 
     def size_bytes(self) -> int:
+        """The size of all files in and below the folder."""
         return self._files.getContentSummary(self._root).getLength()
 
     def last_number(self, pattern: str) -> int:
@@ -46,13 +46,16 @@ class Folder:
 
     def publish(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return self.move(draft, name)
+        is_mounted = self._files.getUri().getScheme() == "file"
+        published = self._link(draft, name) if is_mounted else self.move(draft, name)
+        self._files.delete(self._child(draft), False)
+        return published
 
     def move(self, name: str, new_name: str) -> bool:
         """Rename an entry of this folder without replacing another."""
@@ -63,3 +66,18 @@ class Folder:
         """Create a subfolder and return its path."""
         self._files.mkdirs(self._child(name))
         return f"{self.path}/{name}"
+
+    def _link(self, name: str, new_name: str) -> bool:
+        """On a mounted file system a rename could replace a rival's file; a hard link cannot."""
+        root = self._files.pathToFile(self._root).getPath()
+        try:
+            os.link(f"{root}/{name}", f"{root}/{new_name}")
+        except FileExistsError:
+            return False
+        except OSError:
+            # Some mounts have no hard links.
+            return self.move(name, new_name)
+        return True
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)

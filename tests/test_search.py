@@ -89,6 +89,11 @@ def test_the_index_job_follows_added_changed_and_removed_points(spark, corpus):
     assert values(hits, "rank", "id") == [(1, "kept"), (2, "added"), (3, "turned")]
     written = corpus.run_counts().where(F.col("measure") == FRAMES.name)
     assert values(written, "run_no", "value") == [(1, 3), (2, 3), (3, 0)]
+    assert CellIndex(corpus, FRAMES).generation() == 1
+
+    store(**{f"at {angle}": angle for angle in range(5, 360, 20)})
+    assert CellIndex(corpus, FRAMES).generation() == 2
+    assert values(CellIndex(corpus, FRAMES).search(asked, 2), "id") == ["at 345", "at 5"]
 
 
 def test_typed_text_finds_the_passages_that_speak_it(spark, large):
