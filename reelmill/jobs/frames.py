@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import ThumbnailImageEncoder
 from reelmill.operators.embedding import ImageEncoder
-from reelmill.operators.rows import counted, semi_join
+from reelmill.operators.rows import Counted, counted, semi_join
 from reelmill.plans import keyframes, queues, storage
-from reelmill.session import checkpoint, in_parallel
+from reelmill.session import in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
 from reelmill.sources.media import Decoder, decode_keyframes
@@ -39,12 +39,12 @@ def extract_frames(
     with corpus.run("extract_frames", settings.run_time) as counts:
         waiting = counted(queues.without_frames(corpus.videos.read()).select(*_QUEUE_COLUMNS))
         queue = waiting.narrow(*_QUEUE_COLUMNS)
-        sampled = checkpoint(_sample(media, waiting.narrow("video_id"), settings, decoder))
+        sampled = counted(_sample(media, waiting.narrow("video_id"), settings, decoder))
         points = store_points(corpus, queue, sampled, encoder)
         stamped, skipped = in_parallel(
             corpus.spark,
             lambda: stamp_videos(corpus, points.rows, settings),
-            lambda: record_skipped(corpus, queue, sampled, points.rows),
+            lambda: record_skipped(corpus, queue, sampled.rows, points.rows),
         )
         counts.update(
             queued=waiting.count,
@@ -67,10 +67,10 @@ def _sample(
 
 
 def store_points(
-    corpus: Corpus, queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder
+    corpus: Corpus, queue: DataFrame, sampled: Counted, encoder: ImageEncoder
 ) -> Written:
     """Embed and upsert the queued videos' key frames. Their ids are known before any vector is."""
-    planned = keyframes.plan_frames(queue, sampled).select("id")
+    planned = keyframes.plan_frames(queue, sampled.rows).select("id")
     return corpus.frames.put(keyframes.frame_points(queue, sampled, encoder), planned)
 
 

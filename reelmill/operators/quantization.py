@@ -1,5 +1,7 @@
 """One byte per vector component, and search through that compressed form."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from reelmill.operators.batches import (
     Columns,
     columns_of,
     map_batches,
+    map_partitions,
     pack,
     schema_of,
     to_lists,
@@ -23,7 +26,7 @@ from reelmill.session import checkpoint
 LEVELS = 255
 LOWEST_CODE = -128
 
-# Each batch is described by this many of its components, which bounds the error in rank.
+# Each batch, and then each task, is described by this many components. That bounds the rank error.
 _SUMMARY_VALUES = 4096
 # A rough score is trusted to within this many standard deviations of the coding error.
 _DEVIATIONS = 4.0
@@ -32,15 +35,17 @@ _DEVIATIONS = 4.0
 def component_bounds(points: DataFrame, size: int, coverage: float) -> tuple[float, float]:
     """The bounds between which the share `coverage` of all unit-vector components lies.
 
-    Each is a component that occurs, within 1/4096 of its quantile in rank.
+    Each is a component that occurs, within 1/2048 of its quantile in rank.
     """
 
-    def summarise(batch: pa.RecordBatch) -> Columns:
-        components = np.sort(unit_vectors(batch["vector"], size).units, axis=None)
-        cuts = np.unique(np.linspace(0, len(components), _SUMMARY_VALUES + 1).astype(np.int64))
-        return {"value": components[(cuts[:-1] + cuts[1:]) // 2], "weight": np.diff(cuts)}
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        ordered = (np.sort(unit_vectors(batch["vector"], size).units, None) for batch in batches)
+        parts = [_thinned(values, np.ones(len(values), np.int64)) for values in ordered]
+        if parts:
+            joined = pa.concat_tables(map(pa.table, parts)).sort_by("value")
+            yield _thinned(joined["value"].to_numpy(), joined["weight"].to_numpy())
 
-    summaries = map_batches(points.select("vector"), summarise, "value double, weight bigint")
+    summaries = map_partitions(points.select("vector"), summarise, "value double, weight bigint")
     weights = summaries.groupBy("value").agg(F.sum("weight").alias("weight"))
     ranked = with_running_total(weights, [], ["value"], F.col("weight"))
     below = F.col("total_before") / F.col("total")
@@ -49,6 +54,13 @@ def component_bounds(points: DataFrame, size: int, coverage: float) -> tuple[flo
     return (0.0, 0.0) if low is None else (low, high)
 
 
+def _thinned(values: np.ndarray, weights: np.ndarray) -> Columns:
+    """Cut sorted values into stretches of equal weight, each represented by its middle."""
+    cuts = np.unique(np.linspace(0, weights.sum(), _SUMMARY_VALUES + 1).astype(np.int64))
+    middles = np.searchsorted(np.cumsum(weights), (cuts[:-1] + cuts[1:]) // 2, side="right")
+    return {"value": values[middles], "weight": np.diff(cuts)}
+
+
 def quantize(points: DataFrame, size: int, low: float, high: float) -> DataFrame:
     """Replace usable vectors by `codes`, the bounds `lo` and `hi`, and the norm of the `error`.
 
@@ -90,23 +102,30 @@ def shortlist(quantized: DataFrame, requests: DataFrame, size: int, count: int)
         wanted = request_units(block, size).astype(np.float32)
         request_ids = block["request_id"].to_numpy()
 
-        def work(batch: pa.RecordBatch) -> Columns:
-            low, high, error = (batch[name].to_numpy()[:, None] for name in ("lo", "hi", "error"))
-            levels = unpack(batch["codes"], np.int8, size).astype(np.float32) - LOWEST_CODE
-            rough = levels @ wanted.T * (high - low) / LEVELS + low * wanted.sum(axis=1)
-            margin = _DEVIATIONS * error / np.sqrt(size) + 1e-5
-            floor, ceiling = rough - margin, rough + margin
-            place = min(count, len(rough))
-            marked = ceiling >= np.partition(floor, -place, axis=0)[-place]
-            ids = batch.select(["id"])
-            return marked_pairs(ids, request_ids, marked, floor=floor, ceiling=ceiling)
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            best_floors = np.full((count, len(wanted)), -np.inf)
+            for batch in batches:
+                floor, ceiling = _score_range(batch, wanted)
+                best_floors = np.partition(np.vstack([best_floors, floor]), -count, axis=0)[-count:]
+                ids, marked = batch.select(["id"]), ceiling >= best_floors[0]
+                yield marked_pairs(ids, request_ids, marked, floor=floor, ceiling=ceiling)
 
         codes = quantized.select("id", "codes", "lo", "hi", "error")
         schema = "id string, request_id bigint, floor double, ceiling double"
-        return map_batches(codes, work, schema)
+        return map_partitions(codes, work, schema)
 
-    hopefuls = checkpoint(in_request_blocks(requests, answer))
-    leaders = top_per_key(hopefuls, ["request_id"], [F.desc("floor")], count)
+    candidates = checkpoint(in_request_blocks(requests, answer))
+    leaders = top_per_key(candidates, ["request_id"], [F.desc("floor")], count)
     bars = leaders.groupBy("request_id").agg(F.min("floor").alias("bar"))
-    contenders = look_up(hopefuls, bars, ["request_id"]).where(F.col("ceiling") >= F.col("bar"))
+    contenders = look_up(candidates, bars, ["request_id"]).where(F.col("ceiling") >= F.col("bar"))
     return contenders.select("id").distinct()
+
+
+def _score_range(batch: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest plausible cosine of each quantized point with each request."""
+    size = wanted.shape[1]
+    low, high, error = (batch[name].to_numpy()[:, None] for name in ("lo", "hi", "error"))
+    levels = unpack(batch["codes"], np.int8, size).astype(np.float32) - LOWEST_CODE
+    rough = levels @ wanted.T * (high - low) / LEVELS + low * wanted.sum(axis=1)
+    margin = _DEVIATIONS * error / np.sqrt(size) + 1e-5
+    return rough - margin, rough + margin

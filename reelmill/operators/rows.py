@@ -15,8 +15,6 @@ Order = Sequence[Column | str]
 # The most rows of ids and numbers that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
-_TASKS_PER_CORE = 4
-
 
 def union(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -113,15 +111,13 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return counted(narrow).narrow("*")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows over all cores by a unique `key`, before work that costs much per byte.
+def spread(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Spread rows by a unique `key` over `tasks` tasks, or over all cores if those are more.
 
-    Adaptive execution sizes tasks by bytes, and would leave an encoder's input in a few of them.
+    Use it before work that costs much per byte. Adaptive execution sizes tasks by bytes, and would
+    leave a model's whole input in a few of them.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(shuffle_partitions, _TASKS_PER_CORE * cores)), key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:

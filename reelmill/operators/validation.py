@@ -29,7 +29,7 @@ class Field:
 
 
 def read_records(rows: DataFrame, fields: Sequence[Field], body_problem: Column) -> DataFrame:
-    """Add the fields, `valid` and `problems`, an array of (field, problem).
+    """Add the fields, `valid` and an invalid row's `problems`, an array of (field, problem).
 
     A problem is 'missing', 'null' or 'malformed'. Where `body_problem` is not null, it is the
     row's only problem. All fields of an invalid row are null.
@@ -41,14 +41,11 @@ def read_records(rows: DataFrame, fields: Sequence[Field], body_problem: Column)
     problems = {field.name: _problem(field) for field in fields}
     of_body = _named({"body": body_problem})
     found = F.when(body_problem.isNull(), _named(problems)).otherwise(of_body)
-    judged = read.withColumns(
-        {
-            "valid": F.coalesce(body_problem, *problems.values()).isNull(),
-            "problems": F.filter(found, lambda entry: entry["problem"].isNotNull()),
-        }
-    )
-    values = (F.when(F.col("valid"), _value(field)).alias(field.name) for field in fields)
-    return judged.select(*rows.columns, "valid", "problems", *values)
+    judged = read.withColumn("valid", F.coalesce(body_problem, *problems.values()).isNull())
+    valid = F.col("valid")
+    listed = F.when(~valid, F.filter(found, lambda entry: entry["problem"].isNotNull()))
+    values = (F.when(valid, _value(field)).alias(field.name) for field in fields)
+    return judged.select(*rows.columns, valid, listed.alias("problems"), *values)
 
 
 def describe_problems() -> Column:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from reelmill.functions.ids import point_id
 from reelmill.functions.scalars import is_finite, let
 from reelmill.operators.embedding import IMAGE_BATCH, ImageEncoder, embed_videos
-from reelmill.operators.rows import spread
+from reelmill.operators.rows import Counted, spread
 from reelmill.plans.storage import frame_bytes, frames_present, video_files
 from reelmill.settings import Settings
 from reelmill.sources.schemas import FRAMES
 
+# Bounds the encoder's work that a lost executor takes with it, and the size of the written files.
+_VIDEOS_PER_TASK = 5000
+
 
 def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
     """Per stored file, its `fault` or else its key frames' `indices` and `pictures`.
@@ -66,10 +69,10 @@ def plan_frames(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     return _timed(frames).select("video_id", "frame_idx", "timestamp_sec", "id")
 
 
-def frame_points(queue: DataFrame, sampled: DataFrame, encoder: ImageEncoder) -> DataFrame:
+def frame_points(queue: DataFrame, sampled: Counted, encoder: ImageEncoder) -> DataFrame:
     """The key frames of the queued videos as embedded points, for each video all or none."""
-    encoded = embed_videos(spread(_queued(queue, sampled), "video_id"), encoder, FRAMES.size)
-    return _timed(encoded).select(*FRAMES.columns)
+    videos = spread(_queued(queue, sampled.rows), "video_id", sampled.count // _VIDEOS_PER_TASK)
+    return _timed(embed_videos(videos, encoder, FRAMES.size)).select(*FRAMES.columns)
 
 
 def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ class Folder:
             stream.close()
         is_mounted = self._files.getUri().getScheme() == "file"
         published = self._link(draft, name) if is_mounted else self.move(draft, name)
+        # Only the draft that this call wrote is removed.
         self._files.delete(self._child(draft), False)
         return published
 
@@ -69,7 +70,7 @@ class Folder:
 
     def _link(self, name: str, new_name: str) -> bool:
         """On a mounted file system a rename could replace a rival's file; a hard link cannot."""
-        root = self._files.pathToFile(self._root).getPath()
+        root = self._files.makeQualified(self._root).toUri().getPath()
         try:
             os.link(f"{root}/{name}", f"{root}/{new_name}")
         except FileExistsError:

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.batches import Columns, columns_of, cut_batches, map_partitions, schema_of
-from reelmill.operators.rows import spread
+from reelmill.operators.rows import counted, spread
 from reelmill.sources.schemas import ddl
 
+# Few enough that a lost executor costs minutes of a model's work, not hours.
+_FILES_PER_TASK = 200
+
 _KEYFRAME_COLUMNS = {
     "fps": "double",
     "width": "int",
@@ -144,8 +147,9 @@ def _per_file(files: DataFrame, process: Callable[[str], dict], added: dict[str,
             found = process(file["uri"][0].as_py())
             yield columns_of(file) | {name: [found.get(name)] for name in added}
 
-    extended = f"{schema_of(files, *files.columns)}, {ddl(added)}"
-    return map_partitions(spread(files, "uri"), work, extended)
+    listed = counted(files)
+    shared_out = spread(listed.rows, "uri", listed.count // _FILES_PER_TASK)
+    return map_partitions(shared_out, work, f"{schema_of(files, *files.columns)}, {ddl(added)}")
 
 
 def _read(uri: str) -> bytes:

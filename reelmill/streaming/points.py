@@ -72,17 +72,17 @@ def follow_media(
         now = settings()
         landed = keyframes.sample_files(direct_video_files(batch, now.media), now)
         # A file that lands twice within one batch counts once, in its newest state.
-        files = counted(last_per_key(landed, ["video_id"], ["modified_at"]))
-        sampled = files.rows
-        videos = semi_join(corpus.videos.read(), files.narrow("video_id"))
+        sampled = counted(last_per_key(landed, ["video_id"], ["modified_at"]))
+        videos = semi_join(corpus.videos.read(), sampled.narrow("video_id"))
         videos = checkpoint(videos.select("video_id", "channel_id", "frames_processed_at"))
         queue = queues.without_frames(videos)
         points = frames.store_points(corpus, queue, sampled, encoder).rows
-        outcomes, is_news = _outcomes(sampled, videos, points), F.col("outcome") != "already_done"
+        outcomes = _outcomes(sampled.rows, videos, points)
+        is_news = F.col("outcome") != "already_done"
         in_parallel(
             corpus.spark,
             lambda: corpus.table(FILE_OUTCOMES).upsert(outcomes, replace_if=is_news),
-            lambda: frames.record_skipped(corpus, queue, sampled, points),
+            lambda: frames.record_skipped(corpus, queue, sampled.rows, points),
         )
         frames.stamp_videos(corpus, points, now)
 
