@@ -1,5 +1,6 @@
 """Choosing, joining and checking rows by key."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -112,12 +113,13 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Spread rows by a unique `key` over `tasks` tasks, or over all cores if those are more.
+    """Spread rows by a unique `key` over at least `tasks` tasks, equally many for every core.
 
     Use it before work that costs much per byte. Adaptive execution sizes tasks by bytes, and would
     leave a model's whole input in a few of them.
     """
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(tasks / cores)), key)
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
