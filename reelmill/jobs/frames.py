@@ -44,7 +44,7 @@ def extract_frames(
         stamped, skipped = in_parallel(
             corpus.spark,
             lambda: stamp_videos(corpus, points.rows, settings),
-            lambda: record_skipped(corpus, queue, sampled.rows, points.rows),
+            lambda: record_skipped(corpus, waiting.rows, sampled.rows, points.rows),
         )
         counts.update(
             queued=waiting.count,
