@@ -1,8 +1,7 @@
 """Running NumPy over Arrow batches, and adding up what the tasks compute."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from queue import SimpleQueue
-from threading import Semaphore, Thread
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,9 @@ Columns = dict[str, pa.Array | np.ndarray]
 # `sum_matrices` returns at most about this many partial rows from the cluster.
 _SUM_SLOTS = 4096
 
+# Tasks hand their results to the JVM in batches of about this size.
+_OUTPUT_BYTES = 2**20
+
 
 def schema_of(rows: DataFrame, *names: str) -> str:
     """The schema string of some of a frame's columns."""
@@ -40,35 +42,6 @@ def cut_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
             yield batch.slice(start, rows)
 
 
-def read_ahead(
-    batches: Iterable[pa.RecordBatch], patience: float = 0.25
-) -> Iterator[pa.RecordBatch]:
-    """The same batches, fetched by a thread that goes on reading while the task is held up.
-
-    A task's input and output share one socket. If it writes a large result while the unread input
-    is full, some kernels stall that connection for good; any read frees it again. Each further
-    batch is read after twice the wait, so only a few are ever held.
-    """
-    fetched, room = SimpleQueue(), Semaphore(0)
-
-    def fetch() -> None:
-        try:
-            for batch in batches:
-                fetched.put(batch)
-                room.acquire(timeout=patience * 2 ** fetched.qsize())
-        except Exception as error:
-            fetched.put(error)
-        else:
-            fetched.put(None)
-
-    Thread(target=fetch, daemon=True).start()
-    while (batch := fetched.get()) is not None:
-        if isinstance(batch, Exception):
-            raise batch
-        room.release()
-        yield batch
-
-
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -76,8 +49,10 @@ def map_partitions(
     declared = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in read_ahead(batches) if batch.num_rows):
-            yield pa.RecordBatch.from_pydict(columns, schema=declared)
+        for columns in work(batch for batch in batches if batch.num_rows):
+            result = pa.RecordBatch.from_pydict(columns, schema=declared)
+            parts = 1 + result.nbytes // _OUTPUT_BYTES
+            yield from cut_batches([result], max(1, math.ceil(result.num_rows / parts)))
 
     return rows.mapInArrow(run, schema)
 

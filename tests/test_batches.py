@@ -1,8 +1,5 @@
 """The helpers that carry NumPy work through Spark's tasks."""
 
-import threading
-import time
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,32 +8,12 @@ from reelmill.operators import batches
 from tests.building import values
 
 
-def test_reading_ahead_keeps_the_order_and_passes_errors_on():
-    def source():
-        yield from range(100)
-        raise OSError("the input broke off")
-
-    received = []
-    with pytest.raises(OSError, match="broke off"):
-        received.extend(batches.read_ahead(source()))
-    assert received == list(range(100))
-
-
-def test_a_blocked_task_goes_on_reading_but_ever_more_slowly():
-    read, third = [], threading.Event()
-
-    def source():
-        for number in range(1000):
-            read.append(number)
-            if number == 3:
-                third.set()
-            yield number
+def test_a_large_result_arrives_whole_although_it_is_sent_in_parts(spark):
+    def widen(batch: pa.RecordBatch) -> dict:
+        return {"id": batch["id"], "filling": batches.pack(np.ones((batch.num_rows, 4096)))}
 
-    ahead = batches.read_ahead(source(), patience=0.01)
-    assert next(ahead) == 0 and third.wait(30)
-    time.sleep(0.3)
-    assert len(read) < 20
-    assert list(ahead) == list(range(1, 1000))
+    wide = batches.map_batches(spark.range(0, 1000, 1, 2), widen, "id bigint, filling binary")
+    assert wide.selectExpr("sum(id)", "sum(length(filling))").first() == (499_500, 32_768_000)
 
 
 def test_matrices_survive_packing_and_slicing():
