@@ -46,9 +46,10 @@ class Resampling:
     """The settings of the two models and of the draw.
 
     Attributes:
-        share: Of the documents to draw. By default, that of the good ones among the labelled.
+        count: The documents to draw. By default, as many as lie above the weight that best tells
+            the good labelled documents from the others.
         max_labelled: At most this many labelled documents, chosen by a hash of their ids, make up
-            the target model and the default share. The raw model covers all documents.
+            the target model and set that weight. The raw model covers all documents.
         buckets: Per kind of n-gram; a multiple of 1024.
         prior: Counts by which each target bucket is drawn towards the raw model, so that n-grams
             too rare to judge have a ratio near one.
@@ -57,10 +58,10 @@ class Resampling:
         seed: Of the noise, which is a function of the seed, the id and the text.
     """
 
-    share: float | None = None
+    count: int | None = None
     max_labelled: int = 200_000
     buckets: int = 2**18
-    prior: float = 4.0
+    prior: float = 30.0
     horizon: int = 200
     seed: int = 0
 
@@ -86,8 +87,8 @@ def select_documents(
 
     A text that is null or has no words has no weight and is never drawn. Repeated rows have the
     same key, and all rows that tie with the k-th are drawn. A null id is simply unlabelled. Without
-    any good label all weights are equal; without any label at all, every text with words is drawn
-    by default. Other columns are ignored.
+    any good label all weights are equal. Unless there are labels of both kinds, every text with
+    words is drawn by default. Other columns are ignored.
 
     Args:
         docs: Rows with `doc_id` and `text`.
@@ -95,13 +96,16 @@ def select_documents(
             several labels is good only if all are.
         settings: Of the models and the draw.
     """
-    log_ratios, good_share = _fit(docs, labels, settings)
-    log_weight = _log_weight(docs, log_ratios, settings)
+    verdicts = labels.select("doc_id", "good").dropna().groupBy("doc_id")
+    chosen = verdicts.agg(F.bool_and("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = F.broadcast(stored(chosen.limit(settings.max_labelled)))
+    log_weight = _log_weight(docs, _log_ratios(docs, sample, settings), settings)
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", whole_text()), 12)
     noise = -F.log(-F.log((uniform + 0.5) / 2.0**52))
     weighed = docs.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
     keyed = stored(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise as gumbel_key"))
-    cut = _lowest_drawn_key(keyed, good_share if settings.share is None else settings.share)
+    count = _likely_good(keyed, sample) if settings.count is None else settings.count
+    cut = _lowest_drawn_key(keyed, count)
     return Selection(
         keyed.withColumn("kept", F.coalesce(F.col("gumbel_key") >= cut, F.lit(False))),
         F.coalesce(log_weight + noise >= cut, F.lit(False)),
@@ -129,16 +133,10 @@ def hashed_ngrams(words: Words, buckets: int) -> list[np.ndarray]:
     return [(gram % buckets).astype(np.int64) for gram in grams]
 
 
-def _fit(docs: DataFrame, labels: DataFrame, settings: Resampling) -> tuple[np.ndarray, float]:
-    """Each bucket's log ratio of target to raw probability, and the share of good labels."""
+def _log_ratios(docs: DataFrame, sample: DataFrame, settings: Resampling) -> np.ndarray:
+    """Fit both models in one scan; give each bucket's log ratio of target to raw probability."""
     buckets = settings.buckets
-    verdicts = labels.select("doc_id", "good").dropna().groupBy("doc_id")
-    sample = stored(
-        verdicts.agg(F.bool_and("good").alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(settings.max_labelled)
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         words = Words.of(batch["text"])
@@ -152,9 +150,7 @@ def _fit(docs: DataFrame, labels: DataFrame, settings: Resampling) -> tuple[np.n
     shape = (2 * _KINDS * buckets // _ROW_BUCKETS, _ROW_BUCKETS)
     raw, target = sum_matrices(labelled, count, shape).reshape(2, _KINDS, buckets)
     expected = raw * target.sum() / max(raw.sum(), 1)
-    log_ratios = np.log((target + settings.prior) / (expected + settings.prior))
-    good_share = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    return log_ratios, 1.0 if good_share is None else good_share
+    return np.log((target + settings.prior) / (expected + settings.prior))
 
 
 def _log_weight(docs: DataFrame, log_ratios: np.ndarray, settings: Resampling) -> Column:
@@ -171,10 +167,24 @@ def _log_weight(docs: DataFrame, log_ratios: np.ndarray, settings: Resampling) -
     return log_weight(whole_text())
 
 
-def _lowest_drawn_key(keyed: DataFrame, share: float) -> float:
-    """The exact k-th highest key, found by a range sort, since k grows with the corpus."""
+def _likely_good(keyed: DataFrame, sample: DataFrame) -> int:
+    """How many documents lie above the log weight that misjudges the fewest labelled ones."""
+    weighed = keyed.dropna(subset="log_weight")
+    labelled = weighed.join(sample, "doc_id").groupBy("doc_id", "good")
+    known = labelled.agg(F.min("log_weight").alias("weight")).toArrow().sort_by("weight")
+    weights, good = known["weight"].to_numpy(), known["good"].to_numpy()
+    if good.all() or not good.any():
+        return weighed.count()
+    bars = np.append(-np.inf, (weights[:-1] + weights[1:]) / 2)
+    # Raising the bar past a good document adds a mistake; past another, it takes one away.
+    mistakes = bounds_of(np.where(good, 1, -1))[np.searchsorted(weights, bars, side="right")]
+    return weighed.where(F.col("log_weight") > float(bars[mistakes.argmin()])).count()
+
+
+def _lowest_drawn_key(keyed: DataFrame, count: int) -> float:
+    """The exact `count`-th highest key, found by a range sort, since that grows with the corpus."""
     keys = keyed.groupBy((-F.col("gumbel_key")).alias("negated")).count().dropna()
     ranked = with_running_total(keys, [], ["negated"], F.col("count"))
-    drawn = ranked.where(F.col("total_before") < F.round(share * F.col("total")))
+    drawn = ranked.where(F.col("total_before") < count)
     last = drawn.agg(F.max("negated")).first()[0]
     return math.inf if last is None else -last

@@ -20,8 +20,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled documents, which are `good` if they are of quality and not toxic."""
-    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    """The labelled documents, which are `good` if their `quality` is 1."""
+    good = F.col("quality") == 1
     return read_table(spark, folder, "labels").select("doc_id", good.alias("good"))
 
 
