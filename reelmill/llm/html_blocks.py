@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 BLOCK_SCHEMA = (
     "struct<text string, words int, link_density double, heading int, prose int, "
-    "in_article int, in_furniture int, parent_words int>"
+    "in_article int, in_furniture int, group_share double>"
 )
 
 # Elements that do not interrupt a block.
@@ -46,14 +46,16 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _STATE_NAME = re.compile(r"\b(?:has|no|with|is|tag|category)[-_][\w-]*")
-_HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?=[\s=/]|$)(?=[^"]*(?:"[^"]*"[^"]*)*$)""")
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class _Scope(NamedTuple):
     """What holds for the text inside an open element."""
 
     tag: str = ""
-    container: int = -1
+    containers: tuple[int, int] = (-1, -1)
     unseen: bool = False
     linked: bool = False
     heading: bool = False
@@ -61,14 +63,19 @@ class _Scope(NamedTuple):
     in_article: bool = False
     in_furniture: bool = False
 
+    @property
+    def group(self) -> int:
+        """Where the container around this text starts. One that holds text itself is a paragraph."""
+        return self.containers[not (self.prose or self.heading)]
+
     def enter(self, tag: str, attributes: str, position: int) -> "_Scope":
         names = _names(attributes) if attributes and tag not in ("html", "body") else set()
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
         heading = tag in _HEADINGS
         return _Scope(
             tag,
-            position if tag in _CONTAINERS else self.container,
-            self.unseen or tag in _UNSEEN or bool(attributes and _HIDDEN.search(attributes)),
+            (position, self.containers[0]) if tag in _CONTAINERS else self.containers,
+            self.unseen or tag in _UNSEEN or _is_hidden(attributes),
             self.linked or (tag == "a" and "href" in attributes.lower()),
             heading or (self.heading and tag in _INLINE),
             tag in _PROSE or (self.prose and tag not in _CONTAINERS),
@@ -78,6 +85,10 @@ class _Scope(NamedTuple):
         )
 
 
+def _is_hidden(attributes: str) -> bool:
+    return bool(_HIDDEN_STYLE.search(attributes) or _HIDDEN_FLAG.search(_QUOTED.sub("", attributes)))
+
+
 def _names(attributes: str) -> set[str]:
     """The words in class, id and role, apart from those like 'has-sidebar' that tell a state."""
     values = _STATE_NAME.sub("", " ".join(_NAMES.findall(attributes)))
@@ -88,8 +99,9 @@ def text_blocks(page: str | None) -> list[dict]:
     """The runs of text between block-level tags, in page order, as described by `BLOCK_SCHEMA`.
 
     Character references are decoded, white space and line breaks become single spaces, and blocks
-    without words are left out. `link_density` is the share of words inside links. `parent_words`
-    counts the unlinked words of all blocks in the same container.
+    without words are left out. `link_density` is the share of words inside links. `in_article` is
+    1 in a marked article, -1 outside it, and 0 if the page marks none. `group_share` compares the
+    unlinked words in the block's container with those in the fullest one; -1 if there is no other.
     """
     page = page or ""
     scopes, open_tags, runs, position = [_Scope()], Counter(), [[]], 0
@@ -133,8 +145,10 @@ def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
         if words:
             scope = max(run, key=lambda part: len(part[0].strip()))[1]
             linked = min(len(words), sum(len(text.split()) for text, at in run if at.linked))
-            unlinked[scope.container] += len(words) - linked
+            unlinked[scope.group] += 0 if scope.in_furniture else len(words) - linked
             blocks.append((words, linked, scope))
+    has_article = any(scope.in_article and not scope.in_furniture for _, _, scope in blocks)
+    fullest = max([1, *unlinked.values()])
     return [
         {
             "text": " ".join(words),
@@ -142,9 +156,9 @@ def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
             "link_density": linked / len(words),
             "heading": int(scope.heading),
             "prose": int(scope.prose),
-            "in_article": int(scope.in_article),
+            "in_article": 1 if scope.in_article else -has_article,
             "in_furniture": int(scope.in_furniture),
-            "parent_words": unlinked[scope.container],
+            "group_share": unlinked[scope.group] / fullest if len(unlinked) > 1 else -1.0,
         }
         for words, linked, scope in blocks
     ]

@@ -15,7 +15,7 @@ from reelmill.llm.html_blocks import BLOCK_SCHEMA, text_blocks
 from reelmill.operators.batches import arrow_schema
 
 _SHALLOW = ("words", "link_density")
-_HINTS = ("heading", "prose", "in_article", "in_furniture", "parent_words")
+_HINTS = ("in_furniture", "in_article", "group_share", "heading", "prose")
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -44,7 +44,7 @@ def labelled_blocks(examples: DataFrame) -> DataFrame:
 
 
 def train_block_classifier(
-    examples: DataFrame, max_pages: int = 2000, max_depth: int = 8, min_leaf: int = 5
+    examples: DataFrame, max_pages: int = 2000, max_depth: int = 8, min_leaf: int = 10
 ) -> Tree:
     """Fit a tree to the blocks of at most `max_pages` labelled pages, chosen by a hash."""
     chosen = examples.orderBy(F.xxhash64("html")).limit(max_pages)

@@ -1,7 +1,8 @@
 """A small labelled table of made-up pages, on which the default block classifier is trained.
 
 The classifier never sees wording, so the pages are filled with numbered words. They put common
-parts together in three styles: with semantic elements, with named divs, and with bare divs.
+parts together in four styles: in semantic elements, in named divs, in bare divs, and flat, where
+only a block's words and links and those of its neighbours tell what it is.
 """
 
 import itertools
@@ -10,10 +11,10 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_STYLES = ("semantic", "named", "bare")
+_STYLES = ("semantic", "named", "bare", "flat")
 
 
-def example_pages(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """Rows of `html` and its `main_text`, one block per line."""
     made = [_Page(random.Random(f"{seed}/{n}"), _STYLES[n % len(_STYLES)]) for n in range(pages)]
     columns = {"html": [p.html for p in made], "main_text": ["\n".join(p.main) for p in made]}
@@ -23,6 +24,7 @@ def example_pages(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataF
 class _Page:
     def __init__(self, draw: random.Random, style: str) -> None:
         self._draw, self._style, self._numbers = draw, style, itertools.count()
+        self._marked = style in ("semantic", "named")
         self.main: list[str] = []
         before = self._some(self._notice, self._header, self._menu, self._advert)
         after = self._some(self._related, self._comments, self._form, self._sidebar, self._footer)
@@ -41,7 +43,14 @@ class _Page:
     def _box(self, element: str, name: str, inner: str) -> str:
         if self._style == "semantic" and element != "div":
             return f"<{element}>{inner}</{element}>"
-        return f'<div class="{name if self._style != "bare" else "box"}">{inner}</div>'
+        if self._style == "flat":
+            return f"<hr><p>{inner}<hr>".replace("div>", "p>")
+        return f'<div class="{name if self._marked else "box"}">{inner}</div>'
+
+    def _remark(self) -> str:
+        """Text beside the article. Only where the markup tells so can it be very long."""
+        words = self._words(2, {"bare": 50, "flat": 18}.get(self._style, 250))
+        return self._draw.choice([f"<p>{words}</p>", f"{words} "])
 
     def _link(self, least: int, most: int) -> str:
         return f'<a href="/">{self._words(least, most)}</a>'
@@ -63,21 +72,21 @@ class _Page:
             lambda: self._content("div", 15, 120): 1,
             lambda: self._content("h2", 1, 9) + self._content("p", 15, 150): 2,
             lambda: f"<ul>{self._times(2, 5, lambda: self._content('li', 1, 25))}</ul>": 1,
-            lambda: f"<table><tr>{self._times(2, 6, lambda: self._content('td', 1, 6))}</table>": 0.5,
+            lambda: f"<table>{self._times(2, 6, lambda: self._content('td', 1, 6))}</table>": 0.5,
             lambda: self._content("blockquote", 6, 60): 1,
             self._advert: 1,
         }
         body = self._draw.choices(list(parts), list(parts.values()), k=self._draw.randint(0, 12))
         headline = self._some(lambda: self._content("h1", 1, 14), chance=0.9)
-        if self._style != "bare" and self._draw.random() < 0.3:
+        if self._marked and self._draw.random() < 0.3:
             headline = f"<header>{headline}</header>"
-        lead = self._content("p", 40 if self._style == "bare" else 2, 200)
+        lead = self._content("p", 2 if self._marked else 40, 200)
         inner = headline + lead + "".join(part() for part in body)
         ending = self._some(lambda: self._links(1, 8), self._comments, chance=0.2)
         return self._box("article", "post", inner + ending)
 
     def _notice(self) -> str:
-        return self._box("div", "cookie", f"<p>{self._words(8, 35)} {self._link(1, 3)}</p>")
+        return self._box("div", "cookie", self._remark() + self._link(1, 3))
 
     def _header(self) -> str:
         tagline = self._some(lambda: f"<p>{self._words(2, 9)}</p>")
@@ -89,25 +98,26 @@ class _Page:
 
     def _advert(self) -> str:
         link = self._some(lambda: self._link(2, 8))
-        return self._box("div", "ad", f"{self._words(2, 20)} {link}")
+        return self._box("div", "ad", self._remark() + link)
 
     def _related(self) -> str:
         return self._box("aside", "related", f"<h3>{self._words(1, 3)}</h3>{self._links(3, 12)}")
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(8, 35)}</p>"
+        about = f"<h3>{self._words(1, 3)}</h3>{self._remark()}"
         return self._box("aside", "sidebar", about + self._links(1, 5))
 
     def _comments(self) -> str:
         def comment() -> str:
             author = f"<div>{self._link(1, 2)} {self._words(1, 4)}</div>"
-            return f"<div>{author}<p>{self._words(3, 60)}</p></div>"
+            return f"<div>{author}{self._remark()}</div>"
 
-        return self._box("div", "comments", f"<h3>{self._words(1, 3)}</h3>{self._times(1, 4, comment)}")
+        thread = f"<h3>{self._words(1, 3)}</h3>{self._times(1, 4, comment)}"
+        return self._box("div", "comments", thread)
 
     def _form(self) -> str:
         return self._box("form", "subscribe", f"<label>{self._words(2, 14)}</label><input>")
 
     def _footer(self) -> str:
         links = self._some(lambda: self._links(1, 3))
-        return self._box("footer", "footer", links + self._words(3, 25))
+        return self._box("footer", "footer", links + self._remark())
