@@ -1,5 +1,7 @@
 """Spark session settings and the shared folder that holds intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -24,7 +26,7 @@ REQUIRED_SETTINGS = {
 # on one while the JVM prepares the next.
 DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 # Used when the library starts the session itself. A stream plans the same few hundred operators
@@ -66,6 +68,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelmill-")
+        # This process made the folder, and its local session ends with it.
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
