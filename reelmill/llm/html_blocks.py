@@ -23,7 +23,7 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_CONTAINERS = frozenset("article aside body div footer form header main nav section".split())
+_CONTAINERS = frozenset("article aside div footer form header main nav section".split())
 
 # The elements, and the words in class, id or role, that mark an article or what surrounds it.
 _ARTICLE_TAGS = frozenset("article main".split())

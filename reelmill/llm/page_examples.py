@@ -28,7 +28,8 @@ class _Page:
         self.main: list[str] = []
         before = self._some(self._notice, self._header, self._menu, self._advert)
         after = self._some(self._related, self._comments, self._form, self._sidebar, self._footer)
-        self.html = f"<html><body>{before}{self._article()}{after}</body></html>"
+        ending = self._some(lambda: f"{after}</body></html>", chance=0.85)
+        self.html = f"<html><body>{before}{self._article()}{ending}"
 
     def _words(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self._draw.random())
