@@ -5,6 +5,8 @@ missing key from a null. So declared keys are read as variants first. Each `as_*
 gives the typed value, or null where the JSON value is of another kind.
 """
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,6 +19,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = secrets.token_hex(8)
 _ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -25,15 +28,21 @@ def object_type(keys: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
 
 
-def parse_json(text: Column, declared_type: str = "variant") -> Column:
-    """Read `text` as exactly one JSON value of the declared type; anything else gives null."""
-    # Spark stops reading after the first value. The envelope makes trailing text an error.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"`values` array<{declared_type}>, closed boolean, corrupt string"
+def parse_json(text: Column, keys: Sequence[str] = ()) -> Column:
+    """Read `text` as exactly one JSON value, or as an object with `keys`; else give null.
+
+    Spark stops reading after the first value. So the text is read inside an envelope, between two
+    seals that it cannot know. Text that trails the value or closes the envelope displaces a seal.
+    """
+    seal = json.dumps({keys[0]: _SEAL} if keys else _SEAL)
+    envelope = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
+    schema = f"`values` array<{object_type(keys) if keys else 'variant'}>, corrupt string"
 
     def unwrap(read: Column) -> Column:
-        whole = read["corrupt"].isNull() & read["closed"] & (F.size(read["values"]) == 1)
-        return F.when(whole, read["values"][0])
+        whole = read["corrupt"].isNull() & (F.size(read["values"]) == 3)
+        for end in (F.get(read["values"], 0), F.get(read["values"], 2)):
+            whole &= as_text(end[keys[0]] if keys else end) == _SEAL
+        return F.when(whole, read["values"][1])
 
     return let(F.from_json(envelope, schema, _STRICT_JSON), unwrap)
 

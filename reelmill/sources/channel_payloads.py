@@ -9,7 +9,6 @@ from reelmill.functions.json_values import (
     as_instant,
     as_text,
     at_path,
-    object_type,
     parse_json,
 )
 from reelmill.operators.rows import evaluate_once, last_per_key
@@ -33,7 +32,7 @@ CHANNEL_FIELDS = tuple(_LAYOUT)
 
 
 def _with_first_item(responses: DataFrame) -> DataFrame:
-    items = parse_json(F.col("body"), object_type(["items"]))["items"]
+    items = parse_json(F.col("body"), ["items"])["items"]
     return evaluate_once(responses, "_item", at_path(items, "[0]"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_values import as_array, as_text, at_path, object_type, parse_json
+from reelmill.functions.json_values import as_array, as_text, at_path, parse_json
 from reelmill.operators.ordered import with_running_total
 from reelmill.operators.rows import evaluate_once, last_per_key, top_per_key
 
@@ -13,7 +13,7 @@ LISTING = ["playlist_id", "listed_at"]
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the `items` that have an id and a title, and the places of the `dropped` others.
 
-    Both are null where the body is unreadable.
+    Both are null where the body is unreadable. `continues` tells whether it names a next page.
     """
 
     def read_item(item: Column, place: Column) -> Column:
@@ -26,9 +26,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     def complete(item: Column) -> Column:
         return item["video_id"].isNotNull() & item["title"].isNotNull()
 
-    listed = as_array(parse_json(F.col("body"), object_type(["items"]))["items"])
-    return evaluate_once(pages, "_listed", F.transform(listed, read_item)).select(
+    parsed = evaluate_once(pages, "_body", parse_json(F.col("body"), ["items", "nextPageToken"]))
+    listed = F.transform(as_array(F.col("_body.items")), read_item)
+    return evaluate_once(parsed, "_listed", listed).select(
         *pages.columns,
+        (as_text(F.col("_body.nextPageToken")) != "").eqNullSafe(True).alias("continues"),
         F.filter("_listed", complete).alias("items"),
         F.filter("_listed", lambda item: ~complete(item))["place"].alias("dropped"),
     )
@@ -55,10 +57,31 @@ def leading_items(parsed: DataFrame, wanted: int, watch_url: str) -> DataFrame:
     return _spread_items(counted.where(F.col("total_before") < wanted), watch_url)
 
 
+def last_attempts(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the last attempt at each page."""
+    attempts = parsed.select(*LISTING, "page_no", "page_id", *columns)
+    return last_per_key(attempts, [*LISTING, "page_no"], ["page_id"])
+
+
 def filled_pages(parsed: DataFrame) -> DataFrame:
     """The last attempt at each page, if it has items."""
-    attempts = parsed.select(*LISTING, "page_no", "page_id", "items")
-    return last_per_key(attempts, [*LISTING, "page_no"], ["page_id"]).where(F.size("items") > 0)
+    return last_attempts(parsed, "items").where(F.size("items") > 0)
+
+
+def listing_completeness(parsed: DataFrame, wanted: int) -> DataFrame:
+    """Each listing, and whether it is `complete` as far as its first `wanted` items go.
+
+    It is if its unbroken run of readable pages from page 0 holds that many, or includes a last page.
+    """
+    readable = F.col("items").isNotNull() & (F.col("page_no") >= 0)
+    pages = last_attempts(parsed, "items", "continues").select(
+        *LISTING, "page_no", "continues", F.when(readable, F.size("items")).alias("kept")
+    )
+    counted = with_running_total(pages, LISTING, ["page_no"], F.col("kept").isNotNull().cast("int"))
+    unbroken = F.col("kept").isNotNull() & (F.col("total_before") == F.col("page_no"))
+    has_enough = F.zeroifnull(F.sum(F.when(unbroken, F.col("kept")))) >= wanted
+    has_end = F.bool_or(unbroken & ~F.col("continues"))
+    return counted.groupBy(*LISTING).agg((has_enough | has_end).alias("complete"))
 
 
 def _spread_items(pages: DataFrame, watch_url: str) -> DataFrame:

@@ -53,7 +53,7 @@ def with_speech(transcripts: DataFrame) -> DataFrame:
 
 def parse_results(results: DataFrame) -> DataFrame:
     """Add `valid`, the transcript's `full_text`, `lang` and `segments`, and typed `speech`."""
-    body = parse_json(F.col("body"), object_type(["text", "language", "segments"]))
+    body = parse_json(F.col("body"), ["text", "language", "segments"])
     parsed = evaluate_once(results, "_body", body)
     parsed = evaluate_once(parsed, "speech", _typed_segments(F.col("_body.segments")))
     full_text, lang = as_text(F.col("_body.text")), as_text(F.col("_body.language"))

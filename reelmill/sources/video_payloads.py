@@ -10,7 +10,6 @@ from reelmill.functions.json_values import (
     as_text,
     as_texts,
     json_type,
-    object_type,
     parse_json,
 )
 from reelmill.functions.scalars import utc_date
@@ -19,24 +18,22 @@ from reelmill.operators.validation import Field, read_records
 from reelmill.session import checkpoint
 
 # The keys of a video payload that are read.
-_PAYLOAD = object_type(
-    [
-        "id",
-        "title",
-        "channel",
-        "uploader",
-        "channel_id",
-        "uploader_id",
-        "duration",
-        "view_count",
-        "like_count",
-        "comment_count",
-        "upload_date",
-        "description",
-        "tags",
-        "webpage_url",
-    ]
-)
+_PAYLOAD = [
+    "id",
+    "title",
+    "channel",
+    "uploader",
+    "channel_id",
+    "uploader_id",
+    "duration",
+    "view_count",
+    "like_count",
+    "comment_count",
+    "upload_date",
+    "description",
+    "tags",
+    "webpage_url",
+]
 
 VIDEO_FIELDS = (
     "video_id",
@@ -113,7 +110,7 @@ def dump_entries(infos: DataFrame, newest: int) -> DataFrame:
     Null entries use up a position but give no row.
     """
     dumps = infos.where(F.col("kind") == "playlist").select("url", "fetch_id", "body")
-    entries = as_array(parse_json(F.col("body"), object_type(["entries"]))["entries"])
+    entries = as_array(parse_json(F.col("body"), ["entries"])["entries"])
     listed = last_per_key(dumps, ["url"], ["fetch_id"]).select(
         "url", "fetch_id", F.posexplode(F.slice(entries, 1, newest)).alias("position", "entry")
     )

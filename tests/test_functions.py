@@ -60,9 +60,11 @@ def test_tags_are_cleaned(apply):
 def test_only_exactly_one_json_value_is_read(apply):
     # Made-up broken documents.
     broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1}, {}', "{'a': 1}", '{"a": NaN}', '{"a": 1']
-    broken += ["", None]
+    broken += ["", None, '{"a": 1}],"x":[1', '{"a": 1}]}', '1],"values":[1,{"a": 1}']
     found = apply(lambda x: F.to_json(json_values.parse_json(x)), [*broken, ' {"a": 1, "a": 2}\n'])
     assert found == [None] * len(broken) + ['{"a":2}']
+    as_object = apply(lambda x: F.to_json(json_values.parse_json(x, ["a"])), [*broken, '{"a": 1}'])
+    assert as_object == [None] * len(broken) + ['{"a":1}']
 
 
 @pytest.mark.parametrize(
