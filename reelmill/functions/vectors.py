@@ -17,6 +17,18 @@ def norm(vector: Column | str, size: int) -> Column:
     return F.when(F.array_size(vector) == size, length)
 
 
+def is_usable(vector: Column | str, size: int) -> Column:
+    """Whether a vector is `size` finite numbers that are not all zero. Never null."""
+    return F.coalesce(norm(vector, size) > 0, F.lit(False))
+
+
+def cosine(one: Column | str, other: Column | str, size: int) -> Column:
+    """The cosine of two vectors in double precision; null unless both are usable."""
+    products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return F.try_divide(dot, norm(one, size) * norm(other, size))
+
+
 def divide(vector: Column | str, divisor: Column) -> Column:
     """Each number of a vector divided by `divisor`, in single precision."""
     return F.transform(vector, lambda number: (number / divisor).cast("float"))

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.scalars import utc_date
+from reelmill.functions.vectors import is_usable
 from reelmill.operators.ordered import with_neighbours
 from reelmill.operators.rows import flag_matches, look_up, repeated_keys, require_none, union
 from reelmill.operators.vectors import normalise
+from reelmill.session import checkpoint
 from reelmill.sources.channel_payloads import parse_channels
 from reelmill.sources.playlist_payloads import page_fault, parse_pages
 from reelmill.sources.schemas import (
@@ -123,27 +125,30 @@ def payload_faults(
 
 
 def frame_gaps(frames: DataFrame, videos: DataFrame, interval: float) -> DataFrame:
-    """Per stored video with key frames, its longest stretch without one.
+    """Per video that is stamped or has usable key frames, its longest stretch without one.
 
-    A video is `sparse` if that exceeds the interval by over a second, which is as exact as
-    durations are. It was then sampled under an older setting, or its file ended early.
+    A video is `sparse` if it has none, or if that stretch exceeds the interval by over a second,
+    which is as exact as durations are. It was then sampled under an older setting, its file ended
+    early, or points were lost.
     """
     at = F.col("timestamp_sec")
-    moments = frames.select("video_id", "timestamp_sec", "id")
+    usable = frames.where(is_usable("vector", FRAMES.size))
+    moments = checkpoint(usable.select("video_id", "timestamp_sec", "id"))
     spaced = with_neighbours(moments, ["video_id"], ["timestamp_sec", "id"], at)
     per_video = spaced.groupBy("video_id").agg(
         F.count("*").alias("frames"),
         F.max(at).alias("last_sec"),
         F.max(at - F.zeroifnull("previous")).alias("gap"),
     )
-    longest = F.greatest("gap", F.col("duration_seconds") - F.col("last_sec"))
-    return per_video.join(videos, "video_id").select(
+    longest = F.greatest("gap", F.col("duration_seconds") - F.zeroifnull("last_sec"))
+    joined = videos.join(per_video, "video_id", "left")
+    return joined.dropna("all", subset=["frames_processed_at", "frames"]).select(
         "video_id",
         "duration_seconds",
-        "frames",
+        F.zeroifnull("frames").alias("frames"),
         "last_sec",
         longest.alias("longest_gap_sec"),
-        (longest > interval + 1).alias("sparse"),
+        (F.col("frames").isNull() | (longest > interval + 1)).alias("sparse"),
     )
 
 

@@ -33,11 +33,17 @@ def frames_present() -> Column:
 
 
 def manifest(media: DataFrame, folder: MediaFolder) -> DataFrame:
-    """One row per file: where it lies, whose it is and how much of it is readable."""
+    """One row per file: where it lies, whose it is and how much of it is readable.
+
+    A video id may hold dots, so a video file's name ends it only at its last dot. A side file, such
+    as 'a.info.json', belongs to the id before its first dot.
+    """
     uri, fps = F.col("uri"), F.col("fps")
     name = F.substring_index(uri, "/", -1)
     parent = F.left(uri, F.length(uri) - F.length(name) - 1)
-    parts = F.when(name.contains("."), F.split(name, r"\.", 2))
+    parts = F.when(name.endswith(f".{VIDEO_EXT}"), F.split(name, r"\.(?=[^.]*\z)")).when(
+        name.contains("."), F.split(name, r"\.", 2)
+    )
     timed = (F.col("frame_count") > 0) & (fps > 0) & is_finite(fps)
     return media.select(
         "uri",

@@ -3,8 +3,10 @@ WITH named AS (
     FROM media_files
 )
 SELECT uri, CASE WHEN starts_with(uri, 's3://') THEN 's3' ELSE 'local' END AS backend, folder,
-    CASE WHEN contains(name, '.') THEN split_part(name, '.', 1) END AS video_id,
-    CASE WHEN contains(name, '.') THEN name[strpos(name, '.') + 1:] END AS ext,
+    CASE WHEN ends_with(name, '.mp4') THEN left(name, -4)
+        WHEN contains(name, '.') THEN split_part(name, '.', 1) END AS video_id,
+    CASE WHEN ends_with(name, '.mp4') THEN 'mp4'
+        WHEN contains(name, '.') THEN name[strpos(name, '.') + 1:] END AS ext,
     coalesce(folder = 'data/videos' AND ext = 'mp4', false) AS is_stored_video,
     size_bytes, modified_at,
     CASE WHEN frame_count > 0 AND fps > 0 AND isfinite(fps) THEN frame_count / fps END
