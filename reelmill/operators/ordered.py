@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmill.session import checkpoint
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -86,26 +88,32 @@ def with_neighbours(
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
 ) -> DataFrame:
-    """Add `total_before`, the sum of `amount` over the group's earlier rows, and its `total`."""
-    sliced, inside, across = _slices(rows, keys, order)
-    local = sliced.withColumns(
-        {
-            "_seam": F.row_number().over(inside) == 1,
-            "_subtotal": F.sum(amount).over(inside.rowsBetween(*_ALL_ROWS)),
-        }
-    )
-    carried = local.withColumns(
-        {
-            "_offset": F.sum("_subtotal").over(across.rowsBetween(*_EARLIER_ROWS)),
-            "_total": F.sum("_subtotal").over(across.rowsBetween(*_ALL_ROWS)),
-        }
+    """Add `total_before`, the sum of `amount` over the group's earlier rows, and its `total`.
+
+    Only a slice's first and last group can reach beyond it. So two subtotals per slice are added
+    up across the slices and joined back. The slices are checkpointed, so both steps see the same.
+    """
+    sliced, inside, _ = _slices(rows, keys, order)
+    group = F.struct(F.lit(0).alias("_any"), *keys)
+    sliced = checkpoint(sliced.withColumn("_amount", amount)).withColumn("_group", group)
+
+    subtotals = sliced.groupBy("_slice", "_group").agg(F.sum("_amount").alias("_subtotal"))
+    entry = F.struct("_group", "_subtotal")
+    ends = F.array_distinct(F.array(F.min(entry), F.max(entry))).alias("_ends")
+    across, subtotal = Window.partitionBy("_group").orderBy("_slice"), F.sum("_subtotal")
+    seams = subtotals.groupBy("_slice").agg(ends).select("_slice", F.inline("_ends"))
+    carried = seams.select(
+        "_slice",
+        "_group",
+        subtotal.over(across.rowsBetween(*_EARLIER_ROWS)).alias("_offset"),
+        subtotal.over(across.rowsBetween(*_ALL_ROWS)).alias("_total"),
     )
-    offset = F.zeroifnull(F.first("_offset").over(inside))
-    within = F.zeroifnull(F.sum(amount).over(inside.rowsBetween(*_EARLIER_ROWS)))
-    return carried.select(
+
+    within = F.zeroifnull(F.sum("_amount").over(inside.rowsBetween(*_EARLIER_ROWS)))
+    return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
         *rows.columns,
-        (offset + within).alias("total_before"),
-        F.first("_total").over(inside).alias("total"),
+        (F.zeroifnull("_offset") + within).alias("total_before"),
+        F.coalesce("_total", F.sum("_amount").over(inside.rowsBetween(*_ALL_ROWS))).alias("total"),
     )
 
 

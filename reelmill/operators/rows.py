@@ -127,6 +127,18 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, where rows with the same key are copies.
+
+    Repeated keys are found from their column alone. If they are few, only their rows are shuffled.
+    """
+    repeated = counted(repeated_keys(rows, [key]).select(key))
+    if repeated.count > BROADCAST_ROWS:
+        return rows.dropDuplicates([key])
+    copied = semi_join(rows, repeated.narrow(key)).dropDuplicates([key])
+    return rows.join(repeated.narrow(key), key, "left_anti").unionByName(copied)
+
+
 def require_none(offenders: DataFrame, rule: str) -> None:
     """Raise `DataError`, showing a few examples, if there are any offending rows."""
     examples = offenders.take(3)
