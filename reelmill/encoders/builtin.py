@@ -29,6 +29,11 @@ class HashingTextEncoder:
     """
 
     size: int = CHUNKS.size
+    seed: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"hashed-words/{self.seed}"
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         words = [_WORD.findall(text.lower()) for text in texts]
@@ -45,6 +50,7 @@ class HashingTextEncoder:
         self, vectors: np.ndarray, rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray | float
     ) -> None:
         """Add each weight at three places with three signs, so that collisions rarely agree."""
+        hashes = hashes * np.uint64(2 * self.seed + 1)
         for shift in (0, 21, 42):
             bits = (hashes >> shift & 0x1FFFFF).astype(np.int64)
             signed = np.where(bits & 1, weights, -weights)
@@ -55,26 +61,39 @@ class HashingTextEncoder:
 class ThumbnailImageEncoder:
     """Random Fourier features (Rahimi and Recht, 2007) of a small thumbnail.
 
-    The cosine of two vectors falls smoothly as the thumbnails' colours grow apart.
+    Each of its pixels is the mean of a block of the picture. The cosine of two vectors falls
+    smoothly as the thumbnails' colours grow apart.
     """
 
     size: int = FRAMES.size
     side: int = 8
+    seed: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"thumbnail-{self.side}/{self.seed}"
 
     @cached_property
     def _waves(self) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng(0)
+        random = np.random.default_rng(self.seed)
         signs = random.choice(np.float32([-1, 1]), (3 * self.side**2, self.size))
         return signs, random.uniform(0, 2 * np.pi, self.size).astype(np.float32)
 
     def __call__(self, pictures: np.ndarray) -> np.ndarray:
         signs, phases = self._waves
-        middles = (np.arange(self.side) + 0.5) / self.side
-        rows, columns = ((middles * extent).astype(int) for extent in pictures.shape[1:3])
-        thumbnails = pictures.take(rows, axis=1).take(columns, axis=2).reshape(len(pictures), -1)
+        thumbnails = self._thumbnails(pictures).reshape(len(pictures), -1)
         # Sums of bytes are exact, so equal pictures give equal vectors in any batch.
         return np.cos(thumbnails @ signs / np.float32(48 * np.sqrt(len(signs))) + phases)
 
+    def _thumbnails(self, pictures: np.ndarray) -> np.ndarray:
+        """Block means, rounded to bytes. In a tiny picture several blocks are the same pixel."""
+        sums, sizes = pictures, []
+        for axis in (1, 2):
+            edges = np.arange(self.side + 1) * pictures.shape[axis] // self.side
+            sums = np.add.reduceat(sums, edges[:-1], axis=axis, dtype=np.int64)
+            sizes.append(np.maximum(np.diff(edges), 1))
+        return np.rint(sums / np.outer(*sizes)[..., None]).astype(np.uint8)
+
 
 def _hashes(texts: Sequence[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(texts, object), categorize=False)

@@ -8,6 +8,7 @@ the model is loaded when the task meets its first row.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from pathlib import PurePath
 
 import numpy as np
 
@@ -25,6 +26,11 @@ class _OnnxModel:
     folder: str
     threads: int = 1
 
+    @property
+    def name(self) -> str:
+        """The folder's own name, so give each model and version a folder of its own."""
+        return f"onnx/{PurePath(self.folder).name}"
+
     def __getstate__(self) -> dict:
         return asdict(self)
 

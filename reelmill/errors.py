@@ -7,3 +7,11 @@ class DataError(ValueError):
 
 class ConcurrentRunError(RuntimeError):
     """Another run took over the job or committed to the same table first."""
+
+
+class EncoderMismatchError(ValueError):
+    """A collection was to be written or searched with another encoder than the one that made it."""
+
+
+class UnusableVideo(Exception):
+    """A video yields no points, for the reason that is the message. It never stops a run."""

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.rows import flag_matches, union
 from reelmill.session import in_parallel
-from reelmill.sources.corpus import Corpus, literal_rows, rejects
+from reelmill.sources.corpus import Corpus, rejects
 from reelmill.sources.schemas import (
-    COLLECTION_REGISTRY,
     QUARANTINE,
     STORES,
     TRANSCRIPTS,
@@ -20,13 +19,15 @@ from reelmill.sources.schemas import (
 )
 from reelmill.sources.snapshot import Snapshot
 
+_JOB = "set_up"
+
 
 def set_up(
     corpus: Corpus, source: Snapshot, stores: Sequence[TableSpec] = STORES
 ) -> list[TableSpec]:
     """Load those of `stores` that the corpus lacks from `source`, and return them.
 
-    A store comes into being only with its rows, after its settings and rejects are recorded.
+    A store comes into being only with its rows and settings, after its rejects are recorded.
     So a set-up that was stopped can be run again.
     """
     missing = [spec for spec in stores if not corpus.table(spec).exists()]
@@ -39,29 +40,15 @@ def set_up(
         rejects(rows, spec, fault, body=F.to_json(F.struct(*spec.columns)))
         for spec, rows in judged.items()
     ]
-    in_parallel(
-        corpus.spark, lambda: _register(corpus, missing), lambda: corpus.quarantine(*rejected)
-    )
+    corpus.quarantine(*rejected, job=_JOB)
     loads = [
-        partial(corpus.table(spec).replace, rows.where(fault.isNull()))
+        partial(corpus.table(spec, source.encoder(spec)).replace, rows.where(fault.isNull()))
         for spec, rows in judged.items()
     ]
     in_parallel(corpus.spark, *loads)
     return missing
 
 
-def _register(corpus: Corpus, stores: Sequence[TableSpec]) -> None:
-    """Record the vector size, distance and quantization of those stores that are collections."""
-    settings = [
-        (spec.name, spec.size, spec.distance, spec.quantization, spec.quantile)
-        for spec in stores
-        if isinstance(spec, CollectionSpec)
-    ]
-    if settings:
-        rows = literal_rows(corpus.spark, COLLECTION_REGISTRY, settings)
-        corpus.table(COLLECTION_REGISTRY).insert(rows)
-
-
 def _with_fault(spec: TableSpec, rows: DataFrame, videos: DataFrame) -> DataFrame:
     """Add `fault`: why the store refuses a row, or null."""
     if isinstance(spec, CollectionSpec):
@@ -74,7 +61,7 @@ def _with_fault(spec: TableSpec, rows: DataFrame, videos: DataFrame) -> DataFram
 
 
 def describe_stores(corpus: Corpus) -> DataFrame:
-    """Each store's key and settings, and how many of its rows are stored and quarantined."""
+    """Each store's key and settings, and how many of its rows are stored or were refused."""
     sizes = union(
         [
             corpus.table(spec)
@@ -84,8 +71,9 @@ def describe_stores(corpus: Corpus) -> DataFrame:
             for spec in STORES
         ]
     )
-    registry = corpus.table(COLLECTION_REGISTRY).read().withColumnRenamed("collection", "store")
-    rejected = corpus.table(QUARANTINE).read().groupBy(F.col("source").alias("store")).count()
+    registry = corpus.registry().withColumnRenamed("collection", "store")
+    refused = corpus.table(QUARANTINE).read().where(F.col("job") == _JOB)
+    rejected = refused.groupBy(F.col("source").alias("store")).count()
     return (
         sizes.join(registry, "store", "left")
         .join(rejected, "store", "left")

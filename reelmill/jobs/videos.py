@@ -39,7 +39,7 @@ def validate(corpus: Corpus, infos: DataFrame, strict: bool = False) -> DataFram
     in_parallel(
         corpus.spark,
         lambda: corpus.publish(ACCEPTED_VIDEOS, ["fetch_id"], accepted.distinct()),
-        lambda: corpus.quarantine(rejected),
+        lambda: corpus.quarantine(rejected, job="validate"),
     )
     return parsed.select("fetch_id", F.inline("problems"), "url").distinct()
 

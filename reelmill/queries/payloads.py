@@ -18,7 +18,7 @@ from reelmill.sources.snapshot import Snapshot
 def _quarantining(data: Snapshot, parsed: DataFrame, source: TableSpec, fault: Column) -> DataFrame:
     """All parsed rows, after those with a `fault` have been copied into a quarantine."""
     rows, rejected = screen(parsed, source, fault)
-    Corpus.branch(data).quarantine(rejected)
+    Corpus.branch(data).quarantine(rejected, job="parse")
     return rows
 
 

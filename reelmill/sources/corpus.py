@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from reelmill.errors import ConcurrentRunError
 from reelmill.operators.batches import arrow_schema
-from reelmill.operators.rows import repeated_keys, union
+from reelmill.operators.rows import repeated_keys, semi_join, union
 from reelmill.session import prepare, scratch_folder
 from reelmill.sources import schemas
 from reelmill.sources.files import Folder
-from reelmill.sources.schemas import TableSpec, ddl
+from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
 from reelmill.sources.snapshot import Snapshot
 from reelmill.sources.table import Table, Written
 
+PART = "part"
+
 _log = logging.getLogger(__name__)
 
 
@@ -32,13 +34,21 @@ def rejects(
         body: What to keep of each row for inspection; by default its column `body`.
     """
     return rows.where(reason.isNotNull()).select(
-        F.lit(source.name).alias("source"),
-        F.concat_ws("/", *source.key).alias("record_id"),
+        *_record_id(source),
         reason.alias("reason"),
         (F.col("body") if body is None else body).cast("string").alias("body"),
     )
 
 
+def record_ids(rows: DataFrame, source: TableSpec) -> DataFrame:
+    """The names that rows of `source` have in the quarantine."""
+    return rows.select(*_record_id(source))
+
+
+def _record_id(source: TableSpec) -> tuple[Column, Column]:
+    return F.lit(source.name).alias("source"), F.concat_ws("/", *source.key).alias("record_id")
+
+
 def literal_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Sequence]) -> DataFrame:
     """A few rows of plain values as a frame with the columns of `spec`."""
     named = [dict(zip(spec.columns, row, strict=True)) for row in rows]
@@ -54,7 +64,8 @@ class Corpus:
     """The stores under one folder, and the tables that jobs write beside them.
 
     Args:
-        after_commit: Called with a table's name after each write to it.
+        after_commit: Called with a table's name after each write to it, and with `PART` after
+            each finished part of a queue.
     """
 
     channels = _store(schemas.CHANNELS)
@@ -71,6 +82,7 @@ class Corpus:
         self._after_commit = after_commit
         self._folder = Folder(spark, self.path)
         self._next_ticket: str | None = None
+        self._job: str | None = None
 
     @classmethod
     def branch(cls, snapshot: Snapshot, *stores: TableSpec) -> "Corpus":
@@ -80,12 +92,15 @@ class Corpus:
         """
         corpus = cls(snapshot.spark, scratch_folder(snapshot.spark, "corpus"))
         for spec in stores:
-            corpus.table(spec).create(snapshot.layers(spec))
+            corpus.table(spec, snapshot.encoder(spec)).create(snapshot.layers(spec))
         return corpus
 
-    def table(self, spec: TableSpec) -> Table:
-        """The table that `spec` declares. It comes into being with its first write."""
-        return Table(self.spark, f"{self.path}/{spec.name}", spec, self._committing)
+    def table(self, spec: TableSpec, encoder: str | None = None) -> Table:
+        """The table that `spec` declares. It comes into being with its first write.
+
+        With the name of an `encoder`, it refuses to be read or extended if another one made it.
+        """
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, self._committing, encoder)
 
     def open(self, name: str) -> Table:
         """An existing table for reading, with the columns that it was written with."""
@@ -95,20 +110,58 @@ class Corpus:
         """Write derived rows as the table `name`, in place of its earlier content."""
         return self.table(TableSpec(name, tuple(key), dict(rows.dtypes))).replace(rows)
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """Any table of the corpus by name, as it is now or was at a `version`."""
+    def read(self, name: str) -> DataFrame:
+        """Any table of the corpus by name."""
         if name == schemas.RUN_COUNTS.name:
             return self.run_counts()
-        return self.open(name).read(version)
+        if name == schemas.COLLECTION_REGISTRY.name:
+            return self.registry()
+        return self.open(name).read()
+
+    def registry(self) -> DataFrame:
+        """The settings and encoder of each existing collection.
+
+        They are written in the collection's own commits, so they always belong to its points.
+        """
+        existing = [self.open(s.name) for s in schemas.COLLECTIONS if self.table(s).exists()]
+        rows = [
+            (spec.name, spec.size, spec.distance, spec.quantization, spec.quantile, encoder)
+            for spec, encoder in ((table.spec, table.encoder()) for table in existing)
+        ]
+        return literal_rows(self.spark, schemas.COLLECTION_REGISTRY, rows)
+
+    def collection(self, spec: CollectionSpec, encoder: str) -> Table:
+        """A collection for a job to extend, created for its `encoder` if it is missing.
+
+        Raises:
+            EncoderMismatchError: If another encoder is on record.
+        """
+        table = self.table(spec, encoder)
+        table.create()
+        table.require_encoder()
+        return table
 
     def ensure_stores(self) -> list[TableSpec]:
         """Create whichever stores are missing, empty, and return those."""
         return [spec for spec in schemas.STORES if self.table(spec).create()]
 
-    def quarantine(self, *entries: DataFrame) -> int:
-        """Keep the output of `rejects` for inspection, each record once, and count it."""
-        distinct = union(entries).dropDuplicates(list(schemas.QUARANTINE.key))
-        return self.table(schemas.QUARANTINE).upsert(distinct).count
+    def quarantine(
+        self, *entries: DataFrame, job: str | None = None, mended: DataFrame | None = None
+    ) -> int:
+        """Keep the output of `rejects` for inspection, each record once per job, and count it.
+
+        Args:
+            job: Who refused the records; by default the job that is running.
+            mended: The `record_ids` that this job has now accepted. Their entries are resolved.
+        """
+        table, job = self.table(schemas.QUARANTINE), job or self._job
+        if job is None:
+            raise ValueError("outside a run, quarantine entries need the name of their job")
+        if mended is not None and table.exists():
+            waiting = table.read().where((F.col("job") == job) & ~F.col("resolved"))
+            table.update(semi_join(waiting, mended).withColumn("resolved", F.lit(True)))
+        refused = union(entries).dropDuplicates(["source", "record_id"])
+        return table.upsert(refused.withColumns({"job": F.lit(job), "resolved": F.lit(False)})).count
 
     def report_duplicates(self, batches: Mapping[TableSpec, DataFrame]) -> int:
         """Record and count the keys that the batch for each store holds several times."""
@@ -132,16 +185,22 @@ class Corpus:
         if not self._folder.publish(ticket.format(number), run_time.isoformat()):
             raise ConcurrentRunError(f"another run of {job} started at the same moment")
         _log.info("Run %d of %s has started", number, job)
-        self._next_ticket = ticket.format(number + 1)
+        self._job, self._next_ticket = job, ticket.format(number + 1)
         counts: dict[str, int] = {}
         try:
             self.ensure_stores()
             yield counts
         finally:
-            self._next_ticket = None
+            self._job = self._next_ticket = None
         self._record(job, number, run_time, counts)
         _log.info("Run %d of %s has finished: %s", number, job, counts)
 
+    def report_progress(self, part: int, parts: int, counts: dict[str, int]) -> None:
+        """Tell that the running job has committed another part of its queue."""
+        _log.info("%s has committed part %d of %d: %s", self._job, part, parts, counts)
+        if self._after_commit:
+            self._after_commit(PART)
+
     def run_counts(self) -> DataFrame:
         """One row per finished run and measure, such as 'queued', 'processed' and 'skipped'."""
         spec = schemas.RUN_COUNTS

@@ -11,6 +11,8 @@ class TableSpec:
         columns: Names and Spark types, in order.
         extras: Columns that the jobs fill but that data from elsewhere may lack.
         clustered_by: Rows equal in these columns are stored together, so scans can skip others.
+        found_by: The columns by whose hash a large table is bucketed, if not by its key. They must
+            be the same in all rows of a key.
     """
 
     name: str
@@ -18,6 +20,7 @@ class TableSpec:
     columns: dict[str, str]
     extras: dict[str, str] = field(default_factory=dict)
     clustered_by: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -217,12 +220,20 @@ COLLECTION_REGISTRY = TableSpec(
         "distance": "string",
         "quantization": "string",
         "quantile": "double",
+        "encoder": "string",
     },
 )
 QUARANTINE = TableSpec(
     "quarantine",
-    ("source", "record_id"),
-    {"source": "string", "record_id": "string", "reason": "string", "body": "string"},
+    ("job", "source", "record_id"),
+    {
+        "job": "string",
+        "source": "string",
+        "record_id": "string",
+        "reason": "string",
+        "body": "string",
+        "resolved": "boolean",
+    },
 )
 DUPLICATE_KEYS = TableSpec(
     "duplicate_keys", ("store", "key"), {"store": "string", "key": "string", "records": "bigint"}

@@ -33,6 +33,10 @@ class Snapshot:
         live = self._live(spec)
         return live.layers() if live.exists() else [Layer.at(self.spark, self._plain(spec))]
 
+    def encoder(self, spec: TableSpec) -> str | None:
+        """The encoder that made a collection, if that is on record."""
+        return self._live(spec).encoder()
+
     def _live(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.name}", spec)
 

@@ -5,9 +5,13 @@ upsert here is a join of the batch with the table, written into a new folder: a
 numbered file then lists the layers that make up the table, and reading it is a union of the layers
 less the keys that newer ones replace. A write stores only its batch, readers never see half of it,
 and no file is ever changed or removed.
+
+A large layer can be rewritten with `partitionBy` on a hash bucket of the key. A small batch then
+reads only the buckets of its own keys.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -17,9 +21,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.errors import ConcurrentRunError
-from reelmill.operators.rows import broadcast_if_small, semi_join, union
-from reelmill.session import checkpoint_and_measure
+from reelmill.errors import ConcurrentRunError, EncoderMismatchError
+from reelmill.operators.rows import broadcast_if_small, counted, semi_join, union
+from reelmill.session import checkpoint
 from reelmill.sources.files import Folder
 from reelmill.sources.schemas import CollectionSpec, TableSpec, ddl
 
@@ -31,26 +35,36 @@ BROADCAST_KEY_BYTES = 64 << 20
 SMALL_TABLE_BYTES = 16 << 20
 # Above this size it pays to measure a batch first, in order to spare the table a shuffle.
 LARGE_TABLE_BYTES = 1 << 30
+# `arrange` cuts layers of over twice this size into buckets of about this size.
+BUCKET_BYTES = 32 << 20
 # How often a write is merged anew because another writer committed in the meantime.
 COMMIT_ATTEMPTS = 4
 
 _VERSION_FILE = "version-{:08d}.json"
 _KEY_OVERHEAD_BYTES = 32
+# A power of two, as is each layer's number of buckets. It bounds the folders that a scan lists.
+_MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One Parquet folder of a table. `shadow_bytes` is the size of the keys that it replaces."""
+    """One Parquet folder of a table.
+
+    Attributes:
+        shadow_bytes: The size of the keys that it replaces.
+        buckets: The number of its subfolders '_bucket=n', or 0 if it is not divided.
+    """
 
     path: str
     size_bytes: int
     shadow_bytes: int
+    buckets: int = 0
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, shadow_bytes: int = 0) -> "Layer":
+    def at(cls, spark: SparkSession, path: str, shadow_bytes: int = 0, buckets: int = 0) -> "Layer":
         """Describe an existing Parquet file or folder."""
         folder = Folder(spark, path)
-        return cls(folder.qualified_path(), folder.size_bytes(), shadow_bytes)
+        return cls(folder.qualified_path(), folder.size_bytes(), shadow_bytes, buckets)
 
 
 @dataclass(frozen=True)
@@ -58,9 +72,14 @@ class Written:
     """What a write stored: how many rows were new and how many replaced stored ones."""
 
     table: "Table"
-    layer: Layer
-    inserted: int
-    replaced: int
+    layers: tuple[Layer, ...] = ()
+    inserted: int = 0
+    replaced: int = 0
+
+    def __add__(self, later: "Written") -> "Written":
+        """Two writes of different keys as one."""
+        counts = self.inserted + later.inserted, self.replaced + later.replaced
+        return Written(self.table, self.layers + later.layers, *counts)
 
     @property
     def count(self) -> int:
@@ -69,7 +88,8 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows of this write alone, read back from their files."""
-        return self.table.scan(self.layer).drop("_replaces")
+        scans = [self.table.scan(layer) for layer in self.layers] or [self.table.read().limit(0)]
+        return union(scans).drop("_replaces")
 
 
 def stored(name: str) -> Column:
@@ -82,6 +102,8 @@ class Table:
 
     Args:
         committing: Called with the table's name; the context it returns surrounds each commit.
+        encoder: The name of the encoder behind the vectors to be written. Creating or replacing
+            the table records it in the same commit; merging refuses any but the recorded one.
     """
 
     def __init__(
@@ -90,12 +112,14 @@ class Table:
         path: str,
         spec: TableSpec,
         committing: Callable[[str], AbstractContextManager] = nullcontext,
+        encoder: str | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
         self._key = list(spec.key)
         self._folder = Folder(spark, path)
         self._committing = committing
+        self._encoder = encoder
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -114,34 +138,47 @@ class Table:
         """The number of commits so far."""
         return self._folder.last_number(_VERSION_FILE)
 
-    def layers(self, version: int | None = None) -> list[Layer]:
-        """The layers of a version, by default the last, oldest first."""
-        version = self.version() if version is None else version
-        if not version:
-            return []
-        listing = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
-        return [Layer(**layer) for layer in listing["layers"]]
+    def layers(self) -> list[Layer]:
+        """The layers of the last commit, oldest first."""
+        return self._committed(self.version())[0]
+
+    def encoder(self) -> str | None:
+        """The recorded encoder; None for vectors of unknown origin."""
+        return self._committed(self.version())[1]
+
+    def require_encoder(self) -> None:
+        """Raise `EncoderMismatchError` if the table records another encoder than this object's."""
+        self._extensible(self.version())
 
     def create(self, layers: Sequence[Layer] = ()) -> bool:
         """Create the table unless it exists: empty, or on top of existing files, uncopied."""
-        return not self.exists() and self._publish(1, layers)
+        return not self.exists() and self._publish(1, layers, self._encoder)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or was at a `version`. Later writes do not change the result."""
-        return self._live_rows(self.layers(version)).drop("_replaces", "_layer")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the result.
+
+        Args:
+            near: Checkpointed rows that the table is to be joined with by its bucket columns.
+                Buckets that none of them falls into are left out.
+        """
+        layers, _ = self._extensible(self.version())
+        return self._live_rows(layers, self._buckets_of(near, layers)).drop("_replaces", "_layer")
 
     def read_labelled(self, written: Written, replaced: str = "updated") -> DataFrame:
         """The table with `change`: whether a write 'inserted', `replaced` or 'kept' each row."""
         layers = self.layers()
-        place = layers.index(written.layer) if written.layer in layers else -1
-        change = F.when(F.col("_layer") != place, "kept").when(F.col("_replaces"), replaced)
+        places = [place for place, layer in enumerate(layers) if layer in written.layers]
+        change = F.when(~F.col("_layer").isin(places), "kept").when(F.col("_replaces"), replaced)
         rows = self._live_rows(layers)
         return rows.select(*self.spec.columns, change.otherwise("inserted").alias("change"))
 
-    def scan(self, layer: Layer) -> DataFrame:
-        """All rows of one layer. `_replaces` tells whether an older layer has the row's key."""
-        schema = ddl(self.spec.stored_columns | {"_replaces": "boolean"})
-        return self.spark.read.schema(schema).parquet(layer.path)
+    def scan(self, layer: Layer, buckets: list[int] | None = None) -> DataFrame:
+        """One layer, or some `buckets` of it. `_replaces` tells if an older one has a row's key."""
+        columns = self.spec.stored_columns | {"_replaces": "boolean"}
+        rows = self.spark.read.schema(ddl(columns | {"_bucket": "int"})).parquet(layer.path)
+        if layer.buckets and buckets is not None:
+            rows = rows.where(F.col("_bucket").isin({n % layer.buckets for n in buckets}))
+        return rows.drop("_bucket")
 
     def upsert(
         self,
@@ -176,11 +213,50 @@ class Table:
     def replace(self, rows: DataFrame) -> Written:
         """Make `rows` the whole table. Columns that they lack are null."""
         version = self.version()
-        written = self._write(self._matched(rows, self._live_rows([])))
+        written = self._write(self._checked(self._matched(rows, self._live_rows([]))))
+        self._swap(version, written.layers, self._encoder)
+        return written
+
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the table without the rows of these keys, if there are any."""
+        version, unwanted = self.version(), counted(keys.select(self._key))
+        if unwanted.count:
+            layers, encoder = self._committed(version)
+            kept = self._live_rows(layers).join(unwanted.keys("*"), self._key, "left_anti")
+            written = self._write(kept.withColumn("_replaces", F.lit(False)))
+            self._swap(version, written.layers, encoder)
+
+    def arrange(self) -> "Table":
+        """Divide the large layers into buckets, once each. Do so before many small merges."""
+        version = self.version()
+        layers, encoder = self._committed(version)
+        arranged = [self._in_buckets(layer) for layer in layers]
+        if arranged != layers:
+            # The rows stay the same, so nothing is lost if another writer commits first.
+            self._publish(version + 1, arranged, encoder)
+        return self
+
+    def _in_buckets(self, layer: Layer) -> Layer:
+        if layer.buckets or layer.size_bytes <= 2 * BUCKET_BYTES:
+            return layer
+        buckets = min(2 ** round(math.log2(layer.size_bytes / BUCKET_BYTES)), _MAX_BUCKETS)
+        return self._write(self.scan(layer), buckets).layers[0]
+
+    def _bucket(self, buckets: int) -> Column:
+        columns = self.spec.found_by or self.spec.key
+        typed = (F.col(name).cast(self.spec.columns[name]) for name in columns)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame | None, layers: list[Layer]) -> list[int] | None:
+        """The buckets that rows fall into, or None if knowing them would not help."""
+        if rows is None or not any(layer.buckets for layer in layers):
+            return None
+        return rows.agg(F.collect_set(self._bucket(_MAX_BUCKETS))).first()[0]
+
+    def _swap(self, version: int, layers: Sequence[Layer], encoder: str | None) -> None:
         with self._committing(self.spec.name):
-            if not self._publish(version + 1, [written.layer]):
+            if not self._publish(version + 1, layers, encoder):
                 raise ConcurrentRunError(f"{self.spec.name} changed while it was being replaced")
-        return written
 
     def _merge(
         self,
@@ -192,33 +268,38 @@ class Table:
         """Join the batch with the last version and commit the `wanted` rows as the next one."""
         for _ in range(COMMIT_ATTEMPTS):
             version = self.version()
-            layers = self._compacted(self.layers(version))
-            current, size = self._live_rows(layers), sum(layer.size_bytes for layer in layers)
+            layers, encoder = self._extensible(version)
+            layers = self._compacted(layers)
+            size = sum(layer.size_bytes for layer in layers)
             if keys is not None and size > SMALL_TABLE_BYTES:
-                current = broadcast_if_small(semi_join(current.select(self._key), keys))
-            elif size > LARGE_TABLE_BYTES:
-                batch, current = self._narrowed(batch, current)
+                nearby = self._live_rows(layers, self._buckets_of(keys, layers))
+                current = broadcast_if_small(semi_join(nearby.select(self._key), keys))
+            elif size > LARGE_TABLE_BYTES or any(layer.buckets for layer in layers):
+                batch = checkpoint(batch)
+                current = self._narrowed(batch, layers)
+            else:
+                current = self._live_rows(layers)
             merged = self._matched(batch, current).where(wanted)
-            written = self._write(merged.withColumns(combine) if combine else merged)
+            written = self._write(self._checked(merged.withColumns(combine) if combine else merged))
             with self._committing(self.spec.name):
-                if not written.count or self._publish(version + 1, [*layers, written.layer]):
+                extended = [*layers, *written.layers]
+                if not written.count or self._publish(version + 1, extended, encoder):
                     return written
         raise ConcurrentRunError(f"other runs keep writing to {self.spec.name} first")
 
-    def _narrowed(self, batch: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _narrowed(self, batch: DataFrame, layers: list[Layer]) -> DataFrame:
         """Cut a large table down to the rows that a batch can meet, before any shuffle.
 
-        The range of the batch's keys lets scans skip files where keys rise over time, as days and
-        log ids do. Few keys are also broadcast, and then filter the rest exactly.
+        Scans skip the buckets without any of the batch's keys, and files outside their range. Few
+        keys are also broadcast, and then filter the rest exactly.
         """
-        leading = F.col(self._key[0])
-        batch, keys = checkpoint_and_measure(
-            batch, low=F.min(leading), high=F.max(leading), size=F.sum(self._key_bytes())
-        )
-        current = current.where(leading.between(F.lit(keys["low"]), F.lit(keys["high"])))
-        if (keys["size"] or 0) <= BROADCAST_KEY_BYTES:
+        leading, buckets = F.col(self._key[0]), F.collect_set(self._bucket(_MAX_BUCKETS))
+        measures = F.min(leading), F.max(leading), F.sum(self._key_bytes()), buckets
+        low, high, key_bytes, buckets = batch.agg(*measures).first()
+        current = self._live_rows(layers, buckets).where(leading.between(F.lit(low), F.lit(high)))
+        if (key_bytes or 0) <= BROADCAST_KEY_BYTES:
             current = semi_join(current, F.broadcast(batch.select(self._key)))
-        return batch, current
+        return current
 
     def _matched(self, batch: DataFrame, current: DataFrame) -> DataFrame:
         """The batch, completed from the stored rows that it meets and flagged `_replaces`."""
@@ -229,13 +310,16 @@ class Table:
         replaces = f"`_stored_{self._key[0]}` is not null as _replaces"
         return batch.join(old, self._key, "left").selectExpr("*", *kept, replaces)
 
-    def _live_rows(self, layers: list[Layer]) -> DataFrame:
+    def _live_rows(self, layers: list[Layer], buckets: list[int] | None = None) -> DataFrame:
         """The rows that no later layer replaces, each with the place of its `_layer`."""
         if not layers:
             types = self.spec.stored_columns | {"_replaces": "boolean", "_layer": "int"}
             nulls = ", ".join(f"cast(null as {kind}) as `{name}`" for name, kind in types.items())
             return self.spark.sql(f"select {nulls} limit 0")
-        scans = [self.scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+        scans = [
+            self.scan(layer, buckets).withColumn("_layer", F.lit(place))
+            for place, layer in enumerate(layers)
+        ]
         shadowing = [n for n, layer in enumerate(layers) if n and layer.shadow_bytes]
         if not shadowing:
             return union(scans)
@@ -255,13 +339,16 @@ class Table:
         sizes = [layer.size_bytes for layer in layers]
         outgrown = (n for n in range(len(layers) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
         start = next(outgrown, len(layers) - 2)
-        return [*layers[:start], self._write(self._live_rows(layers[start:])).layer]
+        return [*layers[:start], *self._write(self._live_rows(layers[start:])).layers]
 
-    def _write(self, rows: DataFrame) -> Written:
+    def _write(self, rows: DataFrame, buckets: int = 0) -> Written:
         """Write a new layer, counting its rows on the way. It is not yet part of the table."""
         path = f"{self._folder.path}/rows-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*map(self._checked, self.spec.stored_columns), "_replaces")
-        if clustering := self.spec.clustered_by:
+        rows, folders = rows.select(*self.spec.stored_columns, "_replaces"), []
+        if buckets:
+            rows, folders = rows.withColumn("_bucket", self._bucket(buckets)), ["_bucket"]
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self._key)
+        elif clustering := self.spec.clustered_by:
             rows = rows.hint("rebalance", *clustering).sortWithinPartitions(*clustering)
         seen, replaces = Observation(), F.col("_replaces")
         rows.observe(
@@ -269,12 +356,16 @@ class Table:
             F.count_if(~replaces).alias("inserted"),
             F.count_if(replaces).alias("replaced"),
             F.sum(F.when(replaces, self._key_bytes())).alias("shadow_bytes"),
-        ).write.parquet(path)
+        ).write.partitionBy(*folders).parquet(path)
         counts = seen.get
-        layer = Layer.at(self.spark, path, counts["shadow_bytes"] or 0)
-        return Written(self, layer, counts["inserted"], counts["replaced"])
+        layer = Layer.at(self.spark, path, counts["shadow_bytes"] or 0, buckets)
+        return Written(self, (layer,), counts["inserted"], counts["replaced"])
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """New rows in their declared types. Rows that are merely moved are not checked again."""
+        return rows.selectExpr(*map(self._checked_column, self.spec.stored_columns), "_replaces")
 
-    def _checked(self, name: str) -> str:
+    def _checked_column(self, name: str) -> str:
         """SQL for a column in its declared type. A null key or mis-sized vector fails the write."""
         value = f"cast(`{name}` as {self.spec.stored_columns[name]})"
         if name in self._key:
@@ -290,7 +381,27 @@ class Table:
         joined = ", ".join(f"string(`{name}`)" for name in self._key)
         return F.expr(f"octet_length(concat({joined})) + {_KEY_OVERHEAD_BYTES}")
 
-    def _publish(self, version: int, layers: Sequence[Layer]) -> bool:
+    def _committed(self, version: int) -> tuple[list[Layer], str | None]:
+        """The layers and the encoder that a commit lists."""
+        if not version:
+            return [], None
+        listing = json.loads(self._folder.read_text(_VERSION_FILE.format(version)))
+        return [Layer(**layer) for layer in listing["layers"]], listing.get("encoder")
+
+    def _extensible(self, version: int) -> tuple[list[Layer], str | None]:
+        """Like `_committed`, if this object's encoder may use it. First rows bring their own."""
+        layers, recorded = self._committed(version)
+        if recorded and self._encoder not in (None, recorded):
+            raise EncoderMismatchError(
+                f"{self.spec.name} was made by the encoder {recorded!r}, not {self._encoder!r}"
+            )
+        return layers, recorded if layers else recorded or self._encoder
+
+    def _publish(self, version: int, layers: Sequence[Layer], encoder: str | None) -> bool:
         """Commit a version. False if another writer has taken its number."""
-        listing = {"table": asdict(self.spec), "layers": [asdict(layer) for layer in layers]}
+        listing = {
+            "table": asdict(self.spec),
+            "encoder": encoder,
+            "layers": [asdict(layer) for layer in layers],
+        }
         return self._folder.publish(_VERSION_FILE.format(version), json.dumps(listing, indent=1))

@@ -30,10 +30,11 @@ def follow_videos(corpus: Corpus, infos: DataFrame) -> DataStreamWriter:
         parsed, rejected = screen(batch, VIDEO_INFOS, record_fault())
         rows = video_rows(parsed.where("valid"), F.col("fetched_at"), F.lit(None).cast("string"))
         newest = last_per_key(rows, ["video_id"], order)
+        corpus.videos.arrange()
         in_parallel(
             corpus.spark,
             lambda: upsert_videos(corpus, newest, keep_uri=True, replace_if=_newer(order)),
-            lambda: corpus.quarantine(rejected),
+            lambda: corpus.quarantine(rejected, job="follow_videos"),
         )
 
     return each_batch(corpus, "videos", parse_videos(infos), merge)
@@ -49,8 +50,8 @@ def follow_channels(corpus: Corpus, responses: DataFrame) -> DataStreamWriter:
         newest = last_per_key(rows, ["id"], order)
         in_parallel(
             corpus.spark,
-            lambda: corpus.channels.upsert(newest, replace_if=_newer(order)),
-            lambda: corpus.quarantine(rejected),
+            lambda: corpus.channels.arrange().upsert(newest, replace_if=_newer(order)),
+            lambda: corpus.quarantine(rejected, job="follow_channels"),
         )
 
     return each_batch(corpus, "channels", parse_channels(responses), merge)

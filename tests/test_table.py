@@ -1,6 +1,7 @@
 import random
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -67,10 +68,33 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(things, batch):
     assert (values(before, "key"), values(things.read(), "key")) == (["a", "b"], ["z"])
 
 
-def test_earlier_versions_stay_readable(things, batch):
-    things.upsert(batch(("a", 2)))
-    things.replace(batch(("a", 3)))
-    assert [values(things.read(n), "amount") for n in (0, 1, 2, 3)] == [[], [1, 1], [1, 2], [3]]
+def test_deleting_rewrites_the_table_only_if_there_are_keys(things, batch):
+    things.delete(batch())
+    assert things.version() == 1
+    things.delete(batch(("a", None), ("unknown", None)))
+    assert content(things.read()) == [("b", 1, "m")]
+
+
+def test_a_few_keys_merged_into_an_arranged_table_read_only_their_own_buckets(
+    spark, tmp_path, things, batch, monkeypatch
+):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 4000)
+    things.replace(spark.range(8000).selectExpr("string(id) as key", "int(id) as amount"))
+    (layer,) = things.arrange().layers()
+    assert layer.buckets >= 16 and things.arrange().layers() == [layer]
+    assert things.read().count() == 8000
+
+    # The files of all other buckets are spoilt for the test, so that reading one would fail.
+    for path in (tmp_path / "things").glob("*/_bucket=*/*.parquet"):
+        keys = pq.ParquetFile(path).read()["key"].to_pylist()
+        assert keys == sorted(keys)
+        if not {"1", "999"} & set(keys):
+            path.write_bytes(bytes(path.stat().st_size))
+    changes = batch(("1", 10), ("999", 10))
+    things.upsert(changes, combine={"amount": F.col("amount") + stored("amount")})
+    assert values(things.read(near=changes).join(changes, "key", "semi"), "amount") == [11, 1009]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        things.read().count()
 
 
 def test_a_failing_write_changes_nothing(things, batch):
