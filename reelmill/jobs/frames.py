@@ -1,23 +1,32 @@
 """The frame run: sample and embed key frames, store the points and stamp the videos."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import ThumbnailImageEncoder
-from reelmill.operators.embedding import ImageEncoder
-from reelmill.operators.rows import Counted, counted, semi_join
+from reelmill.jobs.parts import Part, in_parts
+from reelmill.operators.embedding import ImageEncoder, name_of
+from reelmill.operators.rows import counted
 from reelmill.plans import keyframes, queues, storage
-from reelmill.session import in_parallel
+from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
-from reelmill.sources.corpus import Corpus, rejects
-from reelmill.sources.media import Decoder, decode_keyframes
-from reelmill.sources.schemas import VIDEOS
-from reelmill.sources.table import Written
+from reelmill.sources.corpus import Corpus, record_ids, rejects
+from reelmill.sources.media import Decoder
+from reelmill.sources.schemas import FRAMES, VIDEOS
+from reelmill.sources.table import Table, Written
 
+JOB = "extract_frames"
 DEFAULT_ENCODER = ThumbnailImageEncoder()
 DELETIONS = "deletions"
 
-_QUEUE_COLUMNS = ("video_id", "channel_id")
+
+class Stored(NamedTuple):
+    """The write of some videos' points, and the number of videos that got none."""
+
+    points: Written
+    skipped: int
 
 
 def extract_frames(
@@ -29,61 +38,76 @@ def extract_frames(
 ) -> Written:
     """Process all videos without stored frames and return the points' write.
 
-    Points come first, then stamps, then the deletion list. So a stop at any point leaves no
-    stamped video without its points and no listed file that is still needed.
+    For each part of the queue, points come first and then stamps; the deletion list comes last.
+    So a stop at any point leaves no stamped video without its points and no listed file that is
+    still needed. Pictures never leave the task that cuts them out.
 
     Args:
         media: The file store's listing. Its `pixels` are used unless there is a `decoder`.
         decoder: Reads frames from the listed files. Only those of queued videos are opened.
+
+    Raises:
+        EncoderMismatchError: If another encoder made the collection. Nothing is written then.
     """
-    with corpus.run("extract_frames", settings.run_time) as counts:
-        waiting = counted(queues.without_frames(corpus.videos.read()).select(*_QUEUE_COLUMNS))
-        queue = waiting.narrow(*_QUEUE_COLUMNS)
-        sampled = counted(_sample(media, waiting.narrow("video_id"), settings, decoder))
-        points = store_points(corpus, queue, sampled, encoder)
-        stamped, skipped = in_parallel(
-            corpus.spark,
-            lambda: stamp_videos(corpus, points.rows, settings),
-            lambda: record_skipped(corpus, waiting.rows, sampled.rows, points.rows),
-        )
-        counts.update(
-            queued=waiting.count,
-            processed=stamped.count,
-            skipped=skipped,
-            points=points.count,
-            deletable_files=list_deletions(corpus, media, settings).count,
-        )
+    collection = corpus.collection(FRAMES, name_of(encoder))
+    with corpus.run(JOB, settings.run_time) as counts:
+        queue = counted(queues.without_frames(corpus.videos.read()).select("video_id", "channel_id"))
+        points = Written(collection)
+        counts.update(queued=queue.count, processed=0, skipped=0)
+        for part in in_parts(queue, settings.commit_parts):
+            files = _files_in_range(media, part, settings)
+            if decoder is None:
+                encoded = keyframes.encode_landed(part.rows, files, settings, encoder)
+            else:
+                encoded = keyframes.encode_files(part.rows, files, settings, encoder, decoder)
+            stored = store_points(corpus, collection, part.rows, checkpoint(encoded))
+            points += stored.points
+            counts["processed"] += stamp_videos(corpus, stored.points.rows, settings).count
+            counts.update(skipped=counts["skipped"] + stored.skipped, points=points.count)
+            corpus.report_progress(part.number, part.total, counts)
+        counts["deletable_files"] = list_deletions(corpus, media, settings).count
     return points
 
 
-def _sample(
-    media: DataFrame, video_ids: DataFrame, settings: Settings, decoder: Decoder | None
-) -> DataFrame:
-    """The key frames of some videos. Pixels are cut down before the join, files opened after it."""
-    if decoder is None:
-        return semi_join(keyframes.sample_files(media, settings), video_ids)
-    files = semi_join(storage.video_files(media, settings.media), video_ids)
-    return decode_keyframes(files, decoder, settings.frame_interval)
+def reset_frames(
+    corpus: Corpus, settings: Settings, encoder: ImageEncoder = DEFAULT_ENCODER
+) -> None:
+    """Queue all videos again and start an empty frame collection, for a change of encoder."""
+    with corpus.run(JOB, settings.run_time) as counts:
+        corpus.publish(DELETIONS, ["video_id"], corpus.videos.read().select("video_id").limit(0))
+        stamped = corpus.videos.read().dropna(subset="frames_processed_at").select("video_id")
+        unstamped = stamped.withColumn("frames_processed_at", F.lit(None))
+        counts["requeued"] = corpus.videos.update(unstamped).count
+        corpus.table(FRAMES, name_of(encoder)).replace(corpus.frames.read().limit(0))
 
 
-def store_points(
-    corpus: Corpus, queue: DataFrame, sampled: Counted, encoder: ImageEncoder
-) -> Written:
-    """Embed and upsert the queued videos' key frames. Their ids are known before any vector is."""
-    planned = keyframes.plan_frames(queue, sampled.rows).select("id")
-    return corpus.frames.put(keyframes.frame_points(queue, sampled, encoder), planned)
+def _files_in_range(media: DataFrame, part: Part, settings: Settings) -> DataFrame:
+    """Confine the listing to a part's range of URIs. Where it is sorted, scans skip the rest."""
+    if part.total == 1:
+        return media
+    uri = settings.media.uri(F.col("video_id"))
+    low, high = part.rows.agg(F.min(uri), F.max(uri)).first()
+    return media.where(F.col("uri").between(F.lit(low), F.lit(high)))
 
 
-def record_skipped(corpus: Corpus, queue: DataFrame, sampled: DataFrame, points: DataFrame) -> int:
-    """Quarantine and count the queued videos that got no points, each with its reason.
+def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encoded: DataFrame) -> Stored:
+    """Upsert checkpointed points, and quarantine the queued videos without any.
 
-    They have a faulty file or a frame that the encoder fails on, and stay queued. That never stops
-    a run, not even a strict one.
+    Those have a faulty file or a frame that the encoder fails on, and stay queued. That never stops
+    a run, not even a strict one. The entries of videos that now have points are resolved.
     """
-    left_over = queue.join(points.select("video_id").distinct(), "video_id", "left_anti")
-    explained = keyframes.with_skip_reason(left_over, sampled)
-    reason = F.coalesce("reason", F.lit("encoder_failed"))
-    return corpus.quarantine(rejects(explained, VIDEOS, reason, body=F.lit(None)))
+    points = encoded.where(F.col("fault").isNull()).select(*FRAMES.columns)
+    files = encoded.select("video_id", "fault", F.lit(True).alias("found")).distinct()
+    reason = F.when(F.col("found").isNull(), "no_file").otherwise(F.col("fault"))
+    skipped = rejects(queue.join(files, "video_id", "left"), VIDEOS, reason, body=F.lit(None))
+    mended = record_ids(files.where(F.col("fault").isNull()), VIDEOS)
+    return Stored(
+        *in_parallel(
+            corpus.spark,
+            lambda: collection.put(points, points.select("id")),
+            lambda: corpus.quarantine(skipped, job=JOB, mended=mended),
+        )
+    )
 
 
 def stamp_videos(corpus: Corpus, points: DataFrame, settings: Settings) -> Written:

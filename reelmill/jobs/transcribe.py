@@ -1,26 +1,28 @@
 """Storing transcripts and keeping the chunk collection in step with them."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import HashingTextEncoder
+from reelmill.jobs.parts import in_parts
 from reelmill.jobs.screening import fail_if_strict, result_fault, screen
-from reelmill.operators.embedding import TextEncoder
-from reelmill.operators.rows import counted, first_per_key, semi_join
+from reelmill.operators.embedding import TextEncoder, embed_texts, name_of
+from reelmill.operators.rows import counted, first_per_key, semi_join, without_copies
 from reelmill.plans import queues
-from reelmill.plans.chunking import chunk_points
+from reelmill.plans.chunking import cut_chunks, distinct_chunks
 from reelmill.plans.speech import judge_results, transcript_rows
 from reelmill.plans.storage import video_files
 from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
-from reelmill.sources.corpus import Corpus, rejects
+from reelmill.sources.corpus import Corpus, record_ids, rejects
 from reelmill.sources.media import SpeechModel, recognise_speech
-from reelmill.sources.schemas import SPEECH_RESULTS, TRANSCRIPTS
+from reelmill.sources.schemas import CHUNKS, SPEECH_RESULTS, TRANSCRIPTS
 from reelmill.sources.speech_payloads import is_readable, parse_results, with_speech
-from reelmill.sources.table import Written
+from reelmill.sources.table import Table, Written
 
 DEFAULT_ENCODER = HashingTextEncoder()
 
@@ -30,7 +32,6 @@ class Stored(NamedTuple):
 
     points: Written
     transcripts: Written
-    quarantined: int
 
 
 def transcribe(
@@ -38,23 +39,32 @@ def transcribe(
 ) -> Written:
     """Give each video without a transcript its first valid result; return the points' write.
 
-    Only the results of queued videos are parsed. A video without a valid one stays queued.
+    Only the results of queued videos are parsed. A video without a valid one stays queued. The
+    others are encoded and committed in parts.
+
+    Raises:
+        EncoderMismatchError: If another encoder made the collection. Nothing is written then.
     """
+    points = Written(corpus.collection(CHUNKS, name_of(encoder)))
     with corpus.run("transcribe", settings.run_time) as counts:
         waiting = queues.awaiting_transcript(corpus.videos.read(), corpus.transcripts.read())
         queue = counted(waiting.select("video_id"))
         parsed = parse_results(semi_join(results, queue.narrow("video_id")))
         parsed, rejected = screen(parsed, SPEECH_RESULTS, result_fault(), settings.strict)
-        accepted = checkpoint(first_per_key(parsed.where("valid"), ["video_id"], ["result_id"]))
-        stored = store_transcripts(corpus, accepted, rejected, settings, encoder)
-        counts.update(
-            queued=queue.count,
-            processed=stored.transcripts.count,
-            skipped=queue.count - stored.transcripts.count,
-            points=stored.points.count,
-            quarantined=stored.quarantined,
+        accepted, quarantined = in_parallel(
+            corpus.spark,
+            lambda: counted(first_per_key(parsed.where("valid"), ["video_id"], ["result_id"])),
+            lambda: corpus.quarantine(rejected),
         )
-    return stored.points
+        skipped = queue.count - accepted.count
+        counts.update(queued=queue.count, processed=0, skipped=skipped, quarantined=quarantined)
+        for part in in_parts(accepted, settings.commit_parts):
+            stored = store_transcripts(corpus, part.rows, settings, encoder)
+            points += stored.points
+            counts["processed"] += stored.transcripts.count
+            counts["points"] = points.count
+            corpus.report_progress(part.number, part.total, counts)
+    return points
 
 
 def recognise_queue(
@@ -70,30 +80,34 @@ def recognise_queue(
 
 
 def store_transcripts(
-    corpus: Corpus,
-    accepted: DataFrame,
-    rejected: DataFrame,
-    settings: Settings,
-    encoder: TextEncoder,
+    corpus: Corpus, accepted: DataFrame, settings: Settings, encoder: TextEncoder
 ) -> Stored:
-    """Write the points of accepted results and the quarantine entries, then the transcripts.
+    """Write the points of accepted results, then the transcripts.
 
     A transcript takes its video off the queue, so it comes last: after a stop in between, the
     video is done again and its points are replaced by equal ones.
     """
-    points, quarantined = in_parallel(
-        corpus.spark,
-        lambda: corpus.chunks.upsert(chunk_points(accepted, settings.word_budget, encoder)),
-        lambda: corpus.quarantine(rejected),
-    )
+    points = _put_chunks(corpus.table(CHUNKS, name_of(encoder)), settings, encoder, accepted)
     transcripts = corpus.transcripts.insert(transcript_rows(accepted, F.lit(settings.run_time)))
-    return Stored(points, transcripts, quarantined)
+    return Stored(points, transcripts)
+
+
+def _points(settings: Settings, encoder: TextEncoder, spoken: DataFrame) -> DataFrame:
+    return embed_texts(distinct_chunks(spoken, settings.word_budget), encoder, CHUNKS.size)
+
+
+def _put_chunks(
+    collection: Table, settings: Settings, encoder: TextEncoder, spoken: DataFrame
+) -> Written:
+    """Merge chunks into the collection. Only their ids meet it, before any vector is made."""
+    ids = cut_chunks(spoken, settings.word_budget).select("id")
+    return collection.put(_points(settings, encoder, spoken), ids)
 
 
 def append_transcripts(corpus: Corpus, results: DataFrame, settings: Settings) -> DataFrame:
     """Insert transcripts only, and return each result's `outcome` with what was written for it."""
     with corpus.run("append_transcripts", settings.run_time) as counts:
-        parsed = checkpoint(parse_results(results.distinct()).drop("speech"))
+        parsed = checkpoint(parse_results(without_copies(results, "result_id")).drop("speech"))
         judged = checkpoint(judge_results(parsed, corpus.videos.read(), corpus.transcripts.read()))
         refusal = F.nullif("outcome", F.lit("inserted"))
         rejected = fail_if_strict(rejects(judged, SPEECH_RESULTS, refusal), settings.strict)
@@ -112,17 +126,18 @@ def upsert_result_chunks(
     corpus: Corpus, results: DataFrame, settings: Settings, encoder: TextEncoder = DEFAULT_ENCODER
 ) -> Written:
     """Embed the chunks of all valid results and merge them into the collection by id."""
-    valid = parse_results(results).where("valid")
-    return corpus.chunks.upsert(chunk_points(valid, settings.word_budget, encoder))
+    collection = corpus.collection(CHUNKS, name_of(encoder))
+    return _put_chunks(collection, settings, encoder, parse_results(results).where("valid"))
 
 
 def finish_chunks(
     corpus: Corpus, settings: Settings, encoder: TextEncoder = DEFAULT_ENCODER
 ) -> Written:
     """Make the points of stored transcripts that have none."""
+    put = partial(_put_chunks, corpus.collection(CHUNKS, name_of(encoder)), settings, encoder)
     with corpus.run("finish_chunks", settings.run_time) as counts:
         unfinished = queues.awaiting_chunks(corpus.transcripts.read(), corpus.chunks.read())
-        written, skipped = _rechunk(corpus, unfinished, corpus.chunks.upsert, settings, encoder)
+        written, skipped = _rechunk(corpus, unfinished, put, settings)
         counts.update(points=written.count, skipped=skipped)
     return written
 
@@ -131,9 +146,12 @@ def rebuild_chunks(
     corpus: Corpus, settings: Settings, encoder: TextEncoder = DEFAULT_ENCODER
 ) -> Written:
     """Replace the whole collection at once, after a change of word budget or encoder."""
+
+    def swap(spoken: DataFrame) -> Written:
+        return corpus.table(CHUNKS, name_of(encoder)).replace(_points(settings, encoder, spoken))
+
     with corpus.run("rebuild_chunks", settings.run_time) as counts:
-        transcripts = corpus.transcripts.read()
-        written, skipped = _rechunk(corpus, transcripts, corpus.chunks.replace, settings, encoder)
+        written, skipped = _rechunk(corpus, corpus.transcripts.read(), swap, settings)
         counts.update(points=written.count, skipped=skipped)
     return written
 
@@ -143,9 +161,8 @@ def _rechunk(
     transcripts: DataFrame,
     write: Callable[[DataFrame], Written],
     settings: Settings,
-    encoder: TextEncoder,
 ) -> tuple[Written, int]:
-    """Pass the points of stored transcripts to `write`; quarantine and count the unreadable."""
+    """Pass the readable stored transcripts to `write`; quarantine and count the others."""
     parsed = with_speech(transcripts).select(
         "video_id",
         "result_id",
@@ -155,8 +172,9 @@ def _rechunk(
     )
     fault = F.when(~F.col("valid"), "unreadable segments")
     rows, rejected = screen(parsed, TRANSCRIPTS, fault, settings.strict)
+    readable = rows.where("valid")
     return in_parallel(
         corpus.spark,
-        lambda: write(chunk_points(rows.where("valid"), settings.word_budget, encoder)),
-        lambda: corpus.quarantine(rejected),
+        lambda: write(readable),
+        lambda: corpus.quarantine(rejected, mended=record_ids(readable, TRANSCRIPTS)),
     )

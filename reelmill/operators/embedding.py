@@ -2,24 +2,20 @@
 
 An encoder is any picklable callable that turns a batch of inputs into a matrix with one row per
 input. It is unpickled once per task, so one that wraps a model should load it on its first call.
+A collection records the `name` of its encoder; for a plain function, that is where it is defined.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmill.operators.batches import (
-    Columns,
-    columns_of,
-    map_batches,
-    map_partitions,
-    schema_of,
-    to_lists,
-)
+from reelmill.errors import UnusableVideo
+from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of, to_lists
 
 TextEncoder = Callable[[Sequence[str]], np.ndarray]
 # Pictures of one video come as a count x height x width x 3 array of red, green and blue bytes.
@@ -28,7 +24,22 @@ ImageEncoder = Callable[[np.ndarray], np.ndarray]
 TEXT_BATCH = 1024
 IMAGE_BATCH = 32
 
-_FRAMES_PER_OUTPUT = 2048
+
+@dataclass(frozen=True)
+class Named:
+    """An encoder under a `name` of the user's choice."""
+
+    name: str
+    encode: TextEncoder | ImageEncoder
+
+    def __call__(self, inputs: Sequence[str] | np.ndarray) -> np.ndarray:
+        return self.encode(inputs)
+
+
+def name_of(encoder: TextEncoder | ImageEncoder) -> str:
+    """The name under which a collection records an encoder."""
+    defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
+    return getattr(encoder, "name", None) or f"{defined.__module__}.{defined.__qualname__}"
 
 
 def embed_texts(rows: DataFrame, encoder: TextEncoder, size: int) -> DataFrame:
@@ -45,48 +56,31 @@ def embed_texts(rows: DataFrame, encoder: TextEncoder, size: int) -> DataFrame:
     return map_batches(rows, work, schema_of(rows, *rows.columns) + ", vector array<float>")
 
 
-def embed_videos(videos: DataFrame, encoder: ImageEncoder, size: int) -> DataFrame:
-    """Turn each row's `indices` and `pictures` into one row per `frame_idx` with its unit `vector`.
+def embed_pictures(pictures: Iterable[np.ndarray], encoder: ImageEncoder, size: int) -> np.ndarray:
+    """The unit vectors of one video's blue-green-red pictures, holding one batch of them at a time.
 
-    Pictures are blue-green-red bytes of the row's `width` and `height`. A video with a picture that
-    the encoder cannot handle is logged, gives no rows at all and does not stop the others. Vectors
-    of the wrong size mean a wrong encoder, and do fail the job.
+    Raises:
+        UnusableVideo: If there is no picture, or the encoder cannot handle one.
+        ValueError: For vectors of the wrong size, which mean a wrong encoder.
     """
-    described = ["indices", "pictures", "width", "height"]
-
-    def encode(pictures: list[bytes], width: int, height: int) -> np.ndarray | None:
-        stream = np.frombuffer(b"".join(pictures), np.uint8).reshape(-1, height, width, 3)
-        steps = np.split(stream[..., ::-1].copy(), range(IMAGE_BATCH, len(stream), IMAGE_BATCH))
+    vectors = []
+    for batch in _in_batches(iter(pictures)):
         try:
-            outputs = [encoder(step) for step in steps]
-        except Exception:
+            encoded = encoder(np.stack(batch)[..., ::-1].copy())
+        except Exception as error:
             logging.getLogger(__name__).exception("the image encoder failed on a video")
-            return None
-        units = _normalised(np.concatenate(outputs), len(stream), size)
-        return None if np.isnan(units).any() else units
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _cut_by_frames(batches):
-            encoded = list(map(encode, *(part[name].to_pylist() for name in described[1:])))
-            done = part.filter([units is not None for units in encoded])
-            if done.num_rows:
-                indices = done["indices"]
-                frames = done.drop_columns(described).take(indices.value_parent_indices())
-                vectors = np.concatenate([units for units in encoded if units is not None])
-                added = {"frame_idx": indices.flatten(), "vector": to_lists(vectors)}
-                yield columns_of(frames) | added
-
-    kept = schema_of(videos, *(name for name in videos.columns if name not in described))
-    return map_partitions(videos, work, kept + ", frame_idx bigint, vector array<float>")
-
-
-def _cut_by_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of videos so that the vectors of a part stay small, however long videos are."""
-    for batch in batches:
-        frames = np.cumsum(batch["indices"].value_lengths())
-        starts = np.unique(frames // _FRAMES_PER_OUTPUT, return_index=True)[1]
-        for start, stop in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, stop - start)
+            raise UnusableVideo("encoder_failed") from error
+        vectors.append(_normalised(encoded, len(batch), size))
+        if np.isnan(vectors[-1]).any():
+            raise UnusableVideo("encoder_failed")
+    if not vectors:
+        raise UnusableVideo("no_frames")
+    return np.concatenate(vectors)
+
+
+def _in_batches(pictures: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    while batch := list(islice(pictures, IMAGE_BATCH)):
+        yield batch
 
 
 def _normalised(vectors: np.ndarray, count: int, size: int) -> np.ndarray:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.ids import point_id
 from reelmill.functions.text import join_stripped, word_count
-from reelmill.operators.embedding import TextEncoder, embed_texts
 from reelmill.operators.rows import evaluate_once, last_per_key
-from reelmill.sources.schemas import CHUNKS
 
 
 def cut_chunks(transcripts: DataFrame, word_budget: int) -> DataFrame:
@@ -64,7 +62,7 @@ def _first_segments(words: Column, budget: int) -> Column:
     return F.aggregate(words, start, take, lambda end: end["firsts"])
 
 
-def chunk_points(transcripts: DataFrame, word_budget: int, encoder: TextEncoder) -> DataFrame:
-    """Chunks as embedded points. Of chunks with one id only the last is kept and embedded."""
+def distinct_chunks(transcripts: DataFrame, word_budget: int) -> DataFrame:
+    """Chunks as points without their vectors. Of chunks with one id only the last is kept."""
     chunks = last_per_key(cut_chunks(transcripts, word_budget), ["id"], ["result_id", "chunk_no"])
-    return embed_texts(chunks.drop("chunk_no"), encoder, CHUNKS.size)
+    return chunks.drop("chunk_no")

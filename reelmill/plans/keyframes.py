@@ -1,20 +1,24 @@
 """Choosing key frames at a fixed interval and cutting them out of the decoded picture stream."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.errors import UnusableVideo
 from reelmill.functions.ids import point_id
 from reelmill.functions.scalars import is_finite, let
-from reelmill.operators.embedding import IMAGE_BATCH, ImageEncoder, embed_videos
-from reelmill.operators.rows import Counted, spread
+from reelmill.operators.batches import Columns, columns_of, map_partitions, schema_of, to_lists
+from reelmill.operators.embedding import IMAGE_BATCH, ImageEncoder, embed_pictures
 from reelmill.plans.storage import frame_bytes, frames_present, video_files
 from reelmill.settings import Settings
+from reelmill.sources.media import Decoder, KeyFrames, open_keyframes, spread_files
 from reelmill.sources.schemas import FRAMES
 
-# Bounds the encoder's work that a lost executor takes with it, and the size of the written files.
-_VIDEOS_PER_TASK = 5000
+_FRAMES_PER_OUTPUT = 2048
 
 
 def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
@@ -58,21 +62,80 @@ def _queued(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     return sound.join(queue.select("video_id", "channel_id"), "video_id")
 
 
-def _timed(frames: DataFrame) -> DataFrame:
-    timed = frames.withColumn("timestamp_sec", F.col("frame_idx") / F.col("fps"))
-    return timed.withColumn("id", point_id(F.col("video_id"), F.col("timestamp_sec")))
-
-
 def plan_frames(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     """The index, time and point id of every key frame of the queued videos."""
     frames = _queued(queue, sampled).withColumn("frame_idx", F.explode("indices"))
-    return _timed(frames).select("video_id", "frame_idx", "timestamp_sec", "id")
+    timed = frames.select("video_id", "frame_idx", F.expr("frame_idx / fps as timestamp_sec"))
+    return timed.withColumn("id", point_id(F.col("video_id"), F.col("timestamp_sec")))
+
 
+def encode_landed(
+    queue: DataFrame, media: DataFrame, settings: Settings, encoder: ImageEncoder
+) -> DataFrame:
+    """Cut and encode the queued videos' landed pixels in the stage that reads them.
 
-def frame_points(queue: DataFrame, sampled: Counted, encoder: ImageEncoder) -> DataFrame:
-    """The key frames of the queued videos as embedded points, for each video all or none."""
-    videos = spread(_queued(queue, sampled.rows), "video_id", sampled.count // _VIDEOS_PER_TASK)
-    return _timed(embed_videos(videos, encoder, FRAMES.size)).select(*FRAMES.columns)
+    Args:
+        queue: Rows of `video_id` and `channel_id`, and perhaps the `modified_at` of the file to
+            take. They are broadcast, so the caller must bound their number.
+
+    Returns:
+        For each file, numbered by `file_no`, either all its points or one row with its `fault`.
+    """
+
+    def cut(file: dict) -> KeyFrames:
+        if file["fault"]:
+            raise UnusableVideo(file["fault"])
+        shape, indices = (file["height"], file["width"], 3), file["indices"]
+        pictures = (np.frombuffer(picture, np.uint8).reshape(shape) for picture in file["pictures"])
+        return KeyFrames(file["fps"], indices[1] if len(indices) > 1 else 1, pictures)
+
+    keys = [name for name in queue.columns if name != "channel_id"]
+    return _encode(sample_files(media, settings).join(F.broadcast(queue), keys), cut, encoder)
+
+
+def encode_files(
+    queue: DataFrame, media: DataFrame, settings: Settings, encoder: ImageEncoder, decoder: Decoder
+) -> DataFrame:
+    """Like `encode_landed`, decoding the listed files. Only their URIs are shuffled."""
+    files = video_files(media, settings.media).select("video_id", "uri")
+    queued = spread_files(files.join(F.broadcast(queue), "video_id"))
+    interval = settings.frame_interval
+    return _encode(queued, lambda file: open_keyframes(file["uri"], decoder, interval), encoder)
+
+
+def _encode(files: DataFrame, cut: Callable[[dict], KeyFrames], encoder: ImageEncoder) -> DataFrame:
+    carried = ["file_no", "video_id", "channel_id"]
+
+    def encode(file: dict) -> tuple[str | None, np.ndarray, np.ndarray]:
+        try:
+            fps, step, pictures = cut(file)
+            vectors = embed_pictures(pictures, encoder, FRAMES.size)
+        except UnusableVideo as reason:
+            return str(reason), np.zeros(1), np.zeros((1, FRAMES.size), np.float32)
+        return None, np.arange(len(vectors)) * step / fps, vectors
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            done, rows = [], []
+            for row, file in enumerate(batch.to_pylist()):
+                done.append(encode(file))
+                rows += [row] * len(done[-1][1])
+                if len(rows) >= _FRAMES_PER_OUTPUT or row == batch.num_rows - 1:
+                    faults, times, vectors = zip(*done)
+                    yield columns_of(batch.select(carried).take(rows)) | {
+                        "fault": pa.array(faults, pa.string()).take(np.array(rows) - rows[0]),
+                        "timestamp_sec": np.concatenate(times),
+                        "vector": to_lists(np.concatenate(vectors)),
+                    }
+                    done, rows = [], []
+
+    numbered = files.withColumn("file_no", F.monotonically_increasing_id())
+    added = "fault string, timestamp_sec double, vector array<float>"
+    encoded = map_partitions(numbered, work, f"{schema_of(numbered, *carried)}, {added}")
+    point = {"id": point_id(F.col("video_id"), F.col("timestamp_sec"))}
+    point |= {name: F.col(name) for name in ("timestamp_sec", "vector")}
+    sound = F.col("fault").isNull()
+    return encoded.withColumns({name: F.when(sound, value) for name, value in point.items()})
 
 
 def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:
@@ -95,14 +158,9 @@ def encoder_batches(queue: DataFrame, sampled: DataFrame) -> DataFrame:
     )
 
 
-def with_skip_reason(queue: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Each queued video with the `reason` why it yields no key frame, null if it yields some."""
+def skipped_videos(queue: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The queued videos that yield no key frame, each with its `reason`."""
     files = sampled.select("video_id", "size_bytes", "fault", F.lit(True).alias("found"))
     reason = F.when(F.col("found").isNull(), "no_file").otherwise(F.col("fault"))
-    joined = queue.join(files, "video_id", "left")
+    joined = queue.join(files, "video_id", "left").where(reason.isNotNull())
     return joined.select("video_id", "channel_id", reason.alias("reason"), "size_bytes")
-
-
-def skipped_videos(queue: DataFrame, sampled: DataFrame) -> DataFrame:
-    """The queued videos that yield no key frame, each with its `reason`."""
-    return with_skip_reason(queue, sampled).where(F.col("reason").isNotNull())

@@ -9,5 +9,8 @@ SETTINGS = Settings(
     run_time=datetime(2024, 1, 8, tzinfo=UTC), delete_after_processing=switch_is_on("Yes")
 )
 
+# The word budget with which a rebuild of the chunk collection is shown.
+REBUILD_WORD_BUDGET = 100
+
 # Models learn from uploads before this day and are judged on the later ones.
 TRAINING_CUTOFF = date(2023, 11, 1)

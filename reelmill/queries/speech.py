@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.jobs import transcribe
-from reelmill.operators.rows import flag_matches, union
+from reelmill.operators.rows import flag_matches, union, without_copies
 from reelmill.plans import chunking, queues, speech
-from reelmill.queries.defaults import SETTINGS
+from reelmill.queries.defaults import REBUILD_WORD_BUDGET, SETTINGS
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CHUNKS, TRANSCRIPTS, VIDEOS
@@ -35,7 +35,7 @@ def chunk_transcripts(spark: SparkSession, folder: str, settings: Settings = SET
     that exceeds the budget alone is a chunk of its own. `id` is a UUID of the video and the start
     time, and so the same in every run. Chunks that share an id all appear.
     """
-    parsed = parse_results(Snapshot(spark, folder).speech_results.distinct())
+    parsed = parse_results(without_copies(Snapshot(spark, folder).speech_results, "result_id"))
     return chunking.cut_chunks(parsed.where("valid"), settings.word_budget)
 
 
@@ -92,7 +92,9 @@ def chunk_points_upsert(
     return corpus.chunks.read_labelled(written, "replaced").select(*_POINT, "vector", "change")
 
 
-def chunk_collection_rebuild(spark: SparkSession, folder: str, word_budget: int = 100) -> DataFrame:
+def chunk_collection_rebuild(
+    spark: SparkSession, folder: str, word_budget: int = REBUILD_WORD_BUDGET
+) -> DataFrame:
     """Rebuild the chunk collection with a new word budget; return what happened to each id.
 
     All stored transcripts are cut and embedded anew, and the collection is swapped in one commit,

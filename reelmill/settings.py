@@ -26,6 +26,8 @@ class Settings:
         max_duration: Longer videos (in seconds) are not downloaded; 0 means no cap.
         word_budget: The most words that a chunk of several segments may hold.
         frame_interval: Seconds between two key frames.
+        commit_parts: The transcript and frame queues are worked off in at least this many parts,
+            each committed before the next is encoded.
         delete_after_processing: List the files of fully processed videos for deletion.
         keep_storage_uri: A metadata-only refresh keeps the stored URI instead of blanking it.
         strict: Fail on bad input instead of quarantining it.
@@ -41,6 +43,7 @@ class Settings:
     max_duration: int = 120
     word_budget: int = 200
     frame_interval: float = 3.0
+    commit_parts: int = 1
     delete_after_processing: bool = False
     keep_storage_uri: bool = False
     strict: bool = False
@@ -51,7 +54,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:
             raise ValueError("run_time needs a time zone")
-        for name in ("videos_per_channel", "backfill_videos", "word_budget", "frame_interval"):
+        amounts = ("videos_per_channel", "backfill_videos", "word_budget", "commit_parts")
+        for name in (*amounts, "frame_interval"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
         for name in ("refresh_days", "max_duration"):

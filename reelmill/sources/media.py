@@ -1,13 +1,15 @@
 """Encoded media files as input: listing them, and running a decoder or speech model over them.
 
 Codecs and speech models are not part of this library. They are passed in as picklable callables
-that take a file's bytes, and Spark spreads the files over the executors.
+that take a file's bytes, and Spark spreads the files over the executors. A path without a scheme is
+opened on the executor itself, so on a cluster use URIs or a mount that all executors have.
 """
 
 import json
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import islice
 from typing import NamedTuple
@@ -18,22 +20,13 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, columns_of, cut_batches, map_partitions, schema_of
+from reelmill.errors import UnusableVideo
+from reelmill.operators.batches import Columns, cut_batches, map_partitions
 from reelmill.operators.rows import counted, spread
-from reelmill.sources.schemas import ddl
 
 # Few enough that a lost executor costs minutes of a model's work, not hours.
 _FILES_PER_TASK = 200
 
-_KEYFRAME_COLUMNS = {
-    "fps": "double",
-    "width": "int",
-    "height": "int",
-    "fault": "string",
-    "indices": "array<bigint>",
-    "pictures": "array<binary>",
-}
-
 
 class Decoded(NamedTuple):
     """What a file's header claims, and its frames in order, each height x width x 3 bytes.
@@ -46,6 +39,14 @@ class Decoded(NamedTuple):
     frames: Iterable[np.ndarray]
 
 
+class KeyFrames(NamedTuple):
+    """Every `step`-th frame of a video from the first on, as blue-green-red `pictures`."""
+
+    fps: float
+    step: int
+    pictures: Iterable[np.ndarray]
+
+
 Decoder = Callable[[bytes], Decoded]
 
 
@@ -82,21 +83,40 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     return map_partitions(numbers, work, "uri string, size_bytes bigint, modified_at timestamp")
 
 
-def decode_keyframes(files: DataFrame, decoder: Decoder, interval: float) -> DataFrame:
-    """Open each file and give it the columns of `plans.keyframes.sample_files`.
+def open_keyframes(uri: str, decoder: Decoder, interval: float) -> KeyFrames:
+    """Open a file. Its key frames are decoded only as they are asked for.
 
-    A file that is gone, or that the decoder fails on, has the fault 'unreadable'.
+    Raises:
+        UnusableVideo: Here or while decoding, if the file is gone, broken or has a bad frame rate.
     """
+    with _decoding(uri):
+        fps, frame_count, frames = decoder(_read(uri))
+        step = math.floor(fps * interval) if math.isfinite(fps) else 0
+    if step < 1:
+        raise UnusableVideo("bad_rate")
+
+    def pictures() -> Iterator[np.ndarray]:
+        with _decoding(uri):
+            for frame in islice(frames, 0, max(frame_count, 0), step):
+                # Each frame is copied at once, because a decoder may reuse its buffer for the next.
+                yield np.array(frame, np.uint8)
+
+    return KeyFrames(fps, step, pictures())
 
-    def sample(uri: str) -> dict:
-        try:
-            return _keyframes(decoder(_read(uri)), interval)
-        except Exception:
-            logging.getLogger(__name__).exception("could not decode %s", uri)
-            return {"fault": "unreadable"}
 
-    listed = files.select("video_id", "uri", "size_bytes", "modified_at")
-    return _per_file(listed, sample, _KEYFRAME_COLUMNS).drop("uri")
+@contextmanager
+def _decoding(uri: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        logging.getLogger(__name__).exception("could not decode %s", uri)
+        raise UnusableVideo("unreadable") from error
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Share out rows with a `uri` for work that opens each file."""
+    listed = counted(files)
+    return spread(listed.rows, "uri", listed.count // _FILES_PER_TASK)
 
 
 def recognise_speech(files: DataFrame, model: SpeechModel, finished_at: datetime) -> DataFrame:
@@ -105,13 +125,18 @@ def recognise_speech(files: DataFrame, model: SpeechModel, finished_at: datetime
     A failure becomes an error body, which that job then quarantines.
     """
 
-    def recognise(uri: str) -> dict:
+    def recognise(uri: str) -> str:
         try:
-            return {"body": json.dumps(model.recognise(_read(uri)))}
+            return json.dumps(model.recognise(_read(uri)))
         except Exception as error:
-            return {"body": json.dumps({"error": repr(error)})}
+            return json.dumps({"error": repr(error)})
 
-    return _per_file(files.select("video_id", "uri"), recognise, {"body": "string"}).select(
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for file in cut_batches(batches, 1):
+            yield {"video_id": file["video_id"], "body": [recognise(file["uri"][0].as_py())]}
+
+    shared_out = spread_files(files.select("video_id", "uri"))
+    return map_partitions(shared_out, work, "video_id string, body string").select(
         F.xxhash64("video_id", F.lit(model.name), F.lit(finished_at)).alias("result_id"),
         "video_id",
         F.lit(model.name).alias("model_name"),
@@ -120,38 +145,6 @@ def recognise_speech(files: DataFrame, model: SpeechModel, finished_at: datetime
     )
 
 
-def _keyframes(video: Decoded, interval: float) -> dict:
-    step = math.floor(video.fps * interval) if math.isfinite(video.fps) else 0
-    if step < 1:
-        return {"fault": "bad_rate"}
-    chosen = islice(video.frames, 0, max(video.frame_count, 0), step)
-    # Each frame is copied at once, because a decoder may reuse its buffer for the next.
-    frames = np.array([np.array(frame, np.uint8) for frame in chosen])
-    if not frames.size:
-        return {"fault": "no_frames"}
-    count, height, width, _ = frames.shape
-    return {
-        "fps": video.fps,
-        "width": width,
-        "height": height,
-        "indices": np.arange(count) * step,
-        "pictures": [frame.tobytes() for frame in frames.reshape(count, height * width * 3)],
-    }
-
-
-def _per_file(files: DataFrame, process: Callable[[str], dict], added: dict[str, str]) -> DataFrame:
-    """Add the columns that `process` gives for each `uri`. A task holds one file at a time."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for file in cut_batches(batches, 1):
-            found = process(file["uri"][0].as_py())
-            yield columns_of(file) | {name: [found.get(name)] for name in added}
-
-    listed = counted(files)
-    shared_out = spread(listed.rows, "uri", listed.count // _FILES_PER_TASK)
-    return map_partitions(shared_out, work, f"{schema_of(files, *files.columns)}, {ddl(added)}")
-
-
 def _read(uri: str) -> bytes:
     system, path = _locate(uri)
     with system.open_input_file(path) as opened:

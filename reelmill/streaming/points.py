@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.jobs import frames, transcribe
-from reelmill.operators.embedding import ImageEncoder, TextEncoder
-from reelmill.operators.rows import counted, last_per_key, semi_join
+from reelmill.jobs.parts import in_parts
+from reelmill.operators.embedding import ImageEncoder, TextEncoder, name_of
+from reelmill.operators.rows import counted, semi_join
 from reelmill.plans import keyframes, queues
 from reelmill.plans.speech import judge_results
 from reelmill.plans.storage import direct_video_files
 from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus, rejects
-from reelmill.sources.schemas import SPEECH_RESULTS, TableSpec
+from reelmill.sources.schemas import CHUNKS, FRAMES, SPEECH_RESULTS, TableSpec
 from reelmill.sources.speech_payloads import parse_results
 from reelmill.streaming.landing import each_batch
 
@@ -43,16 +44,22 @@ def follow_speech(
     """
 
     def merge(batch: DataFrame, _: int) -> None:
+        corpus.collection(CHUNKS, name_of(encoder)).arrange()
         parsed = counted(parse_results(batch.distinct()))
-        touched = parsed.keys("video_id")
-        transcripts = semi_join(corpus.transcripts.read(), touched)
-        judged = judge_results(parsed.rows, semi_join(corpus.videos.read(), touched), transcripts)
+        videos, transcripts = (
+            semi_join(table.arrange().read(near=parsed.rows), parsed.keys("video_id"))
+            for table in (corpus.videos, corpus.transcripts)
+        )
+        judged = judge_results(parsed.rows, videos, transcripts)
         # A result that is itself the stored transcript was delivered again, not refused.
         judged = checkpoint(judged.join(transcripts, ["video_id", "result_id"], "left_anti"))
         refusal = F.nullif("outcome", F.lit("inserted"))
         accepted = judged.where(refusal.isNull())
-        rejected = rejects(judged, SPEECH_RESULTS, refusal)
-        transcribe.store_transcripts(corpus, accepted, rejected, settings(), encoder)
+        in_parallel(
+            corpus.spark,
+            lambda: transcribe.store_transcripts(corpus, accepted, settings(), encoder),
+            lambda: corpus.quarantine(rejects(judged, SPEECH_RESULTS, refusal), job="follow_speech"),
+        )
 
     return each_batch(corpus, "speech", results, merge)
 
@@ -69,22 +76,21 @@ def follow_media(
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        now = settings()
-        landed = keyframes.sample_files(direct_video_files(batch, now.media), now)
+        now, collection = settings(), corpus.collection(FRAMES, name_of(encoder)).arrange()
         # A file that lands twice within one batch counts once, in its newest state.
-        sampled = counted(last_per_key(landed, ["video_id"], ["modified_at"]))
-        videos = semi_join(corpus.videos.read(), sampled.narrow("video_id"))
-        videos = checkpoint(videos.select("video_id", "channel_id", "frames_processed_at"))
-        queue = queues.without_frames(videos)
-        points = frames.store_points(corpus, queue, sampled, encoder).rows
-        outcomes = _outcomes(sampled.rows, videos, points)
-        is_news = F.col("outcome") != "already_done"
-        in_parallel(
-            corpus.spark,
-            lambda: corpus.table(FILE_OUTCOMES).upsert(outcomes, replace_if=is_news),
-            lambda: frames.record_skipped(corpus, queue, sampled.rows, points),
-        )
-        frames.stamp_videos(corpus, points, now)
+        landed = direct_video_files(batch, now.media).groupBy("video_id")
+        for part in in_parts(counted(landed.agg(F.max("modified_at").alias("modified_at")))):
+            stored = corpus.videos.arrange().read(near=part.rows)
+            stored = stored.select("video_id", "channel_id", "frames_processed_at")
+            videos = checkpoint(stored.join(F.broadcast(part.rows), "video_id"))
+            queue = queues.without_frames(videos).drop("frames_processed_at")
+            encoded = checkpoint(keyframes.encode_landed(queue, batch, now, encoder))
+            firsts = encoded.groupBy("video_id").agg(F.min("file_no").alias("file_no"))
+            encoded = semi_join(encoded, F.broadcast(firsts))
+            points = frames.store_points(corpus, collection, queue, encoded).points.rows
+            outcomes, is_news = _outcomes(part.rows, videos, points), "outcome != 'already_done'"
+            corpus.table(FILE_OUTCOMES).arrange().upsert(outcomes, replace_if=F.expr(is_news))
+            frames.stamp_videos(corpus, points, now)
 
     return each_batch(corpus, "media", media, merge)
 

@@ -6,8 +6,7 @@ import pytest
 
 from reelmill.functions.locations import MediaFolder
 from reelmill.jobs import frames, transcribe
-from reelmill.plans.keyframes import sample_files
-from reelmill.plans.storage import video_files
+from reelmill.plans import keyframes
 from reelmill.settings import Settings
 from reelmill.sources import handles, media
 from reelmill.sources.archive import Archive
@@ -108,9 +107,36 @@ def test_decoding_files_gives_the_same_key_frames_as_cutting_landed_pixels(spark
     for row, header in zip(rows, headers):
         Path(row["uri"]).write_bytes(struct.pack("dq", *header) + row["pixels"])
     files, settings = table(spark, MEDIA_FILES, rows), Settings(media=MediaFolder(str(tmp_path)))
-    decoded = media.decode_keyframes(video_files(files, settings.media), decode, 3.0)
-    shown = ["video_id", "fault", "indices", "pictures"]
-    assert values(decoded, *shown) == values(sample_files(files, settings), *shown)
+    queue = table(spark, VIDEOS, [{"video_id": str(n)} for n in range(len(rows))])
+    given = queue.select("video_id", "channel_id"), files, settings, frames.DEFAULT_ENCODER
+    shown = ["video_id", "fault", "id", "timestamp_sec", "vector"]
+    decoded = values(keyframes.encode_files(*given, decode), *shown)
+    assert decoded == values(keyframes.encode_landed(*given), *shown) and len(decoded) == 18
+
+
+def test_a_long_video_is_decoded_and_encoded_one_batch_at_a_time(spark, corpus, store, tmp_path):
+    def note(event: str) -> None:
+        with (tmp_path / "events").open("a") as log:
+            log.write(event)
+
+    def decode(content: bytes) -> media.Decoded:
+        def pictures():
+            for number in range(70):
+                if content == b"?" and number == 69:
+                    raise OSError("the stream breaks off")
+                note("d" * (content != b"?"))
+                yield np.full((2, 2, 3), len(content), np.uint8)
+
+        return media.Decoded(1 / 3, 70, pictures())
+
+    def encode(pictures: np.ndarray) -> np.ndarray:
+        note("E" * int(pictures.max() > 1))
+        return np.ones((len(pictures), 512))
+
+    files = media.list_files(spark, store.path)
+    points = frames.extract_frames(corpus, files, Settings(media=store), encode, decode)
+    assert (tmp_path / "events").read_text() == ("d" * 32 + "E") * 2 + "d" * 6 + "E"
+    assert values(points.rows, "video_id") == ["_good"] * 70
 
 
 def test_models_open_each_queued_file_once_and_no_other(spark, corpus, store, tmp_path):
