@@ -6,14 +6,16 @@ from reelmill.models.index import CellIndex
 from reelmill.session import in_parallel
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import COLLECTIONS
+from reelmill.sources.schemas import COLLECTIONS, CollectionSpec
 
 
 def update_indexes(corpus: Corpus, settings: Settings) -> None:
     """Build each collection's index, or write just the postings that have changed since."""
+
+    def synchronise(spec: CollectionSpec) -> int:
+        encoder = corpus.table(spec).encoder()
+        return CellIndex(corpus, spec, encoder).synchronise(corpus.table(spec, encoder).read())
+
     with corpus.run("update_indexes", settings.run_time) as counts:
-        steps = {
-            spec.name: partial(CellIndex(corpus, spec).synchronise, corpus.table(spec).read())
-            for spec in COLLECTIONS
-        }
+        steps = {spec.name: partial(synchronise, spec) for spec in COLLECTIONS}
         counts.update(zip(steps, in_parallel(corpus.spark, *steps.values())))

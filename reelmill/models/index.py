@@ -1,27 +1,20 @@
 """An inverted-file index: points are stored by cell, and a search reads only nearby cells."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.models.storage import load_matrix, save_matrix
-from reelmill.operators.batches import Columns, map_batches
-from reelmill.operators.cells import (
-    centre_cosines,
-    home_cells,
-    measure_probe_depth,
-    train_search_cells,
-)
+from reelmill.operators.batches import Columns, columns_of, map_batches
+from reelmill.operators.cells import Cells, centre_cosines, leading, learn_cells
 from reelmill.operators.rows import counted, semi_join, union
-from reelmill.operators.search import (
-    hit_schema,
-    in_request_blocks,
-    marked_pairs,
-    rank_hits,
-    top_rows,
-)
+from reelmill.operators.search import best_hits, rank_hits
+from reelmill.operators.tiles import NO_CROWD, compare_in_tiles
 from reelmill.operators.vectors import unit_vectors, usable_points
+from reelmill.session import checkpoint
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import CollectionSpec, TableSpec
 from reelmill.sources.table import Table
@@ -32,8 +25,10 @@ REBUILD_GROWTH = 4
 _POSTING = {"id": "string", "video_id": "string", "vector": "array<float>", "cell": "int"}
 _UNSEARCHABLE = -1
 
-# Searching fewer points than this would save no time worth a missed hit.
-_LEAST_SEARCHED = 256
+# How many of its closest cells a request searches at least.
+PROBES = 16
+# Up to so many cells are named to the scan, which then skips the files of all others.
+_NAMED_CELLS = 10_000
 # A cell is nearly as good as the best one within this share of the way down to the median cell.
 _NEARLY_BEST = 0.3
 
@@ -43,9 +38,16 @@ class CellIndex:
 
     Each build writes a new generation of both, postings last. So searches go on using the previous
     generation until the new one is complete.
+
+    Args:
+        encoder: The name of the encoder behind the points or requests. A build records it, and the
+            index then refuses any other.
     """
 
-    def __init__(self, corpus: Corpus, collection: CollectionSpec) -> None:
+    def __init__(
+        self, corpus: Corpus, collection: CollectionSpec, encoder: str | None = None
+    ) -> None:
+        self._encoder = encoder
         self._corpus = corpus
         self._collection = collection
 
@@ -56,35 +58,34 @@ class CellIndex:
             number += 1
         return number
 
-    def build(self, points: DataFrame, hits: int = 10, recall: float = 0.98) -> int:
-        """Learn cells, measure how many a search needs, index all points and count them.
-
-        Args:
-            recall: The share of its exact `hits` best points that a search should find.
-        """
-        points, size = points.select("id", "video_id", "vector"), self._collection.size
-        cells, examples = train_search_cells(points, size, points.count())
-        depth = measure_probe_depth(points, examples, cells.centres, hits, recall, owner="video_id")
-        generation = self.generation() + 1
-        described = {"points": cells.sizes, "depth": np.full(len(cells.sizes), depth)}
-        save_matrix(self._corpus, self._cells_name(generation), cells.centres, **described)
-        return self._postings(generation).upsert(_placed(points, cells.centres)).count
+    def build(self, points: DataFrame) -> int:
+        """Learn cells from all points, index those and count them."""
+        total, generation = points.count(), self.generation() + 1
+        cells = learn_cells(points, self._collection.size, total)
+        centres = np.vstack([cells.regions, cells.parts])
+        described = {
+            "is_part": np.arange(len(centres)) >= len(cells.regions),
+            "learnt_from": np.full(len(centres), total),
+        }
+        save_matrix(self._corpus, self._cells_name(generation), centres, **described)
+        return self._postings(generation).upsert(_placed(points, cells)).count
 
     def upsert(self, points: DataFrame) -> int:
         """Make new or changed points searchable and count them. Only their postings are written."""
-        postings, centres, _ = self._load()
-        return postings.upsert(_placed(points, centres)).count
+        postings, cells, _ = self._load()
+        return postings.upsert(_placed(points, cells)).count
 
     def synchronise(self, points: DataFrame) -> int:
         """Bring the index in line with the whole collection; return how many postings changed.
 
-        A missing or outgrown index is built. Otherwise ids and checksums are compared, and only
-        differences are written. A point that has gone becomes unsearchable.
+        An index is built if it is missing, outgrown or of another encoder. Otherwise ids and
+        checksums are compared, and only differences are written. A point that has gone becomes
+        unsearchable.
         """
         if not self.generation():
             return self.build(points)
-        postings, _, cells = self._load()
-        if points.count() > REBUILD_GROWTH * cells["points"].to_numpy().sum():
+        postings, _, learnt_from = self._load()
+        if postings.encoder() != self._encoder or points.count() > REBUILD_GROWTH * learnt_from:
             return self.build(points)
         checksum = F.when(F.col("vector").isNotNull(), F.xxhash64("video_id", "vector"))
         wanted = points.select("id", checksum.alias("wanted"))
@@ -94,70 +95,77 @@ class CellIndex:
         changed = semi_join(points.dropna(subset="vector"), stale.narrow("id"))
         return self.upsert(union([changed, stale.rows.where("gone")]))
 
-    def search(self, requests: DataFrame, count: int = 10) -> DataFrame:
-        """For each (request_id, vector), `count` close points with their true cosine."""
+    def search(self, requests: DataFrame, count: int = 10, probes: int = PROBES) -> DataFrame:
+        """For each (request_id, vector), `count` close points with their true cosine.
+
+        Requests are joined to the postings of their `probes` closest cells. More probes miss
+        fewer of the exact hits.
+        """
         size = self._collection.size
-        postings, centres, cells = self._load()
-        sizes, depth = cells["points"].to_numpy(), max(cells["depth"][0].as_py(), count)
-
-        def answer(block: pa.Table) -> DataFrame:
-            asked, wanted = usable_points(block, size)
-            request_ids = asked["request_id"].to_numpy()
-            searches = _cells_to_read(centre_cosines(wanted, centres), sizes, depth)
-
-            def work(batch: pa.RecordBatch) -> Columns:
-                payload, units = usable_points(batch, size)
-                visited = searches[:, payload["cell"].to_numpy()]
-                scores = np.full((len(units), len(wanted)), np.nan)
-                for request, rows in enumerate(visited):
-                    scores[rows, request] = np.vecdot(units[rows], wanted[request])
-                marked = top_rows(scores, payload["id"], count)
-                return marked_pairs(payload, request_ids, marked, score=scores)
-
-            needed = np.flatnonzero(searches.any(axis=0)).tolist()
-            nearby = postings.read().where(F.col("cell").isin(needed))
-            return map_batches(nearby, work, hit_schema(nearby.drop("cell")))
-
-        return rank_hits(in_request_blocks(requests, answer), count)
-
-    def _load(self) -> tuple[Table, np.ndarray, pa.Table]:
-        """The current postings, centres and table of cells."""
+        postings, cells, _ = self._load()
+        choose = partial(_cells_to_read, probes=max(probes, count))
+
+        def route(batch: pa.RecordBatch) -> Columns:
+            usable, units, _ = unit_vectors(batch["vector"], size)
+            return columns_of(batch.filter(usable)) | {"visits": cells.visits(units, choose)}
+
+        def compare(points: pa.Table, asking: pa.Table) -> Columns:
+            points, asking = (pa.concat_batches(side.to_batches()) for side in (points, asking))
+            return best_hits(usable_points(points, size), asking, count)
+
+        schema = "request_id bigint, vector array<float>, visits array<int>"
+        visitors = checkpoint(map_batches(requests, route, schema))
+        visited = counted(visitors.select(F.explode("visits").alias("cell")).distinct())
+        nearby = postings.read()
+        if visited.count <= _NAMED_CELLS:
+            nearby = nearby.where(F.col("cell").isin(visited.rows.toArrow()["cell"].to_pylist()))
+        hits = compare_in_tiles(
+            nearby.withColumns({"home": F.col("cell"), "crowd": F.lit(NO_CROWD)}),
+            visitors.withColumns({"id": F.col("request_id"), "crowd": F.lit(NO_CROWD)}),
+            compare,
+            "id string, video_id string, request_id bigint, score double",
+            ["id", "video_id", "request_id", "vector"],
+        )
+        return rank_hits(hits, count)
+
+    def _load(self) -> tuple[Table, Cells, int]:
+        """The current postings and cells, and the number of points that those were learnt from."""
         # A first build over no points leaves cells but no postings, and is searched all the same.
         generation = max(self.generation(), 1)
-        cells = load_matrix(self._corpus, self._cells_name(generation), self._collection.size)
-        return self._postings(generation), *cells
+        name, size = self._cells_name(generation), self._collection.size
+        centres, table = load_matrix(self._corpus, name, size)
+        is_part = table["is_part"].to_numpy()
+        cells = Cells(centres[~is_part], centres[is_part])
+        return self._postings(generation), cells, table["learnt_from"][0].as_py()
 
     def _postings(self, generation: int) -> Table:
         name = f"{self._collection.name}_postings_{generation}"
-        return self._corpus.table(TableSpec(name, ("id",), _POSTING, clustered_by=("cell",)))
+        spec = TableSpec(name, ("id",), _POSTING, clustered_by=("cell",))
+        return self._corpus.table(spec, self._encoder)
 
     def _cells_name(self, generation: int) -> str:
         return f"{self._collection.name}_cells_{generation}"
 
 
-def _placed(points: DataFrame, centres: np.ndarray) -> DataFrame:
+def _placed(points: DataFrame, cells: Cells) -> DataFrame:
     """Points as postings. An unusable vector gets one too, since it may replace a good one."""
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
-        usable, units, _ = unit_vectors(vectors, centres.shape[1])
-        cells = np.full(len(vectors), _UNSEARCHABLE, np.int32)
-        cells[usable] = home_cells(units, centres)
-        return pa.array(cells)
+        usable, units, _ = unit_vectors(vectors, cells.regions.shape[1])
+        homes = np.full(len(vectors), _UNSEARCHABLE, np.int32)
+        homes[usable] = cells.homes(units)
+        return pa.array(homes)
 
     return points.select("id", "video_id", "vector", cell_of("vector").alias("cell"))
 
 
-def _cells_to_read(scores: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
-    """From the cosines of requests with centres, a mask of the cells that each request searches.
+def _cells_to_read(units: np.ndarray, centres: np.ndarray, probes: int) -> np.ndarray:
+    """Mark the cells that each request searches.
 
-    The measured `depth` suits a request that resembles a stored point. A broad one is about equally
-    close to all cells of its theme, so cells that are nearly as good as the best are added.
+    `probes` suits a request that resembles a stored point. A broad one is about equally close to
+    all cells of its theme, so cells that are nearly as good as the best are added.
     """
-    ranked = np.argsort(-scores, axis=1)
-    points_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-    leading = np.zeros(ranked.shape, bool)
-    taken = (np.arange(len(sizes)) < depth) | (points_before < _LEAST_SEARCHED)
-    np.put_along_axis(leading, ranked, taken, axis=1)
-    best, median = np.take_along_axis(scores, ranked[:, [0, len(sizes) // 2]], axis=1).T
-    return leading | (scores >= (best - _NEARLY_BEST * (best - median))[:, None])
+    scores = centre_cosines(units, centres)
+    best, median = scores.max(axis=1, keepdims=True), np.median(scores, axis=1, keepdims=True)
+    return leading(scores, probes) | (scores >= best - _NEARLY_BEST * (best - median))

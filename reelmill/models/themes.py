@@ -1,5 +1,7 @@
 """Visual themes: clusters of key frames."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,34 +15,34 @@ from reelmill.operators.batches import (
     schema_of,
     to_lists,
 )
-from reelmill.operators.cells import home_cells, learn_cells, sample_points, training_sample
+from reelmill.operators.cells import closest_centres, learn_clusters
 from reelmill.operators.vectors import payload_columns, usable_points
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES
 
 THEME_CENTRES = "theme_centres"
-WARM_UP_FRAMES_PER_THEME = 2000
 
-_MAX_PASSES = 50
 # If frames could gain only this much cosine on average, at most 4% of them can gain 0.02.
 _SETTLED = 0.0008
 
 
-def train_themes(corpus: Corpus, frames: DataFrame, count: int = 16) -> None:
+def train_themes(corpus: Corpus, frames: DataFrame, count: int = 16, max_passes: int = 50) -> bool:
     """Cluster all key frames; write each theme's `centre` and the `vector` that assigns to it.
 
-    In a large collection the centres first settle on a sample, so that few full passes remain.
+    Returns whether the themes `settled` within `max_passes`, which is written and logged too.
     """
-    vectors = frames.select("vector")
-    total = vectors.count()
-    sample, drawn = training_sample(vectors, total, WARM_UP_FRAMES_PER_THEME * count)
-    seeds = sample_points(sample, FRAMES.size, drawn, count).units
-    if drawn < total:
-        seeds = learn_cells(sample, seeds, count, _MAX_PASSES, _SETTLED).means
-    themes = learn_cells(vectors, seeds, count, _MAX_PASSES, _SETTLED)
+    themes = learn_clusters(frames, FRAMES.size, count, max_passes, _SETTLED)
+    if not themes.settled:
+        logging.getLogger(__name__).warning("the themes still moved after %d passes", max_passes)
     save_matrix(
-        corpus, THEME_CENTRES, themes.centres, centre=to_lists(themes.means), frames=themes.sizes
+        corpus,
+        THEME_CENTRES,
+        themes.centres,
+        centre=to_lists(themes.means),
+        frames=themes.sizes,
+        settled=np.full(len(themes.sizes), themes.settled),
     )
+    return themes.settled
 
 
 def assign_themes(corpus: Corpus, frames: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def assign_themes(corpus: Corpus, frames: DataFrame) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> Columns:
         payload, units = usable_points(batch, FRAMES.size)
-        themes = home_cells(units, assigners)
+        themes = closest_centres(units, assigners)
         similarity = np.vecdot(units, centres[themes])
         return columns_of(payload) | {"theme": themes, "similarity": similarity}
 

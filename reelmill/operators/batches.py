@@ -42,6 +42,18 @@ def cut_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
             yield batch.slice(start, rows)
 
 
+def join_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `rows`, except the last, and under twice as many."""
+    held = []
+    for batch in cut_batches(batches, rows):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -132,7 +144,14 @@ def fold_partials(
 def sum_matrices(
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """The sum of `summarise`, a matrix of fixed `shape`, over all batches.
+    """The sum of `summarise`, a matrix of fixed `shape`, over all batches."""
+    return accumulate(rows, lambda batch, total: np.add(total, summarise(batch), out=total), shape)
+
+
+def accumulate(
+    rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], object], shape: tuple[int, int]
+) -> np.ndarray:
+    """A matrix of fixed `shape` after `add` has added every batch to it in place.
 
     Tasks add up their batches, and the cluster adds up the tasks row by row in several lanes.
     """
@@ -140,7 +159,9 @@ def sum_matrices(
     lanes = max(1, _SUM_SLOTS // height)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = sum(map(summarise, batches), np.zeros(shape))
+        total = np.zeros(shape)
+        for batch in batches:
+            add(batch, total)
         used = np.flatnonzero(total.any(axis=1))
         lane = TaskContext.get().partitionId() % lanes
         yield {"key": used * lanes + lane, "partial": pack(total[used])}

@@ -1,45 +1,85 @@
-"""Dividing a vector space into cells by spherical k-means, and tuning how many to search.
+"""Dividing a vector space into cells by spherical k-means over all points.
 
-Each pass is one scan in which tasks add up their vectors per cell. Nothing is cached, and what is
-collected or sent to the tasks grows with the number of cells, which is bounded, not with the data.
+Each pass is one scan in which tasks add up their vectors per cluster. Nothing is cached, and what
+is collected or sent to the tasks grows with the number of centres, which is bounded.
 """
 
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from reelmill.operators.batches import Columns, columns_of, fold_rows, map_batches, sum_matrices
-from reelmill.operators.search import equal_texts, marked_pairs, rank_hits, top_rows
-from reelmill.operators.vectors import Usable, unit_vectors, usable_points
-from reelmill.session import checkpoint
-
-# Centres are sent to every task; this many of 512 numbers take 64 MB.
-MAX_CELLS = 32768
-
-_SEED = 20240108
-_TRAINING_PER_CELL = 32
-_LEAST_TRAINING = 4096
-_TRAINING_PASSES = 3
-_TRIAL_QUERIES = 256
-_SPREAD_SEEDS = 256
+from pyspark.sql import functions as F
+
+from reelmill.operators.batches import (
+    Columns,
+    accumulate,
+    fold_rows,
+    from_lists,
+    map_batches,
+    map_partitions,
+    to_lists,
+)
+from reelmill.operators.vectors import unit_vectors, usable_points
+
+# The most centres on one level. They are sent to every task; this many of 512 numbers take 64 MB.
+LEVEL_CENTRES = 32768
+
+_SEEDING_ROUNDS = 3
+_SEARCH_PASSES = 3
 _SCORES_AT_ONCE = 1 << 23
 
+# Given some vectors and all centres, marks the centres that each vector is to go to.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
-class Cells:
-    """A division of the space.
+class Clusters:
+    """The outcome of k-means.
 
     Attributes:
-        centres: A vector belongs to the cell whose centre is closest.
-        means: The direction of the mean of each cell's members.
-        sizes: The number of members; 0 only for the single cell of an empty collection.
+        centres: A vector belongs to the cluster whose centre is closest.
+        means: The direction of the mean of each cluster's members.
+        sizes: The number of members; 0 only for the single cluster of an empty collection.
+        settled: Whether the passes ended because they gained too little, not because of their limit.
     """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
+    settled: bool = True
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Cells on two levels, so that a billion of them need only two bounded sets of centres.
+
+    A vector lies in the closest of the `regions`. What remains of it across that centre decides
+    its part of the region, by the closest of the `parts`, which all regions share.
+    """
+
+    regions: np.ndarray
+    parts: np.ndarray
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        regions = closest_centres(units, self.regions)
+        parts = closest_centres(_remainders(units, self.regions[regions]), self.parts)
+        return regions * len(self.parts) + parts
+
+    def visits(self, units: np.ndarray, choose: Choice) -> pa.Array:
+        """For each vector, the array of the cells that `choose` leads to on both levels."""
+        rows, regions = _chosen(units, self.regions, choose)
+        owners, cells = [], []
+        for some in np.array_split(np.arange(len(rows)), 1 + len(rows) // max(len(units), 1)):
+            remainders = _remainders(units[rows[some]], self.regions[regions[some]])
+            pairs, parts = _chosen(remainders, self.parts, choose)
+            owners.append(rows[some][pairs])
+            cells.append(regions[some][pairs] * len(self.parts) + parts)
+        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(units) + 1))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
 
 def centre_cosines(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -53,146 +93,124 @@ def centre_cosines(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return left @ right.T / np.float32(2**23)
 
 
-def row_blocks(units: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+def closest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre closest to each vector."""
+    homes = [centre_cosines(step, centres).argmax(axis=1) for step in _row_blocks(units, centres)]
+    return np.concatenate(homes).astype(np.int32)
+
+
+def leading(scores: np.ndarray, count: int) -> np.ndarray:
+    """Mark each row's `count` highest scores, and any that tie with them."""
+    count = min(count, scores.shape[1])
+    return scores >= np.partition(scores, -count, axis=1)[:, [-count]]
+
+
+def _row_blocks(units: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
     """Split vectors so that their closeness to all centres stays small in memory."""
     return np.array_split(units, 1 + len(units) * len(centres) // _SCORES_AT_ONCE)
 
 
-def home_cells(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The cell of each vector."""
-    homes = [centre_cosines(step, centres).argmax(axis=1) for step in row_blocks(units, centres)]
-    return np.concatenate(homes).astype(np.int32)
+def _chosen(units: np.ndarray, centres: np.ndarray, choose: Choice) -> np.ndarray:
+    """The rows and the centres of the pairs that `choose` marks."""
+    pairs, first = [], 0
+    for block in _row_blocks(units, centres):
+        pairs.append(np.argwhere(choose(block, centres)) + [first, 0])
+        first += len(block)
+    return np.concatenate(pairs).T
 
 
-def closest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The `count` closest cells of each vector, its own first."""
-    cosines = (centre_cosines(block, centres) for block in row_blocks(units, centres))
-    ranked = (np.argsort(-scores, axis=1, kind="stable") for scores in cosines)
-    return np.concatenate([cells[:, :count].astype(np.int32) for cells in ranked])
+def _remainders(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return units - np.vecdot(units, centres)[:, None] * centres
 
 
-def sample_points(points: DataFrame, size: int, total: int, cells: int) -> Usable:
-    """A bounded random draw from `total` points, to seed `cells` centres and to try searches on.
+def _draw_seeds(vectors: DataFrame, size: int, count: int) -> np.ndarray:
+    """Draw distinct points, in rounds that favour those far from the earlier seeds.
 
-    If too few of the drawn vectors are usable, a larger share is drawn.
+    This is the seeding of Bahmani et al., "Scalable K-Means++" (2012).
     """
-    wanted = max(4 * _TRIAL_QUERIES, 2 * cells)
-    share = min(1.0, wanted / max(total, 1))
-
-    def only_usable(batch: pa.RecordBatch) -> Columns:
-        return columns_of(batch.filter(unit_vectors(batch["vector"], size).usable))
-
-    while True:
-        drawn = map_batches(points.sample(share, _SEED), only_usable, points.schema.toDDL())
-        table = drawn.limit(2 * wanted).toArrow()
-        if 2 * table.num_rows >= wanted or share == 1.0:
-            shuffled = table.take(np.random.default_rng(_SEED).permutation(table.num_rows))
-            return usable_points(shuffled, size)
-        share = min(1.0, 4 * share)
-
-
-def _spread_seeds(examples: np.ndarray, count: int) -> np.ndarray:
-    """Pick seeds far from each other (k-means++), then fill up at random where points are dense."""
-    distinct = np.array(list({example.tobytes(): example for example in examples}.values()))
-    if len(distinct) <= count:
-        return distinct
-    random = np.random.default_rng(_SEED)
-    chosen, gap = [0], np.full(len(distinct), 2.0)
-    while len(chosen) < min(count, _SPREAD_SEEDS):
-        gap = np.minimum(gap, np.maximum(1 - distinct @ distinct[chosen[-1]], 1e-12))
-        gap[chosen] = 0
-        chosen.append(random.choice(len(distinct), p=gap / gap.sum()))
-    others = np.delete(np.arange(len(distinct)), chosen)
-    return distinct[np.concatenate([chosen, others])[:count].astype(int)]
-
-
-def learn_cells(
-    points: DataFrame, examples: np.ndarray, count: int, max_passes: int, tolerance: float = 0.0
-) -> Cells:
-    """Run k-means over all usable points, starting from seeds among `examples`.
-
-    It stops early once moving every point to its closest mean would raise the average cosine by
-    no more than `tolerance`. Fewer than `count` cells result if the points cannot fill them.
+    uniform = (F.shiftrightunsigned(F.xxhash64("vector"), 12) + 0.5) / 2.0**52
+    tickets = vectors.select("vector", (-F.log(uniform)).alias("ticket"))
+    seeds = np.empty((0, size))
+    for share in np.array_split(range(count), min(count, _SEEDING_ROUNDS)):
+        seeds = np.vstack([seeds, _draw_far_from(tickets, seeds, len(share))])
+    return seeds
+
+
+def _draw_far_from(tickets: DataFrame, seeds: np.ndarray, count: int) -> np.ndarray:
+    """The points with the lowest exponential ticket per distance: a draw weighted by distance."""
+    size = seeds.shape[1]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        keys, winners = np.empty(0), np.empty((0, size))
+        for batch in batches:
+            payload, units = usable_points(batch, size)
+            gaps = np.ones(len(units))
+            if len(seeds):
+                gaps -= np.vecdot(units, seeds[closest_centres(units, seeds)])
+            new = gaps > 1e-9
+            entries = np.append(keys, payload["ticket"].to_numpy()[new] / gaps[new])
+            keys, places = (found[:count] for found in np.unique(entries, return_index=True))
+            winners = np.vstack([winners, units[new]])[places]
+        yield {"key": keys, "unit": to_lists(winners)}
+
+    drawn = map_partitions(tickets, work, "key double, unit array<double>").dropDuplicates(["key"])
+    return from_lists(drawn.orderBy("key").limit(count).toArrow()["unit"], size)
+
+
+def learn_clusters(
+    points: DataFrame, size: int, count: int, max_passes: int, tolerance: float = 0.0
+) -> Clusters:
+    """Run k-means over all usable points.
+
+    It has settled once moving every point to its closest mean would raise the average cosine by
+    no more than `tolerance`. Fewer than `count` clusters result if the points cannot fill them.
     """
-    size = examples.shape[1]
-    if not len(examples):
-        return Cells(np.zeros((1, size), np.float32), np.zeros((1, size)), np.zeros(1, int))
     vectors = points.select("vector")
-    centres, cells, fit = _spread_seeds(examples, count), None, -np.inf
+    centres, fit = _draw_seeds(vectors, size, count), -np.inf
+    found = np.zeros((1, size), np.float32), np.zeros((1, size)), np.zeros(1, int)
+    if not len(centres):
+        return Clusters(*found)
     for _ in range(max_passes):
-        totals = _cell_totals(vectors, centres.astype(np.float32))
+        totals = _cluster_totals(vectors, centres.astype(np.float32))
         sums, sizes = totals[:, :size], totals[:, size]
         if np.vdot(sums, centres) - fit <= tolerance * sizes.sum():
-            break
+            return Clusters(*found)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         means = np.divide(sums, norms, out=centres.copy(), where=norms > 0)
         filled = sizes > 0
-        cells = Cells(centres[filled].astype(np.float32), means[filled], sizes[filled].astype(int))
-        centres, fit = cells.means, norms.sum()
-    return cells
+        found = centres[filled].astype(np.float32), means[filled], sizes[filled].astype(int)
+        centres, fit = means[filled], norms.sum()
+    return Clusters(*found, settled=False)
 
 
-def _cell_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Per cell, the sum of its unit vectors followed by their number."""
+def _cluster_totals(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per cluster, the sum of its unit vectors followed by their number."""
     count, size = centres.shape
 
-    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+    def add(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         units = unit_vectors(batch["vector"], size).units
-        homes = home_cells(units, centres)
-        cells, sums = fold_rows(pa.array(homes), units, np.add)
-        totals = np.zeros((count, size + 1))
-        totals[cells.to_numpy(), :size] = sums
-        totals[:, size] = np.bincount(homes, minlength=count)
-        return totals
-
-    return sum_matrices(vectors, summarise, (count, size + 1))
-
+        homes = closest_centres(units, centres)
+        clusters, sums = fold_rows(pa.array(homes), units, np.add)
+        totals[clusters.to_numpy(), :size] += sums
+        totals[:, size] += np.bincount(homes, minlength=count)
 
-def training_sample(points: DataFrame, total: int, wanted: int) -> tuple[DataFrame, int]:
-    """About `wanted` of `total` points to place centres with, and about how many they are."""
-    if total <= wanted:
-        return points, total
-    return checkpoint(points.sample(wanted / total, _SEED + 1).hint("rebalance")), wanted
+    return accumulate(vectors, add, (count, size + 1))
 
 
-def train_search_cells(points: DataFrame, size: int, total: int) -> tuple[Cells, Usable]:
-    """Divide the space of `total` points for searching, and return some examples of them.
+def learn_cells(points: DataFrame, size: int, total: int) -> Cells:
+    """Divide the space of `total` points for searching.
 
-    The square root of the number of points balances finding cells against searching them. Centres
-    only steer a search, so a few dozen points each suffice to place them; `sizes` are estimates.
+    The square root of their number balances finding cells against searching them.
     """
-    count = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
-    wanted = max(_TRAINING_PER_CELL * count, _LEAST_TRAINING)
-    training, drawn = training_sample(points, total, wanted)
-    examples = sample_points(training, size, drawn, count)
-    cells = learn_cells(training, examples.units, count, _TRAINING_PASSES)
-    return replace(cells, sizes=cells.sizes * total // max(drawn, 1)), examples
+    wanted = max(1, math.isqrt(total))
+    parts = math.ceil(wanted / LEVEL_CENTRES)
+    regions = learn_clusters(points, size, wanted // parts, _SEARCH_PASSES).centres
+    if parts == 1:
+        return Cells(regions, np.zeros((1, size), np.float32))
 
+    def remainders(batch: pa.RecordBatch) -> Columns:
+        units = unit_vectors(batch["vector"], size).units
+        return {"vector": to_lists(_remainders(units, regions[closest_centres(units, regions)]))}
 
-def measure_probe_depth(
-    points: DataFrame, examples: Usable, centres: np.ndarray, count: int, recall: float, owner: str
-) -> int:
-    """How many of its closest cells a query must search to find `recall` of its `count` best.
-
-    This is measured, not assumed: some examples are searched exactly, ignoring points of their
-    own `owner`, and each true neighbour shows how far down the list of cells it was hiding.
-    """
-    queries = examples.units[:_TRIAL_QUERIES].astype(np.float32)
-    owners = examples.payload[owner][:_TRIAL_QUERIES].combine_chunks()
-
-    def work(batch: pa.RecordBatch) -> Columns:
-        payload, units = usable_points(batch, centres.shape[1])
-        scores = units.astype(np.float32) @ queries.T
-        scores[equal_texts(payload[owner], owners)] = np.nan
-        placed = payload.append_column("cell", pa.array(home_cells(units, centres)))
-        marked = top_rows(scores, payload["id"], count)
-        return marked_pairs(placed, np.arange(len(queries)), marked, score=scores)
-
-    hits = map_batches(points, work, "id string, cell int, request_id bigint, score float")
-    truth = rank_hits(hits, count).select("request_id", "cell").toArrow()
-    if not truth.num_rows:
-        return len(centres)
-    depth_of_cell = np.argsort(closest_cells(queries, centres, len(centres)), axis=1) + 1
-    depths = depth_of_cell[truth["request_id"].to_numpy(), truth["cell"].to_numpy()]
-    # No cell is empty, so one more cell than hits always holds enough other points.
-    return min(len(centres), max(count + 1, int(np.quantile(depths, recall, method="higher"))))
+    across = map_batches(points.select("vector"), remainders, "vector array<double>")
+    return Cells(regions, learn_clusters(across, size, parts, _SEARCH_PASSES).centres)

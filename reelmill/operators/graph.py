@@ -10,9 +10,6 @@ from reelmill.operators.batches import Columns, map_batches
 from reelmill.operators.rows import Counted, counted, look_up
 from reelmill.session import checkpoint
 
-# A graph of up to this many links is a few megabytes: less than one shuffle partition.
-BROADCAST_LINKS = 100_000
-
 # PageRank steps per Spark job. Twelve is a multiple of the lengths of all short cycles but five.
 _STEPS_PER_PASS = 12
 
@@ -121,10 +118,7 @@ def page_rank(
 
 def _spread_weights(flows: Counted, state: DataFrame) -> DataFrame:
     """One step: every node sends its `weight` along its links and keeps its weight `before`."""
-    if flows.count <= BROADCAST_LINKS:
-        sent = state.coalesce(1).join(F.broadcast(flows.rows), "node")
-    else:
-        sent = look_up(flows.rows, state, ["node"], "inner")
+    sent = look_up(flows.narrow("*"), state, ["node"], "inner")
     return sent.groupBy(F.expr("target as node")).agg(
         F.expr("1 + sum(weight * share) as weight"),
         F.expr("max(before) filter (where node = target) as before"),

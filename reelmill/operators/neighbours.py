@@ -14,23 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, map_batches, pack, to_lists, unpack
-from reelmill.operators.cells import (
-    centre_cosines,
-    closest_cells,
-    measure_probe_depth,
-    row_blocks,
-    train_search_cells,
-)
+from reelmill.operators.batches import Columns, map_batches, pack, unpack
+from reelmill.operators.cells import Choice, centre_cosines, leading, learn_cells
 from reelmill.operators.graph import connected_components, star_edges
-from reelmill.operators.rows import counted, look_up, top_per_key, union
+from reelmill.operators.rows import Counted, counted, look_up, top_per_key, union
 from reelmill.operators.tiles import NO_CROWD, compare_in_tiles
-from reelmill.operators.vectors import Usable, usable_points
+from reelmill.operators.vectors import usable_points
 from reelmill.session import checkpoint
 
-# A crowd is a group of look-alikes with at least this many members among so many examples.
+# How many of its closest cells an item searches for its nearest neighbours.
+PROBES = 16
+
+# A crowd shows as at least so many items on the same sides of so many random planes.
 _CROWD_MEMBERS = 8
-_CROWD_EXAMPLES = 2048
+_CROWD_PLANES = 20
+# The largest so many crowds get an anchor. Members of others are compared like any items.
+_CROWD_ANCHORS = 4096
+
 # How near a border must be for a row to cross it, as a share of the greatest distance in a pair:
 # for the row's few closest cells, and for all others.
 _CLOSEST_CELLS = 4
@@ -38,21 +38,20 @@ _FULL_REACH = 0.5
 _SHORT_REACH = 0.15
 
 
-def nearest_neighbours(items: DataFrame, size: int, count: int, recall: float = 0.97) -> DataFrame:
+def nearest_neighbours(items: DataFrame, size: int, count: int, probes: int = PROBES) -> DataFrame:
     """For each item, `count` others as (id, neighbour, score, rank), scored by true cosine.
 
-    About the share `recall` of them are among the item's exact `count` best.
+    They are the best in the item's `probes` closest cells. More probes miss fewer exact neighbours.
     """
-    items, centres, examples = _divide_space(items, size)
-    depth = measure_probe_depth(items, examples, centres, count, recall, owner="id")
+    # No cell is empty, so one more cell than neighbours always holds enough other items.
+    depth = max(probes, count + 1)
 
-    def route(units: np.ndarray) -> Columns:
-        closest = closest_cells(units, centres, depth)
-        return {"home": closest[:, 0], "visits": to_lists(closest)}
+    def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return leading(centre_cosines(units, centres), depth)
 
     # One more than wanted, because a visitor at home finds itself.
     compare = partial(_best_in_tile, size=size, count=count + 1)
-    placed = _place(items, size, route)
+    placed = _place(_kept(items), size, closest)
     # Ties go to the lowest id, so further copies of a vector can be nobody's neighbour.
     members = top_per_key(placed, ["fingerprint"], ["id"], count + 1)
     found = compare_in_tiles(members, placed, compare, "id string, neighbour string, score double")
@@ -65,7 +64,6 @@ def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
 
     Each pair is reported by exactly one tile, so however many there are, none is shuffled.
     """
-    items, centres, _ = _divide_space(items, size)
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
         member, visitor, scores = _close_in_tile(members, visitors, size, least)
@@ -76,7 +74,7 @@ def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
         a, b = ids.take(member[kept]), ids.take(members.num_rows + visitor[kept])
         return {"a": a, "b": b, "score": scores[kept]}
 
-    placed = _place(items, size, lambda units: _across_near_borders(units, centres, least))
+    placed = _place(_kept(items), size, partial(_across_near_borders, least=least))
     schema, needed = "a string, b string, score double", ["id", "unit", "home", "visits"]
     return compare_in_tiles(placed, placed, compare, schema, needed).select(
         F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "score"
@@ -89,20 +87,19 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     Pairs are never listed. Exact copies are tied to their first, a tile reports one edge per item
     at most, and items close to the same anchor of a crowd are not compared with each other.
     """
-    items, centres, examples = _divide_space(items, size)
-    anchors = _crowd_anchors(examples.units, least)
+    kept = _kept(items)
+    anchors = _crowd_anchors(kept.rows, size, least)
 
-    def route(units: np.ndarray) -> Columns:
+    def crowd_of(units: np.ndarray) -> np.ndarray:
         crowds = np.full(len(units), NO_CROWD)
-        rows, near = np.nonzero(units @ anchors.T >= least)
-        np.maximum.at(crowds, rows, near)
-        return _across_near_borders(units, centres, least) | {"crowd": crowds}
+        np.maximum.at(crowds, *np.nonzero(units @ anchors.T >= least))
+        return crowds
 
     def compare(members: pa.Table, visitors: pa.Table) -> Columns:
         member, visitor, _ = _close_in_tile(members, visitors, size, least)
         return star_edges(_ids(members, visitors), member, members.num_rows + visitor)
 
-    placed = _place(items, size, route)
+    placed = _place(kept, size, partial(_across_near_borders, least=least), crowd_of)
     distinct = checkpoint(top_per_key(placed, ["fingerprint"], ["id"], 1))
     found = compare_in_tiles(distinct, distinct, compare, "node string, parent string")
     groups = connected_components(union([found, _known_edges(placed)]))
@@ -110,11 +107,8 @@ def close_groups(items: DataFrame, size: int, least: float) -> DataFrame:
     return grouped.select("id", F.coalesce("parent", "id").alias("group"))
 
 
-def _divide_space(items: DataFrame, size: int) -> tuple[DataFrame, np.ndarray, Usable]:
-    """The items, checkpointed, the centres of their cells, and a bounded sample of them."""
-    kept = counted(items.select("id", "vector"))
-    cells, examples = train_search_cells(kept.rows, size, kept.count)
-    return kept.rows, cells.centres, examples
+def _kept(items: DataFrame) -> Counted:
+    return counted(items.select("id", "vector"))
 
 
 def _known_edges(placed: DataFrame) -> DataFrame:
@@ -125,51 +119,61 @@ def _known_edges(placed: DataFrame) -> DataFrame:
     return look_up(kin, firsts, ["kin"]).where(F.col("node") != F.col("parent")).drop("kin")
 
 
-def _crowd_anchors(examples: np.ndarray, least: float) -> np.ndarray:
-    """Examples that many others are close to. No anchor is close to another."""
-    tried = examples[:_CROWD_EXAMPLES]
-    close = tried @ tried.T >= least - 1e-6
+def _crowd_anchors(items: DataFrame, size: int, least: float) -> np.ndarray:
+    """Items that many others are close to, the largest crowd's last. None is close to another."""
+    planes = np.random.default_rng(0).normal(size=(size, _CROWD_PLANES))
+
+    def sides(batch: pa.RecordBatch) -> Columns:
+        payload, units = usable_points(batch, size)
+        return {"id": payload["id"], "sides": (units @ planes > 0) @ 2 ** np.arange(_CROWD_PLANES)}
+
+    per_side = map_batches(items, sides, "id string, sides bigint").groupBy("sides")
+    firsts = per_side.agg(F.min("id").alias("id"), F.count("*").alias("company"))
+    crowded = firsts.where(F.col("company") >= _CROWD_MEMBERS).orderBy(F.desc("company"), "id")
+    found = items.join(F.broadcast(crowded.limit(_CROWD_ANCHORS)), "id").toArrow()
+    tried = usable_points(found.sort_by([("company", "descending"), ("id", "ascending")]), size).units
     anchors = []
-    while len(tried) and (company := close.sum(axis=1)).max() >= _CROWD_MEMBERS:
-        anchors.append(company.argmax())
-        taken = close[anchors[-1]].copy()
-        close[taken], close[:, taken] = False, False
-    return tried[anchors]
+    for place, unit in enumerate(tried):
+        if not (tried[anchors] @ unit >= least).any():
+            anchors.append(place)
+    return tried[anchors[::-1]]
 
 
-def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -> Columns:
-    """Each vector's home cell, and the cells whose border with it is within reach.
+def _across_near_borders(units: np.ndarray, centres: np.ndarray, least: float) -> np.ndarray:
+    """Mark each vector's home cell, and the cells whose border with it is within reach.
 
     Of a pair split by a border, one side is within half their distance of it. That full reach is
     used for the closest cells. Towards the many others, a pair is missed only if a large part of
     its whole distance runs along that one direction out of hundreds.
     """
-    distance, closest = np.sqrt(2 - 2 * least), min(_CLOSEST_CELLS, len(centres))
-    homes, visits = [], []
-    for step in row_blocks(units, centres):
-        scores = centre_cosines(step, centres)
-        home = scores.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        leading = scores >= np.partition(scores, -closest, axis=1)[:, [-closest]]
-        reach = distance * np.where(leading, _FULL_REACH, _SHORT_REACH)
-        near = scores.max(axis=1, keepdims=True) - scores <= reach * apart
-        offsets = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
-        homes.append(home)
-        visits.append(pa.ListArray.from_arrays(offsets, np.nonzero(near)[1].astype(np.int32)))
-    return {"home": np.concatenate(homes), "visits": pa.concat_arrays(visits)}
-
-
-def _place(items: DataFrame, size: int, route: Callable[[np.ndarray], Columns]) -> DataFrame:
+    scores = centre_cosines(units, centres)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[scores.argmax(axis=1)] @ centres.T, 0))
+    share = np.where(leading(scores, _CLOSEST_CELLS), _FULL_REACH, _SHORT_REACH)
+    return scores.max(axis=1, keepdims=True) - scores <= share * np.sqrt(2 - 2 * least) * apart
+
+
+def _place(
+    items: Counted,
+    size: int,
+    choose: Choice,
+    crowd_of: Callable[[np.ndarray], np.ndarray] = lambda units: np.full(len(units), NO_CROWD),
+) -> DataFrame:
     """Usable items ready for `compare_in_tiles`, with a `fingerprint` that exact copies share."""
+    cells = learn_cells(items.rows, size, items.count)
 
     def work(batch: pa.RecordBatch) -> Columns:
         payload, units = usable_points(batch, size)
-        alone = np.full(len(units), NO_CROWD)
-        packed = {"id": payload["id"], "unit": pack(units.astype(np.float32)), "crowd": alone}
-        return packed | route(units)
+        return {
+            "id": payload["id"],
+            "unit": pack(units.astype(np.float32)),
+            "home": cells.homes(units),
+            "visits": cells.visits(units, choose),
+            "crowd": crowd_of(units),
+        }
 
     schema = "id string, unit binary, home int, visits array<int>, crowd int"
-    return checkpoint(map_batches(items, work, schema).withColumn("fingerprint", F.sha1("unit")))
+    placed = map_batches(items.rows, work, schema)
+    return checkpoint(placed.withColumn("fingerprint", F.sha1("unit")))
 
 
 def _units(tile: pa.Table, size: int) -> np.ndarray:

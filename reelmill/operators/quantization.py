@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.batches import (
     Columns,
     columns_of,
+    join_batches,
     map_batches,
     map_partitions,
     pack,
@@ -19,7 +20,13 @@ from reelmill.operators.batches import (
 )
 from reelmill.operators.ordered import with_running_total
 from reelmill.operators.rows import look_up, top_per_key
-from reelmill.operators.search import in_request_blocks, marked_pairs, request_units
+from reelmill.operators.search import (
+    POINT_BLOCK,
+    SharedRequests,
+    cut_scores,
+    marked_pairs,
+    request_units,
+)
 from reelmill.operators.vectors import payload_columns, unit_vectors, usable_points
 from reelmill.session import checkpoint
 
@@ -97,24 +104,21 @@ def shortlist(quantized: DataFrame, requests: DataFrame, size: int, count: int)
     There is no fixed number of candidates. Every rough score has a margin that follows from the
     point's coding error, and a point stays unless `count` others beat it despite both margins.
     """
-
-    def answer(block: pa.Table) -> DataFrame:
-        wanted = request_units(block, size).astype(np.float32)
-        request_ids = block["request_id"].to_numpy()
-
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            best_floors = np.full((count, len(wanted)), -np.inf)
-            for batch in batches:
-                floor, ceiling = _score_range(batch, wanted)
-                best_floors = np.partition(np.vstack([best_floors, floor]), -count, axis=0)[-count:]
-                ids, marked = batch.select(["id"]), ceiling >= best_floors[0]
+    shared = SharedRequests.write(requests)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        bars = {}
+        for batch in join_batches(batches, POINT_BLOCK):
+            for number, block in enumerate(shared.blocks()):
+                floor, ceiling = _score_range(batch, request_units(block, size).astype(np.float32))
+                bars[number] = np.maximum(bars.get(number, -np.inf), cut_scores(floor, count))
+                ids, request_ids = batch.select(["id"]), block["request_id"].to_numpy()
+                marked = ceiling >= bars[number]
                 yield marked_pairs(ids, request_ids, marked, floor=floor, ceiling=ceiling)
 
-        codes = quantized.select("id", "codes", "lo", "hi", "error")
-        schema = "id string, request_id bigint, floor double, ceiling double"
-        return map_partitions(codes, work, schema)
-
-    candidates = checkpoint(in_request_blocks(requests, answer))
+    codes = quantized.select("id", "codes", "lo", "hi", "error")
+    schema = "id string, request_id bigint, floor double, ceiling double"
+    candidates = checkpoint(map_partitions(codes, work, schema))
     leaders = top_per_key(candidates, ["request_id"], [F.desc("floor")], count)
     bars = leaders.groupBy("request_id").agg(F.min("floor").alias("bar"))
     contenders = look_up(candidates, bars, ["request_id"]).where(F.col("ceiling") >= F.col("bar"))

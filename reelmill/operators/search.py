@@ -1,67 +1,108 @@
-"""Exact cosine search. Requests travel to the points, so a collection is never shuffled."""
+"""Exact cosine search in one scan, for any number of requests.
 
-from collections.abc import Callable
+The requests are written once to the shared folder. Each task reads them from there in blocks, and
+passes all blocks over the points that it holds. So a collection is read once and never shuffled,
+and no request is collected.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of
-from reelmill.operators.rows import top_per_key, union
-from reelmill.operators.vectors import dot_products, payload_columns, unit_vectors, usable_points
-from reelmill.session import checkpoint
+from reelmill.operators.batches import Columns, columns_of, join_batches, map_partitions, schema_of
+from reelmill.operators.rows import top_per_key
+from reelmill.operators.vectors import Usable, payload_columns, unit_vectors, usable_points
+from reelmill.session import scratch_folder
 
-# The most requests that are sent to the tasks at once: 4 MB of vectors.
+# A task compares so many requests with so many points at a time: 16 to 32 MB of scores.
 REQUEST_BLOCK = 1024
+POINT_BLOCK = 2048
 
-# Marks in a points-by-requests matrix of scores which pairs to keep.
-Choice = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+# More than the last bits in which matrix products of the same two unit vectors can differ.
+ROUNDING = 1e-12
 
 
-def in_request_blocks(
-    requests: DataFrame,
-    answer: Callable[[pa.Table], DataFrame],
-    merge: Callable[[DataFrame], DataFrame] = lambda answers: answers,
-) -> DataFrame:
-    """Answer any number of requests in blocks of bounded size, by rising `request_id`.
+@dataclass(frozen=True)
+class SharedRequests:
+    """Requests as Parquet `files` in the shared folder, which PyArrow must be able to open."""
 
-    With several blocks, each answer is stored before the next block is fetched, and `merge` is
-    applied to them all.
-    """
+    files: tuple[str, ...]
+    count: int
 
-    def first_block(rows: DataFrame) -> pa.Table:
-        return rows.orderBy("request_id").limit(REQUEST_BLOCK).toArrow()
+    @classmethod
+    def write(cls, requests: DataFrame) -> "SharedRequests":
+        spark, seen = requests.sparkSession, Observation()
+        folder = scratch_folder(spark, "requests")
+        requests.observe(seen, F.count("*").alias("count")).write.parquet(folder)
+        files = spark.read.schema(requests.schema).parquet(folder).inputFiles()
+        return cls(tuple(sorted(files)), seen.get["count"])
 
-    block = first_block(requests)
-    if block.num_rows < REQUEST_BLOCK:
-        return answer(block)
-    answers = []
-    while block.num_rows:
-        answers.append(checkpoint(answer(block)))
-        block = first_block(requests.where(F.col("request_id") > block["request_id"][-1].as_py()))
-    return merge(union(answers))
+    def blocks(self, *columns: str) -> Iterator[pa.RecordBatch]:
+        """All requests, or some columns of them, always in the same order. For use in a task."""
+        for uri in self.files:
+            system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            with pq.ParquetFile(path, filesystem=system) as file:
+                wanted = list(columns) or None
+                yield from file.iter_batches(REQUEST_BLOCK, columns=wanted, use_threads=False)
 
 
-def request_units(block: pa.Table, size: int, column: str = "vector") -> np.ndarray:
+def over_points(
+    points: DataFrame, size: int, answer: Callable[[Usable], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Call `answer` with the usable points, a block at a time."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in join_batches(batches, POINT_BLOCK):
+            if len((usable := usable_points(batch, size)).units):
+                yield from answer(usable)
+
+    return map_partitions(points, work, schema)
+
+
+def request_units(block: pa.RecordBatch, size: int, column: str = "vector") -> np.ndarray:
     """One unit vector per request. An unusable one is all NaN and so matches nothing."""
-    usable, units, _ = unit_vectors(block[column].combine_chunks(), size)
+    usable, units, _ = unit_vectors(block[column], size)
     matrix = np.full((block.num_rows, size), np.nan)
     matrix[usable] = units
     return matrix
 
 
+def exact_scores(units: np.ndarray, wanted: np.ndarray, finalists: np.ndarray) -> np.ndarray:
+    """The cosines of the marked (point, request) pairs, and NaN for the others.
+
+    A matrix product is fast enough to pick the finalists, but its last bits depend on where a row
+    lies. Taken one by one, the scores of equal vectors tie exactly.
+    """
+    scores = np.full(finalists.shape, np.nan)
+    pairs = np.argwhere(finalists)
+    for rows, columns in (some.T for some in np.array_split(pairs, 1 + len(pairs) // POINT_BLOCK)):
+        scores[rows, columns] = np.vecdot(units[rows], wanted[columns])
+    return scores
+
+
+def cut_scores(scores: np.ndarray, count: int) -> np.ndarray:
+    """Each column's `count`-th best score, or minus infinity if it has fewer. NaN never counts."""
+    if len(scores) < count:
+        return np.full(scores.shape[1], -np.inf)
+    columns = np.fmax(scores.T, -np.inf, order="C")
+    return np.partition(columns, -count, axis=1)[:, -count]
+
+
 def top_rows(scores: np.ndarray, names: pa.Array, count: int) -> np.ndarray:
     """Mark the `count` best scores of each column, ties to the lowest name. NaN never counts."""
-    if len(scores) <= count:
-        return ~np.isnan(scores)
-    columns = np.ascontiguousarray(np.fmax(scores, -np.inf).T)
-    cuts = np.partition(columns, -count, axis=1)[:, -count]
+    cuts = cut_scores(scores, count)
     marked = scores >= cuts
     surpluses = marked.sum(axis=0) - count
     for column in np.flatnonzero(surpluses > 0):
-        tied = np.flatnonzero(columns[column] == cuts[column])
+        tied = np.flatnonzero(scores[:, column] == cuts[column])
         by_name = tied[pc.sort_indices(names.take(tied)).to_numpy()]
         marked[by_name[-surpluses[column] :], column] = False
     return marked
@@ -83,16 +124,21 @@ def marked_pairs(
     return columns_of(payload.take(points)) | {"request_id": request_ids[requests]} | entries
 
 
-def score_pairs(points: DataFrame, block: pa.Table, size: int, choose: Choice) -> DataFrame:
-    """The pairs that `choose` marks, as the point's other columns, `request_id` and `score`."""
-    wanted, request_ids = request_units(block, size), block["request_id"].to_numpy()
+def in_channel(payload: pa.RecordBatch, block: pa.RecordBatch) -> np.ndarray:
+    """Whether each point passes each request's channel filter."""
+    wanted = block["channel_id"]
+    unfiltered = wanted.is_null().to_numpy(zero_copy_only=False)
+    return equal_texts(payload["channel_id"], wanted) | unfiltered
 
-    def work(batch: pa.RecordBatch) -> Columns:
-        payload, units = usable_points(batch, size)
-        scores = dot_products(units, wanted)
-        return marked_pairs(payload, request_ids, choose(payload, scores), score=scores)
 
-    return map_batches(points, work, hit_schema(points))
+def best_hits(points: Usable, block: pa.RecordBatch, count: int) -> Columns:
+    """Each request's `count` best among some points, ties to the lowest `id`."""
+    payload, units = points
+    wanted = request_units(block, units.shape[1])
+    rough = units @ wanted.T
+    scores = exact_scores(units, wanted, rough >= cut_scores(rough, count) - ROUNDING)
+    marked = top_rows(scores, payload["id"], count)
+    return marked_pairs(payload, block["request_id"].to_numpy(), marked, score=scores)
 
 
 def hit_schema(points: DataFrame) -> str:
@@ -107,16 +153,28 @@ def rank_hits(hits: DataFrame, count: int, tie: str = "id") -> DataFrame:
 
 def nearest_points(points: DataFrame, requests: DataFrame, size: int, count: int) -> DataFrame:
     """For each (request_id, vector), the `count` closest points, ties to the lowest `id`."""
+    shared = SharedRequests.write(requests)
+
+    def answer(usable: Usable) -> Iterator[Columns]:
+        return (best_hits(usable, block, count) for block in shared.blocks())
 
-    def best(payload: pa.RecordBatch, scores: np.ndarray) -> np.ndarray:
-        return top_rows(scores, payload["id"], count)
+    return rank_hits(over_points(points, size, answer, hit_schema(points)), count)
 
-    hits = in_request_blocks(requests, lambda block: score_pairs(points, block, size, best))
-    return rank_hits(hits, count)
 
+def points_within(points: DataFrame, requests: SharedRequests, size: int, least: float) -> DataFrame:
+    """For each (request_id, vector), all points with a cosine of at least `least`.
+
+    If the requests have a `channel_id`, it confines them to the points with that one.
+    """
 
-def points_within(points: DataFrame, requests: DataFrame, size: int, least: float) -> DataFrame:
-    """For each (request_id, vector), all points with a cosine of at least `least`."""
-    return in_request_blocks(
-        requests, lambda block: score_pairs(points, block, size, lambda _, scores: scores >= least)
-    )
+    def answer(usable: Usable) -> Iterator[Columns]:
+        payload, units = usable
+        for block in requests.blocks():
+            wanted = request_units(block, size)
+            close = units @ wanted.T >= least - ROUNDING
+            if "channel_id" in block.column_names:
+                close &= in_channel(payload, block)
+            scores, request_ids = exact_scores(units, wanted, close), block["request_id"].to_numpy()
+            yield marked_pairs(payload, request_ids, scores >= least, score=scores)
+
+    return over_points(points, size, answer, hit_schema(points))

@@ -36,7 +36,7 @@ def compare_in_tiles(
         visitors: Rows with `id`, the array of cells that each `visits` and their `crowd`.
         compare: Takes the members and the visitors of a tile.
         schema: Of the columns that `compare` returns.
-        columns: Those that `compare` needs of both sides.
+        columns: Those that `compare` needs, of whichever side has them.
     """
     housed = members.withColumn("cell", F.col("home"))
     visiting = visitors.withColumn("cell", F.explode("visits"))
@@ -51,7 +51,8 @@ def compare_in_tiles(
     left = _tiled(housed.join(layout, ["cell", "crowd"]), one_of="shards", all_of="lanes")
     right = _tiled(visiting.join(layout, "cell").where(strangers), one_of="lanes", all_of="shards")
     # Both sides may stem from one frame; naming the columns anew lets Spark tell them apart.
-    left, right = (side.select("tile", *columns).toDF("tile", *columns) for side in (left, right))
+    left, right = (side.drop(*set(side.columns) - {"tile", *columns}) for side in (left, right))
+    left, right = (side.toDF(*side.columns) for side in (left, right))
     declared = arrow_schema(schema)
 
     def run(shard: pa.Table, lane: pa.Table) -> pa.Table:

@@ -7,11 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.scalars import ratio
+from reelmill.functions.text import search_words
+from reelmill.functions.vectors import cosine
 from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of
-from reelmill.operators.rows import look_up, top_per_key, union
-from reelmill.operators.search import points_within
+from reelmill.operators.rows import (
+    Counted,
+    counted,
+    evaluate_once,
+    first_per_key,
+    look_up,
+    semi_join,
+    top_per_key,
+    union,
+)
+from reelmill.operators.search import SharedRequests, points_within
 from reelmill.plans.engagement import reactions, shown_subscribers
-from reelmill.plans.search import multimodal_videos, request_vectors, with_video_columns
+from reelmill.plans.search import multimodal_videos, request_vectors
+from reelmill.plans.speech import with_chunk_text
+from reelmill.session import checkpoint
 from reelmill.sources.schemas import CHUNKS, FRAMES, CollectionSpec
 
 # Answers prompts, typically by asking a language model. It runs on the executors.
@@ -20,6 +33,8 @@ Advisor = Callable[[Sequence[str]], Sequence[str]]
 MATCH_COSINE = 0.55
 STRONG_ENGAGEMENT = 0.05
 
+_PAIR = ["request_id", "video_id"]
+
 
 def creator_shortlist(
     chunks: DataFrame,
@@ -32,8 +47,8 @@ def creator_shortlist(
     """Per brief, the channels whose videos that match it in speech or picture have most views."""
 
     def matching(points: DataFrame, spec: CollectionSpec) -> DataFrame:
-        vectors = points.select("video_id", "vector")
-        return points_within(vectors, request_vectors(requests, spec), spec.size, MATCH_COSINE)
+        briefs = SharedRequests.write(request_vectors(requests, spec))
+        return points_within(points.select("video_id", "vector"), briefs, spec.size, MATCH_COSINE)
 
     matches = union([matching(chunks, CHUNKS), matching(frames, FRAMES)])
     audiences = videos.select(
@@ -78,63 +93,98 @@ def evidence(
     transcripts: DataFrame,
     count: int = 5,
 ) -> DataFrame:
-    """Each brief's best-matching videos with their creator, audience and whole transcript."""
+    """Each brief's best-matching videos: what in them matches, and how their audience reacted."""
+    hits = counted(multimodal_videos(chunks, frames, requests, count))
+    owners = hits.keys("video_id")
+    passages = checkpoint(_closest_points(hits, chunks, CHUNKS, requests, "start_time"))
+    spoken = passages.select("id", "video_id", "segment_ids").distinct()
+    texts = with_chunk_text(spoken, semi_join(transcripts, owners)).select("id", "text")
+    moments = _closest_points(hits, frames, FRAMES, requests, "timestamp_sec")
     rate = ratio(reactions(), F.col("view_count")).alias("engagement_rate")
-    hits = with_video_columns(
-        multimodal_videos(chunks, frames, requests, count),
-        videos.select("video_id", "title", "channel_id", "view_count", rate),
-        transcripts.select("video_id", "full_text"),
-    )
+    audiences = semi_join(videos.select("video_id", "title", "channel_id", "view_count", rate), owners)
     creators = channels.select(
         F.col("id").alias("channel_id"), "handle", shown_subscribers().alias("subscribers")
     )
-    return (
-        look_up(hits, creators, ["channel_id"])
-        .join(requests.select("request_id", "query_text"), "request_id")
-        .withColumn("views_per_subscriber", ratio(F.col("view_count"), F.col("subscribers")))
+    described = (
+        hits.rows.join(requests.select("request_id", "query_text"), "request_id")
+        .join(passages.join(texts, "id"), _PAIR, "left")
+        .join(moments.select(*_PAIR, "timestamp_sec"), _PAIR, "left")
+        .join(audiences, "video_id", "left")
+    )
+    said = F.array_intersect(search_words(F.col("query_text")), search_words(F.col("text")))
+    return look_up(described, creators, ["channel_id"]).select(
+        *("request_id", "query_text", "rank", "video_id", "title", "channel_id", "handle", "score"),
+        "speech_score",
+        F.col("text").alias("passage"),
+        F.col("start_time").alias("passage_start"),
+        F.col("end_time").alias("passage_end"),
+        said.alias("brief_words_spoken"),
+        "visual_score",
+        F.col("timestamp_sec").alias("frame_sec"),
+        *("view_count", "engagement_rate"),
+        ratio(F.col("view_count"), F.col("subscribers")).alias("views_per_subscriber"),
     )
 
 
+def _closest_points(
+    hits: Counted, points: DataFrame, spec: CollectionSpec, requests: DataFrame, time: str
+) -> DataFrame:
+    """For each hit, the point of its video that is closest to its brief; of equals the earliest."""
+    briefs = request_vectors(requests, spec).withColumnRenamed("vector", "wanted")
+    pairs = points.join(hits.narrow(*_PAIR), "video_id").join(briefs, "request_id")
+    scored = evaluate_once(pairs, "cosine", cosine("vector", "wanted", spec.size))
+    usable = scored.drop("vector", "wanted").where(F.col("cosine").isNotNull())
+    return first_per_key(usable, _PAIR, [-F.col("cosine"), time, "id"])
+
+
 def recommend(found: DataFrame, advisor: Advisor | None = None) -> DataFrame:
-    """An `action` and written `advice` for each row of `evidence`.
+    """Add to each row of `evidence` an `action`, the `reason` for it, and `advice`.
 
-    The action follows fixed rules. The advice is the advisor's answer to a prompt that holds the
-    brief, the facts and the transcript; without an advisor it states the facts.
+    The action follows fixed rules. The advice is the advisor's answer to a prompt with the brief
+    and the evidence; without an advisor it points to the moments that match.
     """
-    fits = F.greatest("speech_score", "visual_score") >= MATCH_COSINE
-    engaging = F.col("handle").isNotNull() & (F.col("engagement_rate") >= STRONG_ENGAGEMENT)
-    action = (
-        F.when(~fits, "commission_new_content")
-        .when(engaging, "partner_with_creator")
-        .when(F.col("views_per_subscriber") >= 1, "license_video")
-        .otherwise("use_as_inspiration")
+    match = F.greatest("speech_score", "visual_score")
+    rate, reach = F.col("engagement_rate"), F.col("views_per_subscriber")
+    rules = {
+        "commission_new_content": (
+            match < MATCH_COSINE,
+            F.format_string("its best match with the brief is only %.2f", match),
+        ),
+        "partner_with_creator": (
+            F.col("handle").isNotNull() & (rate >= STRONG_ENGAGEMENT),
+            F.format_string("it matches, and %.1f%% of its viewers reacted", 100 * rate),
+        ),
+        "license_video": (
+            reach >= 1,
+            F.format_string("it matches, and drew %.1f views per subscriber", reach),
+        ),
+        "use_as_inspiration": (F.lit(True), F.lit("it matches, but shows no strong audience")),
+    }
+    decided = found.withColumns(
+        {
+            "action": F.coalesce(*(F.when(holds, name) for name, (holds, _) in rules.items())),
+            "reason": F.coalesce(*(F.when(holds, reason) for holds, reason in rules.values())),
+        }
     )
-    facts = _lines(
-        "title",
-        "handle",
-        "view_count",
-        "engagement_rate",
-        "views_per_subscriber",
-        "speech_score",
-        "visual_score",
-    )
-    rounded = found.withColumns(
-        {name: F.round(name, 3) for name, kind in found.dtypes if kind == "double"}
-        | {"action": action, "score": F.col("score")}
-    )
-    kept = ["request_id", "rank", "video_id", "channel_id", "handle", "score", "action"]
     if advisor is None:
-        return rounded.select(*kept, facts.alias("advice"))
+        return decided.withColumn("advice", _pointers())
 
     def ask(batch: pa.RecordBatch) -> Columns:
         return columns_of(batch) | {"advice": list(advisor(batch["prompt"].to_pylist()))}
 
+    facts = (F.concat(F.lit(f"{name}: "), F.col(name).cast("string")) for name in decided.columns)
     task = F.lit("Recommend how a campaign with this brief should use this video.")
-    prompt = F.concat_ws("\n", task, _lines("query_text"), facts, _lines("action", "full_text"))
-    prompts = rounded.select(*kept, prompt.alias("prompt"))
-    return map_batches(prompts, ask, schema_of(prompts, *kept) + ", advice string")
-
-
-def _lines(*names: str) -> Column:
-    """'name: value' for each of the columns that is not null."""
-    return F.concat_ws("; ", *(F.concat(F.lit(f"{n}: "), F.col(n).cast("string")) for n in names))
+    prompts = decided.withColumn("prompt", F.concat_ws("\n", task, *facts))
+    return map_batches(prompts, ask, schema_of(decided, *decided.columns) + ", advice string")
+
+
+def _pointers() -> Column:
+    """Where in a video to listen and to look."""
+    listen = F.format_string("Listen from %.0f s to %.0f s.", "passage_start", "passage_end")
+    says = F.concat(F.lit("It says: "), F.array_join("brief_words_spoken", ", "), F.lit("."))
+    return F.concat_ws(
+        " ",
+        F.when(F.col("passage_start").isNotNull(), listen),
+        F.when(F.size("brief_words_spoken") > 0, says),
+        F.when(F.col("frame_sec").isNotNull(), F.format_string("Look at %.0f s.", "frame_sec")),
+    )

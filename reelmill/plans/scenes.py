@@ -1,17 +1,25 @@
 """What stored key frames show: scenes, picture categories and the speech that goes with them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of, to_lists
+from reelmill.operators import search
+from reelmill.operators.batches import (
+    Columns,
+    columns_of,
+    fold_rows,
+    map_batches,
+    schema_of,
+    to_lists,
+)
 from reelmill.operators.intervals import with_covering
 from reelmill.operators.ordered import as_slices, with_neighbours, with_running_total
-from reelmill.operators.rows import top_per_key
-from reelmill.operators.search import in_request_blocks
-from reelmill.operators.vectors import dot_products, usable_points
+from reelmill.operators.vectors import Usable, usable_points
 from reelmill.sources.schemas import FRAMES
 
 
@@ -78,34 +86,45 @@ def align_speech(frames: DataFrame, chunks: DataFrame) -> DataFrame:
 def best_categories(frames: DataFrame, requests: DataFrame, count: int = 3) -> DataFrame:
     """Each key frame's `count` best categories, scored by the category's closest example."""
     points = frames.select("id", "video_id", "timestamp_sec", "vector")
-    described = ["id", "video_id", "timestamp_sec"]
-
-    def answer(block: pa.Table) -> DataFrame:
-        labels, examples = usable_points(block.sort_by("category"), FRAMES.size)
-        names = pc.unique(labels["category"])
-        firsts = pc.index_in(names, labels["category"]).to_numpy()
-
-        def work(batch: pa.RecordBatch) -> Columns:
-            payload, units = usable_points(batch, FRAMES.size)
-            scores = np.maximum.reduceat(dot_products(units, examples), firsts, axis=1)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, places = np.indices(best.shape).reshape(2, -1)
-            return columns_of(payload.take(rows)) | {
-                "rank": places + 1,
-                "category": names.take(best.ravel()),
-                "score": scores[rows, best.ravel()],
-            }
-
-        schema = schema_of(points, *described) + ", rank int, category string, score double"
-        return map_batches(points, work, schema)
-
-    def merge(answers: DataFrame) -> DataFrame:
-        scores = answers.groupBy(*described, "category").agg(F.max("score").alias("score"))
-        return top_per_key(scores, ["id"], [F.desc("score"), "category"], count)
-
-    examples = requests.where(F.col("category").isNotNull()).select(
-        "request_id", "category", F.col(FRAMES.request_column).alias("vector")
-    )
-    return in_request_blocks(examples, answer, merge).select(
+    examples = requests.dropna(subset="category").select("category", FRAMES.request_column)
+    shared = search.SharedRequests.write(examples.toDF("category", "vector"))
+
+    def answer(usable: Usable) -> Iterator[Columns]:
+        leading = []
+        for block in shared.blocks():
+            scored = _category_scores(usable.units, block, count)
+            leading = [_leading_categories(pa.concat_tables([*leading, scored]), count)]
+        for best in leading:
+            rows = best["row"].to_numpy()
+            ranked = {name: best[name].combine_chunks() for name in ("category", "score")}
+            yield columns_of(usable.payload.take(rows)) | ranked | {"rank": _places(rows) + 1}
+
+    described = schema_of(points, "id", "video_id", "timestamp_sec")
+    schema = f"{described}, rank int, category string, score double"
+    return search.over_points(points, FRAMES.size, answer, schema).select(
         "id", "rank", "video_id", "timestamp_sec", "category", "score"
     )
+
+
+def _category_scores(units: np.ndarray, block: pa.RecordBatch, count: int) -> pa.Table:
+    """The (row, category, score) of the examples that may give a row one of its best categories."""
+    labels, examples = usable_points(block, FRAMES.size)
+    rough = examples @ units.T
+    _, best = fold_rows(labels["category"], rough, np.maximum)
+    finalists = (rough >= search.cut_scores(best, count) - search.ROUNDING).T
+    rows, columns = np.nonzero(finalists)
+    scores = search.exact_scores(units, examples, finalists)[finalists]
+    return pa.table({"row": rows, "category": labels["category"].take(columns), "score": scores})
+
+
+def _leading_categories(scores: pa.Table, count: int) -> pa.Table:
+    """Each row's `count` best categories, in order."""
+    best = scores.group_by(["row", "category"], use_threads=False).aggregate([("score", "max")])
+    order = [("row", "ascending"), ("score", "descending"), ("category", "ascending")]
+    ranked = best.rename_columns({"score_max": "score"}).sort_by(order)
+    return ranked.filter(_places(ranked["row"].to_numpy()) < count)
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """For sorted numbers, how many equal ones come before each."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)

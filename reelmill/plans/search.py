@@ -1,5 +1,7 @@
 """Searching the corpus by what is said and what is shown."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,28 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import word_count
-from reelmill.operators.batches import (
-    Columns,
-    columns_of,
-    fold_partials,
-    fold_rows,
-    map_batches,
-    pack,
-    schema_of,
-    unpack,
-)
+from reelmill.operators import search
+from reelmill.operators.batches import Columns, fold_partials, fold_rows, pack
 from reelmill.operators.embedding import TextEncoder, embed_texts
 from reelmill.operators.rows import counted, first_per_key, semi_join, union
-from reelmill.operators.search import (
-    equal_texts,
-    in_request_blocks,
-    marked_pairs,
-    nearest_points,
-    rank_hits,
-    request_units,
-    top_rows,
-)
-from reelmill.operators.vectors import dot_products, usable_points
+from reelmill.operators.search import ROUNDING, SharedRequests, nearest_points, rank_hits, top_rows
+from reelmill.operators.vectors import Usable, dot_products
 from reelmill.plans.chunking import cut_chunks
 from reelmill.plans.speech import with_chunk_text
 from reelmill.session import checkpoint
@@ -38,6 +24,14 @@ from reelmill.sources.speech_payloads import is_readable, with_speech
 HITS = 10
 
 _CHUNK_PAYLOAD = ("start_time", "end_time", "segment_ids")
+_MOMENT = ("video_id", "timestamp_sec", "id")
+_VIDEO_SCORES = (
+    "video_id string, moments array<struct<timestamp_sec double, id string>>, "
+    "request_id array<bigint>, min_views array<bigint>, score array<double>, moment array<int>"
+)
+
+# The digits of the number of a block of requests, where it leads a key.
+_BLOCK_DIGITS = 8
 
 
 def request_vectors(requests: DataFrame, collection: CollectionSpec, *filters: str) -> DataFrame:
@@ -45,12 +39,6 @@ def request_vectors(requests: DataFrame, collection: CollectionSpec, *filters: s
     return requests.select("request_id", F.col(collection.request_column).alias("vector"), *filters)
 
 
-def in_channel(channel_ids: pa.Array, block: pa.Table) -> np.ndarray:
-    """Whether each point passes each request's channel filter."""
-    wanted = block["channel_id"].combine_chunks()
-    return equal_texts(channel_ids, wanted) | wanted.is_null().to_numpy(zero_copy_only=False)
-
-
 def with_video_columns(hits: DataFrame, *tables: DataFrame) -> DataFrame:
     """Add the columns of tables keyed by `video_id`. Few hits spare those tables a shuffle."""
     kept = counted(hits)
@@ -65,52 +53,56 @@ def filtered_videos(
 ) -> DataFrame:
     """Each request's best videos within its channel and view filters, with their best moment.
 
-    Points are scored before they meet the view counts, so that join moves scores, not vectors.
+    Points are reduced to one row of scores per video before they meet the view counts. For a
+    request without `min_views`, only the leading videos get a score at all.
     """
-    points = frames.select("video_id", "timestamp_sec", "id", "channel_id", "vector")
-    moment = schema_of(points, "video_id", "timestamp_sec", "id")
-
-    def answer(block: pa.Table) -> DataFrame:
-        wanted, request_ids = request_units(block, FRAMES.size), block["request_id"].to_numpy()
-        filters, min_views = block.select(["channel_id"]), block["min_views"].to_pylist()
-
-        def score(batch: pa.RecordBatch) -> Columns:
-            payload, units = usable_points(batch, FRAMES.size)
-            allowed = in_channel(payload["channel_id"], filters)
-            scores = np.where(allowed, dot_products(units, wanted), np.nan)
-            return columns_of(payload) | {"scores": pack(scores)}
-
-        def choose(batch: pa.RecordBatch) -> Columns:
-            batch = batch.sort_by([("timestamp_sec", "ascending"), ("id", "ascending")])
-            scores = unpack(batch["scores"], np.float64, len(wanted)).copy()
-            for request, least in enumerate(min_views):
-                if least is not None:
-                    too_few = pc.less(batch["view_count"], least).fill_null(True)
-                    scores[too_few.to_numpy(zero_copy_only=False), request] = np.nan
-            marked = _best_moments(batch["video_id"], scores, count)
-            return marked_pairs(batch.drop_columns("scores"), request_ids, marked, score=scores)
-
-        scored = map_batches(points, score, moment + ", scores binary")
-        counted = scored.join(videos.select("video_id", "view_count"), "video_id", "left")
-        return map_batches(counted, choose, moment + ", request_id bigint, score double")
-
-    filtered = request_vectors(requests, FRAMES, "channel_id", "min_views")
-    moments = in_request_blocks(filtered, answer)
-    order = [-F.col("score"), "timestamp_sec", "id"]
-    best = first_per_key(moments, ["request_id", "video_id"], order)
+    shared = SharedRequests.write(request_vectors(requests, FRAMES, "channel_id", "min_views"))
+
+    def answer(usable: Usable) -> Iterator[Columns]:
+        order = pc.sort_indices(usable.payload, [(name, "ascending") for name in _MOMENT])
+        points = Usable(usable.payload.take(order), usable.units[order.to_numpy()])
+        return (_best_moments(points, block, count) for block in shared.blocks())
+
+    points = frames.select(*_MOMENT, "channel_id", "vector")
+    scored = search.over_points(points, FRAMES.size, answer, _VIDEO_SCORES).repartition("video_id")
+    moment = F.col("moments")[F.col("moment")]
+    qualified = (
+        scored.join(videos.select("video_id", "view_count"), "video_id", "left")
+        .select("video_id", "view_count", "moments", F.inline(F.arrays_zip(*scored.columns[2:])))
+        .where(F.col("min_views").isNull() | (F.col("view_count") >= F.col("min_views")))
+        .select("request_id", "video_id", "score", *(moment[n].alias(n) for n in _MOMENT[1:]))
+    )
+    best = first_per_key(qualified, ["request_id", "video_id"], [-F.col("score"), *_MOMENT[1:]])
     return rank_hits(best, count, tie="video_id")
 
 
-def _best_moments(video_ids: pa.Array, scores: np.ndarray, count: int) -> np.ndarray:
-    """Mark, for each request's `count` best videos, the first row with the video's score."""
-    videos, best = fold_rows(video_ids, scores, np.fmax)
-    video_of = pc.index_in(video_ids, videos).to_numpy().astype(np.int64)
-    leading = top_rows(best, videos, count)
-    rows, requests = np.nonzero(leading[video_of] & (scores == best[video_of]))
-    firsts = np.unique(video_of[rows] * scores.shape[1] + requests, return_index=True)[1]
-    marked = np.zeros(scores.shape, bool)
-    marked[rows[firsts], requests[firsts]] = True
-    return marked
+def _best_moments(points: Usable, block: pa.RecordBatch, count: int) -> Columns:
+    """From points in the order of `_MOMENT`, each video's first best one for each request."""
+    payload, units = points
+    wanted = search.request_units(block, FRAMES.size)
+    videos = pc.dictionary_encode(payload["video_id"])
+    video_of = videos.indices.to_numpy()
+    bounds = np.searchsorted(video_of, np.arange(len(videos.dictionary) + 1))
+
+    rough = np.where(search.in_channel(payload, block), units @ wanted.T, np.nan)
+    rough_best = np.fmax.reduceat(rough, bounds[:-1])
+    needs_views = block["min_views"].is_valid().to_numpy(zero_copy_only=False)
+    cuts = np.where(needs_views, -np.inf, search.cut_scores(rough_best, count))
+    finalists = rough >= np.fmax(rough_best, cuts)[video_of] - ROUNDING
+    scores = search.exact_scores(units, wanted, finalists)
+
+    best = np.fmax.reduceat(scores, bounds[:-1])
+    places = np.where(scores == best[video_of], np.arange(len(units))[:, None], len(units))
+    moments = np.minimum.reduceat(places, bounds[:-1]) - bounds[:-1, None]
+    found = ~np.isnan(best)
+    requests, offsets = np.nonzero(found)[1], np.append(0, np.cumsum(found.sum(axis=1)))
+    per_request = {name: block[name].take(requests) for name in ("request_id", "min_views")}
+    per_request |= {"score": best[found], "moment": moments[found].astype(np.int32)}
+    columns = {
+        "video_id": videos.dictionary,
+        "moments": pa.ListArray.from_arrays(bounds, payload.select(_MOMENT[1:]).to_struct_array()),
+    } | {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in per_request.items()}
+    return {name: column.filter(found.any(axis=1)) for name, column in columns.items()}
 
 
 def multimodal_videos(
@@ -120,44 +112,47 @@ def multimodal_videos(
 
     A video's best scores for a whole block of requests travel as one packed row.
     """
-
-    def answer(block: pa.Table) -> DataFrame:
-        request_ids = block["request_id"].to_numpy()
-        width = len(request_ids)
-
-        def best_scores(points: DataFrame, side: int) -> DataFrame:
-            size = COLLECTIONS[side].size
-            wanted = request_units(block, size, COLLECTIONS[side].request_column)
-
-            def work(batch: pa.RecordBatch) -> Columns:
-                payload, units = usable_points(batch, size)
-                videos, best = fold_rows(payload["video_id"], dot_products(units, wanted), np.fmax)
-                both = np.full((len(best), 2 * width), np.nan)
-                both[:, side * width : (side + 1) * width] = best
-                return {"key": videos, "partial": pack(both)}
-
-            vectors = points.select("video_id", "vector")
-            return map_batches(vectors, work, "key string, partial binary")
-
-        def choose(videos: pa.Array, both: np.ndarray) -> Columns:
-            speech, visual = both[:, :width], both[:, width:]
-            score = (np.nan_to_num(speech) + np.nan_to_num(visual)) / 2
-            score[np.isnan(speech) & np.isnan(visual)] = np.nan
-            return marked_pairs(
-                pa.record_batch({"video_id": videos}),
-                request_ids,
-                top_rows(score, videos, count),
-                speech_score=speech,
-                visual_score=visual,
-                score=score,
-            )
-
-        schema = "video_id string, request_id bigint, speech_score double, visual_score double"
-        partials = union([best_scores(chunks, 0), best_scores(frames, 1)])
-        return fold_partials(partials, 2 * width, np.fmax, choose, schema + ", score double")
-
     vectors = requests.select("request_id", *(spec.request_column for spec in COLLECTIONS))
-    ranked = rank_hits(in_request_blocks(vectors, answer), count, tie="video_id")
+    shared = SharedRequests.write(vectors)
+    width = max(1, min(shared.count, search.REQUEST_BLOCK))
+
+    def best_scores(points: DataFrame, side: int) -> DataFrame:
+        spec = COLLECTIONS[side]
+
+        def answer(usable: Usable) -> Iterator[Columns]:
+            for number, block in enumerate(shared.blocks(spec.request_column)):
+                wanted = search.request_units(block, spec.size, spec.request_column)
+                scores = dot_products(usable.units, wanted)
+                videos, best = fold_rows(usable.payload["video_id"], scores, np.fmax)
+                both = np.full((len(best), 2, width), np.nan)
+                both[:, side, : len(wanted)] = best
+                keys = pc.binary_join_element_wise(f"{number:0{_BLOCK_DIGITS}d}", videos, "")
+                yield {"key": keys, "partial": pack(both.reshape(len(best), -1))}
+
+        narrow = points.select("video_id", "vector")
+        return search.over_points(narrow, spec.size, answer, "key string, partial binary")
+
+    def choose(keys: pa.Array, both: np.ndarray) -> Columns:
+        blocks = pc.utf8_slice_codeunits(keys, 0, _BLOCK_DIGITS).cast(pa.int64()).to_numpy()
+        videos = pc.utf8_slice_codeunits(keys, _BLOCK_DIGITS)
+        speech, visual = both[:, :width], both[:, width:]
+        score = (np.nan_to_num(speech) + np.nan_to_num(visual)) / 2
+        score[np.isnan(speech) & np.isnan(visual)] = np.nan
+        marked, request_ids = np.zeros(score.shape, bool), np.zeros(score.shape, np.int64)
+        for number, block in enumerate(shared.blocks("request_id")):
+            if (rows := blocks == number).any():
+                marked[rows] = top_rows(score[rows], videos.filter(rows), count)
+                request_ids[rows, : block.num_rows] = block["request_id"].to_numpy()
+        matrices = {"speech_score": speech, "visual_score": visual, "score": score}
+        return {name: matrix[marked] for name, matrix in matrices.items()} | {
+            "video_id": videos.take(np.nonzero(marked)[0]),
+            "request_id": request_ids[marked],
+        }
+
+    schema = "video_id string, request_id bigint, speech_score double, visual_score double"
+    partials = union([best_scores(chunks, 0), best_scores(frames, 1)])
+    leading = fold_partials(partials, 2 * width, np.fmax, choose, schema + ", score double")
+    ranked = rank_hits(leading, count, tie="video_id")
     sides = (F.nanvl(name, F.lit(None)).alias(name) for name in ("speech_score", "visual_score"))
     return ranked.select("request_id", "rank", "video_id", *sides, "score")
 

@@ -68,48 +68,55 @@ def pace(transcripts: DataFrame) -> DataFrame:
 def with_chunk_text(chunks: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Add `lang`, and the `text` that a point's `segment_ids` stand for.
 
-    The text is null if the transcript lacks any of them; `missing_segments` counts those.
+    The text is null if the transcript lacks any of them; `missing_segments` counts those. Points
+    meet single segments, so the work stays linear however long a video is. `id` must be unique.
     """
     spoken = F.filter("speech", lambda segment: has_keys(segment, ("id", "text")))
-    lookups = evaluate_once(with_speech(transcripts), "spoken", spoken).select(
-        "video_id", "lang", F.col("spoken.id").alias("ids"), F.col("spoken.text").alias("texts")
+    segments = (
+        with_speech(transcripts)
+        .select("video_id", F.posexplode(spoken).alias("place", "segment"))
+        .groupBy("video_id", F.col("segment.id").alias("segment_id"))
+        .agg(F.min_by("segment.text", "place").alias("said"))
     )
-
-    def text_of(segment_id: Column) -> Column:
-        return F.get("texts", (F.array_position("ids", segment_id) - 1).cast("int"))
-
-    joined = chunks.join(lookups, "video_id", "left")
-    found = evaluate_once(joined, "found", F.transform("segment_ids", text_of))
-    missing = F.size("found") - F.size(F.array_compact("found"))
-    return found.select(
-        *chunks.columns,
-        "lang",
-        F.when(missing == 0, join_stripped(F.col("found"))).alias("text"),
-        missing.alias("missing_segments"),
+    wanted = chunks.select("id", "video_id", F.posexplode("segment_ids").alias("slot", "segment_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "said")))["said"].alias("found")
+    texts = wanted.join(segments, ["video_id", "segment_id"]).groupBy("id").agg(in_order)
+    found = F.coalesce("found", F.array())
+    missing = F.size("segment_ids") - F.size(found)
+    languages = transcripts.select("video_id", "lang")
+    return (
+        chunks.join(texts, "id", "left")
+        .join(languages, "video_id", "left")
+        .select(
+            *chunks.columns,
+            "lang",
+            F.when(missing == 0, join_stripped(found)).alias("text"),
+            missing.alias("missing_segments"),
+        )
     )
 
 
 def mentions(transcripts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and video, how many segments speak the request's phrase and when first.
 
-    Segments meet only the phrases whose first word they contain.
+    Each run of words as long as some phrase is looked up whole, so no common word is a hot key.
     """
+    typed = evaluate_once(requests, "words", search_words(F.col("query_text")))
+    phrases = typed.select("request_id", F.array_join("words", " ").alias("phrase"))
+    lengths = typed.agg(F.array_remove(F.collect_set(F.array_size("words")), 0)).first()[0]
 
-    def spaced(words: str) -> Column:
-        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    def runs(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+        spelt = F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
+        return F.when(length <= F.size("words"), F.array_distinct(spelt)).otherwise(F.array())
 
-    phrases = evaluate_once(requests, "words", search_words(F.col("query_text"))).select(
-        "request_id", F.get("words", 0).alias("word"), spaced("words").alias("phrase")
-    )
     timed = F.filter("speech", lambda segment: has_keys(segment, ("start", "text")))
     segments = with_speech(transcripts).select("video_id", F.inline(timed))
     lines = evaluate_once(segments, "words", search_words(F.col("text")))
-    words = lines.withColumn("line", spaced("words")).select(
-        "video_id", "start", "line", F.explode(F.array_distinct("words")).alias("word")
-    )
+    all_runs = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), runs))
     return (
-        words.join(phrases, "word")
-        .where(F.col("line").contains(F.col("phrase")))
+        lines.select("video_id", "start", F.explode(all_runs).alias("phrase"))
+        .join(phrases, "phrase")
         .groupBy("request_id", "video_id")
         .agg(F.count("*").alias("mentions"), F.min("start").alias("first_start"))
     )

@@ -84,7 +84,7 @@ def indexed_search(spark: SparkSession, folder: str, count: int = HITS) -> DataF
 
     def answer(spec: CollectionSpec) -> DataFrame:
         index = CellIndex(corpus, spec)
-        index.build(data.read(spec), count)
+        index.build(data.read(spec))
         hits = index.search(request_vectors(data.requests, spec), count)
         return hits.select(F.lit(spec.name).alias("collection"), *_HIT, "score")
 
@@ -133,10 +133,12 @@ def campaign_recommendations(
 ) -> DataFrame:
     """What each campaign should do with its five best-matching videos.
 
-    The `action` follows fixed rules: 'commission_new_content' if the video hardly matches,
-    'partner_with_creator' if it engages strongly, 'license_video' if it reached beyond its
-    creator's audience, else 'use_as_inspiration'. No language model is included: `advice` just
-    states the facts unless an `advisor` is passed to write it.
+    Each video comes with its evidence: the `passage` closest to the brief, its times and the
+    brief's words in it, the time of the closest key frame, and its audience. The `action` follows
+    fixed rules, and `reason` tells which applied: 'commission_new_content' if the video hardly
+    matches, 'partner_with_creator' if it engages strongly, 'license_video' if it reached beyond
+    its creator's audience, else 'use_as_inspiration'. No language model is included: `advice`
+    points to the matching moments unless an `advisor` is passed to write it.
     """
     data = Snapshot(spark, folder)
     found = campaigns.evidence(

@@ -2,19 +2,17 @@
 
 from datetime import datetime, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.functions.locations import MediaFolder
 from reelmill.functions.scalars import seconds_between, utc_date
-from reelmill.operators.rows import Counted, counted, look_up, semi_join, union
-from reelmill.operators.search import in_request_blocks, score_pairs
-from reelmill.plans.search import in_channel, request_vectors
+from reelmill.operators.rows import counted, look_up, semi_join, union
+from reelmill.operators.search import SharedRequests, points_within
+from reelmill.plans.search import request_vectors
 from reelmill.plans.storage import direct_video_files
-from reelmill.session import checkpoint_and_measure, in_parallel
+from reelmill.session import in_parallel
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES, TableSpec
 from reelmill.sources.table import stored
@@ -35,6 +33,7 @@ SEEN_FETCHES = TableSpec(
         "view_count": "bigint",
         "fetched_at": "timestamp",
     },
+    found_by=("fetch_day",),
 )
 DAILY_VIEWS = TableSpec(
     "daily_views",
@@ -59,11 +58,13 @@ ALERTS = TableSpec(
         "first_timestamp_sec": "double",
     },
     extras={"batch_id": "bigint"},
+    found_by=("video_id",),
 )
 SEEN_RESULTS = TableSpec(
     "seen_results",
     ("result_id",),
     {"result_id": "bigint", "video_id": "string", "finished_at": "timestamp"},
+    found_by=("video_id",),
 )
 FILE_MATCHES = TableSpec(
     "transcription_lag",
@@ -76,15 +77,14 @@ def follow_daily_views(corpus: Corpus, infos: DataFrame) -> DataStreamWriter:
     """Keep one row per day and channel. A batch recomputes just the rows that it touches."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        fetches, found = checkpoint_and_measure(
-            batch.distinct(), count=F.count("*"), first_day=F.min("fetch_day")
-        )
-        seen = corpus.table(SEEN_FETCHES)
-        seen.insert(fetches)
-        # The filter lets the scan skip the files of earlier days.
-        recent = seen.read().where(F.col("fetch_day") >= F.lit(found["first_day"]))
-        touched = Counted(fetches, found["count"]).keys(*DAILY_VIEWS.key)
-        corpus.table(DAILY_VIEWS).upsert(_daily_views(semi_join(recent, touched)))
+        fetches = counted(batch.distinct())
+        seen = corpus.table(SEEN_FETCHES).arrange()
+        seen.insert(fetches.rows)
+        # The filter lets the scan skip the files of other days.
+        days = fetches.rows.agg(F.collect_set("fetch_day")).first()[0]
+        same_days = seen.read(near=fetches.rows).where(F.col("fetch_day").isin(days))
+        touched = semi_join(same_days, fetches.keys(*DAILY_VIEWS.key))
+        corpus.table(DAILY_VIEWS).arrange().upsert(_daily_views(touched))
 
     dated = valid_videos(infos).withColumn("fetch_day", utc_date("fetched_at"))
     return each_batch(corpus, DAILY_VIEWS.name, dated.select(*SEEN_FETCHES.columns), merge)
@@ -112,26 +112,18 @@ def follow_alerts(
 
     An alert remembers the last batch that added to it, so a repeated batch counts only once.
     """
+    standing = SharedRequests.write(request_vectors(requests, FRAMES, "channel_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         points = batch.select("video_id", "channel_id", "timestamp_sec", "vector")
-
-        def answer(block: pa.Table) -> DataFrame:
-            filters = block.select(["channel_id"])
-
-            def matching(payload: pa.RecordBatch, scores: np.ndarray) -> np.ndarray:
-                return (scores >= least) & in_channel(payload["channel_id"], filters)
-
-            return score_pairs(points, block, FRAMES.size, matching)
-
-        matches = in_request_blocks(request_vectors(requests, FRAMES, "channel_id"), answer)
+        matches = points_within(points, standing, FRAMES.size, least)
         alerts = matches.groupBy(*ALERTS.key).agg(
             F.count("*").alias("frames"),
             F.max("score").alias("score"),
             F.min("timestamp_sec").alias("timestamp_sec"),
             F.lit(batch_id).alias("batch_id"),
         )
-        corpus.table(ALERTS).upsert(
+        corpus.table(ALERTS).arrange().upsert(
             alerts,
             replace_if=stored("batch_id") < batch_id,
             combine={
@@ -154,11 +146,14 @@ def follow_transcription(
 
     def merge(batch: DataFrame, _: int) -> None:
         events = counted(batch.distinct())
-        seen, matches = corpus.table(SEEN_RESULTS), corpus.table(FILE_MATCHES)
-        touched = events.keys("video_id")
+        seen, matches = (corpus.table(spec).arrange() for spec in (SEEN_RESULTS, FILE_MATCHES))
+        earlier_results, earlier_saves = (
+            semi_join(table.read(near=events.rows), events.keys("video_id"))
+            for table in (seen, matches)
+        )
         arrived = events.rows.dropna(subset="result_id").select(*SEEN_RESULTS.columns)
-        saves = union([events.rows, semi_join(matches.read(), touched)]).dropna(subset="saved_at")
-        known = union([arrived, semi_join(seen.read(), touched)])
+        saves = union([events.rows, earlier_saves]).dropna(subset="saved_at")
+        known = union([arrived, earlier_results])
         in_parallel(
             corpus.spark,
             lambda: matches.upsert(_first_in_time(saves, known)),

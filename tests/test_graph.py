@@ -20,7 +20,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark, fragmented):
 
 @pytest.mark.parametrize("broadcast_links", [0, 1000])
 def test_page_rank_with_cycles_a_hub_and_dead_ends(spark, monkeypatch, broadcast_links):
-    monkeypatch.setattr(graph, "BROADCAST_LINKS", broadcast_links)
+    monkeypatch.setattr("reelmill.operators.rows.BROADCAST_ROWS", broadcast_links)
     draw, nodes = random.Random(2), list(range(60))
     links = {(0, 1), (1, 0), *((2 + n, 2 + (n + 1) % 5) for n in range(5))}
     links |= {(source, 7) for source in range(8, 30)}

@@ -67,6 +67,37 @@ def test_payloads_are_parsed_once_and_inside_the_jvm(plan_of, name):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_chunking_shuffles_only_the_bodies_of_repeated_results(plan_of):
+    plan = plan_of("chunk_transcripts")
+    assert len(re.findall(r"\) Exchange\n", plan)) == 1 and "LeftSemi BuildRight" in plan
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize(
+    "name, most", [("engagement_features", 8), ("tag_performance", 7), ("phrase_mentions", 3)]
+)
+def test_reports_need_few_exchanges(plan_of, name, most):
+    assert len(re.findall(r"\) Exchange\n", plan_of(name))) <= most
+
+
+@pytest.mark.parametrize("name", ["extract_frames_job", "stream_frame_points"])
+def test_pictures_reach_no_exchange_and_no_checkpoint(spark, awkward_rows, monkeypatch, name):
+    plans, kept, checkpoint = [], set(), type(spark.range(0)).checkpoint
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().explainString(formatted))
+        kept.update(rows.columns)
+        return checkpoint(rows)
+
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", watched)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query_functions()[name](session, awkward_rows)
+    assert any("pictures" in plan for plan in plans)
+    assert not {"pictures", "pixels"} & (kept | shuffled_columns("".join(plans)))
+
+
 def test_queue_filters_reach_the_scans(plan_of):
     filters = " ".join(re.findall(r"PushedFilters: .*", plan_of("keyframe_plan")))
     assert "IsNull(frames_processed_at)" in filters and "StringStartsWith(uri" in filters

@@ -3,17 +3,20 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import HashingTextEncoder
 from reelmill.jobs.indexing import update_indexes
 from reelmill.models.index import CellIndex
-from reelmill.operators import neighbours, tiles
+from reelmill.operators import cells, neighbours, tiles
 from reelmill.operators import search as exact_search
+from reelmill.operators.batches import columns_of, map_batches
 from reelmill.queries import search, vectors
 from reelmill.queries.catalog import query_functions
 from reelmill.queries.defaults import SETTINGS
+from reelmill.session import in_parallel
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
 from reelmill.sources.snapshot import Snapshot
 from tests import exact
@@ -38,10 +41,44 @@ def test_results_do_not_depend_on_batches_or_request_blocks(
     spark, fragmented, monkeypatch, awkward_rows, name
 ):
     monkeypatch.setattr(exact_search, "REQUEST_BLOCK", 5)
+    monkeypatch.setattr(exact_search, "POINT_BLOCK", 7)
     found = query_functions()[name](spark, awkward_rows)
     assert_same_rows(found.toArrow(), stated(name, awkward_rows))
 
 
+def test_five_thousand_requests_are_answered_exactly_in_one_scan(spark):
+    random, scanned = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    stock, asked = (np.float32(random.normal(size=(count, 16))) for count in (300, 5000))
+
+    def count_rows(batch: pa.RecordBatch) -> dict:
+        scanned.add(batch.num_rows)
+        return columns_of(batch)
+
+    schema = "id string, vector array<float>"
+    points = frame(spark, schema, [(str(n), row) for n, row in enumerate(stock)])
+    requests = frame(spark, "request_id bigint, vector array<float>", list(enumerate(asked)))
+    hits = exact_search.nearest_points(map_batches(points, count_rows, schema), requests, 16, 3)
+    units = {str(n): exact.unit(row.astype(float)) for n, row in enumerate(stock)}
+    askers = {n: exact.unit(row.astype(float)) for n, row in enumerate(asked)}
+    assert exact.recall(values(hits, *HIT), askers, units, 3) == 1
+    assert scanned.value == 300
+
+
+def test_each_passage_is_embedded_once_however_many_blocks(spark, awkward_rows, monkeypatch):
+    def embedded(block: int) -> int:
+        counter = spark.sparkContext.accumulator(0)
+
+        def encode(texts: list[str]) -> np.ndarray:
+            counter.add(len(texts))
+            return HashingTextEncoder()(texts)
+
+        monkeypatch.setattr(exact_search, "REQUEST_BLOCK", block)
+        search.text_query_search(spark, awkward_rows, encode).collect()
+        return counter.value
+
+    assert embedded(2) == embedded(1024) > 0
+
+
 def test_search_through_codes_finds_the_exact_hits(spark, folder):
     hits = values(search.frame_search_int8(spark, folder), *HIT)
     requests, points = exact.requests(folder, FRAMES), exact.points(folder, FRAMES)
@@ -142,6 +179,40 @@ def test_each_action_is_recommended_for_its_kind_of_video(spark, tmp_path):
     assert found == [(rank, action, action) for rank, action in enumerate(kinds, start=1)]
 
 
+def test_a_recommendation_shows_its_evidence_from_speech_pictures_and_audience(spark, tmp_path):
+    said = [{"id": 0, "text": "Hello all."}, {"id": 1, "text": " My morning Coffee! "}]
+    given = write_snapshot(
+        tmp_path,
+        channels=[{"id": "c", "handle": "@c", "subscriber_count": 100}],
+        video_metadata=[
+            {"video_id": "v", "title": "T", "channel_id": "c", "view_count": 200, "like_count": 20}
+        ],
+        transcripts=[{"video_id": "v", "segments": json.dumps(said)}],
+        transcript_chunks=[
+            {"id": str(n), "video_id": "v", "vector": direction(degrees, 384), "segment_ids": [n]}
+            | {"start_time": 5.0 * n, "end_time": 5.0 * n + 4}
+            for n, degrees in enumerate([80, 0])
+        ],
+        video_frames=[
+            {"id": str(n), "video_id": "v", "vector": vector, "timestamp_sec": 3.0 * n}
+            for n, vector in enumerate([None, direction(90), direction(60), direction(60)])
+        ],
+        search_requests=[
+            {"request_id": 1, "query_text": "coffee recipes"}
+            | {"text_vector": direction(0, 384), "image_vector": direction(0)}
+        ],
+    )
+    (row,) = search.campaign_recommendations(spark, given).collect()
+    assert row[:7] == (1, "coffee recipes", 1, "v", "T", "c", "@c")
+    assert (row.speech_score, row.visual_score, row.score) == pytest.approx((1, 0.5, 0.75))
+    assert (row.passage, row.passage_start, row.passage_end) == ("My morning Coffee!", 5, 9)
+    assert (row.brief_words_spoken, row.frame_sec) == (["coffee"], 6)
+    assert (row.view_count, row.engagement_rate, row.views_per_subscriber) == (200, 0.1, 2)
+    assert row.action == "partner_with_creator"
+    assert row.reason == "it matches, and 10.0% of its viewers reacted"
+    assert row.advice == "Listen from 5 s to 9 s. It says: coffee. Look at 6 s."
+
+
 def test_recommendations_follow_the_best_videos_and_ask_the_advisor(spark, small):
     shown = ["request_id", "rank", "video_id", "score"]
     advised = search.campaign_recommendations(
@@ -215,3 +286,24 @@ def test_pairs_and_groups_among_crowds_of_copies(crowded):
     assert set(found) <= pairs and len(set(found)) == len(found) >= 0.99 * len(pairs)
     groups = dict(values(neighbours.close_groups(items, size, 0.95), "id", "group"))
     assert groups == exact.components(list(stock), list(pairs))
+
+
+@pytest.mark.parametrize("level_centres", [cells.LEVEL_CENTRES, 24])
+def test_recall_among_thousands_of_videos_with_one_and_two_levels_of_cells(
+    spark, monkeypatch, level_centres
+):
+    monkeypatch.setattr(cells, "LEVEL_CENTRES", level_centres)
+    random, size = np.random.default_rng(5), 64
+    originals = random.normal(size=(40, size)).repeat(110, 0) + random.normal(size=(4400, size))
+    # The last two hundred copies are all of one clip.
+    copies = originals[np.r_[:400, [400] * 200]] + random.normal(0, 0.25, (600, size))
+    rows = {f"v{n:04d}": np.float32(row) for n, row in enumerate([*originals, *copies])}
+    stock = {name: exact.unit(row.astype(float)) for name, row in rows.items()}
+    items = frame(spark, "id string, vector array<float>", list(rows.items()))
+    nearest, groups = in_parallel(
+        spark,
+        lambda: neighbours.nearest_neighbours(items, size, 5),
+        lambda: dict(values(neighbours.close_groups(items, size, 0.95), "id", "group")),
+    )
+    assert exact.recall(values(nearest, "id", "rank", "neighbour", "score"), stock, stock, 5) >= 0.95
+    assert np.mean([groups[a] == groups[b] for a, b in exact.close_pairs(stock, 0.95)]) >= 0.99

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import HashingTextEncoder, ThumbnailImageEncoder
+from reelmill.models.themes import train_themes
 from reelmill.operators.quantization import component_bounds
 from reelmill.queries import vectors
 from reelmill.sources.schemas import COLLECTIONS, FRAMES
+from reelmill.sources.snapshot import Snapshot
 from tests import exact
 from tests.building import direction, frame, unusable_vectors, values, write_snapshot
 
@@ -44,6 +46,12 @@ def test_picture_vectors_depend_on_the_picture_alone():
     assert np.isfinite(units).all() and 1 > units[0] @ units[1] > 0.95 > 0.5 > units[0] @ units[2]
 
 
+def test_every_pixel_of_a_picture_counts():
+    pictures = np.repeat(255 * np.eye(20 * 30, dtype=np.uint8), 3).reshape(-1, 20, 30, 3)
+    encode = ThumbnailImageEncoder()
+    assert (encode(pictures) != encode(0 * pictures[:1])).any(axis=1).all()
+
+
 @pytest.mark.parametrize("size", ["awkward_rows", "small"])
 def test_video_vectors_are_the_means_of_unit_vectors(spark, fragmented, request, size):
     folder = request.getfixturevalue(size)
@@ -107,11 +115,13 @@ def test_the_reduction_keeps_as_much_variation_as_is_possible(spark, large, fram
     assert np.allclose(directions.T @ directions, np.eye(64), atol=1e-5)
 
 
-@pytest.mark.parametrize("warm_up", [200, 2000])
-def test_frames_lie_closest_to_the_centre_of_their_own_theme(
-    spark, large, frames, monkeypatch, warm_up
-):
-    monkeypatch.setattr("reelmill.models.themes.WARM_UP_FRAMES_PER_THEME", warm_up)
+def test_themes_that_have_not_settled_are_reported(spark, corpus, small, caplog):
+    assert not train_themes(corpus, Snapshot(spark, small).frames, max_passes=1)
+    assert set(values(corpus.read("theme_centres"), "settled")) == {False}
+    assert "still moved" in caplog.text
+
+
+def test_frames_lie_closest_to_the_centre_of_their_own_theme(spark, large, frames):
     found = vectors.visual_theme_clusters(spark, large)
     (names, themes, similarity), units = columns(found, "id", "theme", "similarity"), frames[1]
     assert names.tolist() == frames[0] and set(themes) == set(range(16))
