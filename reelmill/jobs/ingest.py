@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmill.jobs.screening import Screened, fail_if_strict, record_fault, screen
 from reelmill.jobs.videos import upsert_videos
-from reelmill.operators.rows import first_per_key, union
-from reelmill.plans import ingestion, queues, storage
+from reelmill.operators.rows import counted, first_per_key, semi_join, union
+from reelmill.plans import crawling, ingestion, queues, storage
 from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
-from reelmill.sources.corpus import Corpus, rejects
+from reelmill.sources.corpus import Corpus, record_ids, rejects
 from reelmill.sources.playlist_payloads import page_fault
 from reelmill.sources.schemas import (
     CHANNELS,
@@ -22,6 +22,7 @@ from reelmill.sources.schemas import (
 from reelmill.sources.snapshot import Snapshot
 from reelmill.sources.table import Written
 
+FETCH_QUEUE = "fetch_queue"
 DOWNLOADS = TableSpec(
     "downloads",
     ("video_id",),
@@ -35,6 +36,7 @@ _LISTING_ORDER = ["listed_by", "position"]
 def ingest(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settings) -> Written:
     """Run the whole ingestion and return the write to the video table.
 
+    All input is screened before the first write, so a strict run that fails has changed nothing.
     Channels are marked as processed last. A run that stops earlier leaves them due, and the next
     one repeats their upserts, which changes nothing.
 
@@ -44,17 +46,21 @@ def ingest(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Setti
     """
     with corpus.run("ingest", settings.run_time) as counts:
         lines = _screen_handles(handles, landed.channel_responses, settings)
-        channels = _upsert_channels(corpus, lines.rows, settings)
-        due = checkpoint(queues.due_channels(corpus.channels.read(), settings))
+        refreshed = ingestion.refreshed_channels(corpus.channels.read(), lines.rows)
+        due = checkpoint(queues.due_channels(refreshed, settings))
         pages, routed = _screen_uploads(corpus, due, landed, settings)
 
         accepted = routed.rows.where(F.col("action").isin(*ingestion.STORED_ACTIONS))
         batches = {CHANNELS: lines.rows.where("valid"), VIDEOS: accepted}
-        videos, downloads, quarantined, duplicates, routes = in_parallel(
+        rejected, mended = (lines.rejected, pages.rejected, routed.rejected), _resolved(lines)
+        (channels, videos), downloads, quarantined, duplicates, routes = in_parallel(
             corpus.spark,
-            lambda: _upsert_uploads(corpus, accepted, settings),
+            lambda: (
+                _upsert_channels(corpus, lines.rows, settings),
+                _upsert_uploads(corpus, accepted, settings),
+            ),
             lambda: _list_downloads(corpus, accepted, landed.media_files, settings),
-            lambda: corpus.quarantine(lines.rejected, pages.rejected, routed.rejected),
+            lambda: corpus.quarantine(*rejected, mended=mended),
             lambda: corpus.report_duplicates(batches),
             lambda: _count_routes(routed.rows),
         )
@@ -82,13 +88,39 @@ def save_channels(
         channels, counts["quarantined"], counts["duplicate_keys"] = in_parallel(
             corpus.spark,
             lambda: _upsert_channels(corpus, lines.rows, settings),
-            lambda: corpus.quarantine(lines.rejected),
+            lambda: corpus.quarantine(lines.rejected, mended=_resolved(lines)),
             lambda: corpus.report_duplicates({CHANNELS: lines.rows.where("valid")}),
         )
         counts.update(channels_inserted=channels.inserted, channels_updated=channels.replaced)
     return channels
 
 
+def list_fetches(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settings) -> Written:
+    """Write what the crawler must still fetch, in place of the last list. No store is changed."""
+    wanted = crawling.fetch_queue(
+        ingestion.resolve_handles(handles, landed.channel_responses),
+        corpus.channels.read(),
+        landed.playlist_pages,
+        landed.video_infos,
+        settings,
+    )
+    return corpus.publish(FETCH_QUEUE, ["kind", "target"], wanted)
+
+
+def download_requests(videos: DataFrame, settings: Settings) -> DataFrame:
+    """Rows of `video_id` and `url` as entries of the download list."""
+    return videos.select(
+        "video_id",
+        "url",
+        settings.media.uri(F.col("video_id")).alias("target_uri"),
+        F.lit(settings.run_time).alias("requested_at"),
+    )
+
+
+def _resolved(lines: Screened) -> DataFrame:
+    return record_ids(lines.rows.where("valid"), HANDLE_LIST)
+
+
 def _screen_handles(handles: DataFrame, responses: DataFrame, settings: Settings) -> Screened:
     """Each line with its channel; lines that name no valid channel are rejected."""
     lines = ingestion.resolve_handles(handles, responses)
@@ -129,17 +161,17 @@ def _list_downloads(
     corpus: Corpus, accepted: DataFrame, media: DataFrame, settings: Settings
 ) -> Written:
     """List the missing files: this run's, and those of earlier runs that are still needed."""
-    missing = accepted.where(F.col("action") == "fetch").select(
-        "video_id",
-        "url",
-        settings.media.uri(F.col("video_id")).alias("target_uri"),
-        F.lit(settings.run_time).alias("requested_at"),
-    )
+    wanted = download_requests(accepted.where(F.col("action") == "fetch"), settings)
     downloads = corpus.table(DOWNLOADS)
-    arrived = storage.video_files(media, settings.media)
-    done = queues.fully_processed(corpus.videos.read(), corpus.transcripts.read())
-    closed = union([arrived.select("video_id"), done.select("video_id")])
-    wanted = union([downloads.read().join(closed, "video_id", "left_anti"), missing])
+    if downloads.exists():
+        earlier = counted(downloads.read())
+        stores = corpus.videos.read(), corpus.transcripts.read()
+        arrived, videos, transcripts = (
+            semi_join(rows, earlier.narrow("video_id"))
+            for rows in (storage.video_files(media, settings.media), *stores)
+        )
+        closed = union([arrived, queues.fully_processed(videos, transcripts)]).select("video_id")
+        wanted = union([earlier.rows.join(closed, "video_id", "left_anti"), wanted])
     return downloads.replace(first_per_key(wanted, ["video_id"], ["requested_at", "url"]))
 
 

@@ -4,25 +4,76 @@ A run takes only a channel's newest few videos, and only once per refresh period
 creator uploads beyond that is never stored unless the channel is backfilled.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.scalars import utc_date
-from reelmill.operators.rows import flag_matches, look_up
-from reelmill.plans.ingestion import is_too_long, latest_listings
+from reelmill.operators.rows import flag_matches, look_up, union
+from reelmill.plans import ingestion
+from reelmill.plans.queues import due_channels
 from reelmill.session import checkpoint
 from reelmill.settings import Settings
-from reelmill.sources.playlist_payloads import filled_pages, leading_items, parse_pages
+from reelmill.sources.playlist_payloads import (
+    filled_pages,
+    leading_items,
+    listing_completeness,
+    parse_pages,
+)
 from reelmill.sources.video_payloads import latest_videos
 
 
+def fetch_queue(
+    lines: DataFrame, channels: DataFrame, pages: DataFrame, infos: DataFrame, settings: Settings
+) -> DataFrame:
+    """The handles, playlists and URLs that the next ingestion needs and has no good answer for.
+
+    Args:
+        lines: The handle file, as `ingestion.resolve_handles` gives it.
+    """
+    period_start = settings.run_time - timedelta(days=settings.refresh_days)
+
+    def judged(kind: str, targets: DataFrame, answers: DataFrame, fault: str) -> DataFrame:
+        """Takes one row per need of a target, and (target, time, sound) per answered one."""
+        needs = targets.toDF("target").where(F.col("target") != "").groupBy("target").count()
+        answered = needs.join(answers.toDF("target", "answered_at", "sound"), "target", "left")
+        reason = (
+            F.when(F.col("answered_at").isNull(), "missing")
+            .when(~F.col("sound"), fault)
+            .when(F.col("answered_at") < F.lit(period_start), "outdated")
+        )
+        return answered.where(reason.isNotNull()).select(
+            F.lit(kind).alias("kind"),
+            "target",
+            reason.alias("reason"),
+            "answered_at",
+            F.col("count").alias("needed_by"),
+        )
+
+    due = checkpoint(due_channels(ingestion.refreshed_channels(channels, lines), settings))
+    parsed = checkpoint(ingestion.latest_pages(pages, due).drop("body"))
+    urls = checkpoint(ingestion.list_candidates(due, parsed, settings).select("url"))
+    responses = lines.select("handle", "fetched_at", "valid").distinct()
+    listings = listing_completeness(parsed, settings.videos_per_channel)
+    records = latest_videos(infos, urls).select("url", "fetched_at", "valid")
+    return union(
+        [
+            judged("handle", lines.select("handle"), responses, "invalid"),
+            judged("playlist", due.select("uploads_playlist_id"), listings, "incomplete"),
+            judged("video", urls, records, "invalid"),
+        ]
+    )
+
+
 def missed_uploads(
-    pages: DataFrame, infos: DataFrame, videos: DataFrame, settings: Settings
+    pages: DataFrame, infos: DataFrame, channels: DataFrame, videos: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each (playlist_id, video_id) that was ever listed but is not stored, with the `reason`.
 
     It is 'too_long' or 'invalid_payload' by the video's latest payload. Otherwise it is 'pending'
-    if the video is among some playlist's newest, where a run will meet it, else 'needs_backfill'.
+    if the video is among the newest in the playlist of one of `channels`, where a run will meet it.
+    Else it is 'needs_backfill', or 'unfollowed' if this playlist belongs to none of them.
     """
     parsed = checkpoint(parse_pages(pages).drop("body"))
     listed = (
@@ -34,14 +85,18 @@ def missed_uploads(
     url = F.concat(F.lit(settings.watch_url), "video_id")
     missed = checkpoint(listed.join(videos, "video_id", "left_anti").withColumn("url", url))
 
-    newest = leading_items(latest_listings(parsed), settings.videos_per_channel, settings.watch_url)
+    listings = ingestion.latest_listings(parsed, channels)
+    newest = leading_items(listings, settings.videos_per_channel, settings.watch_url)
     payloads = latest_videos(infos, missed).select("url", "valid", "duration_seconds")
     known = flag_matches(missed, newest.select("url").distinct(), "url", "among_newest")
+    playlists = channels.select(F.col("uploads_playlist_id").alias("playlist_id")).distinct()
+    known = flag_matches(known, playlists, "playlist_id", "followed")
     reason = (
-        F.when(is_too_long(settings), "too_long")
+        F.when(ingestion.is_too_long(settings), "too_long")
         .when(~F.col("valid"), "invalid_payload")
         .when(F.col("among_newest"), "pending")
-        .otherwise("needs_backfill")
+        .when(F.col("followed"), "needs_backfill")
+        .otherwise("unfollowed")
     )
     return look_up(known, payloads, ["url"]).select(*listed.columns, reason.alias("reason"))
 

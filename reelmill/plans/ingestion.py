@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.locations import VIDEO_EXT
-from reelmill.operators.rows import flag_matches, last_per_key, look_up
+from reelmill.operators.rows import first_per_key, flag_matches, look_up, semi_join, union
 from reelmill.plans.storage import video_files
 from reelmill.session import checkpoint
 from reelmill.settings import Settings
@@ -24,7 +24,9 @@ def resolve_handles(handles: DataFrame, responses: DataFrame) -> DataFrame:
     parsed, and only an invalid one keeps its `body`. The result is checkpointed.
     """
     lines = handles.select("line_no", F.coalesce("channel_handle", F.lit("")).alias("handle"))
-    latest = last_per_key(responses.where(F.col("handle") != ""), ["handle"], ["response_id"])
+    newest = responses.groupBy("handle").agg(F.max("response_id").alias("response_id"))
+    wanted = semi_join(newest, lines.select("handle").where("handle != ''").distinct())
+    latest = semi_join(responses, wanted.select("response_id")).dropDuplicates(["response_id"])
     parsed = parse_channels(latest).withColumn("body", F.when(~F.col("valid"), F.col("body")))
     status = (
         F.when(F.col("handle") == "", "blank")
@@ -47,6 +49,15 @@ def channel_rows(parsed: DataFrame, ingested_at: Column) -> DataFrame:
     return parsed.select(*CHANNEL_FIELDS, "handle", "response_id", ingested_at.alias("ingested_at"))
 
 
+def refreshed_channels(channels: DataFrame, resolved: DataFrame) -> DataFrame:
+    """What `queues.due_channels` needs of the channels, as if resolved lines were upserted."""
+    named = ["id", "handle", "uploads_playlist_id"]
+    winners = first_per_key(resolved.where("valid").select(*named, "line_no"), ["id"], ["line_no"])
+    marked = winners.join(channels.select("id", "videos_last_processed"), "id", "left")
+    both = union([marked, channels.join(winners, "id", "left_anti")])
+    return both.select(*named, "videos_last_processed")
+
+
 def video_rows(parsed: DataFrame, ingested_at: Column, storage_uri: Column) -> DataFrame:
     """Parsed payloads as rows for the video table. They leave its frame stamp alone."""
     return parsed.select(

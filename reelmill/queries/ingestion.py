@@ -85,11 +85,28 @@ def ingest_routing(spark: SparkSession, folder: str, settings: Settings = SETTIN
 def missed_uploads(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """Videos that a playlist has listed but that the video table lacks, and why.
 
-    The `reason` is 'too_long', 'invalid_payload', 'pending' (a run will still meet the video) or
-    'needs_backfill' (it is no longer among the newest, so no regular run will).
+    The `reason` is 'too_long', 'invalid_payload', 'pending' (a run will still meet the video),
+    'needs_backfill' (it is no longer among the newest, so no regular run will) or 'unfollowed' (no
+    channel has that playlist, even after the handle file is read).
     """
     data = Snapshot(spark, folder)
-    return crawling.missed_uploads(data.playlist_pages, data.video_infos, data.videos, settings)
+    lines = ingestion.resolve_handles(data.handle_list, data.channel_responses)
+    channels = ingestion.refreshed_channels(data.channels, lines)
+    return crawling.missed_uploads(
+        data.playlist_pages, data.video_infos, channels, data.videos, settings
+    )
+
+
+def fetch_queue(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Write and return the handles, playlists and video URLs that the crawler must still fetch.
+
+    A target that the next ingestion needs is listed if its last answer is 'missing', 'invalid',
+    'incomplete' (a listing that breaks off before its fifth video) or 'outdated' (older than the
+    refresh period). `needed_by` counts the lines, due channels or playlist items that name it.
+    """
+    data = Snapshot(spark, folder)
+    corpus = Corpus.branch(data, CHANNELS)
+    return ingest.list_fetches(corpus, data.handle_list, data, settings).rows
 
 
 def upload_cadence(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:

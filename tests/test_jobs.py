@@ -218,6 +218,24 @@ def test_strict_mode_fails_and_writes_nothing(spark, data, branch, job):
             branch.read(name)
 
 
+def test_strict_ingestion_writes_no_channel_if_only_a_video_is_bad(data, branch):
+    before = versions(branch)
+    with pytest.raises(DataError, match="playlist_pages"):
+        ingest.ingest(branch, data.handle_list.where("channel_handle = '@c1'"), data, STRICT)
+    assert versions(branch) == before
+
+
+def test_a_skipped_video_is_no_rejected_row_and_is_resolved_once_processed(spark, corpus):
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "v1"}, {"video_id": "v2"}]))
+    for files in ([], [media_file("v1")]):
+        frames.extract_frames(corpus, table(spark, MEDIA_FILES, files), SETTINGS)
+    assert values(corpus.read("quarantine"), "job", "record_id", "resolved") == [
+        ("extract_frames", "v1", True),
+        ("extract_frames", "v2", False),
+    ]
+    assert set(values(setup.describe_stores(corpus), "rejected_rows")) == {0}
+
+
 def test_validation_puts_every_fetch_into_one_of_two_tables(data, branch):
     videos.validate(branch, data.video_infos)
     assert values(branch.read(videos.ACCEPTED_VIDEOS), "fetch_id") == [1, 2, 3, 4]
