@@ -13,12 +13,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.encoders.neural import OnnxImageEncoder, OnnxTextEncoder
-from reelmill.jobs import indexing, refresh, setup, transcribe, videos
+from reelmill.jobs import (
+    frames,
+    indexing,
+    ingest,
+    purge,
+    refresh,
+    repair,
+    setup,
+    transcribe,
+    videos,
+)
 from reelmill.jobs.refresh import Models
-from reelmill.models.index import CellIndex
-from reelmill.operators.search import nearest_points
-from reelmill.plans.audits import column_changes
-from reelmill.plans.search import HITS, describe_passages, embed_requests
+from reelmill.jobs.searching import search_passages
+from reelmill.plans.search import HITS
 from reelmill.queries.catalog import query_functions
 from reelmill.session import build_session
 from reelmill.settings import Settings, switch_is_on
@@ -31,7 +39,17 @@ from reelmill.streaming import monitors, points, upserts
 from reelmill.streaming.landing import Landing, catch_up
 
 _SETTING_READERS = {datetime: datetime.fromisoformat, bool: switch_is_on}
-_OTHER_JOBS = ("backfill", "refresh_statistics", "finish_chunks", "rebuild_chunks", "index")
+_OTHER_JOBS = (
+    "fetch_queue",
+    "backfill",
+    "refresh_statistics",
+    "finish_chunks",
+    "rebuild_chunks",
+    "reset_frames",
+    "index",
+    "repair",
+    "purge",
+)
 _STREAMS = ("videos", "channels", "speech", "media", "daily_views", "alerts", "transcription_lag")
 
 
@@ -82,13 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--hits", type=int, default=HITS)
     search.add_argument("--indexed", action="store_true", help="use the index of 'run index'")
 
-    show = command("show", _show, "corpus")
-    show.add_argument("table")
-    show.add_argument("--version", type=int, help="show the table as of an earlier commit")
-
-    diff = command("diff", _diff, "corpus")
-    diff.add_argument("table")
-    diff.add_argument("--since", type=int, metavar="VERSION", help="by default the last but one")
+    command("show", _show, "corpus").add_argument("table")
 
     for embeds_text in (run, follow, search):
         embeds_text.add_argument("--text-encoder", type=OnnxTextEncoder, metavar="ONNX_FOLDER")
@@ -158,7 +170,17 @@ def _run(options: argparse.Namespace) -> None:
     """Run a job on a corpus; 'all' is ingest, transcribe and extract_frames in this order."""
     settings, models, corpus = _settings(options), _models(options), _corpus(options)
     landed = Snapshot(corpus.spark, options.inputs)
+    file = options.handles
+    handles = read_unnumbered_handles(corpus.spark, file) if file else None
     match options.job:
+        case "fetch_queue":
+            ingest.list_fetches(corpus, handles or landed.handle_list, landed, settings)
+        case "purge":
+            purge.purge(corpus, handles or landed.handle_list, landed, settings)
+        case "repair":
+            repair.repair(corpus, landed.media_files, settings)
+        case "reset_frames":
+            frames.reset_frames(corpus, settings, models.image_encoder)
         case "backfill":
             videos.backfill(corpus, landed.video_infos, landed.media_files, settings)
         case "refresh_statistics":
@@ -170,8 +192,6 @@ def _run(options: argparse.Namespace) -> None:
         case "index":
             indexing.update_indexes(corpus, settings)
         case job:
-            file = options.handles
-            handles = read_unnumbered_handles(corpus.spark, file) if file else None
             jobs = refresh.JOBS if job == "all" else [job]
             refresh.refresh(corpus, landed, settings, jobs, handles, models)
 
@@ -214,25 +234,10 @@ def _search(options: argparse.Namespace) -> None:
     corpus, encoder = _corpus(options), _models(options).text_encoder
     typed = list(enumerate(options.texts, start=1))
     requests = corpus.spark.createDataFrame(typed, "request_id bigint, query_text string")
-    vectors, spec = embed_requests(requests, encoder), schemas.CHUNKS
-    if options.indexed:
-        hits = CellIndex(corpus, spec).search(vectors, options.hits)
-    else:
-        stored = corpus.chunks.read().select("id", "video_id", "vector")
-        hits = nearest_points(stored, vectors, spec.size, options.hits)
-    stores = (corpus.chunks.read(), corpus.transcripts.read(), corpus.videos.read())
-    passages = describe_passages(hits, *stores)
+    passages = search_passages(corpus, requests, encoder, options.hits, options.indexed)
     passages.orderBy("request_id", "rank").show(len(typed) * options.hits, truncate=80)
 
 
 def _show(options: argparse.Namespace) -> None:
     """Show rows of a corpus's table, such as run_counts, quarantine or downloads."""
-    _corpus(options).read(options.table, options.version).show(50, truncate=60)
-
-
-def _diff(options: argparse.Namespace) -> None:
-    """Count, per column, the stored values of a table that its latest commits have changed."""
-    table = _corpus(options).open(options.table)
-    since = table.version() - 1 if options.since is None else options.since
-    changes = column_changes(table.read(since), table.read(), table.spec)
-    changes.orderBy("column_name").show(len(table.spec.columns), truncate=False)
+    _corpus(options).read(options.table).show(50, truncate=60)

@@ -1,34 +1,52 @@
-"""Recovery drills: stop a job at its most delicate point, start it again and show the outcome."""
+"""Drills: stop a job or change its encoder at the most delicate point, and show the outcome."""
 
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.encoders.builtin import HashingTextEncoder, ThumbnailImageEncoder
+from reelmill.errors import EncoderMismatchError
 from reelmill.jobs import frames, ingest, transcribe
+from reelmill.jobs.searching import search_passages
+from reelmill.operators.embedding import Named
+from reelmill.operators.rows import flag_matches, union
+from reelmill.plans import queues
 from reelmill.plans.queues import with_point_count
-from reelmill.queries.defaults import SETTINGS
+from reelmill.queries.defaults import REBUILD_WORD_BUDGET, SETTINGS
 from reelmill.queries.ingestion import handle_file
+from reelmill.session import in_parallel
 from reelmill.settings import Settings
-from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import CHANNELS, CHUNKS, FRAMES, TRANSCRIPTS, VIDEOS, TableSpec
+from reelmill.sources.corpus import PART, Corpus
+from reelmill.sources.schemas import CHANNELS, CHUNKS, FRAMES, TRANSCRIPTS, VIDEOS, CollectionSpec
 from reelmill.sources.snapshot import Snapshot
 
+Job = Callable[[Corpus], object]
+
 
 class _Stopped(Exception):
     """Ends a run on purpose."""
 
 
-def stop_and_restart(corpus: Corpus, after: TableSpec, job: Callable[[Corpus], object]) -> None:
-    """Stop `job` right after its commit to a table, then run it from the written state alone."""
+def run_until(corpus: Corpus, commit: str, job: Job, times: int = 1) -> None:
+    """Stop `job` right after it has committed a table, or a `PART`, so many times."""
+    seen = []
 
-    def stop(table: str) -> None:
-        if table == after.name:
+    def stop(committed: str) -> None:
+        seen.append(committed)
+        if committed == commit and seen.count(commit) == times:
             raise _Stopped
 
     with suppress(_Stopped):
         job(Corpus(corpus.spark, corpus.path, after_commit=stop))
+
+
+def stop_and_restart(corpus: Corpus, commit: str, job: Job) -> None:
+    """Stop `job` right after its commit to a table, then run it from the written state alone."""
+    run_until(corpus, commit, job)
     job(Corpus(corpus.spark, corpus.path))
 
 
@@ -41,7 +59,7 @@ def ingest_restart(spark: SparkSession, folder: str, settings: Settings = SETTIN
     """
     data = Snapshot(spark, folder)
     corpus, handles = Corpus.branch(data, CHANNELS, VIDEOS, TRANSCRIPTS), handle_file(data)
-    stop_and_restart(corpus, VIDEOS, lambda run: ingest.ingest(run, handles, data, settings))
+    stop_and_restart(corpus, VIDEOS.name, lambda run: ingest.ingest(run, handles, data, settings))
     totals = (
         corpus.videos.read()
         .groupBy("channel_id")
@@ -80,7 +98,95 @@ def frames_restart(spark: SparkSession, folder: str, settings: Settings = SETTIN
     """
     data = Snapshot(spark, folder)
     corpus, media = Corpus.branch(data, VIDEOS, TRANSCRIPTS, FRAMES), data.media_files
-    stop_and_restart(corpus, FRAMES, lambda run: frames.extract_frames(run, media, settings))
+    stop_and_restart(corpus, FRAMES.name, lambda run: frames.extract_frames(run, media, settings))
     stamps = corpus.videos.read().select("video_id", "frames_processed_at")
     before = with_point_count(stamps, data.frames, "points_before")
     return with_point_count(before, corpus.frames.read(), "points_after")
+
+
+def commit_in_parts_job(
+    spark: SparkSession, folder: str, settings: Settings = replace(SETTINGS, commit_parts=4)
+) -> DataFrame:
+    """Stop transcription and frame extraction halfway and restart them; show what each run did.
+
+    Both jobs commit their queue in `commit_parts` parts, so the second run encodes only what the
+    first had not finished. One row per job and queued video: whether it is `done`, in which run,
+    and its numbers of points before, at the stop and at the end.
+    """
+    data = Snapshot(spark, folder)
+
+    def drill(name: str, spec: CollectionSpec, job: Job, queue: Callable) -> DataFrame:
+        corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, spec)
+        rows = with_point_count(queue(corpus).select("video_id"), data.read(spec), "points_before")
+        run_until(corpus, PART, job, times=settings.commit_parts // 2)
+        rows = flag_matches(rows, queue(corpus), "video_id", "left_at_stop")
+        rows = with_point_count(rows, corpus.table(spec).read(), "points_at_stop")
+        job(Corpus(spark, corpus.path))
+        rows = flag_matches(rows, queue(corpus), "video_id", "left_after")
+        rows = with_point_count(rows, corpus.table(spec).read(), "points_after")
+        run = F.when(~F.col("left_at_stop"), 1).when(~F.col("left_after"), 2)
+        return rows.select(
+            F.lit(name).alias("job"),
+            "video_id",
+            run.isNotNull().alias("done"),
+            run.alias("done_in_run"),
+            *("points_before", "points_at_stop", "points_after"),
+        )
+
+    speech = partial(
+        drill,
+        "transcribe",
+        CHUNKS,
+        lambda run: transcribe.transcribe(run, data.speech_results, settings),
+        lambda run: queues.awaiting_transcript(run.videos.read(), run.transcripts.read()),
+    )
+    pictures = partial(
+        drill,
+        "frames",
+        FRAMES,
+        lambda run: frames.extract_frames(run, data.media_files, settings),
+        lambda run: queues.without_frames(run.videos.read()),
+    )
+    return union(in_parallel(spark, speech, pictures))
+
+
+def encoder_change_job(
+    spark: SparkSession, folder: str, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Move a corpus from encoder 'a' to 'b' in nine steps, and show which of them it refuses.
+
+    A collection records the encoder that created or rebuilt it, and refuses writes and typed
+    searches with any other. One that was loaded from elsewhere accepts all. One row per step, with
+    the collection's `encoder` and `points` and the number of `transcripts` afterwards.
+    """
+    data = Snapshot(spark, folder)
+    corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, CHUNKS)
+    recut = replace(settings, word_budget=REBUILD_WORD_BUDGET)
+    extract = partial(frames.extract_frames, corpus, data.media_files, settings)
+    finish = partial(transcribe.finish_chunks, corpus, settings)
+    rebuild = partial(transcribe.rebuild_chunks, corpus, recut)
+    extend = partial(transcribe.transcribe, corpus, data.speech_results, settings)
+    search = partial(search_passages, corpus, data.requests)
+    attempts = [(extract, "a"), (extract, "b"), (finish, "a"), (rebuild, "a")]
+    attempts += [(step, "b") for step in (extend, search, rebuild, extend, search)]
+
+    outcomes = []
+    for number, (step, name) in enumerate(attempts, start=1):
+        spec = FRAMES if step is extract else CHUNKS
+        kind, accepted = ThumbnailImageEncoder if step is extract else HashingTextEncoder, False
+        with suppress(EncoderMismatchError):
+            step(Named(name, kind(seed=ord(name))))
+            accepted = True
+        collection = corpus.table(spec)
+        rows = union([collection.read().select("id"), corpus.transcripts.read().select("video_id")])
+        outcomes.append(
+            rows.agg(
+                F.lit(number).alias("step"),
+                F.lit(spec.name).alias("collection"),
+                F.lit(accepted).alias("accepted"),
+                F.lit(collection.encoder()).cast("string").alias("encoder"),
+                F.count("id").alias("points"),
+                F.count("video_id").alias("transcripts"),
+            )
+        )
+    return union(outcomes)

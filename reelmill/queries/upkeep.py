@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.locations import MediaFolder
-from reelmill.jobs import frames, setup
+from reelmill.jobs import frames, purge, repair, setup
 from reelmill.operators.rows import union
 from reelmill.plans import audits, queues, storage
 from reelmill.queries.defaults import SETTINGS
 from reelmill.settings import Settings
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import CHUNKS, COLLECTIONS, STORES, TRANSCRIPTS, VIDEOS
+from reelmill.sources.schemas import CHUNKS, COLLECTIONS, MEDIA_FILES, STORES, TRANSCRIPTS, VIDEOS
 from reelmill.sources.snapshot import Snapshot
 
 
@@ -25,7 +25,7 @@ def store_setup(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus.branch(data)
     setup.set_up(corpus, data, [CHUNKS])
     created = [spec.name for spec in setup.set_up(corpus, data)]
-    stores = setup.describe_stores(corpus)
+    stores = setup.describe_stores(corpus).drop("encoder")
     is_new = F.col("store").isin(created)
     return stores.select("store", is_new.alias("created"), *stores.columns[1:])
 
@@ -43,6 +43,47 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.violations(stores)
 
 
+def corpus_repair_job(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Remove orphaned and damaged rows and restore lost URIs; return each video that changed.
+
+    Removed rows are kept in the quarantine. A video that loses frame points or has none is queued
+    again, and one that loses its chunk points is found by `finish_chunks`. `needs_download` marks
+    those that still have work ahead but no file; they are added to the download list.
+    """
+    data = Snapshot(spark, folder)
+    corpus = Corpus.branch(data, VIDEOS, TRANSCRIPTS, *COLLECTIONS)
+    return repair.repair(corpus, data.media_files, settings)
+
+
+def channel_purge_job(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Remove the creators who are no longer followed; tell of every row and file whether it went.
+
+    A channel is followed if a line of the handle list resolves to it or spells its handle. With any
+    other go its videos, their transcripts and points; their files are listed for deletion.
+    `purged_channel_id` is the channel that a `removed` row went with.
+    """
+    data = Snapshot(spark, folder)
+    corpus = Corpus.branch(data, *STORES)
+    purge.purge(corpus, data.handle_list, data, settings)
+
+    def keys(tables: dict) -> DataFrame:
+        return union(
+            [
+                rows.select(F.lit(spec.name).alias("store"), F.col(spec.key[0]).alias("row_key"))
+                for spec, rows in tables.items()
+            ]
+        )
+
+    spared = data.media_files.join(corpus.read(purge.PURGED_FILES), "uri", "left_anti")
+    left = keys({spec: corpus.table(spec).read() for spec in STORES} | {MEDIA_FILES: spared})
+    given, key = keys({spec: data.read(spec) for spec in (*STORES, MEDIA_FILES)}), left.columns
+    return (
+        given.join(left.withColumn("stays", F.lit(True)), key, "left")
+        .join(corpus.table(purge.PURGED_ROWS).read(), key, "left")
+        .select(*key, F.col("stays").isNull().alias("removed"), "purged_channel_id")
+    )
+
+
 def vector_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored points whose vectors have the wrong size or cannot be trusted in a search.
 
@@ -135,8 +176,8 @@ def payload_health(spark: SparkSession, folder: str) -> DataFrame:
 def frame_coverage(spark: SparkSession, folder: str, settings: Settings = SETTINGS) -> DataFrame:
     """How evenly key frames cover each video, to find those worth extracting again.
 
-    One row per stored video with points. It is `sparse` if some stretch without a key frame, at
-    either end too, is over a second longer than the interval.
+    One row per stored video that is stamped or has usable points. It is `sparse` if it has none, or
+    if some stretch without one, at either end too, is over a second longer than the interval.
     """
     data = Snapshot(spark, folder)
     return audits.frame_gaps(data.frames, data.videos, settings.frame_interval)

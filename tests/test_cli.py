@@ -47,8 +47,10 @@ def test_a_corpus_is_built_followed_and_queried_from_the_command_line(spark, tmp
         main(["search", "w1", "--hits", "1", "--corpus", folder, *way])
         hits = capsys.readouterr().out
         assert "title of v1" in hits and "w1 w1" in hits and "w0" not in hits
-    main(["diff", "video_metadata", "--corpus", folder])
-    assert "|frames_processed_at|1|1|1|0|" in capsys.readouterr().out.replace(" ", "")
+    for job in ("fetch_queue", "repair", "purge"):
+        main(["run", job, *places, "--run-time", NOW.isoformat()])
+    assert corpus.read("fetch_queue").isEmpty()
+    assert values(corpus.videos.read(), "video_id", "frames_processed_at") == [("v1", NOW)]
 
     (tmp_path / "landing" / "video_infos").mkdir(parents=True)
     shutil.copy(f"{inputs}/video_infos.parquet", tmp_path / "landing" / "video_infos")

@@ -11,7 +11,10 @@ from tests.comparing import assert_same_rows, stated
 # The queries whose plan depends on a measured size.
 SIZE_DEPENDENT = [
     "chunk_search",
+    "channel_purge_job",
+    "chunk_transcripts",
     "corpus_refresh_job",
+    "corpus_repair_job",
     "frames_restart",
     "stream_daily_views",
     "stream_frame_points",
@@ -38,6 +41,8 @@ def results(spark, awkward_rows) -> dict:
     with pytest.MonkeyPatch.context() as patch:
         for limit in LIMITS:
             patch.setattr(limit, 0)
+        patch.setattr("reelmill.sources.table.BUCKET_BYTES", 1000)
+        patch.setattr("reelmill.sources.table._MAX_BUCKETS", 4)
         found = in_parallel(session, *(partial(run, name) for name in SIZE_DEPENDENT))
     return dict(zip(SIZE_DEPENDENT, found))
 

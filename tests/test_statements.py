@@ -24,6 +24,9 @@ STATED_WITHOUT_VECTORS = {
     "extract_frames_job": ("extracted_points", 512),
 }
 
+# These describe stores or runs, and so have rows even without any data.
+ALWAYS_FILLED = {"store_setup", "run_metrics", "encoder_change_job"}
+
 
 @pytest.fixture(scope="module")
 def folders(small, awkward_rows, tmp_path_factory) -> dict[str, str]:
@@ -81,6 +84,6 @@ def test_unstated_query_copes_with_awkward_rows(result_of, name, snapshot):
 
 
 @pytest.mark.parametrize("snapshot", ["empty"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"store_setup", "run_metrics"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - ALWAYS_FILLED))
 def test_empty_tables_give_no_rows(result_of, name, snapshot):
     assert result_of(name, snapshot).num_rows == 0
