@@ -81,7 +81,7 @@ def _repeated_spans(docs: DataFrame, depth: int, group_size: int, store: Store)
     found = union(
         [store(suffix_trees.leaves_of_deep_nodes(passages, top, n, waves)) for n in range(waves)]
     )
-    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
+    starts = F.sort_array(F.collect_list("start")).alias("starts")
     chained = map_batches(
         found.groupBy("text_id").agg(starts),
         lambda batch: {"text_id": batch["text_id"], "spans": _chain(batch["starts"], depth)},

@@ -21,15 +21,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import as_lists, from_binaries, gram_hashes, ranges, run_bounds, scramble
-from reelmill.operators.batches import Columns, arrow_schema, map_batches, pack
+from reelmill.llm.arrays import from_binaries, gram_hashes, ranges, scramble
+from reelmill.operators.batches import Columns, map_batches, pack
 
 # The most prefixes of one length that are ever lengthened. It bounds what tasks are sent.
 _MAX_FREQUENT = 2**20
 
 _SEAL_SYMBOLS = 4
 _LEAF_SCHEMA = "group bigint, text_id bigint, start int, crowded boolean, path binary"
-_REPEAT_SCHEMA = "text_id bigint, starts array<int>"
+_REPEAT_SCHEMA = "text_id bigint, start int"
 
 
 class _Suffixes(NamedTuple):
@@ -102,8 +102,8 @@ def _frequent_prefixes(passages: DataFrame, top: TreeTop, length: int, limit: in
 def leaves_of_deep_nodes(passages: DataFrame, top: TreeTop, wave: int, waves: int) -> DataFrame:
     """Build every `waves`-th group, and list the suffixes below internal nodes of full depth.
 
-    Gives rows of a `text_id` and the `starts` of some such suffixes. A prefix that is frequent
-    even at full depth is such a node itself, so its suffixes are scattered over all groups.
+    Gives the `text_id` and `start` of each. A prefix that is frequent even at full depth is such a
+    node itself, so its suffixes are scattered over all groups.
     """
 
     def deal(batch: pa.RecordBatch) -> Columns:
@@ -120,15 +120,10 @@ def leaves_of_deep_nodes(passages: DataFrame, top: TreeTop, wave: int, waves: in
             "path": pack(_paths(suffixes.words, suffixes.places[now], top.depth)),
         }
 
-    declared = arrow_schema(_REPEAT_SCHEMA)
-
     def build(leaves: pa.Table) -> pa.Table:
         symbols, _ = from_binaries(leaves["path"].combine_chunks(), np.uint16)
         deep = _below_deep_nodes(symbols.reshape(leaves.num_rows, -1))
-        found = leaves.select(["text_id", "start"]).filter(deep | leaves["crowded"].to_numpy())
-        text_ids, starts = (column.to_numpy() for column in found.sort_by("text_id").columns)
-        bounds = run_bounds(text_ids)
-        return pa.table([text_ids[bounds[:-1]], as_lists(starts, bounds)], schema=declared)
+        return leaves.select(["text_id", "start"]).filter(deep | leaves["crowded"].to_numpy())
 
     dealt = map_batches(passages, deal, _LEAF_SCHEMA)
     return dealt.groupBy("group").applyInArrow(build, _REPEAT_SCHEMA)
