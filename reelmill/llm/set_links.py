@@ -35,7 +35,8 @@ def link_within_buckets(sets: DataFrame, percent: int, store: Store) -> DataFram
     unsettled = store(_unsettled(members, stars.toDF("text_id", "group")))
     if not unsettled.isEmpty():
         prefixes = store(_prefixes(sets.join(unsettled, "text_id"), percent))
-        bridges = store(_confirmed(_pairs_across_groups(prefixes, percent), sets, percent))
+        postings = store(_postings(prefixes, percent))
+        bridges = store(_confirmed(_pairs_across_groups(postings, percent), sets, percent))
         if not bridges.isEmpty():
             stars = connected_components(stars.union(bridges))
     return stars.toDF("text_id", "group")
@@ -83,11 +84,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.where(100 * F.col("left") >= percent * F.col("size"))
 
 
-def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs of different groups that have enough left at some common item.
-
-    Only sets outside an item's largest group look for partners, so a crowd never meets itself.
-    """
+def _postings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The prefix rows that can have a partner, marked if `outside` their item's largest group."""
     per_group = prefixes.groupBy("item", "group").agg(
         F.count("*").alias("sets"), F.min("size").alias("size")
     )
@@ -95,14 +93,21 @@ def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
         F.max_by("group", F.struct("sets", "group")).alias("largest"),
         F.min("size").alias("least_size"),
     )
-    size, left = F.col("size"), F.col("left")
-    postings = (
+    return (
         look_up(prefixes, per_item, ["item"], "inner")
-        .where(_suffices(left, size, F.col("least_size"), percent))
+        .where(_suffices(F.col("left"), F.col("size"), F.col("least_size"), percent))
         .select("item", "text_id", "group", "size", "left", F.expr("group != largest as outside"))
     )
+
+
+def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different groups that have enough left at some common item.
+
+    Only sets outside an item's largest group look for partners, so a crowd never meets itself.
+    With stored postings, adaptive execution can split the rows of a common item.
+    """
     partners = postings.toDF("item", *(f"other_{name}" for name in postings.columns[1:]))
     once = ~F.col("other_outside") | (F.col("group") < F.col("other_group"))
-    enough = _suffices(F.least(left, "other_left"), size, F.col("other_size"), percent)
+    enough = _suffices(F.least("left", "other_left"), F.col("size"), F.col("other_size"), percent)
     met = postings.where("outside").join(partners, "item").where(once & enough)
     return met.select(F.col("text_id").alias("node"), F.col("other_text_id").alias("parent"))
