@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.scalars import let
 from reelmill.llm.license_templates import PHRASES, TEMPLATES
 from reelmill.llm.texts import whole_text
 from reelmill.operators.rows import evaluate_once
@@ -39,8 +40,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Label each document by the phrases that it has and the templates that its blocks match.
 
-    A null text is empty. Every row gets its own result, whether its id is null or repeated.
-    Columns besides `doc_id` and `text` are ignored.
+    Templates match in any case, and phrases in any case of A-Z. A null text is empty. Every row
+    gets its own result, whether its id is null or repeated. Other columns are ignored.
 
     Returns:
         One row per input row: `doc_id`, `n_words`; for the phrases their places `n_base`, the
@@ -79,7 +80,7 @@ def matching_blocks(
     Gives `doc_id`, a `text_hash` that tells rows of one id apart, the `block` by number and its
     text as `notice`, the `template` by number, its `label`, and the `containment` from 0 to 1.
     """
-    sets = [set(_words_of(wording)) for _, wording in templates]
+    sets = [set(re.findall(_WORD, wording.lower())) for _, wording in templates]
     if not (0 < percent <= 100 and sets and all(sets)):
         raise ValueError("percent must be from 1 to 100, and every template needs a word")
     if sum(map(len, sets)) > _MAX_TEMPLATE_WORDS:
@@ -93,7 +94,7 @@ def matching_blocks(
     blocks = blocks.select(
         "doc_id", "text_hash", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "notice")
     )
-    probes = evaluate_once(blocks, "words", F.array_distinct(_words(F.col("notice"))))
+    probes = evaluate_once(blocks, "words", F.array_distinct(_words(F.lower("notice"))))
     hits = probes.withColumn("word", F.explode("words")).join(F.broadcast(prefixes), "word")
 
     # Words that no template has cannot add to an overlap, so they are left out of the order.
@@ -112,14 +113,8 @@ def matching_blocks(
     )
 
 
-def _words_of(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.translate(_LOWER_CASE))
-
-
 def _words(text: Column) -> Column:
-    """The words of a text, with A-Z and no other letters in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _listed(labels: Column) -> Column:
@@ -128,7 +123,7 @@ def _listed(labels: Column) -> Column:
 
 def _rare_to_common(docs: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' words, ordered by how often they occur in all documents."""
-    used = docs.select(F.explode_outer(_words(whole_text())).alias("word"))
+    used = docs.select(F.explode_outer(_words(F.lower("text"))).alias("word"))
     counts = dict(used.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
@@ -151,7 +146,8 @@ def _index(
 def _phrase_places(text: Column, phrases: Wordings) -> Column:
     """The (start, label) of every place where the words of a phrase stand in a row."""
     nowhere = F.array().cast("array<struct<start bigint, label string>>")
-    sought = [(label, _words_of(wording)) for label, wording in phrases]
+    sought = [(label, re.findall(_WORD, said.translate(_LOWER_CASE))) for label, said in phrases]
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
     def places(words: Column, label: str, phrase: list[str]) -> Column:
         def place(word: Column, start: Column) -> Column:
@@ -162,9 +158,8 @@ def _phrase_places(text: Column, phrases: Wordings) -> Column:
 
         return F.array_compact(F.transform(words, place))
 
-    # The one-element array lets all phrases share one split of the text.
-    found = F.transform(
-        F.array(_words(text)), lambda words: F.concat(nowhere, *(places(words, *s) for s in sought))
-    )
+    def all_places(words: Column) -> Column:
+        return F.concat(nowhere, *(places(words, label, phrase) for label, phrase in sought))
+
     anywhere = "|".join(f"[{_SEPARATORS}]+".join(phrase) for _, phrase in sought)
-    return F.when(text.rlike(f"(?i){anywhere}"), found[0]).otherwise(nowhere)
+    return F.when(text.rlike(f"(?i){anywhere}"), let(_words(lowered), all_places)).otherwise(nowhere)
