@@ -19,7 +19,7 @@ _LEAST_DEPTH = 2
 
 @dataclass(frozen=True)
 class Forest:
-    """So many `trees` of one `depth`. Projections within `spill` standard deviations go both ways."""
+    """`trees` of one `depth`. Projections within `spill` standard deviations go both ways."""
 
     trees: int
     depth: int

@@ -12,8 +12,8 @@ BLOCK_SCHEMA = (
 
 # Elements that do not interrupt a block.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q "
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,7 +65,7 @@ class _Scope(NamedTuple):
 
     @property
     def group(self) -> int:
-        """Where the container around this text starts. One that holds text itself is a paragraph."""
+        """Where the container around this text starts. One with text of its own is a paragraph."""
         return self.containers[not (self.prose or self.heading)]
 
     def enter(self, tag: str, attributes: str, position: int) -> "_Scope":
@@ -86,7 +86,8 @@ class _Scope(NamedTuple):
 
 
 def _is_hidden(attributes: str) -> bool:
-    return bool(_HIDDEN_STYLE.search(attributes) or _HIDDEN_FLAG.search(_QUOTED.sub("", attributes)))
+    unquoted = _QUOTED.sub("", attributes)
+    return bool(_HIDDEN_STYLE.search(attributes) or _HIDDEN_FLAG.search(unquoted))
 
 
 def _names(attributes: str) -> set[str]:

@@ -123,7 +123,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into rows of `sequence_id`, padded `input_ids`, `n_tokens` and piece `offsets`."""
+    """Join pieces into rows of `sequence_id`, padded `input_ids`, `n_tokens` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     gathered = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
 

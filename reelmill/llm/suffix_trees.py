@@ -148,7 +148,7 @@ def subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _below_deep_nodes(paths: np.ndarray) -> np.ndarray:
-    """Which leaves hang from an internal node of full depth: the deeper of the forks beside them."""
+    """Which leaves hang from a node of full depth. A leaf hangs from the deeper fork beside it."""
     leaves, forks = subtree(paths)
     parent_depths = np.empty(len(leaves), np.int64)
     parent_depths[leaves] = np.maximum(np.append(forks, 0), np.append(0, forks))

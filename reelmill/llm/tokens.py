@@ -51,7 +51,7 @@ class Vocabulary:
             and not splitter.get("add_prefix_space")
             and not parts.get("normalizer")
             and not parts["model"].get("dropout")
-            and not any(" " in added["content"] or added["rstrip"] for added in parts["added_tokens"])
+            and not any(" " in one["content"] or one["rstrip"] for one in parts["added_tokens"])
         )
 
 
@@ -80,7 +80,8 @@ class Encoder:
         data, text_bounds = from_binaries(texts)
         cuts = _word_bounds(data, text_bounds)
         words = pc.dictionary_encode(as_binaries(data, cuts))
-        ids, bounds = from_binaries(self._ids_of(words.dictionary).take(words.indices), self._id_type)
+        word_ids = self._ids_of(words.dictionary).take(words.indices)
+        ids, bounds = from_binaries(word_ids, self._id_type)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:

@@ -151,7 +151,7 @@ class _LeafSearch:
         # A leaf that fits into one block is not worth dividing.
         largest = F.when(F.col("all") > self.block_size, F.col("largest"))
         rest = F.col("all") - F.zeroifnull(largest["count"])
-        layout = broadcast_if_small(sizes.select("leaf", largest.alias("largest"), rest.alias("rest")))
+        layout = broadcast_if_small(sizes.withColumns({"largest": largest, "rest": rest}))
 
         rest_blocks = self._blocks(F.col("rest"))
         all_blocks = rest_blocks + self._blocks(F.zeroifnull("largest.count"))

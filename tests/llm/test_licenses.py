@@ -10,7 +10,7 @@ from tests.llm.samples import documents, in_any_order, picked, prose, run_all
 CASES = [
     (None, (0, 0, None, None, "", "", 0.0)),
     (" .. ", (0, 0, None, None, "", "", 0.0)),
-    ("x ALL_rights\n\n(Reserved) cc-by cc cc by", (9, 3, 1, 7, "cc-by,reserved", "cc-by,reserved", 0.0)),
+    ("x ALL_rights\n\n(Reserved) cc-by cc cc by", (9, 3, 1, 7, *["cc-by,reserved"] * 2, 0.0)),
     ("acc by, cc byé, cc\xa0by", (5, 0, None, None, "", "", 0.0)),
     ("Licensed under CC BY-NC 4.0.", (7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1.0)),
     (" * Released under\n * the MIT License.", (5, 0, None, None, "", "mit", 1.0)),

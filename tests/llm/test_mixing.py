@@ -55,7 +55,7 @@ def test_what_a_source_cannot_supply_is_shared_by_weight(results):
 
 
 def test_the_mix_lists_whole_rows_in_the_order_of_their_positions(results):
-    uses = [(at, row["row_key"], row["doc_id"]) for row in results["plan"] for at in row["positions"]]
+    uses = [(at, r["row_key"], r["doc_id"]) for r in results["plan"] for at in r["positions"]]
     assert [row["doc_id"] for row in results["mixed"]] == [use[2] for use in sorted(uses)]
     assert list(results["mixed"][0]) == ["doc_id", "text", "source", *CLASHING]
 
@@ -74,7 +74,7 @@ def test_a_very_long_document_is_taken_whole(results):
     assert results["empty"] == []
 
 
-@pytest.mark.parametrize("bad", [("y", [1.0, -1.0, 1.0]), ("y", [1.0, 1.0]), CURVES[0], ("y", None)])
+@pytest.mark.parametrize("bad", [("y", [1, -1, 1]), ("y", [1, 1]), CURVES[0], ("y", None)])
 def test_unusable_schedules_are_refused(spark, bad):
     with pytest.raises(DataError, match="one schedule of 3 weights"):
         scheduled(spark, [CURVES[0], bad])

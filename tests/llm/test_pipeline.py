@@ -57,8 +57,8 @@ def test_every_use_in_the_mix_is_packed(stages):
 def test_packing_keeps_each_source_in_the_order_of_the_mix(stages):
     openings = sorted((p for p in stages[4] if p["start"] == 0), key=lambda p: p["doc_key"])
     for source in ("a", "b", None):
-        packed, mixed = ([r["doc_id"] for r in rs if r["source"] == source] for rs in (openings, stages[3]))
-        assert packed == mixed
+        packed = [piece["doc_id"] for piece in openings if piece["source"] == source]
+        assert packed == [row["doc_id"] for row in stages[3] if row["source"] == source]
 
 
 def test_a_second_run_resumes_from_the_written_stages(spark, folders, stages, monkeypatch):

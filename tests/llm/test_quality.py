@@ -16,7 +16,8 @@ SPOILERS = (
     lambda text: (text.split()[0] + " ") * 60,
 )
 TEXTS = [SPOILERS[n % 3](prose(n, 80)) if n % 4 == 0 else prose(n, 80, 300) for n in range(200)]
-ODD = [(200, None), (201, ""), (None, TEXTS[1]), (101, TEXTS[101]), (202, prose("long", 50_000, 300))]
+ODD = [(200, None), (201, ""), (None, TEXTS[1]), (101, TEXTS[101])]
+ODD += [(202, prose("long", 50_000, 300))]
 LABELS = [*((n, n % 4 > 0) for n in range(100)), (None, True), (5, None), (4, True)]
 SMALL = {"buckets": 4096}
 
