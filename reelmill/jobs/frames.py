@@ -51,8 +51,8 @@ def extract_frames(
     """
     collection = corpus.collection(FRAMES, name_of(encoder))
     with corpus.run(JOB, settings.run_time) as counts:
-        queue = counted(queues.without_frames(corpus.videos.read()).select("video_id", "channel_id"))
-        points = Written(collection)
+        waiting = queues.without_frames(corpus.videos.read())
+        queue, points = counted(waiting.select("video_id", "channel_id")), Written(collection)
         counts.update(queued=queue.count, processed=0, skipped=0)
         for part in in_parts(queue, settings.commit_parts):
             files = _files_in_range(media, part, settings)

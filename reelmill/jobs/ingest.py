@@ -95,7 +95,9 @@ def save_channels(
     return channels
 
 
-def list_fetches(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settings) -> Written:
+def list_fetches(
+    corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settings
+) -> Written:
     """Write what the crawler must still fetch, in place of the last list. No store is changed."""
     wanted = crawling.fetch_queue(
         ingestion.resolve_handles(handles, landed.channel_responses),

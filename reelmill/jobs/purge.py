@@ -60,7 +60,7 @@ def purge(corpus: Corpus, handles: DataFrame, landed: Snapshot, settings: Settin
             remove(spec)
 
         files = record.read().where(F.col("store") == MEDIA_FILES.name).drop("store")
-        files = semi_join(files.withColumnRenamed("row_key", "uri"), landed.media_files.select("uri"))
+        files = files.withColumnRenamed("row_key", "uri").join(landed.media_files, "uri", "semi")
         # A creator may have been followed again since an earlier purge.
         unneeded = files.join(corpus.videos.read(), "video_id", "left_anti")
         counts.update(
@@ -85,7 +85,8 @@ def _doomed_rows(
     """The rows and files that go, each with the channel that it goes with."""
     channels, stored = counted(unfollowed), corpus.videos.read()
     owned = F.col("channel_id") == F.col("purged_channel_id")
-    videos = counted(stored.join(channels.narrow("*"), owned).select("video_id", "purged_channel_id"))
+    theirs = stored.join(channels.narrow("*"), owned)
+    videos = counted(theirs.select("video_id", "purged_channel_id"))
     files = storage.manifest(landed.media_files, settings.media).where(F.col("ext") == VIDEO_EXT)
 
     def entries(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -94,9 +95,10 @@ def _doomed_rows(
 
     belongings = {spec: corpus.table(spec).read() for spec in (TRANSCRIPTS, CHUNKS, FRAMES)}
     labelled = belongings[FRAMES].join(channels.narrow("*"), owned)
+    profiles = channels.rows.selectExpr("*", "purged_channel_id as id", "null as video_id")
     return union(
         [
-            entries(CHANNELS, channels.rows.selectExpr("*", "purged_channel_id id", "null video_id")),
+            entries(CHANNELS, profiles),
             entries(VIDEOS, videos.rows),
             entries(FRAMES, labelled.join(stored, "video_id", "left_anti")),
             *(

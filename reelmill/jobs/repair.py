@@ -95,7 +95,8 @@ def _diagnose(
     videos = corpus.videos.read().select(
         "video_id", "frames_processed_at", "storage_uri", F.col("webpage_url").alias("url")
     )
-    videos = flag_matches(videos, media.selectExpr("uri as storage_uri"), "storage_uri", "uri_works")
+    uris = media.select(F.col("uri").alias("storage_uri"))
+    videos = flag_matches(videos, uris, "storage_uri", "uri_works")
     videos = flag_matches(videos, video_files(media, settings.media), "video_id", "has_file")
     transcripts = corpus.transcripts.read().select("video_id", F.lit(True).alias("transcribed"))
     facts = videos.withColumn("known", F.lit(True)).join(transcripts, "video_id", "full")

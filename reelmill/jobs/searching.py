@@ -27,5 +27,6 @@ def search_passages(
     if indexed:
         hits = CellIndex(corpus, CHUNKS, name_of(encoder)).search(vectors, count)
     else:
-        hits = nearest_points(chunks.select("id", "video_id", "vector"), vectors, CHUNKS.size, count)
+        points = chunks.select("id", "video_id", "vector")
+        hits = nearest_points(points, vectors, CHUNKS.size, count)
     return describe_passages(hits, chunks, corpus.transcripts.read(), corpus.videos.read())

@@ -43,7 +43,7 @@ class Clusters:
         centres: A vector belongs to the cluster whose centre is closest.
         means: The direction of the mean of each cluster's members.
         sizes: The number of members; 0 only for the single cluster of an empty collection.
-        settled: Whether the passes ended because they gained too little, not because of their limit.
+        settled: Whether the passes ended because they gained too little, and not at their limit.
     """
 
     centres: np.ndarray

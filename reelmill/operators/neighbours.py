@@ -131,7 +131,7 @@ def _crowd_anchors(items: DataFrame, size: int, least: float) -> np.ndarray:
     firsts = per_side.agg(F.min("id").alias("id"), F.count("*").alias("company"))
     crowded = firsts.where(F.col("company") >= _CROWD_MEMBERS).orderBy(F.desc("company"), "id")
     found = items.join(F.broadcast(crowded.limit(_CROWD_ANCHORS)), "id").toArrow()
-    tried = usable_points(found.sort_by([("company", "descending"), ("id", "ascending")]), size).units
+    _, tried = usable_points(found.sort_by([("company", "descending"), ("id", "ascending")]), size)
     anchors = []
     for place, unit in enumerate(tried):
         if not (tried[anchors] @ unit >= least).any():

@@ -161,7 +161,9 @@ def nearest_points(points: DataFrame, requests: DataFrame, size: int, count: int
     return rank_hits(over_points(points, size, answer, hit_schema(points)), count)
 
 
-def points_within(points: DataFrame, requests: SharedRequests, size: int, least: float) -> DataFrame:
+def points_within(
+    points: DataFrame, requests: SharedRequests, size: int, least: float
+) -> DataFrame:
     """For each (request_id, vector), all points with a cosine of at least `least`.
 
     If the requests have a `channel_id`, it confines them to the points with that one.

@@ -101,7 +101,7 @@ def evidence(
     texts = with_chunk_text(spoken, semi_join(transcripts, owners)).select("id", "text")
     moments = _closest_points(hits, frames, FRAMES, requests, "timestamp_sec")
     rate = ratio(reactions(), F.col("view_count")).alias("engagement_rate")
-    audiences = semi_join(videos.select("video_id", "title", "channel_id", "view_count", rate), owners)
+    audiences = videos.select("video_id", "title", "channel_id", "view_count", rate)
     creators = channels.select(
         F.col("id").alias("channel_id"), "handle", shown_subscribers().alias("subscribers")
     )
@@ -109,7 +109,7 @@ def evidence(
         hits.rows.join(requests.select("request_id", "query_text"), "request_id")
         .join(passages.join(texts, "id"), _PAIR, "left")
         .join(moments.select(*_PAIR, "timestamp_sec"), _PAIR, "left")
-        .join(audiences, "video_id", "left")
+        .join(semi_join(audiences, owners), "video_id", "left")
     )
     said = F.array_intersect(search_words(F.col("query_text")), search_words(F.col("text")))
     return look_up(described, creators, ["channel_id"]).select(

@@ -78,7 +78,8 @@ def with_chunk_text(chunks: DataFrame, transcripts: DataFrame) -> DataFrame:
         .groupBy("video_id", F.col("segment.id").alias("segment_id"))
         .agg(F.min_by("segment.text", "place").alias("said"))
     )
-    wanted = chunks.select("id", "video_id", F.posexplode("segment_ids").alias("slot", "segment_id"))
+    each_segment = F.posexplode("segment_ids").alias("slot", "segment_id")
+    wanted = chunks.select("id", "video_id", each_segment)
     in_order = F.sort_array(F.collect_list(F.struct("slot", "said")))["said"].alias("found")
     texts = wanted.join(segments, ["video_id", "segment_id"]).groupBy("id").agg(in_order)
     found = F.coalesce("found", F.array())
@@ -107,7 +108,7 @@ def mentions(transcripts: DataFrame, requests: DataFrame) -> DataFrame:
 
     def runs(length: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size("words") - length + 1)
-        spelt = F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
+        spelt = F.transform(starts, lambda at: F.array_join(F.slice("words", at, length), " "))
         return F.when(length <= F.size("words"), F.array_distinct(spelt)).otherwise(F.array())
 
     timed = F.filter("speech", lambda segment: has_keys(segment, ("start", "text")))

@@ -161,7 +161,8 @@ class Corpus:
             waiting = table.read().where((F.col("job") == job) & ~F.col("resolved"))
             table.update(semi_join(waiting, mended).withColumn("resolved", F.lit(True)))
         refused = union(entries).dropDuplicates(["source", "record_id"])
-        return table.upsert(refused.withColumns({"job": F.lit(job), "resolved": F.lit(False)})).count
+        opened = refused.withColumns({"job": F.lit(job), "resolved": F.lit(False)})
+        return table.upsert(opened).count
 
     def report_duplicates(self, batches: Mapping[TableSpec, DataFrame]) -> int:
         """Record and count the keys that the batch for each store holds several times."""

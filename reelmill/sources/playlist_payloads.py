@@ -71,7 +71,7 @@ def filled_pages(parsed: DataFrame) -> DataFrame:
 def listing_completeness(parsed: DataFrame, wanted: int) -> DataFrame:
     """Each listing, and whether it is `complete` as far as its first `wanted` items go.
 
-    It is if its unbroken run of readable pages from page 0 holds that many, or includes a last page.
+    It is if its unbroken run of readable pages from page 0 holds that many, or a last page.
     """
     readable = F.col("items").isNotNull() & (F.col("page_no") >= 0)
     pages = last_attempts(parsed, "items", "continues").select(

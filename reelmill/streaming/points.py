@@ -55,10 +55,11 @@ def follow_speech(
         judged = checkpoint(judged.join(transcripts, ["video_id", "result_id"], "left_anti"))
         refusal = F.nullif("outcome", F.lit("inserted"))
         accepted = judged.where(refusal.isNull())
+        rejected = rejects(judged, SPEECH_RESULTS, refusal)
         in_parallel(
             corpus.spark,
             lambda: transcribe.store_transcripts(corpus, accepted, settings(), encoder),
-            lambda: corpus.quarantine(rejects(judged, SPEECH_RESULTS, refusal), job="follow_speech"),
+            lambda: corpus.quarantine(rejected, job="follow_speech"),
         )
 
     return each_batch(corpus, "speech", results, merge)

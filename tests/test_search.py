@@ -305,5 +305,6 @@ def test_recall_among_thousands_of_videos_with_one_and_two_levels_of_cells(
         lambda: neighbours.nearest_neighbours(items, size, 5),
         lambda: dict(values(neighbours.close_groups(items, size, 0.95), "id", "group")),
     )
-    assert exact.recall(values(nearest, "id", "rank", "neighbour", "score"), stock, stock, 5) >= 0.95
+    found = values(nearest, "id", "rank", "neighbour", "score")
+    assert exact.recall(found, stock, stock, 5) >= 0.95
     assert np.mean([groups[a] == groups[b] for a, b in exact.close_pairs(stock, 0.95)]) >= 0.99

@@ -31,7 +31,8 @@ def data(spark, tmp_path_factory) -> Snapshot:
         handle_list=[{"line_no": 1, "channel_handle": "@MINE"}],
         channels=[{"id": name, "handle": f"@{name}"} for name in owners[:2]],
         video_metadata=[
-            {"video_id": name, "channel_id": name, "frames_processed_at": NOW} for name in owners[:2]
+            {"video_id": name, "channel_id": name, "frames_processed_at": NOW}
+            for name in owners[:2]
         ],
         transcripts=[{"video_id": name} for name in owners],
         transcript_chunks=points(384),
@@ -93,14 +94,16 @@ def test_a_restarted_run_encodes_only_the_parts_that_were_not_committed(spark, c
     run_until(corpus, PART, job)
     assert set(values(corpus.frames.read(), "video_id")) == {"v1", "v2"}
     job(corpus)
-    assert values(corpus.videos.read().dropna(subset="frames_processed_at"), "video_id") == names[1:]
+    stamped = corpus.videos.read().dropna(subset="frames_processed_at")
+    assert values(stamped, "video_id") == names[1:]
     assert encoded.value == 5
 
 
 def test_a_collection_is_tied_to_its_first_encoder_until_it_is_reset(spark, corpus):
     corpus.ensure_stores()
     corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": "v1"}]))
-    files, results = table(spark, MEDIA_FILES, [media_file()]), table(spark, SPEECH_RESULTS, [result(1)])
+    files = table(spark, MEDIA_FILES, [media_file()])
+    results = table(spark, SPEECH_RESULTS, [result(1)])
     frames.extract_frames(corpus, files, SETTINGS)
     transcribe.transcribe(corpus, results, SETTINGS, Named("mine", HashingTextEncoder()))
     assert values(corpus.read("collection_registry"), "encoder") == ["mine", "thumbnail-8/0"]
