@@ -162,4 +162,5 @@ def _phrase_places(text: Column, phrases: Wordings) -> Column:
         return F.concat(nowhere, *(places(words, label, phrase) for label, phrase in sought))
 
     anywhere = "|".join(f"[{_SEPARATORS}]+".join(phrase) for _, phrase in sought)
-    return F.when(text.rlike(f"(?i){anywhere}"), let(_words(lowered), all_places)).otherwise(nowhere)
+    has_any = text.rlike(f"(?i){anywhere}")
+    return F.when(has_any, let(_words(lowered), all_places)).otherwise(nowhere)
