@@ -9,7 +9,7 @@ whichever rounds its documents fall into, and all tasks together give exactly th
 single pass over the whole corpus would.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from reelmill.llm.arrays import as_binaries, bounds_of, from_binaries, ranges, run_bounds
 from reelmill.llm.staging import stored
 from reelmill.llm.texts import whole_text
-from reelmill.llm.tokens import Encoder, Vocabulary
-from reelmill.operators.batches import Columns, map_batches, map_partitions, schema_of, to_lists
+from reelmill.llm.tokens import Encoder, Vocabulary, shared_encoder
+from reelmill.operators.batches import Columns, map_batches, schema_of, to_lists
 from reelmill.operators.ordered import with_running_total
 
 _PIECE_SCHEMA = (
@@ -111,9 +111,9 @@ def pack_documents(
         document's `doc_tokens`, the piece's `start` and `length` among them, its `sequence_id` and
         `offset` there, and its `ids` as little-endian unsigned 32-bit numbers.
     """
-    id_type = vocabulary.id_type()
+    id_type = Encoder(vocabulary).id_type
     order = F.xxhash64("doc_id", whole_text()) if order is None else order
-    encoded = stored(_encode(docs, vocabulary, id_type, order))
+    encoded = stored(_encode(docs, vocabulary, order))
     queued, schedule = _queue_up(encoded.select("number", "source", "order", "doc_tokens"), packing)
     return map_batches(
         encoded.drop("order").join(queued, "number"),
@@ -145,24 +145,21 @@ def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFra
     )
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary, id_type: str, order: Column) -> DataFrame:
+def _encode(docs: DataFrame, vocabulary: Vocabulary, order: Column) -> DataFrame:
     """Replace each text by its `ids` and their count, and give each row a unique `number`."""
-    by_word = vocabulary.splits_at_spaces()
+    encoder = shared_encoder(docs.sparkSession, vocabulary)
     carried = ("doc_id", "source", "order")
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        encode = None
-        for batch in batches:
-            encode = encode or Encoder(vocabulary, id_type, by_word)
-            ids, bounds = encode(batch["text"])
-            columns = {name: batch[name] for name in carried}
-            yield columns | {"doc_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)}
+    def work(batch: pa.RecordBatch) -> Columns:
+        ids, bounds = encoder()(batch["text"])
+        columns = {name: batch[name] for name in carried}
+        return columns | {"doc_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)}
 
     rows = docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), order.alias("order"), "text"
     )
     schema = f"{schema_of(rows, *carried)}, doc_tokens bigint, ids binary"
-    return map_partitions(rows, work, schema).withColumn("number", F.monotonically_increasing_id())
+    return map_batches(rows, work, schema).withColumn("number", F.monotonically_increasing_id())
 
 
 def _queue_up(rows: DataFrame, packing: Packing) -> tuple[DataFrame, RoundRobin]:

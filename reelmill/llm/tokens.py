@@ -2,25 +2,29 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelmill.llm.arrays import as_binaries, bounds_of, from_binaries
 
-# A task forgets the words that it has encoded when they take more room than this.
+# An encoder forgets the words that it has seen when they take more room than this.
 _MEMORY_BYTES = 2**24
 
 # Words per call of the tokenizer, which needs some hundred bytes for each token.
 _WORDS_AT_ONCE = 4096
 
-# The last but one byte of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+# In UTF-8, the first and the last but one byte of every white-space character beyond ASCII.
+_WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_MIDDLES = [0x80, 0x81, 0x9A, 0xC2]
 
 
 @dataclass(frozen=True)
@@ -36,63 +40,79 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), end_id)
 
-    def id_type(self) -> str:
-        """The narrowest NumPy type that holds every id."""
-        highest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        return "<u2" if highest < 2**16 else "<u4"
 
-    def splits_at_spaces(self) -> bool:
-        """Whether a word's ids are the same wherever it stands, as in plain byte-level BPE."""
-        parts = json.loads(self.definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        return (
+class Encoder:
+    """Encodes batches of texts.
+
+    In plain byte-level BPE a word has the same ids wherever it stands. Each distinct word is then
+    given to the tokenizer only once, which is several times faster and changes no id.
+
+    Attributes:
+        id_type: The narrowest NumPy type that holds every id.
+        by_word: Whether the vocabulary allows that.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        parts = json.loads(vocabulary.definition)
+        splitter, added = parts.get("pre_tokenizer") or {}, parts["added_tokens"]
+        reserved = set("".join(token["content"] for token in added))
+        self.by_word = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not parts.get("normalizer")
             and not parts["model"].get("dropout")
-            and not any(" " in one["content"] or one["rstrip"] for one in parts["added_tokens"])
+            and not reserved & set(string.whitespace)
+            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
         )
-
-
-class Encoder:
-    """Encodes the batches of one task. With `by_word`, each distinct word is encoded only once."""
-
-    def __init__(self, vocabulary: Vocabulary, id_type: str, by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id, self._id_type = vocabulary.end_id, id_type
-        self._encode: Callable = self._word_by_word if by_word else self._text_by_text
+        highest = max(Tokenizer.from_str(vocabulary.definition).get_vocab().values())
+        self.id_type = "<u2" if max(highest, vocabulary.end_id) < 2**16 else "<u4"
+        self._vocabulary = vocabulary
+        self._punctuation = [ord(mark) for mark in string.punctuation if mark not in reserved]
         self._words = self._word_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and the bounds of each text's."""
-        ids, bounds = self._encode(texts)
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        ids, bounds = self._word_by_word(texts) if self.by_word else self._text_by_text(texts)
+        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in _strings(texts))
-        rows = [np.array(encoding.ids, self._id_type) for encoding in encodings]
+        rows = [np.array(encoding.ids, self.id_type) for encoding in encodings]
         return np.concatenate(rows), bounds_of(list(map(len, rows)))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binaries(texts)
-        cuts = _word_bounds(data, text_bounds)
+        is_cut = _token_borders(data, self._punctuation)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(as_binaries(data, cuts))
         word_ids = self._ids_of(words.dictionary).take(words.indices)
-        ids, bounds = from_binaries(word_ids, self._id_type)
+        ids, bounds = from_binaries(word_ids, self.id_type)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _MEMORY_BYTES:
             self._words = self._word_ids = pa.array([], pa.binary())
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the many known words up among the batch's few is the faster way round.
+        in_batch = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, parts)])
+        # Both change in one step, so that a task which fails here leaves them matching.
+        self._words, self._word_ids = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._word_ids, *map(self._encode_words, parts)]),
+        )
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -100,7 +120,19 @@ class Encoder:
             _strings(words), is_pretokenized=True, add_special_tokens=False
         )
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return as_binaries(np.array(encoding.ids, self._id_type), bounds)
+        return as_binaries(np.array(encoding.ids, self.id_type), bounds)
+
+
+def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """Gives a task its encoder. That lives in a broadcast value, which a worker keeps."""
+    shared = spark.sparkContext.broadcast(asdict(vocabulary))
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(**shared.value))
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _strings(column: pa.Array) -> list[str]:
@@ -108,11 +140,21 @@ def _strings(column: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values]
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut before each space that surely follows no white space. No token reaches across there."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, last_but_one = data[spaces - 1], data[spaces - 2]
-    safe = (last > 0x20) & ((last < 0x80) | ~np.isin(last_but_one, _WIDE_SPACE_BYTES))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+def _token_borders(data: np.ndarray, punctuation: list[int]) -> np.ndarray:
+    """Mark places between bytes that no token reaches across, whatever stands further away.
+
+    They are where white space begins, after a lone line break, and between an ASCII letter and
+    punctuation.
+    """
+    data, is_cut = np.pad(data, (0, 2)), np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, maybe_wide = data[spaces - 1], np.isin(data[spaces - 2], _WIDE_SPACE_MIDDLES)
+    openings = spaces[(last > 0x20) & ((last < 0x80) | ~maybe_wide)]
+    is_cut[openings] = True
+
+    lines = openings[data[openings] == ord("\n")] + 1
+    is_cut[lines[(data[lines] > 0x20) & ~np.isin(data[lines], _WIDE_SPACE_STARTS)]] = True
+
+    marks = np.flatnonzero(np.isin(np.arange(256), punctuation).take(data))
+    is_cut[marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]] = True
+    return is_cut

@@ -7,16 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from reelmill.llm import recipe
 from reelmill.llm.packing import Packing, pack_documents, sequences
-from reelmill.llm.tokens import Encoder
+from reelmill.llm.tokens import Encoder, Vocabulary
 from tests.llm.samples import documents, in_any_order, prose, run_all
 
 VOCABULARY = recipe.vocabulary()
 TOKENIZER = Tokenizer.from_str(VOCABULARY.definition)
-ENCODERS = [Encoder(VOCABULARY, "<u2", by_word) for by_word in (True, False)]
+ENCODER = Encoder(VOCABULARY)
 
 FRAGMENTS = [*"  \n\t\xa0\x85 　\x1caé'1.赤🔥", "'s", "<|endoftext|>"]
 ROWS = [(n, prose(n, n % 40), "aabc"[n % 4]) for n in range(160)]
@@ -48,10 +48,16 @@ def results(spark):
 @settings(deadline=None, max_examples=100, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
-    assert VOCABULARY.splits_at_spaces()
-    for encode in ENCODERS:
-        ids, bounds = encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+    ids, bounds = ENCODER(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
+def test_a_vocabulary_that_looks_across_words_gets_whole_texts():
+    changed = Tokenizer.from_str(VOCABULARY.definition)
+    changed.normalizer = normalizers.Replace("two words", "one")
+    encode = Encoder(Vocabulary(changed.to_str(), end_id=70_000))
+    assert ENCODER.by_word and not encode.by_word
+    assert encode(pa.array(["two words", None]))[0].tolist() == [ids_of("one")[0], 70_000, 70_000]
 
 
 def test_the_pieces_of_each_row_put_together_are_its_ids(results):
