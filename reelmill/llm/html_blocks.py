@@ -10,20 +10,20 @@ BLOCK_SCHEMA = (
     "in_article int, in_furniture int, group_share double>"
 )
 
-# Elements that do not interrupt a block.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
-)
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not shown as text.
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements that end where the next of their kind begins.
-_SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+_SELF_ENDING = frozenset("dd dt li td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _CONTAINERS = frozenset("article aside div footer form header main nav section".split())
+# The elements that begin and end a block. All others, unknown ones too, stand within a line.
+_BLOCKS = frozenset(
+    "address body center details dialog dl fieldset figure head hgroup hr html legend menu ol "
+    "summary table tbody tfoot thead tr ul".split()
+).union(_HEADINGS, _PROSE, _CONTAINERS)
 
 # The elements, and the words in class, id or role, that mark an article or what surrounds it.
 _ARTICLE_TAGS = frozenset("article main".split())
@@ -71,17 +71,17 @@ class _Scope(NamedTuple):
     def enter(self, tag: str, attributes: str, position: int) -> "_Scope":
         names = _names(attributes) if attributes and tag not in ("html", "body") else set()
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-        heading = tag in _HEADINGS
+        # An article's own header holds its headline, and what wraps the main part is no furniture.
+        marks -= {"header"} if self.in_article else set()
         return _Scope(
             tag,
             (position, self.containers[0]) if tag in _CONTAINERS else self.containers,
             self.unseen or tag in _UNSEEN or _is_hidden(attributes),
             self.linked or (tag == "a" and "href" in attributes.lower()),
-            heading or (self.heading and tag in _INLINE),
+            tag in _HEADINGS or (self.heading and tag not in _BLOCKS),
             tag in _PROSE or (self.prose and tag not in _CONTAINERS),
             self.in_article or tag in _ARTICLE_TAGS or bool(names & _ARTICLE_NAMES),
-            # An article's own header holds its headline.
-            self.in_furniture or bool(marks - {"header"} if self.in_article else marks),
+            (self.in_furniture or bool(marks)) and tag != "main",
         )
 
 
@@ -126,12 +126,13 @@ def text_blocks(page: str | None) -> list[dict]:
         tag, attributes = markup["tag"].lower(), markup["attributes"]
         if tag == "br":
             add(" ")
-        elif runs[-1] and not (tag in _INLINE or tag in _UNSEEN or scopes[-1].unseen):
+        elif tag in _BLOCKS:
             runs.append([])
+            close("p")
         if markup["end"]:
             close(tag)
         elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
-            if tag in ("a", "p") or (tag in _SELF_ENDING and scopes[-1].tag == tag):
+            if tag == "a" or (tag in _SELF_ENDING and scopes[-1].tag == tag):
                 close(tag)
             scopes.append(scopes[-1].enter(tag, attributes, position))
             open_tags[tag] += 1
@@ -141,7 +142,7 @@ def text_blocks(page: str | None) -> list[dict]:
 
 def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
     blocks, unlinked = [], Counter()
-    for run in runs:
+    for run in filter(None, runs):
         words = "".join(text for text, _ in run).split()
         if words:
             scope = max(run, key=lambda part: len(part[0].strip()))[1]

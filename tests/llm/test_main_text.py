@@ -20,8 +20,9 @@ PAGES = [
     ("<html><script>document.write('<p>no</p>')</script>", []),
     (
         f"""<header><h1>Site</h1>{MENU}</header><div class="cookie-banner"><p>{ASIDE}</div>
-        <main><article><header><h1>Fish &amp; chips</h1></header><p>{FIRST}<div class=ad>Buy</div>
-        <h2>Part two</h2><p>Short.<ul><li>one<li>two</ul><p>{SECOND} <a href=x>a link</a></article>
+        <main><article><header><h1>Fish &amp; chips</h1></header><p>{FIRST}
+        <div class=ad><p>{ASIDE}</p></div><h2>Part two</h2><p>Short.
+        <ul><li>one<li>two</ul><p>{SECOND} <a href=x>a link</a></article>
         <section id="comments"><article><p>{ASIDE}</p></article></section></main>
         <aside><p>{ASIDE}</aside><form><label>Mail</label><button>Go</button></form>
         <footer>© Example</footer>""",
@@ -49,7 +50,7 @@ def tree(spark):
 @pytest.mark.parametrize(
     "page, texts",
     [
-        ("a<b>b</b>c<br>d\n\t e&nbsp;f", ["abc d e f"]),
+        ("a<my-tag>b</my-tag>c<br>d\n\t e&nbsp;f", ["abc d e f"]),
         ("&lt;p&gt; &amp;amp; &#233;&#x1F525; 1 < 2", ["<p> &amp; é🔥 1 < 2"]),
         ("<P title='a>b'>one</P><!-- <p>no --><div>two", ["one", "two"]),
         ("<title>no</title><STYLE>p{}</STYLE>yes<script>'</p>'", ["yes"]),
