@@ -38,7 +38,8 @@ def test_text_vectors_depend_on_the_text_alone():
 
 
 def test_picture_vectors_depend_on_the_picture_alone():
-    noise = np.random.default_rng(0).integers(0, 250, (2, 30, 20, 3), np.uint8)
+    patches = np.random.default_rng(0).integers(0, 250, (2, 8, 8, 3), np.uint8)
+    noise = patches.repeat(4, axis=1).repeat(3, axis=2)
     pictures = np.stack([noise[0], noise[0] + 3, noise[1], noise[0] * 0])
     encoded = ThumbnailImageEncoder()(pictures)
     assert np.array_equal(encoded, np.vstack([ThumbnailImageEncoder()(p[None]) for p in pictures]))
