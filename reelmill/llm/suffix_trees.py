@@ -28,7 +28,7 @@ from reelmill.operators.batches import Columns, map_batches, pack
 _MAX_FREQUENT = 2**20
 
 _SEAL_SYMBOLS = 4
-_LEAF_SCHEMA = "group bigint, text_id bigint, start int, crowded boolean, path binary"
+_LEAF_SCHEMA = "group int, text_id bigint, start int, crowded boolean, path binary"
 _REPEAT_SCHEMA = "text_id bigint, start int"
 
 
@@ -113,7 +113,7 @@ def leaves_of_deep_nodes(passages: DataFrame, top: TreeTop, wave: int, waves: in
         groups = (np.where(crowded, scattered, prefixes) % top.groups).astype(np.int64)
         now = groups % waves == wave
         return {
-            "group": groups[now],
+            "group": groups[now] // waves,
             "text_id": suffixes.text_ids[now],
             "start": suffixes.starts[now],
             "crowded": crowded[now],
@@ -125,7 +125,10 @@ def leaves_of_deep_nodes(passages: DataFrame, top: TreeTop, wave: int, waves: in
         deep = _below_deep_nodes(symbols.reshape(leaves.num_rows, -1))
         return leaves.select(["text_id", "start"]).filter(deep | leaves["crowded"].to_numpy())
 
-    dealt = map_batches(passages, deal, _LEAF_SCHEMA)
+    # Groups are few and large, so they are dealt out in turn; a hash would pile some up.
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, math.ceil(top.groups / waves))
+    dealt = map_batches(passages, deal, _LEAF_SCHEMA).repartitionById(tasks, "group")
     return dealt.groupBy("group").applyInArrow(build, _REPEAT_SCHEMA)
 
 
