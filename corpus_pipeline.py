@@ -15,6 +15,7 @@ from reelmill.llm.minhash import drop_near_duplicates
 from reelmill.llm.packing import Packing, pack_documents, stored_order
 from reelmill.llm.quality import select_documents
 from reelmill.llm.substrings import remove_repeats
+from reelmill.llm.texts import unboxed
 from reelmill.session import build_session, prepare, scratch_folder
 from reelmill.sources.files import Folder
 
@@ -36,11 +37,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents that lose all their words."""
     prepare(spark)
-    cleaned = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).drop(
-        *({"n_words", "n_removed", "spans"} - set(docs.columns))
-    )
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeats(docs.select("doc_id", "text", others))
+    left = cleaned.where("n_removed = 0 or n_removed < n_words")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unboxed(left, text=F.col("text"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
