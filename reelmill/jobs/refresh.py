@@ -52,11 +52,9 @@ def refresh(
     media = landed.media_files
     if "ingest" in jobs:
         ingest.ingest(corpus, landed.handle_list if handles is None else handles, landed, settings)
-    if "transcribe" in jobs:
-        if models.speech_model:
-            results = transcribe.recognise_queue(corpus, media, models.speech_model, settings)
-        else:
-            results = landed.speech_results
-        transcribe.transcribe(corpus, results, settings, models.text_encoder)
+    if "transcribe" in jobs and (model := models.speech_model):
+        transcribe.transcribe_files(corpus, media, model, settings, models.text_encoder)
+    elif "transcribe" in jobs:
+        transcribe.transcribe(corpus, landed.speech_results, settings, models.text_encoder)
     if "extract_frames" in jobs:
         frames.extract_frames(corpus, media, settings, models.image_encoder, models.decoder)

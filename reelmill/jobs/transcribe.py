@@ -1,6 +1,7 @@
 """Storing transcripts and keeping the chunk collection in step with them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -79,6 +80,22 @@ def recognise_queue(
     return checkpoint(recognise_speech(files, model, settings.run_time))
 
 
+def transcribe_files(
+    corpus: Corpus, media: DataFrame, model: SpeechModel, settings: Settings, encoder: TextEncoder
+) -> None:
+    """Recognise and store the queue part by part, so that a stop wastes little of the model's work.
+
+    Each part is a run of `transcribe` with counts of its own.
+    """
+    corpus.collection(CHUNKS, name_of(encoder))
+    waiting = queues.awaiting_transcript(corpus.videos.read(), corpus.transcripts.read())
+    files = video_files(media, settings.media).select("video_id", "uri")
+    queue = counted(semi_join(files, waiting.select("video_id")))
+    for part in in_parts(queue, settings.commit_parts):
+        results = recognise_queue(corpus, part.rows, model, settings)
+        transcribe(corpus, results, replace(settings, commit_parts=1), encoder)
+
+
 def store_transcripts(
     corpus: Corpus, accepted: DataFrame, settings: Settings, encoder: TextEncoder
 ) -> Stored:

@@ -21,10 +21,11 @@ from reelmill.sources.schemas import FRAMES
 _FRAMES_PER_OUTPUT = 2048
 
 
-def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
+def sample_files(media: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """Per stored file, its `fault` or else its key frames' `indices` and `pictures`.
 
     This runs where the file is read, so only key frames ever reach a join, never whole videos.
+    The `carried` columns are kept as well.
     """
     fps, claimed = F.col("fps"), F.col("frame_count")
     sized = ((F.col("width") > 0) & (F.col("height") > 0)).eqNullSafe(True)
@@ -46,6 +47,7 @@ def sample_files(media: DataFrame, settings: Settings) -> DataFrame:
     files = video_files(media, settings.media).withColumn("fault", fault)
     return files.withColumn("indices", F.when(F.col("fault").isNull(), indices)).select(
         "video_id",
+        *carried,
         "size_bytes",
         "modified_at",
         "fps",
@@ -90,7 +92,8 @@ def encode_landed(
         return KeyFrames(file["fps"], indices[1] if len(indices) > 1 else 1, pictures)
 
     keys = [name for name in queue.columns if name != "channel_id"]
-    return _encode(sample_files(media, settings).join(F.broadcast(queue), keys), cut, encoder)
+    queued = video_files(media, settings.media).join(F.broadcast(queue), keys)
+    return _encode(sample_files(queued, settings, "channel_id"), cut, encoder)
 
 
 def encode_files(

@@ -8,6 +8,7 @@ opened on the executor itself, so on a cluster use URIs or a mount that all exec
 import json
 import logging
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -16,17 +17,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.errors import UnusableVideo
-from reelmill.operators.batches import Columns, cut_batches, map_partitions
+from reelmill.operators.batches import Columns, cut_batches, map_batches, map_partitions
 from reelmill.operators.rows import counted, spread
 
 # Few enough that a lost executor costs minutes of a model's work, not hours.
 _FILES_PER_TASK = 200
 
+_NAMES_AT_ONCE = 10_000
+
 
 class Decoded(NamedTuple):
     """What a file's header claims, and its frames in order, each height x width x 3 bytes.
@@ -62,25 +65,50 @@ class SpeechModel(NamedTuple):
 
 
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The files directly in some folders as (uri, size_bytes, modified_at), one task per folder.
+    """The files directly in some folders as (uri, size_bytes, modified_at).
 
-    Spark's own file source would hide every video whose id starts with an underscore. For a store
-    too large to list, read its inventory into the same three columns instead.
+    Spark's own file source would hide every video whose id starts with an underscore. So one task
+    streams the names of a mounted folder, and all tasks share the costly look at each file. An
+    object store gives both at once to one task; for a large one, read its inventory instead.
     """
-
+    schema = "uri string, size_bytes bigint, modified_at timestamp"
+
+    def entries(uris: list[str], infos: list[FileInfo]) -> Columns:
+        files = [(uri, info) for uri, info in zip(uris, infos) if info.is_file]
+        return {
+            "uri": [uri for uri, _ in files],
+            "size_bytes": [info.size for _, info in files],
+            "modified_at": [info.mtime for _, info in files],
+        }
+
+    def list_store(folder: str) -> Iterator[Columns]:
+        system, path = _locate(folder)
+        infos = system.get_file_info(FileSelector(path))
+        yield entries([f"{folder}/{info.base_name}" for info in infos], infos)
+
+    def list_names(folder: str) -> Iterator[Columns]:
+        with os.scandir(folder) as found:
+            while uris := [entry.path for entry in islice(found, _NAMES_AT_ONCE)]:
+                yield {"uri": uris}
+
+    def look_at(batch: pa.RecordBatch) -> Columns:
+        uris = batch["uri"].to_pylist()
+        return entries(uris, LocalFileSystem().get_file_info(uris))
+
+    stores = [folder for folder in folders if "://" in folder]
+    mounts = [folder for folder in folders if folder not in stores]
+    names = _per_folder(spark, mounts, list_names, "uri string").repartition("uri")
+    return map_batches(names, look_at, schema).union(_per_folder(spark, stores, list_store, schema))
+
+
+def _per_folder(
+    spark: SparkSession, folders: list[str], read: Callable[[str], Iterator[Columns]], schema: str
+) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for numbered in cut_batches(batches, 1):
-            folder = folders[numbered["id"][0].as_py()].rstrip("/")
-            system, path = _locate(folder)
-            files = [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file]
-            yield {
-                "uri": [f"{folder}/{file.base_name}" for file in files],
-                "size_bytes": [file.size for file in files],
-                "modified_at": [file.mtime for file in files],
-            }
-
-    numbers = spark.range(len(folders), numPartitions=len(folders))
-    return map_partitions(numbers, work, "uri string, size_bytes bigint, modified_at timestamp")
+            yield from read(folders[numbered["id"][0].as_py()].rstrip("/"))
+
+    return map_partitions(spark.range(0, len(folders), 1, len(folders) or 1), work, schema)
 
 
 def open_keyframes(uri: str, decoder: Decoder, interval: float) -> KeyFrames:
