@@ -94,26 +94,27 @@ def with_running_total(
     up across the slices and joined back. The slices are checkpointed, so both steps see the same.
     """
     sliced, inside, _ = _slices(rows, keys, order)
-    group = F.struct(F.lit(0).alias("_any"), *keys)
-    sliced = checkpoint(sliced.withColumn("_amount", amount)).withColumn("_group", group)
+    in_slice = {
+        "_group": F.struct(F.lit(0).alias("_any"), *keys),
+        "_before": F.zeroifnull(F.sum(amount).over(inside.rowsBetween(*_EARLIER_ROWS))),
+        "_subtotal": F.sum(amount).over(inside.rowsBetween(*_ALL_ROWS)),
+    }
+    local = checkpoint(sliced.withColumns(in_slice))
 
-    subtotals = sliced.groupBy("_slice", "_group").agg(F.sum("_amount").alias("_subtotal"))
     entry = F.struct("_group", "_subtotal")
     ends = F.array_distinct(F.array(F.min(entry), F.max(entry))).alias("_ends")
+    per_slice = local.where(F.col("_before") == 0).groupBy("_slice").agg(ends)
     across, subtotal = Window.partitionBy("_group").orderBy("_slice"), F.sum("_subtotal")
-    seams = subtotals.groupBy("_slice").agg(ends).select("_slice", F.inline("_ends"))
-    carried = seams.select(
+    carried = per_slice.select("_slice", F.inline("_ends")).select(
         "_slice",
         "_group",
         subtotal.over(across.rowsBetween(*_EARLIER_ROWS)).alias("_offset"),
         subtotal.over(across.rowsBetween(*_ALL_ROWS)).alias("_total"),
     )
-
-    within = F.zeroifnull(F.sum("_amount").over(inside.rowsBetween(*_EARLIER_ROWS)))
-    return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
+    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
         *rows.columns,
-        (F.zeroifnull("_offset") + within).alias("total_before"),
-        F.coalesce("_total", F.sum("_amount").over(inside.rowsBetween(*_ALL_ROWS))).alias("total"),
+        (F.zeroifnull("_offset") + F.col("_before")).alias("total_before"),
+        F.coalesce("_total", "_subtotal").alias("total"),
     )
 
 

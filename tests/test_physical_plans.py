@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.operators.ordered import with_running_total
 from reelmill.operators.rows import look_up
 from reelmill.queries.catalog import query_functions
 
@@ -73,29 +74,42 @@ def test_chunking_shuffles_only_the_bodies_of_repeated_results(plan_of):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize(
-    "name, most", [("engagement_features", 8), ("tag_performance", 7), ("phrase_mentions", 3)]
-)
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[tuple[str, list[str]]]:
+    """Collects the plan and the columns of everything that is checkpointed."""
+    seen, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+    def watched(rows):
+        seen.append((rows._jdf.queryExecution().explainString(formatted), rows.columns))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
+    return seen
+
+
+def test_a_running_total_moves_the_rows_twice(spark, checkpointed, capsys):
+    rows = spark.range(100).selectExpr("id", "id % 3 as key", "string(id) as payload")
+    with_running_total(rows, ["key"], ["id"], F.lit(1)).explain("formatted")
+    plans = capsys.readouterr().out + "".join(plan for plan, _ in checkpointed)
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plans)) == 2
+
+
+@pytest.mark.parametrize("name, most", [("phrase_mentions", 3), ("frame_search_filtered", 3)])
 def test_reports_need_few_exchanges(plan_of, name, most):
     assert len(re.findall(r"\) Exchange\n", plan_of(name))) <= most
 
 
 @pytest.mark.parametrize("name", ["extract_frames_job", "stream_frame_points"])
-def test_pictures_reach_no_exchange_and_no_checkpoint(spark, awkward_rows, monkeypatch, name):
-    plans, kept, checkpoint = [], set(), type(spark.range(0)).checkpoint
-
-    def watched(rows):
-        plans.append(rows._jdf.queryExecution().explainString(formatted))
-        kept.update(rows.columns)
-        return checkpoint(rows)
-
-    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", watched)
+def test_pictures_reach_no_exchange_and_no_checkpoint(spark, awkward_rows, checkpointed, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     query_functions()[name](session, awkward_rows)
-    assert any("pictures" in plan for plan in plans)
-    assert not {"pictures", "pixels"} & (kept | shuffled_columns("".join(plans)))
+    plans = "".join(plan for plan, _ in checkpointed)
+    kept = {name for _, columns in checkpointed for name in columns}
+    assert "pictures" in plans
+    assert not {"pictures", "pixels"} & (kept | shuffled_columns(plans))
 
 
 def test_queue_filters_reach_the_scans(plan_of):
