@@ -65,8 +65,10 @@ class Encoder:
             and not reserved & set(string.whitespace)
             and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
         )
-        highest = max(Tokenizer.from_str(vocabulary.definition).get_vocab().values())
-        self.id_type = "<u2" if max(highest, vocabulary.end_id) < 2**16 else "<u4"
+        entries = parts["model"]["vocab"]
+        ids = entries.values() if isinstance(entries, dict) else range(len(entries))
+        highest = max(vocabulary.end_id, *ids, *(token["id"] for token in added))
+        self.id_type = "<u2" if highest < 2**16 else "<u4"
         self._vocabulary = vocabulary
         self._punctuation = [ord(mark) for mark in string.punctuation if mark not in reserved]
         self._words = self._word_ids = pa.array([], pa.binary())
