@@ -175,5 +175,7 @@ def accumulate(
         schema,
     ).toArrow()
     total = np.zeros(shape)
-    np.add.at(total, sums["key"].to_numpy() // lanes, unpack(sums["partial"], np.float64, width))
+    for batch in sums.to_batches():
+        places = batch["key"].to_numpy() // lanes
+        np.add.at(total, places, unpack(batch["partial"], np.float64, width))
     return total
