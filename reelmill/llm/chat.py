@@ -160,17 +160,18 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMP
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 ) -> DataFrame:
-    """One row per conversation: `segments`, their joined `text` and `check_turn_order`'s verdict.
+    """Per conversation: `segments`, their joined `text` and what `check_turn_order` says.
 
     Invalid conversations are formatted too, so that the caller decides about them. A conversation
     becomes one value, which Spark limits to 2 GB; beyond that, use `turn_segments`.
     """
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "segments")))
     opening = F.array(_segment(F.lit(template.begin), F.lit(False)))
-    gathered = turn_segments(turns, template).groupBy("conv_id")
+    # Structs are equal even if they hold null, so the join can stay in the grouping's partitions.
+    key = F.struct("conv_id").alias("key")
+    gathered = turn_segments(turns, template).select("*", key).groupBy("key")
     formatted = gathered.agg(F.concat(opening, F.flatten(ordered.segments)).alias("segments"))
-    verdicts = check_turn_order(turns, template).withColumnRenamed("conv_id", "checked_id")
-    return formatted.join(verdicts, F.col("conv_id").eqNullSafe(F.col("checked_id"))).select(
+    return formatted.join(check_turn_order(turns, template).select("*", key), "key").select(
         "conv_id",
         "segments",
         F.array_join("segments.text", "").alias("text"),
