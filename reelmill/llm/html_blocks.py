@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _STATE_NAME = re.compile(r"\b(?:has|no|with|is|tag|category)[-_][\w-]*")
+# Eight digits are beyond every character already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -102,14 +104,14 @@ def text_blocks(page: str | None) -> list[dict]:
     Character references are decoded, white space and line breaks become single spaces, and blocks
     without words are left out. `link_density` is the share of words inside links. `in_article` is
     1 in a marked article, -1 outside it, and 0 if the page marks none. `group_share` compares the
-    unlinked words in the block's container with those in the fullest one; -1 if there is no other.
+    unlinked words in the block's container with those in the fullest one; -1 on a flat page.
     """
     page = page or ""
     scopes, open_tags, runs, position = [_Scope()], Counter(), [[]], 0
 
     def add(text: str) -> None:
         if text and not scopes[-1].unseen:
-            runs[-1].append((html.unescape(text), scopes[-1]))
+            runs[-1].append((html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), scopes[-1]))
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -150,6 +152,7 @@ def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
             unlinked[scope.group] += 0 if scope.in_furniture else len(words) - linked
             blocks.append((words, linked, scope))
     has_article = any(scope.in_article and not scope.in_furniture for _, _, scope in blocks)
+    is_flat = len(unlinked) == 1 and not any(at.in_article or at.in_furniture for *_, at in blocks)
     fullest = max([1, *unlinked.values()])
     return [
         {
@@ -160,7 +163,7 @@ def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
             "prose": int(scope.prose),
             "in_article": 1 if scope.in_article else -has_article,
             "in_furniture": int(scope.in_furniture),
-            "group_share": unlinked[scope.group] / fullest if len(unlinked) > 1 else -1.0,
+            "group_share": -1.0 if is_flat else unlinked[scope.group] / fullest,
         }
         for words, linked, scope in blocks
     ]

@@ -70,7 +70,7 @@ class _Page:
         parts = {
             lambda: self._content("p", 20, 300): 12,
             lambda: self._content("p", 1, 20): 4,
-            lambda: self._content("div", 15, 120): 1,
+            lambda: self._content("div", 1 if self._marked else 15, 120): 1,
             lambda: self._content("h2", 1, 9) + self._content("p", 15, 150): 2,
             lambda: f"<ul>{self._times(2, 5, lambda: self._content('li', 1, 25))}</ul>": 1,
             lambda: f"<table>{self._times(2, 6, lambda: self._content('td', 1, 6))}</table>": 0.5,

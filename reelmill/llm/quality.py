@@ -96,8 +96,8 @@ def select_documents(
             several labels is good only if all are.
         settings: Of the models and the draw.
     """
-    verdicts = labels.select("doc_id", "good").dropna().groupBy("doc_id")
-    chosen = verdicts.agg(F.bool_and("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    per_doc = labels.select("doc_id", "good").dropna().groupBy("doc_id")
+    chosen = per_doc.agg(F.bool_and("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = F.broadcast(stored(chosen.limit(settings.max_labelled)))
     log_weight = _log_weight(docs, _log_ratios(docs, sample, settings), settings)
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", whole_text()), 12)

@@ -38,6 +38,8 @@ PAGES = [
         <div>{MENU}</div><div>All rights reserved</div>""",
         ["No names at all", FIRST, SECOND],
     ),
+    ("<article><h1>Brief</h1><p>One.<p>Two.</p>Bare text", ["Brief", "One.", "Two.", "Bare text"]),
+    (f"<footer>{ASIDE}</footer>", []),
     ("<article>" + f"<p>{FIRST}" * 3000 + "<a href='cut", [FIRST] * 3000),
 ]
 
@@ -56,9 +58,10 @@ def tree(spark):
         ("<title>no</title><STYLE>p{}</STYLE>yes<script>'</p>'", ["yes"]),
         ("<p hidden>no</p><p style='display: none'>no</p><p class='a hidden b'>yes", ["yes"]),
         ("one<svg/> two<svg><text>no</text></svg> three", ["one two three"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_of_awkward_markup(page, texts):
     assert [block["text"] for block in text_blocks(page)] == texts
