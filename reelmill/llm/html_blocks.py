@@ -36,6 +36,9 @@ _FURNITURE_NAMES = frozenset(
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# A headline with fewer words than this around it may be a site's name or a form's title.
+_LEAST_UNMARKED_ARTICLE = 50
+
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -54,16 +57,20 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class _Scope(NamedTuple):
-    """What holds for the text inside an open element."""
+    """What holds for the text inside an open element.
+
+    `heading` is the tag of the heading around it. `furniture` is where the content of the innermost
+    element marked as furniture starts, and 0 outside all of them.
+    """
 
     tag: str = ""
     containers: tuple[int, int] = (-1, -1)
     unseen: bool = False
     linked: bool = False
-    heading: bool = False
+    heading: str = ""
     prose: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
 
     @property
     def group(self) -> int:
@@ -75,18 +82,28 @@ class _Scope(NamedTuple):
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
         # An article's own header holds its headline, and what wraps the main part is no furniture.
         marks -= {"header"} if self.in_article else set()
+        outer_heading = "" if tag in _BLOCKS else self.heading
+        furniture = position if marks else self.furniture
         return _Scope(
             tag,
             (position, self.containers[0]) if tag in _CONTAINERS else self.containers,
             self.unseen or tag in _UNSEEN or _is_hidden(attributes),
             self.linked or (tag == "a" and "href" in attributes.lower()),
-            tag in _HEADINGS or (self.heading and tag not in _BLOCKS),
+            tag if tag in _HEADINGS else outer_heading,
             tag in _PROSE or (self.prose and tag not in _CONTAINERS),
             self.in_article or tag in _ARTICLE_TAGS or bool(names & _ARTICLE_NAMES),
-            (self.in_furniture or bool(marks)) and tag != "main",
+            0 if tag == "main" else furniture,
         )
 
 
+class _Block(NamedTuple):
+    """The `words` of a block, how many of them are `linked`, and the scope of its longest part."""
+
+    words: list[str]
+    linked: int
+    scope: _Scope
+
+
 def _is_hidden(attributes: str) -> bool:
     unquoted = _QUOTED.sub("", attributes)
     return bool(_HIDDEN_STYLE.search(attributes) or _HIDDEN_FLAG.search(unquoted))
@@ -139,30 +156,64 @@ def text_blocks(page: str | None) -> list[dict]:
             scopes.append(scopes[-1].enter(tag, attributes, position))
             open_tags[tag] += 1
     add(page[position:])
-    return _measure(runs)
+    return _measure(_unwrapped(_with_words(runs)))
 
 
-def _measure(runs: list[list[tuple[str, _Scope]]]) -> list[dict]:
-    blocks, unlinked = [], Counter()
+def _with_words(runs: list[list[tuple[str, _Scope]]]) -> list[_Block]:
+    blocks = []
     for run in filter(None, runs):
         words = "".join(text for text, _ in run).split()
         if words:
             scope = max(run, key=lambda part: len(part[0].strip()))[1]
             linked = min(len(words), sum(len(text.split()) for text, at in run if at.linked))
-            unlinked[scope.group] += 0 if scope.in_furniture else len(words) - linked
-            blocks.append((words, linked, scope))
-    has_article = any(scope.in_article and not scope.in_furniture for _, _, scope in blocks)
-    is_flat = len(unlinked) == 1 and not any(at.in_article or at.in_furniture for *_, at in blocks)
+            blocks.append(_Block(words, linked, scope))
+    return blocks
+
+
+def _unwrapped(blocks: list[_Block]) -> list[_Block]:
+    """Take the mark of furniture from an element that holds the article.
+
+    Some sites put the whole page into one form, or into a div named like 'content-sidebar-wrap'.
+    Such an element has the headline, and more words of its own than stand outside all furniture.
+    Furniture within it keeps its mark.
+    """
+    own_words = Counter()
+    for words, linked, scope in blocks:
+        own_words[scope.furniture] += len(words) - linked
+    headlines = [at for words, linked, at in blocks if at.heading == "h1" and linked < len(words)]
+    if _has_article(blocks) or not all(at.furniture for at in headlines):
+        return blocks
+    holders = [
+        at.furniture
+        for at in headlines
+        if at.in_article or own_words[at.furniture] >= _LEAST_UNMARKED_ARTICLE
+    ]
+    wrapper = max([0, *holders], key=lambda start: own_words[start])
+    return [
+        _Block(words, linked, at._replace(furniture=0) if at.furniture == wrapper else at)
+        for words, linked, at in blocks
+    ]
+
+
+def _has_article(blocks: list[_Block]) -> bool:
+    return any(scope.in_article and not scope.furniture for *_, scope in blocks)
+
+
+def _measure(blocks: list[_Block]) -> list[dict]:
+    unlinked, has_article = Counter(), _has_article(blocks)
+    for words, linked, scope in blocks:
+        unlinked[scope.group] += 0 if scope.furniture else len(words) - linked
+    is_flat = len(unlinked) == 1 and not any(at.in_article or at.furniture for *_, at in blocks)
     fullest = max([1, *unlinked.values()])
     return [
         {
             "text": " ".join(words),
             "words": len(words),
             "link_density": linked / len(words),
-            "heading": int(scope.heading),
+            "heading": int(bool(scope.heading)),
             "prose": int(scope.prose),
             "in_article": 1 if scope.in_article else -has_article,
-            "in_furniture": int(scope.in_furniture),
+            "in_furniture": int(bool(scope.furniture)),
             "group_share": -1.0 if is_flat else unlinked[scope.group] / fullest,
         }
         for words, linked, scope in blocks

@@ -78,6 +78,28 @@ def test_hand_made_pages_in_several_styles(spark, tree):
     assert extract_main_text(pages.limit(0), tree).isEmpty()
 
 
+def test_an_article_survives_a_wrapper_that_is_marked_like_furniture(spark, tree):
+    story = f"<h1>Title here</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    around = f"<nav>{MENU}</nav>{{}}<div class=comments><article><p>{prose(4, 300)}</article></div>"
+    marked, bare = (around.format(f"<{tag}>{story}</{tag}>") for tag in ("article", "div"))
+    wrapped = [
+        f"<form id=page>{marked}</form>",
+        f"<form id=page>{bare}</form>",
+        f"<div class=content-sidebar-wrap>{marked}<aside><p>{ASIDE}</aside></div>",
+        around.format(f"<article class='post comments-open'>{story}</article>"),
+        f"<div class=modal><h1>Cookies</h1><p>{prose(5, 200)}</div>{marked}",
+        f"<div class=modal><h1>Cookies</h1><p>{prose(5, 200)}</div>{bare}",
+    ]
+    without_article = [
+        "<form><h1>Sign in</h1><label>Your name</label></form>",
+        f"<header><h1>Site</h1><p>News of the day</header>{around.format('')}",
+    ]
+    rows = [(n, None, page) for n, page in enumerate(wrapped + without_article)]
+    pages = with_clashes(spark, "page_id bigint, url string, html string", rows)
+    wanted = [f"Title here\n{FIRST}\n{SECOND}"] * len(wrapped) + [""] * len(without_article)
+    assert values(extract_main_text(pages, tree), "page_id", "text") == list(enumerate(wanted))
+
+
 def test_accuracy_on_held_out_pages(spark, tree):
     blocks = labelled_blocks(example_pages(spark, 150, seed=1))
     right = predict(tree, {name: F.col(name) for name in blocks.columns}) == F.col("is_main")
