@@ -7,7 +7,7 @@ is never stored, and each task finds its vectors' leaves on its own.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -19,12 +19,16 @@ _LEAST_DEPTH = 2
 
 @dataclass(frozen=True)
 class Forest:
-    """`trees` of one `depth`. Projections within `spill` standard deviations go both ways."""
+    """`trees` of one `depth`, numbered from `first`.
+
+    Projections within `spill` standard deviations go both ways.
+    """
 
     trees: int
     depth: int
     spill: float = 0.1
     seed: int = 0
+    first: int = 0
 
     @classmethod
     def sized(
@@ -40,9 +44,18 @@ class Forest:
         parted = 1 - (1 - _parting_chance(threshold, spill)) ** depth
         return cls(math.ceil(math.log(miss_rate, max(parted, miss_rate))), depth, spill)
 
+    def groves(self, copies: float) -> list["Forest"]:
+        """The same trees in groups that put a vector into about `copies` leaves, or one by one."""
+        leaves_per_tree = (2 * NormalDist().cdf(self.spill)) ** self.depth
+        step = max(1, int(copies / leaves_per_tree))
+        return [
+            replace(self, first=self.first + start, trees=min(step, self.trees - start))
+            for start in range(0, self.trees, step)
+        ]
+
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All leaves that unit vectors reach in all trees: each vector's row, and a leaf's id."""
-        reached = [self._descend(units, tree) for tree in range(self.trees)]
+        reached = [self._descend(units, self.first + tree) for tree in range(self.trees)]
         rows, nodes = (np.concatenate(parts) for parts in zip(*reached))
         return rows, nodes.view(np.int64)
 

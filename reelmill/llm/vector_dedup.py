@@ -3,6 +3,9 @@
 No plane divides a crowd of near copies, and its pairs are too many to list. So a few trees scout
 for crowds first. Vectors within half the threshold's angle of a crowd's centre are all linked by
 the triangle inequality; they are counted, and compared only with vectors outside the crowd.
+
+A vector is shuffled once for each leaf that it reaches, hundreds of times in a large forest. So the
+trees are searched in passes, each of which stores its links and frees its shuffle before the next.
 """
 
 import math
@@ -27,12 +30,15 @@ from reelmill.llm.forest import Forest
 from reelmill.llm.staging import Store, stored, workspace
 from reelmill.operators.batches import Columns, columns_of, map_batches
 from reelmill.operators.graph import connected_components
-from reelmill.operators.rows import broadcast_if_small, look_up
+from reelmill.operators.rows import broadcast_if_small, look_up, union
 from reelmill.operators.vectors import mean_vectors
 
 _NO_CROWD = -1
 _SCOUT_TREES = 3
 
+# A pass shuffles a vector at most about this often, unless a single tree does so more often.
+_COPIES_PER_PASS = 4
+
 # More than the rounding error of any cosine in double precision.
 _SLACK = 1e-9
 
@@ -62,13 +68,15 @@ def near_duplicate_vectors(
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     size = common_size(vectors)
     keyed = keyed_vectors(vectors, size)
+    search = _LeafSearch(size, threshold, 2 * leaf_size)
     with workspace(vectors.sparkSession) as store:
-        nodes = store(distinct_vectors(keyed))
-        forest = Forest.sized(nodes.count(), threshold, miss_rate, leaf_size)
-        search = _LeafSearch(size, threshold, 2 * leaf_size, store)
-        crowds = store(search.crowds(nodes, replace(forest, trees=_SCOUT_TREES)))
-        links = store(search.links(nodes.join(crowds, "node", "left"), forest))
-        groups = stored(_groups(nodes.drop("vector"), crowds, links))
+        with workspace(vectors.sparkSession) as store_briefly:
+            distinct = store_briefly(distinct_vectors(keyed))
+            forest = Forest.sized(distinct.count(), threshold, miss_rate, leaf_size)
+            crowds = search.crowds(distinct, replace(forest, trees=_SCOUT_TREES), store_briefly)
+            nodes = store(distinct.join(crowds, "node", "left"))
+        passes = [store(search.links(nodes, grove)) for grove in forest.groves(_COPIES_PER_PASS)]
+        groups = stored(_groups(nodes.drop("vector"), store(union(passes).distinct())))
     vec_id, component = F.col("vec_id"), F.coalesce("component_id", "vec_id")
     return keyed.join(groups, "key", "left").select(
         vec_id,
@@ -81,10 +89,10 @@ def near_duplicate_vectors(
 class _LeafSearch:
     """Compares the vectors of each leaf in tiles of one or two blocks of bounded size."""
 
-    def __init__(self, size: int, threshold: float, block_size: int, store: Store) -> None:
-        self.size, self.threshold, self.block_size, self.store = size, threshold, block_size, store
+    def __init__(self, size: int, threshold: float, block_size: int) -> None:
+        self.size, self.threshold, self.block_size = size, threshold, block_size
 
-    def crowds(self, nodes: DataFrame, scouts: Forest) -> DataFrame:
+    def crowds(self, nodes: DataFrame, scouts: Forest, store: Store) -> DataFrame:
         """The `crowd` of each `node` that is in one. It is named by a node connected with it."""
         size, angle = self.size, math.acos(self.threshold)
 
@@ -98,13 +106,13 @@ class _LeafSearch:
         placed = self._in_leaves(nodes.select("node", "vector"), scouts)
         layout = broadcast_if_small(placed.groupBy("leaf").count())
         tiled = placed.join(layout, "leaf").withColumn("tile", self._block_among(F.col("count")))
-        stars = connected_components(self._pairs(tiled, first_neighbours, "vector"))
+        stars = connected_components(store(self._pairs(tiled, first_neighbours, "vector")))
         members = stars.union(stars.select("parent", "parent").distinct()).toDF("node", "crowd")
-        members = self.store(members.join(nodes.select("node", "vector"), "node"))
+        members = store(members.join(nodes.select("node", "vector"), "node"))
         centres = mean_vectors(members, "crowd", size).select("crowd", F.col("vector").alias("mid"))
         cosine = _dot("vector", "mid") / F.sqrt(_dot("vector", "vector") * _dot("mid", "mid"))
         tight = members.join(centres, "crowd").where(cosine >= math.cos(angle / 2) + _SLACK)
-        return tight.select("node", "crowd")
+        return store(tight.select("node", "crowd"))
 
     def links(self, nodes: DataFrame, forest: Forest) -> DataFrame:
         """The distinct (node, parent) links between vectors that are not in one crowd."""
@@ -130,7 +138,7 @@ class _LeafSearch:
         return self._pairs(self._in_tiles(placed), verified, "vector", "block", "crowd").distinct()
 
     def _in_leaves(self, nodes: DataFrame, forest: Forest) -> DataFrame:
-        """Each row once for every `leaf` that its vector reaches."""
+        """Each row once for every `leaf` that its vector reaches; the same on every evaluation."""
         size = self.size
 
         def descend(batch: pa.RecordBatch) -> Columns:
@@ -140,7 +148,7 @@ class _LeafSearch:
             return columns_of(batch) | {"leaf": as_lists(leaves[order], bounds)}
 
         fields = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-        descended = self.store(map_batches(nodes, descend, f"{fields}, leaf array<bigint>"))
+        descended = map_batches(nodes, descend, f"{fields}, leaf array<bigint>")
         return descended.withColumn("leaf", F.explode("leaf"))
 
     def _in_tiles(self, placed: DataFrame) -> DataFrame:
@@ -193,15 +201,18 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _groups(nodes: DataFrame, crowds: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct vector's `key`, the `n_links` and `component_id` of its rows."""
     both_ways = links.union(links.select("parent", "node"))
     weighed = both_ways.join(nodes.select(F.col("node").alias("parent"), "copies"), "parent")
     outside = weighed.groupBy("node").agg(F.sum("copies").alias("outside"))
-    inside = crowds.join(nodes, "node").groupBy("crowd").agg(F.sum("copies").alias("inside"))
+    crowded = nodes.dropna(subset="crowd")
+    crowds = crowded.select("node", "crowd")
+    inside = crowded.groupBy("crowd").agg(F.sum("copies").alias("inside"))
     stars = connected_components(links.union(crowds.where("node != crowd")))
     grouped = (
-        nodes.join(outside, "node", "left")
+        nodes.drop("crowd")
+        .join(outside, "node", "left")
         .join(look_up(crowds, inside, ["crowd"]), "node", "left")
         .join(stars, "node", "left")
         .withColumn("parent", F.coalesce("parent", "node"))

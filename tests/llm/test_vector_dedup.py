@@ -57,3 +57,12 @@ def test_a_deep_forest_misses_no_more_pairs_at_the_threshold_than_it_was_sized_f
     left, right = (set(zip(*forest.leaves(units))) for units in (one, other))
     assert len({row for row, _ in left & right}) >= 0.97 * 2000
     assert len(left) > 1.5 * forest.trees * 2000
+
+
+def test_groves_reach_the_leaves_of_their_forest_a_few_at_a_time():
+    units = as_units(np.random.default_rng(1).normal(size=(500, SIZE)))
+    forest = Forest(trees=11, depth=7)
+    reached = [list(zip(*grove.leaves(units))) for grove in forest.groves(copies=4)]
+    assert sorted(sum(reached, [])) == sorted(zip(*forest.leaves(units)))
+    assert max(map(len, reached)) <= 4 * len(units)
+    assert [grove.trees for grove in Forest(trees=3, depth=30).groves(copies=4)] == [1, 1, 1]
