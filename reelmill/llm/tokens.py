@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from reelmill.llm.arrays import as_binaries, bounds_of, from_binaries
+from reelmill.llm.arrays import as_binaries, bounds_of, from_binaries, scramble
 
 # An encoder forgets the words that it has seen when they take more room than this.
 _MEMORY_BYTES = 2**24
@@ -22,6 +23,9 @@ _MEMORY_BYTES = 2**24
 # Words per call of the tokenizer, which needs some hundred bytes for each token.
 _WORDS_AT_ONCE = 4096
 
+# Known words are told apart by a hash of this many bits before their bytes are compared.
+_SLOT_BITS = 21
+
 # In UTF-8, the first and the last but one byte of every white-space character beyond ASCII.
 _WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
 _WIDE_SPACE_MIDDLES = [0x80, 0x81, 0x9A, 0xC2]
@@ -56,22 +60,24 @@ class Encoder:
         parts = json.loads(vocabulary.definition)
         splitter, added = parts.get("pre_tokenizer") or {}, parts["added_tokens"]
         reserved = set("".join(token["content"] for token in added))
+        model, entries = parts["model"], parts["model"]["vocab"]
         self.by_word = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not parts.get("normalizer")
-            and not parts["model"].get("dropout")
+            and not model.get("dropout")
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and all(byte in entries for byte in ByteLevel.alphabet())
             and not reserved & set(string.whitespace)
             and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
         )
-        entries = parts["model"]["vocab"]
         ids = entries.values() if isinstance(entries, dict) else range(len(entries))
         highest = max(vocabulary.end_id, *ids, *(token["id"] for token in added))
         self.id_type = "<u2" if highest < 2**16 else "<u4"
         self._vocabulary = vocabulary
         self._punctuation = [ord(mark) for mark in string.punctuation if mark not in reserved]
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and the bounds of each text's."""
@@ -85,6 +91,20 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id of a byte-level vocabulary stands for."""
+        ids = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        sizes[list(ids.values())] = list(map(len, ids))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
+    def _forget(self) -> None:
+        self._words = self._word_ids = pa.array([], pa.binary())
+        self._slots = np.zeros(0, np.int32)
+
     def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in _strings(texts))
         rows = [np.array(encoding.ids, self.id_type) for encoding in encodings]
@@ -102,27 +122,39 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _MEMORY_BYTES:
-            self._words = self._word_ids = pa.array([], pa.binary())
-        # Looking the many known words up among the batch's few is the faster way round.
-        in_batch = pc.index_in(self._words, words)
+            self._forget()
+        slots, is_used = _slots_of(words), np.zeros(2**_SLOT_BITS, bool)
+        is_used[slots] = True
+        likely = np.flatnonzero(is_used[self._slots])
+        in_batch = pc.index_in(self._words.take(likely), words)
         places = np.full(len(words), -1)
-        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[in_batch.drop_null()] = likely[pc.indices_nonzero(in_batch.is_valid())]
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
         parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
-        # Both change in one step, so that a task which fails here leaves them matching.
-        self._words, self._word_ids = (
+        # All change in one step, so that a task which fails here leaves them matching.
+        self._slots, self._words, self._word_ids = (
+            np.concatenate([self._slots, slots[is_new]]),
             pa.concat_arrays([self._words, new]),
             pa.concat_arrays([self._word_ids, *map(self._encode_words, parts)]),
         )
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            _strings(words), is_pretokenized=True, add_special_tokens=False
+        """The ids of each word.
+
+        The tokenizer is faster on a few long strings, so words stay joined where no token can reach
+        from one to the next. The tokens' sizes then tell which word each belongs to.
+        """
+        data, bounds = from_binaries(pa.array(_strings(words), pa.string()))
+        seams = bounds[1:-1][~_token_borders(data, self._punctuation)[bounds[1:-1]]]
+        joined = _strings(as_binaries(data, np.concatenate([[0], seams, [len(data)]])))
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [joined], is_pretokenized=True, add_special_tokens=False
         )
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return as_binaries(np.array(encoding.ids, self.id_type), bounds)
+        ids = np.array(encoding.ids, self.id_type)
+        return as_binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
@@ -142,6 +174,15 @@ def _strings(column: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values]
 
 
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A short hash of the size and the first eight bytes of each word."""
+    data, bounds = from_binaries(words)
+    padded, sizes = np.pad(data, (0, 8)), np.diff(bounds).astype(np.uint64)
+    heads = np.ndarray(len(data) + 1, "<u8", padded, strides=1)[bounds[:-1]]
+    own = heads << 8 * (8 - np.clip(sizes, 1, 8))
+    return (scramble(scramble(own) + sizes) >> 64 - _SLOT_BITS).astype(np.int32)
+
+
 def _token_borders(data: np.ndarray, punctuation: list[int]) -> np.ndarray:
     """Mark places between bytes that no token reaches across, whatever stands further away.
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict, deque
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from reelmill.llm import recipe
+from reelmill.llm import recipe, tokens
 from reelmill.llm.packing import Packing, pack_documents, sequences
 from reelmill.llm.tokens import Encoder, Vocabulary
 from tests.llm.samples import documents, in_any_order, prose, run_all
@@ -52,6 +53,22 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_new_words_get_their_own_ids_whatever_they_are_joined_to(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2**12)
+    draw, encode = random.Random(0), Encoder(VOCABULARY)
+    fragments = [*FRAGMENTS, "<|endof", "text|>", " samestart"]
+    for _ in range(300):
+        texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(40)]
+        ids, bounds = encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
+def test_bytes_that_are_no_text_are_encoded_as_replacement_characters():
+    # Made up for the test: a text with two bytes that are not valid UTF-8.
+    damaged = b"one t\xffo thr\xc3 four"
+    assert ENCODER(pa.array([damaged]))[0].tolist() == ids_of(damaged.decode(errors="replace"))
+
+
 def test_a_vocabulary_that_looks_across_words_gets_whole_texts():
     changed = Tokenizer.from_str(VOCABULARY.definition)
     changed.normalizer = normalizers.Replace("two words", "one")
