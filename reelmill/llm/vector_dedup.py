@@ -4,8 +4,9 @@ No plane divides a crowd of near copies, and its pairs are too many to list. So
 for crowds first. Vectors within half the threshold's angle of a crowd's centre are all linked by
 the triangle inequality; they are counted, and compared only with vectors outside the crowd.
 
-A vector is shuffled once for each leaf that it reaches, hundreds of times in a large forest. So the
-trees are searched in passes, each of which stores its links and frees its shuffle before the next.
+A vector is shuffled once for each leaf that it reaches, hundreds of times in a large forest. So it
+travels as a short code, and the trees are searched in passes, each of which stores its pairs and
+frees its shuffle before the next. Pairs that the codes leave in doubt are verified once at the end.
 """
 
 import math
@@ -17,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm import direction_codes
 from reelmill.llm.arrays import as_lists
 from reelmill.llm.embeddings import (
     as_matrix,
     as_units,
     common_size,
-    cosines,
     distinct_vectors,
     keyed_vectors,
 )
 from reelmill.llm.forest import Forest
 from reelmill.llm.staging import Store, stored, workspace
-from reelmill.operators.batches import Columns, columns_of, map_batches
+from reelmill.operators.batches import Columns, columns_of, map_batches, schema_of
 from reelmill.operators.graph import connected_components
 from reelmill.operators.rows import broadcast_if_small, look_up, union
 from reelmill.operators.vectors import mean_vectors
@@ -37,12 +38,13 @@ _NO_CROWD = -1
 _SCOUT_TREES = 3
 
 # A pass shuffles a vector at most about this often, unless a single tree does so more often.
-_COPIES_PER_PASS = 4
+_COPIES_PER_PASS = 8
 
 # More than the rounding error of any cosine in double precision.
 _SLACK = 1e-9
 
-Pairs = tuple[np.ndarray, np.ndarray]
+# The two rows of each pair, and whether their link is proven already.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def near_duplicate_vectors(
@@ -75,8 +77,9 @@ def near_duplicate_vectors(
             forest = Forest.sized(distinct.count(), threshold, miss_rate, leaf_size)
             crowds = search.crowds(distinct, replace(forest, trees=_SCOUT_TREES), store_briefly)
             nodes = store(distinct.join(crowds, "node", "left"))
-        passes = [store(search.links(nodes, grove)) for grove in forest.groves(_COPIES_PER_PASS)]
-        groups = stored(_groups(nodes.drop("vector"), store(union(passes).distinct())))
+        passes = [store(search.pairs(nodes, grove)) for grove in forest.groves(_COPIES_PER_PASS)]
+        links = store(_verified(union(passes), nodes, threshold))
+        groups = stored(_groups(nodes.drop("vector"), links))
     vec_id, component = F.col("vec_id"), F.coalesce("component_id", "vec_id")
     return keyed.join(groups, "key", "left").select(
         vec_id,
@@ -90,66 +93,67 @@ class _LeafSearch:
     """Compares the vectors of each leaf in tiles of one or two blocks of bounded size."""
 
     def __init__(self, size: int, threshold: float, block_size: int) -> None:
-        self.size, self.threshold, self.block_size = size, threshold, block_size
+        self.codes = direction_codes.DirectionCodes(size, math.acos(threshold))
+        self.block_size = block_size
 
     def crowds(self, nodes: DataFrame, scouts: Forest, store: Store) -> DataFrame:
         """The `crowd` of each `node` that is in one. It is named by a node connected with it."""
-        size, angle = self.size, math.acos(self.threshold)
+        codes, size, angle = self.codes, self.codes.size, self.codes.angle
 
         def first_neighbours(tile: pa.Table) -> Pairs:
+            units, blurs = codes.decode(tile)
             # In many dimensions, members of a crowd are this far apart if it just fits.
-            units = as_units(as_matrix(tile["vector"], size))
-            close = np.tril(units @ units.T >= math.cos(angle / math.sqrt(2)) + _SLACK, -1)
+            reach = max(min(angle / math.sqrt(2), angle - 2 * blurs.max()), 0)
+            close = np.tril(units @ units.T >= math.cos(reach) + _SLACK, -1)
             rows = np.flatnonzero(close.any(axis=1))
-            return rows, close[rows].argmax(axis=1)
+            return rows, close[rows].argmax(axis=1), np.ones(len(rows), bool)
 
         placed = self._in_leaves(nodes.select("node", "vector"), scouts)
         layout = broadcast_if_small(placed.groupBy("leaf").count())
         tiled = placed.join(layout, "leaf").withColumn("tile", self._block_among(F.col("count")))
-        stars = connected_components(store(self._pairs(tiled, first_neighbours, "vector")))
+        stars = connected_components(store(self._compare(tiled, first_neighbours).drop("proven")))
         members = stars.union(stars.select("parent", "parent").distinct()).toDF("node", "crowd")
         members = store(members.join(nodes.select("node", "vector"), "node"))
         centres = mean_vectors(members, "crowd", size).select("crowd", F.col("vector").alias("mid"))
-        cosine = _dot("vector", "mid") / F.sqrt(_dot("vector", "vector") * _dot("mid", "mid"))
-        tight = members.join(centres, "crowd").where(cosine >= math.cos(angle / 2) + _SLACK)
-        return store(tight.select("node", "crowd"))
+        is_tight = _cosine("vector", "mid") >= math.cos(angle / 2) + _SLACK
+        return store(members.join(centres, "crowd").where(is_tight).select("node", "crowd"))
 
-    def links(self, nodes: DataFrame, forest: Forest) -> DataFrame:
-        """The distinct (node, parent) links between vectors that are not in one crowd."""
-        size, threshold = self.size, self.threshold
+    def pairs(self, nodes: DataFrame, forest: Forest) -> DataFrame:
+        """The (node, parent) pairs not in one crowd that may be linked, and if that is `proven`."""
+        codes, angle = self.codes, self.codes.angle
 
-        def verified(tile: pa.Table) -> Pairs:
-            matrix = as_matrix(tile["vector"], size)
-            units, blocks, crowds = as_units(matrix), *_numbers(tile, "block", "crowd")
+        def close_pairs(tile: pa.Table) -> Pairs:
+            units, blurs = codes.decode(tile)
+            blocks, crowds = _numbers(tile, "block", "crowd")
             ends = tile["tile"][0].as_py()
             left, right = (np.flatnonzero(blocks == block) for block in ends)
             apart = (crowds[left, None] != crowds[right]) | (crowds[right] == _NO_CROWD)
             products = units[left] @ units[right].T
-            rows, columns = np.nonzero(apart & (products >= threshold - _SLACK))
+            rows, columns = np.nonzero(apart & (products >= math.cos(angle + 2 * blurs.max())))
             one, other = left[rows], right[columns]
-            # A matrix product rounds by position, so close calls are decided pair by pair.
-            linked = products[rows, columns] >= threshold + _SLACK
-            linked[~linked] = cosines(matrix[one[~linked]], matrix[other[~linked]]) >= threshold
-            linked &= (one > other) | (ends[0] != ends[1])
-            return one[linked], other[linked]
+            margin = angle - direction_codes.angles(products[rows, columns])
+            doubt = blurs[one] + blurs[other]
+            possible = (margin >= -doubt) & ((one > other) | (ends[0] != ends[1]))
+            return one[possible], other[possible], (margin >= doubt)[possible]
 
         crowd = F.coalesce("crowd", F.lit(_NO_CROWD)).alias("crowd")
         placed = self._in_leaves(nodes.select("node", "vector", crowd), forest)
-        return self._pairs(self._in_tiles(placed), verified, "vector", "block", "crowd").distinct()
+        return self._compare(self._in_tiles(placed), close_pairs, "block", "crowd").distinct()
 
     def _in_leaves(self, nodes: DataFrame, forest: Forest) -> DataFrame:
-        """Each row once for every `leaf` that its vector reaches; the same on every evaluation."""
-        size = self.size
+        """Each row, its vector as a code, in every `leaf` that it reaches; alike in every run."""
+        codes, carried = self.codes, nodes.drop("vector").columns
 
         def descend(batch: pa.RecordBatch) -> Columns:
-            rows, leaves = forest.leaves(as_units(as_matrix(batch["vector"], size)))
+            units = as_units(as_matrix(batch["vector"], codes.size))
+            rows, leaves = forest.leaves(units)
             order = np.argsort(rows, kind="stable")
             bounds = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-            return columns_of(batch) | {"leaf": as_lists(leaves[order], bounds)}
+            coded = columns_of(batch.select(carried)) | codes.encode(units)
+            return coded | {"leaf": as_lists(leaves[order], bounds)}
 
-        fields = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-        descended = map_batches(nodes, descend, f"{fields}, leaf array<bigint>")
-        return descended.withColumn("leaf", F.explode("leaf"))
+        schema = f"{schema_of(nodes, *carried)}, {direction_codes.SCHEMA}, leaf array<bigint>"
+        return map_batches(nodes, descend, schema).withColumn("leaf", F.explode("leaf"))
 
     def _in_tiles(self, placed: DataFrame) -> DataFrame:
         """Pair each block of a leaf with each, except the blocks of its largest crowd."""
@@ -180,16 +184,27 @@ class _LeafSearch:
         return F.pmod(F.xxhash64("node", "leaf"), self._blocks(vectors))
 
     @staticmethod
-    def _pairs(tiled: DataFrame, compare: Callable[[pa.Table], Pairs], *needed: str) -> DataFrame:
+    def _compare(tiled: DataFrame, compare: Callable[[pa.Table], Pairs], *needed: str) -> DataFrame:
         """Call `compare` on each tile, sorted by node, and name the pairs of rows that it gives."""
 
         def run(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("node")
-            one, other = (tile["node"].to_numpy()[rows] for rows in compare(tile))
-            return pa.table({"node": np.maximum(one, other), "parent": np.minimum(one, other)})
+            *ends, proven = compare(tile)
+            lower, higher = np.sort(tile["node"].to_numpy()[np.array(ends)], axis=0)
+            return pa.table({"node": higher, "parent": lower, "proven": proven})
 
-        tiles = tiled.select("leaf", "tile", "node", *needed).groupBy("leaf", "tile")
-        return tiles.applyInArrow(run, "node bigint, parent bigint")
+        tiles = tiled.select("leaf", "tile", "node", "code", "blur", *needed)
+        schema = "node bigint, parent bigint, proven boolean"
+        return tiles.groupBy("leaf", "tile").applyInArrow(run, schema)
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (node, parent) links: the proven pairs, and those that their vectors confirm."""
+    vectors = nodes.select("node", "vector")
+    doubtful = pairs.where("not proven").select("node", "parent").distinct()
+    both = doubtful.join(vectors, "node").join(vectors.toDF("parent", "other"), "parent")
+    confirmed = both.where(_cosine("vector", "other") >= threshold).select("node", "parent")
+    return pairs.where("proven").select("node", "parent").union(confirmed).distinct()
 
 
 def _numbers(table: pa.Table, *names: str) -> list[np.ndarray]:
@@ -201,6 +216,10 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _cosine(one: str, other: str) -> Column:
+    return _dot(one, other) / F.sqrt(_dot(one, one) * _dot(other, other))
+
+
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct vector's `key`, the `n_links` and `component_id` of its rows."""
     both_ways = links.union(links.select("parent", "node"))

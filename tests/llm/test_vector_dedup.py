@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelmill.llm.direction_codes import DirectionCodes, angles
 from reelmill.llm.embeddings import as_units
 from reelmill.llm.forest import Forest
 from reelmill.llm.vector_dedup import near_duplicate_vectors
@@ -25,12 +27,23 @@ ODD = [(None, [1.0, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (None, [0.0, 1.0])]
 SHOWN = ("vec_id", "n_links", "component_id", "kept")
 
 
+def close_calls(threshold: float) -> list[tuple]:
+    """Forty pairs, alternately a millionth above and below the threshold."""
+    one, across = np.random.default_rng(2).normal(size=(2, 40, SIZE))
+    one, cosine = as_units(one), threshold + np.resize([[1e-6], [-1e-6]], (40, 1))
+    across = as_units(across - np.vecdot(across, one)[:, None] * one)
+    other = cosine * one + np.sqrt(1 - cosine**2) * across
+    return list(enumerate(np.vstack([one, other]).tolist()))
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     rows = [*enumerate(VECTORS), *UNUSABLE]
     return run_all(
         spark,
         mixed=lambda s: near_duplicate_vectors(embeddings(s, rows), 0.9, 1e-6, leaf_size=25),
+        wide=lambda s: near_duplicate_vectors(embeddings(s, close_calls(0.9))),
+        narrow=lambda s: near_duplicate_vectors(embeddings(s, close_calls(0.999)), 0.999),
         odd=lambda s: near_duplicate_vectors(embeddings(s, ODD)),
         empty=lambda s: near_duplicate_vectors(embeddings(s, [])),
     )
@@ -44,6 +57,22 @@ def test_links_and_groups_equal_comparing_all_pairs(results):
     assert picked(results["mixed"], *SHOWN) == in_any_order(wanted)
 
 
+@pytest.mark.parametrize("case", ["wide", "narrow"])
+def test_pairs_closer_to_the_threshold_than_codes_can_tell_are_decided_exactly(results, case):
+    wanted = [(n, 1 - n % 2) for n in range(80)]
+    assert picked(results[case], "vec_id", "n_links") == in_any_order(wanted)
+
+
+@pytest.mark.parametrize("angle, code_bytes", [(0.45, SIZE), (0.05, 2 * SIZE)])
+def test_codes_misjudge_no_angle_by_more_than_their_blurs(angle, code_bytes):
+    units, codes = as_units(np.array(VECTORS)), DirectionCodes(SIZE, angle)
+    coded = pa.table(codes.encode(units))
+    rounded, blurs = codes.decode(coded)
+    errors = np.abs(angles(rounded @ rounded.T) - angles(units @ units.T))
+    assert (errors <= blurs[:, None] + blurs).all() and blurs.max() < angle / 20
+    assert len(coded["code"][0].as_py()) == code_bytes
+
+
 def test_null_ids_repeated_rows_and_empty_tables(results):
     wanted = [(4, 2, 4, True), (4, 2, 4, True), (None, 0, None, True), (None, 2, 4, False)]
     assert picked(results["odd"], *SHOWN) == wanted
