@@ -1,11 +1,12 @@
 """Similarity self-joins over (id, vector) rows.
 
 The space is divided into about the square root of n cells (`operators.cells`). Each row is then
-compared only with the members of the few cells that can hold its neighbours (`operators.tiles`).
-Which cells those are is the only approximation; every reported score is a true cosine.
+compared only with the members of the cells that can hold its neighbours (`operators.tiles`).
+Nearest neighbours are exact. For close pairs and groups, the choice of cells is the only
+approximation. Every reported score is a true cosine.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,17 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.batches import Columns, map_batches, pack, unpack
+from reelmill.operators.batches import Columns, join_batches, map_batches, map_partitions, pack, unpack
 from reelmill.operators.cells import Choice, centre_cosines, leading, learn_cells
 from reelmill.operators.graph import connected_components, star_edges
 from reelmill.operators.rows import Counted, counted, look_up, top_per_key, union
+from reelmill.operators.search import SharedRequests
 from reelmill.operators.tiles import NO_CROWD, compare_in_tiles
 from reelmill.operators.vectors import usable_points
 from reelmill.session import checkpoint
 
-# How many of its closest cells an item searches for its nearest neighbours.
+# An item searches at least so many of its closest cells for its nearest neighbours.
 PROBES = 16
 
+_NEIGHBOUR_SCHEMA = "id string, neighbour string, score double"
+# A task holds about so many members while all items pass by.
+_HELD_MEMBERS = 8192
+# More than a cosine in single precision can be off by.
+_COSINE_SLACK = 1e-4
+
 # A crowd shows as at least so many items on the same sides of so many random planes.
 _CROWD_MEMBERS = 8
 _CROWD_PLANES = 20
@@ -39,9 +47,10 @@ _SHORT_REACH = 0.15
 
 
 def nearest_neighbours(items: DataFrame, size: int, count: int, probes: int = PROBES) -> DataFrame:
-    """For each item, `count` others as (id, neighbour, score, rank), scored by true cosine.
+    """For each item, the `count` closest others as (id, neighbour, score, rank), by true cosine.
 
-    They are the best in the item's `probes` closest cells. More probes miss fewer exact neighbours.
+    An item searches its `probes` closest cells, and then every other cell that can still beat the
+    last of the neighbours found there. So `probes` decides the cost, and not the result.
     """
     # No cell is empty, so one more cell than neighbours always holds enough other items.
     depth = max(probes, count + 1)
@@ -49,14 +58,21 @@ def nearest_neighbours(items: DataFrame, size: int, count: int, probes: int = PR
     def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return leading(centre_cosines(units, centres), depth)
 
+    def best(found: DataFrame) -> DataFrame:
+        others = found.where(F.col("id") != F.col("neighbour"))
+        return top_per_key(others, ["id"], [F.desc("score"), "neighbour"], count)
+
     # One more than wanted, because a visitor at home finds itself.
     compare = partial(_best_in_tile, size=size, count=count + 1)
     placed = _place(_kept(items), size, closest)
     # Ties go to the lowest id, so further copies of a vector can be nobody's neighbour.
     members = top_per_key(placed, ["fingerprint"], ["id"], count + 1)
-    found = compare_in_tiles(members, placed, compare, "id string, neighbour string, score double")
-    others = found.where(F.col("id") != F.col("neighbour"))
-    return top_per_key(others, ["id"], [F.desc("score"), "neighbour"], count)
+    nearby = checkpoint(best(compare_in_tiles(members, placed, compare, _NEIGHBOUR_SCHEMA)))
+
+    bars = nearby.where(F.col("rank") == count).select("id", F.col("score").alias("bar"))
+    askers = placed.select("id", "unit", "visits").join(bars, "id", "left").fillna({"bar": -1.0})
+    further = _best_in_other_cells(members, SharedRequests.write(askers), size, count)
+    return best(union([nearby.drop("rank"), further]))
 
 
 def close_pairs(items: DataFrame, size: int, least: float) -> DataFrame:
@@ -210,12 +226,58 @@ def _best_in_tile(members: pa.Table, visitors: pa.Table, size: int, count: int)
     }
 
 
+def _best_in_other_cells(
+    members: DataFrame, askers: SharedRequests, size: int, count: int
+) -> DataFrame:
+    """Each asker's `count` best in every cell beyond its `visits` where a member meets its `bar`.
+
+    That can take a look at most cells. So askers are not shuffled to each of them: tasks keep their
+    members, and read the askers from the shared folder.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for held in join_batches(batches, _HELD_MEMBERS):
+            homes = pc.unique(held["home"])
+            cells = [held.filter(pc.equal(held["home"], home)) for home in homes]
+            stocks = [_units(cell, size) for cell in cells]
+            axes, radii = map(np.array, zip(*map(_cone, stocks)))
+            for block in askers.blocks():
+                units, bars = _units(block, size), block["bar"].to_numpy() - _COSINE_SLACK
+                # By the triangle inequality, no member is closer than the edge of its cell's cone.
+                gaps = np.maximum(_angles(units @ axes.T + _COSINE_SLACK) - radii, 0)
+                hopeful = (np.cos(gaps) >= bars[:, None]) & ~_visited(block["visits"], homes)
+                for cell, stock, rows in zip(cells, stocks, map(np.flatnonzero, hopeful.T)):
+                    rows = rows[(units[rows] @ stock.T).max(axis=1) >= bars[rows]]
+                    if len(rows):
+                        yield _best_in_tile(cell, block.take(rows), size, count)
+
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + askers.count // (cores * _HELD_MEMBERS))
+    by_cell = members.select("id", "unit", "home").repartitionByRange(tasks, "home", "id")
+    return map_partitions(by_cell.sortWithinPartitions("home"), work, _NEIGHBOUR_SCHEMA)
+
+
+def _cone(units: np.ndarray) -> tuple[np.ndarray, float]:
+    """The direction of the mean of some vectors, and an angle around it that holds them all."""
+    total = units.sum(axis=0, dtype=np.float64)
+    axis = (total / (np.linalg.norm(total) or 1)).astype(np.float32)
+    return axis, _angles(units @ axis - _COSINE_SLACK).max()
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1), dtype=np.float64)
+
+
 def _visits_back(members: pa.Table, visitors: pa.Table) -> np.ndarray:
     """Whether each member visits the home of each visitor, so that the two meet there as well."""
     homes = visitors["home"].combine_chunks().dictionary_encode()
-    visits = members["visits"].combine_chunks()
-    elsewhere = len(homes.dictionary)
-    columns = pc.index_in(visits.flatten(), homes.dictionary).fill_null(elsewhere)
-    visited = np.zeros((members.num_rows, elsewhere + 1), bool)
+    return _visited(members["visits"].combine_chunks(), homes.dictionary)[:, homes.indices]
+
+
+def _visited(visits: pa.Array, cells: pa.Array) -> np.ndarray:
+    """Whether each array of `visits` holds each of some distinct `cells`."""
+    elsewhere = len(cells)
+    columns = pc.index_in(visits.flatten(), cells).fill_null(elsewhere)
+    visited = np.zeros((len(visits), elsewhere + 1), bool)
     visited[visits.value_parent_indices(), columns] = True
-    return visited[:, homes.indices]
+    return visited[:, :elsewhere]

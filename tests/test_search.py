@@ -279,6 +279,23 @@ def test_neighbours_among_crowds_of_copies(crowded):
     assert exact.recall(found, stock, stock, 5) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "size, probes, level_centres",
+    [(64, neighbours.PROBES, cells.LEVEL_CENTRES), (64, 1, 24), (6, 1, cells.LEVEL_CENTRES)],
+)
+def test_neighbours_are_exact_when_a_theme_spans_more_cells_than_are_probed(
+    spark, monkeypatch, size, probes, level_centres
+):
+    monkeypatch.setattr(cells, "LEVEL_CENTRES", level_centres)
+    random = np.random.default_rng(3)
+    theme = random.normal(0, 0.5, size) + random.normal(size=(2500, size))
+    rows = {f"v{n:04d}": np.float32(row) for n, row in enumerate(theme)}
+    stock = {name: exact.unit(row.astype(float)) for name, row in rows.items()}
+    items = frame(spark, "id string, vector array<float>", list(rows.items()))
+    nearest = neighbours.nearest_neighbours(items, size, 5, probes)
+    assert exact.recall(values(nearest, "id", "rank", "neighbour", "score"), stock, stock, 5) == 1
+
+
 def test_pairs_and_groups_among_crowds_of_copies(crowded):
     items, size, stock = crowded
     pairs = set(exact.close_pairs(stock, 0.95))
