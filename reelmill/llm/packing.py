@@ -7,6 +7,9 @@ covers, and carries the rest as its deficit. What is sent is cut into windows wi
 The deficits after any number of rounds follow from the credits alone. So every task knows them for
 whichever rounds its documents fall into, and all tasks together give exactly the windows that a
 single pass over the whole corpus would.
+
+That takes a table of all queues in every task. Where sources are too many for it, the small ones
+share one queue, and take turns within it by a second round-robin that is worked out by sorting.
 """
 
 from collections.abc import Mapping
@@ -29,6 +32,8 @@ _PIECE_SCHEMA = (
     "length bigint, sequence_id bigint, offset bigint, ids binary"
 )
 
+_SHARED_QUEUE = 0
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -42,7 +47,8 @@ class Packing:
             source gets its share of all tokens, with which all queues run out together.
         phases: The documents are divided in their order into this many parts of equal size, each
             packed by its own shares. That preserves a mixture which changes along the order.
-        max_queues: The sources beyond this many, the smallest ones, share one further queue.
+        max_queues: So many of the largest sources have a queue of their own, as do all that are
+            named in `proportions`. The others share one, in which each still gets its own share.
     """
 
     window: int = 2048
@@ -163,11 +169,15 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, order: Column) -> DataFrame
 
 
 def _queue_up(rows: DataFrame, packing: Packing) -> tuple[DataFrame, RoundRobin]:
-    """Each row's `queue`, `phase` and the tokens `ahead` of it there; and how queues are served."""
+    """Each row's `queue`, `phase` and its source's tokens `ahead` of it; and how queues are served.
+
+    If any sources share a queue, their rows also have the `slots` that they take in it.
+    """
     tokens = F.col("doc_tokens")
     sizes = rows.groupBy("source").agg(F.sum(tokens).alias("tokens"))
     largest = sizes.orderBy(F.desc("tokens"), "source").limit(packing.max_queues).toArrow()
     names = largest["source"].to_pylist()
+    names += [name for name in packing.proportions if name not in names]
     queue = F.when(F.col("source").isNull(), names.index(None) + 1 if None in names else 0)
     queue = queue.otherwise(F.array_position(F.lit(names).cast("array<string>"), F.col("source")))
 
@@ -175,22 +185,53 @@ def _queue_up(rows: DataFrame, packing: Packing) -> tuple[DataFrame, RoundRobin]
     if packing.phases > 1:
         rows = stored(with_running_total(rows, [], ["order", "number"], tokens))
         phase = F.expr(f"total_before * {packing.phases} div total")
-    rows = rows.select("number", "order", tokens, queue.alias("queue"), phase.alias("phase"))
+    rows = rows.select(
+        "number", "source", "order", tokens, queue.alias("queue"), phase.alias("phase")
+    )
 
     lengths = np.zeros((len(names) + 1, packing.phases), np.int64)
     for row in rows.groupBy("queue", "phase").agg(F.sum(tokens).alias("tokens")).collect():
         lengths[row.queue, row.phase] = row.tokens
     shares = lengths / np.maximum(lengths.sum(axis=0), 1)
     for place, name in enumerate(names, start=1):
-        shares[place] = packing.proportions.get(name, shares[place])
+        if lengths[place].any():
+            shares[place] = packing.proportions.get(name, shares[place])
     totals = shares.sum(axis=0)
     quanta = shares / np.where(totals > 0, totals, 1) * packing.window / packing.packet
 
-    queued = with_running_total(rows, ["queue", "phase"], ["order", "number"], tokens)
-    queued = queued.select("number", "queue", "phase", F.col("total_before").alias("ahead"))
+    lined_up = with_running_total(rows, ["source", "phase"], ["order", "number"], tokens)
+    lined_up = lined_up.withColumnRenamed("total_before", "ahead")
+    queued = lined_up.select("number", "queue", "phase", "ahead")
+    if lengths[_SHARED_QUEUE].any():
+        sharing = lined_up.where(F.col("queue") == _SHARED_QUEUE)
+        queued = queued.join(_take_turns(sharing, packing.packet), "number", "left")
     return queued, RoundRobin(lengths, quanta, packing.packet)
 
 
+def _take_turns(rows: DataFrame, packet: int) -> DataFrame:
+    """Each row's `slots`: the tokens of the shared queue ahead of its part of each of its packets.
+
+    A source's packets fall due evenly over the phase, so each is served at the rate of its share
+    and all run out together. Each starts with a deficit of its own, from a hash of its name.
+    Otherwise all sources of a size would fall due at once, and leave the rest to the larger ones.
+    """
+    ahead, end, opens = F.col("ahead"), F.col("ahead") + F.col("doc_tokens"), F.col("opens")
+    packets = F.sequence(ahead - ahead % packet, end - 1, F.lit(packet))
+    first = F.greatest(ahead, opens)
+    delay = F.shiftrightunsigned(F.xxhash64("source"), 12) / 2.0**52
+    due = (opens + delay * F.least(F.col("total") - opens, F.lit(packet))) / F.col("total")
+    parts = rows.withColumn("opens", F.explode(packets)).select(
+        "number",
+        "source",
+        "phase",
+        due.alias("due"),
+        first.alias("first"),
+        (F.least(end, opens + packet) - first).alias("length"),
+    )
+    served = with_running_total(parts, ["phase"], ["due", "source", "first"], F.col("length"))
+    return served.groupBy("number").agg(F.sort_array(F.collect_list("total_before")).alias("slots"))
+
+
 def _split(starts: np.ndarray, stops: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
     """Cut ranges at the multiples of `step`: for each part its range, its start and its length."""
     rows, cells = ranges(starts // step, (stops - 1) // step - starts // step + 1)
@@ -204,6 +245,11 @@ def _cut_pieces(batch: pa.RecordBatch, id_type: str, schedule: RoundRobin, windo
 
     # A document lies in consecutive packets, and those sent in one round stay together.
     docs, first, lengths = _split(ahead, ahead + np.diff(doc_bounds), schedule.packet)
+    if "slots" in batch.column_names:
+        # A source's last packet may be short, so its packets need not line up with the queue's.
+        first[queues[docs] == _SHARED_QUEUE] = batch["slots"].flatten().to_numpy()
+        parts, first, lengths = _split(first, first + lengths, schedule.packet)
+        docs = docs[parts]
     packets, inside = np.divmod(first, schedule.packet)
     places = schedule.places(queues[docs], phases[docs], packets) + inside
     in_batch = bounds_of(lengths)

@@ -22,9 +22,12 @@ ENCODER = Encoder(VOCABULARY)
 FRAGMENTS = [*"  \n\t\xa0\x85 　\x1caé'1.赤🔥", "'s", "<|endoftext|>"]
 ROWS = [(n, prose(n, n % 40), "aabc"[n % 4]) for n in range(160)]
 ODD = [(None, "no id", "a"), (200, None, None), (201, "", None), (202, prose("long", 9000), "b")]
+UNNAMED = [(n, prose(n, 30), None) for n in range(300, 500)]
 SHARES = {"a": Fraction(1, 2), "c": Fraction(3, 8), "b": Fraction(1, 8)}
 SERVED = Packing(window=64, packet=16, proportions={name: float(n) for name, n in SHARES.items()})
 SHIFTING = [(n, "one two three", "early" if n < 100 else "late") for n in range(200)]
+MANY = [(n, "one two three " * 25, f"s{n % 1000:03d}") for n in range(2000)]
+FAVOURED = Packing(proportions={"small": 0.25, "absent": 0.5})
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -42,6 +45,9 @@ def results(spark):
         pieces=lambda s: pack(s, ROWS + ODD + ROWS[:9], Packing(window=250, packet=3)),
         windows=lambda s: sequences(pack(s, ROWS, SERVED, by_id), 64, pad_id=-1),
         phased=lambda s: pack(s, SHIFTING, Packing(window=100, phases=2), by_id),
+        shared=lambda s: pack(s, ROWS + ODD + UNNAMED, Packing(250, 3, phases=2, max_queues=1)),
+        many=lambda s: pack(s, MANY, Packing()),
+        favoured=lambda s: pack(s, [*MANY, (2000, "one two three " * 30, "small")], FAVOURED),
         empty=lambda s: pack(s, [], Packing(phases=2)),
     )
 
@@ -115,6 +121,29 @@ def test_the_windows_equal_those_of_one_sequential_deficit_round_robin(results):
     assert [n for window in windows for n in window["input_ids"]] == sent + [-1] * (-len(sent) % 64)
 
 
+def test_none_of_a_thousand_equal_sources_gets_more_than_its_turn_in_a_window(results):
+    per_window = Counter()
+    for piece in results["many"]:
+        per_window[piece["sequence_id"], piece["source"]] += piece["length"]
+    assert per_window.total() == sum(len(ids_of(text)) for _, text, _ in MANY)
+    assert max(per_window.values()) <= Packing().packet
+
+
+def test_the_smallest_of_many_sources_gets_the_proportion_that_is_set_for_it(results):
+    pieces = [piece for piece in results["favoured"] if piece["source"] == "small"]
+    assert {piece["sequence_id"] for piece in pieces} == {0}
+
+
+def test_sources_that_share_a_queue_are_packed_whole_in_order_and_without_gaps(results):
+    place, joined = 0, defaultdict(list)
+    for piece in sorted(results["shared"], key=lambda p: (p["sequence_id"], p["offset"])):
+        assert divmod(place, 250) == (piece["sequence_id"], piece["offset"])
+        assert piece["start"] == len(joined[piece["doc_id"]])
+        joined[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+        place += piece["length"]
+    assert joined == {n: ids_of(text) for n, text, _ in ROWS + ODD + UNNAMED}
+
+
 def test_phases_keep_a_mixture_that_changes_along_the_order(results):
     found = {(piece["sequence_id"], piece["source"]) for piece in results["phased"]}
     assert found == {(n, "early" if n < 4 else "late") for n in range(8)}
