@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     inventory = command("inventory", _inventory, "output")
     inventory.add_argument("folders", nargs="+", metavar="MEDIA_FOLDER")
+    inventory.add_argument("--table", metavar="PARQUET", help="an object store's inventory table")
 
     run = command("run", _run, "corpus", "inputs")
     run.add_argument("job", choices=["all", *refresh.JOBS, *_OTHER_JOBS])
@@ -163,7 +164,8 @@ def _set_up(options: argparse.Namespace) -> None:
 
 def _inventory(options: argparse.Namespace) -> None:
     """List media folders into a new Parquet folder, to serve as the input media_files."""
-    list_files(_session(options), *options.folders).write.parquet(options.output)
+    files = list_files(_session(options), *options.folders, inventory=options.table)
+    files.write.parquet(options.output)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -21,7 +21,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.errors import UnusableVideo
+from reelmill.errors import DataError, UnusableVideo
 from reelmill.operators.batches import Columns, cut_batches, map_batches, map_partitions
 from reelmill.operators.rows import counted, spread
 
@@ -64,12 +64,16 @@ class SpeechModel(NamedTuple):
     recognise: Callable[[bytes], dict]
 
 
-def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+def list_files(spark: SparkSession, *folders: str, inventory: str | None = None) -> DataFrame:
     """The files directly in some folders as (uri, size_bytes, modified_at).
 
     Spark's own file source would hide every video whose id starts with an underscore. So one task
     streams the names of a mounted folder, and all tasks share the costly look at each file. An
-    object store gives both at once to one task; for a large one, read its inventory instead.
+    object store gives both at once to one task; for a large one, pass its `inventory` instead.
+
+    Args:
+        inventory: The path of a Parquet table that lists all objects in the stores' folders, in
+            the layout of S3 Inventory. All tasks share reading it, and no store is asked.
     """
     schema = "uri string, size_bytes bigint, modified_at timestamp"
 
@@ -84,7 +88,9 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     def list_store(folder: str) -> Iterator[Columns]:
         system, path = _locate(folder)
         infos = system.get_file_info(FileSelector(path))
-        yield entries([f"{folder}/{info.base_name}" for info in infos], infos)
+        for start in range(0, len(infos), _NAMES_AT_ONCE):
+            some = infos[start : start + _NAMES_AT_ONCE]
+            yield entries([f"{folder}/{info.base_name}" for info in some], some)
 
     def list_names(folder: str) -> Iterator[Columns]:
         with os.scandir(folder) as found:
@@ -98,7 +104,31 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     stores = [folder for folder in folders if "://" in folder]
     mounts = [folder for folder in folders if folder not in stores]
     names = _per_folder(spark, mounts, list_names, "uri string").repartition("uri")
-    return map_batches(names, look_at, schema).union(_per_folder(spark, stores, list_store, schema))
+    if inventory:
+        objects = _inventoried(spark.read.parquet(inventory), stores)
+    else:
+        objects = _per_folder(spark, stores, list_store, schema)
+    return map_batches(names, look_at, schema).union(objects)
+
+
+def _inventoried(objects: DataFrame, folders: list[str]) -> DataFrame:
+    """The current objects directly in some folders. Each folder's bucket must be listed."""
+    uris = {folder.partition("://")[2].rstrip("/"): folder.rstrip("/") for folder in folders}
+    for bucket in {path.partition("/")[0] for path in uris}:
+        if objects.where(F.col("bucket") == bucket).isEmpty():
+            raise DataError(f"the inventory does not list the bucket {bucket}")
+    if "is_latest" in objects.columns:
+        objects = objects.where("is_latest is not false and is_delete_marker is not true")
+    path = F.concat_ws("/", "bucket", "key")
+    files = objects.where(~path.endswith("/")).withColumns(
+        {"path": F.regexp_replace(path, r"/[^/]*\z", ""), "name": F.substring_index(path, "/", -1)}
+    )
+    wanted = objects.sparkSession.createDataFrame(list(uris.items()), "path string, folder string")
+    return files.join(F.broadcast(wanted), "path").select(
+        F.concat_ws("/", "folder", "name").alias("uri"),
+        F.col("size").cast("bigint").alias("size_bytes"),
+        F.col("last_modified_date").cast("timestamp").alias("modified_at"),
+    )
 
 
 def _per_folder(

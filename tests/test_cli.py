@@ -1,8 +1,12 @@
 import shutil
 
+import pytest
+
 from reelmill.cli import main
+from reelmill.errors import DataError
 from reelmill.queries.catalog import query_functions
 from reelmill.sources.corpus import Corpus
+from reelmill.sources.media import list_files
 from reelmill.sources.schemas import VIDEOS
 from tests import tiny_models
 from tests.building import (
@@ -74,3 +78,36 @@ def test_media_files_are_listed_and_processed_with_the_named_models(spark, corpu
     assert values(corpus.transcripts.read(), "full_text", "model_name") == [("red fox", "parrot")]
     assert values(corpus.chunks.read(), "text") == ["red fox"]
     assert values(corpus.frames.read(), "timestamp_sec") == [0.0, 3.0]
+
+
+def test_an_object_store_is_listed_from_its_inventory_table(spark, tmp_path):
+    # A made-up inventory of made-up buckets.
+    objects = [
+        ("media", "videos/_a b.mp4", 1, True, False),
+        ("media", "videos/_a b.mp4", 2, False, False),
+        ("media", "videos/gone.mp4", None, True, True),
+        ("media", "videos/", 0, True, False),
+        ("media", "videos/deeper/c.mp4", 3, True, False),
+        ("media", "videos2/d.mp4", 4, True, False),
+        ("flat", "e.mp4", 5, None, None),
+        ("flat", "videos/f.mp4", 6, None, None),
+    ]
+    schema = "bucket string, key string, size bigint, is_latest boolean, is_delete_marker boolean"
+    rows = spark.createDataFrame(objects, schema).selectExpr("*", "now() as last_modified_date")
+    rows.write.parquet(f"{tmp_path}/objects")
+    options = ["--table", f"{tmp_path}/objects", "--output", f"{tmp_path}/files"]
+    main(["inventory", "s3://media/videos/", "s3://flat", *options])
+    assert values(spark.read.parquet(f"{tmp_path}/files"), "uri", "size_bytes") == [
+        ("s3://flat/e.mp4", 5),
+        ("s3://media/videos/_a b.mp4", 1),
+    ]
+    with pytest.raises(DataError, match="unlisted"):
+        list_files(spark, "s3://unlisted/videos", inventory=f"{tmp_path}/objects")
+
+
+def test_a_store_without_an_inventory_is_listed_whole_across_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmill.sources.media._NAMES_AT_ONCE", 2)
+    files = [tmp_path / f"{n}.mp4" for n in range(5)]
+    for file in files:
+        file.touch()
+    assert values(list_files(spark, tmp_path.as_uri()), "uri") == [file.as_uri() for file in files]
