@@ -1,14 +1,16 @@
 """The frame run: sample and embed key frames, store the points and stamp the videos."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.encoders.builtin import ThumbnailImageEncoder
 from reelmill.jobs.parts import Part, in_parts
 from reelmill.operators.embedding import ImageEncoder, name_of
-from reelmill.operators.rows import counted
+from reelmill.operators.rows import Counted, counted, semi_join, union
 from reelmill.plans import keyframes, queues, storage
 from reelmill.session import checkpoint, in_parallel
 from reelmill.settings import Settings
@@ -21,12 +23,20 @@ JOB = "extract_frames"
 DEFAULT_ENCODER = ThumbnailImageEncoder()
 DELETIONS = "deletions"
 
+# Takes rows of a queue and gives, for each one's file, all its points or one row with its `fault`.
+Encode = Callable[[DataFrame], DataFrame]
+
 
 class Stored(NamedTuple):
-    """The write of some videos' points, and the number of videos that got none."""
+    """The write of some videos' points, and the number of videos that got none.
+
+    Attributes:
+        videos: Each video that got points, with their number `points` and `last_timestamp_sec`.
+    """
 
     points: Written
     skipped: int
+    videos: DataFrame
 
 
 def extract_frames(
@@ -56,13 +66,14 @@ def extract_frames(
         counts.update(queued=queue.count, processed=0, skipped=0)
         for part in in_parts(queue, settings.commit_parts):
             files = _files_in_range(media, part, settings)
+            given = {"media": files, "settings": settings, "encoder": encoder}
             if decoder is None:
-                encoded = keyframes.encode_landed(part.rows, files, settings, encoder)
+                encode = partial(keyframes.encode_landed, **given)
             else:
-                encoded = keyframes.encode_files(part.rows, files, settings, encoder, decoder)
-            stored = store_points(corpus, collection, part.rows, checkpoint(encoded))
+                encode = partial(keyframes.encode_files, **given, decoder=decoder)
+            stored = store_points(corpus, collection, part.rows, encode)
             points += stored.points
-            counts["processed"] += stamp_videos(corpus, stored.points.rows, settings).count
+            counts["processed"] += stamp_videos(corpus, stored.videos, settings).count
             counts.update(skipped=counts["skipped"] + stored.skipped, points=points.count)
             corpus.report_progress(part.number, part.total, counts)
         counts["deletable_files"] = list_deletions(corpus, media, settings).count
@@ -90,23 +101,54 @@ def _files_in_range(media: DataFrame, part: Part, settings: Settings) -> DataFra
     return media.where(F.col("uri").between(F.lit(low), F.lit(high)))
 
 
-def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encoded: DataFrame) -> Stored:
-    """Upsert checkpointed points, and quarantine the queued videos without any.
+def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encode: Encode) -> Stored:
+    """Encode the queued videos, upsert their points, and quarantine the videos without any.
 
     Those have a faulty file or a frame that the encoder fails on, and stay queued. That never stops
     a run, not even a strict one. The entries of videos that now have points are resolved.
+
+    Vectors go from the encoder straight into the collection's files. A video that a stopped run
+    left points of is first encoded only to compare them; if any differs or is missing, it is
+    encoded again and written with the others.
     """
-    points = encoded.where(F.col("fault").isNull()).select(*FRAMES.columns)
-    files = encoded.select("video_id", "fault", F.lit(True).alias("found")).distinct()
-    reason = F.when(F.col("found").isNull(), "no_file").otherwise(F.col("fault"))
+    pending, kept, reports = queue, Written(collection), []
+    if (same := _unchanged_points(collection, queue, encode)) and same.count:
+        rows = semi_join(collection.read(), same.narrow("id"))
+        kept = Written(collection, replaced=same.count, unchanged=(rows,))
+        reports.append(checkpoint(_per_video(same.rows)))
+        pending = queue.join(reports[0], "video_id", "left_anti")
+    staged = collection.stage(encode(pending), aside=F.col("fault").isNotNull())
+    files = union([*reports, checkpoint(_per_video(staged.rows))])
+    done = files.where(F.col("fault").isNull()).drop("fault")
+    reason = F.when(F.col("points").isNull(), "no_file").otherwise(F.col("fault"))
     skipped = rejects(queue.join(files, "video_id", "left"), VIDEOS, reason, body=F.lit(None))
-    mended = record_ids(files.where(F.col("fault").isNull()), VIDEOS)
-    return Stored(
-        *in_parallel(
-            corpus.spark,
-            lambda: collection.put(points, points.select("id")),
-            lambda: corpus.quarantine(skipped, job=JOB, mended=mended),
-        )
+    written, quarantined = in_parallel(
+        corpus.spark,
+        lambda: collection.put(staged),
+        lambda: corpus.quarantine(skipped, job=JOB, mended=record_ids(done, VIDEOS)),
+    )
+    return Stored(written + kept, quarantined, done)
+
+
+def _unchanged_points(collection: Table, queue: DataFrame, encode: Encode) -> Counted | None:
+    """The points, without vectors, of the videos that encode to just what is stored already.
+
+    None if no queued video has a stored point.
+    """
+    stored = collection.read_digests(queue.select("video_id"))
+    if stored is None:
+        return None
+    shown = ["id", "video_id", "fault", "timestamp_sec"]
+    redone = checkpoint(semi_join(queue, stored.select("video_id").distinct()))
+    fresh = encode(redone).select(*shown, collection.digest())
+    compared = fresh.join(stored.withColumn("found", F.lit(True)), stored.columns, "left")
+    whole = F.bool_and(F.isnotnull("found")).over(Window.partitionBy("video_id"))
+    return counted(compared.withColumn("whole", whole).where("whole").select(shown))
+
+
+def _per_video(encoded: DataFrame) -> DataFrame:
+    return encoded.groupBy("video_id", "fault").agg(
+        F.count("timestamp_sec").alias("points"), F.max("timestamp_sec").alias("last_timestamp_sec")
     )
 
 

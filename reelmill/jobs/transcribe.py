@@ -116,9 +116,8 @@ def _points(settings: Settings, encoder: TextEncoder, spoken: DataFrame) -> Data
 def _put_chunks(
     collection: Table, settings: Settings, encoder: TextEncoder, spoken: DataFrame
 ) -> Written:
-    """Merge chunks into the collection. Only their ids meet it, before any vector is made."""
-    ids = cut_chunks(spoken, settings.word_budget).select("id")
-    return collection.put(_points(settings, encoder, spoken), ids)
+    """Merge chunks into the collection. Only their ids meet it."""
+    return collection.put(collection.stage(_points(settings, encoder, spoken)))
 
 
 def append_transcripts(corpus: Corpus, results: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that turn arriving speech results and media files into stored points."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelmill.jobs import frames, transcribe
 from reelmill.jobs.parts import in_parts
 from reelmill.operators.embedding import ImageEncoder, TextEncoder, name_of
-from reelmill.operators.rows import counted, semi_join
+from reelmill.operators.rows import Counted, counted, semi_join, union
 from reelmill.plans import keyframes, queues
 from reelmill.plans.speech import judge_results
 from reelmill.plans.storage import direct_video_files
@@ -80,27 +81,35 @@ def follow_media(
         now, collection = settings(), corpus.collection(FRAMES, name_of(encoder)).arrange()
         # A file that lands twice within one batch counts once, in its newest state.
         landed = direct_video_files(batch, now.media).groupBy("video_id")
-        for part in in_parts(counted(landed.agg(F.max("modified_at").alias("modified_at")))):
+        newest, copies = F.max("modified_at").alias("modified_at"), F.count("*").alias("copies")
+        files = counted(landed.agg(newest, copies))
+        encode = partial(keyframes.encode_landed, media=batch, settings=now, encoder=encoder)
+        if (repeated := counted(files.rows.where("copies > 1"))).count:
+            encode = partial(_encode_first_copies, encode, repeated)
+        for part in in_parts(files):
             stored = corpus.videos.arrange().read(near=part.rows)
             stored = stored.select("video_id", "channel_id", "frames_processed_at")
             videos = checkpoint(stored.join(F.broadcast(part.rows), "video_id"))
-            queue = queues.without_frames(videos).drop("frames_processed_at")
-            encoded = checkpoint(keyframes.encode_landed(queue, batch, now, encoder))
-            firsts = encoded.groupBy("video_id").agg(F.min("file_no").alias("file_no"))
-            encoded = semi_join(encoded, F.broadcast(firsts))
-            points = frames.store_points(corpus, collection, queue, encoded).points.rows
-            outcomes, is_news = _outcomes(part.rows, videos, points), "outcome != 'already_done'"
+            queue = queues.without_frames(videos).drop("frames_processed_at", "copies")
+            done = frames.store_points(corpus, collection, queue, encode).videos
+            outcomes, is_news = _outcomes(part.rows, videos, done), "outcome != 'already_done'"
             corpus.table(FILE_OUTCOMES).arrange().upsert(outcomes, replace_if=F.expr(is_news))
-            frames.stamp_videos(corpus, points, now)
+            frames.stamp_videos(corpus, done, now)
 
     return each_batch(corpus, "media", media, merge)
 
 
-def _outcomes(files: DataFrame, videos: DataFrame, points: DataFrame) -> DataFrame:
+def _encode_first_copies(encode: frames.Encode, repeated: Counted, queue: DataFrame) -> DataFrame:
+    """Like `encode`, with one file per video. Only points of `repeated` videos are checkpointed."""
+    videos = repeated.narrow("video_id")
+    copies = checkpoint(encode(semi_join(queue, videos)))
+    firsts = copies.groupBy("video_id").agg(F.min("file_no").alias("file_no"))
+    others = encode(queue.join(videos, "video_id", "left_anti"))
+    return union([others, semi_join(copies, F.broadcast(firsts))])
+
+
+def _outcomes(files: DataFrame, videos: DataFrame, written: DataFrame) -> DataFrame:
     done = videos.select("video_id", F.col("frames_processed_at").isNotNull().alias("done"))
-    written = points.groupBy("video_id").agg(
-        F.count("*").alias("points"), F.max("timestamp_sec").alias("last_timestamp_sec")
-    )
     outcome = (
         F.when(F.col("done").isNull(), "unknown_video")
         .when(F.col("done"), "already_done")

@@ -157,3 +157,35 @@ def test_many_upserts_equal_a_dictionary_and_keep_few_layers(
         expected |= changes
         assert values(things.read(), "key", "amount") == sorted(expected.items())
         assert len(things.layers()) <= 3
+
+
+def test_put_replaces_by_key_and_shows_no_rows_that_were_set_aside(spark, things):
+    rows = [("a", 2, None, None), ("c", 2, None, None), (None, 0, "", "lost"), ("b", 0, "", "bad")]
+    given = frame(spark, "key string, amount int, mark string, fault string", rows)
+    staged = things.stage(given, aside=F.col("fault").isNotNull())
+    assert values(staged.rows, "fault") == [None, None, "bad", "lost"]
+    assert values(things.read(), "amount") == [1, 1]
+    written = things.put(staged)
+    assert (written.inserted, written.replaced) == (1, 1)
+    assert content(written.rows) == [("a", 2, None), ("c", 2, None)]
+    assert content(things.read_labelled(written)) == [
+        ("a", 2, None, "updated"),
+        ("b", 1, "m", "kept"),
+        ("c", 2, None, "inserted"),
+    ]
+    with pytest.raises(PySparkException, match="the key key is null"):
+        things.stage(given)
+
+
+def test_puts_among_upserts_equal_a_dictionary_when_layers_are_merged(things, batch, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    expected = {"a": 1, "b": 1}
+    for step, size in enumerate([3000, 9, 7, 5, 3, 1]):
+        changes = {f"k{n}": step for n in range(size)} | {f"new{step}": step}
+        rows = batch(*changes.items()).withColumn("mark", F.lit("m"))
+        written = things.upsert(rows) if step == 3 else things.put(things.stage(rows))
+        assert written.replaced == len(changes.keys() & expected.keys())
+        expected |= changes
+        assert values(things.read(), "key", "amount") == sorted(expected.items())
+        assert len(things.layers()) <= 3
