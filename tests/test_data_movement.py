@@ -13,6 +13,8 @@ from reelmill.queries.defaults import SETTINGS
 from reelmill.queries.recovery import run_until
 from reelmill.sources.corpus import Corpus
 from reelmill.sources.schemas import FRAMES, MEDIA_FILES, VIDEOS
+from reelmill.streaming.landing import Landing, catch_up
+from reelmill.streaming.points import follow_media
 from tests.building import NOW, direction, media_file, point_id, table, values
 from tests.comparing import in_order
 
@@ -96,3 +98,22 @@ def test_stored_points_do_not_finish_a_video_whose_file_has_broken_since(corpus,
         ("a", "unreadable"),
         ("e", "unreadable"),
     ]
+
+
+def test_the_media_stream_buckets_the_ids_of_a_collection_and_not_its_vectors(
+    spark, tmp_path, corpus, moved, monkeypatch
+):
+    monkeypatch.setattr("reelmill.sources.table.BUCKET_BYTES", 100)
+    monkeypatch.setattr("reelmill.sources.table._MAX_BUCKETS", 4)
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": name} for name in "ab"]))
+    older = {"id": point_id("a", 0.0), "video_id": "other", "vector": direction(0)}
+    corpus.frames.upsert(table(spark, FRAMES, [older]))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for name in "ab":
+        delivery = table(spark, MEDIA_FILES, [media_file(name)])
+        delivery.write.parquet(f"{landing.folder.path}/{MEDIA_FILES.name}/{name}")
+        catch_up(follow_media(corpus, landing.stream(MEDIA_FILES), lambda: SETTINGS))
+    assert values(corpus.frames.read(), "video_id") == list("aaabbb")
+    assert vectors_on_disk(corpus) == 7
+    assert not {"vector", "pictures", "pixels"} & set().union(*moved.values())
+    assert [layer.keys.buckets for layer in corpus.frames.layers()] == [4, 4, 0]
