@@ -32,7 +32,9 @@ def in_parts(queue: Counted, least: int = 1) -> Iterator[Part]:
     spark, rows = queue.rows.sparkSession, queue.rows
     ranked = with_running_total(rows.select("video_id"), [], ["video_id"], F.lit(1))
     numbers = ranked.selectExpr("video_id", f"int(total_before * {total} div total) + 1 as part")
-    numbered, folder = rows.join(numbers, "video_id"), scratch_folder(spark, "parts")
+    # Spark takes parsed rows for far smaller than they are, and would broadcast the whole queue.
+    numbered = rows.join(numbers.hint("shuffle_hash"), "video_id")
+    folder = scratch_folder(spark, "parts")
     numbered.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
     written = spark.read.schema(numbered.schema).parquet(folder)
     for number in range(1, total + 1):

@@ -1,6 +1,7 @@
 """Heavy rows are written once, and are neither copied nor gathered in one place on the way."""
 
 import re
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -8,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.jobs import frames
+from reelmill.jobs import frames, transcribe
 from reelmill.queries.defaults import SETTINGS
 from reelmill.queries.recovery import run_until
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import FRAMES, MEDIA_FILES, VIDEOS
+from reelmill.sources.schemas import FRAMES, MEDIA_FILES, SPEECH_RESULTS, VIDEOS
 from reelmill.streaming.landing import Landing, catch_up
 from reelmill.streaming.points import follow_media
-from tests.building import NOW, direction, media_file, point_id, table, values
+from tests.building import NOW, direction, media_file, point_id, result, table, values
 from tests.comparing import in_order
 
 
@@ -117,3 +118,12 @@ def test_the_media_stream_buckets_the_ids_of_a_collection_and_not_its_vectors(
     assert vectors_on_disk(corpus) == 7
     assert not {"vector", "pictures", "pixels"} & set().union(*moved.values())
     assert [layer.keys.buckets for layer in corpus.frames.layers()] == [4, 4, 0]
+
+
+def test_cutting_a_queue_into_parts_broadcasts_no_transcript(spark, corpus, moved):
+    corpus.videos.upsert(table(spark, VIDEOS, [{"video_id": name} for name in "abcd"]))
+    results = table(spark, SPEECH_RESULTS, [result(n, name) for n, name in enumerate("abcd")])
+    transcribe.transcribe(corpus, results, replace(SETTINGS, commit_parts=2))
+    assert values(corpus.transcripts.read(), "video_id") == list("abcd")
+    assert "video_id" in moved["BroadcastExchange"]
+    assert not {"full_text", "segments", "speech"} & moved["BroadcastExchange"]
