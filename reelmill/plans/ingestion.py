@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.locations import VIDEO_EXT
-from reelmill.operators.rows import first_per_key, flag_matches, look_up, semi_join, union
+from reelmill.operators.rows import (
+    first_per_key,
+    flag_matches,
+    look_up,
+    never_broadcast,
+    semi_join,
+    union,
+)
 from reelmill.plans.storage import video_files
 from reelmill.session import checkpoint
 from reelmill.settings import Settings
@@ -34,7 +41,8 @@ def resolve_handles(handles: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("valid"), "ok")
         .otherwise("invalid")
     )
-    return checkpoint(look_up(lines, parsed, ["handle"]).withColumn("status", status))
+    answered = look_up(lines, never_broadcast(parsed), ["handle"])
+    return checkpoint(answered.withColumn("status", status))
 
 
 def flag_duplicate_lines(resolved: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def refreshed_channels(channels: DataFrame, resolved: DataFrame) -> DataFrame:
     named = ["id", "handle", "uploads_playlist_id"]
     winners = first_per_key(resolved.where("valid").select(*named, "line_no"), ["id"], ["line_no"])
     marked = winners.join(channels.select("id", "videos_last_processed"), "id", "left")
-    both = union([marked, channels.join(winners, "id", "left_anti")])
+    both = union([marked, channels.join(never_broadcast(winners), "id", "left_anti")])
     return both.select(*named, "videos_last_processed")
 
 
@@ -74,7 +82,7 @@ def latest_listings(pages: DataFrame, due: DataFrame | None = None) -> DataFrame
     latest = pages.groupBy("playlist_id").agg(F.max("listed_at").alias("listed_at"))
     if due is not None:
         wanted = due.select(F.col("uploads_playlist_id").alias("playlist_id")).distinct()
-        latest = latest.join(wanted, "playlist_id", "left_semi")
+        latest = latest.join(never_broadcast(wanted), "playlist_id", "left_semi")
     return look_up(pages, latest, LISTING, "left_semi")
 
 
@@ -86,7 +94,7 @@ def latest_pages(pages: DataFrame, due: DataFrame | None = None) -> DataFrame:
 def list_candidates(due: DataFrame, parsed_pages: DataFrame, settings: Settings) -> DataFrame:
     """The recent uploads of the due channels as (listed_by, position, url)."""
     items = leading_items(parsed_pages, settings.videos_per_channel, settings.watch_url)
-    listed = due.join(items, F.col("uploads_playlist_id") == F.col("playlist_id"))
+    listed = due.join(never_broadcast(items), F.col("uploads_playlist_id") == F.col("playlist_id"))
     return listed.select(F.col("channel_id").alias("listed_by"), "position", "url")
 
 

@@ -13,7 +13,7 @@ from reelmill.functions.json_values import (
     parse_json,
 )
 from reelmill.functions.scalars import utc_date
-from reelmill.operators.rows import evaluate_once, last_per_key, look_up
+from reelmill.operators.rows import evaluate_once, last_per_key, look_up, never_broadcast
 from reelmill.operators.validation import Field, read_records
 from reelmill.session import checkpoint
 
@@ -97,11 +97,14 @@ def valid_videos(infos: DataFrame) -> DataFrame:
 
 
 def latest_videos(infos: DataFrame, urls: DataFrame) -> DataFrame:
-    """The last fetch to arrive for each of `urls`, parsed. Earlier fetches are never parsed."""
-    fetches = video_fetches(infos)
+    """The last fetch to arrive for each of `urls`, parsed. Earlier fetches are never parsed.
+
+    A join with the result shuffles it.
+    """
+    fetches, asked = video_fetches(infos), never_broadcast(urls.select("url").distinct())
     latest = fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
-    wanted = latest.join(urls.select("url").distinct(), "url", "left_semi").select("fetch_id")
-    return _read_payloads(fetches.join(wanted, "fetch_id", "left_semi").distinct())
+    wanted = latest.join(asked, "url", "left_semi").select("fetch_id")
+    return never_broadcast(_read_payloads(fetches.join(wanted, "fetch_id", "left_semi").distinct()))
 
 
 def dump_entries(infos: DataFrame, newest: int) -> DataFrame:

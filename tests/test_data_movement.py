@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.jobs import frames, transcribe
+from reelmill.jobs import frames, ingest, transcribe
 from reelmill.queries.defaults import SETTINGS
 from reelmill.queries.recovery import run_until
 from reelmill.sources.corpus import Corpus
-from reelmill.sources.schemas import FRAMES, MEDIA_FILES, SPEECH_RESULTS, VIDEOS
+from reelmill.sources.schemas import FRAMES, MEDIA_FILES, SPEECH_RESULTS, STORES, VIDEOS
+from reelmill.sources.snapshot import Snapshot
 from reelmill.streaming.landing import Landing, catch_up
 from reelmill.streaming.points import follow_media
 from tests.building import NOW, direction, media_file, point_id, result, table, values
@@ -127,3 +128,11 @@ def test_cutting_a_queue_into_parts_broadcasts_no_transcript(spark, corpus, move
     assert values(corpus.transcripts.read(), "video_id") == list("abcd")
     assert "video_id" in moved["BroadcastExchange"]
     assert not {"full_text", "segments", "speech"} & moved["BroadcastExchange"]
+
+
+def test_ingestion_broadcasts_no_parsed_payload(spark, awkward_rows, moved):
+    data = Snapshot(spark, awkward_rows)
+    corpus = Corpus.branch(data, *STORES)
+    assert ingest.ingest(corpus, data.handle_list, data, SETTINGS).count
+    assert "video_id" in moved["BroadcastExchange"]
+    assert not {"body", "title", "description", "position"} & moved["BroadcastExchange"]
