@@ -50,7 +50,8 @@ def extract_frames(
 
     For each part of the queue, points come first and then stamps; the deletion list comes last.
     So a stop at any point leaves no stamped video without its points and no listed file that is
-    still needed. Pictures never leave the task that cuts them out.
+    still needed. Pictures never leave the task that cuts them out. The points that stopped runs
+    have left are looked up once for all parts.
 
     Args:
         media: The file store's listing. Its `pixels` are used unless there is a `decoder`.
@@ -61,17 +62,20 @@ def extract_frames(
     """
     collection = corpus.collection(FRAMES, name_of(encoder))
     with corpus.run(JOB, settings.run_time) as counts:
-        waiting = queues.without_frames(corpus.videos.read())
-        queue, points = counted(waiting.select("video_id", "channel_id")), Written(collection)
+        queue, points = _queue(corpus), Written(collection)
         counts.update(queued=queue.count, processed=0, skipped=0)
+        searched, left = set(collection.layers()), collection.read_digests(queue.narrow("video_id"))
         for part in in_parts(queue, settings.commit_parts):
+            # Another job may have changed or removed some of those points in the meantime.
+            if (layers := set(collection.layers()) - set(points.layers)) != searched:
+                searched, left = layers, collection.read_digests(_queue(corpus).narrow("video_id"))
             files = _files_in_range(media, part, settings)
             given = {"media": files, "settings": settings, "encoder": encoder}
             if decoder is None:
                 encode = partial(keyframes.encode_landed, **given)
             else:
                 encode = partial(keyframes.encode_files, **given, decoder=decoder)
-            stored = store_points(corpus, collection, part.rows, encode)
+            stored = store_points(corpus, collection, part.rows, encode, left)
             points += stored.points
             counts["processed"] += stamp_videos(corpus, stored.videos, settings).count
             counts.update(skipped=counts["skipped"] + stored.skipped, points=points.count)
@@ -92,6 +96,10 @@ def reset_frames(
         corpus.table(FRAMES, name_of(encoder)).replace(corpus.frames.read().limit(0))
 
 
+def _queue(corpus: Corpus) -> Counted:
+    return counted(queues.without_frames(corpus.videos.read()).select("video_id", "channel_id"))
+
+
 def _files_in_range(media: DataFrame, part: Part, settings: Settings) -> DataFrame:
     """Confine the listing to a part's range of URIs. Where it is sorted, scans skip the rest."""
     if part.total == 1:
@@ -101,7 +109,9 @@ def _files_in_range(media: DataFrame, part: Part, settings: Settings) -> DataFra
     return media.where(F.col("uri").between(F.lit(low), F.lit(high)))
 
 
-def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encode: Encode) -> Stored:
+def store_points(
+    corpus: Corpus, collection: Table, queue: DataFrame, encode: Encode, left: DataFrame | None
+) -> Stored:
     """Encode the queued videos, upsert their points, and quarantine the videos without any.
 
     Those have a faulty file or a frame that the encoder fails on, and stay queued. That never stops
@@ -110,9 +120,12 @@ def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encode: En
     Vectors go from the encoder straight into the collection's files. A video that a stopped run
     left points of is first encoded only to compare them; if any differs or is missing, it is
     encoded again and written with the others.
+
+    Args:
+        left: What `Table.read_digests` gives for these videos, and perhaps for more.
     """
     pending, kept, reports = queue, Written(collection), []
-    if (same := _unchanged_points(collection, queue, encode)) and same.count:
+    if (same := _unchanged_points(collection, queue, encode, left)) and same.count:
         rows = semi_join(collection.read(), same.narrow("id"))
         kept = Written(collection, replaced=same.count, unchanged=(rows,))
         reports.append(checkpoint(_per_video(same.rows)))
@@ -130,17 +143,21 @@ def store_points(corpus: Corpus, collection: Table, queue: DataFrame, encode: En
     return Stored(written + kept, quarantined, done)
 
 
-def _unchanged_points(collection: Table, queue: DataFrame, encode: Encode) -> Counted | None:
+def _unchanged_points(
+    collection: Table, queue: DataFrame, encode: Encode, left: DataFrame | None
+) -> Counted | None:
     """The points, without vectors, of the videos that encode to just what is stored already.
 
     None if no queued video has a stored point.
     """
-    stored = collection.read_digests(queue.select("video_id"))
-    if stored is None:
+    if left is None:
+        return None
+    redone = counted(semi_join(queue, left.select("video_id").distinct()))
+    if not redone.count:
         return None
     shown = ["id", "video_id", "fault", "timestamp_sec"]
-    redone = checkpoint(semi_join(queue, stored.select("video_id").distinct()))
-    fresh = encode(redone).select(*shown, collection.digest())
+    stored = semi_join(left, redone.narrow("video_id"))
+    fresh = encode(redone.rows).select(*shown, collection.digest())
     compared = fresh.join(stored.withColumn("found", F.lit(True)), stored.columns, "left")
     whole = F.bool_and(F.isnotnull("found")).over(Window.partitionBy("video_id"))
     return counted(compared.withColumn("whole", whole).where("whole").select(shown))

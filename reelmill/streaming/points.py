@@ -91,7 +91,8 @@ def follow_media(
             stored = stored.select("video_id", "channel_id", "frames_processed_at")
             videos = checkpoint(stored.join(F.broadcast(part.rows), "video_id"))
             queue = queues.without_frames(videos).drop("frames_processed_at", "copies")
-            done = frames.store_points(corpus, collection, queue, encode).videos
+            left = collection.read_digests(F.broadcast(queue.select("video_id")))
+            done = frames.store_points(corpus, collection, queue, encode, left).videos
             outcomes, is_news = _outcomes(part.rows, videos, done), "outcome != 'already_done'"
             corpus.table(FILE_OUTCOMES).arrange().upsert(outcomes, replace_if=F.expr(is_news))
             frames.stamp_videos(corpus, done, now)

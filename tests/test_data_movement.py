@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from reelmill.jobs import frames, ingest, transcribe
 from reelmill.queries.defaults import SETTINGS
 from reelmill.queries.recovery import run_until
-from reelmill.sources.corpus import Corpus
+from reelmill.sources.corpus import PART, Corpus
 from reelmill.sources.schemas import FRAMES, MEDIA_FILES, SPEECH_RESULTS, STORES, VIDEOS
 from reelmill.sources.snapshot import Snapshot
+from reelmill.sources.table import Layer, Table
 from reelmill.streaming.landing import Landing, catch_up
 from reelmill.streaming.points import follow_media
 from tests.building import NOW, direction, media_file, point_id, result, table, values
@@ -102,6 +103,56 @@ def test_stored_points_do_not_finish_a_video_whose_file_has_broken_since(corpus,
     ]
 
 
+def test_a_frame_run_looks_for_stored_points_once_for_all_its_parts(
+    spark, corpus, resume, moved, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("reelmill.operators.rows.BROADCAST_ROWS", 0)
+    searches, read_digests = [], Table.read_digests
+
+    def search(collection, owners):
+        searches.append(read_digests(collection, owners))
+        return searches[-1]
+
+    monkeypatch.setattr(Table, "read_digests", search)
+    files = table(spark, MEDIA_FILES, [*map(media_file, "abcde")])
+    written = frames.extract_frames(corpus, files, replace(SETTINGS, commit_parts=3))
+    assert [digests.inputFiles() for digests in searches] == [[]]
+    assert (written.inserted, written.replaced, vectors_on_disk(corpus)) == (3, 12, 15)
+    assert "vector" not in set().union(*moved.values())
+
+
+def test_points_that_another_job_removes_between_two_parts_are_written_again(spark, corpus, resume):
+    removals = [corpus.frames.read().where("video_id = 'd'")]
+
+    def interfere(committed: str) -> None:
+        if committed == PART and removals:
+            corpus.frames.delete(removals.pop())
+
+    run = Corpus(spark, corpus.path, after_commit=interfere)
+    files = table(spark, MEDIA_FILES, [*map(media_file, "abcd")])
+    written = frames.extract_frames(run, files, replace(SETTINGS, commit_parts=2))
+    assert (written.inserted, written.replaced) == (3, 9)
+    assert values(corpus.frames.read(), "video_id") == list("aaabbbcccddd")
+
+
+def test_digests_are_those_of_live_rows_whatever_owners_are_null_or_repeated(
+    spark, tmp_path, corpus, moved, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("reelmill.sources.table.BROADCAST_KEY_BYTES", 0)
+    owned = [("p", "a"), ("p", "a"), ("q", "a"), ("r", None), ("s", "b")]
+    given = table(spark, FRAMES, [{"id": point, "video_id": video} for point, video in owned])
+    given.write.parquet(path := str(tmp_path / "given"))
+    corpus.frames.create([Layer.at(spark, path)])
+    taken_over = table(spark, FRAMES, [{"id": "q", "video_id": "b", "vector": direction(0)}])
+    corpus.frames.put(corpus.frames.stage(taken_over))
+    owners = spark.createDataFrame([("a",), ("a",), (None,)], "video_id string")
+    assert values(corpus.frames.read_digests(owners), "id") == ["p", "p"]
+    assert corpus.frames.read_digests(owners.where("video_id is null")) is None
+    assert "vector" not in set().union(*moved.values())
+
+
 def test_the_media_stream_buckets_the_ids_of_a_collection_and_not_its_vectors(
     spark, tmp_path, corpus, moved, monkeypatch
 ):
