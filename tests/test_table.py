@@ -177,6 +177,37 @@ def test_put_replaces_by_key_and_shows_no_rows_that_were_set_aside(spark, things
         things.stage(given)
 
 
+@pytest.mark.parametrize("small_bytes", [0, tables.SMALL_TABLE_BYTES])
+def test_put_lists_only_the_keys_that_it_replaces_and_counts_every_copy(
+    things, batch, monkeypatch, small_bytes
+):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", small_bytes)
+
+    def put(keys: str, amount: int) -> tuple[int, int, list[str]]:
+        rows = batch(*((key, amount) for key in keys)).withColumn("mark", F.lit(None))
+        written = things.put(things.stage(rows))
+        listed = pq.read_table(written.layers[0].keys.path)["key"].to_pylist()
+        return written.inserted, written.replaced, listed
+
+    assert put("aacc", 2) == (2, 2, ["a", "a"])
+    assert put("cd", 3) == (1, 1, ["c"])
+    assert put("", 4) == (0, 0, []) and len(things.layers()) == 3
+    assert values(things.read(), "key", "amount") == [*zip("aabcd", [2, 2, 1, 3, 3])]
+
+
+def test_arranging_lists_all_keys_of_a_put_and_keeps_replaced_rows_hidden(
+    things, batch, monkeypatch
+):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(tables, "_MAX_BUCKETS", 4)
+    things.put(things.stage(batch(("a", 2), ("c", 2)).withColumn("mark", F.lit("m"))))
+    listed = pq.read_table(things.arrange().layers()[1].keys.path, ignore_prefixes=[".", "_S"])
+    assert listed.sort_by("key")["_replaces"].to_pylist() == [True, False]
+    written = things.put(things.stage(batch(("c", 3), ("d", 3)).withColumn("mark", F.lit("m"))))
+    assert (written.inserted, written.replaced) == (1, 1)
+    assert values(things.read(), "key", "amount") == [*zip("abcd", [2, 1, 3, 3])]
+
+
 def test_puts_among_upserts_equal_a_dictionary_when_layers_are_merged(things, batch, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
