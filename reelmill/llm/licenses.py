license_scan: split words with a cheaper pattern

Symptom: The license scan spent most of its CPU deciding which characters belong to a word.
Evidence: On 0.10 GB it took 667 CPU seconds per GB (JVM 645, GC 17), spread evenly over the three stages that split words: 24, 21 and 20 s.
Fix: The pattern lists the same separators singly instead of as four ranges. Java looks single characters up in one table, but tests ranges one after another.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 879 -> 357 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8528 -> 1704 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 392 -> 195 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,8 +22,9 @@ from reelmill.operators.rows import evaluate_once
 
 Wordings = Sequence[tuple[str, str]]
 
-# Words are made of ASCII letters and digits and of everything beyond ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are made of ASCII letters and digits and of everything beyond ASCII. The separators are
+# listed singly, because Java looks those up in one table but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # A block ends with a line that closes a sentence or is blank, so wrapped notices stay whole.

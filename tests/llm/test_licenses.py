@@ -65,6 +65,20 @@ def test_the_filters_lose_no_pair_and_repeat_none(results, percent):
     assert wanted and found == in_any_order(wanted)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    codes = [*range(0x101), 0x130, 0x2028, 0x212A, 0x1F600]
+    docs = documents(spark, [(code, f"cc{chr(code)}by") for code in codes])
+    separators = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    found = {row.doc_id: (row.n_words, row.n_base) for row in scan_licenses(docs).collect()}
+    assert found == {code: (2, 1) if code in separators else (1, 0) for code in codes}
+
+
+def test_the_scan_tests_no_character_against_ranges(spark, capsys):
+    scan_licenses(documents(spark, [(1, "text")])).explain(extended=True)
+    plan = capsys.readouterr().out
+    assert r"\x00" in plan and not re.search(r"\\x\w\w-\\x\w\w", plan)
+
+
 def test_the_scan_runs_no_python_and_no_cross_join(spark, capsys):
     scan_licenses(documents(spark, [(1, "text")])).explain()
     assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
