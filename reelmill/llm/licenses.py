license_scan: split only the blocks that have a rare word

Symptom: Every block of text was split into distinct words and joined with the templates, also those without any of a template's rarest words.
Evidence: On 0.51 GB matching was the costliest stage, with 55 s of JVM CPU against 75 s for the two other stages that read the text.
Fix: One pattern search drops blocks without a prefix word before they are split. It loses no match, and is left out for templates with over 100 prefix words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 879 -> 357 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8528 -> 1704 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 392 -> 195 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -35,6 +35,9 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # The templates are broadcast, so they may not have more words than this in all.
 _MAX_TEMPLATE_WORDS = 100_000
 
+# A pattern tries its words one after another, so for many it is cheaper to split the text.
+_MAX_PATTERN_WORDS = 100
+
 
 def scan_licenses(
     docs: DataFrame, templates: Wordings = TEMPLATES, phrases: Wordings = PHRASES, percent: int = 90
@@ -87,7 +90,7 @@ def matching_blocks(
     if sum(map(len, sets)) > _MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates may have {_MAX_TEMPLATE_WORDS} words in all")
     ordered = _rare_to_common(docs, set().union(*sets))
-    prefixes, described = _index(docs, templates, sets, ordered, percent)
+    prefixes, described, prefix_words = _index(docs, templates, sets, ordered, percent)
 
     blocks = docs.select("doc_id", whole_text().alias("text")).withColumn(
         "text_hash", F.xxhash64("text")
@@ -95,6 +98,7 @@ def matching_blocks(
     blocks = blocks.select(
         "doc_id", "text_hash", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "notice")
     )
+    blocks = blocks.where(_may_have_any(F.lower("notice"), prefix_words))
     probes = evaluate_once(blocks, "words", F.array_distinct(_words(F.lower("notice"))))
     hits = probes.withColumn("word", F.explode("words")).join(F.broadcast(prefixes), "word")
 
@@ -118,6 +122,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _may_have_any(text: Column, words: set[str]) -> Column:
+    """False only if the text has none of the `words`, which is found out without splitting it."""
+    if len(words) > _MAX_PATTERN_WORDS:
+        return F.lit(True)
+    initials = "".join(sorted({word[0] for word in words}))
+    pattern = f"[{_SEPARATORS}](?=[{initials}])(?:{'|'.join(sorted(words))})[{_SEPARATORS}]"
+    return F.concat(F.lit(" "), text, F.lit(" ")).rlike(pattern)
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
@@ -131,8 +144,11 @@ def _rare_to_common(docs: DataFrame, vocabulary: set[str]) -> list[str]:
 
 def _index(
     docs: DataFrame, templates: Wordings, sets: list[set[str]], ordered: list[str], percent: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each template's prefix `word` by `place`; and its `label`, `wanted` and `needed` words."""
+) -> tuple[DataFrame, DataFrame, set[str]]:
+    """Each template's prefix `word` by `place`; and its `label`, `wanted` and `needed` words.
+
+    The third result holds the words of all prefixes.
+    """
     ranks = {word: rank for rank, word in enumerate(ordered)}
     prefixes, described = [], []
     for number, ((label, _), words) in enumerate(zip(templates, sets)):
@@ -141,7 +157,7 @@ def _index(
         for place, word in enumerate(wanted[: len(wanted) - needed + 1]):
             prefixes.append({"template": number, "word": word, "place": place})
     frames = (pa.Table.from_pylist(rows) for rows in (prefixes, described))
-    return tuple(map(docs.sparkSession.createDataFrame, frames))
+    return *map(docs.sparkSession.createDataFrame, frames), {row["word"] for row in prefixes}
 
 
 def _phrase_places(text: Column, phrases: Wordings) -> Column:

@@ -79,6 +79,17 @@ def test_the_scan_tests_no_character_against_ranges(spark, capsys):
     assert r"\x00" in plan and not re.search(r"\\x\w\w-\\x\w\w", plan)
 
 
+@pytest.mark.parametrize("fillers", [0, 200])
+def test_blocks_are_sifted_for_few_prefix_words_and_no_match_is_lost(spark, capsys, fillers):
+    wordings = ["été", "kit", "\U0001f600", *(f"w{n}" for n in range(fillers))]
+    texts = [(1, "ÉTÉ"), (1, "x.\n(\u212aIT)"), (None, "a_\U0001f600"), (2, "kits skit"), (3, None)]
+    matches = matching_blocks(documents(spark, texts), [("label", text) for text in wordings])
+    matches.explain()
+    assert ("RLIKE" in capsys.readouterr().out) == (fillers == 0)
+    found = in_any_order(map(tuple, matches.select("doc_id", "block", "template").collect()))
+    assert found == in_any_order([(1, 0, 0), (1, 1, 1), (None, 0, 2)])
+
+
 def test_the_scan_runs_no_python_and_no_cross_join(spark, capsys):
     scan_licenses(documents(spark, [(1, "text")])).explain()
     assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
